@@ -1,0 +1,68 @@
+"""Listings and small marker files, on whichever file system Spark is configured for."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
+
+from pyspark.sql import SparkSession
+
+from tripmart.runtime import unique_name
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there."""
+    system, location = _locate(spark, path)
+    return system.exists(location)
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder unless it is there."""
+    system, location = _locate(spark, path)
+    system.mkdirs(location)
+
+
+def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The sorted paths under ``folder`` that match a glob pattern, relative to the folder."""
+    system, location = _locate(spark, f"{folder}/{pattern}")
+    depth = pattern.count("/") + 1
+    paths = (status.getPath().toString() for status in system.globStatus(location) or ())
+    return sorted("/".join(path.split("/")[-depth:]) for path in paths)
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    system, location = _locate(spark, path)
+    with closing(system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str = "") -> None:
+    """Write a small file in place."""
+    system, location = _locate(spark, path)
+    with closing(system.create(location)) as stream:
+        stream.write(bytearray(text.encode()))
+
+
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a new small file that readers see either whole or not at all."""
+    draft = f"{path}.{unique_name()}"
+    write_text(spark, draft, text)
+    system, location = _locate(spark, path)
+    if system.exists(location) or not system.rename(_locate(spark, draft)[1], location):
+        raise FileExistsError(f"Another job has written {path}.")
+
+
+@contextmanager
+def work_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A new folder that is removed when the block completes, and kept for recovery if it fails."""
+    path = f"{parent}/{unique_name()}"
+    make_folder(spark, path)
+    yield path
+    system, location = _locate(spark, path)
+    system.delete(location, True)
+
+
+def _locate(spark: SparkSession, path: str):
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
