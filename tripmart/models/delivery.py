@@ -1,0 +1,83 @@
+"""The models computed straight from a folder of delivered tables, with nothing stored in between."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tripmart.models.conform import conform_trips
+from tripmart.models.marts import FACT_COLUMNS, trip_facts
+from tripmart.models.staging import STAGED_COLUMNS, Conformed, stage_services
+from tripmart.models.zones import conform_lookup, zone_dimension
+from tripmart.services import GREEN, SERVICES, YELLOW, Service
+from tripmart.sources.monthly import with_file_month
+
+# The trip tables that a delivery may hold, and the service of each.
+TRIP_TABLES = {
+    "yellow_trips": YELLOW,
+    "yellow_trips_text": YELLOW,
+    "yellow_trips_reissued": YELLOW,
+    "green_trips": GREEN,
+    "green_trips_retyped": GREEN,
+}
+
+# The tables that together hold each service's history, in all the layouts that it has used.
+HISTORY_TABLES = {YELLOW: ("yellow_trips", "yellow_trips_text"), GREEN: ("green_trips", "green_trips_retyped")}
+
+
+def main_table(service: Service) -> str:
+    """The table with a service's regular months."""
+    return f"{service.slug}_trips"
+
+
+@dataclass(frozen=True)
+class Delivery:
+    """A folder with one Parquet file or folder per table, named ``<table>.parquet``.
+
+    Trip tables hold the raw records of many monthly files, each with the ``file_date`` of its file.
+    ``taxi_zones`` is the lookup in use, and ``zone_csv_lines`` holds its editions as text.
+    """
+
+    spark: SparkSession
+    folder: str
+
+    def path(self, table: str) -> str:
+        """Where a table lies."""
+        return f"{self.folder}/{table}.parquet"
+
+    def table(self, table: str) -> DataFrame:
+        """A table as it was delivered."""
+        return self.spark.read.parquet(self.path(table))
+
+    def raw(self, table: str) -> DataFrame:
+        """A trip table with the ``year`` and ``month`` of each record's file."""
+        return with_file_month(self.table(table))
+
+    def raw_services(self) -> dict[Service, DataFrame]:
+        """The raw regular months of each service."""
+        return {service: self.raw(main_table(service)) for service in SERVICES}
+
+    def conformed(self, table: str) -> DataFrame:
+        """The conformed records of a trip table."""
+        return conform_trips(self.raw(table), TRIP_TABLES[table])
+
+    def conformed_services(self) -> Conformed:
+        """The conformed regular months of each service."""
+        return {service: self.conformed(main_table(service)) for service in SERVICES}
+
+    def zones(self) -> DataFrame:
+        """The conformed lookup."""
+        return conform_lookup(self.table("taxi_zones"))
+
+    def dimension(self) -> DataFrame:
+        """The zone dimension."""
+        return zone_dimension(self.zones())
+
+    def staged(self, *columns: str) -> DataFrame:
+        """The staged trips of both services: ``service_type`` and the given columns, or all."""
+        return stage_services(self.conformed_services(), columns or STAGED_COLUMNS)
+
+    def facts(self, *columns: str) -> DataFrame:
+        """The trip facts, with the given columns or all."""
+        return trip_facts(self.conformed_services(), self.dimension(), columns or FACT_COLUMNS)
