@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.audits import amounts, losses, outages, raw_files, repeats
 from tripmart.functions.columns import literal, named
-from tripmart.models.delivery import HISTORY_TABLES, Delivery
+from tripmart.models.delivery import HISTORY_TABLES, Delivery, read_facts
 from tripmart.models.marts import ROUTE, SERVICE_MONTH
 from tripmart.models.staging import TRIP_KEY, all_records
 from tripmart.operators.combine import union_all
@@ -72,12 +72,12 @@ def duplicate_trip_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cross_service_id_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids that occur in the facts of both services."""
-    return repeats.shared_ids(Delivery(spark, data_dir).facts(*TRIP_KEY, "year", "month", *ROUTE, "total_amount"))
+    return repeats.shared_ids(read_facts(spark, data_dir, *TRIP_KEY, "year", "month", *ROUTE, "total_amount"))
 
 
 def resent_trip_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facts that repeat another within a minute and so slipped past staging."""
-    return repeats.resent_groups(Delivery(spark, data_dir).facts(*repeats.RESEND_SIGNATURE, "id", "pickup_datetime"))
+    return repeats.resent_groups(read_facts(spark, data_dir, *repeats.RESEND_SIGNATURE, "id", "pickup_datetime"))
 
 
 def total_amount_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,14 +92,14 @@ def match_reversals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fare_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trips that cost far more or less than is usual between their two zones."""
-    return amounts.outlying_fares(Delivery(spark, data_dir).facts("service_type", "id", *ROUTE, "fare_amount"))
+    return amounts.outlying_fares(read_facts(spark, data_dir, "service_type", "id", *ROUTE, "fare_amount"))
 
 
 def distance_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each month's mix of trip distances has moved from that of the month before."""
-    return amounts.monthly_distance_drift(Delivery(spark, data_dir).facts(*SERVICE_MONTH, "trip_distance"))
+    return amounts.monthly_distance_drift(read_facts(spark, data_dir, *SERVICE_MONTH, "trip_distance"))
 
 
 def vendor_silences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten longest stretches without a pickup, per service and vendor."""
-    return outages.longest_silences(Delivery(spark, data_dir).facts(*TRIP_KEY))
+    return outages.longest_silences(read_facts(spark, data_dir, *TRIP_KEY))

@@ -41,7 +41,8 @@ def _assign(zones: DataFrame, clusters: int) -> DataFrame:
     points = zones.withColumn("features", array_to_vector("profile"))
 
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=clusters, seed=seed, initSteps=clusters, maxIter=1000, tol=1e-9).fit(points)
+        # Unlike the block solver, the row solver copes with fewer distinct points than clusters.
+        return KMeans(k=clusters, seed=seed, initSteps=clusters, maxIter=1000, tol=1e-9, solver="row").fit(points)
 
     best = min(concurrently(zones.sparkSession, fit, _SEEDS), key=lambda model: model.summary.trainingCost)
     return best.transform(points)

@@ -56,8 +56,11 @@ def backtest_daily_forecast(facts: DataFrame, horizon_days: int = 28) -> DataFra
     )
     recency = f"if(seen IS NULL, 0, pow(0.5, (datediff(origin, pickup_date) div 7) / {_LEVEL_HALF_LIFE_WEEKS}))"
     level = f"sum(recency * seen) {borough} / sum(recency * pattern) {borough}"
-    return days.select("*", *named(pattern=pattern, recency=recency)).select(
-        "pickup_borough", "pickup_date", *named(actual_trips="coalesce(trips, 0)", forecast_trips=f"{level} * pattern")
+    return (
+        days.select("*", *named(pattern=pattern, recency=recency))
+        .select("*", *named(actual_trips="coalesce(trips, 0)", forecast_trips=f"{level} * pattern"))
+        .where("pickup_date > origin")
+        .select("pickup_borough", "pickup_date", "actual_trips", "forecast_trips")
     )
 
 

@@ -1,49 +1,49 @@
-"""The fitted models over a delivery folder."""
+"""The fitted models over a delivery folder or a built lake."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.learning import anomalies, clusters, demand, prices, trip_models
-from tripmart.models.delivery import Delivery
+from tripmart.models.delivery import read_facts
 from tripmart.models.marts import SERVICE_MONTH
 
 
 def tariff_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tariff that standard-rate passengers really paid, per service and year."""
-    return prices.effective_tariff(Delivery(spark, data_dir).facts())
+    return prices.effective_tariff(read_facts(spark, data_dir))
 
 
 def airport_tip_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether airport trips are tipped better once their length is accounted for."""
-    return prices.airport_tip_premium(Delivery(spark, data_dir).facts())
+    return prices.airport_tip_premium(read_facts(spark, data_dir))
 
 
 def trip_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predicted and the actual duration of the trips at the end of each month."""
-    return trip_models.predict_durations(Delivery(spark, data_dir).facts())
+    return trip_models.predict_durations(read_facts(spark, data_dir))
 
 
 def tip_propensity_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predicted chance of a tip, and the outcome, for the card trips at the end of each month."""
-    return trip_models.predict_tipping(Delivery(spark, data_dir).facts())
+    return trip_models.predict_tipping(read_facts(spark, data_dir))
 
 
 def zone_demand_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pickup zones in four groups with a like rhythm over the day."""
-    return clusters.cluster_daily_profiles(Delivery(spark, data_dir).facts("pickup_locationid", "pickup_datetime"))
+    return clusters.cluster_daily_profiles(read_facts(spark, data_dir, "pickup_locationid", "pickup_datetime"))
 
 
 def borough_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each borough's last four weeks as they would have been forecast, and as they turned out."""
-    return demand.backtest_daily_forecast(Delivery(spark, data_dir).facts("pickup_borough", "pickup_datetime"))
+    return demand.backtest_daily_forecast(read_facts(spark, data_dir, "pickup_borough", "pickup_datetime"))
 
 
 def lost_demand_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trips and fares that each zone lost from March to December 2020, with 95% intervals."""
-    return demand.lost_demand(Delivery(spark, data_dir).facts(*SERVICE_MONTH, "pickup_locationid", "fare_amount"))
+    return demand.lost_demand(read_facts(spark, data_dir, *SERVICE_MONTH, "pickup_locationid", "fare_amount"))
 
 
 def trip_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unusual each trip is, and in what respect, to point at meter faults and overcharging."""
-    return anomalies.score_trips(Delivery(spark, data_dir).facts())
+    return anomalies.score_trips(read_facts(spark, data_dir))

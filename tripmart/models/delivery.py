@@ -7,10 +7,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.models.conform import conform_trips
-from tripmart.models.marts import FACT_COLUMNS, trip_facts
+from tripmart.models.marts import FACT_COLUMNS, FACTS, trip_facts
 from tripmart.models.staging import STAGED_COLUMNS, Conformed, stage_services
 from tripmart.models.zones import conform_lookup, zone_dimension
 from tripmart.services import GREEN, SERVICES, YELLOW, Service
+from tripmart.sources.lake import Lake
 from tripmart.sources.monthly import with_file_month
 
 # The trip tables that a delivery may hold, and the service of each.
@@ -81,3 +82,11 @@ class Delivery:
     def facts(self, *columns: str) -> DataFrame:
         """The trip facts, with the given columns or all."""
         return trip_facts(self.conformed_services(), self.dimension(), columns or FACT_COLUMNS)
+
+
+def read_facts(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
+    """The trip facts: from the stored table if ``folder`` is a lake that has one, else from a delivery."""
+    warehouse = Lake(spark, folder).warehouse
+    if warehouse.state(FACTS):
+        return warehouse.read(FACTS).selectExpr(*(columns or FACT_COLUMNS))
+    return Delivery(spark, folder).facts(*columns)

@@ -12,6 +12,8 @@ from tripmart.functions.times import in_file_month, seconds_between
 from tripmart.models.staging import Conformed, stage_punctual_trips, trip_records
 from tripmart.operators.combine import union_all
 
+DIMENSION, FACTS, MONTHLY = "dim_zones", "fact_trips", "fact_trips_monthly"
+
 FACT_COLUMNS = (
     "id",
     "year",

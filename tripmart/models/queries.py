@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tripmart.functions.columns import literal
 from tripmart.models.data_tests import data_test_report
 from tripmart.models.delivery import Delivery
-from tripmart.models.marts import SERVICE_MONTH, monthly_revenue, trip_facts
+from tripmart.models.marts import DIMENSION, FACTS, MONTHLY, SERVICE_MONTH, monthly_revenue, trip_facts
 from tripmart.models.staging import register_staging_views, stage_trips
 from tripmart.models.zones import validity_periods, zone_dimension
 from tripmart.operators.combine import union_all
@@ -36,18 +36,18 @@ def dev_staging_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """The zone dimension: the zones that a trip may start and end in."""
-    return Lake.scratch(spark).warehouse.replace("dim_zones", Delivery(spark, data_dir).dimension())
+    return Lake.scratch(spark).warehouse.replace(DIMENSION, Delivery(spark, data_dir).dimension())
 
 
 def fact_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table: every sound trip of both services once, with the zones at both ends."""
-    return Lake.scratch(spark).warehouse.replace("fact_trips", Delivery(spark, data_dir).facts(), SERVICE_MONTH)
+    return Lake.scratch(spark).warehouse.replace(FACTS, Delivery(spark, data_dir).facts(), SERVICE_MONTH)
 
 
 def fact_trips_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """The revenue table: the facts summed per pickup zone name, month and service."""
     monthly = monthly_revenue(Delivery(spark, data_dir).facts())
-    return Lake.scratch(spark).warehouse.replace("fact_trips_monthly", monthly)
+    return Lake.scratch(spark).warehouse.replace(MONTHLY, monthly)
 
 
 def run_data_tests(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -153,8 +153,8 @@ def stage_punctual_trips(records: DataFrame, columns: Sequence[str]) -> DataFram
 def register_staging_views(conformed: Conformed, zones: DataFrame, target: str = "prod") -> dict[str, DataFrame]:
     """Expose the staging models as session views and return them by name.
 
-    Under target ``dev`` each view shows any ten of its rows, which keeps trial runs of the models
-    above them short. Under ``prod`` the views are whole.
+    Under target ``dev`` each view shows any ten of its rows, enough to try out SQL that builds on
+    them. Under ``prod`` the views are whole.
     """
     if target not in ("dev", "prod"):
         raise ValueError(f"The target must be 'dev' or 'prod', not {target!r}.")

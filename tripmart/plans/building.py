@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from tripmart.functions.columns import is_any_of, literal, named
 from tripmart.models.data_tests import data_test_report
-from tripmart.models.marts import SERVICE_MONTH, monthly_revenue, trip_facts
+from tripmart.models.marts import DIMENSION, FACTS, MONTHLY, SERVICE_MONTH, monthly_revenue, trip_facts
 from tripmart.models.staging import Conformed
 from tripmart.models.zones import zone_dimension
 from tripmart.operators.checks import raise_on_error, worst_status
@@ -22,7 +22,7 @@ from tripmart.sources.monthly import MONTH_COLUMNS
 from tripmart.sources.partitions import Partition, partitions_of
 from tripmart.sources.warehouse import Warehouse
 
-DIMENSION, FACTS, MONTHLY, TEST_RESULTS = "dim_zones", "fact_trips", "fact_trips_monthly", "data_test_results"
+TEST_RESULTS = "data_test_results"
 
 _ZONES = "zones"
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.models.delivery import HISTORY_TABLES, TRIP_TABLES, Delivery, main_table
+from tripmart.models.marts import MONTHLY
 from tripmart.plans import building, conforming, landing, publishing, redelivery
 from tripmart.runtime import concurrently
 from tripmart.services import SERVICES, YELLOW, Service
@@ -92,7 +93,7 @@ def raw_files_to_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land everything, run all stages, and return the stored monthly table whatever the tests find."""
     lake = _landed(Delivery(spark, data_dir), *_MAIN_TABLES, _ZONE_TABLE)
     building.run_end_to_end(lake, strict=False)
-    return lake.warehouse.read(building.MONTHLY)
+    return lake.warehouse.read(MONTHLY)
 
 
 def reissue_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,7 +124,7 @@ def refresh_marts_incrementally(spark: SparkSession, data_dir: str) -> DataFrame
     dimension = delivery.dimension()
     building.store_facts(warehouse, delivery.conformed_services(), dimension)
     building.refresh_facts(warehouse, YELLOW, delivery.conformed("yellow_trips_reissued"), dimension)
-    return warehouse.read(building.MONTHLY)
+    return warehouse.read(MONTHLY)
 
 
 def upsert_zone_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,7 +151,7 @@ def _landed(delivery: Delivery, *tables: str) -> Lake:
 def _land_and_conform(delivery: Delivery, table: str) -> DataFrame:
     lake, service = _landed(delivery, table), TRIP_TABLES[table]
     conforming.conform_stores([lake.raw(service)], lake.conformed(service), service)
-    return publishing.read_conformed(lake.conformed(service), service)
+    return lake.conformed(service).read(delivery.conformed(table).schema)
 
 
 def _conformed(delivery: Delivery) -> Lake:

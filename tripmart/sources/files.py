@@ -10,6 +10,12 @@ from pyspark.sql import SparkSession
 from tripmart.runtime import unique_name
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """A path with its scheme and from the root, as Spark's readers and writers understand it."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
     system, location = _locate(spark, path)

@@ -45,6 +45,10 @@ class Warehouse:
     root: str
     database: str
 
+    def names(self) -> list[str]:
+        """The tables that have been written to the end at least once."""
+        return sorted({record.partition("/")[0] for record in files.find(self.spark, self.root, "*/_state/*.json")})
+
     def state(self, name: str) -> TableState | None:
         """The latest recorded state of a table, or None if it was never written to the end."""
         records = self._records(name)
@@ -118,13 +122,15 @@ class Warehouse:
     def register(self, name: str, path: str, schema: str, partition_by: Sequence[str] = ()) -> None:
         """Point a catalog name at a Parquet folder. No data is copied or removed."""
         table = self.qualified(name)
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(self.database)} LOCATION {literal(self.root)}")
+        # The catalog would take a relative path to start at its own folder.
+        root, location = (literal(files.absolute(self.spark, folder)) for folder in (self.root, path))
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(self.database)} LOCATION {root}")
         if self.spark.catalog.tableExists(table):
             if self.spark.catalog.getTable(table).tableType != "EXTERNAL":
                 raise ValueError(f"{table} is not an external table, so replacing it could destroy data.")
             self.spark.sql(f"DROP TABLE {table}")
         partitioning = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
-        self.spark.sql(f"CREATE TABLE {table} ({schema}) USING parquet {partitioning} LOCATION {literal(path)}")
+        self.spark.sql(f"CREATE TABLE {table} ({schema}) USING parquet {partitioning} LOCATION {location}")
         if partition_by:
             self.spark.catalog.recoverPartitions(table)
 

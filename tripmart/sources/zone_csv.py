@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tripmart.functions.columns import literal
 
@@ -12,6 +11,9 @@ ZONE_SCHEMA = "id int, borough string, zone string, service_zone string"
 
 # Standard quoting, under which a quote is doubled and a backslash is plain text. Spaces are data.
 _DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+_FIELD_AND_COMMA = r'((?:"[^"]*+"|[^,"]++|")*+),'
+_QUOTED = r'(?s)\A".*"\z'
 _WHOLE_NUMBER = r"\A[+-]?[0-9]+\z"
 
 
@@ -20,6 +22,11 @@ def write_zone_csv(lookup: DataFrame, path: str) -> None:
     lookup.write.options(header=True, **_DIALECT).mode("overwrite").csv(path)
 
 
+def read_zone_text(spark: SparkSession, path: str) -> DataFrame:
+    """Read a lookup file as it is: all fields as text, under the names in its header."""
+    return spark.read.options(header=True, multiLine=True, **_DIALECT).csv(path)
+
+
 def read_zone_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a lookup file or folder. An unreadable id becomes null and its row stays."""
     options = {"header": True, "multiLine": True, "mode": "PERMISSIVE", **_DIALECT}
@@ -32,14 +39,16 @@ def parse_zone_lines(lines: DataFrame) -> DataFrame:
     Headers and blank lines are skipped. Every other line gives a row, however malformed: missing
     fields and unreadable ids are null, and surplus fields are ignored.
     """
-    text_schema = ", ".join(f"{name} string" for name in ("id", *ZONE_ATTRIBUTES))
+    # from_csv would fail the job on a line with more fields than its parser has room for.
+    split = f"regexp_extract_all(line_text || ',', {literal(_FIELD_AND_COMMA)})"
+    unquoted = f"""if(field RLIKE {literal(_QUOTED)}, replace(substr(field, 2, length(field) - 2), '""', '"'), field)"""
     return (
         lines.where("line_no != 1 AND trim(line_text) != ''")
-        .withColumn("fields", F.from_csv("line_text", text_schema, {"mode": "PERMISSIVE", **_DIALECT}))
+        .selectExpr("*", f"transform({split}, field -> nullif({unquoted}, '')) AS fields")
         .selectExpr(
             "edition_date",
             "line_no",
-            f"if(fields.id RLIKE {literal(_WHOLE_NUMBER)}, try_cast(fields.id AS INT), NULL) AS id",
-            *(f"nullif(fields.{name}, '') AS {name}" for name in ZONE_ATTRIBUTES),
+            f"if(fields[0] RLIKE {literal(_WHOLE_NUMBER)}, try_cast(fields[0] AS INT), NULL) AS id",
+            *(f"get(fields, {position}) AS {name}" for position, name in enumerate(ZONE_ATTRIBUTES, start=1)),
         )
     )
