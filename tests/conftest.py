@@ -10,7 +10,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests import made_up
-from tripmart.runtime import open_session, unique_name
+from tripmart.files import unique_name
+from tripmart.runtime import open_session
 from tripmart.sources.lake import Lake
 
 

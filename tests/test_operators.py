@@ -10,6 +10,7 @@ from math import ceil
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tripmart.functions.times import DAY, HOUR
 from tripmart.operators.iteration import NotConvergedError, until_settled
@@ -68,8 +69,8 @@ def test_daily_peaks(spark):
     for key in range(4):
         for instant in range(-900 * step, 1100 * step, step):
             level = sum(owner == key and start <= instant < end for owner, start, end in spans)
-            if level > expected.get((key, instant // DAY), (0,))[0]:
-                expected[key, instant // DAY] = (level, instant)
+            if level > expected.get((key, instant // DAY * DAY), (0,))[0]:
+                expected[key, instant // DAY * DAY] = (level, instant)
     found = daily_peaks(spark.createDataFrame(spans, "key int, start bigint, end bigint"), ["key"])
     assert {(row.key, row.day): (row.peak, row.peak_at) for row in found.collect()} == expected
 
@@ -115,4 +116,4 @@ def test_a_plane_is_fitted_only_where_it_is_unique(spark):
 
 def test_an_iteration_that_does_not_settle_fails(spark):
     with pytest.raises(NotConvergedError):
-        until_settled(spark.range(1), lambda state: state.selectExpr("id + 1 AS id"), "id < 9", max_steps=3)
+        until_settled(spark.range(1), lambda state: state.selectExpr("id + 1 AS id"), F.col("id") < 9, max_steps=3)

@@ -8,7 +8,8 @@ from unittest import mock
 import pytest
 
 from tests.storage import data_files, stopped_at
-from tripmart.runtime import shared_folder, unique_name
+from tripmart.files import unique_name
+from tripmart.runtime import shared_folder
 from tripmart.sources import warehouse as warehouse_module
 from tripmart.sources.warehouse import Warehouse
 

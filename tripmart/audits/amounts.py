@@ -6,50 +6,99 @@ from fractions import Fraction
 from itertools import pairwise
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tripmart.functions.columns import named
-from tripmart.functions.numbers import is_finite
+from tripmart.functions.numbers import HALF_A_CENT, added, array_sum, finite_sum, is_finite, or_zero
 from tripmart.functions.times import month_number
-from tripmart.models.marts import ROUTE, SERVICE_MONTH, TIMES
+from tripmart.models.marts import ENDS, JOURNEY_KEY, ROUTE, SERVICE_MONTH, TIMES, at_airport_rate
 from tripmart.models.staging import CHARGES
 from tripmart.operators.ranking import exact_quantiles, one_step_back
+from tripmart.runtime import materialize
 
-_HALF_A_CENT = 0.005
 _QUARTILES = {"q1": Fraction(1, 4), "q3": Fraction(3, 4)}
 _DISTANCE_EDGES_MILES = (0, 1, 2, 5, 10)
+_AIRPORT_SERVICE_ZONE = "Airports"
 
 
 def unbalanced_totals(staged: DataFrame) -> DataFrame:
     """The staged trips whose ``total_amount`` is off from the sum of their ``charges`` by over half a cent."""
-    charges = " + ".join(f"coalesce({name}, 0)" for name in CHARGES)
-    return staged.select("service_type", "id", "vendorid", "year", "month", "total_amount", *named(charges=charges)).where(
-        f"{is_finite('total_amount')} AND {is_finite('charges')} AND abs(total_amount - charges) > {_HALF_A_CENT}"
+    difference = F.abs(F.col("total_amount") - F.col("charges"))
+    return (
+        staged.withColumn("charges", added(map(or_zero, CHARGES)))
+        .where(is_finite(difference) & (difference > HALF_A_CENT))
+        .select("service_type", "id", "vendorid", "year", "month", "total_amount", "charges")
     )
 
 
 def reversals(records: DataFrame) -> DataFrame:
-    """Set each negative record against the charges of the same trip and amount.
+    """Set each negative record against the charges of the same journey and amount.
 
     ``unmatched`` counts the reversals for which no charge is left, which is money paid out twice
-    or a charge that was never filed. Counting both kinds per trip needs no pairs.
+    or a charge that was never filed. Counting both kinds per journey needs no pairs.
     """
-    trip = named(pulocationid="pickup_locationid", dolocationid="dropoff_locationid", amount="abs(total_amount)")
+    total = F.col("total_amount")
     return (
-        records.where(is_finite("total_amount"))
-        .groupBy("service_type", "vendorid", *TIMES, *trip)
-        .agg(*named(reversals="count_if(total_amount < 0)", charges="count_if(total_amount > 0)"))
+        records.where(is_finite(total))
+        .groupBy("service_type", "vendorid", *TIMES, *ROUTE, F.abs(total).alias("amount"))
+        .agg(F.count_if(total < 0).alias("reversals"), F.count_if(total > 0).alias("charges"))
         .where("reversals > 0")
-        .select("*", *named(unmatched="greatest(reversals - charges, 0)"))
+        .withColumn("unmatched", F.greatest(F.col("reversals") - F.col("charges"), F.lit(0)))
+        .withColumnsRenamed({"pickup_locationid": "pulocationid", "dropoff_locationid": "dolocationid"})
+    )
+
+
+def revenue_net_of_reversals(facts: DataFrame, records: DataFrame) -> DataFrame:
+    """Per service and month, the revenue in the facts, the part of it that was paid back, and the rest.
+
+    A reversal shares its trip's key, so staging keeps only one of the two, and that is usually the
+    charge. The marts then count money that the passenger got back. Only finite totals are summed.
+    """
+    total = F.col("total_amount")
+    paid_back = (
+        records.where(is_finite(total) & (total < 0))
+        .select(*JOURNEY_KEY, (-total).cast("double").alias("total_amount"))
+        .distinct()
+        .withColumn("refund", total)
+    )
+    return (
+        facts.join(materialize(paid_back), [*JOURNEY_KEY, "total_amount"], "left")
+        .groupBy(*SERVICE_MONTH)
+        .agg(
+            F.count("*").alias("trips"),
+            F.count("refund").alias("reversed_trips"),
+            finite_sum(total).alias("gross_amount"),
+            or_zero(F.sum("refund")).alias("reversed_amount"),
+        )
+        .withColumn("net_amount", F.col("gross_amount") - F.col("reversed_amount"))
+    )
+
+
+def airport_rates_by_vendor(facts: DataFrame, dimension: DataFrame) -> DataFrame:
+    """Per service, year and vendor, the trips at an airport rate, and those of them that touch no airport.
+
+    An airport rate in town is a wrong key on the meter, and usually an overcharge.
+    """
+    airports = dimension.where(F.col("service_zone") == _AIRPORT_SERVICE_ZONE).select("id")
+    trips = facts.where(at_airport_rate())
+    for end in ENDS:
+        trips = trips.join(airports.toDF(f"{end}_airport"), F.col(f"{end}_locationid") == F.col(f"{end}_airport"), "left")
+    in_town = F.isnull("pickup_airport") & F.isnull("dropoff_airport")
+    return trips.groupBy("service_type", "year", "vendorid").agg(
+        F.count("*").alias("airport_rate_trips"),
+        F.count_if(in_town).alias("town_trips"),
+        (F.count_if(in_town) / F.count("*")).alias("town_share"),
+        finite_sum(F.when(in_town, F.col("fare_amount"))).alias("town_fare_amount"),
     )
 
 
 def outlying_fares(facts: DataFrame, min_route_trips: int = 10, fence: float = 1.5) -> DataFrame:
     """The trips whose fare lies over ``fence`` interquartile ranges outside their route's exact quartiles."""
-    fares = facts.where(is_finite("fare_amount")).select("service_type", "id", *ROUTE, "fare_amount")
-    quartiles = exact_quantiles(fares, ROUTE, "fare_amount", _QUARTILES).where(f"group_size >= {min_route_trips}")
+    fare, q1, q3 = map(F.col, ("fare_amount", "q1", "q3"))
+    fares = facts.where(is_finite(fare)).select("service_type", "id", *ROUTE, "fare_amount")
+    quartiles = exact_quantiles(fares, ROUTE, "fare_amount", _QUARTILES).where(F.col("group_size") >= min_route_trips)
     return (
-        fares.join(quartiles, list(ROUTE))
-        .where(f"fare_amount < q1 - {fence} * (q3 - q1) OR fare_amount > q3 + {fence} * (q3 - q1)")
+        fares.join(materialize(quartiles), list(ROUTE))
+        .where(~fare.between(q1 - fence * (q3 - q1), q3 + fence * (q3 - q1)))
         .select(*fares.columns, *_QUARTILES)
     )
 
@@ -60,19 +109,18 @@ def monthly_distance_drift(facts: DataFrame) -> DataFrame:
     A jump points to a change in the meters or their files rather than in travel. Every bin gets
     one extra trip, so that an empty bin leaves the index finite.
     """
-    edges = _DISTANCE_EDGES_MILES
+    miles, edges = F.nanvl("trip_distance", F.lit(None)), _DISTANCE_EDGES_MILES
     bins = [
-        "miles IS NULL",
-        f"miles <= {edges[0]}",
-        *(f"miles > {low} AND miles <= {high}" for low, high in pairwise(edges)),
-        f"miles > {edges[-1]}",
+        miles.isNull(),
+        miles <= edges[0],
+        *((miles > low) & (miles <= high) for low, high in pairwise(edges)),
+        miles > edges[-1],
     ]
-    shares = ", ".join(f"(count_if({condition}) + 1) / (count(*) + {len(bins)})" for condition in bins)
-    drift = "aggregate(zip_with(shares, earlier, (p, q) -> (p - q) * ln(p / q)), 0D, (total, term) -> total + term)"
+    shares = F.array(*((F.count_if(in_bin) + 1) / (F.count("*") + len(bins)) for in_bin in bins))
+    terms = F.zip_with("shares", "earlier_shares", lambda share, earlier: (share - earlier) * F.ln(share / earlier))
     return (
-        facts.select(*SERVICE_MONTH, *named(miles="nanvl(trip_distance, NULL)"))
-        .groupBy(*SERVICE_MONTH)
-        .agg(*named(trips="count(*)", shares=f"array({shares})"))
-        .select("*", *named(earlier=one_step_back("shares", ["service_type"], month_number())))
-        .select(*SERVICE_MONTH, "trips", *named(drift=drift))
+        facts.groupBy(*SERVICE_MONTH)
+        .agg(F.count("*").alias("trips"), shares.alias("shares"))
+        .withColumn("earlier_shares", one_step_back("shares", ["service_type"], month_number()))
+        .select(*SERVICE_MONTH, "trips", array_sum(terms).alias("drift"))
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.functions.columns import named
+from tripmart.functions.numbers import or_zero, sum_where
 from tripmart.functions.times import month_number, month_number_of
 from tripmart.models.marts import ROUTE, SERVICE_MONTH, TIMES, with_rejection_reason
 from tripmart.models.staging import Conformed, all_records, stage_services
@@ -25,20 +25,26 @@ def misfiled_trips(conformed: Conformed, dimension: DataFrame) -> DataFrame:
     A pickup before the service's first file month or after its last points to a reset clock, not
     to late filing, and is left out.
     """
-    covered = all_records(conformed).groupBy("service_type")
-    covered = covered.agg(*named(first_month=f"min{month_number()}", last_month=f"max{month_number()}"))
     picked_up, filed = month_number_of("pickup_datetime"), month_number()
-    cause = f"CASE sign({filed} - {picked_up}) WHEN 1 THEN 'late' WHEN -1 THEN 'early' ELSE 'crosses_month_end' END"
+    covered = (
+        all_records(conformed)
+        .groupBy("service_type")
+        .agg(F.min(filed).alias("first_month"), F.max(filed).alias("last_month"))
+    )
+    cause = F.when(picked_up < filed, "late").when(picked_up > filed, "early").otherwise("crosses_month_end")
     return (
         with_rejection_reason(stage_services(conformed, _JUDGED_COLUMNS), dimension)
-        .where("reason IN ('pickup_outside_month', 'dropoff_outside_month')")
+        .where(F.col("reason").isin("pickup_outside_month", "dropoff_outside_month"))
         .join(F.broadcast(covered), "service_type")  # One row per service.
-        .where(f"{picked_up} BETWEEN first_month AND last_month")
+        .where(picked_up.between(F.col("first_month"), F.col("last_month")))
         .select(
             "service_type",
             "id",
-            *named(year="year(pickup_datetime)", month="month(pickup_datetime)"),
-            *named(file_year="year", file_month="month", cause=cause),
+            F.year("pickup_datetime").alias("year"),
+            F.month("pickup_datetime").alias("month"),
+            F.col("year").alias("file_year"),
+            F.col("month").alias("file_month"),
+            cause.alias("cause"),
             *TIMES,
             "total_amount",
         )
@@ -50,28 +56,29 @@ def reconciliation(conformed: Conformed, dimension: DataFrame) -> DataFrame:
     arrived = (
         all_records(conformed)
         .groupBy(*SERVICE_MONTH)
-        .agg(*named(raw_rows="count(*)", no_vendor="count_if(vendorid IS NULL)", raw_total="sum(total_amount)"))
+        .agg(
+            F.count("*").alias("raw_rows"),
+            F.count_if(F.isnull("vendorid")).alias("no_vendor"),
+            F.sum("total_amount").alias("raw_total"),
+        )
     )
     judged = (
         with_rejection_reason(stage_services(conformed, _JUDGED_COLUMNS), dimension)
         .groupBy(*SERVICE_MONTH)
         .agg(
-            *named(
-                staged="count(*)",
-                rejected="count(reason)",
-                fact_total="sum(total_amount) FILTER (WHERE reason IS NULL)",
-            )
+            F.count("reason").alias("rejected"),
+            F.count_if(F.isnull("reason")).alias("fact_rows"),
+            sum_where("total_amount", F.isnull("reason")).alias("fact_total"),
         )
     )
+    rejected, fact_rows = or_zero("rejected"), or_zero("fact_rows")
     return arrived.join(judged, list(SERVICE_MONTH), "left").select(
         *SERVICE_MONTH,
         "raw_rows",
         "no_vendor",
-        *named(
-            duplicates="raw_rows - no_vendor - coalesce(staged, 0)",
-            rejected="coalesce(rejected, 0)",
-            fact_rows="coalesce(staged - rejected, 0)",
-        ),
+        (F.col("raw_rows") - F.col("no_vendor") - rejected - fact_rows).alias("duplicates"),
+        rejected.alias("rejected"),
+        fact_rows.alias("fact_rows"),
         "raw_total",
         "fact_total",
     )
@@ -79,8 +86,8 @@ def reconciliation(conformed: Conformed, dimension: DataFrame) -> DataFrame:
 
 def unlisted_locations(conformed: Conformed, zones: DataFrame) -> DataFrame:
     """Each end of a staged trip whose location id the lookup lacks: what the relationship tests count."""
-    trip = ["service_type", "id", "year", "month"]
-    ends = stage_services(conformed, [*trip[1:], *ROUTE]).unpivot(trip, ROUTE, "column_name", "locationid")
+    staged = stage_services(conformed, ["id", "year", "month", *ROUTE])
+    ends = staged.unpivot([*SERVICE_MONTH, "id"], ROUTE, "column_name", "locationid")
     listed = Check("ends", "relationships", "locationid", "warn", parent=("zones", "id"))
     unlisted = failing_rows(listed, {"ends": ends, "zones": zones})
     return unlisted.select("service_type", "id", "column_name", "locationid", "year", "month")

@@ -1,11 +1,13 @@
-"""Stretches of time from which a vendor's trips are missing."""
+"""Stretches of time from which trips are missing: a vendor's silences, and a file's empty days."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from tripmart.functions.columns import named
-from tripmart.functions.times import SECOND, from_micros, to_micros
+from tripmart.functions.numbers import or_zero, relative_change
+from tripmart.functions.times import SECOND, first_day_of_month, from_micros, month_number, month_number_of, to_micros
+from tripmart.models.marts import SERVICE_MONTH
 from tripmart.operators.timeline import longest_gaps
 
 _VENDOR = ("service_type", "vendorid")
@@ -13,13 +15,46 @@ _VENDOR = ("service_type", "vendorid")
 
 def longest_silences(facts: DataFrame, count: int = 10) -> DataFrame:
     """Each vendor's longest stretches without a pickup. An outage or a lost file tops the list."""
-    pickups = facts.select(*_VENDOR, *named(instant=to_micros("pickup_datetime")))
+    pickups = facts.select(*_VENDOR, to_micros("pickup_datetime").alias("instant"))
     return longest_gaps(pickups, _VENDOR, count).select(
         *_VENDOR,
-        *named(
-            silence_rank="place",
-            silent_from=from_micros("gap_start"),
-            silent_until=from_micros("gap_end"),
-            seconds=f"(gap_end - gap_start) / {SECOND}",
-        ),
+        F.col("place").alias("silence_rank"),
+        from_micros("gap_start").alias("silent_from"),
+        from_micros("gap_end").alias("silent_until"),
+        ((F.col("gap_end") - F.col("gap_start")) / SECOND).alias("seconds"),
+    )
+
+
+def monthly_coverage(records: DataFrame) -> DataFrame:
+    """Each month from a service's first file to its last, and whether its file covers all of its days.
+
+    A file that was cut short loads without an error, and shows only as ``empty_days`` and a
+    ``volume_change``, which compares its records per day with those of the month before.
+    """
+    own_day = F.when(month_number_of("pickup_datetime") == month_number(), F.day("pickup_datetime"))
+    by_month = Window.partitionBy("service_type").orderBy("first_day")
+    delivered = (
+        records.groupBy(*SERVICE_MONTH, own_day.alias("day"))
+        .agg(F.count("*").alias("records"))
+        .groupBy("service_type", first_day_of_month().alias("first_day"))
+        .agg(F.sum("records").alias("records"), F.collect_set("day").alias("busy_days"))
+    )
+    until_next_file = F.coalesce(F.date_sub(F.lead("first_day").over(by_month), 1), "first_day")
+    calendar = delivered.withColumn("until", until_next_file).select(
+        "service_type", F.explode(F.sequence("first_day", "until", F.make_ym_interval(months=F.lit(1)))).alias("first_day")
+    )
+
+    days_in_month = F.day(F.last_day("first_day"))
+    empty_days = F.array_except(F.sequence(F.lit(1), days_in_month), F.coalesce("busy_days", F.array()))
+    records_per_day = or_zero("records") / days_in_month
+    status = F.when(F.isnull("records"), "missing").when(F.size(empty_days) > 0, "gaps").otherwise("complete")
+    return calendar.join(delivered, ["service_type", "first_day"], "left").select(
+        "service_type",
+        F.year("first_day").alias("year"),
+        F.month("first_day").alias("month"),
+        status.alias("status"),
+        or_zero("records").alias("records"),
+        F.size(empty_days).alias("empty_days"),
+        F.date_add("first_day", F.array_min(empty_days) - 1).alias("first_empty_day"),
+        relative_change(records_per_day, F.lag(records_per_day).over(by_month)).alias("volume_change"),
     )

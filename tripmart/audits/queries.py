@@ -1,26 +1,25 @@
-"""The audits over a delivery folder."""
+"""The audits over a delivery folder. Those that need only the marts also run over a built lake."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.audits import amounts, losses, outages, raw_files, repeats
-from tripmart.functions.columns import literal, named
-from tripmart.models.delivery import HISTORY_TABLES, Delivery, read_facts
-from tripmart.models.marts import ROUTE, SERVICE_MONTH
-from tripmart.models.staging import TRIP_KEY, all_records
-from tripmart.operators.combine import union_all
+from tripmart.models.delivery import HISTORY_TABLES, Delivery, read_dimension, read_facts, read_facts_for_reuse
+from tripmart.models.marts import JOURNEY_KEY, ROUTE, SERVICE_MONTH, TIMES
+from tripmart.models.staging import TRIP_KEY
+from tripmart.operators.combine import union_tagged
 from tripmart.sources.lake import Lake
 
 
+def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The columns that each raw file lacks, adds or holds in an unusual type."""
+    return _for_each_history_table(raw_files.layout_drift, Delivery(spark, data_dir))
+
+
 def cast_failure_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many values conforming loses or truncates, per source table, month and column."""
-    delivery = Delivery(spark, data_dir)
-    return union_all(
-        raw_files.cast_losses(delivery.raw(table), service).select(*named(source_table=literal(table)), "*")
-        for service, tables in HISTORY_TABLES.items()
-        for table in tables
-    )
+    return _for_each_history_table(raw_files.cast_losses, Delivery(spark, data_dir))
 
 
 def late_record_lags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,12 +37,22 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw_files.for_each_service(raw_files.measure_profile, Delivery(spark, data_dir).raw_services())
 
 
+def file_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which monthly files never came, and which leave days of their month without a pickup."""
+    return outages.monthly_coverage(Delivery(spark, data_dir).records())
+
+
+def vendor_silences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten longest stretches without a pickup, per service and vendor."""
+    return outages.longest_silences(read_facts(spark, data_dir, *TRIP_KEY))
+
+
 def rejected_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the trips that the fact table turns away in a quarantine table, and list them with the reason."""
     delivery = Delivery(spark, data_dir)
     rejected = losses.rejections(delivery.conformed_services(), delivery.dimension())
     stored = Lake.scratch(spark).warehouse.replace("rejected_trips", rejected)
-    return stored.select("service_type", "id", "year", "month", *ROUTE, "pickup_datetime", "dropoff_datetime", "reason")
+    return stored.select("service_type", "id", "year", "month", *ROUTE, *TIMES, "reason")
 
 
 def recover_out_of_month_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +76,13 @@ def orphan_zone_references(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_trip_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vendors and pickup times that several records share, and how many different journeys those are."""
-    return repeats.repeated_keys(all_records(Delivery(spark, data_dir).conformed_services()))
+    return repeats.repeated_keys(Delivery(spark, data_dir).records())
+
+
+def collapsed_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sound journeys that staging drops because another one has the same vendor and pickup time."""
+    delivery = Delivery(spark, data_dir)
+    return repeats.displaced_journeys(delivery.records(), delivery.dimension())
 
 
 def cross_service_id_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +92,7 @@ def cross_service_id_collisions(spark: SparkSession, data_dir: str) -> DataFrame
 
 def resent_trip_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facts that repeat another within a minute and so slipped past staging."""
-    return repeats.resent_groups(read_facts(spark, data_dir, *repeats.RESEND_SIGNATURE, "id", "pickup_datetime"))
+    return repeats.resent_groups(read_facts(spark, data_dir, *repeats.RESEND_SIGNATURE, "pickup_datetime"))
 
 
 def total_amount_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,12 +102,25 @@ def total_amount_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def match_reversals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reversed amount, with the number of charges that it can cancel."""
-    return amounts.reversals(all_records(Delivery(spark, data_dir).conformed_services()))
+    return amounts.reversals(Delivery(spark, data_dir).records())
+
+
+def net_revenue_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's revenue less the charges that a reversal has paid back."""
+    delivery = Delivery(spark, data_dir)
+    facts = delivery.facts(*JOURNEY_KEY, "year", "month", "total_amount")
+    return amounts.revenue_net_of_reversals(facts, delivery.records())
+
+
+def airport_rate_misuse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each vendor's meters charge an airport rate for a trip that touches no airport."""
+    facts = read_facts(spark, data_dir, "service_type", "year", "vendorid", *ROUTE, "rate_code", "fare_amount")
+    return amounts.airport_rates_by_vendor(facts, read_dimension(spark, data_dir))
 
 
 def fare_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trips that cost far more or less than is usual between their two zones."""
-    return amounts.outlying_fares(read_facts(spark, data_dir, "service_type", "id", *ROUTE, "fare_amount"))
+    return amounts.outlying_fares(read_facts_for_reuse(spark, data_dir, "service_type", "id", *ROUTE, "fare_amount"))
 
 
 def distance_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,6 +128,8 @@ def distance_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return amounts.monthly_distance_drift(read_facts(spark, data_dir, *SERVICE_MONTH, "trip_distance"))
 
 
-def vendor_silences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten longest stretches without a pickup, per service and vendor."""
-    return outages.longest_silences(read_facts(spark, data_dir, *TRIP_KEY))
+def _for_each_history_table(audit: raw_files.Audit, delivery: Delivery) -> DataFrame:
+    findings = {
+        table: audit(delivery.raw(table), service) for service, tables in HISTORY_TABLES.items() for table in tables
+    }
+    return union_tagged("source_table", findings)

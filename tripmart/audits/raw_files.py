@@ -7,27 +7,52 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from tripmart.functions.casts import has_fraction
-from tripmart.functions.columns import literal, named, quoted
-from tripmart.functions.numbers import is_finite
+from tripmart.functions.columns import as_struct, is_any_of, quoted
+from tripmart.functions.numbers import is_finite, or_zero, sum_where
 from tripmart.functions.times import month_number, month_number_of
-from tripmart.models.conform import typed_values
+from tripmart.models.conform import FILE_COLUMNS, typed_values
 from tripmart.models.staging import CHARGES
-from tripmart.operators.combine import union_all
-from tripmart.operators.ranking import over
+from tripmart.operators.combine import union_tagged
 from tripmart.services import CODE_LABELS, Service
 from tripmart.sources.monthly import MONTH_COLUMNS
 
+Audit = Callable[[DataFrame, Service], DataFrame]
+
 _MEASURES = ("passenger_count", "trip_distance", *CHARGES, "total_amount")
 
 
-def for_each_service(audit: Callable[[DataFrame, Service], DataFrame], raw: Mapping[Service, DataFrame]) -> DataFrame:
+def for_each_service(audit: Audit, raw: Mapping[Service, DataFrame]) -> DataFrame:
     """The results of an audit for several services, with ``service_type`` in front."""
-    return union_all(
-        audit(records, service).select(*named(service_type=literal(service.name)), "*")
-        for service, records in raw.items()
+    return union_tagged("service_type", {service.name: audit(records, service) for service, records in raw.items()})
+
+
+def layout_drift(raw: DataFrame, service: Service) -> DataFrame:
+    """Per month, the columns that are ``missing``, ``added`` or ``retyped`` against the service's usual layout.
+
+    ``filled_values`` says how many values the change concerns. Columns as usual are not read.
+    """
+    usual = {field.name: field.usual_type for field in service.fields}
+    found = {column.name.lower(): column for column in raw.schema if column.name.lower() not in FILE_COLUMNS}
+
+    def finding(name: str) -> dict[str, Column]:
+        found_type = found[name].dataType.simpleString() if name in found else None
+        is_unusual = found_type not in (None, usual.get(name))
+        return {
+            "column_name": F.lit(name),
+            "usual_type": F.lit(usual.get(name)),
+            "found_type": F.lit(found_type),
+            "filled_values": F.count(quoted(found[name].name)) if is_unusual else F.lit(0),
+        }
+
+    drift = F.when(F.isnull("found_type"), "missing").when(F.isnull("usual_type"), "added").otherwise("retyped")
+    return (
+        _per_month(raw, [finding(name) for name in usual | found])
+        .where(~F.equal_null("usual_type", "found_type"))
+        .withColumns({"filled_values": F.col("filled_values").cast("bigint"), "drift": drift})
     )
 
 
@@ -37,20 +62,18 @@ def cast_losses(raw: DataFrame, service: Service) -> DataFrame:
     targets = {field.name: field.target_type for field in service.fields if field.target_type != "string"}
     findings = []
     for column in raw.schema:
-        name, source = column.name.lower(), quoted(column.name)
+        name = column.name.lower()
         if name in targets:
-            cut = has_fraction(source, column.dataType) if targets[name] == "int" else "false"
+            source, result = F.col(quoted(column.name)), typed[name]
+            is_cut = has_fraction(source, column.dataType) if targets[name] == "int" else F.lit(False)
             findings.append(
-                f"named_struct('column_name', {literal(column.name)},"
-                f" 'lost_values', count({source}) - count({typed[name]}),"
-                f" 'cut_values', count_if({cut} AND {typed[name]} IS NOT NULL))"
+                {
+                    "column_name": F.lit(column.name),
+                    "lost_values": F.count(source) - F.count(result),
+                    "cut_values": F.count(F.when(is_cut, result)),
+                }
             )
-    return (
-        raw.groupBy(*MONTH_COLUMNS)
-        .agg(*named(findings=f"array({', '.join(findings)})"))
-        .selectExpr(*MONTH_COLUMNS, "inline(findings)")
-        .where("lost_values > 0 OR cut_values > 0")
-    )
+    return _per_month(raw, findings).where("lost_values > 0 OR cut_values > 0")
 
 
 def filing_lags(raw: DataFrame, service: Service) -> DataFrame:
@@ -58,26 +81,26 @@ def filing_lags(raw: DataFrame, service: Service) -> DataFrame:
 
     ``held_records`` waited in the vehicle, which is the innocent explanation for a late record.
     """
-    typed = typed_values(raw.schema, service)
-    lag = f"{month_number()} - {month_number_of(typed[service.pickup])}"
-    return raw.groupBy(*MONTH_COLUMNS, *named(lag_months=lag)).agg(
-        *named(records="count(*)", held_records=f"count_if({typed['store_and_fwd_flag']} = 'Y')")
+    typed = typed_values(raw.schema, service, [service.pickup, "store_and_fwd_flag"])
+    lag = month_number() - month_number_of(typed[service.pickup])
+    return raw.groupBy(*MONTH_COLUMNS, lag.alias("lag_months")).agg(
+        F.count("*").alias("records"), F.count_if(typed["store_and_fwd_flag"] == "Y").alias("held_records")
     )
 
 
 def undefined_codes(raw: DataFrame, service: Service) -> DataFrame:
     """Per month and coded column, the codes that have no label, null included, and their share of the file."""
-    codes = {name: value for name, value in typed_values(raw.schema, service).items() if name in CODE_LABELS}
-    defined = " OR ".join(
-        f"(column_name = {literal(name)} AND code IN ({', '.join(map(str, CODE_LABELS[name]))}))" for name in codes
-    )
+    codes = typed_values(raw.schema, service, CODE_LABELS)
+    defined = [(name, code) for name in codes for code in CODE_LABELS[name]]
+    file_records = F.sum("records").over(Window.partitionBy(*MONTH_COLUMNS, "column_name"))
     return (
-        raw.select(*MONTH_COLUMNS, *named(**codes))
+        raw.select(*MONTH_COLUMNS, *codes.values())
+        .toDF(*MONTH_COLUMNS, *codes)
         .unpivot(MONTH_COLUMNS, list(codes), "column_name", "code")
         .groupBy(*MONTH_COLUMNS, "column_name", "code")
-        .agg(*named(records="count(*)"))
-        .select("*", *named(share=f"records / sum(records) {over([*MONTH_COLUMNS, 'column_name'])}"))
-        .where(f"({defined}) IS NOT TRUE")
+        .agg(F.count("*").alias("records"))
+        .withColumn("share", F.col("records") / file_records)
+        .where(~is_any_of(["column_name", "code"], defined))
     )
 
 
@@ -87,23 +110,28 @@ def measure_profile(raw: DataFrame, service: Service) -> DataFrame:
     All figures come from one table of value frequencies, which amounts in cents keep small.
     """
     names = [field.name for field in service.fields if field.name in _MEASURES]
-    values = ", ".join(f"try_cast({name} AS DOUBLE)" for name in names)
-    finite = is_finite("value")
+    values = F.array(*(F.col(name).try_cast("double") for name in names))
+    value, copies = F.col("value"), F.col("copies")
+    finite = is_finite(value)
     return (
-        raw.selectExpr(*MONTH_COLUMNS, f"posexplode(array({values})) AS (position, value)")
+        raw.select(*MONTH_COLUMNS, F.posexplode(values).alias("position", "value"))
         .groupBy(*MONTH_COLUMNS, "position", "value")
-        .agg(*named(copies="count(*)"))
-        .groupBy(*MONTH_COLUMNS, *named(column_name=f"array({', '.join(map(literal, names))})[position]"))
+        .agg(F.count("*").alias("copies"))
+        .groupBy(*MONTH_COLUMNS, F.get(F.lit(names), "position").alias("column_name"))
         .agg(
-            *named(
-                records="sum(copies)",
-                null_values="sum(if(value IS NULL, copies, 0))",
-                non_finite_values=f"sum(if(NOT {finite}, copies, 0))",
-                negative_values=f"sum(if({finite} AND value < 0, copies, 0))",
-                distinct_values=f"count_if({finite})",
-                min_value=f"min(value) FILTER (WHERE {finite})",
-                max_value=f"max(value) FILTER (WHERE {finite})",
-                mean_value=f"sum(value * copies) FILTER (WHERE {finite}) / sum(copies) FILTER (WHERE {finite})",
-            )
+            F.sum(copies).alias("records"),
+            or_zero(sum_where(copies, value.isNull())).alias("null_values"),
+            or_zero(sum_where(copies, ~finite)).alias("non_finite_values"),
+            or_zero(sum_where(copies, finite & (value < 0))).alias("negative_values"),
+            F.count_if(finite).alias("distinct_values"),
+            F.min(F.when(finite, value)).alias("min_value"),
+            F.max(F.when(finite, value)).alias("max_value"),
+            (sum_where(value * copies, finite) / sum_where(copies, finite)).alias("mean_value"),
         )
     )
+
+
+def _per_month(raw: DataFrame, findings: list[dict[str, Column]]) -> DataFrame:
+    """One row per month and finding, which is a row of aggregates. All come from a single scan."""
+    months = raw.groupBy(*MONTH_COLUMNS).agg(F.array(*map(as_struct, findings)).alias("findings"))
+    return months.select(*MONTH_COLUMNS, F.inline("findings"))

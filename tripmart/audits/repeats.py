@@ -2,34 +2,49 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from tripmart.functions.columns import literal, named
-from tripmart.functions.times import SECOND, month_number, to_micros
-from tripmart.models.marts import ROUTE
-from tripmart.models.staging import TRIP_ID
-from tripmart.operators.ranking import over
+from tripmart.functions.times import SECOND, from_micros, to_micros
+from tripmart.models.marts import JOURNEY_KEY, ROUTE, TIMES, ends_in_time, facts_of_records, is_service, with_zones
+from tripmart.models.staging import TRIP_KEY, is_punctual, trip_id
+from tripmart.operators.combine import with_key_in
 from tripmart.operators.timeline import slot_of, with_neighbour_count, with_session_start
 from tripmart.runtime import materialize
 from tripmart.services import GREEN, YELLOW, Service
 
-_KEY = ("service_type", "vendorid", "pickup_datetime")
-
 # What a record keeps when it is sent again.
 RESEND_SIGNATURE = ("service_type", "vendorid", *ROUTE, "trip_distance", "total_amount")
 
 
 def repeated_keys(records: DataFrame) -> DataFrame:
     """The trip keys that several records share. More than one ``journeys`` means that staging loses real trips."""
-    # Counting per journey first leaves a few rows of a key that is repeated without end.
     return (
-        records.where("vendorid IS NOT NULL")
-        .groupBy(*_KEY, "dropoff_datetime", *ROUTE)
-        .agg(*named(copies="count(*)", months=f"collect_set{month_number()}"))
-        .groupBy(*_KEY)
-        .agg(*named(records="sum(copies)", journeys="count(*)", months="collect_set(sort_array(months))"))
-        .where("records > 1")
-        .select(*_KEY, "records", "journeys", *named(file_months="bigint(size(array_distinct(flatten(months))))"))
+        _sharing_their_key(records.where("vendorid IS NOT NULL"))
+        .groupBy("service_type", "vendorid", "pickup_datetime")
+        .agg(
+            F.count("*").alias("records"),
+            F.count_distinct(F.struct("dropoff_datetime", *ROUTE)).alias("journeys"),
+            F.count_distinct("year", "month").alias("file_months"),
+        )
+    )
+
+
+def displaced_journeys(records: DataFrame, dimension: DataFrame) -> DataFrame:
+    """The sound journeys that are no facts only because another record has their vendor and pickup time.
+
+    Two taxis of one vendor can start in the same second. Records that differ in their dropoff time
+    or zones are taken for different journeys, each with the greatest total that was filed for it.
+    """
+    contested = materialize(_sharing_their_key(records.where(is_punctual())))
+    journeys = (
+        with_zones(contested.where(ends_in_time()), dimension, "inner")
+        .groupBy(*JOURNEY_KEY, "year", "month")
+        .agg(F.max("total_amount").cast("double").alias("total_amount"))
+    )
+    kept = facts_of_records([contested], dimension, JOURNEY_KEY)
+    return journeys.join(kept, list(JOURNEY_KEY), "left_anti").select(
+        "service_type", trip_id().alias("id"), "year", "month", *ROUTE, *TIMES, "total_amount"
     )
 
 
@@ -39,19 +54,22 @@ def shared_ids(facts: DataFrame) -> DataFrame:
     key = ["pickup_datetime", "vendorid", "year", "month"]
 
     def trips_of(service: Service) -> DataFrame:
-        own = {f"{service.slug}_total_amount": "total_amount", f"{service.slug}_route": f"struct({', '.join(ROUTE)})"}
-        return facts.where(f"service_type = {literal(service.name)}").select(*key, *named(**own))
+        return facts.where(is_service(service)).select(
+            *key,
+            F.col("total_amount").alias(f"{service.slug}_total_amount"),
+            F.struct(*ROUTE).alias(f"{service.slug}_route"),
+        )
 
     return (
         trips_of(YELLOW)
         .join(trips_of(GREEN), key)
         .select(
-            *named(id=TRIP_ID),
+            trip_id().alias("id"),
             "vendorid",
             "pickup_datetime",
             "yellow_total_amount",
             "green_total_amount",
-            *named(same_route="yellow_route = green_route"),
+            (F.col("yellow_route") == F.col("green_route")).alias("same_route"),
         )
     )
 
@@ -59,24 +77,38 @@ def shared_ids(facts: DataFrame) -> DataFrame:
 def resent_groups(facts: DataFrame, max_seconds_apart: int = 60) -> DataFrame:
     """Chains of facts that differ only by a slightly shifted clock, and so are one trip counted again.
 
-    Returns each member with the ``first_id`` of its chain and the ``group_size``.
+    Returns each member with the ``first_id`` of its chain and the ``group_size``. Chains are joined
+    up from slots of time, so that a signature which many trips share is never sorted in one task.
     """
     gap = max_seconds_apart * SECOND
+    # The id is left out of the shuffle, and derived again for the few trips that have a neighbour.
     comparable = facts.dropna(subset=["trip_distance", "total_amount"]).select(
-        *RESEND_SIGNATURE, "id", *named(instant=to_micros("pickup_datetime"))
+        *RESEND_SIGNATURE, to_micros("pickup_datetime").alias("instant")
     )
     linked = materialize(
         with_neighbour_count(comparable, RESEND_SIGNATURE, gap)
         .where("neighbours > 0")
-        .select(*comparable.columns, *named(slot=slot_of("instant", gap)))
+        .withColumn("pickup_datetime", from_micros("instant"))
+        .select(*RESEND_SIGNATURE, "instant", trip_id().alias("id"), slot_of("instant", gap).alias("slot"))
     )
 
     slot_key = [*RESEND_SIGNATURE, "slot"]
     slots = linked.groupBy(*slot_key).agg(
-        *named(first_instant="min(instant)", last_instant="max(instant)", opener="min_by(id, instant)", trips="count(*)")
+        F.min("instant").alias("first_instant"), F.max("instant").alias("last_instant"), F.count("*").alias("trips")
     )
-    chain = over([*RESEND_SIGNATURE, "session_start"])
-    groups = with_session_start(slots, RESEND_SIGNATURE, gap).select(
-        *slot_key, *named(first_id=f"min_by(opener, first_instant) {chain}", group_size=f"sum(trips) {chain}")
+    groups = (
+        with_session_start(slots, RESEND_SIGNATURE, gap)
+        .withColumn("pickup_datetime", from_micros("session_start"))
+        .select(
+            *slot_key,
+            trip_id().alias("first_id"),
+            F.sum("trips").over(Window.partitionBy(*RESEND_SIGNATURE, "session_start")).alias("group_size"),
+        )
     )
     return linked.join(groups, slot_key).select("service_type", "id", "first_id", "group_size")
+
+
+def _sharing_their_key(records: DataFrame) -> DataFrame:
+    """The few records whose trip key is not theirs alone. They are found from the keys, which are narrow."""
+    repeated = records.groupBy(*TRIP_KEY).count().where("count > 1").select(*TRIP_KEY)
+    return with_key_in(records, materialize(repeated), TRIP_KEY)

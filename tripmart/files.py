@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
-from tripmart.runtime import unique_name
+
+def unique_name() -> str:
+    """A name that is valid for a folder, a table and a database, and that no other run uses."""
+    return f"tripmart_{uuid.uuid4().hex}"
 
 
 def absolute(spark: SparkSession, path: str) -> str:
@@ -22,6 +27,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether a path is there and is not a folder."""
+    system, location = _locate(spark, path)
+    return system.isFile(location)
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder unless it is there."""
     system, location = _locate(spark, path)
@@ -69,6 +80,16 @@ def work_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     system.delete(location, True)
 
 
-def _locate(spark: SparkSession, path: str):
+def session_folder(spark: SparkSession, parent: str) -> str:
+    """A new folder that is removed when the application ends."""
+    path = f"{parent}/{unique_name()}"
+    system, location = _locate(spark, path)
+    system.mkdirs(location)
+    system.deleteOnExit(location)
+    return path
+
+
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system of a path, and the path as that file system takes it."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -1,7 +1,4 @@
-"""Scalar building blocks, written as Spark SQL fragments.
+"""Column expressions that the models and reports share.
 
-A fragment goes wherever Spark takes an expression: ``selectExpr``, ``where`` or
-:func:`~tripmart.functions.columns.named`. It reaches the JVM in one call, where the same
-expression as a ``Column`` tree needs one call per node, which adds up on wide projections.
-All fragments give the same result in any session time zone and with ANSI mode on or off.
+All of them give the same result in any session time zone, and with ANSI mode on or off.
 """

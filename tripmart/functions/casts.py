@@ -8,66 +8,67 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, NumericType, StringType, TimestampType
 
-from tripmart.functions.columns import literal
 from tripmart.functions.times import from_micros
 
 # The only spellings of numbers and times that are read from text.
 _NUMBER_TEXT = r"\A[+-]?[0-9]+(\.[0-9]+)?\z"
 _TIME_TEXT = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?\z"
 
-
-def convert(value: str, source: DataType, target: str) -> str:
-    """Convert a value of type ``source`` to ``int``, ``float``, ``timestamp_ntz`` or ``string``."""
-    if target == "int":
-        return _to_int(value, source)
-    if target == "float":
-        return _to_float(value, source)
-    if target == "timestamp_ntz":
-        return _to_time(value, source)
-    return f"CAST({value} AS {target})"
-
-
-def has_fraction(value: str, source: DataType) -> str:
-    """Whether a readable number has non-zero digits after the point."""
-    if isinstance(source, StringType):
-        return f"({value} RLIKE '[.]0*[1-9]')"
-    return f"({value} % 1 != 0)" if isinstance(source, NumericType) else "false"
-
-
-def label(code: str, labels: Mapping[int, str], otherwise: str) -> str:
-    """The label of an integer code; ``otherwise`` for undefined and null codes."""
-    entries = ", ".join(f"{number}, {literal(text)}" for number, text in labels.items())
-    return f"coalesce(try_element_at(map({entries}), {code}), {literal(otherwise)})"
+_MIN_INT, _MAX_INT = -(2**31), 2**31 - 1
 
 
-def _to_int(value: str, source: DataType) -> str:
+def to_int(value: Column, source: DataType) -> Column:
+    """A 32-bit integer, cut towards zero. NaN, unreadable text and numbers out of range give null."""
     if isinstance(source, StringType):
-        return _if_spelled(value, _NUMBER_TEXT, f"try_cast(substring_index(trim({value}), '.', 1) AS INT)")
+        text = F.trim(value)
+        return F.when(text.rlike(_NUMBER_TEXT), F.substring_index(text, ".", 1).try_cast("int"))
     if isinstance(source, NumericType):
-        number = f"CAST({value} AS DOUBLE)"
-        return f"if({number} > {-(2**31) - 1} AND {number} < {2**31}, CAST({value} AS INT), NULL)"
-    return f"try_cast({value} AS INT)"
+        number = value.cast("double")
+        return F.when((number > _MIN_INT - 1) & (number < _MAX_INT + 1), value.cast("int"))
+    return value.try_cast("int")
 
 
-def _to_float(value: str, source: DataType) -> str:
+def to_float(value: Column, source: DataType) -> Column:
+    """The nearest 32-bit float. Unreadable text gives null."""
     if isinstance(source, StringType):
-        return _if_spelled(value, _NUMBER_TEXT, f"try_cast(trim({value}) AS FLOAT)")
-    return f"CAST({value} AS FLOAT)"
+        text = F.trim(value)
+        return F.when(text.rlike(_NUMBER_TEXT), text.try_cast("float"))
+    return value.cast("float")
 
 
-def _to_time(value: str, source: DataType) -> str:
+def to_wall_clock(value: Column, source: DataType) -> Column:
+    """A ``timestamp_ntz``. Text that is no real date and clock time gives null."""
     if isinstance(source, StringType):
-        return _if_spelled(value, _TIME_TEXT, f"try_cast(trim({value}) AS TIMESTAMP_NTZ)")
+        text = F.trim(value)
+        return F.when(text.rlike(_TIME_TEXT), text.try_cast("timestamp_ntz"))
     if isinstance(source, TimestampType):
         # Writers without a zoneless type store the wall clock as if it were UTC.
-        return from_micros(f"unix_micros({value})")
+        return from_micros(F.unix_micros(value))
     if isinstance(source, NumericType):
         # Some writers type a column as a number when all of its values are null.
-        return "CAST(NULL AS TIMESTAMP_NTZ)"
-    return f"CAST({value} AS TIMESTAMP_NTZ)"
+        return F.lit(None).cast("timestamp_ntz")
+    return value.cast("timestamp_ntz")
 
 
-def _if_spelled(text: str, pattern: str, parsed: str) -> str:
-    return f"if(trim({text}) RLIKE {literal(pattern)}, {parsed}, NULL)"
+def convert(value: Column, source: DataType, target: str) -> Column:
+    """Convert a value of type ``source`` to ``int``, ``float``, ``timestamp_ntz`` or ``string``."""
+    if target == "string":
+        return value.cast("string")
+    return {"int": to_int, "float": to_float, "timestamp_ntz": to_wall_clock}[target](value, source)
+
+
+def has_fraction(value: Column, source: DataType) -> Column:
+    """Whether a readable number has non-zero digits after the point."""
+    if isinstance(source, StringType):
+        return value.rlike(r"\.0*[1-9]")
+    return value % 1 != 0 if isinstance(source, NumericType) else F.lit(False)
+
+
+def label(code: Column, labels: Mapping[int, str], otherwise: str) -> Column:
+    """The label of an integer code; ``otherwise`` for undefined and null codes."""
+    lookup = F.map_from_arrays(F.lit(list(labels)), F.lit(list(labels.values())))
+    return F.coalesce(F.try_element_at(lookup, code), F.lit(otherwise))

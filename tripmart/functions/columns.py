@@ -1,16 +1,18 @@
-"""Turning SQL fragments into columns, and Python values into SQL fragments."""
+"""Referring to columns, and to combinations of their values."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+ColumnOrName = Column | str
 
-def named(**fragments: str) -> list[Column]:
-    """Columns for ``select``, ``groupBy`` or ``agg``, each named by its keyword."""
-    return [F.expr(f"{fragment} AS {quoted(name)}") for name, fragment in fragments.items()]
+
+def as_column(value: ColumnOrName) -> Column:
+    """The column itself, or the column of that name."""
+    return F.col(value) if isinstance(value, str) else value
 
 
 def quoted(name: str) -> str:
@@ -18,17 +20,19 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def literal(value: int | str) -> str:
-    """An integer or text constant."""
-    if isinstance(value, int):
-        return str(value)
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+def is_any_of(columns: Sequence[str], combinations: Iterable[Sequence[int | str]]) -> Column:
+    """True where ``columns`` hold one of the given combinations of numbers or plain words.
+
+    It is a single set lookup however many combinations there are, and it prunes partitions.
+    """
+    return F.concat_ws("/", *columns).isin(["/".join(map(str, values)) for values in combinations])
+
+
+def as_struct(fields: Mapping[str, ColumnOrName]) -> Column:
+    """A struct with the given field names."""
+    return F.named_struct(*(part for name, value in fields.items() for part in (F.lit(name), value)))
 
 
-def is_any_of(columns: Sequence[str], combinations: Iterable[Sequence[int | str]]) -> str:
-    """True where ``columns`` hold one of the given combinations, in a form that prunes partitions."""
-    matches = [
-        " AND ".join(f"{column} = {literal(value)}" for column, value in zip(columns, combination, strict=True))
-        for combination in combinations
-    ]
-    return f"({' OR '.join(matches) or 'false'})"
+def explode_rows(*rows: Mapping[str, ColumnOrName]) -> Column:
+    """A generator that turns each input row into the given rows, which all have the same column names."""
+    return F.inline(F.array(*map(as_struct, rows)))

@@ -1,28 +1,80 @@
-"""Arithmetic that stays defined on nulls, NaNs and zeros."""
+"""Arithmetic and aggregates that stay defined on nulls, NaNs and zeros."""
 
 from __future__ import annotations
 
+import math
+import operator
+from collections.abc import Iterable
+from fractions import Fraction
+from functools import reduce
 
-def is_finite(value: str) -> str:
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from tripmart.functions.columns import ColumnOrName, as_column
+
+# Amounts of money that differ by no more than this are the same amount.
+HALF_A_CENT = 0.005
+
+
+def is_finite(value: ColumnOrName) -> Column:
     """False for NaN and the infinities, null for null. Spark orders NaN above infinity."""
-    return f"(abs({value}) < double('Infinity'))"
+    return F.abs(value) < math.inf
+
+
+def or_zero(value: ColumnOrName) -> Column:
+    """The value, or 0 in place of null."""
+    return F.coalesce(value, F.lit(0))
+
+
+def added(terms: Iterable[Column]) -> Column:
+    """The sum of several columns within a row."""
+    return reduce(operator.add, terms)
+
+
+def array_sum(terms: ColumnOrName) -> Column:
+    """The sum of an array of doubles."""
+    return F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
+
+
+def relative_change(value: ColumnOrName, earlier: ColumnOrName) -> Column:
+    """Growth since ``earlier`` as a fraction: -0.9 is a fall of 90%. Null if ``earlier`` is 0."""
+    return F.try_divide(value, earlier) - 1
+
+
+def whole_quotient(dividend: ColumnOrName, divisor: Column) -> Column:
+    """Division of integers or intervals that drops the remainder, free of floating-point error."""
+    return F.call_function("div", dividend, divisor)
+
+
+def round_down(value: ColumnOrName, step: int) -> Column:
+    """The greatest multiple of ``step`` that is not above an integer of either sign."""
+    return as_column(value) - F.pmod(value, F.lit(step))
+
+
+def share_rounded_up(count: ColumnOrName, share: Fraction) -> Column:
+    """Exactly ceil(share * count), for a count of any size."""
+    return whole_quotient(as_column(count) * share.numerator + (share.denominator - 1), F.lit(share.denominator))
+
 
+def log_band(value: ColumnOrName, bands_per_unit: int) -> Column:
+    """The number of a nearly logarithmic band, which never falls as a value of either sign rises.
 
-def ratio(numerator: str, denominator: str) -> str:
-    """The quotient, or null where the denominator is 0."""
-    return f"try_divide({numerator}, {denominator})"
+    A band is about 1 / ``bands_per_unit`` of its values wide. The result is null unless the value is finite.
+    """
+    return F.when(is_finite(value), F.rint(F.signum(value) * F.log1p(F.abs(value)) * bands_per_unit).cast("int"))
 
 
-def relative_change(value: str, earlier: str) -> str:
-    """Growth since ``earlier`` as a fraction: -0.9 is a fall of 90%."""
-    return f"({ratio(value, earlier)} - 1)"
+def sum_where(value: ColumnOrName, condition: Column) -> Column:
+    """The sum over the rows that meet a condition; null if there is none."""
+    return F.sum(F.when(condition, as_column(value)))
 
 
-def floor_div(value: str, divisor: int) -> str:
-    """Integer division towards minus infinity, so that slots are equally wide on both sides of 0."""
-    return f"(({value} - pmod({value}, {divisor})) div {divisor})"
+def finite_sum(value: ColumnOrName) -> Column:
+    """The sum of the finite values, which one NaN cannot spoil; 0 if there is none."""
+    return or_zero(sum_where(value, is_finite(value)))
 
 
-def ceil_div(value: str, divisor: int) -> str:
-    """Integer division of a non-negative value towards plus infinity, free of floating-point error."""
-    return f"(({value} + {divisor - 1}) div {divisor})"
+def avg_where(value: ColumnOrName, condition: Column) -> Column:
+    """The mean over the rows that meet a condition; null if there is none."""
+    return F.avg(F.when(condition, as_column(value)))

@@ -1,11 +1,19 @@
 """Wall-clock arithmetic on ``timestamp_ntz`` values.
 
-``timestampdiff``, ``date_trunc`` and ``date_format`` pass their input through the session time
+``timestamp_diff``, ``date_trunc`` and ``date_format`` pass their input through the session time
 zone, which moves times that fall into a daylight-saving gap. Nothing here uses them.
 """
 
 from __future__ import annotations
 
+from datetime import timedelta
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from tripmart.functions.columns import ColumnOrName, as_column
+from tripmart.functions.numbers import or_zero, whole_quotient
+
 # Lengths of time in microseconds.
 SECOND = 1_000_000
 MINUTE = 60 * SECOND
@@ -15,51 +23,61 @@ DAY = 24 * HOUR
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
-def micros_between(start: str, end: str) -> str:
+def micros_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     """Whole microseconds from ``start`` to ``end``."""
-    return f"(({end} - {start}) div INTERVAL '0.000001' SECOND)"
+    return whole_quotient(as_column(end) - as_column(start), F.lit(timedelta(microseconds=1)))
 
 
-def seconds_between(start: str, end: str) -> str:
+def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     """Seconds from ``start`` to ``end``, with fractions."""
-    return f"({micros_between(start, end)} / {SECOND})"
+    return micros_between(start, end) / SECOND
 
 
-def to_micros(time: str) -> str:
+def to_micros(time: ColumnOrName) -> Column:
     """A time as microseconds since 1970 on the same wall clock."""
-    return micros_between(_EPOCH, time)
+    return micros_between(F.expr(_EPOCH), time)
 
 
-def from_micros(micros: str) -> str:
+def from_micros(micros: ColumnOrName) -> Column:
     """The inverse of :func:`to_micros`."""
-    return f"timestampadd(MICROSECOND, {micros}, {_EPOCH})"
+    return F.timestamp_add("MICROSECOND", micros, F.expr(_EPOCH))
+
 
+def date_of(time: ColumnOrName) -> Column:
+    """The calendar day of a time."""
+    return as_column(time).cast("date")
 
-def month_number(year: str = "year", month: str = "month") -> str:
+
+def month_number(year: ColumnOrName = "year", month: ColumnOrName = "month") -> Column:
     """A running number under which consecutive calendar months differ by 1."""
-    return f"({year} * 12 + {month} - 1)"
+    return as_column(year) * 12 + as_column(month) - 1
 
 
-def month_number_of(time: str) -> str:
+def month_number_of(time: ColumnOrName) -> Column:
     """The :func:`month_number` of a date or time."""
-    return month_number(f"year({time})", f"month({time})")
+    return month_number(F.year(time), F.month(time))
 
 
-def month_key(time: str) -> str:
+def month_key(time: ColumnOrName) -> Column:
     """The month of a time as the integer YYYYMM, or 0 without a time. Made for partition folders."""
-    return f"coalesce(year({time}) * 100 + month({time}), 0)"
+    return or_zero(F.year(time) * 100 + F.month(time))
+
+
+def first_day_of_month() -> Column:
+    """The first day of the row's ``year`` and ``month``."""
+    return F.make_date("year", "month", F.lit(1))
 
 
-def month_start(year: str = "year", month: str = "month") -> str:
-    """Midnight at the start of a month."""
-    return f"CAST(make_date({year}, {month}, 1) AS TIMESTAMP_NTZ)"
+def month_start() -> Column:
+    """Midnight at the start of the row's ``year`` and ``month``."""
+    return first_day_of_month().cast("timestamp_ntz")
 
 
-def month_end(year: str = "year", month: str = "month") -> str:
-    """23:59:59 on the last day of a month. Fractions of that second lie beyond it."""
-    return f"(CAST(add_months(make_date({year}, {month}, 1), 1) AS TIMESTAMP_NTZ) - INTERVAL '1' SECOND)"
+def month_end() -> Column:
+    """23:59:59 on the last day of the row's ``year`` and ``month``. Fractions of that second lie beyond it."""
+    return F.add_months(first_day_of_month(), 1).cast("timestamp_ntz") - F.lit(timedelta(seconds=1))
 
 
-def in_file_month(time: str) -> str:
-    """Whether a time lies within the month in the row's ``year`` and ``month``; null without a time."""
-    return f"({time} >= {month_start()} AND {time} <= {month_end()})"
+def in_file_month(time: ColumnOrName) -> Column:
+    """Whether a time lies within the row's ``year`` and ``month``; null without a time."""
+    return as_column(time).between(month_start(), month_end())

@@ -2,16 +2,42 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from tripmart.functions.columns import literal, named
-from tripmart.functions.numbers import is_finite
-from tripmart.models.marts import BOROUGH_ROUTE, ROUTE, TRIP_SECONDS
-from tripmart.operators.ranking import over
+from tripmart.functions.columns import ColumnOrName, as_struct, explode_rows
+from tripmart.functions.numbers import added, log_band, or_zero
+from tripmart.models.marts import BOROUGH_ROUTE, ROUTE, TIMES, trip_seconds
 from tripmart.runtime import materialize
 
+# The fact columns that the scores rest on.
+INPUTS = (
+    "service_type",
+    "id",
+    "year",
+    *ROUTE,
+    *BOROUGH_ROUTE,
+    *TIMES,
+    "rate_code",
+    "payment_type",
+    "trip_distance",
+    "fare_amount",
+    "tip_amount",
+    "total_amount",
+)
+
+_MIN_PEERS = 12
+# Values are compared on a logarithmic scale in steps of 2%.
+_STEPS_PER_UNIT = 50
+# The interquartile range of a normal distribution, in standard deviations.
+_NORMAL_IQR = 1.349
+_HOURS_PER_TIME_OF_DAY = 4
+_JOURNEY = ("pickup_locationid", "dropoff_borough", "time_of_day")
+_PEER_GROUP = ("signal", "broad", "close")
+
 
 class Signal(NamedTuple):
     """A value of a trip, and the trips to judge it by.
@@ -20,33 +46,12 @@ class Signal(NamedTuple):
     ``least_spread`` is the smallest scatter assumed, so that a fixed price makes no cent an outlier.
     """
 
-    value: str
-    broadly: tuple[str, ...]
-    closely: tuple[str, ...]
+    value: ColumnOrName
+    broadly: Sequence[ColumnOrName]
+    closely: Sequence[ColumnOrName]
     least_spread: float
 
 
-def _band(value: str, bands_per_unit: int) -> str:
-    """Nearly logarithmic bands of a number of either sign; null unless it is finite."""
-    return f"if({is_finite(value)}, int(rint(signum({value}) * log1p(abs({value})) * {bands_per_unit})), NULL)"
-
-
-SIGNALS = {
-    "distance": Signal("trip_distance", BOROUGH_ROUTE, ROUTE, 0.1),
-    "duration": Signal("seconds", (_band("trip_distance", 4),), ("pickup_borough", "year", "time_of_day"), 0.1),
-    "fare": Signal("fare_amount", ("rate_code", _band("trip_distance", 4)), (_band("seconds", 3),), 0.08),
-    "tip": Signal("tip_amount", ("payment_type",), (_band("fare_amount", 2),), 0.6),
-    "surcharges": Signal("(total_amount - fare_amount - tip_amount)", ("service_type",), BOROUGH_ROUTE, 0.4),
-}
-
-_MIN_PEERS = 12
-# Values are compared on a logarithmic scale in steps of 2%.
-_STEPS_PER_UNIT = 50
-# The interquartile range of a normal distribution, in standard deviations.
-_NORMAL_IQR = 1.349
-_JOURNEY = ("pickup_locationid", "dropoff_borough", "time_of_day")
-
-
 def score_trips(facts: DataFrame) -> DataFrame:
     """An ``anomaly_score`` for every trip, the ``main_signal`` behind it, and each signal's deviation.
 
@@ -55,63 +60,74 @@ def score_trips(facts: DataFrame) -> DataFrame:
     says on the same scale how seldom the zone sends a trip to that borough at that time of day.
     The score is the length of the vector of deviations: about 3 is ordinary, above 8 is rare.
     """
-    trips = facts.select("*", *named(seconds=TRIP_SECONDS, time_of_day="int(hour(pickup_datetime) / 4)"))
+    signals = _signals()
     readings = {}
-    for name, signal in SIGNALS.items():
-        readings[f"{name}_step"] = _band(signal.value, _STEPS_PER_UNIT)
-        readings[f"{name}_broad"] = _group_id(signal.broadly)
-        readings[f"{name}_close"] = _group_id(signal.closely)
-    trips = materialize(trips.select("service_type", "id", *_JOURNEY, *named(**readings)))
-
-    norms = materialize(_norms(trips))
+    for name, signal in signals.items():
+        readings[f"{name}_step"] = log_band(signal.value, _STEPS_PER_UNIT)
+        readings[f"{name}_broad"] = F.xxhash64(*signal.broadly)
+        readings[f"{name}_close"] = F.xxhash64(*signal.closely)
+    time_of_day = F.floor(F.hour("pickup_datetime") / _HOURS_PER_TIME_OF_DAY)
+    trips = facts.withColumns({"seconds": trip_seconds(), "time_of_day": time_of_day}).withColumns(readings)
+
+    norms = materialize(_norms(trips, list(signals)))
     scored = trips.join(materialize(_journey_rarity(trips)), list(_JOURNEY))
-    for number, (name, signal) in enumerate(SIGNALS.items()):
-        norm = norms.where(f"signal = {number}").drop("signal")
-        norm = norm.withColumnsRenamed({column: f"{name}_{column}" for column in norm.columns})
-        spread = f"greatest({name}_spread, {signal.least_spread * _STEPS_PER_UNIT})"
-        deviation = {f"{name}_deviation": f"({name}_step - {name}_median) / {spread}"}
-        scored = scored.join(norm, [f"{name}_broad", f"{name}_close"], "left").select("*", *named(**deviation))
-
-    sizes = {name: f"coalesce(abs({name}_deviation), 0)" for name in (*SIGNALS, "journey")}
-    largest = ", ".join(f"named_struct('size', {size}, 'name', {literal(name)})" for name, size in sizes.items())
-    score = f"sqrt({' + '.join(f'pow({size}, 2)' for size in sizes.values())})"
+    for number, (name, signal) in enumerate(signals.items()):
+        peers = [f"{name}_broad", f"{name}_close"]
+        norm = norms.where(F.col("signal") == number).drop("signal").toDF(*peers, "median", "spread")
+        spread = F.greatest("spread", F.lit(signal.least_spread * _STEPS_PER_UNIT))
+        deviation = (F.col(f"{name}_step") - F.col("median")) / spread
+        scored = scored.join(norm, peers, "left").withColumn(f"{name}_deviation", deviation).drop("median", "spread")
+
+    sizes = {name: or_zero(F.abs(f"{name}_deviation")) for name in (*signals, "journey")}
+    largest = F.greatest(*(as_struct({"size": size, "name": F.lit(name)}) for name, size in sizes.items()))
     return scored.select(
         "service_type",
         "id",
-        *named(anomaly_score=score, main_signal=f"greatest({largest}).name"),
+        F.sqrt(added(size * size for size in sizes.values())).alias("anomaly_score"),
+        largest["name"].alias("main_signal"),
         *(f"{name}_deviation" for name in sizes),
     )
 
 
-def _norms(trips: DataFrame) -> DataFrame:
-    """The median and spread of each signal per peer group, from one histogram over all signals."""
-    readings = ", ".join(f"{number}, {name}_broad, {name}_close, {name}_step" for number, name in enumerate(SIGNALS))
-    levels = [("signal", "broad", "close"), ("signal", "broad"), ("signal",)]
+def _signals() -> dict[str, Signal]:
+    like_distance = log_band("trip_distance", 4)
+    surcharges = F.col("total_amount") - F.col("fare_amount") - F.col("tip_amount")
+    return {
+        "distance": Signal("trip_distance", BOROUGH_ROUTE, ROUTE, 0.1),
+        "duration": Signal("seconds", [like_distance], ["pickup_borough", "year", "time_of_day"], 0.1),
+        "fare": Signal("fare_amount", ["rate_code", like_distance], [log_band("seconds", 3)], 0.08),
+        "tip": Signal("tip_amount", ["payment_type"], [log_band("fare_amount", 2)], 0.6),
+        "surcharges": Signal(surcharges, ["service_type"], BOROUGH_ROUTE, 0.4),
+    }
+
+
+def _norms(trips: DataFrame, signals: Sequence[str]) -> DataFrame:
+    """The median and spread of each numbered signal per peer group, from one histogram over all signals."""
+    readings = [
+        {"signal": F.lit(number), "broad": f"{name}_broad", "close": f"{name}_close", "step": f"{name}_step"}
+        for number, name in enumerate(signals)
+    ]
     groups = (
-        trips.selectExpr(f"stack({len(SIGNALS)}, {readings}) AS (signal, broad, close, step)")
+        trips.select(explode_rows(*readings))
         .where("step IS NOT NULL")
-        .groupBy("signal", "broad", "close", "step")
-        .agg(*named(trips="count(*)"))
-        .groupingSets(levels, *levels[0])
-        .agg(*named(peers="sum(trips)", quartiles="percentile(step, array(0.25, 0.5, 0.75), trips)"))
+        .groupBy(*_PEER_GROUP, "step")
+        .count()
+        .groupingSets([_PEER_GROUP[:depth] for depth in (3, 2, 1)], *_PEER_GROUP)
+        .agg(F.sum("count").alias("peers"), F.percentile("step", [0.25, 0.5, 0.75], F.col("count")).alias("quartiles"))
     )
-    trusted = f"if(peers >= {_MIN_PEERS}, quartiles, NULL)"
-    closest = f"""coalesce(
-        {trusted},
-        max(if(close IS NULL, {trusted}, NULL)) {over(["signal", "broad"])},
-        max(if(broad IS NULL, quartiles, NULL)) {over(["signal"])})"""
+    trusted = F.when(F.col("peers") >= _MIN_PEERS, F.col("quartiles"))
+    of_broad_peers = F.max(F.when(F.isnull("close"), trusted)).over(Window.partitionBy("signal", "broad"))
+    of_all_trips = F.max(F.when(F.isnull("broad"), F.col("quartiles"))).over(Window.partitionBy("signal"))
+    low, median, high = (F.get("quartiles", index) for index in range(3))
     return (
-        groups.select(*levels[0], *named(quartiles=closest))
+        groups.withColumn("quartiles", F.coalesce(trusted, of_broad_peers, of_all_trips))
         .where("close IS NOT NULL")
-        .select(*levels[0], *named(median="quartiles[1]", spread=f"(quartiles[2] - quartiles[0]) / {_NORMAL_IQR}"))
+        .select(*_PEER_GROUP, median.alias("median"), ((high - low) / _NORMAL_IQR).alias("spread"))
     )
 
 
 def _journey_rarity(trips: DataFrame) -> DataFrame:
     """The deviation at which a normal density has fallen as far below its peak as the journey's count has."""
-    deviation = f"sqrt(2 * ln(max(trips) {over(['pickup_locationid'])} / trips))"
-    return trips.groupBy(*_JOURNEY).agg(*named(trips="count(*)")).select(*_JOURNEY, *named(journey_deviation=deviation))
-
-
-def _group_id(columns: tuple[str, ...]) -> str:
-    return f"xxhash64({', '.join(columns)})"
+    commonest = F.max("count").over(Window.partitionBy("pickup_locationid"))
+    deviation = F.sqrt(2 * F.ln(commonest / F.col("count")))
+    return trips.groupBy(*_JOURNEY).count().select(*_JOURNEY, deviation.alias("journey_deviation"))

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tripmart.functions.columns import named
+from tripmart.functions.numbers import array_sum, or_zero
 from tripmart.runtime import concurrently, materialize
 
-_HOURS = range(24)
 _SEEDS = (1, 2, 3, 4)
 
 
@@ -19,30 +20,40 @@ def cluster_daily_profiles(facts: DataFrame, clusters: int = 4, min_trips: int =
     Each zone gets its ``cluster_id``, the lowest zone in its cluster, and its ``squared_distance``
     from the cluster's mean. K-means can stall in a poor split, so the best of several starts is kept.
     """
-    shares = ", ".join(f"sum(if(hour = {hour}, trips, 0)) / sum(trips)" for hour in _HOURS)
-    zones = materialize(
-        facts.groupBy("pickup_locationid", *named(hour="hour(pickup_datetime)"))
-        .agg(*named(trips="count(*)"))
-        .groupBy("pickup_locationid")
-        .agg(*named(trips="sum(trips)", profile=f"array({shares})"))
-        .where(f"trips >= {min_trips}")
-    )
-    assigned = zones.select("*", *named(prediction="0")) if zones.isEmpty() else _assign(zones, clusters)
+    zones = materialize(_daily_profiles(facts).where(F.col("trips") >= min_trips))
+    points = zones.withColumn("features", array_to_vector("profile"))
+    assigned = points.withColumn("prediction", F.lit(0)) if zones.isEmpty() else _assign(points, clusters)
 
-    means = ", ".join(f"avg(profile[{hour}])" for hour in _HOURS)
-    centres = assigned.groupBy("prediction").agg(*named(cluster_id="min(pickup_locationid)", centre=f"array({means})"))
-    distance = "aggregate(zip_with(profile, centre, (a, b) -> (a - b) * (a - b)), 0D, (total, term) -> total + term)"
+    centres = assigned.groupBy("prediction").agg(
+        F.min("pickup_locationid").alias("cluster_id"),
+        vector_to_array(Summarizer.mean(F.col("features"))).alias("centre"),
+    )
+    squares = F.zip_with("profile", "centre", lambda share, mean: (share - mean) ** 2)
     return assigned.join(centres, "prediction").select(
-        "pickup_locationid", "trips", "cluster_id", *named(squared_distance=distance)
+        "pickup_locationid", "trips", "cluster_id", array_sum(squares).alias("squared_distance")
     )
 
 
-def _assign(zones: DataFrame, clusters: int) -> DataFrame:
-    points = zones.withColumn("features", array_to_vector("profile"))
+def _daily_profiles(facts: DataFrame) -> DataFrame:
+    """Per pickup zone, its ``trips`` and its ``profile``: their shares in the 24 hours of the day."""
+    hours = F.sequence(F.lit(0), F.lit(23))
+    profile = F.transform(hours, lambda hour: or_zero(F.try_element_at("trips_by_hour", hour)) / F.col("trips"))
+    return (
+        facts.groupBy("pickup_locationid", F.hour("pickup_datetime").alias("hour"))
+        .count()
+        .groupBy("pickup_locationid")
+        .agg(
+            F.sum("count").alias("trips"),
+            F.map_from_entries(F.collect_list(F.struct("hour", "count"))).alias("trips_by_hour"),
+        )
+        .select("pickup_locationid", "trips", profile.alias("profile"))
+    )
+
 
+def _assign(points: DataFrame, clusters: int) -> DataFrame:
     def fit(seed: int) -> KMeansModel:
         # Unlike the block solver, the row solver copes with fewer distinct points than clusters.
         return KMeans(k=clusters, seed=seed, initSteps=clusters, maxIter=1000, tol=1e-9, solver="row").fit(points)
 
-    best = min(concurrently(zones.sparkSession, fit, _SEEDS), key=lambda model: model.summary.trainingCost)
+    best = min(concurrently(points.sparkSession, fit, _SEEDS), key=lambda model: model.summary.trainingCost)
     return best.transform(points)

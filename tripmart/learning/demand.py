@@ -4,14 +4,13 @@ from __future__ import annotations
 
 from statistics import NormalDist
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripmart.functions.columns import named
-from tripmart.functions.numbers import ratio
-from tripmart.functions.times import month_number
-from tripmart.models.marts import PLAUSIBLE_FARE
-from tripmart.operators.ranking import one_step_back, over
+from tripmart.functions.numbers import or_zero, sum_where
+from tripmart.functions.times import date_of, first_day_of_month, month_number
+from tripmart.models.marts import has_plausible_fare
+from tripmart.operators.ranking import one_step_back
 from tripmart.runtime import materialize
 from tripmart.sources.monthly import Month
 
@@ -23,6 +22,7 @@ _LEVEL_HALF_LIFE_WEEKS = 2
 _PATTERN_PRIOR_TRIPS = 200
 
 _MEASURES = ("trips", "fares")
+# Each service's trips and fares are forecast as a series of their own.
 _SERIES = ("service_type", "measure")
 
 
@@ -32,33 +32,22 @@ def backtest_daily_forecast(facts: DataFrame, horizon_days: int = 28) -> DataFra
     The forecast is the borough's recent level, in which older weeks fade out, times its weekday
     pattern. A small borough borrows the pattern from the city.
     """
-    daily = materialize(
-        facts.groupBy("pickup_borough", *named(pickup_date="date(pickup_datetime)")).agg(*named(trips="count(*)"))
-    )
-    calendar = f"sequence(greatest(first_day, origin - {_HISTORY_DAYS - 1}), origin + {horizon_days})"
-    days = (
-        daily.withColumn("first_day", daily.agg(F.min("pickup_date")).scalar())
-        .withColumn("origin", F.date_sub(daily.agg(F.max("pickup_date")).scalar(), horizon_days))
-        .where("pickup_date <= origin")
-        .select("pickup_borough", "first_day", "origin")
-        .distinct()
-        .select("pickup_borough", "origin", *named(pickup_date=f"explode({calendar})"))
-        .join(daily, ["pickup_borough", "pickup_date"], "left")
-        .select("*", *named(seen="if(pickup_date <= origin, coalesce(trips, 0), NULL)", weekday="weekday(pickup_date)"))
-    )
-
-    city, borough = over(["origin"]), over(["pickup_borough"])
-    city_weekday, borough_weekday = over(["weekday"]), over(["pickup_borough", "weekday"])
-    city_pattern = f"coalesce({ratio(f'avg(seen) {city_weekday}', f'avg(seen) {city}')}, 1)"
-    pattern = (
-        f"(coalesce(sum(seen) {borough_weekday}, 0) + {_PATTERN_PRIOR_TRIPS} * {city_pattern})"
-        f" / (count(seen) {borough_weekday} * avg(seen) {borough} + {_PATTERN_PRIOR_TRIPS})"
-    )
-    recency = f"if(seen IS NULL, 0, pow(0.5, (datediff(origin, pickup_date) div 7) / {_LEVEL_HALF_LIFE_WEEKS}))"
-    level = f"sum(recency * seen) {borough} / sum(recency * pattern) {borough}"
+    seen, pattern = F.col("seen"), F.col("pattern")
+    city, city_weekday = Window.partitionBy("origin"), Window.partitionBy("weekday")
+    borough, borough_weekday = Window.partitionBy("pickup_borough"), Window.partitionBy("pickup_borough", "weekday")
+
+    city_pattern = F.coalesce(F.try_divide(F.avg(seen).over(city_weekday), F.avg(seen).over(city)), F.lit(1))
+    on_weekday = or_zero(F.sum(seen).over(borough_weekday))
+    without_pattern = F.count(seen).over(borough_weekday) * F.avg(seen).over(borough)
+    own_pattern = (on_weekday + _PATTERN_PRIOR_TRIPS * city_pattern) / (without_pattern + _PATTERN_PRIOR_TRIPS)
+
+    weeks_ago = F.floor(F.datediff("origin", "pickup_date") / 7)
+    recency = F.when(seen.isNotNull(), F.pow(0.5, weeks_ago / _LEVEL_HALF_LIFE_WEEKS))
+    level = F.sum(recency * seen).over(borough) / F.sum(recency * pattern).over(borough)
     return (
-        days.select("*", *named(pattern=pattern, recency=recency))
-        .select("*", *named(actual_trips="coalesce(trips, 0)", forecast_trips=f"{level} * pattern"))
+        _days_around_origin(facts, horizon_days)
+        .withColumn("pattern", own_pattern)
+        .withColumn("forecast_trips", level * pattern)
         .where("pickup_date > origin")
         .select("pickup_borough", "pickup_date", "actual_trips", "forecast_trips")
     )
@@ -75,74 +64,103 @@ def lost_demand(
     and implausible fares are left out. Zones without earlier trips have no forecast and no row.
     """
     monthly = materialize(
-        facts.where(f"{month_number()} <= {end.number}")
+        facts.where(month_number() <= end.number)
         .groupBy("service_type", "pickup_locationid", "year", "month")
-        .agg(*named(trips="double(count(*))", fares=f"sum(if({PLAUSIBLE_FARE}, fare_amount, 0))"))
-        .select("*", *named(years_in=f"({month_number()} - {start.number}) / 12"))
-        .unpivot(["service_type", "pickup_locationid", "year", "month", "years_in"], _MEASURES, "measure", "amount")
+        .agg(F.count("*").cast("double").alias("trips"), sum_where("fare_amount", has_plausible_fare()).alias("fares"))
+        .unpivot(["service_type", "pickup_locationid", "year", "month"], _MEASURES, "measure", "amount")
         .where("amount > 0")
+        .withColumn("years_in", (month_number() - start.number) / 12)
     )
-    before = "FILTER (WHERE years_in < 0)"
-    zones = (
-        monthly.join(_service_forecast(monthly), [*_SERIES, "year", "month"])
-        .groupBy(*_SERIES, "pickup_locationid", "service_before", "service_expected", "months_before", "service_error")
-        .agg(
-            *named(
-                earlier=f"coalesce(sum(amount) {before}, 0)",
-                concentration=f"sum(amount * amount / service_amount) {before}",
-                actual="sum(if(years_in >= 0, amount, 0))",
-            )
-        )
-        .select("*", *named(expected="service_expected * earlier / service_before"))
-    )
-    # Pearson's estimate of how the zone scatters about a constant share, empty months included.
-    dispersion = f"greatest({ratio('concentration * service_before', 'earlier')} - earlier, 0) / greatest(months_before - 1, 1)"
-    variance = f"{dispersion} * expected * (1 + service_expected / service_before) + pow(service_error * expected, 2)"
-    spread = NormalDist().inv_cdf((1 + confidence) / 2)
-
-    estimates = {}
-    for measure in _MEASURES:
-        expected, actual, error = (f"sum(if(measure = '{measure}', {term}, 0))" for term in ("expected", "actual", variance))
-        estimates |= {
-            f"actual_{measure}": actual,
-            f"expected_{measure}": expected,
-            f"lost_{measure}": f"{expected} - {actual}",
-            f"lost_{measure}_low": f"greatest({expected} - {spread} * sqrt({error}), 0) - {actual}",
-            f"lost_{measure}_high": f"{expected} + {spread} * sqrt({error}) - {actual}",
-        }
+    margin = NormalDist().inv_cdf((1 + confidence) / 2)
     return (
-        zones.groupBy("pickup_locationid")
-        .agg(*named(**estimates))
+        _zone_forecast(monthly)
+        .groupBy("pickup_locationid")
+        .agg(*(estimate for measure in _MEASURES for estimate in _loss_estimates(measure, margin)))
         .where("expected_trips > 0")
-        .withColumn("actual_trips", F.expr("bigint(actual_trips)"))
+        .withColumn("actual_trips", F.col("actual_trips").cast("bigint"))
+    )
+
+
+def _days_around_origin(facts: DataFrame, horizon_days: int) -> DataFrame:
+    """Each borough's ``actual_trips`` on every day of a fixed span around ``origin``, the last day that is known.
+
+    ``seen`` is the same count up to the origin, and null after it.
+    """
+    daily = materialize(facts.groupBy("pickup_borough", date_of("pickup_datetime").alias("pickup_date")).count())
+    is_known = F.col("pickup_date") <= F.col("origin")
+    history_start = F.greatest("first_day", F.date_sub("origin", _HISTORY_DAYS - 1))
+    return (
+        daily.withColumn("first_day", daily.agg(F.min("pickup_date")).scalar())
+        .withColumn("origin", F.date_sub(daily.agg(F.max("pickup_date")).scalar(), horizon_days))
+        .where(is_known)
+        .select("pickup_borough", "first_day", "origin")
+        .distinct()
+        .withColumn("pickup_date", F.explode(F.sequence(history_start, F.date_add("origin", horizon_days))))
+        .join(daily, ["pickup_borough", "pickup_date"], "left")
+        .withColumn("actual_trips", or_zero("count"))
+        .withColumns({"seen": F.when(is_known, F.col("actual_trips")), "weekday": F.weekday("pickup_date")})
     )
 
 
 def _service_forecast(monthly: DataFrame) -> DataFrame:
     """Each month of a series, with the series' totals before the slump and as forecast for it."""
-    series, season = over(_SERIES), over([*_SERIES, "month"])
-    log_rate = "ln(service_amount / days)"
-    yearly_growth = f"if(years_in < 0, {log_rate} - {one_step_back(log_rate, [*_SERIES, 'month'], 'year')}, NULL)"
-    forecast = f"days * exp(coalesce(avg(level) {season}, avg(level) {series}) + trend)"
+    series, season = Window.partitionBy(*_SERIES), Window.partitionBy(*_SERIES, "month")
+    years_in, trend, level = map(F.col, ("years_in", "trend", "level"))
+    is_before = years_in < 0
+    days = F.day(F.last_day(first_day_of_month()))
+    log_rate = F.ln(F.col("service_amount") / days)
+    usual_level = F.coalesce(F.avg(level).over(season), F.avg(level).over(series))
     return (
         monthly.groupBy(*_SERIES, "year", "month", "years_in")
-        .agg(*named(service_amount="sum(amount)", days="day(last_day(make_date(year, month, 1)))"))
-        .select("*", *named(growth=yearly_growth))
-        .select("*", *named(trend=f"coalesce(avg(growth) {series}, 0) * years_in"))
-        .select("*", *named(level=f"if(years_in < 0, {log_rate} - trend, NULL)"))
-        .select("*", *named(forecast=forecast))
+        .agg(F.sum("amount").alias("service_amount"))
+        .withColumn("growth", F.when(is_before, log_rate - one_step_back(log_rate, [*_SERIES, "month"], "year")))
+        .withColumn("trend", or_zero(F.avg("growth").over(series)) * years_in)
+        .withColumn("level", F.when(is_before, log_rate - trend))
+        .withColumn("forecast", days * F.exp(usual_level + trend))
         .select(
             *_SERIES,
             "year",
             "month",
             "service_amount",
-            *named(
-                service_before=f"sum(if(years_in < 0, service_amount, 0)) {series}",
-                service_expected=f"sum(if(years_in >= 0, forecast, 0)) {series}",
-                months_before=f"count(level) {series}",
-                # One year of history cannot tell season from noise, so all of it counts as error.
-                service_error=f"stddev_pop(level) {series}",
-            ),
+            sum_where("service_amount", is_before).over(series).alias("service_before"),
+            or_zero(sum_where("forecast", ~is_before).over(series)).alias("service_expected"),
+            F.count(level).over(series).alias("months_before"),
+            # One year of history cannot tell season from noise, so all of it counts as error.
+            F.stddev_pop(level).over(series).alias("service_error"),
         )
         .where("months_before > 0")
     )
+
+
+def _zone_forecast(monthly: DataFrame) -> DataFrame:
+    """Per series and zone, the ``actual`` and the ``expected`` amount in the slump, and the ``variance`` of the latter."""
+    service_totals = ("service_before", "service_expected", "months_before", "service_error")
+    service_before, service_expected, months_before, service_error = map(F.col, service_totals)
+    amount, is_before = F.col("amount"), F.col("years_in") < 0
+
+    earlier = or_zero(sum_where(amount, is_before))
+    expected = service_expected * earlier / service_before
+    # Pearson's estimate of how the zone scatters about a constant share, empty months included.
+    concentration = sum_where(amount * amount / F.col("service_amount"), is_before)
+    scatter = F.greatest(F.try_divide(concentration * service_before, earlier) - earlier, F.lit(0))
+    dispersion = scatter / F.greatest(months_before - 1, F.lit(1))
+    variance = dispersion * expected * (1 + service_expected / service_before) + (service_error * expected) ** 2
+    return (
+        monthly.join(_service_forecast(monthly), [*_SERIES, "year", "month"])
+        .groupBy(*_SERIES, "pickup_locationid", *service_totals)
+        .agg(sum_where(amount, ~is_before).alias("actual"), expected.alias("expected"), variance.alias("variance"))
+    )
+
+
+def _loss_estimates(measure: str, margin: float) -> list[Column]:
+    """A measure summed over the services, and its loss give or take ``margin`` standard deviations."""
+    is_measure = F.col("measure") == measure
+    actual, expected, variance = (or_zero(sum_where(name, is_measure)) for name in ("actual", "expected", "variance"))
+    error = margin * F.sqrt(variance)
+    return [
+        actual.alias(f"actual_{measure}"),
+        expected.alias(f"expected_{measure}"),
+        (expected - actual).alias(f"lost_{measure}"),
+        (F.greatest(expected - error, F.lit(0)) - actual).alias(f"lost_{measure}_low"),
+        (expected + error - actual).alias(f"lost_{measure}_high"),
+    ]

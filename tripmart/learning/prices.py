@@ -3,26 +3,35 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-
-from tripmart.functions.columns import named
-from tripmart.functions.numbers import is_finite
-from tripmart.models.marts import AT_AIRPORT_RATE, PAID_BY_CARD, PLAUSIBLE_DISTANCE, PLAUSIBLE_FARE, TRIP_SECONDS
+from pyspark.sql import functions as F
+
+from tripmart.functions.numbers import avg_where, is_finite
+from tripmart.models.marts import (
+    at_airport_rate,
+    has_plausible_distance,
+    has_plausible_fare,
+    paid_by_card,
+    trip_seconds,
+)
 from tripmart.operators.regression import fit_plane
 
+_SHORTEST_MINUTES, _LONGEST_MINUTES = 1, 180
+
 
 def effective_tariff(facts: DataFrame) -> DataFrame:
     """Per service and year, the base fare and the prices per mile and minute that best explain standard fares.
 
     Trips with an implausible distance, fare or duration are meter faults and would bend the fit.
     """
-    metered = facts.select("*", *named(minutes=f"{TRIP_SECONDS} / 60")).where(
-        f"rate_code = 'Standard Rate' AND {PLAUSIBLE_DISTANCE} AND {PLAUSIBLE_FARE} AND minutes BETWEEN 1 AND 180"
+    metered = facts.withColumn("minutes", trip_seconds() / 60).where(
+        (F.col("rate_code") == "Standard Rate")
+        & has_plausible_distance()
+        & has_plausible_fare()
+        & F.col("minutes").between(_SHORTEST_MINUTES, _LONGEST_MINUTES)
     )
-    return fit_plane(metered, ["service_type", "year"], "fare_amount", "trip_distance", "minutes").select(
-        "service_type",
-        "year",
-        *named(trips="observations", base_fare="intercept", per_mile="first_slope", per_minute="second_slope"),
-        "rmse",
+    fits = fit_plane(metered, ["service_type", "year"], "fare_amount", "trip_distance", "minutes")
+    return fits.withColumnsRenamed(
+        {"observations": "trips", "intercept": "base_fare", "first_slope": "per_mile", "second_slope": "per_minute"}
     )
 
 
@@ -31,17 +40,12 @@ def airport_tip_premium(facts: DataFrame) -> DataFrame:
 
     ``raw_gap`` is the plain difference of the means. What the premium leaves of it is due to distance.
     """
-    tipped = facts.where(f"{PAID_BY_CARD} AND {is_finite('tip_amount')} AND tip_amount >= 0 AND {PLAUSIBLE_DISTANCE}")
-    tipped = tipped.select("*", *named(airport=f"int({AT_AIRPORT_RATE})"))
-    extras = named(
-        airport_trips="sum(airport)",
-        raw_gap="avg(tip_amount) FILTER (WHERE airport = 1) - avg(tip_amount) FILTER (WHERE airport = 0)",
-    )
-    return fit_plane(tipped, ["service_type"], "tip_amount", "trip_distance", "airport", extras).select(
-        "service_type",
-        *named(trips="observations"),
-        "airport_trips",
-        "intercept",
-        *named(per_mile="first_slope", airport_premium="second_slope"),
-        "raw_gap",
+    tip, airport = F.col("tip_amount"), at_airport_rate()
+    tipped = facts.where(paid_by_card() & is_finite(tip) & (tip >= 0) & has_plausible_distance())
+    tipped = tipped.withColumn("airport", airport.cast("int"))
+    extras = {"airport_trips": F.count_if(airport), "raw_gap": avg_where(tip, airport) - avg_where(tip, ~airport)}
+    return (
+        fit_plane(tipped, ["service_type"], "tip_amount", "trip_distance", "airport", extras)
+        .withColumnsRenamed({"observations": "trips", "first_slope": "per_mile", "second_slope": "airport_premium"})
+        .select("service_type", "trips", "airport_trips", "intercept", "per_mile", "airport_premium", "raw_gap")
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.learning import anomalies, clusters, demand, prices, trip_models
-from tripmart.models.delivery import read_facts
+from tripmart.models.delivery import read_facts, read_facts_for_reuse
 from tripmart.models.marts import SERVICE_MONTH
 
 
@@ -21,12 +21,12 @@ def airport_tip_effect(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trip_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predicted and the actual duration of the trips at the end of each month."""
-    return trip_models.predict_durations(read_facts(spark, data_dir))
+    return trip_models.predict_durations(read_facts_for_reuse(spark, data_dir, *trip_models.DURATION_INPUTS))
 
 
 def tip_propensity_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predicted chance of a tip, and the outcome, for the card trips at the end of each month."""
-    return trip_models.predict_tipping(read_facts(spark, data_dir))
+    return trip_models.predict_tipping(read_facts_for_reuse(spark, data_dir, *trip_models.TIPPING_INPUTS))
 
 
 def zone_demand_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,4 +46,4 @@ def lost_demand_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trip_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unusual each trip is, and in what respect, to point at meter faults and overcharging."""
-    return anomalies.score_trips(read_facts(spark, data_dir))
+    return anomalies.score_trips(read_facts_for_reuse(spark, data_dir, *anomalies.INPUTS))

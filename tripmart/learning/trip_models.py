@@ -1,49 +1,48 @@
 """Predicting the duration and the tipping of single trips.
 
-Both models learn from the first 24 days of every month and score the trips of the other days.
+Both models learn from the first 24 days of every month and score the trips of the other days. They
+scan the facts twice, once to sum the training trips into cells and once to score, and shuffle no trips.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.functions.columns import named
 from tripmart.functions.numbers import is_finite
-from tripmart.models.marts import PAID_BY_CARD, PLAUSIBLE_DISTANCE, TRIP_SECONDS
+from tripmart.models.marts import BOROUGH_ROUTE, TIMES, has_plausible_distance, paid_by_card, trip_seconds
 from tripmart.runtime import materialize
 
-_FOR_TRAINING = "day(pickup_datetime) <= 24"
+# The fact columns that each model reads.
+DURATION_INPUTS = ("service_type", "id", "year", "month", *BOROUGH_ROUTE, *TIMES, "trip_distance")
+TIPPING_INPUTS = (
+    "service_type",
+    "id",
+    "vendorid",
+    "pickup_locationid",
+    *BOROUGH_ROUTE,
+    "pickup_datetime",
+    "rate_code",
+    "trip_type",
+    "payment_type",
+    "tip_amount",
+)
+
+_LAST_TRAINING_DAY = 24
 _SHORTEST_SECONDS, _LONGEST_SECONDS = 60, 10_800
 # The predictions when there is nothing to learn from: 12 miles an hour, and even odds.
-_UNTRAINED_PACE, _UNTRAINED_PROBABILITY = 300, 0.5
+_UNTRAINED_SECONDS_PER_MILE, _UNTRAINED_PROBABILITY = 300, 0.5
 # The ridge penalty, in trips: a category seen about this often keeps half of its apparent effect.
 _PRIOR_TRIPS = 3
-
-_TRAFFIC = {
-    "area": "concat(pickup_borough, '>', dropoff_borough)",
-    "period": "string(year * 100 + month)",
-    "hour": "string(hour(pickup_datetime))",
-    "weekend": "string(weekday(pickup_datetime) >= 5)",
-}
-_DISTANCE_CURVE = {"log_miles": "log_miles", "log_miles_2": "pow(log_miles, 2)", "log_miles_3": "pow(log_miles, 3)"}
-
-_TIPPING_CIRCUMSTANCES = {
-    "zone": "string(pickup_locationid)",
-    "origin": "pickup_borough",
-    "destination": "dropoff_borough",
-    "hour": "string(hour(pickup_datetime))",
-    "rate": "rate_code",
-    "hiring": "concat(service_type, '/', trip_type)",
-    "vendor": "string(vendorid)",
-}
+# Training trips are pooled if their distances are within about a third of each other.
+_CELLS_PER_LOG_MILE = 3
 
 
 def predict_durations(facts: DataFrame) -> DataFrame:
@@ -52,64 +51,74 @@ def predict_durations(facts: DataFrame) -> DataFrame:
     The log of the duration is a curve in the distance plus an effect each of the boroughs, the
     month, the hour and the weekend. On that scale the fit aims at the median and shrugs off jams.
     """
-    trips = materialize(
-        facts.where(f"{PLAUSIBLE_DISTANCE} AND {TRIP_SECONDS} BETWEEN {_SHORTEST_SECONDS} AND {_LONGEST_SECONDS}").select(
-            "service_type",
-            *named(id=_held_out_id(), actual_seconds=TRIP_SECONDS, log_miles="log1p(trip_distance)", **_TRAFFIC),
-        )
-    )
+    traffic = {
+        "area": F.concat_ws(">", *BOROUGH_ROUTE),
+        "period": F.concat_ws("-", "year", "month"),
+        "hour": F.hour("pickup_datetime"),
+        "weekend": (F.weekday("pickup_datetime") >= 5).cast("int"),
+    }
+    distance_curve = {f"log_miles_{power}": F.pow("log_miles", power) for power in (1, 2, 3)}
+    trips = facts.withColumns({"actual_seconds": trip_seconds(), "log_miles": F.log1p("trip_distance"), **traffic})
+    trips = trips.where(has_plausible_distance() & F.col("actual_seconds").between(_SHORTEST_SECONDS, _LONGEST_SECONDS))
+
     cells = (
-        trips.where("id IS NULL")
-        .groupBy(*_TRAFFIC, F.expr("floor(log_miles * 3)"))
-        .agg(*named(weight="count(*)", label="avg(ln(actual_seconds))", log_miles="avg(log_miles)"))
-        .select(*_TRAFFIC, "weight", "label", *named(**_DISTANCE_CURVE))
-    )
-    model = _fit(LinearRegression(), cells, list(_TRAFFIC), list(_DISTANCE_CURVE))
-
-    held_out = trips.where("id IS NOT NULL")
-    held_out = held_out.select("service_type", "id", "actual_seconds", *_TRAFFIC, *named(**_DISTANCE_CURVE))
-    seconds = "exp(prediction)" if model else f"expm1(log_miles) * {_UNTRAINED_PACE}"
-    return (model.transform(held_out) if model else held_out).select(
-        "service_type",
-        "id",
-        "actual_seconds",
-        *named(predicted_seconds=f"least(greatest({seconds}, {_SHORTEST_SECONDS}), {_LONGEST_SECONDS})"),
+        trips.where(_is_for_training())
+        .groupBy(*traffic, F.floor(F.col("log_miles") * _CELLS_PER_LOG_MILE).alias("distance_cell"))
+        .agg(
+            F.count("*").alias("weight"),
+            F.avg(F.ln("actual_seconds")).alias("label"),
+            F.avg("log_miles").alias("log_miles"),
+        )
+        .withColumns(distance_curve)
     )
+    model = _fit(LinearRegression(), cells, traffic, distance_curve)
+
+    held_out = trips.where(~_is_for_training()).withColumns(distance_curve)
+    scored = model.transform(held_out) if model else held_out
+    seconds = F.exp("prediction") if model else F.col("trip_distance") * _UNTRAINED_SECONDS_PER_MILE
+    within_range = F.least(F.greatest(seconds, F.lit(_SHORTEST_SECONDS)), F.lit(_LONGEST_SECONDS))
+    return scored.select("service_type", "id", "actual_seconds", within_range.alias("predicted_seconds"))
 
 
 def predict_tipping(facts: DataFrame) -> DataFrame:
     """Whether each held-out card trip was ``tipped``, and its ``tip_probability`` by logistic regression."""
-    trips = materialize(
-        facts.where(f"{PAID_BY_CARD} AND {is_finite('tip_amount')}").select(
-            "service_type", *named(id=_held_out_id(), tipped="tip_amount > 0", **_TIPPING_CIRCUMSTANCES)
-        )
+    circumstances = ("pickup_locationid", *BOROUGH_ROUTE, "hour", "rate_code", "hiring", "vendorid")
+    trips = facts.where(paid_by_card() & is_finite("tip_amount")).withColumns(
+        {
+            "tipped": F.col("tip_amount") > 0,
+            "hour": F.hour("pickup_datetime"),
+            "hiring": F.concat_ws("/", "service_type", "trip_type"),
+        }
+    )
+    cells = (
+        trips.where(_is_for_training())
+        .groupBy(*circumstances, F.col("tipped").cast("double").alias("label"))
+        .agg(F.count("*").alias("weight"))
     )
-    cells = trips.where("id IS NULL").groupBy(*_TIPPING_CIRCUMSTANCES, *named(label="double(tipped)"))
-    learner = LogisticRegression(family="binomial", tol=1e-4)
-    model = _fit(learner, cells.agg(*named(weight="count(*)")), list(_TIPPING_CIRCUMSTANCES))
+    model = _fit(LogisticRegression(family="binomial", tol=1e-4), cells, circumstances)
 
-    held_out = trips.where("id IS NOT NULL")
-    probability = vector_to_array(F.col("probability"))[1] if model else F.lit(_UNTRAINED_PROBABILITY)
+    held_out = trips.where(~_is_for_training())
     scored = model.transform(held_out) if model else held_out
+    probability = vector_to_array(F.col("probability"))[1] if model else F.lit(_UNTRAINED_PROBABILITY)
     return scored.select("service_type", "id", "tipped", probability.alias("tip_probability"))
 
 
-def _held_out_id() -> str:
-    """The id of a trip that is to be scored. Training trips need none, and are known by its absence."""
-    return f"if({_FOR_TRAINING}, NULL, id)"
+def _is_for_training() -> Column:
+    return F.day("pickup_datetime") <= _LAST_TRAINING_DAY
 
 
 def _fit(
     learner: LinearRegression | LogisticRegression,
     cells: DataFrame,
-    categories: Sequence[str],
-    numbers: Sequence[str] = (),
+    categories: Iterable[str],
+    numbers: Iterable[str] = (),
 ) -> PipelineModel | None:
     """Fit a model to cells of like trips with a ``weight`` and a ``label``; None if there are no cells."""
     cells = materialize(cells)
     trips = cells.agg(F.sum("weight")).first()[0]
     if not trips:
         return None
+    categories = list(categories)
     indexes = [f"{name}_index" for name in categories]
     dummies = [f"{name}_dummies" for name in categories]
     stages = [

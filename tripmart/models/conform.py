@@ -4,19 +4,24 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
+from functools import lru_cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NullType, StructType
 
 from tripmart.functions.casts import convert, label
-from tripmart.functions.columns import literal, quoted
+from tripmart.functions.columns import quoted
+from tripmart.functions.numbers import or_zero
 from tripmart.operators.combine import union_all
 from tripmart.services import CODE_LABELS, UNKNOWN, Service
 
 # Charges for which a missing value means that nothing was charged.
 _ZERO_IF_MISSING = ("ehail_fee", "improvement_surcharge", "congestion_surcharge")
 
+# Columns that say which file a record came from, and are no part of the record.
+FILE_COLUMNS = ("file_date", "year", "month")
+
 
 def conformed_types(service: Service) -> dict[str, str]:
     """The known columns of a service's conformed records, in order, with their types."""
@@ -25,16 +30,20 @@ def conformed_types(service: Service) -> dict[str, str]:
     return types | {"year": "int", "month": "int", "rate_code": "string"}
 
 
-def typed_values(schema: StructType, service: Service) -> dict[str, str]:
-    """For each field of a service, its value in a file of the given schema, in the target type.
+def typed_values(schema: StructType, service: Service, names: Iterable[str] | None = None) -> dict[str, Column]:
+    """For each field of a service, or those in ``names``, its value in a file of that schema, in the target type.
 
     Names match in any case. A field that the file lacks is null.
     """
-    found = {column.name.lower(): (quoted(column.name), column.dataType) for column in schema}
-    return {
-        field.name: convert(*found.get(field.name, ("NULL", NullType())), field.target_type)
-        for field in service.fields
-    }
+    found = {column.name.lower(): column for column in schema}
+    targets = {field.name: field.target_type for field in service.fields}
+
+    def typed(name: str) -> Column:
+        if name not in found:
+            return convert(F.lit(None), NullType(), targets[name])
+        return convert(F.col(quoted(found[name].name)), found[name].dataType, targets[name])
+
+    return {name: typed(name) for name in (targets if names is None else names) if name in targets}
 
 
 def conform_trips(raw: DataFrame, service: Service) -> DataFrame:
@@ -43,10 +52,7 @@ def conform_trips(raw: DataFrame, service: Service) -> DataFrame:
     ``raw`` must have the ``year`` and ``month`` of its files. No row is dropped, and columns that
     the service does not know follow the known ones unchanged. Works on streams too.
     """
-    values = {name: _interpret(name, value) for name, value in typed_values(raw.schema, service).items()}
-    values |= {"year": "year", "month": "month", "rate_code": values["ratecodeid"]}
-    unknown = [quoted(name) for name in raw.columns if name.lower() not in {*values, "file_date"}]
-    return raw.selectExpr(*(f"{values[name]} AS {name}" for name in conformed_types(service)), *unknown)
+    return raw.select(*_conformed_columns(raw.schema, service))
 
 
 def conform_layouts(layouts: Sequence[DataFrame], service: Service) -> DataFrame:
@@ -73,11 +79,20 @@ def disputed_columns(schemas: Iterable[StructType]) -> set[str]:
     return {name for name, seen in types.items() if len(seen) > 1}
 
 
-def _interpret(name: str, value: str) -> str:
+@lru_cache
+def _conformed_columns(schema: StructType, service: Service) -> tuple[Column, ...]:
+    """The projection for one layout. It is long and layouts are few, so each is built only once."""
+    values = {name: _interpret(name, value) for name, value in typed_values(schema, service).items()}
+    values |= {"year": F.col("year"), "month": F.col("month"), "rate_code": values["ratecodeid"]}
+    unknown = [F.col(quoted(name)) for name in schema.names if name.lower() not in {*values, *FILE_COLUMNS}]
+    return (*(values[name].alias(name) for name in conformed_types(service)), *unknown)
+
+
+def _interpret(name: str, value: Column) -> Column:
     if name in CODE_LABELS:
         return label(value, CODE_LABELS[name], UNKNOWN)
     if name in _ZERO_IF_MISSING:
-        return f"coalesce(nanvl({value}, 0F), 0F)"
+        return or_zero(F.when(~F.isnan(value), value)).cast("float")
     if name == "store_and_fwd_flag":
-        return f"coalesce({value}, {literal(UNKNOWN)})"
+        return F.coalesce(value, F.lit(UNKNOWN))
     return value

@@ -7,9 +7,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.models.conform import conform_trips
-from tripmart.models.marts import FACT_COLUMNS, FACTS, trip_facts
-from tripmart.models.staging import STAGED_COLUMNS, Conformed, stage_services
+from tripmart.models.marts import DIMENSION, FACT_COLUMNS, FACTS, MONTHLY, monthly_revenue, trip_facts
+from tripmart.models.staging import STAGED_COLUMNS, Conformed, all_records, stage_services
 from tripmart.models.zones import conform_lookup, zone_dimension
+from tripmart.runtime import materialize
 from tripmart.services import GREEN, SERVICES, YELLOW, Service
 from tripmart.sources.lake import Lake
 from tripmart.sources.monthly import with_file_month
@@ -67,6 +68,10 @@ class Delivery:
         """The conformed regular months of each service."""
         return {service: self.conformed(main_table(service)) for service in SERVICES}
 
+    def records(self) -> DataFrame:
+        """The conformed regular months of both services under common column names, repeats included."""
+        return all_records(self.conformed_services())
+
     def zones(self) -> DataFrame:
         """The conformed lookup."""
         return conform_lookup(self.table("taxi_zones"))
@@ -85,8 +90,29 @@ class Delivery:
 
 
 def read_facts(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
-    """The trip facts: from the stored table if ``folder`` is a lake that has one, else from a delivery."""
+    """The trip facts: from the stored table if ``folder`` is a built lake, else computed from a delivery."""
+    stored = _stored_mart(spark, folder, FACTS)
+    return Delivery(spark, folder).facts(*columns) if stored is None else stored.select(*(columns or FACT_COLUMNS))
+
+
+def read_facts_for_reuse(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
+    """:func:`read_facts` for an analysis that scans them several times. A delivery is staged only once."""
+    stored = _stored_mart(spark, folder, FACTS)
+    return materialize(Delivery(spark, folder).facts(*columns)) if stored is None else stored.select(*columns)
+
+
+def read_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    """The monthly revenue table of a built lake or a delivery."""
+    stored = _stored_mart(spark, folder, MONTHLY)
+    return monthly_revenue(Delivery(spark, folder).facts()) if stored is None else stored
+
+
+def read_dimension(spark: SparkSession, folder: str) -> DataFrame:
+    """The zone dimension of a built lake or a delivery."""
+    stored = _stored_mart(spark, folder, DIMENSION)
+    return Delivery(spark, folder).dimension() if stored is None else stored
+
+
+def _stored_mart(spark: SparkSession, folder: str, name: str) -> DataFrame | None:
     warehouse = Lake(spark, folder).warehouse
-    if warehouse.state(FACTS):
-        return warehouse.read(FACTS).selectExpr(*(columns or FACT_COLUMNS))
-    return Delivery(spark, folder).facts(*columns)
+    return warehouse.read(name) if warehouse.state(name) else None

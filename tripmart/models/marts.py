@@ -4,13 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.functions.columns import named
-from tripmart.functions.times import in_file_month, seconds_between
-from tripmart.models.staging import Conformed, stage_punctual_trips, trip_records
-from tripmart.operators.combine import union_all
+from tripmart.functions.times import in_file_month, month_end, seconds_between
+from tripmart.models.staging import TRIP_KEY, Conformed, record_sets, stage_punctual_trips
+from tripmart.services import Service
 
 DIMENSION, FACTS, MONTHLY = "dim_zones", "fact_trips", "fact_trips_monthly"
 
@@ -45,16 +44,15 @@ FACT_COLUMNS = (
     "congestion_surcharge",
 )
 
-# Groupings and expressions over the facts that many reports share.
+# Groups of fact columns that many reports share.
 SERVICE_MONTH = ("service_type", "year", "month")
 ROUTE = ("pickup_locationid", "dropoff_locationid")
 BOROUGH_ROUTE = ("pickup_borough", "dropoff_borough")
 TIMES = ("pickup_datetime", "dropoff_datetime")
-TRIP_SECONDS = seconds_between(*TIMES)
-PAID_BY_CARD = "(payment_type = 'Credit Card')"
-AT_AIRPORT_RATE = "(rate_code IN ('JFK', 'Newark'))"
-PLAUSIBLE_DISTANCE = "(trip_distance > 0 AND trip_distance <= 100)"
-PLAUSIBLE_FARE = "(fare_amount > 0 AND fare_amount <= 500)"
+ENDS = ("pickup", "dropoff")
+
+# Records that agree in these describe the same ride, which records that only share a trip key need not.
+JOURNEY_KEY = (*TRIP_KEY, "dropoff_datetime", *ROUTE)
 
 # The revenue columns of the monthly table, and the amount that each one sums.
 _MONTHLY_REVENUE = {
@@ -69,9 +67,10 @@ _MONTHLY_REVENUE = {
     "revenue_monthly_congestion_surcharge": "congestion_surcharge",
 }
 
-_ENDS = ("pickup", "dropoff")
-_FROM_ZONES = {f"{end}_{name}" for end in _ENDS for name in ("borough", "zone")}
-_MOVES_FORWARD = "(dropoff_datetime > pickup_datetime)"
+_FROM_ZONES = {f"{end}_{name}" for end in ENDS for name in ("borough", "zone")}
+
+# Beyond these, a distance or a fare is taken for a meter fault by the models that learn from trips.
+_MAX_PLAUSIBLE_MILES, _MAX_PLAUSIBLE_FARE = 100, 500
 
 
 def trip_facts(conformed: Conformed, dimension: DataFrame, columns: Sequence[str] = FACT_COLUMNS) -> DataFrame:
@@ -80,40 +79,55 @@ def trip_facts(conformed: Conformed, dimension: DataFrame, columns: Sequence[str
     A trip's key is ``service_type`` and ``id`` together. Asking for fewer ``columns`` gives the
     same rows from a narrower scan and shuffle.
     """
-    return facts_of_records([trip_records(rows, service) for service, rows in conformed.items()], dimension, columns)
+    return facts_of_records(record_sets(conformed), dimension, columns)
 
 
 def facts_of_records(
-    record_sets: Iterable[DataFrame], dimension: DataFrame, columns: Sequence[str] = FACT_COLUMNS
+    sets: Iterable[DataFrame], dimension: DataFrame, columns: Sequence[str] = FACT_COLUMNS
 ) -> DataFrame:
-    """:func:`trip_facts` over sets of trip records, of which no two may hold the same trip.
+    """:func:`trip_facts` over sets of trip records, of which no two may hold the same trip."""
+    trips = timely_trips(sets, [name for name in (*columns, *ROUTE) if name not in _FROM_ZONES])
+    return with_zones(trips, dimension, "inner").select(*columns)
+
+
+def timely_trips(sets: Iterable[DataFrame], columns: Sequence[str]) -> DataFrame:
+    """The staged trips that meet the fact table's rules about time, with their times, month and ``columns``.
+
+    The rules about the dropoff apply to the chosen record only, so a discarded repeat never stands in for it.
+    """
+    trips = stage_punctual_trips(sets, list(dict.fromkeys([*columns, "year", "month", *TIMES])))
+    return trips.where(ends_in_time())
 
-    The rules about dropoffs and zones apply to the chosen record only, so a discarded repeat never
-    stands in for it. The joins carry no hint: Spark broadcasts the dimension while it is under
-    ``spark.sql.autoBroadcastJoinThreshold``, and beyond that shuffles and splits hot zones.
+
+def ends_in_time() -> Column:
+    """Whether a trip ends after its pickup and no later than its file month."""
+    return _moves_forward() & (F.col("dropoff_datetime") <= month_end())
+
+
+def with_zones(trips: DataFrame, dimension: DataFrame, how: str) -> DataFrame:
+    """Join the borough and the zone name to both ends of each trip.
+
+    There is no hint: Spark broadcasts the dimension while its size is under
+    ``spark.sql.autoBroadcastJoinThreshold``, and beyond that shuffles and splits the hot zones.
     """
-    needed = dict.fromkeys(name for name in (*columns, "year", "month", *TIMES, *ROUTE) if name not in _FROM_ZONES)
-    trips = union_all(stage_punctual_trips(records, list(needed)) for records in record_sets)
-    trips = trips.where(f"{_MOVES_FORWARD} AND {in_file_month('dropoff_datetime')}")
-    for end in _ENDS:
-        trips = trips.join(_zones_at(end, dimension), f"{end}_locationid")
-    return trips.selectExpr(*columns)
+    zones = dimension.select("id", "borough", "zone")
+    for end in ENDS:
+        trips = trips.join(zones.toDF(f"{end}_locationid", f"{end}_borough", f"{end}_zone"), f"{end}_locationid", how)
+    return trips
 
 
 def with_rejection_reason(staged: DataFrame, dimension: DataFrame) -> DataFrame:
     """Add to staged trips the first ``reason`` that keeps each out of the facts; null if none does."""
     # The dimension holds no null borough, so a null one here means that the zone was not found.
-    reason = f"""
-        CASE WHEN pickup_borough IS NULL THEN 'unknown_pickup_zone'
-             WHEN dropoff_borough IS NULL THEN 'unknown_dropoff_zone'
-             WHEN pickup_datetime IS NULL OR dropoff_datetime IS NULL THEN 'missing_time'
-             WHEN NOT {_MOVES_FORWARD} THEN 'non_positive_duration'
-             WHEN NOT {in_file_month("pickup_datetime")} THEN 'pickup_outside_month'
-             WHEN NOT {in_file_month("dropoff_datetime")} THEN 'dropoff_outside_month' END"""
-    trips = staged
-    for end in _ENDS:
-        trips = trips.join(_zones_at(end, dimension), f"{end}_locationid", "left")
-    return trips.selectExpr(*staged.columns, f"{reason} AS reason")
+    reason = (
+        F.when(F.isnull("pickup_borough"), "unknown_pickup_zone")
+        .when(F.isnull("dropoff_borough"), "unknown_dropoff_zone")
+        .when(F.isnull("pickup_datetime") | F.isnull("dropoff_datetime"), "missing_time")
+        .when(~_moves_forward(), "non_positive_duration")
+        .when(~in_file_month("pickup_datetime"), "pickup_outside_month")
+        .when(~in_file_month("dropoff_datetime"), "dropoff_outside_month")
+    )
+    return with_zones(staged, dimension, "left").select(*staged.columns, reason.alias("reason"))
 
 
 def monthly_revenue(facts: DataFrame) -> DataFrame:
@@ -121,15 +135,45 @@ def monthly_revenue(facts: DataFrame) -> DataFrame:
 
     Zones that share a name share a row. Dashboards depend on the spelling ``avg_montly_``.
     """
-    return facts.groupBy(F.expr("pickup_zone AS revenue_zone"), "year", "month", "service_type").agg(
-        *named(
-            **{name: f"sum({amount})" for name, amount in _MONTHLY_REVENUE.items()},
-            total_monthly_trips="count(*)",
-            avg_montly_passenger_count="avg(passenger_count)",
-            avg_montly_trip_distance="avg(trip_distance)",
-        )
+    return facts.groupBy(F.col("pickup_zone").alias("revenue_zone"), "year", "month", "service_type").agg(
+        *(F.sum(amount).alias(name) for name, amount in _MONTHLY_REVENUE.items()),
+        F.count("*").alias("total_monthly_trips"),
+        F.avg("passenger_count").alias("avg_montly_passenger_count"),
+        F.avg("trip_distance").alias("avg_montly_trip_distance"),
     )
 
 
-def _zones_at(end: str, dimension: DataFrame) -> DataFrame:
-    return dimension.selectExpr(f"id AS {end}_locationid", f"borough AS {end}_borough", f"zone AS {end}_zone")
+def is_service(service: Service) -> Column:
+    """Whether a trip belongs to a service."""
+    return F.col("service_type") == service.name
+
+
+def trip_seconds() -> Column:
+    """How long a trip took on the wall clock, with fractions."""
+    return seconds_between(*TIMES)
+
+
+def paid_by_card() -> Column:
+    """Whether a trip was paid by card. Only then is its tip recorded."""
+    return F.col("payment_type") == "Credit Card"
+
+
+def at_airport_rate() -> Column:
+    """Whether a trip was charged at one of the airport rates."""
+    return F.col("rate_code").isin("JFK", "Newark")
+
+
+def has_plausible_distance() -> Column:
+    """Whether a taxi can have driven the metered distance."""
+    distance = F.col("trip_distance")
+    return (distance > 0) & (distance <= _MAX_PLAUSIBLE_MILES)
+
+
+def has_plausible_fare() -> Column:
+    """Whether a passenger can have paid the metered fare."""
+    fare = F.col("fare_amount")
+    return (fare > 0) & (fare <= _MAX_PLAUSIBLE_FARE)
+
+
+def _moves_forward() -> Column:
+    return F.col("dropoff_datetime") > F.col("pickup_datetime")

@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from tripmart.functions.columns import literal
 from tripmart.models.data_tests import data_test_report
 from tripmart.models.delivery import Delivery
 from tripmart.models.marts import DIMENSION, FACTS, MONTHLY, SERVICE_MONTH, monthly_revenue, trip_facts
 from tripmart.models.staging import register_staging_views, stage_trips
 from tripmart.models.zones import validity_periods, zone_dimension
-from tripmart.operators.combine import union_all
+from tripmart.operators.combine import union_tagged
 from tripmart.services import GREEN, YELLOW
 from tripmart.sources.lake import Lake
 from tripmart.sources.zone_csv import parse_zone_lines
@@ -26,12 +26,18 @@ def staging_green_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return stage_trips(Delivery(spark, data_dir).conformed("green_trips"), GREEN)
 
 
+def staged_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staged trips of both services in one table, each tagged with its service."""
+    return Delivery(spark, data_dir).staged()
+
+
 def dev_staging_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register the ten-row development views of the staging models, and list the ids that they show."""
     delivery = Delivery(spark, data_dir)
     views = register_staging_views(delivery.conformed_services(), delivery.zones(), target="dev")
-    shown = union_all(spark.table(name).selectExpr(f"{literal(name)} AS model", "string(id) AS id") for name in views)
-    return shown.selectExpr("model", "row_number() OVER (PARTITION BY model ORDER BY id) AS row_no", "id")
+    shown = union_tagged("model", {name: spark.table(name).select(F.col("id").cast("string")) for name in views})
+    row_no = F.row_number().over(Window.partitionBy("model").orderBy("id"))
+    return shown.select("model", row_no.alias("row_no"), "id")
 
 
 def dim_zones(spark: SparkSession, data_dir: str) -> DataFrame:

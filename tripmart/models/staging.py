@@ -7,12 +7,14 @@ first, then the one with the greatest values in the order of ``_TIE_BREAKERS``.
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tripmart.functions.columns import literal
+from tripmart.functions.columns import ColumnOrName
 from tripmart.functions.times import in_file_month, month_end, month_start
+from tripmart.models.conform import conformed_types
 from tripmart.operators.combine import union_all
 from tripmart.operators.ranking import first_per_group
 from tripmart.services import Service
@@ -66,7 +68,6 @@ TRIP_KEY = ("pickup_datetime", "vendorid", "service_type")
 
 # The text that stands for a missing pickup time in a trip id.
 _NULL_IN_ID = "_dbt_utils_surrogate_key_null_"
-TRIP_ID = f"md5(concat(string(vendorid), '-', coalesce(string(pickup_datetime), '{_NULL_IN_ID}')))"
 
 # The staged columns in alphabetical order; year and month stand for end_of_month.
 _TIE_BREAKERS = (
@@ -92,34 +93,38 @@ _TIE_BREAKERS = (
     "trip_type",
 )
 
-# Computed for the chosen records only, so that they never weigh on the shuffle.
-_DERIVED = {
-    "id": TRIP_ID,
-    "start_of_month": month_start(),
-    "end_of_month": month_end(),
-    **{name: f"double({name})" for name in (*CHARGES, "total_amount", "trip_distance")},
-}
-
 DEVELOPMENT_ROWS = 10
 
 
+def trip_id() -> Column:
+    """The MD5 of ``vendorid`` and ``pickup_datetime``. It is unique within a service, not across both."""
+    pickup = F.coalesce(F.col("pickup_datetime").cast("string"), F.lit(_NULL_IN_ID))
+    return F.md5(F.concat_ws("-", "vendorid", pickup))
+
+
 def trip_records(conformed: DataFrame, service: Service) -> DataFrame:
     """All conformed records of a service under the common column names, tagged with ``service_type``."""
-    sources = {
-        "service_type": literal(service.name),
-        "pickup_datetime": service.pickup,
-        "dropoff_datetime": service.dropoff,
-        "pickup_locationid": "pulocationid",
-        "dropoff_locationid": "dolocationid",
-        **service.implied,
+    common_names = {
+        service.pickup: "pickup_datetime",
+        service.dropoff: "dropoff_datetime",
+        "pulocationid": "pickup_locationid",
+        "dolocationid": "dropoff_locationid",
     }
-    columns = (*TRIP_KEY, "dropoff_datetime", *_TIE_BREAKERS)
-    return conformed.selectExpr(*(f"{sources.get(name, name)} AS {name}" for name in columns))
+    known = list(conformed_types(service))
+    constants = {"service_type": service.name, **service.implied}
+    return conformed.select(*known, *map(F.lit, constants.values())).toDF(
+        *(common_names.get(name, name) for name in known), *constants
+    )
+
+
+def record_sets(conformed: Conformed) -> list[DataFrame]:
+    """The :func:`trip_records` of each service."""
+    return [trip_records(rows, service) for service, rows in conformed.items()]
 
 
 def all_records(conformed: Conformed) -> DataFrame:
-    """The :func:`trip_records` of all services."""
-    return union_all(trip_records(rows, service) for service, rows in conformed.items())
+    """The :func:`trip_records` of all services together."""
+    return union_all(record_sets(conformed))
 
 
 def stage_trips(conformed: DataFrame, service: Service, columns: Sequence[str] = STAGED_COLUMNS) -> DataFrame:
@@ -127,27 +132,29 @@ def stage_trips(conformed: DataFrame, service: Service, columns: Sequence[str] =
 
     Asking for fewer ``columns`` gives the same rows from a narrower scan and shuffle.
     """
-    records = trip_records(conformed, service).where("vendorid IS NOT NULL")
-    return _choose(records, TRIP_KEY, [f"{in_file_month('pickup_datetime')} DESC"], columns)
+    return stage_services({service: conformed}, columns).drop("service_type")
 
 
 def stage_services(conformed: Conformed, columns: Sequence[str] = STAGED_COLUMNS) -> DataFrame:
-    """The staged trips of all services, with ``service_type`` in front."""
-    return union_all(stage_trips(rows, service, ["service_type", *columns]) for service, rows in conformed.items())
+    """The :func:`stage_trips` of all services, with ``service_type`` in front."""
+    candidates = [records.where("vendorid IS NOT NULL") for records in record_sets(conformed)]
+    return _choose(candidates, TRIP_KEY, [F.desc(in_file_month("pickup_datetime"))], ["service_type", *columns])
 
 
-def punctual_records(records: DataFrame) -> DataFrame:
-    """The :func:`trip_records` that have a vendor and were filed under the month of their pickup."""
-    return records.where(f"vendorid IS NOT NULL AND {in_file_month('pickup_datetime')}")
+def is_punctual() -> Column:
+    """Whether a trip record has a vendor and was filed under the month of its pickup."""
+    return F.isnotnull("vendorid") & in_file_month("pickup_datetime")
 
 
-def stage_punctual_trips(records: DataFrame, columns: Sequence[str]) -> DataFrame:
+def stage_punctual_trips(sets: Iterable[DataFrame], columns: Sequence[str]) -> DataFrame:
     """Exactly those staged trips that were filed under the month of their pickup.
 
-    A punctual record beats any other, and all punctual records of a trip share a file month. So
-    each month can be staged alone, and a filter on year or month reaches the scan.
+    No two ``sets`` of trip records may hold the same trip. A punctual record beats any other, and
+    all punctual records of a trip share a file month. So each month can be staged alone, and a
+    filter on year or month reaches the scan.
     """
-    return _choose(punctual_records(records), (*TRIP_KEY, "year", "month"), [], columns)
+    punctual = is_punctual()
+    return _choose([records.where(punctual) for records in sets], (*TRIP_KEY, "year", "month"), [], columns)
 
 
 def register_staging_views(conformed: Conformed, zones: DataFrame, target: str = "prod") -> dict[str, DataFrame]:
@@ -172,10 +179,13 @@ def staging_name(service: Service) -> str:
     return f"staging_{service.slug}_trips"
 
 
-def _choose(records: DataFrame, key: Sequence[str], preferences: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    greatest = [f"{name} DESC" for name in _deciding_tie_breakers(columns) if name not in key]
-    chosen = first_per_group(records, key, [*preferences, "dropoff_datetime NULLS LAST", *greatest])
-    return chosen.selectExpr(*(f"{_DERIVED.get(name, name)} AS {name}" for name in columns))
+def _choose(
+    sets: Iterable[DataFrame], key: Sequence[str], preferences: Sequence[Column], columns: Sequence[str]
+) -> DataFrame:
+    """The best record per key. Each set is ranked on its own, which keeps its constants out of the shuffle."""
+    greatest = [F.desc(name) for name in _deciding_tie_breakers(columns) if name not in key]
+    order = [*preferences, F.asc_nulls_last("dropoff_datetime"), *greatest]
+    return union_all(first_per_group(records, key, order) for records in sets).select(*map(_staged_column, columns))
 
 
 def _deciding_tie_breakers(columns: Collection[str]) -> Sequence[str]:
@@ -183,3 +193,11 @@ def _deciding_tie_breakers(columns: Collection[str]) -> Sequence[str]:
     wanted = {"month", *columns}
     last = max(position for position, name in enumerate(_TIE_BREAKERS) if name in wanted)
     return _TIE_BREAKERS[: last + 1]
+
+
+def _staged_column(name: str) -> ColumnOrName:
+    """A staged column of a chosen record. Deriving and widening come last, so that the shuffle stays narrow."""
+    derived = {"id": trip_id, "start_of_month": month_start, "end_of_month": month_end}
+    if name in derived:
+        return derived[name]().alias(name)
+    return F.col(name).cast("double") if name in (*CHARGES, "total_amount", "trip_distance") else name

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripmart.functions.casts import convert
-from tripmart.functions.columns import literal, named, quoted
+from tripmart.functions.casts import to_int
+from tripmart.functions.columns import quoted
 from tripmart.operators.combine import compare
-from tripmart.operators.ranking import first_per_group, over
+from tripmart.operators.ranking import first_per_group
 from tripmart.services import UNKNOWN
 from tripmart.sources.zone_csv import ZONE_ATTRIBUTES, parse_zone_lines
 
@@ -19,18 +19,17 @@ def conform_lookup(lookup: DataFrame) -> DataFrame:
     Empty text and ids that do not fit an int become null. All other text stays as it is.
     """
     identifier, *texts = lookup.schema.fields[:4]
-    attributes = zip(ZONE_ATTRIBUTES, texts, strict=True)
-    return lookup.selectExpr(
-        f"{convert(quoted(identifier.name), identifier.dataType, 'int')} AS id",
-        *(f"nullif({quoted(text.name)}, '') AS {name}" for name, text in attributes),
-    ).distinct()
+    values = [
+        to_int(F.col(quoted(identifier.name)), identifier.dataType),
+        *(F.nullif(quoted(text.name), F.lit("")) for text in texts),
+    ]
+    return lookup.select(*values).toDF("id", *ZONE_ATTRIBUTES).distinct()
 
 
 def zone_dimension(zones: DataFrame) -> DataFrame:
     """The conformed zones whose borough is known. Boro zones are renamed after the green service."""
-    return zones.where(f"borough != {literal(UNKNOWN)}").selectExpr(
-        "id", "borough", "zone", "replace(service_zone, 'Boro', 'Green') AS service_zone"
-    )
+    service_zone = F.replace("service_zone", F.lit("Boro"), F.lit("Green"))
+    return zones.where(F.col("borough") != UNKNOWN).withColumn("service_zone", service_zone)
 
 
 def latest_edition(lines: DataFrame) -> DataFrame:
@@ -44,13 +43,15 @@ def merge_edition(zones: DataFrame, edition: DataFrame) -> DataFrame:
 
     A zone that the edition leaves out is ``kept``, because older trips still point to it.
     """
-    action = """
-        CASE WHEN old IS NULL THEN 'inserted'
-             WHEN new IS NULL THEN 'kept'
-             WHEN size(differing) > 0 THEN 'updated'
-             ELSE 'unchanged' END"""
-    return compare(zones.where("id IS NOT NULL"), edition, "id").selectExpr(
-        "id", *(f"coalesce(new, old).{name} AS {name}" for name in ZONE_ATTRIBUTES), f"{action} AS action"
+    action = (
+        F.when(F.isnull("old"), "inserted")
+        .when(F.isnull("new"), "kept")
+        .when(F.size("differing") > 0, "updated")
+        .otherwise("unchanged")
+    )
+    merged = F.coalesce("new", "old")
+    return compare(zones.where("id IS NOT NULL"), edition, "id").select(
+        "id", *(merged[name].alias(name) for name in ZONE_ATTRIBUTES), action.alias("action")
     )
 
 
@@ -61,25 +62,24 @@ def validity_periods(lines: DataFrame) -> DataFrame:
     edition is not valid during it.
     """
     # One row per edition, so this unpartitioned window is tiny.
-    editions = (
-        lines.select("edition_date")
-        .distinct()
-        .select("*", *named(next_edition="lead(edition_date) OVER (ORDER BY edition_date)"))
-    )
-    in_order = over(["id"], "edition_date")
-    description = f"struct({', '.join(ZONE_ATTRIBUTES)})"
-    continues = f"lag(next_edition) {in_order} <=> edition_date AND lag({description}) {in_order} <=> {description}"
+    next_edition = F.lead("edition_date").over(Window.orderBy("edition_date"))
+    editions = lines.select("edition_date").distinct().withColumn("next_edition", next_edition)
+
+    by_edition = Window.partitionBy("id").orderBy("edition_date")
+    description = F.struct(*ZONE_ATTRIBUTES)
+    was_listed_before = F.equal_null(F.lag("next_edition").over(by_edition), "edition_date")
+    is_unchanged = F.equal_null(F.lag(description).over(by_edition), description)
     return (
         _listed_zones(lines)
         .join(editions, "edition_date")
-        .select("*", *named(changed_on=f"if({continues}, NULL, edition_date)"))
-        .select("*", *named(valid_from=f"max(changed_on) {in_order}"))
+        .withColumn("changed_on", F.when(~(was_listed_before & is_unchanged), F.col("edition_date")))
+        .withColumn("valid_from", F.max("changed_on").over(by_edition))
         .groupBy("id", *ZONE_ATTRIBUTES, "valid_from")
-        .agg(*named(valid_to="max_by(next_edition, edition_date)"))
+        .agg(F.max_by("next_edition", "edition_date").alias("valid_to"))
     )
 
 
 def _listed_zones(lines: DataFrame) -> DataFrame:
     """One row per edition and id. Where an edition lists an id twice, the later line holds."""
     identified = parse_zone_lines(lines).where("id IS NOT NULL")
-    return first_per_group(identified, ["edition_date", "id"], ["line_no DESC"]).drop("line_no")
+    return first_per_group(identified, ["edition_date", "id"], [F.desc("line_no")]).drop("line_no")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripmart.models.delivery import read_facts
+from tripmart.models.delivery import read_facts, read_facts_for_reuse
 from tripmart.models.marts import BOROUGH_ROUTE, ROUTE, TIMES
 from tripmart.network import zone_graph
 
@@ -16,7 +16,7 @@ def zone_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zone_fastest_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Travel times between all connected zones, including those that no trip joins directly."""
-    return zone_graph.fastest_paths(read_facts(spark, data_dir, *ROUTE, *TIMES))
+    return zone_graph.fastest_paths(read_facts_for_reuse(spark, data_dir, *ROUTE, *TIMES))
 
 
 def zone_catchments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Questions about the graph of zones.
 
-Each passes over the trips once, to count them per route. The iterations run on these counts,
-whose number depends on the zones alone.
+Each first reduces the trips to one row per route. The iterations run on these rows, whose number
+depends on the zones alone.
 """
 
 from __future__ import annotations
@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.functions.columns import named
-from tripmart.models.marts import BOROUGH_ROUTE
+from tripmart.functions.columns import explode_rows
+from tripmart.models.marts import BOROUGH_ROUTE, ROUTE
 from tripmart.operators.communities import find_communities
 from tripmart.operators.graphs import balance_matrix, nodes_of, pagerank, pointer_components, shortest_paths
 from tripmart.operators.ranking import first_per_group
@@ -18,7 +18,7 @@ from tripmart.reports.routes import travel_times
 from tripmart.reports.trends import BASELINE_YEAR, RECOVERY_YEAR
 from tripmart.runtime import materialize
 
-_EDGE = {"source": "pickup_locationid", "target": "dropoff_locationid"}
+_EDGE = ["source", "target"]
 
 
 def flow_rank(facts: DataFrame) -> DataFrame:
@@ -29,34 +29,40 @@ def flow_rank(facts: DataFrame) -> DataFrame:
 def fastest_paths(facts: DataFrame, min_leg_trips: int = 3) -> DataFrame:
     """The quickest chain of well-travelled routes between any two zones, beside the direct route if there is one."""
     legs = materialize(
-        travel_times(facts)
-        .where(f"pickup_locationid != dropoff_locationid AND trips >= {min_leg_trips}")
-        .select(*named(**_EDGE, length="median_seconds"))
+        travel_times(facts.where("pickup_locationid != dropoff_locationid"))
+        .where(F.col("trips") >= min_leg_trips)
+        .select(*ROUTE, "median_seconds")
+        .toDF(*_EDGE, "length")
     )
     return (
         shortest_paths(legs)
-        .join(legs.withColumnRenamed("length", "direct_seconds"), list(_EDGE), "left")
-        .select(*named(from_locationid="source", to_locationid="target", fastest_seconds="length"), "direct_seconds")
+        .join(legs.withColumnRenamed("length", "direct_seconds"), _EDGE, "left")
+        .withColumnsRenamed({"source": "from_locationid", "target": "to_locationid", "length": "fastest_seconds"})
     )
 
 
 def catchments(facts: DataFrame) -> DataFrame:
     """Per year, the groups of zones that hang together when each is tied to where most of its trips go."""
     routes = _route_counts(facts, "year")
-    main = first_per_group(routes.where("source != target"), ["year", "source"], ["weight DESC", "target"])
-    pointers = nodes_of(routes, "year").join(main.selectExpr("year", "source AS node", "target"), ["year", "node"], "left")
-    return pointer_components(materialize(pointers), "year").select(
-        "year",
-        *named(locationid="node", main_destination="target", catchment_id="component", catchment_size="component_size"),
+    main_routes = first_per_group(routes.where("source != target"), ["year", "source"], [F.desc("weight"), "target"])
+    destinations = main_routes.select("year", F.col("source").alias("node"), "target")
+    pointers = materialize(nodes_of(routes, "year").join(destinations, ["year", "node"], "left"))
+    return pointer_components(pointers, "year").withColumnsRenamed(
+        {
+            "node": "locationid",
+            "target": "main_destination",
+            "component": "catchment_id",
+            "component_size": "catchment_size",
+        }
     )
 
 
 def operating_areas(facts: DataFrame) -> DataFrame:
     """Areas that keep more of their trips inside than chance would, by at least as much as the boroughs do."""
     routes = _route_counts(facts, *BOROUGH_ROUTE)
-    boroughs = routes.selectExpr("stack(2, source, pickup_borough, target, dropoff_borough) AS (node, label)").distinct()
-    areas = find_communities(routes, fallback=boroughs)
-    return areas.select(*named(locationid="node", trip_ends="degree", community_id="community"))
+    ends = explode_rows({"node": "source", "label": "pickup_borough"}, {"node": "target", "label": "dropoff_borough"})
+    areas = find_communities(routes, fallback=routes.select(ends).distinct())
+    return areas.withColumnsRenamed({"node": "locationid", "degree": "trip_ends", "community": "community_id"})
 
 
 def expected_route_matrix(facts: DataFrame, baseline_year: int = BASELINE_YEAR, year: int = RECOVERY_YEAR) -> DataFrame:
@@ -65,28 +71,30 @@ def expected_route_matrix(facts: DataFrame, baseline_year: int = BASELINE_YEAR,
     A route far from its ``expected_trips`` has changed for reasons of its own. Each baseline count
     is raised by 1, so that a route can be expected even if nobody took it then.
     """
-    before, after = f"trips_{baseline_year}", f"trips_{year}"
+    trip_year = F.col("year")
     routes = materialize(
-        facts.where(f"year IN ({baseline_year}, {year})")
-        .groupBy(*named(**_EDGE))
-        .agg(*named(**{before: f"count_if(year = {baseline_year})", after: f"count_if(year = {year})"}))
+        facts.where(trip_year.isin(baseline_year, year))
+        .groupBy(*ROUTE)
+        .agg(F.count_if(trip_year == baseline_year), F.count_if(trip_year == year))
+        .toDF(*_EDGE, "baseline", "observed")
     )
     # The answer is the full matrix of zones. Its row is one array with an entry per zone of the lookup.
-    in_use = routes.where(f"{after} > 0")
-    targets = in_use.agg(F.collect_set("target")).scalar()
+    in_use = routes.where("observed > 0")
     cells = (
         in_use.select("source")
         .distinct()
-        .withColumn("targets", targets)
-        .selectExpr("source", "explode(targets) AS target")
-        .join(routes, list(_EDGE), "left")
+        .withColumn("targets", in_use.agg(F.collect_set("target")).scalar())
+        .select("source", F.explode("targets").alias("target"))
+        .join(routes, _EDGE, "left")
         .fillna(0)
+        .withColumn("seed", F.col("baseline") + 1)
     )
-    return balance_matrix(cells.select(*_EDGE, *named(seed=f"{before} + 1", observed=after))).select(
-        *named(pickup_locationid="source", dropoff_locationid="target"),
-        *named(**{before: "seed - 1", after: "observed"}, expected_trips="fitted"),
+    return (
+        balance_matrix(cells)
+        .select(*_EDGE, "baseline", "observed", "fitted")
+        .toDF(*ROUTE, f"trips_{baseline_year}", f"trips_{year}", "expected_trips")
     )
 
 
 def _route_counts(facts: DataFrame, *keys: str) -> DataFrame:
-    return materialize(facts.groupBy(*keys, *named(**_EDGE)).agg(*named(weight="count(*)")))
+    return materialize(facts.groupBy(*keys, *ROUTE).count().toDF(*keys, *_EDGE, "weight"))

@@ -9,9 +9,11 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.functions.columns import literal, named
+from tripmart.functions.numbers import or_zero
 from tripmart.operators.combine import union_all
 
+_REPORT_COLUMNS = ("model", "test", "column_name", "severity", "failures")
+
 
 class DataTestError(RuntimeError):
     """A data test of severity ``error`` has failed."""
@@ -27,24 +29,29 @@ class Check:
     severity: Literal["warn", "error"]
     parent: tuple[str, str] | None = None
 
+    def __post_init__(self) -> None:
+        if (self.test == "relationships") != (self.parent is not None):
+            raise ValueError("A relationships test needs a parent, and no other test takes one.")
+
 
 def run_checks(checks: Sequence[Check], models: Mapping[str, DataFrame]) -> DataFrame:
     """One row per check, with its number of ``failures`` and a ``status``: ``pass`` or its severity.
 
     ``unique`` counts the repeated values; the other tests count rows. Only ``not_null`` minds nulls.
     """
-    return union_all(_run_together(batch, models) for batch in _batches(checks))
+    report = union_all(_run_together(batch, models) for batch in _batches(checks))
+    return report.withColumn("status", F.when(F.col("failures") == 0, "pass").otherwise(F.col("severity")))
 
 
 def failing_rows(check: Check, models: Mapping[str, DataFrame]) -> DataFrame:
     """What a check counts: the offending rows, or for ``unique`` the values with their ``copies``."""
-    rows = models[check.model]
+    rows, value = models[check.model], F.col(check.column)
     if check.test == "not_null":
-        return rows.where(f"{check.column} IS NULL")
-    rows = rows.where(f"{check.column} IS NOT NULL")
+        return rows.where(value.isNull())
+    rows = rows.where(value.isNotNull())
     if check.test == "unique":
-        return rows.groupBy(check.column).agg(*named(copies="count(*)")).where("copies > 1")
-    return rows.join(_parent_values(check, models, "parent"), F.expr(f"{check.column} = parent"), "left_anti")
+        return rows.groupBy(value).agg(F.count("*").alias("copies")).where("copies > 1")
+    return rows.join(_parent_values(check, models, "parent"), value == F.col("parent"), "left_anti")
 
 
 def worst_status(report: DataFrame) -> str:
@@ -70,33 +77,31 @@ def _batches(checks: Sequence[Check]) -> Iterator[list[Check]]:
 
 
 def _run_together(batch: Sequence[Check], models: Mapping[str, DataFrame]) -> DataFrame:
-    rows = models[batch[0].model]
-    failures = {}
+    """Count the failures per value of the column that must be unique, if there is one, and then in all."""
+    rows, counts, outcomes = models[batch[0].model], [], []
     for number, check in enumerate(batch):
+        value = F.col(check.column)
         if check.test == "unique":
-            count = f"bigint({check.column} IS NOT NULL AND count(*) > 1)"
+            failures = (value.isNotNull() & (F.count("*") > 1)).cast("bigint")
         elif check.test == "not_null":
-            count = f"count_if({check.column} IS NULL)"
+            failures = F.count_if(value.isNull())
         else:
             parent = f"parent_{number}"
-            rows = rows.join(_parent_values(check, models, parent), F.expr(f"{check.column} = {parent}"), "left")
-            count = f"count_if({check.column} IS NOT NULL AND {parent} IS NULL)"
-        failures[f"failures_{number}"] = count
-
-    counted = rows.groupBy(*(check.column for check in batch if check.test == "unique")).agg(*named(**failures))
-    outcomes = ", ".join(
-        f"named_struct('model', {literal(check.model)}, 'test', {literal(check.test)},"
-        f" 'column_name', {literal(check.column)}, 'severity', {literal(check.severity)},"
-        f" 'failures', coalesce(sum({count}), 0))"
-        for check, count in zip(batch, failures, strict=True)
-    )
+            rows = rows.join(_parent_values(check, models, parent), value == F.col(parent), "left")
+            failures = F.count_if(value.isNotNull() & F.isnull(parent))
+        counts.append(failures.alias(f"failures_{number}"))
+        description = map(F.lit, (check.model, check.test, check.column, check.severity))
+        outcomes.append(F.struct(*description, or_zero(F.sum(f"failures_{number}"))))
+
     return (
-        counted.agg(*named(outcomes=f"array({outcomes})"))
-        .selectExpr("inline(outcomes)")
-        .selectExpr("*", "if(failures = 0, 'pass', severity) AS status")
+        rows.groupBy(*(check.column for check in batch if check.test == "unique"))
+        .agg(*counts)
+        .agg(F.array(*outcomes).alias("outcomes"))
+        .select(F.inline("outcomes"))
+        .toDF(*_REPORT_COLUMNS)
     )
 
 
 def _parent_values(check: Check, models: Mapping[str, DataFrame], name: str) -> DataFrame:
     model, column = check.parent
-    return models[model].selectExpr(f"{column} AS {name}").distinct()
+    return models[model].select(column).toDF(name).distinct()

@@ -2,25 +2,31 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.functions.columns import literal, named
-
 
 def union_all(frames: Iterable[DataFrame], fill_missing: bool = False) -> DataFrame:
     """Stack frames by column name. With ``fill_missing``, a column is null where a frame lacks it."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=fill_missing), frames)
 
 
+def union_tagged(tag: str, frames: Mapping[str, DataFrame]) -> DataFrame:
+    """Stack frames, each with its key in a leading column named ``tag``."""
+    return union_all(rows.select(F.lit(name).alias(tag), "*") for name, rows in frames.items())
+
+
+def with_key_in(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The ``rows`` whose key occurs in ``others``. Null keys count as equal."""
+    return _filter_by_key(rows, others, key, "left_semi")
+
+
 def upsert(target: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
     """``changes``, and the rows of ``target`` whose key they lack. Null keys count as equal."""
-    same_key = F.expr(" AND ".join(f"target.{column} <=> changed.{column}" for column in key))
-    kept = target.alias("target").join(changes.select(*key).alias("changed"), same_key, "left_anti")
-    return kept.unionByName(changes)
+    return _filter_by_key(target, changes, key, "left_anti").unionByName(changes)
 
 
 def compare(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
@@ -29,11 +35,17 @@ def compare(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
     Each side's other columns become the struct ``old`` or ``new``, null where it lacks the key.
     ``differing`` lists the columns whose values differ, alphabetically; null equals null.
     """
-    values = sorted(set(old.columns) - {key})
-    packed = f"struct({', '.join(values)})"
-    differences = ", ".join(f"if(old.{name} <=> new.{name}, NULL, {literal(name)})" for name in values)
+    names = sorted(set(old.columns) - {key})
+    values = F.struct(*names)
+    differences = [F.when(~F.equal_null(f"old.{name}", f"new.{name}"), name) for name in names]
     return (
-        old.select(key, *named(old=packed))
-        .join(new.select(key, *named(new=packed)), key, "full")
-        .select("*", *named(differing=f"array_compact(array({differences}))"))
+        old.select(key, values.alias("old"))
+        .join(new.select(key, values.alias("new")), key, "full")
+        .withColumn("differing", F.array_compact(F.array(*differences)))
     )
+
+
+def _filter_by_key(rows: DataFrame, others: DataFrame, key: Sequence[str], how: str) -> DataFrame:
+    other_key = [f"other_{name}" for name in key]
+    same_key = [F.equal_null(ours, theirs) for ours, theirs in zip(key, other_key, strict=True)]
+    return rows.join(others.select(*key).toDF(*other_key), same_key, how)

@@ -1,12 +1,16 @@
-"""Splitting a weighted, undirected graph into communities of high modularity."""
+"""Splitting a weighted, undirected graph into communities of high modularity.
+
+A *split* gives each ``node`` its ``degree``, its ``community`` and that community's ``volume``, the
+sum of its degrees. ``total`` is the sum of all degrees.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripmart.functions.columns import named
-from tripmart.operators.ranking import first_per_group, over
+from tripmart.functions.columns import explode_rows
+from tripmart.operators.ranking import first_per_group
 from tripmart.runtime import materialize
 
 _SWEEPS, _SWEEPS_PER_WRITE = 12, 4
@@ -21,59 +25,69 @@ def find_communities(edges: DataFrame, fallback: DataFrame, min_gain: float = 0.
     """
     links = materialize(_links(edges))
     degrees = links.where("node = neighbour").select("node", "degree")
+    alone = degrees.withColumn("community", F.col("node"))
     total = degrees.agg(F.sum("degree")).first()[0]
     if not total:
-        return degrees.selectExpr("*", "node AS community")
+        return alone
 
-    gathered = degrees.selectExpr("*", "node AS community", "degree AS volume")
+    gathered = alone.withColumn("volume", F.col("degree"))
     for sweep in range(1, _SWEEPS + 1):
         gathered = _gather(links, gathered, total, sweep)
         if sweep % _SWEEPS_PER_WRITE == 0:
             gathered = materialize(gathered)
-    given = _with_volumes(degrees.join(fallback, "node").select("*", *named(community=f"min(node) {over(['label'])}")))
+    labelled = degrees.join(fallback, "node").withColumn("community", F.min("node").over(Window.partitionBy("label")))
 
-    split = max(gathered, given, key=lambda candidate: _modularity(links, candidate, total))
+    split = max(gathered, _with_volumes(labelled), key=lambda candidate: _modularity(links, candidate, total))
     while not (changes := materialize(_independent_changes(links, split, total, min_gain))).isEmpty():
         split = materialize(_apply(changes, split))
-    return split.select("node", "degree", *named(community=f"min(node) {over(['community'])}"))
+    return split.select("node", "degree", F.min("node").over(Window.partitionBy("community")).alias("community"))
 
 
 def _links(edges: DataFrame) -> DataFrame:
     """Each edge from both ends, and an empty link of each node to itself by which it sees its own community."""
-    ends = "stack(4, source, target, weight, target, source, weight, source, source, NULL, target, target, NULL)"
+    ends = explode_rows(
+        {"node": "source", "neighbour": "target", "weight": "weight"},
+        {"node": "target", "neighbour": "source", "weight": "weight"},
+        {"node": "source", "neighbour": "source", "weight": F.lit(0)},
+        {"node": "target", "neighbour": "target", "weight": F.lit(0)},
+    )
     return (
         edges.where("source != target")
-        .selectExpr(f"{ends} AS (node, neighbour, weight)")
+        .select(ends)
         .groupBy("node", "neighbour")
-        .agg(*named(weight="coalesce(sum(weight), 0)"))
-        .select("*", *named(degree=f"sum(weight) {over(['node'])}"))
+        .agg(F.sum("weight").alias("weight"))
+        .withColumn("degree", F.sum("weight").over(Window.partitionBy("node")))
     )
 
 
 def _with_volumes(members: DataFrame) -> DataFrame:
-    return members.select("node", "degree", "community", *named(volume=f"sum(degree) {over(['community'])}"))
+    volume = F.sum("degree").over(Window.partitionBy("community"))
+    return members.select("node", "degree", "community").withColumn("volume", volume)
 
 
 def _ties(links: DataFrame, split: DataFrame, total: int) -> DataFrame:
     """Per node and adjacent community: the ``weight`` between them, and its ``excess`` over chance."""
+    degree = F.col("degree")
+    volume_of_others = F.col("volume") - F.when(F.col("own"), degree).otherwise(0)
     return (
-        links.join(split.selectExpr("node AS neighbour", "community", "volume"), "neighbour")
+        links.join(split.drop("degree").withColumnRenamed("node", "neighbour"), "neighbour")
         .groupBy("node", "degree", "community", "volume")
-        .agg(*named(weight="sum(weight)", own="bool_or(node = neighbour)"))
-        .select("*", *named(excess=f"weight - degree / {total} * (volume - if(own, degree, 0))"))
+        .agg(F.sum("weight").alias("weight"), F.bool_or(F.equal_null("node", "neighbour")).alias("own"))
+        .withColumn("excess", F.col("weight") - degree / total * volume_of_others)
     )
 
 
 def _modularity(links: DataFrame, split: DataFrame, total: int) -> float:
-    inner = _ties(links, split, total).where("own")
-    return inner.selectExpr(f"sum(weight - degree / {total} * volume) / {total}").first()[0]
+    above_chance = F.col("weight") - F.col("degree") / total * F.col("volume")
+    return _ties(links, split, total).where("own").agg(F.sum(above_chance)).first()[0] / total
 
 
 def _gather(links: DataFrame, split: DataFrame, total: int, sweep: int) -> DataFrame:
     """Move two thirds of the nodes to their best community. If all moved, pairs would swap for ever."""
-    options = _ties(links, split, total).where(f"own OR pmod(hash(node, {sweep}), 3) > 0")
-    best = "max_by(community, struct(excess, own, community))"
-    return _with_volumes(options.groupBy("node", "degree").agg(*named(community=best)))
+    may_move = F.pmod(F.hash("node", F.lit(sweep)), F.lit(3)) > 0
+    best = F.max_by("community", F.struct("excess", "own", "community"))
+    options = _ties(links, split, total).where(F.col("own") | may_move)
+    return _with_volumes(options.groupBy("node", "degree").agg(best.alias("community")))
 
 
 def _independent_changes(links: DataFrame, split: DataFrame, total: int, min_gain: float) -> DataFrame:
@@ -82,19 +96,28 @@ def _independent_changes(links: DataFrame, split: DataFrame, total: int, min_gai
     A change is kept only if it is the best for both of its communities. No two then share one, so
     their gains add up exactly and the modularity is certain to rise.
     """
-    at_home = f"max(if(own, struct(community, volume, excess), NULL)) {over(['node'])}"
-    outward = _ties(links, split, total).select("*", *named(at_home=at_home)).where("NOT own")
-    pair = named(home="at_home.community", destination="community")
-    moves = outward.select(*pair, *named(mover="node", gain=f"2 * (excess - at_home.excess) / {total}"))
-    merger_gain = f"2 * (sum(weight) - max(volume) / {total} * max(at_home.volume)) / {total}"
-    mergers = outward.groupBy(*pair).agg(*named(mover="int(NULL)", gain=merger_gain))
-
-    offers = moves.unionByName(mergers).where(f"gain > {min_gain}")
-    offers = offers.selectExpr("*", "explode(array(home, destination)) AS party")
-    accepted = first_per_group(offers, ["party"], ["gain DESC", "home", "destination", "mover"])
+    own_tie = F.when(F.col("own"), F.struct("community", "volume", "excess"))
+    outward = (
+        _ties(links, split, total)
+        .withColumn("at_home", F.max(own_tie).over(Window.partitionBy("node")))
+        .where("NOT own")
+        .withColumns({"home": F.col("at_home.community"), "destination": F.col("community")})
+    )
+    move_gain = 2 * (F.col("excess") - F.col("at_home.excess")) / total
+    merger_gain = 2 * (F.sum("weight") - F.max("volume") / total * F.max("at_home.volume")) / total
+    moves = outward.select("home", "destination", F.col("node").alias("mover"), move_gain.alias("gain"))
+    mergers = outward.groupBy("home", "destination").agg(merger_gain.alias("gain"))
+
+    offers = (
+        moves.unionByName(mergers, allowMissingColumns=True)
+        .where(F.col("gain") > min_gain)
+        .withColumn("party", F.explode(F.array("home", "destination")))
+    )
+    accepted = first_per_group(offers, ["party"], [F.desc("gain"), "home", "destination", "mover"])
     return accepted.groupBy("home", "destination", "mover").count().where("count = 2").drop("count")
 
 
 def _apply(changes: DataFrame, split: DataFrame) -> DataFrame:
-    changed = split.join(changes, F.expr("community = home AND node = coalesce(mover, node)"), "left")
-    return _with_volumes(changed.selectExpr("node", "degree", "coalesce(destination, community) AS community"))
+    affected = [F.col("community") == F.col("home"), F.col("node") == F.coalesce("mover", "node")]
+    changed = split.join(changes, affected, "left")
+    return _with_volumes(changed.withColumn("community", F.coalesce("destination", "community")))

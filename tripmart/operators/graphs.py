@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripmart.functions.columns import named
+from tripmart.functions.columns import ColumnOrName, as_column, explode_rows
 from tripmart.operators.iteration import until_settled
-from tripmart.operators.ranking import over
 from tripmart.runtime import checkpoint, materialize
 
 # A node beyond the range of int, through which all random jumps pass.
@@ -16,7 +15,7 @@ _HUB = 2**32
 
 def nodes_of(edges: DataFrame, *keys: str) -> DataFrame:
     """The distinct ``node`` at either end of an edge, per ``keys``."""
-    return edges.selectExpr(*keys, "explode(array(source, target)) AS node").distinct()
+    return edges.select(*keys, F.explode(F.array("source", "target")).alias("node")).distinct()
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8) -> DataFrame:
@@ -26,32 +25,35 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8) -
     jumps go through one extra node, which makes each step a single join with no global sum. The
     iteration ends when no score changes by more than ``tolerance`` times itself.
     """
-    outflow = edges.groupBy("source").agg(*named(outflow="sum(weight)"))
-    nodes = materialize(nodes_of(edges).withColumnRenamed("node", "source").join(outflow, "source", "left"))
+    outflow = edges.groupBy("source").agg(F.sum("weight").alias("outflow"))
+    nodes = materialize(nodes_of(edges).toDF("source").join(outflow, "source", "left"))
     count = nodes.count()
     if not count:
-        return nodes.selectExpr("source AS node", "0D AS score")
+        return nodes.select(F.col("source").alias("node"), F.lit(0.0).alias("score"))
 
     # The hub keeps half of what it holds, which stops the walk from oscillating. Every node has an
     # empty move to itself, along which its previous mass reaches the next step.
-    jumps = f"""stack(4, bigint(source), {_HUB}, if(outflow IS NULL, 1D, {1 - damping}D), false,
-                         {_HUB}, bigint(source), {0.5 / count}D, false,
-                         {_HUB}, {_HUB}, {0.5 / count}D, false,
-                         bigint(source), bigint(source), 0D, true) AS (node, target, chance, remembers)"""
-    follows = edges.join(nodes, "source").select(
-        *named(node="source", target="target", chance=f"{damping}D * weight / outflow", remembers="false")
+    hub, from_hub = F.lit(_HUB), F.lit(0.5 / count)
+    jumps = explode_rows(
+        _move("source", hub, F.when(F.isnull("outflow"), 1.0).otherwise(1 - damping)),
+        _move(hub, "source", from_hub),
+        _move(hub, hub, from_hub),
+        _move("source", "source", F.lit(0.0), remembers=True),
     )
-    moves = materialize(nodes.selectExpr(jumps).unionByName(follows))
-
-    def walk(masses: DataFrame) -> DataFrame:
-        arrived = moves.join(masses, "node").groupBy(*named(node="target"))
-        return arrived.agg(*named(mass="sum(mass * chance)", previous="max(mass) FILTER (WHERE remembers)"))
-
-    start = moves.where("remembers").selectExpr("node", "1D AS mass")
-    masses = until_settled(start, walk, f"abs(mass - previous) > {tolerance} * mass", steps_per_check=6)
-    masses = masses.where(f"node != {_HUB}")
-    total = masses.agg(F.sum("mass")).scalar()
-    return masses.select(*named(node="int(node)"), (F.col("mass") / total).alias("score"))
+    rides = explode_rows(_move("source", "target", damping * F.col("weight") / F.col("outflow")))
+    moves = materialize(nodes.select(jumps).unionByName(edges.join(nodes, "source").select(rides)))
+
+    mass = F.col("mass")
+    destination = F.col("target").alias("node")
+    arrived = F.sum(mass * F.col("chance")).alias("mass")
+    previous = F.max(F.when(F.col("remembers"), mass)).alias("previous")
+    masses = until_settled(
+        moves.where("remembers").select("node", F.lit(1.0).alias("mass")),
+        lambda masses: moves.join(masses, "node").groupBy(destination).agg(arrived, previous),
+        unsettled=F.abs(mass - F.col("previous")) > tolerance * mass,
+        steps_per_check=6,
+    ).where(F.col("node") != _HUB)
+    return masses.select(F.col("node").cast("int"), (mass / masses.agg(F.sum("mass")).scalar()).alias("score"))
 
 
 def shortest_paths(edges: DataFrame) -> DataFrame:
@@ -59,24 +61,18 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
 
     Only the paths that the last step has improved are extended by the next.
     """
-    onward = edges.selectExpr("source AS target", "target AS further", "length AS added")
+    edges = edges.select("source", "target", "length")
+    onward = edges.toDF("target", "further", "added")
+    known, found = F.min("known"), F.min("found")
+    best = [F.least(known, found).alias("length"), (known.isNull() | (found < known)).alias("improved")]
+    extended = [F.col("further").alias("target"), (F.col("length") + F.col("added")).alias("found")]
 
     def extend(paths: DataFrame) -> DataFrame:
-        longer = (
-            paths.where("improved")
-            .join(onward, "target")
-            .where("further != source")
-            .selectExpr("source", "further AS target", "length + added AS found")
-        )
-        return (
-            paths.selectExpr("source", "target", "length AS known")
-            .unionByName(longer, allowMissingColumns=True)
-            .groupBy("source", "target")
-            .agg(*named(length="least(min(known), min(found))", improved="min(known) IS NULL OR min(found) < min(known)"))
-        )
+        longer = paths.where("improved").join(onward, "target").where("further != source").select("source", *extended)
+        both = paths.withColumnRenamed("length", "known").unionByName(longer, allowMissingColumns=True)
+        return both.groupBy("source", "target").agg(*best)
 
-    start = edges.selectExpr("source", "target", "length", "true AS improved")
-    return until_settled(start, extend, "improved").drop("improved")
+    return until_settled(edges.withColumn("improved", F.lit(True)), extend, F.col("improved")).drop("improved")
 
 
 def pointer_components(pointers: DataFrame, key: str) -> DataFrame:
@@ -87,19 +83,26 @@ def pointer_components(pointers: DataFrame, key: str) -> DataFrame:
     """
 
     def double_stride(walks: DataFrame) -> DataFrame:
-        onward = walks.selectExpr(key, "node AS reached", "reached AS further", "lowest AS lowest_ahead")
-        return walks.drop("lowest_ahead").join(onward, [key, "reached"]).select(
-            key, "node", "target", "lowest_ahead", *named(reached="further", lowest="least(lowest, lowest_ahead)")
+        onward = walks.select(key, "node", "reached", "lowest").toDF(key, "reached", "further", "lowest_ahead")
+        return (
+            walks.drop("lowest_ahead")
+            .join(onward, [key, "reached"])
+            .withColumns({"reached": F.col("further"), "lowest": F.least("lowest", "lowest_ahead")})
+            .drop("further")
         )
 
     largest = pointers.groupBy(key).count().agg(F.max("count")).first()[0] or 0
-    walks = pointers.select(key, "node", "target", *named(reached="coalesce(target, node)", lowest="node"))
+    walks = pointers.withColumns({"reached": F.coalesce("target", "node"), "lowest": F.col("node")})
     for _ in range(0, largest.bit_length(), 2):
         walks = checkpoint(double_stride(double_stride(walks)))
 
-    same_cycle = over([key, "lowest_ahead"])
+    same_cycle = Window.partitionBy(key, "lowest_ahead")
     return double_stride(walks).select(
-        key, "node", "target", *named(component=f"min(node) {same_cycle}", component_size=f"count(*) {same_cycle}")
+        key,
+        "node",
+        "target",
+        F.min("node").over(same_cycle).alias("component"),
+        F.count("*").over(same_cycle).alias("component_size"),
     )
 
 
@@ -109,18 +112,29 @@ def balance_matrix(cells: DataFrame, tolerance: float = 1e-8) -> DataFrame:
     Adds the result of this iterative proportional fitting as ``fitted``. ``cells`` must hold every
     pair of a ``source`` and a ``target``, and no margin may be 0.
     """
-    row, column = over(["source"]), over(["target"])
-    carried = [*cells.columns, "row_total", "column_total"]
+    row, column = Window.partitionBy("source"), Window.partitionBy("target")
+    fitted, correction = F.col("fitted"), F.col("correction")
+    fitted_to_rows = fitted * F.col("row_total") / F.sum(fitted).over(row)
+    column_correction = F.col("column_total") / F.sum(fitted).over(column)
+    fitted_to_columns = fitted * correction
 
     def rescale(matrix: DataFrame) -> DataFrame:
         return (
-            matrix.selectExpr(*carried, f"fitted * row_total / sum(fitted) {row} AS fitted")
-            .selectExpr("*", f"column_total / sum(fitted) {column} AS correction")
-            .selectExpr(*carried, "fitted * correction AS fitted", "correction")
+            matrix.withColumn("fitted", fitted_to_rows)
+            .withColumn("correction", column_correction)
+            .withColumn("fitted", fitted_to_columns)
         )
 
     start = cells.select(
-        "*", *named(column_total=f"sum(observed) {column}", row_total=f"sum(observed) {row}", fitted="double(seed)")
+        "*",
+        F.sum("observed").over(column).alias("column_total"),
+        F.sum("observed").over(row).alias("row_total"),
+        F.col("seed").cast("double").alias("fitted"),
     )
-    balanced = until_settled(start, rescale, f"abs(correction - 1) > {tolerance}", steps_per_check=4)
+    balanced = until_settled(start, rescale, F.abs(correction - 1) > tolerance, steps_per_check=4)
     return balanced.select(*cells.columns, "fitted")
+
+
+def _move(node: ColumnOrName, target: ColumnOrName, chance: Column, remembers: bool = False) -> dict[str, Column]:
+    ends = {"node": as_column(node).cast("bigint"), "target": as_column(target).cast("bigint")}
+    return ends | {"chance": chance, "remembers": F.lit(remembers)}

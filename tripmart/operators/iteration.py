@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from tripmart.runtime import checkpoint
 
@@ -16,7 +16,7 @@ class NotConvergedError(RuntimeError):
 def until_settled(
     state: DataFrame,
     step: Callable[[DataFrame], DataFrame],
-    unsettled: str,
+    unsettled: Column,
     steps_per_check: int = 1,
     max_steps: int = 10_000,
 ) -> DataFrame:

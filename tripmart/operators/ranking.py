@@ -1,8 +1,8 @@
 """Picking rows by their position in a group, without sorting a whole group in one task.
 
 A fixed number of leading rows is cut out before the shuffle. Positions that depend on the size of
-the group are found in two steps: count the rows per *band* of neighbouring values, then sort only
-the bands that hold a wanted position, each on its own.
+the group take two scans and no full shuffle: the first counts the rows per *band* of neighbouring
+values, and the second sorts only the bands that hold a wanted position, each on its own.
 """
 
 from __future__ import annotations
@@ -10,38 +10,34 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from tripmart.functions.columns import named
-from tripmart.functions.numbers import ceil_div
+from tripmart.functions.columns import ColumnOrName
+from tripmart.functions.numbers import log_band, share_rounded_up
+from tripmart.runtime import materialize
 
-# Bands of numbers are about 6% wide, so a group has few of them whatever the range of its values.
-_BANDS_PER_LOG_UNIT = 16
-# Three hexadecimal digits split a group of digests into 4,096 equal bands.
-_DIGEST_BAND_DIGITS = 3
+# Bands of numbers are about 3% wide, so a group has few of them whatever the range of its values.
+_BANDS_PER_LOG_UNIT = 32
+# A band of digests shares its leading zeros and three more digits, so the lowest bands are the narrowest.
+_DIGEST_BAND = "^0*.{0,3}"
 
 
-def over(partition_by: Sequence[str], order_by: str = "", frame: str = "") -> str:
-    """A window clause."""
-    ordering = f"ORDER BY {order_by}" if order_by else ""
-    return f"OVER (PARTITION BY {', '.join(partition_by)} {ordering} {frame})"
-
-
-def one_step_back(value: str, keys: Sequence[str], step: str) -> str:
+def one_step_back(value: ColumnOrName, keys: Sequence[str], step: ColumnOrName) -> Column:
     """``value`` in the row whose ``step`` is lower by exactly 1. Unlike ``lag``, a gap gives null."""
-    return f"first({value}) {over(keys, step, 'RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING')}"
+    return F.first(value).over(Window.partitionBy(*keys).orderBy(step).rangeBetween(-1, -1))
 
 
-def top_per_group(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], count: int) -> DataFrame:
+def top_per_group(rows: DataFrame, keys: Sequence[str], order_by: Sequence[ColumnOrName], count: int) -> DataFrame:
     """The first ``count`` rows of each group, numbered from 1 in ``place``.
 
-    Spark applies this limit within each input partition, so a hot key shuffles few rows.
+    Spark applies this limit within each input partition too, so a hot key shuffles few rows.
     """
-    numbered = rows.selectExpr("*", f"row_number() {over(keys, ', '.join(order_by))} AS place")
-    return numbered.where(f"place <= {count}")
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order_by))
+    return rows.withColumn("place", place).where(F.col("place") <= count)
 
 
-def first_per_group(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
+def first_per_group(rows: DataFrame, keys: Sequence[str], order_by: Sequence[ColumnOrName]) -> DataFrame:
     """The first row of each group. Null keys count as equal."""
     return top_per_group(rows, keys, order_by, 1).drop("place")
 
@@ -51,18 +47,23 @@ def exact_quantiles(rows: DataFrame, keys: Sequence[str], value: str, quantiles:
 
     Keys must not be null and values must be finite. Nothing is interpolated.
     """
-    positions = {name: _share_of_group(fraction) for name, fraction in quantiles.items()}
-    band = f"coalesce(int(signum({value}) * log1p(abs({value})) * {_BANDS_PER_LOG_UNIT}), 0)"
-    counts = rows.groupBy(*keys, value).agg(*named(copies="count(*)")).select("*", *named(band=band))
+    positions = {name: share_rounded_up("group_size", share) for name, share in quantiles.items()}
+    preceding = F.col("preceding")
+    holds_position = F.exists(
+        F.array(*positions.values()), lambda position: position.between(preceding + 1, preceding + F.col("band_size"))
+    )
+    banded = rows.select(*keys, value, log_band(value, _BANDS_PER_LOG_UNIT).alias("band"))
+    wanted_bands = materialize(_bands(banded, keys).where(holds_position))
 
-    holds_position = " OR ".join(f"({at} > preceding AND {at} <= preceding + band_size)" for at in positions.values())
-    bands = _bands(counts, keys, "sum(copies)").where(holds_position)
-    reached = f"preceding + sum(copies) {over([*keys, 'band'], value, 'ROWS UNBOUNDED PRECEDING')}"
+    reached = preceding + F.sum("copies").over(Window.partitionBy(*keys, "band").orderBy(value))
+    found = [F.min(F.when(F.col("reached") >= at, F.col(value))).alias(name) for name, at in positions.items()]
     return (
-        counts.join(bands, [*keys, "band"])
-        .select("*", *named(reached=reached))
+        banded.join(wanted_bands, [*keys, "band"])
+        .groupBy(*keys, "band", "preceding", "group_size", value)
+        .agg(F.count("*").alias("copies"))
+        .withColumn("reached", reached)
         .groupBy(*keys, "group_size")
-        .agg(*named(**{name: f"min({value}) FILTER (WHERE reached >= {at})" for name, at in positions.items()}))
+        .agg(*found)
     )
 
 
@@ -71,30 +72,23 @@ def lowest_digests(rows: DataFrame, keys: Sequence[str], digest: str, share: Fra
 
     Adds n as ``group_size`` and the number of rows taken as ``taken``. Keys must not be null.
     """
-    banded = rows.select("*", *named(band=f"left({digest}, {_DIGEST_BAND_DIGITS})"))
-    bands = _bands(banded, keys, "count(*)").select("*", *named(taken=_share_of_group(share)))
+    banded = rows.withColumn("band", F.regexp_extract(digest, _DIGEST_BAND, 0))
+    bands = _bands(banded, keys).withColumn("taken", share_rounded_up("group_size", share))
+    place = F.col("preceding") + F.row_number().over(Window.partitionBy(*keys, "band").orderBy(digest))
     return (
-        banded.join(bands.where("preceding < taken"), [*keys, "band"])
-        .select("*", *named(place=f"preceding + row_number() {over([*keys, 'band'], digest)}"))
+        banded.join(materialize(bands.where("preceding < taken")), [*keys, "band"])
+        .withColumn("place", place)
         .where("place <= taken")
         .select(*rows.columns, "group_size", "taken")
     )
 
 
-def _bands(banded: DataFrame, keys: Sequence[str], size: str) -> DataFrame:
-    """Per group and band: its size, the rows in the bands before it, and the size of the group."""
+def _bands(banded: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per group and band: its size, the rows in the bands ``preceding`` it, and the size of the group."""
+    group = Window.partitionBy(*keys)
     return (
         banded.groupBy(*keys, "band")
-        .agg(*named(band_size=size))
-        .select(
-            "*",
-            *named(
-                preceding=f"sum(band_size) {over(keys, 'band', 'ROWS UNBOUNDED PRECEDING')} - band_size",
-                group_size=f"sum(band_size) {over(keys)}",
-            ),
-        )
+        .agg(F.count("*").alias("band_size"))
+        .withColumn("preceding", F.sum("band_size").over(group.orderBy("band")) - F.col("band_size"))
+        .withColumn("group_size", F.sum("band_size").over(group))
     )
-
-
-def _share_of_group(share: Fraction) -> str:
-    return ceil_div(f"group_size * {share.numerator}", share.denominator)

@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
-
-from tripmart.functions.columns import named
+from pyspark.sql import functions as F
 
 # Predictors whose squared correlation is within this of 1 cannot be told apart in double precision.
 _COLLINEAR = 1e-12
 
 
 def fit_plane(
-    rows: DataFrame, keys: Sequence[str], response: str, first: str, second: str, extras: Sequence[Column] = ()
+    rows: DataFrame,
+    keys: Sequence[str],
+    response: str,
+    first: str,
+    second: str,
+    extras: Mapping[str, Column] | None = None,
 ) -> DataFrame:
     """Per group, ``response`` = ``intercept`` + ``first_slope`` * ``first`` + ``second_slope`` * ``second``.
 
@@ -21,30 +25,21 @@ def fit_plane(
     not unique. It is solved from centred moments, which unlike raw sums of squares keep their
     precision over billions of rows.
     """
-    moments = named(
-        observations="count(*)",
-        varies=f"min({first}) < max({first}) AND min({second}) < max({second})",
-        mean_a=f"avg({first})",
-        mean_b=f"avg({second})",
-        mean_y=f"avg({response})",
-        aa=f"var_pop({first})",
-        bb=f"var_pop({second})",
-        yy=f"var_pop({response})",
-        ab=f"covar_pop({first}, {second})",
-        ay=f"covar_pop({first}, {response})",
-        by=f"covar_pop({second}, {response})",
-    )
-    groups = rows.groupBy(*keys).agg(*moments, *extras)
-    extra_names = groups.columns[len(keys) + len(moments) :]
-    determinant = f"if(varies AND aa * bb - ab * ab > {_COLLINEAR} * aa * bb, aa * bb - ab * ab, NULL)"
-    slopes = named(first_slope=f"(ay * bb - by * ab) / {determinant}", second_slope=f"(by * aa - ay * ab) / {determinant}")
-    unexplained = "(yy - first_slope * ay - second_slope * by)"
-    return groups.select("*", *slopes).select(
-        *keys,
-        "observations",
-        *named(intercept="mean_y - first_slope * mean_a - second_slope * mean_b"),
-        "first_slope",
-        "second_slope",
-        *named(rmse=f"sqrt(if({unexplained} < 0, 0, {unexplained}))"),
-        *extra_names,
+    var_first, var_second, covariance = F.var_pop(first), F.var_pop(second), F.covar_pop(first, second)
+    with_first, with_second = F.covar_pop(first, response), F.covar_pop(second, response)
+
+    determinant = var_first * var_second - covariance * covariance
+    both_vary = (F.min(first) < F.max(first)) & (F.min(second) < F.max(second))
+    unique_determinant = F.when(both_vary & (determinant > _COLLINEAR * var_first * var_second), determinant)
+
+    first_slope = (with_first * var_second - with_second * covariance) / unique_determinant
+    second_slope = (with_second * var_first - with_first * covariance) / unique_determinant
+    unexplained = F.var_pop(response) - first_slope * with_first - second_slope * with_second
+    return rows.groupBy(*keys).agg(
+        F.count("*").alias("observations"),
+        (F.avg(response) - first_slope * F.avg(first) - second_slope * F.avg(second)).alias("intercept"),
+        first_slope.alias("first_slope"),
+        second_slope.alias("second_slope"),
+        F.sqrt(F.when(unexplained < 0, 0).otherwise(unexplained)).alias("rmse"),
+        *(aggregate.alias(name) for name, aggregate in (extras or {}).items()),
     )

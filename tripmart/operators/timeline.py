@@ -5,22 +5,21 @@ operators cut each key's timeline into slices, work on the slices in parallel, a
 them through a few rows per slice. What one task sees of a key is therefore bounded by one slice
 or by the calendar. Results are exact for any slice length.
 
-Instants are ``bigint`` microseconds (see :func:`tripmart.functions.times.to_micros`). Neither they
-nor the keys may be null.
+Instants are ``bigint`` microseconds (see :func:`tripmart.functions.times.to_micros`), and a slice
+is known by its first instant. Neither instants nor keys may be null.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
 
-from tripmart.functions.columns import named
-from tripmart.functions.numbers import floor_div
+from tripmart.functions.columns import ColumnOrName, explode_rows
+from tripmart.functions.numbers import or_zero, round_down, sum_where
 from tripmart.functions.times import DAY, HOUR
-from tripmart.operators.ranking import over, top_per_group
-
-_SO_FAR = "ROWS UNBOUNDED PRECEDING"
+from tripmart.operators.ranking import top_per_group
 
 
 def longest_gaps(events: DataFrame, keys: Sequence[str], count: int, slice_length: int = HOUR) -> DataFrame:
@@ -28,22 +27,20 @@ def longest_gaps(events: DataFrame, keys: Sequence[str], count: int, slice_lengt
 
     Returns the keys, ``gap_start``, ``gap_end`` and ``place``. Of equal gaps the earlier leads.
     """
-    in_slice = [*keys, "slice"]
+    in_slice = Window.partitionBy(*keys, "slice")
+    by_time = in_slice.orderBy("instant")
+    by_gap = in_slice.orderBy(F.desc(F.col("instant") - F.col("previous")), "instant")
+    # Only a slice's longest gaps can win, and the gaps between slices need just its first and last event.
     contenders = (
-        events.select(*keys, "instant", *named(slice=floor_div("instant", slice_length)))
-        .select(
-            "*",
-            *named(
-                previous=f"lag(instant) {over(in_slice, 'instant')}",
-                closes_slice=f"lead(instant) {over(in_slice, 'instant')} IS NULL",
-            ),
-        )
-        .select("*", *named(place=f"row_number() {over(in_slice, 'instant - previous DESC, instant')}"))
-        .where(f"place <= {count} OR previous IS NULL OR closes_slice")
+        events.select(*keys, "instant", round_down("instant", slice_length).alias("slice"))
+        .withColumns({"previous": F.lag("instant").over(by_time), "following": F.lead("instant").over(by_time)})
+        .withColumn("place", F.row_number().over(by_gap))
+        .where((F.col("place") <= count) | F.isnull("previous") | F.isnull("following"))
     )
-    gap_start = f"coalesce(previous, lag(instant) {over(keys, 'instant')})"
-    gaps = contenders.select(*keys, *named(gap_start=gap_start, gap_end="instant")).where("gap_start IS NOT NULL")
-    return top_per_group(gaps, keys, ["gap_end - gap_start DESC", "gap_start"], count)
+    gap_start = F.coalesce("previous", F.lag("instant").over(Window.partitionBy(*keys).orderBy("instant")))
+    gaps = contenders.select(*keys, gap_start.alias("gap_start"), F.col("instant").alias("gap_end"))
+    longest_first = [F.desc(F.col("gap_end") - F.col("gap_start")), "gap_start"]
+    return top_per_group(gaps.where("gap_start IS NOT NULL"), keys, longest_first, count)
 
 
 def with_neighbour_count(events: DataFrame, keys: Sequence[str], reach: int, slice_length: int = HOUR) -> DataFrame:
@@ -52,22 +49,21 @@ def with_neighbour_count(events: DataFrame, keys: Sequence[str], reach: int, sli
     No pairs are formed. Events near the edge of a slice also visit the next one, and the count is
     the difference of two running counts, which unlike a sliding frame takes linear time.
     """
-
-    def events_until(bound: str) -> str:
-        return f"count(*) {over(['slice', *keys], 'instant', f'RANGE BETWEEN UNBOUNDED PRECEDING AND {bound}')}"
-
-    neighbours = f"{events_until(f'{reach} FOLLOWING')} - {events_until(f'{reach + 1} PRECEDING')} - 1"
+    instant = F.col("instant")
+    by_time = Window.partitionBy("slice", *keys).orderBy(instant)
+    up_to_reach = F.count("*").over(by_time.rangeBetween(Window.unboundedPreceding, reach))
+    out_of_reach = F.count("*").over(by_time.rangeBetween(Window.unboundedPreceding, -reach - 1))
     return (
-        events.select("*", *named(slice=_slices(f"instant - {reach}", f"instant + {reach}", slice_length)))
-        .select("*", *named(neighbours=neighbours))
-        .where(f"slice = {floor_div('instant', slice_length)}")
+        events.withColumn("slice", _each_slice(instant - reach, instant + reach, slice_length))
+        .withColumn("neighbours", up_to_reach - out_of_reach - 1)
+        .where(F.col("slice") == round_down(instant, slice_length))
         .drop("slice")
     )
 
 
-def slot_of(instant: str, gap: int) -> str:
+def slot_of(instant: ColumnOrName, gap: int) -> Column:
     """A slot so short that its events are always less than ``gap`` apart, and so share a session."""
-    return floor_div(instant, gap)
+    return round_down(instant, gap)
 
 
 def with_session_start(slots: DataFrame, keys: Sequence[str], gap: int) -> DataFrame:
@@ -76,10 +72,12 @@ def with_session_start(slots: DataFrame, keys: Sequence[str], gap: int) -> DataF
     ``slots`` has one row per key and :func:`slot_of`, with its ``first_instant`` and
     ``last_instant``. Adds ``session_start``, the first instant of the slot's session.
     """
-    continues = f"first_instant - lag(last_instant) {over(keys, 'first_instant')} <= {gap}"
+    first_instant = F.col("first_instant")
+    by_time = Window.partitionBy(*keys).orderBy(first_instant)
+    continues = first_instant - F.lag("last_instant").over(by_time) <= gap
     return (
-        slots.select("*", *named(opens_at=f"if({continues}, NULL, first_instant)"))
-        .select("*", *named(session_start=f"max(opens_at) {over(keys, 'first_instant', _SO_FAR)}"))
+        slots.withColumn("opens_at", F.when(continues, None).otherwise(first_instant))
+        .withColumn("session_start", F.max("opens_at").over(_so_far(by_time)))
         .drop("opens_at")
     )
 
@@ -87,86 +85,84 @@ def with_session_start(slots: DataFrame, keys: Sequence[str], gap: int) -> DataF
 def waits_for_next(events: DataFrame, keys: Sequence[str], soon: int, slice_length: int = HOUR) -> DataFrame:
     """How long events wait for the key's next ``awaited`` event strictly after them, summed per slice.
 
-    Returns the keys, ``slice_start``, the number of events ``waiting``, how many of them are
+    Returns the keys, the ``slice``, the number of events ``waiting``, how many of them are
     ``served`` at all and ``served_soon``, within ``soon``, and their ``total_wait``.
     """
-    in_slice = ["slice", *keys]
+    instant, awaited, wait, slice_start = map(F.col, ("instant", "awaited", "wait", "slice"))
+    awaited_instant = F.when(awaited, instant)
+    latest_first = Window.partitionBy("slice", *keys).orderBy(instant.desc(), awaited)
     # Awaited events also visit the slices from which they are reached soon. Whatever finds none in
     # its own slice therefore waits longer than that, and can be settled from sums.
-    visited = _slices(f"if(awaited, instant - {soon}, instant)", "instant", slice_length)
-    upcoming = f"min(if(awaited, instant, NULL)) {over(in_slice, 'instant DESC, awaited', _SO_FAR)}"
-    slice_start = f"slice * {slice_length}"
     slices = (
-        events.select(*keys, "instant", "awaited", *named(slice=visited))
-        .select("*", *named(wait=f"if(awaited, NULL, {upcoming} - instant)"))
-        .groupBy(*in_slice)
+        events.withColumn("slice", _each_slice(F.coalesce(awaited_instant - soon, instant), instant, slice_length))
+        .withColumn("wait", F.when(~awaited, F.min(awaited_instant).over(_so_far(latest_first)) - instant))
+        .groupBy("slice", *keys)
         .agg(
-            *named(
-                first_awaited="min(instant) FILTER (WHERE awaited)",
-                waiting="count_if(NOT awaited)",
-                served_here="count(wait)",
-                served_soon=f"count_if(wait <= {soon})",
-                wait_here="coalesce(sum(double(wait)), 0)",
-                open_offsets=f"sum(if(NOT awaited AND wait IS NULL, double(instant - {slice_start}), 0))",
-            )
+            F.min(awaited_instant).alias("first_awaited"),
+            F.count_if(~awaited).alias("waiting"),
+            F.count(wait).alias("served_here"),
+            F.count_if(wait <= soon).alias("served_soon"),
+            F.sum(wait.cast("double")).alias("wait_here"),
+            sum_where((instant - slice_start).cast("double"), ~awaited & wait.isNull()).alias("unserved_offsets"),
         )
     )
-    later = f"min(first_awaited) {over(keys, 'slice DESC', 'ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING')}"
-    wait_beyond = f"(waiting - served_here) * double(later - {slice_start}) - open_offsets"
-    return slices.select("*", *named(later=later)).select(
+
+    later_slices = Window.partitionBy(*keys).orderBy(slice_start.desc()).rowsBetween(Window.unboundedPreceding, -1)
+    later, waiting, served_here = map(F.col, ("later", "waiting", "served_here"))
+    wait_beyond = (waiting - served_here) * (later - slice_start).cast("double") - F.col("unserved_offsets")
+    return slices.withColumn("later", F.min("first_awaited").over(later_slices)).select(
         *keys,
+        "slice",
         "waiting",
         "served_soon",
-        *named(
-            slice_start=slice_start,
-            served="if(later IS NULL, served_here, waiting)",
-            total_wait=f"wait_here + coalesce({wait_beyond}, 0)",
-        ),
+        F.when(later.isNull(), served_here).otherwise(waiting).alias("served"),
+        (or_zero("wait_here") + or_zero(wait_beyond)).alias("total_wait"),
     )
 
 
 def daily_peaks(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per key and ``day`` since 1970, the most spans open at once (``peak``) and when first (``peak_at``).
+    """Per key and ``day``, its first instant, the most spans open at once (``peak``) and when first (``peak_at``).
 
     A span is open from ``start`` up to but excluding ``end``. Days without an open span have no row.
     """
-    changes = (
-        spans.selectExpr(*keys, "stack(2, start, 1, end, -1) AS (instant, change)")
-        .groupBy("instant", *keys)
-        .agg(*named(change="sum(change)"))
-        .select("*", *named(slice=floor_div("instant", HOUR)))
-    )
+    opens, closes = {"instant": "start", "change": F.lit(1)}, {"instant": "end", "change": F.lit(-1)}
+    highest_then_earliest = F.struct("level", F.negate("instant"))
+    by_hour = Window.partitionBy(*keys).orderBy("hour")
     hours = (
-        changes.select("*", *named(level=f"sum(change) {over(['slice', *keys], 'instant', _SO_FAR)}"))
-        .groupBy("slice", *keys)
-        .agg(*named(net="sum(change)", first_instant="min(instant)", top="max(struct(level, -instant AS earliness))"))
-        .select(
-            "*",
-            *named(
-                left_open=f"sum(net) {over(keys, 'slice', _SO_FAR)}",
-                next_change=f"lead(first_instant) {over(keys, 'slice')}",
-            ),
+        spans.select(*keys, explode_rows(opens, closes))
+        .groupBy("instant", *keys)
+        .agg(F.sum("change").alias("change"))
+        .withColumn("hour", round_down("instant", HOUR))
+        .withColumn("level", F.sum("change").over(_so_far(Window.partitionBy("hour", *keys).orderBy("instant"))))
+        .groupBy("hour", *keys)
+        .agg(
+            F.sum("change").alias("net_change"),
+            F.min("instant").alias("first_change"),
+            F.max("level").alias("rise"),
+            F.max_by("instant", highest_then_earliest).alias("top_at"),
         )
+        .withColumn("left_open", F.sum("net_change").over(_so_far(by_hour)))
+        .withColumn("next_change", F.lead("first_change").over(by_hour))
     )
+
     # A day peaks at the top of one of its hours, or at midnight with what an earlier day left open.
-    days = _slices("first_instant", "if(left_open > 0, next_change - 1, first_instant)", DAY)
-    own_day = f"day = {floor_div('first_instant', DAY)}"
+    day, left_open, first_change = map(F.col, ("day", "left_open", "first_change"))
+    last_open = F.when(left_open > 0, F.col("next_change") - 1).otherwise(first_change)
+    own_day = day == round_down(first_change, DAY)
     return (
-        hours.select("*", *named(day=days))
-        .select(
-            *keys,
-            "day",
-            *named(
-                level=f"if({own_day}, left_open - net + top.level, left_open)",
-                instant=f"if({own_day}, -top.earliness, day * {DAY})",
-            ),
-        )
+        hours.withColumn("day", _each_slice(first_change, last_open, DAY))
+        .withColumn("level", F.when(own_day, left_open - F.col("net_change") + F.col("rise")).otherwise(left_open))
+        .withColumn("instant", F.when(own_day, F.col("top_at")).otherwise(day))
         .where("level > 0")
         .groupBy(*keys, "day")
-        .agg(*named(peak="max(level)", peak_at="max_by(instant, struct(level, -instant))"))
+        .agg(F.max("level").alias("peak"), F.max_by("instant", highest_then_earliest).alias("peak_at"))
     )
 
 
-def _slices(start: str, end: str, length: int) -> str:
-    """A generator of the numbers of all slices from that of ``start`` to that of ``end``."""
-    return f"explode(sequence({floor_div(start, length)}, {floor_div(end, length)}))"
+def _so_far(ordered: WindowSpec) -> WindowSpec:
+    return ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
+def _each_slice(start: Column, end: Column, length: int) -> Column:
+    """A generator of all slices from that of ``start`` to that of ``end``."""
+    return F.explode(F.sequence(round_down(start, length), round_down(end, length), F.lit(length).cast("bigint")))

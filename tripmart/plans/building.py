@@ -4,15 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tripmart.functions.columns import is_any_of, literal, named
+from tripmart.functions.columns import is_any_of
+from tripmart.functions.numbers import or_zero
 from tripmart.models.data_tests import data_test_report
 from tripmart.models.marts import DIMENSION, FACTS, MONTHLY, SERVICE_MONTH, monthly_revenue, trip_facts
 from tripmart.models.staging import Conformed
 from tripmart.models.zones import zone_dimension
 from tripmart.operators.checks import raise_on_error, worst_status
-from tripmart.operators.combine import union_all
+from tripmart.operators.combine import union_tagged
 from tripmart.plans.conforming import catch_up_trips, catch_up_zones
 from tripmart.plans.publishing import ZONE_SOURCE, register_sources, trip_sources
 from tripmart.runtime import concurrently
@@ -88,19 +90,16 @@ def run_end_to_end(lake: Lake, strict: bool = True) -> DataFrame:
 
 def mart_summary(warehouse: Warehouse) -> DataFrame:
     """Rows, trips and revenue of each stored mart, beside the worst outcome of the last tests."""
-    totals = {
-        DIMENSION: {"trips": "bigint(NULL)", "total_amount": "double(NULL)"},
-        FACTS: {"trips": "count(*)", "total_amount": "sum(total_amount)"},
-        MONTHLY: {
-            "trips": "coalesce(sum(total_monthly_trips), 0)",
-            "total_amount": "sum(revenue_monthly_total_amount)",
-        },
+
+    def totals(name: str, trips: Column, amount: Column) -> DataFrame:
+        return warehouse.read(name).agg(F.count("*").alias("row_count"), trips.alias("trips"), amount.alias("total_amount"))
+
+    marts = {
+        DIMENSION: totals(DIMENSION, F.lit(None), F.lit(None)),
+        FACTS: totals(FACTS, F.count("*"), F.sum("total_amount")),
+        MONTHLY: totals(MONTHLY, or_zero(F.sum("total_monthly_trips")), F.sum("revenue_monthly_total_amount")),
     }
-    status = literal(worst_status(warehouse.read(TEST_RESULTS)))
-    return union_all(
-        warehouse.read(name).agg(*named(table_name=literal(name), row_count="count(*)", **sums, test_status=status))
-        for name, sums in totals.items()
-    )
+    return union_tagged("table_name", marts).withColumn("test_status", F.lit(worst_status(warehouse.read(TEST_RESULTS))))
 
 
 def _update(

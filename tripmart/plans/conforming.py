@@ -6,15 +6,16 @@ from collections.abc import Collection, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tripmart.functions.columns import literal, named
+from tripmart import files
+from tripmart.functions.numbers import or_zero
 from tripmart.models.conform import conform_layouts, conform_trips
 from tripmart.models.zones import conform_lookup
-from tripmart.operators.combine import union_all
+from tripmart.operators.combine import union_tagged
 from tripmart.plans.landing import require_landed
 from tripmart.runtime import concurrently
 from tripmart.services import SERVICES, Service
-from tripmart.sources import files
 from tripmart.sources.fingerprints import folder_fingerprint, month_fingerprints
 from tripmart.sources.lake import ZONE_DATASET, Lake
 from tripmart.sources.monthly import MONTH_COLUMNS, Month, MonthlyStore, with_file_month
@@ -98,20 +99,17 @@ def backfill(lake: Lake, first: Month, last: Month, months_per_write: int = MONT
     months = first.through(last)
     concurrently(lake.spark, lambda service: catch_up_trips(lake, service, months, months_per_write), SERVICES)
 
-    calendar = lake.spark.range(first.number, last.number + 1).select(
-        *named(
-            service_type=f"explode(array({', '.join(literal(service.name) for service in SERVICES)}))",
-            year="int(id div 12)",
-            month="int(id % 12 + 1)",
-        )
-    )
-    stored = union_all(
-        month_totals(lake.conformed(service)).select("*", *named(service_type=literal(service.name)))
-        for service in SERVICES
+    number = F.col("id")
+    calendar = lake.spark.range(first.number, last.number + 1, numPartitions=1).select(
+        F.explode(F.lit([service.name for service in SERVICES])).alias("service_type"),
+        F.floor(number / 12).cast("int").alias("year"),
+        (number % 12 + 1).cast("int").alias("month"),
     )
+    stored = union_tagged("service_type", {service.name: month_totals(lake.conformed(service)) for service in SERVICES})
     return calendar.join(stored, calendar.columns, "left").select(
         *calendar.columns,
-        *named(status="if(row_count IS NULL, 'missing', 'loaded')", row_count="coalesce(row_count, 0)"),
+        F.when(F.isnull("row_count"), "missing").otherwise("loaded").alias("status"),
+        or_zero("row_count").alias("row_count"),
         "total_amount",
     )
 
@@ -119,4 +117,6 @@ def backfill(lake: Lake, first: Month, last: Month, months_per_write: int = MONT
 def month_totals(conformed: MonthlyStore) -> DataFrame:
     """The ``row_count`` and ``total_amount`` of each conformed month that holds rows."""
     amounts = conformed.read("total_amount float, year int, month int")
-    return amounts.groupBy(*MONTH_COLUMNS).agg(*named(row_count="count(*)", total_amount="sum(total_amount)"))
+    return amounts.groupBy(*MONTH_COLUMNS).agg(
+        F.count("*").alias("row_count"), F.sum("total_amount").alias("total_amount")
+    )

@@ -7,11 +7,11 @@ from contextlib import contextmanager
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tripmart.functions.columns import literal, named
-from tripmart.operators.combine import union_all
+from tripmart import files
+from tripmart.operators.combine import union_tagged
 from tripmart.services import SERVICES, Service
-from tripmart.sources import files
 from tripmart.sources.lake import ZONE_DATASET, Lake
 from tripmart.sources.monthly import Month, with_file_month
 from tripmart.sources.zone_csv import read_zone_csv, write_zone_csv
@@ -48,16 +48,11 @@ def require_landed(lake: Lake, dataset: str) -> None:
 
 def raw_inventory(lake: Lake) -> DataFrame:
     """The ``row_count`` of each ``dataset`` and ``file_month`` in the raw area, as read back from it."""
-    months = [
-        lake.raw(service)
-        .row_counts()
-        .select(*named(dataset=literal(service.dataset), file_month="printf('%04d-%02d', year, month)"), "row_count")
-        for service in SERVICES
-    ]
-    lookup = read_zone_csv(lake.spark, lake.raw_zones).agg(
-        *named(dataset=literal(ZONE_DATASET), file_month="string(NULL)", row_count="count(*)")
-    )
-    return union_all([*months, lookup])
+    file_month = F.format_string("%04d-%02d", "year", "month").alias("file_month")
+    datasets = {service.dataset: lake.raw(service).row_counts().select(file_month, "row_count") for service in SERVICES}
+    lookup = read_zone_csv(lake.spark, lake.raw_zones)
+    datasets[ZONE_DATASET] = lookup.agg(F.lit(None).alias("file_month"), F.count("*").alias("row_count"))
+    return union_tagged("dataset", datasets)
 
 
 @contextmanager

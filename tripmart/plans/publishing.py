@@ -5,16 +5,17 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tripmart.functions.columns import literal, named
+from tripmart import files
+from tripmart.functions.times import date_of
 from tripmart.models.conform import conformed_types, disputed_columns
 from tripmart.models.marts import SERVICE_MONTH
 from tripmart.models.staging import Conformed, all_records
 from tripmart.operators.combine import union_all
 from tripmart.runtime import concurrently
 from tripmart.services import SERVICES, Service
-from tripmart.sources import files
 from tripmart.sources.lake import Lake
 from tripmart.sources.monthly import MONTH_COLUMNS, MonthlyStore
 from tripmart.sources.warehouse import Warehouse
@@ -70,14 +71,10 @@ def source_summary(conformed: Conformed) -> DataFrame:
         all_records(conformed)
         .groupBy(*SERVICE_MONTH)
         .agg(
-            *named(
-                row_count="count(*)",
-                with_vendor="count(vendorid)",
-                with_pickup="count(pickup_datetime)",
-                passenger_count="sum(passenger_count)",
-                total_amount="sum(total_amount)",
-                congestion_surcharge="sum(congestion_surcharge)",
-            )
+            F.count("*").alias("row_count"),
+            F.count("vendorid").alias("with_vendor"),
+            F.count("pickup_datetime").alias("with_pickup"),
+            *(F.sum(name).alias(name) for name in ("passenger_count", "total_amount", "congestion_surcharge")),
         )
     )
 
@@ -92,14 +89,18 @@ def publish_by_pickup_date(lake: Lake) -> DataFrame:
     sources = trip_sources(lake.warehouse)
 
     def publish(service: Service) -> DataFrame:
-        dated = sources[service].select("*", *named(pickup_date=f"date({service.pickup})"))
+        dated = sources[service].withColumn("pickup_date", date_of(service.pickup))
         published = lake.warehouse.replace(f"{service.slug}_trips", dated, ["pickup_date"])
-        return published.select(*named(service_type=literal(service.name)), "pickup_date", *MONTH_COLUMNS, "total_amount")
+        return published.select(F.lit(service.name).alias("service_type"), "pickup_date", *MONTH_COLUMNS, "total_amount")
 
     return (
         union_all(concurrently(lake.spark, publish, SERVICES))
         .groupBy("service_type", "pickup_date")
-        .agg(*named(row_count="count(*)", file_months="count(DISTINCT year, month)", total_amount="sum(total_amount)"))
+        .agg(
+            F.count("*").alias("row_count"),
+            F.count_distinct(*MONTH_COLUMNS).alias("file_months"),
+            F.sum("total_amount").alias("total_amount"),
+        )
     )
 
 

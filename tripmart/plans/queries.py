@@ -103,6 +103,13 @@ def reissue_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return redelivery.trip_changes(current, reissued, YELLOW)
 
 
+def reissue_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The figures of the monthly table that loading the reissued yellow months would change."""
+    delivery = Delivery(spark, data_dir)
+    current, reissued = delivery.conformed("yellow_trips"), delivery.conformed("yellow_trips_reissued")
+    return redelivery.restatements(current, reissued, YELLOW, delivery.dimension())
+
+
 def replace_reissued_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the yellow months, swap in the reissued ones, and report what became of each month."""
     delivery, store = Delivery(spark, data_dir), Lake.scratch(spark).conformed(YELLOW)
@@ -127,6 +134,12 @@ def refresh_marts_incrementally(spark: SparkSession, data_dir: str) -> DataFrame
     return warehouse.read(MONTHLY)
 
 
+def lookup_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many facts of each month the newest edition of the lookup would drop, admit, rename or move."""
+    delivery = Delivery(spark, data_dir)
+    return redelivery.edition_impact(delivery.conformed_services(), delivery.zones(), delivery.table("zone_csv_lines"))
+
+
 def upsert_zone_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the zones, merge the newest edition of the lookup in, and say what that did to each zone."""
     delivery, warehouse = Delivery(spark, data_dir), Lake.scratch(spark).warehouse

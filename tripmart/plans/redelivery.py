@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tripmart.functions.columns import is_any_of, named
+from tripmart.functions.columns import is_any_of
+from tripmart.functions.numbers import HALF_A_CENT, finite_sum, or_zero, sum_where
 from tripmart.functions.times import month_key
-from tripmart.models.staging import stage_trips, staging_name
-from tripmart.models.zones import latest_edition, merge_edition
-from tripmart.operators.combine import compare
+from tripmart.models.marts import BOROUGH_ROUTE, ROUTE, SERVICE_MONTH, timely_trips, trip_facts, with_zones
+from tripmart.models.staging import Conformed, record_sets, stage_trips, staging_name
+from tripmart.models.zones import latest_edition, merge_edition, zone_dimension
+from tripmart.operators.combine import compare, union_tagged
 from tripmart.plans.conforming import month_totals
 from tripmart.runtime import materialize
 from tripmart.services import Service
@@ -23,39 +26,61 @@ def trip_changes(current: DataFrame, redelivered: DataFrame, service: Service) -
     Both sides are conformed records. Files do not mark their corrections, so the two versions of
     these months are staged apart and compared by id.
     """
-    superseded = current.where(is_any_of(MONTH_COLUMNS, partitions_of(redelivered, MONTH_COLUMNS)))
-    change = "CASE WHEN old IS NULL THEN 'inserted' WHEN new IS NULL THEN 'deleted' ELSE 'updated' END"
+    superseded = current.where(_in_months_of(redelivered))
+    change = F.when(F.isnull("old"), "inserted").when(F.isnull("new"), "deleted").otherwise("updated")
     return (
         compare(stage_trips(superseded, service), stage_trips(redelivered, service), "id")
-        .where("NOT (old <=> new)")
+        .where(~F.equal_null("old", "new"))
         .select(
             "id",
-            *named(
-                change=change,
-                changed_columns="if(change = 'updated', array_join(differing, ','), NULL)",
-                old_total_amount="old.total_amount",
-                new_total_amount="new.total_amount",
-            ),
+            change.alias("change"),
+            F.when(change == "updated", F.array_join("differing", ",")).alias("changed_columns"),
+            F.col("old.total_amount").alias("old_total_amount"),
+            F.col("new.total_amount").alias("new_total_amount"),
         )
     )
 
 
+def restatements(current: DataFrame, redelivered: DataFrame, service: Service, dimension: DataFrame) -> DataFrame:
+    """The rows of the monthly table whose trips or revenue the redelivered months would change.
+
+    Both sides are conformed records, and only these months of them are staged. Whoever has quoted
+    a figure can be told before it moves. Only finite totals are summed.
+    """
+    versions = {"before": current.where(_in_months_of(redelivered)), "after": redelivered}
+    columns = ("year", "month", "pickup_zone", "total_amount")
+    facts = {version: trip_facts({service: records}, dimension, columns) for version, records in versions.items()}
+    of_version = {version: F.col("version") == version for version in versions}
+    amount_change = F.col("amount_after") - F.col("amount_before")
+    return (
+        union_tagged("version", facts)
+        .groupBy("year", "month", F.col("pickup_zone").alias("revenue_zone"))
+        .agg(
+            *(F.count_if(of_version[version]).alias(f"trips_{version}") for version in versions),
+            *(finite_sum(F.when(of_version[version], F.col("total_amount"))).alias(f"amount_{version}") for version in versions),
+        )
+        .where((F.col("trips_before") != F.col("trips_after")) | (F.abs(amount_change) > HALF_A_CENT))
+    )
+
+
 def replace_months(store: MonthlyStore, redelivered: DataFrame) -> DataFrame:
     """Let each month of the conformed records ``redelivered`` take the place of the stored one.
 
     Returns, for every month in the store, the ``action`` taken and its rows before and after.
     """
     before = materialize(store.row_counts().withColumnRenamed("row_count", "rows_before"))
-    delivered = is_any_of(MONTH_COLUMNS, partitions_of(redelivered, MONTH_COLUMNS))
+    delivered = _in_months_of(redelivered)
     store.write(redelivered)
 
-    action = f"CASE WHEN NOT {delivered} THEN 'untouched' WHEN rows_before IS NULL THEN 'added' ELSE 'replaced' END"
+    action = F.when(~delivered, "untouched").when(F.isnull("rows_before"), "added").otherwise("replaced")
     return (
         month_totals(store)
         .join(before, list(MONTH_COLUMNS), "left")
         .select(
             *MONTH_COLUMNS,
-            *named(action=action, rows_before="coalesce(rows_before, 0)", rows_after="row_count"),
+            action.alias("action"),
+            or_zero("rows_before").alias("rows_before"),
+            F.col("row_count").alias("rows_after"),
             "total_amount",
         )
     )
@@ -67,7 +92,7 @@ def upsert_trips(warehouse: Warehouse, service: Service, conformed: DataFrame) -
     The table is partitioned by the month of the pickup, not of the file: the pickup is part of the
     id, so a trip stays in its partition even when it is redelivered in another month's file.
     """
-    staged = stage_trips(conformed, service).select("*", *named(pickup_month=month_key("pickup_datetime")))
+    staged = stage_trips(conformed, service).withColumn("pickup_month", month_key("pickup_datetime"))
     warehouse.merge(staging_name(service), staged, key=["id"], partition_by=["pickup_month"])
 
 
@@ -81,3 +106,35 @@ def upsert_zones(warehouse: Warehouse, table: str, lines: DataFrame) -> DataFram
     merged = materialize(merge_edition(warehouse.read(table), latest_edition(lines)))
     warehouse.replace(table, merged.drop("action"))
     return merged
+
+
+def edition_impact(conformed: Conformed, zones: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per service and month, what merging the newest edition of the lookup into ``zones`` would do to the facts.
+
+    Trips are ``dropped`` or ``admitted`` when a zone at either end loses or gains a known borough.
+    Of those that stay, the ``renamed`` move to another row of the monthly table and the ``moved``
+    to another pair of boroughs. The trips are summed per route before they meet either lookup.
+    """
+    routes = (
+        timely_trips(record_sets(conformed), ["service_type", *ROUTE, "total_amount"])
+        .groupBy(*SERVICE_MONTH, *ROUTE)
+        .agg(F.count("*").alias("trips"), finite_sum("total_amount").alias("amount"))
+    )
+    has_both_zones = F.isnotnull("pickup_borough") & F.isnotnull("dropoff_borough")
+    placement = F.when(has_both_zones, F.struct("pickup_zone", F.struct(*BOROUGH_ROUTE).alias("boroughs")))
+    for version, lookup in {"old": zones, "new": merge_edition(zones, latest_edition(lines))}.items():
+        routes = with_zones(routes, zone_dimension(lookup), "left").select(*routes.columns, placement.alias(version))
+
+    was_fact, is_fact = F.isnotnull("old"), F.isnotnull("new")
+    dropped, admitted = was_fact & ~is_fact, is_fact & ~was_fact
+    renamed = was_fact & is_fact & ~F.equal_null("old.pickup_zone", "new.pickup_zone")
+    moved = F.col("old.boroughs") != F.col("new.boroughs")
+    outcomes = {"fact": was_fact, "dropped": dropped, "admitted": admitted, "renamed": renamed, "moved": moved}
+    return routes.groupBy(*SERVICE_MONTH).agg(
+        *(or_zero(sum_where("trips", applies)).alias(f"{name}_trips") for name, applies in outcomes.items()),
+        (or_zero(sum_where("amount", admitted)) - or_zero(sum_where("amount", dropped))).alias("amount_change"),
+    )
+
+
+def _in_months_of(records: DataFrame) -> Column:
+    return is_any_of(MONTH_COLUMNS, partitions_of(records, MONTH_COLUMNS))

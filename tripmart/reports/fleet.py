@@ -2,73 +2,71 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from tripmart.functions.columns import named
-from tripmart.functions.numbers import is_finite, ratio
-from tripmart.functions.times import MINUTE, SECOND, from_micros, to_micros
-from tripmart.models.marts import ROUTE, TRIP_SECONDS
-from tripmart.operators.ranking import over
+from tripmart.functions.columns import explode_rows
+from tripmart.functions.numbers import is_finite, sum_where
+from tripmart.functions.times import HOUR, MINUTE, SECOND, date_of, from_micros, to_micros
+from tripmart.models.marts import ROUTE, trip_seconds
 from tripmart.operators.timeline import daily_peaks, waits_for_next, with_neighbour_count
 
-_PICKUP, _DROPOFF = to_micros("pickup_datetime"), to_micros("dropoff_datetime")
-
 
 def weekly_rhythm(facts: DataFrame) -> DataFrame:
     """Per year and borough, the share of trips and the traffic speed in each hour of the week. Monday is 1."""
-    moving = f"FILTER (WHERE trip_distance > 0 AND {is_finite('trip_distance')})"
-    speed = f"3600 * sum(trip_distance) {moving} / sum({TRIP_SECONDS}) {moving}"
-    share = f"trips / sum(trips) {over(['year', 'pickup_borough'])}"
-    hour_of_week = named(weekday="weekday(pickup_datetime) + 1", hour="hour(pickup_datetime)")
+    borough_year = ("year", "pickup_borough")
+    moving = is_finite("trip_distance") & (F.col("trip_distance") > 0)
+    hours_driven = sum_where(trip_seconds(), moving) / (HOUR / SECOND)
+    share = F.col("trips") / F.sum("trips").over(Window.partitionBy(*borough_year))
     return (
-        facts.groupBy("year", "pickup_borough", *hour_of_week)
-        .agg(*named(trips="count(*)", speed_mph=speed))
-        .select("year", "pickup_borough", "weekday", "hour", "trips", *named(share=share), "speed_mph")
+        facts.withColumns({"weekday": F.weekday("pickup_datetime") + 1, "hour": F.hour("pickup_datetime")})
+        .groupBy(*borough_year, "weekday", "hour")
+        .agg(F.count("*").alias("trips"), (sum_where("trip_distance", moving) / hours_driven).alias("speed_mph"))
+        .select(*borough_year, "weekday", "hour", "trips", share.alias("share"), "speed_mph")
     )
 
 
 def net_flow(facts: DataFrame) -> DataFrame:
     """Per year, zone and hour of day, arrivals less departures, and how they build up since midnight."""
-    moves = """stack(2, pickup_locationid, hour(pickup_datetime), false,
-                        dropoff_locationid, hour(dropoff_datetime), true) AS (locationid, hour, arrives)"""
+    departure = {"locationid": "pickup_locationid", "hour": F.hour("pickup_datetime"), "arrives": F.lit(False)}
+    arrival = {"locationid": "dropoff_locationid", "hour": F.hour("dropoff_datetime"), "arrives": F.lit(True)}
+    since_midnight = Window.partitionBy("year", "locationid").orderBy("hour")
     return (
-        facts.selectExpr("year", moves)
+        facts.select("year", explode_rows(departure, arrival))
         .groupBy("year", "locationid", "hour")
-        .agg(*named(departures="count_if(NOT arrives)", arrivals="count_if(arrives)"))
-        .select("*", *named(net_inflow="arrivals - departures"))
-        .select("*", *named(running_inflow=f"sum(net_inflow) {over(['year', 'locationid'], 'hour')}"))
+        .agg(F.count_if(~F.col("arrives")).alias("departures"), F.count_if("arrives").alias("arrivals"))
+        .withColumn("net_inflow", F.col("arrivals") - F.col("departures"))
+        .withColumn("running_inflow", F.sum("net_inflow").over(since_midnight))
     )
 
 
 def peak_load(facts: DataFrame) -> DataFrame:
     """Per service and day, the most trips under way at once. No smaller fleet could have served the day."""
-    spans = facts.select("service_type", *named(start=_PICKUP, end=_DROPOFF))
+    spans = facts.withColumns({"start": to_micros("pickup_datetime"), "end": to_micros("dropoff_datetime")})
     return daily_peaks(spans, ["service_type"]).select(
         "service_type",
-        *named(trip_date="date_from_unix_date(int(day))", peak_trips="peak", peak_at=from_micros("peak_at")),
+        date_of(from_micros("day")).alias("trip_date"),
+        F.col("peak").alias("peak_trips"),
+        from_micros("peak_at").alias("peak_at"),
     )
 
 
 def waits_after_dropoff(facts: DataFrame) -> DataFrame:
     """Per service, year and zone, how long after a dropoff the service's next trip starts there."""
-    events = facts.selectExpr(
-        "service_type",
-        f"""stack(2, pickup_locationid, {_PICKUP}, true,
-                     dropoff_locationid, {_DROPOFF}, false) AS (locationid, instant, awaited)""",
-    )
+    pickup = {"locationid": "pickup_locationid", "instant": to_micros("pickup_datetime"), "awaited": F.lit(True)}
+    dropoff = {"locationid": "dropoff_locationid", "instant": to_micros("dropoff_datetime"), "awaited": F.lit(False)}
+    events = facts.select("service_type", explode_rows(pickup, dropoff))
     # A fact ends in its file month, so the year of a slice is the year of the trips that end in it.
-    arriving = named(year=f"year({from_micros('slice_start')})", dropoff_locationid="locationid")
+    year = F.year(from_micros("slice"))
     return (
         waits_for_next(events, ["locationid", "service_type"], soon=10 * MINUTE)
         .where("waiting > 0")
-        .groupBy("service_type", *arriving)
+        .groupBy("service_type", year.alias("year"), F.col("locationid").alias("dropoff_locationid"))
         .agg(
-            *named(
-                dropoffs="sum(waiting)",
-                followed="sum(served)",
-                within_10_minutes="sum(served_soon)",
-                avg_wait_seconds=ratio(f"sum(total_wait) / {SECOND}", "sum(served)"),
-            )
+            F.sum("waiting").alias("dropoffs"),
+            F.sum("served").alias("followed"),
+            F.sum("served_soon").alias("within_10_minutes"),
+            F.try_divide(F.sum("total_wait") / SECOND, F.sum("served")).alias("avg_wait_seconds"),
         )
     )
 
@@ -76,16 +74,14 @@ def waits_after_dropoff(facts: DataFrame) -> DataFrame:
 def sharing_potential(facts: DataFrame, max_seconds_apart: int = 300) -> DataFrame:
     """Per month and borough, the trips that had partners: others on the same route at about the same time."""
     group = ("year", "month", "pickup_borough")
-    pickups = facts.select(*group, *ROUTE, *named(instant=_PICKUP))
+    pickups = facts.select(*group, *ROUTE, to_micros("pickup_datetime").alias("instant"))
     return (
         with_neighbour_count(pickups, ROUTE, max_seconds_apart * SECOND)
         .groupBy(*group)
         .agg(
-            *named(
-                trips="count(*)",
-                shareable="count_if(neighbours > 0)",
-                partner_links="sum(neighbours)",
-                max_partners="max(neighbours)",
-            )
+            F.count("*").alias("trips"),
+            F.count_if(F.col("neighbours") > 0).alias("shareable"),
+            F.sum("neighbours").alias("partner_links"),
+            F.max("neighbours").alias("max_partners"),
         )
     )

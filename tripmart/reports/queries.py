@@ -1,11 +1,14 @@
-"""The reports over a delivery folder. Each names the fact columns that it needs, so that no others are read."""
+"""The reports over a delivery folder or, if they need only the marts, a built lake.
+
+A report that names its fact columns lets a delivery be staged from a narrower scan and shuffle.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripmart.models.delivery import Delivery, read_facts
-from tripmart.models.marts import BOROUGH_ROUTE, ROUTE, SERVICE_MONTH, TIMES, monthly_revenue
+from tripmart.models.delivery import Delivery, read_dimension, read_facts, read_facts_for_reuse, read_monthly
+from tripmart.models.marts import BOROUGH_ROUTE, ROUTE, SERVICE_MONTH, TIMES
 from tripmart.models.zones import validity_periods
 from tripmart.reports import fleet, revenue, routes, summaries, trends
 from tripmart.sources.lake import Lake
@@ -41,6 +44,16 @@ def daily_trips_rolling(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.daily_series(read_facts(spark, data_dir, "service_type", "pickup_datetime", "total_amount"))
 
 
+def unusual_demand_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days on which a service had far more or fewer trips than is usual for that weekday and season."""
+    return trends.unusual_days(read_facts(spark, data_dir, "service_type", "pickup_datetime"))
+
+
+def fare_change_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each month's year-on-year change in fares is due to volume, to routes and to prices."""
+    return revenue.fare_bridge(read_facts(spark, data_dir, *SERVICE_MONTH, *BOROUGH_ROUTE, "fare_amount"))
+
+
 def route_intra_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each borough's trips that do not leave it."""
     return routes.local_share(read_facts(spark, data_dir, *BOROUGH_ROUTE))
@@ -68,7 +81,7 @@ def top_routes_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def route_travel_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each zone route usually takes, and how long on a bad day."""
-    return routes.travel_times(read_facts(spark, data_dir, *ROUTE, *TIMES))
+    return routes.travel_times(read_facts_for_reuse(spark, data_dir, *ROUTE, *TIMES))
 
 
 def dashboard_cube(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +92,7 @@ def dashboard_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zone_revenue_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each year's pickup zones by revenue, with the share that the leading ones hold together."""
-    return revenue.zone_concentration(monthly_revenue(read_facts(spark, data_dir)))
+    return revenue.zone_concentration(read_monthly(spark, data_dir))
 
 
 def borough_revenue_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,8 +110,7 @@ def payment_mix_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def service_zone_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each service's part of the pickups in each service area, month by month."""
-    delivery = Delivery(spark, data_dir)
-    return revenue.service_area_split(delivery.facts(), delivery.dimension())
+    return revenue.service_area_split(read_facts(spark, data_dir), read_dimension(spark, data_dir))
 
 
 def demand_by_weekday_hour(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,5 +158,5 @@ def approx_heavy_routes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stratified_trip_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable, weighted hundredth of each service's month."""
-    facts = read_facts(spark, data_dir, "service_type", "id", "year", "month", *BOROUGH_ROUTE, "total_amount")
-    return summaries.stratified_sample(facts)
+    columns = ("service_type", "id", "year", "month", *BOROUGH_ROUTE, "total_amount")
+    return summaries.stratified_sample(read_facts_for_reuse(spark, data_dir, *columns))

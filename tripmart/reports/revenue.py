@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripmart.functions.columns import literal, named
-from tripmart.functions.numbers import is_finite, ratio
-from tripmart.models.marts import PAID_BY_CARD, ROUTE, SERVICE_MONTH
-from tripmart.operators.ranking import over
+from tripmart.functions.numbers import finite_sum, is_finite, or_zero, sum_where
+from tripmart.functions.times import date_of
+from tripmart.models.marts import BOROUGH_ROUTE, ROUTE, SERVICE_MONTH, is_service, paid_by_card
+from tripmart.operators.ranking import one_step_back
+from tripmart.services import GREEN, YELLOW
 
 DASHBOARD_FILTERS = ("year", "service_type", "pickup_borough", "payment_type")
 
@@ -29,34 +30,67 @@ def filter_cube(facts: DataFrame) -> DataFrame:
     The cube multiplies its input by 16, so it is fed with sums per route and not with trips.
     """
     routes = facts.groupBy(*DASHBOARD_FILTERS, *ROUTE).agg(
-        *named(trips="count(*)", paid="sum(total_amount)", miles="sum(trip_distance)", measured="count(trip_distance)")
+        F.count("*").alias("trips"),
+        F.sum("total_amount").alias("total_amount"),
+        F.sum("trip_distance").alias("miles"),
+        F.count("trip_distance").alias("measured_trips"),
     )
     return routes.cube(*DASHBOARD_FILTERS).agg(
-        *named(
-            trips="sum(trips)",
-            routes=f"count(DISTINCT {', '.join(ROUTE)})",
-            total_amount="sum(paid)",
-            avg_distance=ratio("sum(miles)", "sum(measured)"),
-        )
+        F.sum("trips").alias("trips"),
+        F.count_distinct(*ROUTE).alias("routes"),
+        F.sum("total_amount").alias("total_amount"),
+        F.try_divide(F.sum("miles"), F.sum("measured_trips")).alias("avg_distance"),
     )
 
 
 def zone_concentration(monthly: DataFrame) -> DataFrame:
     """From the monthly table, each year's zones by revenue, with their share and the running share."""
-    amount = "revenue_monthly_total_amount"
-    ranked = over(["year"], "revenue DESC, revenue_zone NULLS LAST", "ROWS UNBOUNDED PRECEDING")
-    whole_year = f"sum(revenue) {over(['year'])}"
+    year = Window.partitionBy("year")
+    ranked = year.orderBy(F.desc("revenue"), F.asc_nulls_last("revenue_zone"))
+    year_revenue = F.sum("revenue").over(year)
     return (
         monthly.groupBy("year", "revenue_zone")
-        .agg(*named(revenue=f"sum(if({is_finite(amount)}, {amount}, 0))"))
-        .select(
-            "*",
-            *named(
-                revenue_rank=f"row_number() {ranked}",
-                share=ratio("revenue", whole_year),
-                cumulative_share=ratio(f"sum(revenue) {ranked}", whole_year),
-            ),
+        .agg(finite_sum("revenue_monthly_total_amount").alias("revenue"))
+        .withColumns(
+            {
+                "revenue_rank": F.row_number().over(ranked),
+                "share": F.try_divide("revenue", year_revenue),
+                "cumulative_share": F.try_divide(F.sum("revenue").over(ranked), year_revenue),
+            }
+        )
+    )
+
+
+def fare_bridge(facts: DataFrame) -> DataFrame:
+    """Per service and month, the change in fares since the same month a year before, split by its causes.
+
+    ``volume_effect`` is the change in trips at the old mean fare. ``price_effect`` is what the same
+    borough routes now cost more or less. ``mix_effect``, the rest, comes from trips moving between
+    cheap and dear routes. Only finite fares count, and a month without a counterpart has no row.
+    """
+    trips, fares, prior_trips, prior_fares = map(F.col, ("trips", "fare_amount", "prior_trips", "prior_fare_amount"))
+    same_month = ("service_type", "month")
+    months = (
+        facts.where(is_finite(fares))
+        .groupBy(*SERVICE_MONTH, *BOROUGH_ROUTE)
+        .agg(F.count("*").alias("trips"), F.sum(fares).alias("fare_amount"))
+        .withColumn("prior_mean_fare", one_step_back(fares / trips, [*same_month, *BOROUGH_ROUTE], "year"))
+        .groupBy(*SERVICE_MONTH)
+        .agg(
+            F.sum(trips).alias("trips"),
+            F.sum(fares).alias("fare_amount"),
+            or_zero(F.sum(fares - trips * F.col("prior_mean_fare"))).alias("price_effect"),
         )
+        .withColumns({f"prior_{name}": one_step_back(name, same_month, "year") for name in ("trips", "fare_amount")})
+    )
+    volume_effect = (trips - prior_trips) * prior_fares / prior_trips
+    return months.where(prior_trips.isNotNull()).select(
+        *SERVICE_MONTH,
+        prior_fares,
+        volume_effect.alias("volume_effect"),
+        (fares - prior_fares - volume_effect - F.col("price_effect")).alias("mix_effect"),
+        "price_effect",
+        fares,
     )
 
 
@@ -66,45 +100,44 @@ def by_historical_borough(facts: DataFrame, history: DataFrame) -> DataFrame:
     ``moved_trips`` are those that today's lookup credits to another borough. The facts are summed
     per zone and day first, so the join with the validity periods never meets a hot zone.
     """
-    days = facts.groupBy("year", "month", "pickup_locationid", "pickup_borough", *named(day="date(pickup_datetime)"))
-    valid = F.expr("pickup_locationid = id AND day >= valid_from AND (day < valid_to OR valid_to IS NULL)")
+    day, valid_to = F.col("day"), F.col("valid_to")
+    is_valid = (day >= F.col("valid_from")) & (valid_to.isNull() | (day < valid_to))
     return (
-        days.agg(*named(trips="count(*)", total_amount="sum(total_amount)"))
-        .join(history, valid, "left")
+        facts.groupBy("year", "month", "pickup_locationid", "pickup_borough", date_of("pickup_datetime").alias("day"))
+        .agg(F.count("*").alias("trips"), F.sum("total_amount").alias("total_amount"))
+        .join(history, (F.col("pickup_locationid") == F.col("id")) & is_valid, "left")
         .groupBy("year", "month", "borough")
         .agg(
-            *named(
-                trips="sum(trips)",
-                total_amount="sum(total_amount)",
-                moved_trips="sum(if(borough != pickup_borough, trips, 0))",
-            )
+            F.sum("trips").alias("trips"),
+            F.sum("total_amount").alias("total_amount"),
+            or_zero(sum_where("trips", F.col("borough") != F.col("pickup_borough"))).alias("moved_trips"),
         )
     )
 
 
 def payment_mix(facts: DataFrame) -> DataFrame:
     """Trips by payment method per service and month, and card tips as a fraction of card fares."""
-    rated = f"FILTER (WHERE {PAID_BY_CARD} AND {is_finite('tip_amount')} AND {is_finite('fare_amount')} AND fare_amount > 0)"
+    payment_type = F.col("payment_type")
+    rated = paid_by_card() & is_finite("tip_amount") & is_finite("fare_amount") & (F.col("fare_amount") > 0)
     return facts.groupBy(*SERVICE_MONTH).agg(
-        *named(
-            trips="count(*)",
-            **{name: f"count_if(payment_type = {literal(label)})" for name, label in _PAYMENT_COLUMNS.items()},
-            card_tip_rate=f"sum(tip_amount) {rated} / sum(fare_amount) {rated}",
-        )
+        F.count("*").alias("trips"),
+        *(F.count_if(payment_type == label).alias(name) for name, label in _PAYMENT_COLUMNS.items()),
+        (sum_where("tip_amount", rated) / sum_where("fare_amount", rated)).alias("card_tip_rate"),
     )
 
 
 def service_area_split(facts: DataFrame, dimension: DataFrame) -> DataFrame:
     """Per month and service area of the pickup, the trips of each service and how the green ones were hired."""
-    counts = {
-        "yellow_trips": "count_if(service_type = 'Yellow')",
-        "green_trips": "count_if(service_type = 'Green')",
-        "green_street_hails": "count_if(service_type = 'Green' AND trip_type = 'Street-hail')",
-        "green_dispatches": "count_if(service_type = 'Green' AND trip_type = 'Dispatch')",
-    }
+    areas = dimension.select(F.col("id").alias("pickup_locationid"), "service_zone")
+    is_green, trip_type = is_service(GREEN), F.col("trip_type")
     return (
-        facts.join(dimension.selectExpr("id AS pickup_locationid", "service_zone"), "pickup_locationid")
+        facts.join(areas, "pickup_locationid")
         .groupBy("year", "month", "service_zone")
-        .agg(*named(**counts))
-        .select("*", *named(green_share="green_trips / (yellow_trips + green_trips)"))
+        .agg(
+            F.count_if(is_service(YELLOW)).alias("yellow_trips"),
+            F.count_if(is_green).alias("green_trips"),
+            F.count_if(is_green & (trip_type == "Street-hail")).alias("green_street_hails"),
+            F.count_if(is_green & (trip_type == "Dispatch")).alias("green_dispatches"),
+            (F.count_if(is_green) / F.count("*")).alias("green_share"),
+        )
     )

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from tripmart.functions.columns import named
-from tripmart.functions.numbers import ratio
+from tripmart.functions.numbers import added, avg_where, or_zero
 from tripmart.functions.times import month_number
-from tripmart.models.marts import AT_AIRPORT_RATE, BOROUGH_ROUTE, PAID_BY_CARD, ROUTE, SERVICE_MONTH, TRIP_SECONDS
-from tripmart.operators.ranking import exact_quantiles, one_step_back, over
+from tripmart.models.marts import BOROUGH_ROUTE, ROUTE, SERVICE_MONTH, at_airport_rate, paid_by_card, trip_seconds
+from tripmart.operators.ranking import exact_quantiles, one_step_back
 
 # The parts of a payment, and the amounts that each is made of.
 _PAYMENT_PARTS = {
@@ -27,16 +27,24 @@ _TRAVEL_TIMES = {"median_seconds": Fraction(1, 2), "p90_seconds": Fraction(9, 10
 
 def local_share(facts: DataFrame) -> DataFrame:
     """Per borough, the trips that stay inside it: as a share of its own trips and of the city's."""
-    boroughs = facts.groupBy("pickup_borough").agg(
-        *named(trips="count(*)", intra_trips="count_if(dropoff_borough = pickup_borough)")
+    stays_inside = F.col("dropoff_borough") == F.col("pickup_borough")
+    intra_trips = F.col("intra_trips")
+    return (
+        facts.groupBy("pickup_borough")
+        .agg(F.count("*").alias("trips"), F.count_if(stays_inside).alias("intra_trips"))
+        .withColumn("intra_share", intra_trips / F.col("trips"))
+        .withColumn("share_of_all", intra_trips / F.sum("trips").over(Window.partitionBy()))  # One row per borough.
     )
-    return boroughs.select("*", *named(intra_share="intra_trips / trips", share_of_all="intra_trips / sum(trips) OVER ()"))
 
 
 def fare_ranking(facts: DataFrame) -> DataFrame:
     """Borough routes ranked by mean fare. Means that agree to four decimals share a rank."""
-    routes = facts.groupBy(*BOROUGH_ROUTE).agg(*named(trips="count(*)", avg_fare="avg(fare_amount)"))
-    return routes.select("*", *named(fare_rank="rank() OVER (ORDER BY round(avg_fare, 4) DESC)"))
+    dearest_first = Window.orderBy(F.desc(F.round("avg_fare", 4)))  # One row per pair of boroughs.
+    return (
+        facts.groupBy(*BOROUGH_ROUTE)
+        .agg(F.count("*").alias("trips"), F.avg("fare_amount").alias("avg_fare"))
+        .withColumn("fare_rank", F.rank().over(dearest_first))
+    )
 
 
 def tipping(facts: DataFrame) -> DataFrame:
@@ -45,39 +53,37 @@ def tipping(facts: DataFrame) -> DataFrame:
     Cash tips are not recorded, so ``avg_card_tip`` is the figure to compare routes by.
     """
     return facts.groupBy(*BOROUGH_ROUTE).agg(
-        *named(
-            trips="count(*)",
-            avg_tip="avg(tip_amount)",
-            avg_card_tip=f"avg(tip_amount) FILTER (WHERE {PAID_BY_CARD})",
-            avg_distance="avg(trip_distance)",
-            airport_share=f"count_if({AT_AIRPORT_RATE}) / count(*)",
-        )
+        F.count("*").alias("trips"),
+        F.avg("tip_amount").alias("avg_tip"),
+        avg_where("tip_amount", paid_by_card()).alias("avg_card_tip"),
+        F.avg("trip_distance").alias("avg_distance"),
+        (F.count_if(at_airport_rate()) / F.count("*")).alias("airport_share"),
     )
 
 
 def payment_composition(facts: DataFrame) -> DataFrame:
     """Each part's share of all that was paid per borough route. Totals may hold further charges."""
-    paid = "coalesce(sum(total_amount), 0)"
-    shares = {
-        name: ratio(" + ".join(f"coalesce(sum({amount}), 0)" for amount in amounts), paid)
+    paid = or_zero(F.sum("total_amount"))
+    shares = [
+        F.try_divide(added(or_zero(F.sum(amount)) for amount in amounts), paid).alias(name)
         for name, amounts in _PAYMENT_PARTS.items()
-    }
-    return facts.groupBy(*BOROUGH_ROUTE).agg(*named(trips="count(*)", total_amount=paid, **shares))
+    ]
+    return facts.groupBy(*BOROUGH_ROUTE).agg(F.count("*").alias("trips"), paid.alias("total_amount"), *shares)
 
 
 def busiest_routes(facts: DataFrame, count: int = 10) -> DataFrame:
     """The busiest zone routes per service and month, with the rank that each had a month earlier."""
-    rank = f"row_number() {over(SERVICE_MONTH, ', '.join(['trips DESC', *ROUTE]))}"
+    rank = F.row_number().over(Window.partitionBy(*SERVICE_MONTH).orderBy(F.desc("trips"), *ROUTE))
     return (
         facts.groupBy(*SERVICE_MONTH, *ROUTE)
-        .agg(*named(trips="count(*)"))
-        .select(*SERVICE_MONTH, *named(route_rank=rank), *ROUTE, "trips")
-        .select("*", *named(previous_rank=one_step_back("route_rank", [*ROUTE, "service_type"], month_number())))
-        .where(f"route_rank <= {count}")
+        .agg(F.count("*").alias("trips"))
+        .select(*SERVICE_MONTH, rank.alias("route_rank"), *ROUTE, "trips")
+        .withColumn("previous_rank", one_step_back("route_rank", [*ROUTE, "service_type"], month_number()))
+        .where(F.col("route_rank") <= count)
     )
 
 
 def travel_times(facts: DataFrame) -> DataFrame:
     """The exact median, 90th and 99th percentile of the duration of each zone route."""
-    durations = facts.select(*ROUTE, *named(seconds=TRIP_SECONDS))
+    durations = facts.withColumn("seconds", trip_seconds())
     return exact_quantiles(durations, ROUTE, "seconds", _TRAVEL_TIMES).withColumnRenamed("group_size", "trips")

@@ -8,10 +8,9 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.functions.columns import literal, named
 from tripmart.functions.numbers import is_finite
 from tripmart.models.marts import SERVICE_MONTH
-from tripmart.operators.combine import union_all
+from tripmart.operators.combine import union_tagged
 from tripmart.operators.ranking import lowest_digests
 from tripmart.services import Service
 
@@ -24,13 +23,16 @@ _FARE_QUANTILES = {"p50_fare": 0.5, "p90_fare": 0.9, "p99_fare": 0.99}
 
 def trip_sketches(raw: Mapping[Service, DataFrame]) -> DataFrame:
     """Per service and file month, a HyperLogLog ``sketch`` of the trip keys among its raw ``records``."""
-    keys = union_all(
-        records.where(f"vendorid IS NOT NULL AND {service.pickup} IS NOT NULL").select(
-            *named(service_type=literal(service.name), trip=f"xxhash64(vendorid, {service.pickup})"), "year", "month"
-        )
-        for service, records in raw.items()
+
+    def trip_keys(service: Service) -> DataFrame:
+        keyed = raw[service].where(F.isnotnull("vendorid") & F.isnotnull(service.pickup))
+        return keyed.select("year", "month", F.xxhash64("vendorid", service.pickup).alias("trip"))
+
+    return (
+        union_tagged("service_type", {service.name: trip_keys(service) for service in raw})
+        .groupBy(*SERVICE_MONTH)
+        .agg(F.count("*").alias("records"), F.hll_sketch_agg("trip", _SKETCH_BITS).alias("sketch"))
     )
-    return keys.groupBy(*SERVICE_MONTH).agg(*named(records="count(*)", sketch=f"hll_sketch_agg(trip, {_SKETCH_BITS})"))
 
 
 def distinct_trip_estimates(sketches: DataFrame) -> DataFrame:
@@ -40,19 +42,17 @@ def distinct_trip_estimates(sketches: DataFrame) -> DataFrame:
     """
     levels = [SERVICE_MONTH[:depth] for depth in (3, 2, 1)]
     return sketches.groupingSets(levels, *SERVICE_MONTH).agg(
-        *named(records="sum(records)", approx_trips="hll_sketch_estimate(hll_union_agg(sketch))")
+        F.sum("records").alias("records"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("approx_trips")
     )
 
 
 def fare_quantile_estimates(facts: DataFrame) -> DataFrame:
     """Median and high fares per service, month and borough, from summaries that merge before the shuffle."""
-    group = (*SERVICE_MONTH, "pickup_borough")
-    quantiles = ", ".join(map(str, _FARE_QUANTILES.values()))
+    fares = F.percentile_approx("fare_amount", list(_FARE_QUANTILES.values()), _QUANTILE_ACCURACY)
     return (
         facts.where(is_finite("fare_amount"))
-        .groupBy(*group)
-        .agg(*named(trips="count(*)", fares=f"percentile_approx(fare_amount, array({quantiles}), {_QUANTILE_ACCURACY})"))
-        .selectExpr(*group, "trips", *(f"fares[{index}] AS {name}" for index, name in enumerate(_FARE_QUANTILES)))
+        .groupBy(*SERVICE_MONTH, "pickup_borough")
+        .agg(F.count("*").alias("trips"), *(fares[index].alias(name) for index, name in enumerate(_FARE_QUANTILES)))
     )
 
 
@@ -62,15 +62,13 @@ def heavy_routes(raw: Mapping[Service, DataFrame], min_share: float = 0.0015) ->
     The counts are in fact exact. Each task reduces its records to one row per route, which is no
     larger than a frequency sketch of the same precision would be, and faster to build.
     """
-    route = ("service_type", "pulocationid", "dolocationid")
-    located = union_all(
-        records.select(*named(service_type=literal(service.name)), *route[1:]) for service, records in raw.items()
-    )
-    counts = located.dropna().groupBy(*route).agg(*named(approx_records="count(*)"))
-    totals = counts.groupBy("service_type").agg(*named(all_records="sum(approx_records)"))
+    route = ("pulocationid", "dolocationid")
+    located = union_tagged("service_type", {service.name: records.select(*route) for service, records in raw.items()})
+    counts = located.dropna().groupBy("service_type", *route).agg(F.count("*").alias("approx_records"))
+    totals = counts.groupBy("service_type").agg(F.sum("approx_records").alias("all_records"))
     return (
         counts.join(F.broadcast(totals), "service_type")  # One row per service.
-        .where(f"approx_records >= {min_share} * all_records")
+        .where(F.col("approx_records") >= min_share * F.col("all_records"))
         .drop("all_records")
     )
 
@@ -82,4 +80,4 @@ def stratified_sample(facts: DataFrame, share: Fraction = Fraction(1, 100)) -> D
     every run.
     """
     sample = lowest_digests(facts, SERVICE_MONTH, "id", share)
-    return sample.select(*facts.columns, *named(weight="group_size / taken"))
+    return sample.select(*facts.columns, (F.col("group_size") / F.col("taken")).alias("weight"))

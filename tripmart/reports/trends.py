@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from tripmart.functions.columns import named
-from tripmart.functions.numbers import ratio, relative_change
-from tripmart.operators.ranking import one_step_back, over
+from tripmart.functions.numbers import or_zero, relative_change, sum_where
+from tripmart.functions.times import date_of, first_day_of_month
+from tripmart.models.marts import is_service
+from tripmart.operators.ranking import one_step_back
+from tripmart.services import GREEN, YELLOW
 
 # The last full year before the slump, and the year in which the recovery is measured.
 BASELINE_YEAR, RECOVERY_YEAR = 2019, 2021
@@ -15,36 +18,23 @@ BASELINE_YEAR, RECOVERY_YEAR = 2019, 2021
 def monthly_totals(facts: DataFrame) -> DataFrame:
     """Trips, fares and takings per month, with each service's trips beside the total."""
     return facts.groupBy("year", "month").agg(
-        *named(
-            trips="count(*)",
-            yellow_trips="count_if(service_type = 'Yellow')",
-            green_trips="count_if(service_type = 'Green')",
-            fare_amount="sum(fare_amount)",
-            total_amount="sum(total_amount)",
-            avg_fare="avg(fare_amount)",
-        )
+        F.count("*").alias("trips"),
+        F.count_if(is_service(YELLOW)).alias("yellow_trips"),
+        F.count_if(is_service(GREEN)).alias("green_trips"),
+        F.sum("fare_amount").alias("fare_amount"),
+        F.sum("total_amount").alias("total_amount"),
+        F.avg("fare_amount").alias("avg_fare"),
     )
 
 
 def year_on_year(facts: DataFrame, *keys: str) -> DataFrame:
     """Trips and fares per ``keys`` and month, against the same month exactly one year earlier."""
-    return (
-        _trips_and_fares(facts, *keys)
-        .select(
-            "*",
-            *named(
-                prior_trips=one_step_back("trips", [*keys, "month"], "year"),
-                prior_fare_amount=one_step_back("fare_amount", [*keys, "month"], "year"),
-            ),
-        )
-        .select(
-            "*",
-            *named(
-                trips_change=relative_change("trips", "prior_trips"),
-                fare_change=relative_change("fare_amount", "prior_fare_amount"),
-            ),
-        )
-    )
+    prior = {f"prior_{name}": one_step_back(name, [*keys, "month"], "year") for name in ("trips", "fare_amount")}
+    changes = {
+        "trips_change": relative_change("trips", "prior_trips"),
+        "fare_change": relative_change("fare_amount", "prior_fare_amount"),
+    }
+    return _trips_and_fares(facts, *keys).withColumns(prior).withColumns(changes)
 
 
 def trough(facts: DataFrame) -> DataFrame:
@@ -57,18 +47,16 @@ def recovery(facts: DataFrame, baseline_year: int = BASELINE_YEAR) -> DataFrame:
     baseline = {f"baseline_{name}": _in_year(name, baseline_year, "month") for name in ("trips", "fare_amount")}
     return (
         _trips_and_fares(facts)
-        .select("*", *named(**baseline))
-        .where(f"year > {baseline_year}")
+        .withColumns(baseline)
+        .where(F.col("year") > baseline_year)
         .select(
             "year",
             "month",
             "trips",
             "baseline_trips",
-            *named(
-                trips_ratio=ratio("trips", "baseline_trips"),
-                fare_ratio=ratio("fare_amount", "baseline_fare_amount"),
-                recovered="trips >= baseline_trips",
-            ),
+            F.try_divide("trips", "baseline_trips").alias("trips_ratio"),
+            F.try_divide("fare_amount", "baseline_fare_amount").alias("fare_ratio"),
+            (F.col("trips") >= F.col("baseline_trips")).alias("recovered"),
         )
     )
 
@@ -79,54 +67,81 @@ def recovery_by_zone(facts: DataFrame, baseline_year: int = BASELINE_YEAR, year:
     ``half_recovered_on`` is the first month after the city's trough in which the zone was back to
     half of what it had in that month of the baseline year.
     """
-    zone_months = facts.groupBy("pickup_locationid", "year", "month").agg(*named(trips="count(*)"))
-    city_months = zone_months.groupBy("year", "month").agg(*named(trips="sum(trips)"))
-    first_day = "make_date(year, month, 1)"
-    before, after = f"trips_{baseline_year}", f"trips_{year}"
+    zone_months = facts.groupBy("pickup_locationid", "year", "month").agg(F.count("*").alias("trips"))
+    city_months = zone_months.groupBy("year", "month").agg(F.sum("trips").alias("trips"))
+    first_day = first_day_of_month()
+    half_recovered = (first_day > F.col("trough")) & (2 * F.col("trips") >= F.col("baseline"))
+
+    before, after = or_zero(_sum_in_year("trips", baseline_year)), or_zero(_sum_in_year("trips", year))
     return (
-        zone_months.select("*", *named(baseline=_in_year("trips", baseline_year, "pickup_locationid", "month")))
-        .withColumn("trough", _quietest(city_months).selectExpr(first_day).scalar())
+        zone_months.withColumn("baseline", _in_year("trips", baseline_year, "pickup_locationid", "month"))
+        .withColumn("trough", _quietest(city_months).select(first_day).scalar())
         .groupBy("pickup_locationid")
         .agg(
-            *named(
-                **{before: f"sum(if(year = {baseline_year}, trips, 0))", after: f"sum(if(year = {year}, trips, 0))"},
-                half_recovered_on=f"min(if({first_day} > trough AND 2 * trips >= baseline, {first_day}, NULL))",
-            )
+            before.alias(f"trips_{baseline_year}"),
+            after.alias(f"trips_{year}"),
+            F.try_divide(after, before).alias("recovery_ratio"),
+            F.min(F.when(half_recovered, first_day)).alias("half_recovered_on"),
         )
-        .where(f"{before} > 0")
-        .select("pickup_locationid", before, after, *named(recovery_ratio=ratio(after, before)), "half_recovered_on")
+        .where(F.col(f"trips_{baseline_year}") > 0)
     )
 
 
 def daily_series(facts: DataFrame) -> DataFrame:
     """Each service's trips and takings on every day of its range, with a weekly mean and a monthly running sum."""
-    by_day = over(["service_type"], "day")
-    busy_days = facts.groupBy("service_type", *named(day="date(pickup_datetime)")).agg(
-        *named(trips="count(*)", total_amount="coalesce(sum(total_amount), 0)")
+    last_week = Window.partitionBy("service_type").orderBy("pickup_date").rowsBetween(-6, Window.currentRow)
+    this_month = Window.partitionBy("service_type", F.trunc("pickup_date", "month")).orderBy("pickup_date")
+    return _every_day(facts, total_amount=F.sum("total_amount")).withColumns(
+        {"avg_trips_7d": F.avg("trips").over(last_week), "month_to_date_amount": F.sum("total_amount").over(this_month)}
     )
-    all_days = (
-        busy_days.select("*", *named(quiet_until=f"coalesce(date_sub(lead(day) {by_day}, 1), day)"))
-        .select("*", *named(pickup_date="explode(sequence(day, quiet_until))"))
-        .select(
-            "service_type",
-            "pickup_date",
-            *named(trips="if(pickup_date = day, trips, 0)", total_amount="if(pickup_date = day, total_amount, 0)"),
-        )
+
+
+def unusual_days(facts: DataFrame, weeks_around: int = 3, min_change: float = 0.25, min_score: float = 4) -> DataFrame:
+    """The days on which a service had far more or fewer trips than on the same weekday in the weeks around.
+
+    Holidays, storms and lost files show up here. ``usual_trips`` is a median, which follows a lasting
+    slump and ignores a single odd day. A day is listed if its ``trips_change`` is large, and if its
+    ``score``, in standard deviations of a Poisson count, shows that this is not chance.
+    """
+    same_weekday = Window.partitionBy("service_type", F.weekday("pickup_date")).orderBy("pickup_date")
+    trips, usual = F.col("trips"), F.col("usual_trips")
+    score = (trips - usual) / F.sqrt(F.greatest(usual, F.lit(1)))
+    return (
+        _every_day(facts)
+        .withColumn("usual_trips", F.percentile(trips, 0.5).over(same_weekday.rowsBetween(-weeks_around, weeks_around)))
+        .where((F.abs(trips - usual) >= min_change * usual) & (F.abs(score) >= min_score))
+        .withColumns({"trips_change": relative_change(trips, usual), "score": score})
     )
-    last_week = over(["service_type"], "pickup_date", "ROWS 6 PRECEDING")
-    this_month = over(["service_type", "trunc(pickup_date, 'month')"], "pickup_date")
-    return all_days.select(
-        "*", *named(avg_trips_7d=f"avg(trips) {last_week}", month_to_date_amount=f"sum(total_amount) {this_month}")
+
+
+def _every_day(facts: DataFrame, **sums: Column) -> DataFrame:
+    """Per service and ``pickup_date`` from its first to its last, ``trips`` and other sums; 0 on quiet days."""
+    sums = {"trips": F.count("*"), **sums}
+    next_busy_day = F.lead("busy_day").over(Window.partitionBy("service_type").orderBy("busy_day"))
+    is_busy = F.col("pickup_date") == F.col("busy_day")
+    return (
+        facts.groupBy("service_type", date_of("pickup_datetime").alias("busy_day"))
+        .agg(*(total.alias(name) for name, total in sums.items()))
+        .withColumn("quiet_until", F.coalesce(F.date_sub(next_busy_day, 1), "busy_day"))
+        .withColumn("pickup_date", F.explode(F.sequence("busy_day", "quiet_until")))
+        .select("service_type", "pickup_date", *(or_zero(F.when(is_busy, F.col(name))).alias(name) for name in sums))
     )
 
 
 def _trips_and_fares(facts: DataFrame, *keys: str) -> DataFrame:
-    return facts.groupBy(*keys, "year", "month").agg(*named(trips="count(*)", fare_amount="sum(fare_amount)"))
+    return facts.groupBy(*keys, "year", "month").agg(
+        F.count("*").alias("trips"), F.sum("fare_amount").alias("fare_amount")
+    )
 
 
 def _quietest(months: DataFrame) -> DataFrame:
     return months.orderBy("trips", "year", "month").limit(1)
 
 
-def _in_year(value: str, year: int, *keys: str) -> str:
-    return f"max(if(year = {year}, {value}, NULL)) {over(keys)}"
+def _sum_in_year(value: str, year: int) -> Column:
+    return sum_where(value, F.col("year") == year)
+
+
+def _in_year(value: str, year: int, *keys: str) -> Column:
+    """``value`` in that row of the same ``keys`` which belongs to ``year``."""
+    return _sum_in_year(value, year).over(Window.partitionBy(*keys))

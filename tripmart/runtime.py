@@ -3,16 +3,13 @@
 from __future__ import annotations
 
 import tempfile
-import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-Item = TypeVar("Item")
-Result = TypeVar("Result")
+from tripmart import files
 
 _MAX_CONCURRENT_JOBS = 8
 
@@ -20,6 +17,9 @@ _SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python line of every Column operation makes plans some twenty times slower to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -45,20 +45,15 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
-def unique_name() -> str:
-    """A name that is valid for both a folder and a database, and that no other run uses."""
-    return f"tripmart_{uuid.uuid4().hex}"
-
-
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder and read them from there.
+    """Compute ``rows`` once into the shared folder, and read them from there until the application ends.
 
-    The result survives the loss of executors, and Spark knows its real size when it decides
-    whether to broadcast it.
+    The result survives the loss of executors. Spark also learns its real size, so a join broadcasts
+    it if it is under ``spark.sql.autoBroadcastJoinThreshold`` and shuffles otherwise.
     """
     spark = rows.sparkSession
-    path = f"{shared_folder(spark)}/{unique_name()}"
-    rows.write.parquet(path)
+    path = files.session_folder(spark, shared_folder(spark))
+    rows.write.mode("append").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -68,7 +63,9 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def concurrently(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+def concurrently[Item, Result](
+    spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
+) -> list[Result]:
     """Submit ``job`` for all items at once, so that small jobs do not leave the cluster idle."""
     with ThreadPoolExecutor(_MAX_CONCURRENT_JOBS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]

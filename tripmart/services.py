@@ -39,7 +39,7 @@ class Service:
     pickup: str
     dropoff: str
     fields: tuple[Field, ...] = field(repr=False)
-    implied: Mapping[str, str] = field(repr=False, compare=False)
+    implied: Mapping[str, str | float] = field(repr=False, compare=False)
 
     @property
     def slug(self) -> str:
@@ -82,7 +82,7 @@ YELLOW = Service(
         Field("congestion_surcharge", "double", "float"),
         Field("airport_fee", "double", "float"),
     ),
-    implied={"trip_type": "'Street-hail'", "ehail_fee": "0F"},
+    implied={"trip_type": "Street-hail", "ehail_fee": 0.0},
 )
 
 GREEN = Service(
@@ -111,7 +111,7 @@ GREEN = Service(
         Field("trip_type", "double", "int"),
         Field("congestion_surcharge", "double", "float"),
     ),
-    implied={"airport_fee": "0F"},
+    implied={"airport_fee": 0.0},
 )
 
 SERVICES = (YELLOW, GREEN)

@@ -2,23 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
-from tripmart.functions.columns import named
 from tripmart.sources.monthly import MONTH_COLUMNS, Month, MonthlyStore
 
-_FINGERPRINT = "hex(bit_xor(xxhash64(_metadata.file_name, length, modificationTime)))"
-
 
 def folder_fingerprint(spark: SparkSession, path: str) -> str:
     """The fingerprint of a file or folder."""
-    return spark.read.format("binaryFile").load(path).selectExpr(_FINGERPRINT).first()[0]
+    return spark.read.format("binaryFile").load(path).agg(_fingerprint()).first().fingerprint
 
 
 def month_fingerprints(store: MonthlyStore) -> dict[Month, str]:
     """The fingerprint of each month that has files."""
     if not store.months():
         return {}
-    listing = store.spark.read.format("binaryFile").load(store.path)
-    months = listing.groupBy(*MONTH_COLUMNS).agg(*named(fingerprint=_FINGERPRINT))
+    months = store.spark.read.format("binaryFile").load(store.path).groupBy(*MONTH_COLUMNS).agg(_fingerprint())
     return {Month(row.year, row.month): row.fingerprint for row in months.collect()}
+
+
+def _fingerprint() -> Column:
+    return F.hex(F.bit_xor(F.xxhash64("_metadata.file_name", "length", "modificationTime"))).alias("fingerprint")

@@ -6,7 +6,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
-from tripmart.runtime import shared_folder, unique_name
+from tripmart.files import unique_name
+from tripmart.runtime import shared_folder
 from tripmart.services import Service
 from tripmart.sources.monthly import MonthlyStore
 from tripmart.sources.warehouse import Warehouse

@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tripmart import files
 from tripmart.functions.columns import quoted
 from tripmart.runtime import concurrently
-from tripmart.sources import files
 from tripmart.sources.partitions import overwrite_partitions, partition_folder
 
 MONTH_COLUMNS = ("year", "month")
@@ -59,8 +59,9 @@ def with_file_month(records: DataFrame, file_date: date | None = None) -> DataFr
 
     They come from ``file_date`` if it is given, else from the records' column of that name.
     """
-    day = f"DATE '{file_date.isoformat()}'" if file_date else "file_date"
-    return records.withColumns({part: F.expr(f"{part}({day})") for part in MONTH_COLUMNS})
+    if file_date:
+        return records.withColumns({"year": F.lit(file_date.year), "month": F.lit(file_date.month)})
+    return records.withColumns({"year": F.year("file_date"), "month": F.month("file_date")})
 
 
 @dataclass(frozen=True)
@@ -87,7 +88,7 @@ class MonthlyStore:
         schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         if not files.exists(self.spark, self.path):
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(self.path).selectExpr(*map(quoted, schema.names))
+        return self.spark.read.schema(schema).parquet(self.path).select(*map(quoted, schema.names))
 
     def schemas(self, months: Sequence[Month] | None = None) -> dict[Month, StructType]:
         """The schema in which each month is stored. Only one footer per month is read."""
@@ -124,7 +125,7 @@ class MonthlyStore:
 
     def row_counts(self) -> DataFrame:
         """``year``, ``month`` and ``row_count`` of the months that hold rows, from footers alone."""
-        return self.read("year int, month int").groupBy(*MONTH_COLUMNS).agg(F.expr("count(*) AS row_count"))
+        return self.read("year int, month int").groupBy(*MONTH_COLUMNS).agg(F.count("*").alias("row_count"))
 
     def _folders(self) -> dict[Month, str]:
         found = files.find(self.spark, self.path, "year=*/month=*")

@@ -6,7 +6,7 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 
-from tripmart.sources import files
+from tripmart import files
 
 Partition = tuple[int | str, ...]
 

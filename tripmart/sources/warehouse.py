@@ -10,10 +10,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tripmart.functions.columns import is_any_of, literal, quoted
+from tripmart import files
+from tripmart.functions.columns import is_any_of, quoted
 from tripmart.operators.combine import upsert
-from tripmart.runtime import unique_name
-from tripmart.sources import files
 from tripmart.sources.partitions import Partition, overwrite_partitions, partitions_of
 
 
@@ -36,7 +35,7 @@ class TableState:
 class Warehouse:
     """The tables under ``root``, registered in the catalog under ``database``. One writer per table.
 
-    Spark's overwrite of a table drops the old rows before it computes the new ones. Here each
+    ``saveAsTable`` in overwrite mode drops the old rows before it computes the new ones. Here each
     version goes to a folder of its own, and the name moves to it once it is complete. The state
     is kept beside the data, so a session without a lasting metastore finds the tables again.
     """
@@ -69,7 +68,7 @@ class Warehouse:
         built_from: Mapping[str, str] | None = None,
     ) -> DataFrame:
         """Create or replace a table and return its stored rows. Earlier versions stay on disk."""
-        path = f"{self.root}/{name}/{unique_name()}"
+        path = f"{self.root}/{name}/{files.unique_name()}"
         state = TableState(path, rows.schema.toNullable().toDDL(), partition_by, built_from)
         _in_even_files(rows, partition_by).write.partitionBy(*partition_by).parquet(path)
         self.register(name, path, state.schema, partition_by)
@@ -120,19 +119,21 @@ class Warehouse:
             self.replace_partitions(name, self._scan(f"{folder}/merged", state.schema), partition_by)
 
     def register(self, name: str, path: str, schema: str, partition_by: Sequence[str] = ()) -> None:
-        """Point a catalog name at a Parquet folder. No data is copied or removed."""
+        """Point a catalog name at a Parquet folder. No data is copied or removed.
+
+        A name in use passes to the new folder only after all of its partitions have been found.
+        """
         table = self.qualified(name)
-        # The catalog would take a relative path to start at its own folder.
-        root, location = (literal(files.absolute(self.spark, folder)) for folder in (self.root, path))
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(self.database)} LOCATION {root}")
-        if self.spark.catalog.tableExists(table):
-            if self.spark.catalog.getTable(table).tableType != "EXTERNAL":
-                raise ValueError(f"{table} is not an external table, so replacing it could destroy data.")
-            self.spark.sql(f"DROP TABLE {table}")
-        partitioning = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
-        self.spark.sql(f"CREATE TABLE {table} ({schema}) USING parquet {partitioning} LOCATION {location}")
-        if partition_by:
-            self.spark.catalog.recoverPartitions(table)
+        self._create_at(f"CREATE DATABASE IF NOT EXISTS {quoted(self.database)}", self.root)
+        if not self.spark.catalog.tableExists(table):
+            self._create_external(table, path, schema, partition_by)
+            return
+        if self.spark.catalog.getTable(table).tableType != "EXTERNAL":
+            raise ValueError(f"{table} is not an external table, so replacing it could destroy data.")
+        successor = self.qualified(files.unique_name())
+        self._create_external(successor, path, schema, partition_by)
+        self.spark.sql(f"DROP TABLE {table}")
+        self.spark.sql(f"ALTER TABLE {successor} RENAME TO {table}")
 
     def refresh(self, name: str) -> None:
         """Make sure that the catalog knows a stored table and all of its partitions."""
@@ -150,6 +151,16 @@ class Warehouse:
         """A table's name in SQL."""
         return f"{quoted(self.database)}.{quoted(name)}"
 
+    def _create_external(self, table: str, path: str, schema: str, partition_by: Sequence[str]) -> None:
+        partitioning = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
+        self._create_at(f"CREATE TABLE {table} ({schema}) USING parquet {partitioning}", path)
+        if partition_by:
+            self.spark.catalog.recoverPartitions(table)
+
+    def _create_at(self, statement: str, folder: str) -> None:
+        # The catalog would take a relative path to start at its own folder.
+        self.spark.sql(f"{statement} LOCATION :folder", {"folder": files.absolute(self.spark, folder)})
+
     def _existing(self, name: str) -> TableState:
         state = self.state(name)
         if state is None:
@@ -158,7 +169,7 @@ class Warehouse:
 
     def _scan(self, path: str, schema: str) -> DataFrame:
         columns = StructType.fromDDL(schema).names
-        return self.spark.read.schema(schema).parquet(path).selectExpr(*map(quoted, columns))
+        return self.spark.read.schema(schema).parquet(path).select(*map(quoted, columns))
 
     def _record(self, name: str, state: TableState) -> None:
         records = self._records(name)

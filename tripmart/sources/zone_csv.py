@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-
-from tripmart.functions.columns import literal
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 ZONE_ATTRIBUTES = ("borough", "zone", "service_zone")
 ZONE_SCHEMA = "id int, borough string, zone string, service_zone string"
@@ -13,7 +12,7 @@ ZONE_SCHEMA = "id int, borough string, zone string, service_zone string"
 _DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 _FIELD_AND_COMMA = r'((?:"[^"]*+"|[^,"]++|")*+),'
-_QUOTED = r'(?s)\A".*"\z'
+_QUOTED = r'(?s)\A"(.*)"\z'
 _WHOLE_NUMBER = r"\A[+-]?[0-9]+\z"
 
 
@@ -40,15 +39,21 @@ def parse_zone_lines(lines: DataFrame) -> DataFrame:
     fields and unreadable ids are null, and surplus fields are ignored.
     """
     # from_csv would fail the job on a line with more fields than its parser has room for.
-    split = f"regexp_extract_all(line_text || ',', {literal(_FIELD_AND_COMMA)})"
-    unquoted = f"""if(field RLIKE {literal(_QUOTED)}, replace(substr(field, 2, length(field) - 2), '""', '"'), field)"""
+    fields = F.regexp_extract_all(F.concat("line_text", F.lit(",")), F.lit(_FIELD_AND_COMMA))
+    identifier = F.get("fields", 0)
     return (
-        lines.where("line_no != 1 AND trim(line_text) != ''")
-        .selectExpr("*", f"transform({split}, field -> nullif({unquoted}, '')) AS fields")
-        .selectExpr(
+        lines.where((F.col("line_no") != 1) & (F.trim("line_text") != ""))
+        .withColumn("fields", F.transform(fields, _field_value))
+        .select(
             "edition_date",
             "line_no",
-            f"if(fields[0] RLIKE {literal(_WHOLE_NUMBER)}, try_cast(fields[0] AS INT), NULL) AS id",
-            *(f"get(fields, {position}) AS {name}" for position, name in enumerate(ZONE_ATTRIBUTES, start=1)),
+            F.when(identifier.rlike(_WHOLE_NUMBER), identifier.try_cast("int")).alias("id"),
+            *(F.get("fields", position).alias(name) for position, name in enumerate(ZONE_ATTRIBUTES, start=1)),
         )
     )
+
+
+def _field_value(field: Column) -> Column:
+    """A field without its enclosing quotes, or null if it is empty."""
+    unquoted = F.replace(F.regexp_extract(field, _QUOTED, 1), F.lit('""'), F.lit('"'))
+    return F.nullif(F.when(field.rlike(_QUOTED), unquoted).otherwise(field), F.lit(""))

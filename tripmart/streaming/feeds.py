@@ -7,6 +7,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tripmart import files
 from tripmart.services import Service
 from tripmart.sources.monthly import with_file_month
 from tripmart.sources.warehouse import Warehouse
@@ -15,16 +16,19 @@ Feeds = Mapping[Service, DataFrame]
 
 # A backlog is worked off in batches of about this size, so that a failure costs little.
 _BYTES_PER_BATCH = 256 * 2**30
+# By default Spark skips a file whose modification time is a week older than the newest one.
+_MAX_FILE_AGE = "36500d"
 
 
 def watch(spark: SparkSession, service: Service, path: str, files_per_batch: int | None = None) -> DataFrame:
     """A stream of the raw records in a folder or file, with the ``year`` and ``month`` of their ``file_date``."""
     limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": _BYTES_PER_BATCH}
-    # By default Spark skips a file whose modification time is a week older than the newest one.
-    reader = spark.readStream.schema(service.raw_schema).options(maxFileAge="36500d", **limit)
-    # The file source refuses the plain path of a single file, but takes a pattern that matches it.
-    parent, _, name = path.rstrip("/").rpartition("/")
-    return with_file_month(reader.parquet(f"{parent}/{{{name}}}"))
+    if files.is_file(spark, path):
+        # The file source refuses the plain path of a single file, but takes a pattern that matches it.
+        parent, _, name = files.absolute(spark, path).rpartition("/")
+        path = f"{parent}/{{{name}}}"
+    reader = spark.readStream.schema(service.raw_schema).options(maxFileAge=_MAX_FILE_AGE, **limit)
+    return with_file_month(reader.parquet(path))
 
 
 def writer(rows: DataFrame, checkpoint: str, every: str | None) -> DataStreamWriter:
@@ -52,4 +56,8 @@ def start_aggregate(
 
     Spark emits the new totals of the changed groups, not increments, so merging them twice is harmless.
     """
-    return start_batches(totals, warehouse, table, lambda rows, _: warehouse.merge(table, rows, key, partition_by), every)
+
+    def store(changed: DataFrame, batch: int) -> None:
+        warehouse.merge(table, changed, key, partition_by)
+
+    return start_batches(totals, warehouse, table, store, every)

@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tripmart.functions.columns import literal, named
 from tripmart.functions.times import MINUTE, from_micros, in_file_month, month_key, to_micros
 from tripmart.models.marts import SERVICE_MONTH
-from tripmart.operators.combine import union_all
+from tripmart.operators.combine import union_tagged
 from tripmart.operators.timeline import slot_of, with_session_start
+from tripmart.services import Service
 from tripmart.sources.warehouse import Warehouse
 from tripmart.streaming.feeds import Feeds, start_aggregate
 
@@ -30,12 +30,11 @@ def start_borough_demand(
     """Keep pickups and takings per borough in one-hour windows that start every half hour."""
     windows = (
         _raw_records(feeds)
-        .join(dimension, F.expr("pulocationid = id"))
+        .join(dimension, F.col("pulocationid") == F.col("id"))
         .groupBy("borough", F.window("pickup", "1 hour", "30 minutes"))
-        .agg(*named(pickups="count(*)", total_amount="sum(total_amount)"))
-        .selectExpr(
-            "borough", "window.start AS window_start", "pickups", "total_amount", f"{month_key('window.start')} AS month"
-        )
+        .agg(F.count("*").alias("pickups"), F.sum("total_amount").alias("total_amount"))
+        .select("borough", F.col("window.start").alias("window_start"), "pickups", "total_amount")
+        .withColumn("month", month_key("window_start"))
     )
     return start_aggregate(windows, warehouse, BOROUGH_DEMAND, ["borough", "window_start"], ["month"], every)
 
@@ -53,24 +52,26 @@ def start_pickup_slots(feeds: Feeds, warehouse: Warehouse, every: str | None = N
     """
     slots = (
         _raw_records(feeds)
-        .select("pulocationid", *named(instant=to_micros("pickup")))
+        .select("pulocationid", to_micros("pickup").alias("instant"))
         .dropna()
-        .groupBy("pulocationid", *named(slot=slot_of("instant", _BUSY_GAP)))
-        .agg(*named(first_instant="min(instant)", last_instant="max(instant)", pickups="count(*)"))
-        .select("*", *named(month=month_key(from_micros("first_instant"))))
+        .groupBy("pulocationid", slot_of("instant", _BUSY_GAP).alias("slot"))
+        .agg(
+            F.min("instant").alias("first_instant"),
+            F.max("instant").alias("last_instant"),
+            F.count("*").alias("pickups"),
+        )
+        .withColumn("month", month_key(from_micros("slot")))
     )
     return start_aggregate(slots, warehouse, PICKUP_SLOTS, ["pulocationid", "slot"], ["month"], every)
 
 
 def busy_periods(warehouse: Warehouse) -> DataFrame:
     """Each zone's runs of two or more pickups with no pause above 30 minutes, as of the last batch."""
-    bounds = {"first_pickup": from_micros("session_start"), "last_pickup": from_micros("max(last_instant)")}
     return (
         with_session_start(warehouse.read(PICKUP_SLOTS), ["pulocationid"], _BUSY_GAP)
-        .groupBy("pulocationid", "session_start")
-        .agg(*named(**bounds, pickups="sum(pickups)"))
+        .groupBy("pulocationid", from_micros("session_start").alias("first_pickup"))
+        .agg(from_micros(F.max("last_instant")).alias("last_pickup"), F.sum("pickups").alias("pickups"))
         .where("pickups >= 2")
-        .drop("session_start")
     )
 
 
@@ -80,24 +81,23 @@ def start_quality_counters(
     """Keep, in ``quality_counters``, how many records of each vendor and file month break each rule of the facts."""
     records = _raw_records(feeds)
     for location in ("pulocationid", "dolocationid"):
-        known = dimension.selectExpr(f"id AS known_{location}")
-        records = records.join(known, F.expr(f"{location} = known_{location}"), "left")
+        known = dimension.select("id").toDF(f"known_{location}")
+        records = records.join(known, F.col(location) == F.col(f"known_{location}"), "left")
 
     key = [*SERVICE_MONTH, "vendorid"]
     counters = records.groupBy(*key).agg(
-        *named(
-            records="count(*)",
-            bad_duration="count_if((dropoff > pickup) IS NOT TRUE)",
-            outside_month=f"count_if(NOT {in_file_month('pickup')} OR NOT {in_file_month('dropoff')})",
-            unknown_zone="count_if(known_pulocationid IS NULL OR known_dolocationid IS NULL)",
-        )
+        F.count("*").alias("records"),
+        (F.count("*") - F.count_if(F.col("dropoff") > F.col("pickup"))).alias("bad_duration"),
+        F.count_if(~in_file_month("pickup") | ~in_file_month("dropoff")).alias("outside_month"),
+        F.count_if(F.isnull("known_pulocationid") | F.isnull("known_dolocationid")).alias("unknown_zone"),
     )
     return start_aggregate(counters, warehouse, QUALITY_COUNTERS, key, ["year"], every)
 
 
 def _raw_records(feeds: Feeds) -> DataFrame:
     shared = ("year", "month", "vendorid", "pulocationid", "dolocationid", "total_amount")
-    return union_all(
-        feed.select(*named(service_type=literal(service.name), pickup=service.pickup, dropoff=service.dropoff), *shared)
-        for service, feed in feeds.items()
-    )
+
+    def common_columns(service: Service) -> DataFrame:
+        return feeds[service].select(service.pickup, service.dropoff, *shared).toDF("pickup", "dropoff", *shared)
+
+    return union_tagged("service_type", {service.name: common_columns(service) for service in feeds})

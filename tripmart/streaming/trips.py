@@ -6,13 +6,14 @@ from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tripmart.functions.columns import is_any_of, named
+from tripmart.functions.columns import is_any_of
 from tripmart.functions.times import month_key
 from tripmart.models.conform import conform_trips
 from tripmart.models.marts import SERVICE_MONTH, facts_of_records, monthly_revenue
-from tripmart.models.staging import TRIP_ID, TRIP_KEY, all_records, punctual_records
+from tripmart.models.staging import TRIP_KEY, all_records, is_punctual, trip_id
 from tripmart.operators.ranking import first_per_group
 from tripmart.services import Service
 from tripmart.sources.monthly import MONTH_COLUMNS
@@ -47,12 +48,12 @@ def start_deduplication(feeds: Feeds, warehouse: Warehouse, every: str | None =
 
 def append_new_trips(warehouse: Warehouse, records: DataFrame, batch: int) -> None:
     """Store one record of each trip that no earlier batch has stored."""
-    records = records.select("*", *named(pickup_month=month_key("pickup_datetime")))
-    trips = first_per_group(records, TRIP_KEY, ["dropoff_datetime NULLS LAST", "total_amount DESC"])
-    trips = trips.select("*", *named(id=TRIP_ID))
+    records = records.withColumn("pickup_month", month_key("pickup_datetime"))
+    trips = first_per_group(records, TRIP_KEY, [F.asc_nulls_last("dropoff_datetime"), F.desc("total_amount")])
+    trips = trips.withColumn("id", trip_id())
     if warehouse.state(DISTINCT_TRIPS):
         touched = is_any_of(["pickup_month"], partitions_of(records, ["pickup_month"]))
-        seen = warehouse.read(DISTINCT_TRIPS).where(f"batch < {batch} AND {touched}")
+        seen = warehouse.read(DISTINCT_TRIPS).where(touched & (F.col("batch") < batch))
         trips = trips.join(seen, ["service_type", "id"], "left_anti")
     _append(warehouse, DISTINCT_TRIPS, trips.select(*_TRIP_COLUMNS, "pickup_month"), ["pickup_month"], batch)
 
@@ -72,14 +73,14 @@ def start_monthly_revenue(
     months that it touches computed again.
     """
     store = partial(update_monthly_revenue, warehouse, dimension)
-    return start_batches(punctual_records(_records(feeds)), warehouse, LIVE_MONTHLY, store, every)
+    return start_batches(_records(feeds).where(is_punctual()), warehouse, LIVE_MONTHLY, store, every)
 
 
 def update_monthly_revenue(warehouse: Warehouse, dimension: DataFrame, records: DataFrame, batch: int) -> None:
     """Keep a batch of punctual records, and rewrite their months in the live monthly table."""
     _append(warehouse, _CANDIDATES, records, SERVICE_MONTH, batch)
     candidates = warehouse.read(_CANDIDATES)
-    months = partitions_of(candidates.where(f"batch = {batch}"), SERVICE_MONTH)
+    months = partitions_of(candidates.where(F.col("batch") == batch), SERVICE_MONTH)
     facts = facts_of_records([candidates.where(is_any_of(SERVICE_MONTH, months))], dimension)
     warehouse.replace_partitions(LIVE_MONTHLY, monthly_revenue(facts), SERVICE_MONTH, months)
 
@@ -90,4 +91,4 @@ def _records(feeds: Feeds) -> DataFrame:
 
 def _append(warehouse: Warehouse, table: str, rows: DataFrame, partition_by: Sequence[str], batch: int) -> None:
     """Add a batch in partitions of its own, which a replay of the batch overwrites."""
-    warehouse.replace_partitions(table, rows.select("*", *named(batch=f"{batch}L")), [*partition_by, "batch"])
+    warehouse.replace_partitions(table, rows.withColumn("batch", F.lit(batch).cast("bigint")), [*partition_by, "batch"])
