@@ -46,7 +46,7 @@ _ARGUMENTS = {
     "last": {"type": Month.parse, "help": "last month, YYYY-MM"},
     "job": {"choices": [*_STREAMS, *_STREAMS_WITH_ZONES]},
     "name": {"choices": named_queries(), "metavar": "name", "help": "a query shown by the list command"},
-    "folder": {"help": "delivery folder or, for queries of the facts alone, root of a built lake"},
+    "folder": {"help": "delivery folder or, for queries of the marts alone, root of a built lake"},
     "statement": {"help": "a Spark SQL statement"},
     "--file-date": {"type": date.fromisoformat, "help": "month of all records, if they have no file_date column"},
     "--yellow": {"help": "folder in which yellow files arrive"},
@@ -80,6 +80,13 @@ def _land(spark: SparkSession, arguments: Arguments) -> None:
     landing.land_trips(_lake(spark, arguments), _SERVICES[arguments.service], records, arguments.file_date)
 
 
+def _land_files(spark: SparkSession, arguments: Arguments) -> None:
+    """Put a folder's files named <service>_tripdata_YYYY-MM.parquet into the raw area."""
+    for service in SERVICES:
+        months = landing.land_monthly_files(_lake(spark, arguments), service, arguments.source)
+        print(f"{service.name}: landed {len(months)} months")
+
+
 def _land_zones(spark: SparkSession, arguments: Arguments) -> None:
     """Put the lookup CSV into the raw area."""
     landing.land_zones(_lake(spark, arguments), read_zone_text(spark, arguments.source))
@@ -164,6 +171,7 @@ def _sql(spark: SparkSession, arguments: Arguments) -> DataFrame:
 
 _COMMANDS: dict[str, tuple[Callable[[SparkSession, Arguments], DataFrame | None], Sequence[str]]] = {
     "land": (_land, ["lake", "service", "source", "--file-date"]),
+    "land-files": (_land_files, ["lake", "source"]),
     "land-zones": (_land_zones, ["lake", "source"]),
     "run": (_run, ["lake"]),
     "conform-month": (_conform_month, ["service", "source", "destination", "file_date"]),

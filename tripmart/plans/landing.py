@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from tripmart import files
 from tripmart.operators.combine import union_tagged
+from tripmart.runtime import concurrently
 from tripmart.services import SERVICES, Service
 from tripmart.sources.lake import ZONE_DATASET, Lake
-from tripmart.sources.monthly import Month, with_file_month
+from tripmart.sources.monthly import Month, monthly_files, with_file_month
 from tripmart.sources.zone_csv import read_zone_csv, write_zone_csv
 
 _LANDED = "landed"
@@ -33,6 +34,23 @@ def land_trips(lake: Lake, service: Service, records: DataFrame, file_date: date
         lake.raw(service).write(with_file_month(records, file_date), expected)
 
 
+def land_monthly_files(lake: Lake, service: Service, folder: str) -> list[Month]:
+    """Land each file in ``folder`` that is named ``<service>_tripdata_YYYY-MM.parquet``, and return their months.
+
+    Every file is read on its own, so the months may differ in their columns and types.
+    """
+    paths = monthly_files(lake.spark, folder, service)
+
+    def land(month: Month) -> None:
+        records = with_file_month(lake.spark.read.parquet(paths[month]), month.first_day)
+        lake.raw(service).write(records, expected=[month])
+
+    if paths:
+        with _landing(lake, service.dataset):
+            concurrently(lake.spark, land, paths)
+    return sorted(paths)
+
+
 def land_zones(lake: Lake, lookup: DataFrame) -> None:
     """Store the zone lookup as CSV with a header, in place of the previous one."""
     with _landing(lake, ZONE_DATASET):

@@ -32,12 +32,12 @@ def open_session(master: str | None = None, settings: Mapping[str, str] | None =
 def shared_folder(spark: SparkSession) -> str:
     """The folder for intermediate results that every executor can reach: ``spark.checkpoint.dir``.
 
-    Only a local session may do without the setting, and gets a temporary folder.
+    Only a session on a single machine may do without the setting, and gets a temporary folder.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        if not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="tripmart-")
     if not context.getCheckpointDir():

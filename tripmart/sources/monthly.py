@@ -17,10 +17,14 @@ from pyspark.sql.types import StructType
 from tripmart import files
 from tripmart.functions.columns import quoted
 from tripmart.runtime import concurrently
+from tripmart.services import Service
 from tripmart.sources.partitions import overwrite_partitions, partition_folder
 
 MONTH_COLUMNS = ("year", "month")
 
+# A monthly file is published under a name such as yellow_tripdata_2020-04.parquet.
+MONTH_IN_FILE_NAME = r"([0-9]{4}-[0-9]{2})\.parquet$"
+
 
 class Month(NamedTuple):
     """A calendar month."""
@@ -39,6 +43,11 @@ class Month(NamedTuple):
         """The month of a path that starts with a month's folder."""
         return cls(*map(int, re.match(r"year=(-?\d+)/month=(\d+)", path).groups()))
 
+    @property
+    def first_day(self) -> date:
+        """The month's first day."""
+        return date(self.year, self.month, 1)
+
     @property
     def folder(self) -> str:
         """The month's folder, relative to its store."""
@@ -54,6 +63,12 @@ class Month(NamedTuple):
         return [Month(number // 12, number % 12 + 1) for number in range(self.number, last.number + 1)]
 
 
+def monthly_files(spark: SparkSession, folder: str, service: Service) -> dict[Month, str]:
+    """The path of each month's file among those in ``folder`` that are named after the service and a month."""
+    matches = (re.search(MONTH_IN_FILE_NAME, name) for name in files.find(spark, folder, f"{service.dataset}_*"))
+    return {Month.parse(match[1]): f"{folder}/{match.string}" for match in matches if match}
+
+
 def with_file_month(records: DataFrame, file_date: date | None = None) -> DataFrame:
     """Add the ``year`` and ``month`` of the file that held each record, whatever its pickup time.
 

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tripmart import files
 from tripmart.services import Service
-from tripmart.sources.monthly import with_file_month
+from tripmart.sources.monthly import MONTH_IN_FILE_NAME, with_file_month
 from tripmart.sources.warehouse import Warehouse
 
 Feeds = Mapping[Service, DataFrame]
@@ -21,14 +22,17 @@ _MAX_FILE_AGE = "36500d"
 
 
 def watch(spark: SparkSession, service: Service, path: str, files_per_batch: int | None = None) -> DataFrame:
-    """A stream of the raw records in a folder or file, with the ``year`` and ``month`` of their ``file_date``."""
+    """A stream of the raw records in a folder or file, with the ``year`` and ``month`` of their file.
+
+    These come from the column ``file_date`` or, if a file has none, from its name.
+    """
     limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": _BYTES_PER_BATCH}
     if files.is_file(spark, path):
         # The file source refuses the plain path of a single file, but takes a pattern that matches it.
         parent, _, name = files.absolute(spark, path).rpartition("/")
         path = f"{parent}/{{{name}}}"
     reader = spark.readStream.schema(service.raw_schema).options(maxFileAge=_MAX_FILE_AGE, **limit)
-    return with_file_month(reader.parquet(path))
+    return with_file_month(reader.parquet(path).withColumn("file_date", _file_date()))
 
 
 def writer(rows: DataFrame, checkpoint: str, every: str | None) -> DataStreamWriter:
@@ -61,3 +65,9 @@ def start_aggregate(
         warehouse.merge(table, changed, key, partition_by)
 
     return start_batches(totals, warehouse, table, store, every)
+
+
+def _file_date() -> Column:
+    name = F.col("_metadata.file_name")
+    from_name = F.regexp_extract(name, MONTH_IN_FILE_NAME, 1).try_cast("date")
+    return F.coalesce("file_date", from_name, F.raise_error(F.concat(F.lit("No file month for "), name)))
