@@ -14,7 +14,12 @@ import pyarrow.parquet as pq
 
 from tripmart.services import GREEN, YELLOW, Service
 
-_ARROW_TYPES = {"bigint": pa.int64(), "double": pa.float64(), "string": pa.string(), "timestamp_ntz": pa.timestamp("us")}
+_ARROW_TYPES = {
+    "bigint": pa.int64(),
+    "double": pa.float64(),
+    "string": pa.string(),
+    "timestamp_ntz": pa.timestamp("us"),
+}
 
 
 def raw_schema(service: Service, **retyped: pa.DataType | None) -> pa.Schema:
@@ -28,7 +33,8 @@ SCHEMAS = {
     "green_trips": raw_schema(GREEN),
     "yellow_trips_reissued": raw_schema(YELLOW),
     "yellow_trips_text": raw_schema(
-        YELLOW, **{field.name: pa.string() for field in YELLOW.fields} | {"congestion_surcharge": None, "airport_fee": None}
+        YELLOW,
+        **{field.name: pa.string() for field in YELLOW.fields} | {"congestion_surcharge": None, "airport_fee": None},
     ),
     "green_trips_retyped": raw_schema(
         GREEN,
@@ -154,7 +160,8 @@ def odd_trips(draw: random.Random, service: Service, count: int) -> list[dict]:
 
 
 def _as_text(draw: random.Random, row: dict) -> dict:
-    garbage = ["", " ", "N/A", "1,5", "$7.50", "nan", "1e3", "2.", ".5", "٣", "7\n", "\t7", "x" * 5000, "+2.50", "-0.9"]
+    garbage = ["", " ", "N/A", "1,5", "$7.50", "nan", "1e3", "2.", ".5", "٣", "7\n", "\t7", "x" * 5000]
+    garbage += ["+2.50", "-0.9"]
     garbage += ["2018-02-30 10:15:00", "14/09/2018 10:15", "2018-09-14 24:00:00", "2018-09-14", "2018-09-14T10:15:00.5"]
     texts = {
         name: draw.choice(garbage) if draw.random() < 0.2 else draw.choice(["{}", "  {} "]).format(value)
@@ -178,11 +185,23 @@ def _retyped(draw: random.Random, row: dict) -> dict:
 
 def _lookup_editions() -> list[dict]:
     editions = {
-        date(2019, 4, 1): ['"Id","B","Z","S"', '1,"North","Harbour","Yellow Zone"', "2,North,Harbour,Boro Zone", "3,West"],
+        date(2019, 4, 1): [
+            '"Id","B","Z","S"',
+            '1,"North","Harbour","Yellow Zone"',
+            "2,North,Harbour,Boro Zone",
+            "3,West",
+        ],
         date(2020, 1, 1): ["id", "1,North,Harbour,Yellow Zone,surplus", "", "  ", '3,"West","",', "x17,A,B,C", ",,,"],
         date(2020, 3, 1): ["header only"],
         date(2020, 3, 8): ["h", "1,North,Harbour,Yellow Zone", "2,Unknown,Old,", "12.5,A", " 4,A", "2147483648,A"],
-        date(2021, 4, 1): ["h", "+1,North,Harbour,Yellow Zone", "2,A,B,C", '2, East ,"Bay, Lower",', "4,South ", "-3,é"],
+        date(2021, 4, 1): [
+            "h",
+            "+1,North,Harbour,Yellow Zone",
+            "2,A,B,C",
+            '2, East ,"Bay, Lower",',
+            "4,South ",
+            "-3,é",
+        ],
     }
     return [
         {"edition_date": day, "line_no": number, "line_text": text}

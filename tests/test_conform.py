@@ -8,7 +8,7 @@ import pytest
 
 from tests.comparing import assert_same_rows
 from tripmart.models.conform import conform_layouts, conform_trips, conformed_types
-from tripmart.models.delivery import TRIP_TABLES, Delivery
+from tripmart.models.inputs import TRIP_TABLES, Delivery
 from tripmart.services import GREEN, YELLOW
 from tripmart.sources.monthly import with_file_month
 from tripmart.sources.zone_csv import parse_zone_lines

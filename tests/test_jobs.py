@@ -14,7 +14,7 @@ from tests.comparing import assert_same_rows, specified
 from tests.made_up import raw_schema, trip, write_delivery, write_file
 from tests.storage import data_files, rewritten_months, stopped_at
 from tripmart.cli import main
-from tripmart.models.delivery import Delivery, main_table
+from tripmart.models.inputs import Delivery, main_table
 from tripmart.models.marts import DIMENSION, FACTS, MONTHLY
 from tripmart.operators.checks import DataTestError
 from tripmart.plans import building, conforming, landing, publishing, redelivery
@@ -50,6 +50,24 @@ def test_landing_twice_keeps_every_value_and_type_once(spark, lake, deliveries):
     assert_same_rows(stored.drop("year", "month"), records)
 
 
+def test_files_named_after_their_month_land_whatever_their_types(spark, lake, tmp_path):
+    def publish(name, vendor, kind):
+        schema = raw_schema(YELLOW, file_date=None, vendorid=kind)
+        write_file(tmp_path / "downloads" / name, schema, [trip(YELLOW, "2020-01-10 09:00", vendorid=vendor)])
+
+    publish("yellow_tripdata_2020-01.parquet", 1, pa.int64())
+    publish("yellow_tripdata_2020-02.parquet", "2.0", pa.string())
+    publish("yellow_tripdata_2020-03.parquet.part", 3, pa.int64())
+    publish("green_tripdata_2020-04.parquet", 4, pa.int64())
+    for _ in range(2):
+        months = landing.land_monthly_files(lake, YELLOW, str(tmp_path / "downloads"))
+    assert months == [Month(2020, 1), Month(2020, 2)]
+
+    conforming.catch_up_trips(lake, YELLOW)
+    stored = publishing.read_conformed(lake.conformed(YELLOW), YELLOW)
+    assert sorted((row.month, row.vendorid) for row in stored.collect()) == [(1, 1), (2, 2)]
+
+
 def test_the_monthly_job_replaces_its_own_month_only(spark, tmp_path):
     store = MonthlyStore(spark, str(tmp_path / "conformed"))
 
@@ -79,7 +97,9 @@ def test_the_monthly_job_replaces_its_own_month_only(spark, tmp_path):
 
 def test_the_zone_job_binds_by_position_and_writes_one_sorted_file(spark, tmp_path):
     source, destination = tmp_path / "lookup.csv", tmp_path / "zones"
-    for text in ("a,b,c,d\n9,Gone,Gone,Gone\n", 'zone,id,x,y\n2,B,"Bay, Lower",\n1,A, Hill ,S\n1,A, Hill ,S\nx17,C,,\n'):
+    first = "a,b,c,d\n9,Gone,Gone,Gone\n"
+    second = 'zone,id,x,y\n2,B,"Bay, Lower",\n1,A, Hill ,S\n1,A, Hill ,S\nx17,C,,\n'
+    for text in (first, second):
         source.write_text(text)
         conforming.conform_zone_file(spark, str(source), str(destination))
     (file,) = data_files(destination)
@@ -121,6 +141,10 @@ def test_the_whole_run_resumes_where_it_stopped_and_then_follows_new_months(land
     for name in (DIMENSION, FACTS, MONTHLY):
         assert_same_rows(warehouse.read(name), specified(name, delivery.folder))
 
+    before = data_files(landed.root)
+    building.run_end_to_end(landed)
+    assert data_files(landed.root) == before
+
     before = lasting_files()
     landing.land_trips(landed, YELLOW, delivery.table("yellow_trips_reissued"))
     building.run_end_to_end(landed)
@@ -171,7 +195,8 @@ def test_the_command_line_goes_from_files_to_answers_despite_warnings(spark, lak
 
     records = [trip(YELLOW, "2020-01-10 09:00"), trip(YELLOW, "2020-01-11 09:00", pulocationid=99)]
     source = write_file(tmp_path / "january.parquet", raw_schema(YELLOW, file_date=None), records)
-    Path(tmp_path, "lookup.csv").write_text("LocationID,Borough,Zone,service_zone\n1,North,Hill,Boro Zone\n2,South,Bay,\n")
+    lookup = "LocationID,Borough,Zone,service_zone\n1,North,Hill,Boro Zone\n2,South,Bay,\n"
+    Path(tmp_path, "lookup.csv").write_text(lookup)
     run("land", lake.root, "yellow", source, "--file-date", "2020-01-02")
     run("land-zones", lake.root, tmp_path / "lookup.csv")
     run("run", lake.root)

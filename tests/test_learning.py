@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tests.comparing import assert_same_rows, specified
 from tests.made_up import trip, write_delivery
 from tripmart.learning import anomalies, clusters, demand, queries, trip_models
-from tripmart.models.delivery import Delivery
+from tripmart.models.inputs import Delivery
 from tripmart.runtime import materialize
 from tripmart.services import YELLOW
 
@@ -41,7 +41,8 @@ def test_durations_beat_a_constant_speed(spark, deliveries, data):
     assert found.actual_seconds.equals(held_out.seconds) and found.predicted_seconds.between(60, 10_800).all()
     if data != "odd":
         baseline = held_out.trip_distance * training.seconds.sum() / training.trip_distance.sum()
-        assert (found.predicted_seconds - held_out.seconds).abs().mean() <= 0.75 * (baseline - held_out.seconds).abs().mean()
+        error = (found.predicted_seconds - held_out.seconds).abs().mean()
+        assert error <= 0.75 * (baseline - held_out.seconds).abs().mean()
 
 
 @pytest.mark.parametrize("data", ["small", "medium", "odd"])
@@ -52,7 +53,8 @@ def test_tip_probabilities_rank_well_and_are_calibrated(spark, deliveries, data)
     assert found.tipped.equals(held_out.tip_amount > 0) and found.tip_probability.between(0, 1).all()
     if data != "odd":
         tipped = found.tipped.sum()
-        area_under_curve = (found.tip_probability.rank()[found.tipped].mean() - (tipped + 1) / 2) / (len(found) - tipped)
+        mean_rank = found.tip_probability.rank()[found.tipped].mean()
+        area_under_curve = (mean_rank - (tipped + 1) / 2) / (len(found) - tipped)
         assert area_under_curve >= 0.65
         assert found.tip_probability.mean() == pytest.approx(found.tipped.mean(), abs=0.05)
 
@@ -80,7 +82,8 @@ def test_held_out_trips_are_scored_however_little_there_is_to_learn(spark, tmp_p
 @pytest.mark.parametrize("data", ["small", "medium", "odd"])
 def test_zones_lie_nearest_to_their_own_cluster(spark, deliveries, data):
     trips = specified("fact_trips", deliveries[data]).to_pandas()
-    counts = pd.crosstab(trips.pickup_locationid, trips.pickup_datetime.dt.hour).loc[lambda rows: rows.sum(axis=1) >= 24]
+    counts = pd.crosstab(trips.pickup_locationid, trips.pickup_datetime.dt.hour)
+    counts = counts[counts.sum(axis=1) >= 24]
     profiles = counts.div(counts.sum(axis=1), axis=0)
     found = queries.zone_demand_clusters(spark, deliveries[data]).toPandas().set_index("pickup_locationid").sort_index()
     assert found.trips.to_dict() == counts.sum(axis=1).to_dict()

@@ -11,7 +11,7 @@ import pytest
 from tests.comparing import assert_same_rows, specified
 from tests.made_up import trip, write_delivery
 from tripmart.models import queries
-from tripmart.models.delivery import Delivery
+from tripmart.models.inputs import Delivery
 from tripmart.models.marts import with_rejection_reason
 from tripmart.models.staging import STAGED_COLUMNS, register_staging_views
 from tripmart.operators.checks import Check, DataTestError, failing_rows, raise_on_error, run_checks, worst_status

@@ -34,7 +34,8 @@ def test_flow_rank_solves_the_balance_equations(spark, folder):
 
 
 def test_fastest_paths_equal_floyd_warshall(spark, folder):
-    legs = specified("route_travel_times", folder).to_pandas().query("trips >= 3 and pickup_locationid != dropoff_locationid")
+    legs = specified("route_travel_times", folder).to_pandas()
+    legs = legs.query("trips >= 3 and pickup_locationid != dropoff_locationid")
     direct = {(leg.pickup_locationid, leg.dropoff_locationid): leg.median_seconds for leg in legs.itertuples()}
     best = np.full((max(map(max, direct)) + 1,) * 2, np.inf)
     best[legs.pickup_locationid, legs.dropoff_locationid] = legs.median_seconds
@@ -87,7 +88,8 @@ def test_no_small_change_improves_the_operating_areas(spark, folder):
 
 def test_communities_beat_a_poor_fallback(spark):
     cliques = [(a, b, 5) for a in range(18) for b in range(a) if a // 6 == b // 6]
-    edges = spark.createDataFrame([*cliques, (0, 6, 1), (7, 12, 1), (3, 3, 99)], "source int, target int, weight bigint")
+    bridges_and_a_loop = [(0, 6, 1), (7, 12, 1), (3, 3, 99)]
+    edges = spark.createDataFrame(cliques + bridges_and_a_loop, "source int, target int, weight bigint")
     found = find_communities(edges, spark.range(18).selectExpr("int(id) AS node", "id % 2 AS label"))
     assert {row.node: row.community for row in found.collect()} == {node: node // 6 * 6 for node in range(18)}
 
@@ -96,6 +98,7 @@ def test_components_follow_long_chains_and_cycles(spark):
     chain_into_cycle = [(1, node, node + 1) for node in range(40)] + [(1, 40, 17)]
     others = [(1, 50, None), (1, 52, 51), (1, 51, None), (2, 5, None)]
     pointers = spark.createDataFrame(chain_into_cycle + others, "year int, node int, target int")
-    found = {(row.year, row.node): (row.component, row.component_size) for row in pointer_components(pointers, "year").collect()}
+    components = pointer_components(pointers, "year").collect()
+    found = {(row.year, row.node): (row.component, row.component_size) for row in components}
     expected = {(1, 50): (50, 1), (1, 51): (51, 2), (1, 52): (51, 2), (2, 5): (5, 1)}
     assert found == expected | {(1, node): (0, 41) for node in range(41)}

@@ -58,13 +58,15 @@ def test_waits_for_next(spark, slice_length):
             waits = [other - instant for owner, other, wanted in events if owner == key and wanted and other > instant]
             expected[key] += [1, 1, min(waits) <= 7, min(waits)] if waits else [1, 0, 0, 0]
     rows = spark.createDataFrame(events, "key int, instant bigint, awaited boolean")
-    found = waits_for_next(rows, ["key"], 7, slice_length).groupBy("key").sum("waiting", "served", "served_soon", "total_wait")
+    slices = waits_for_next(rows, ["key"], 7, slice_length)
+    found = slices.groupBy("key").sum("waiting", "served", "served_soon", "total_wait")
     assert {key: sums for key, *sums in found.collect()} == {key: list(sums) for key, sums in expected.items()}
 
 
 def test_daily_peaks(spark):
     draw, step = random.Random(5), HOUR // 2
-    spans = [(key, at * 6 * step, (at * 6 + draw.choice([1, 6, 12, 48, 150])) * step) for key, at in random_events(120, 150)]
+    starts = [(key, at * 6 * step) for key, at in random_events(120, 150)]
+    spans = [(key, start, start + draw.choice([1, 6, 12, 48, 150]) * step) for key, start in starts]
     expected = {}
     for key in range(4):
         for instant in range(-900 * step, 1100 * step, step):

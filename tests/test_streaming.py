@@ -7,10 +7,11 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tests.comparing import assert_same_rows, specified
 from tests.made_up import raw_schema, trip, write_file
-from tripmart.models.delivery import Delivery, main_table
+from tripmart.models.inputs import Delivery, main_table
 from tripmart.plans.publishing import read_conformed
 from tripmart.services import SERVICES, YELLOW
 from tripmart.streaming import monitors, trips
@@ -87,3 +88,17 @@ def test_late_rows_extend_and_join_busy_periods(feed_in_pieces, odd, lake):
 def test_quality_counters_count_every_row_once(feed_in_pieces, odd, lake):
     feed_in_pieces(lambda feeds: monitors.start_quality_counters(feeds, odd.dimension(), lake.warehouse))
     assert_same_rows(lake.warehouse.read(monitors.QUALITY_COUNTERS), specified("stream_quality_counters", odd.folder))
+
+
+def test_a_file_without_a_file_date_belongs_to_the_month_in_its_name(spark, lake, tmp_path):
+    store, inbox = lake.conformed(YELLOW), tmp_path / "inbox"
+
+    def deliver(name):
+        write_file(inbox / name, raw_schema(YELLOW, file_date=None), [trip(YELLOW, "2020-03-31 23:00")])
+        feed = watch(spark, YELLOW, str(inbox))
+        trips.start_conforming(feed, YELLOW, store.path, f"{lake.root}/progress").awaitTermination()
+
+    deliver("yellow_tripdata_2020-04.parquet")
+    with pytest.raises(StreamingQueryException, match="No file month for undated.parquet"):
+        deliver("undated.parquet")
+    assert [(row.year, row.month) for row in read_conformed(store, YELLOW).collect()] == [(2020, 4)]

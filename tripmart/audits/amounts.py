@@ -81,7 +81,8 @@ def airport_rates_by_vendor(facts: DataFrame, dimension: DataFrame) -> DataFrame
     airports = dimension.where(F.col("service_zone") == _AIRPORT_SERVICE_ZONE).select("id")
     trips = facts.where(at_airport_rate())
     for end in ENDS:
-        trips = trips.join(airports.toDF(f"{end}_airport"), F.col(f"{end}_locationid") == F.col(f"{end}_airport"), "left")
+        airport = f"{end}_airport"
+        trips = trips.join(airports.toDF(airport), F.col(f"{end}_locationid") == F.col(airport), "left")
     in_town = F.isnull("pickup_airport") & F.isnull("dropoff_airport")
     return trips.groupBy("service_type", "year", "vendorid").agg(
         F.count("*").alias("airport_rate_trips"),

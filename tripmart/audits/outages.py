@@ -40,9 +40,8 @@ def monthly_coverage(records: DataFrame) -> DataFrame:
         .agg(F.sum("records").alias("records"), F.collect_set("day").alias("busy_days"))
     )
     until_next_file = F.coalesce(F.date_sub(F.lead("first_day").over(by_month), 1), "first_day")
-    calendar = delivered.withColumn("until", until_next_file).select(
-        "service_type", F.explode(F.sequence("first_day", "until", F.make_ym_interval(months=F.lit(1)))).alias("first_day")
-    )
+    months = F.explode(F.sequence("first_day", "until", F.make_ym_interval(months=F.lit(1))))
+    calendar = delivered.withColumn("until", until_next_file).select("service_type", months.alias("first_day"))
 
     days_in_month = F.day(F.last_day("first_day"))
     empty_days = F.array_except(F.sequence(F.lit(1), days_in_month), F.coalesce("busy_days", F.array()))

@@ -1,135 +1,128 @@
-"""The audits over a delivery folder. Those that need only the marts also run over a built lake."""
+"""The audits over a delivery folder or a built lake."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.audits import amounts, losses, outages, raw_files, repeats
-from tripmart.models.delivery import HISTORY_TABLES, Delivery, read_dimension, read_facts, read_facts_for_reuse
+from tripmart.models.inputs import trip_data
 from tripmart.models.marts import JOURNEY_KEY, ROUTE, SERVICE_MONTH, TIMES
 from tripmart.models.staging import TRIP_KEY
-from tripmart.operators.combine import union_tagged
-from tripmart.sources.lake import Lake
 
 
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns that each raw file lacks, adds or holds in an unusual type."""
-    return _for_each_history_table(raw_files.layout_drift, Delivery(spark, data_dir))
+    return raw_files.by_source(raw_files.layout_drift, trip_data(spark, data_dir).raw_history())
 
 
 def cast_failure_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many values conforming loses or truncates, per source table, month and column."""
-    return _for_each_history_table(raw_files.cast_losses, Delivery(spark, data_dir))
+    return raw_files.by_source(raw_files.cast_losses, trip_data(spark, data_dir).raw_history())
 
 
 def late_record_lags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each file's records by the number of months between their pickup and the file."""
-    return raw_files.for_each_service(raw_files.filing_lags, Delivery(spark, data_dir).raw_services())
+    return raw_files.by_service(raw_files.filing_lags, trip_data(spark, data_dir).raw_layouts())
 
 
 def unknown_code_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw codes in each file that end up labelled Unknown for want of a definition."""
-    return raw_files.for_each_service(raw_files.undefined_codes, Delivery(spark, data_dir).raw_services())
+    return raw_files.by_service(raw_files.undefined_codes, trip_data(spark, data_dir).raw_layouts())
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summary statistics of each numeric column in each raw file."""
-    return raw_files.for_each_service(raw_files.measure_profile, Delivery(spark, data_dir).raw_services())
+    return raw_files.by_service(raw_files.measure_profile, trip_data(spark, data_dir).raw_layouts())
 
 
 def file_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which monthly files never came, and which leave days of their month without a pickup."""
-    return outages.monthly_coverage(Delivery(spark, data_dir).records())
+    return outages.monthly_coverage(trip_data(spark, data_dir).records())
 
 
 def vendor_silences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten longest stretches without a pickup, per service and vendor."""
-    return outages.longest_silences(read_facts(spark, data_dir, *TRIP_KEY))
+    return outages.longest_silences(trip_data(spark, data_dir).facts(*TRIP_KEY))
 
 
 def rejected_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the trips that the fact table turns away in a quarantine table, and list them with the reason."""
-    delivery = Delivery(spark, data_dir)
-    rejected = losses.rejections(delivery.conformed_services(), delivery.dimension())
-    stored = Lake.scratch(spark).warehouse.replace("rejected_trips", rejected)
+    data = trip_data(spark, data_dir)
+    rejected = losses.rejections(data.conformed_services(), data.dimension())
+    stored = data.results().replace("rejected_trips", rejected)
     return stored.select("service_type", "id", "year", "month", *ROUTE, *TIMES, "reason")
 
 
 def recover_out_of_month_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the sound trips that only the month rule rejects, by service and pickup month, and return them."""
-    delivery = Delivery(spark, data_dir)
-    recovered = losses.misfiled_trips(delivery.conformed_services(), delivery.dimension())
-    return Lake.scratch(spark).warehouse.replace("recovered_trips", recovered, SERVICE_MONTH)
+    data = trip_data(spark, data_dir)
+    recovered = losses.misfiled_trips(data.conformed_services(), data.dimension())
+    return data.results().replace("recovered_trips", recovered, SERVICE_MONTH)
 
 
 def month_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """What became of each file's records and revenue on the way to the fact table."""
-    delivery = Delivery(spark, data_dir)
-    return losses.reconciliation(delivery.conformed_services(), delivery.dimension())
+    data = trip_data(spark, data_dir)
+    return losses.reconciliation(data.conformed_services(), data.dimension())
 
 
 def orphan_zone_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged trips that start or end at a location id which the lookup does not list."""
-    delivery = Delivery(spark, data_dir)
-    return losses.unlisted_locations(delivery.conformed_services(), delivery.zones())
+    data = trip_data(spark, data_dir)
+    return losses.unlisted_locations(data.conformed_services(), data.zones())
 
 
 def duplicate_trip_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vendors and pickup times that several records share, and how many different journeys those are."""
-    return repeats.repeated_keys(Delivery(spark, data_dir).records())
+    return repeats.repeated_keys(trip_data(spark, data_dir).records())
 
 
 def collapsed_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sound journeys that staging drops because another one has the same vendor and pickup time."""
-    delivery = Delivery(spark, data_dir)
-    return repeats.displaced_journeys(delivery.records(), delivery.dimension())
+    data = trip_data(spark, data_dir)
+    return repeats.displaced_journeys(data.records(), data.dimension())
 
 
 def cross_service_id_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids that occur in the facts of both services."""
-    return repeats.shared_ids(read_facts(spark, data_dir, *TRIP_KEY, "year", "month", *ROUTE, "total_amount"))
+    return repeats.shared_ids(trip_data(spark, data_dir).facts(*TRIP_KEY, "year", "month", *ROUTE, "total_amount"))
 
 
 def resent_trip_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facts that repeat another within a minute and so slipped past staging."""
-    return repeats.resent_groups(read_facts(spark, data_dir, *repeats.RESEND_SIGNATURE, "pickup_datetime"))
+    return repeats.resent_groups(trip_data(spark, data_dir).facts(*repeats.RESEND_SIGNATURE, "pickup_datetime"))
 
 
 def total_amount_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged trips whose charges do not add up to their total."""
-    return amounts.unbalanced_totals(Delivery(spark, data_dir).staged())
+    return amounts.unbalanced_totals(trip_data(spark, data_dir).staged())
 
 
 def match_reversals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reversed amount, with the number of charges that it can cancel."""
-    return amounts.reversals(Delivery(spark, data_dir).records())
+    return amounts.reversals(trip_data(spark, data_dir).records())
 
 
 def net_revenue_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's revenue less the charges that a reversal has paid back."""
-    delivery = Delivery(spark, data_dir)
-    facts = delivery.facts(*JOURNEY_KEY, "year", "month", "total_amount")
-    return amounts.revenue_net_of_reversals(facts, delivery.records())
+    data = trip_data(spark, data_dir)
+    facts = data.facts(*JOURNEY_KEY, "year", "month", "total_amount")
+    return amounts.revenue_net_of_reversals(facts, data.records())
 
 
 def airport_rate_misuse(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each vendor's meters charge an airport rate for a trip that touches no airport."""
-    facts = read_facts(spark, data_dir, "service_type", "year", "vendorid", *ROUTE, "rate_code", "fare_amount")
-    return amounts.airport_rates_by_vendor(facts, read_dimension(spark, data_dir))
+    data = trip_data(spark, data_dir)
+    facts = data.facts("service_type", "year", "vendorid", *ROUTE, "rate_code", "fare_amount")
+    return amounts.airport_rates_by_vendor(facts, data.dimension())
 
 
 def fare_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trips that cost far more or less than is usual between their two zones."""
-    return amounts.outlying_fares(read_facts_for_reuse(spark, data_dir, "service_type", "id", *ROUTE, "fare_amount"))
+    facts = trip_data(spark, data_dir).reusable_facts("service_type", "id", *ROUTE, "fare_amount")
+    return amounts.outlying_fares(facts)
 
 
 def distance_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each month's mix of trip distances has moved from that of the month before."""
-    return amounts.monthly_distance_drift(read_facts(spark, data_dir, *SERVICE_MONTH, "trip_distance"))
-
-
-def _for_each_history_table(audit: raw_files.Audit, delivery: Delivery) -> DataFrame:
-    findings = {
-        table: audit(delivery.raw(table), service) for service, tables in HISTORY_TABLES.items() for table in tables
-    }
-    return union_tagged("source_table", findings)
+    return amounts.monthly_distance_drift(trip_data(spark, data_dir).facts(*SERVICE_MONTH, "trip_distance"))

@@ -5,7 +5,7 @@ Each takes raw records that have the ``year`` and ``month`` of their file, and r
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,8 +15,9 @@ from tripmart.functions.columns import as_struct, is_any_of, quoted
 from tripmart.functions.numbers import is_finite, or_zero, sum_where
 from tripmart.functions.times import month_number, month_number_of
 from tripmart.models.conform import FILE_COLUMNS, typed_values
+from tripmart.models.inputs import RawLayout
 from tripmart.models.staging import CHARGES
-from tripmart.operators.combine import union_tagged
+from tripmart.operators.combine import tagged, union_all
 from tripmart.services import CODE_LABELS, Service
 from tripmart.sources.monthly import MONTH_COLUMNS
 
@@ -25,9 +26,14 @@ Audit = Callable[[DataFrame, Service], DataFrame]
 _MEASURES = ("passenger_count", "trip_distance", *CHARGES, "total_amount")
 
 
-def for_each_service(audit: Audit, raw: Mapping[Service, DataFrame]) -> DataFrame:
-    """The results of an audit for several services, with ``service_type`` in front."""
-    return union_tagged("service_type", {service.name: audit(records, service) for service, records in raw.items()})
+def by_service(audit: Audit, layouts: Iterable[RawLayout]) -> DataFrame:
+    """The results of an audit for several layouts, with ``service_type`` in front."""
+    return union_all(tagged(audit(records, service), "service_type", service.name) for _, service, records in layouts)
+
+
+def by_source(audit: Audit, layouts: Iterable[RawLayout]) -> DataFrame:
+    """The results of an audit for several layouts, with ``source_table`` in front."""
+    return union_all(tagged(audit(records, service), "source_table", source) for source, service, records in layouts)
 
 
 def layout_drift(raw: DataFrame, service: Service) -> DataFrame:
@@ -107,10 +113,12 @@ def undefined_codes(raw: DataFrame, service: Service) -> DataFrame:
 def measure_profile(raw: DataFrame, service: Service) -> DataFrame:
     """Per month and numeric column: gaps, impossible values, exact distinct count, range and mean.
 
-    All figures come from one table of value frequencies, which amounts in cents keep small.
+    A column that the files lack counts as null. All figures come from one table of value frequencies,
+    which amounts in cents keep small.
     """
     names = [field.name for field in service.fields if field.name in _MEASURES]
-    values = F.array(*(F.col(name).try_cast("double") for name in names))
+    present = set(map(str.lower, raw.columns))
+    values = F.array(*((F.col(name) if name in present else F.lit(None)).try_cast("double") for name in names))
     value, copies = F.col("value"), F.col("copies")
     finite = is_finite(value)
     return (

@@ -1,6 +1,8 @@
 -- The fares beyond 1.5 interquartile ranges of their route.
 WITH fares AS (
-    SELECT service_type, id, pickup_locationid, dropoff_locationid, fare_amount FROM fact_trips WHERE isfinite(fare_amount)
+    SELECT service_type, id, pickup_locationid, dropoff_locationid, fare_amount
+    FROM fact_trips
+    WHERE isfinite(fare_amount)
 ),
 quartiles AS (
     SELECT

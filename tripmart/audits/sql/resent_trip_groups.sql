@@ -9,7 +9,8 @@ paused AS (
     FROM signed
 ),
 chained AS (
-    SELECT *, count(*) FILTER (pause > INTERVAL 60 SECOND) OVER (PARTITION BY signature ORDER BY pickup_datetime) AS chain
+    SELECT
+        *, count(*) FILTER (pause > INTERVAL 60 SECOND) OVER (PARTITION BY signature ORDER BY pickup_datetime) AS chain
     FROM paused
 )
 SELECT service_type, id, arg_min(id, pickup_datetime) OVER members AS first_id, count(*) OVER members AS group_size

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import logging
 import sys
 from collections.abc import Callable, Sequence
 from datetime import date
@@ -46,7 +47,7 @@ _ARGUMENTS = {
     "last": {"type": Month.parse, "help": "last month, YYYY-MM"},
     "job": {"choices": [*_STREAMS, *_STREAMS_WITH_ZONES]},
     "name": {"choices": named_queries(), "metavar": "name", "help": "a query shown by the list command"},
-    "folder": {"help": "delivery folder or, for queries of the marts alone, root of a built lake"},
+    "folder": {"help": "delivery folder, or root of a built lake"},
     "statement": {"help": "a Spark SQL statement"},
     "--file-date": {"type": date.fromisoformat, "help": "month of all records, if they have no file_date column"},
     "--yellow": {"help": "folder in which yellow files arrive"},
@@ -64,6 +65,8 @@ def main(argv: Sequence[str] | None = None) -> int:
         for name, query in named_queries().items():
             print(f"{name:30}{query.__doc__}")
         return 0
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("tripmart").setLevel(logging.INFO)
     try:
         result = arguments.run(open_session(arguments.master), arguments)
     except DataTestError as error:

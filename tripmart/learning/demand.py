@@ -133,7 +133,7 @@ def _service_forecast(monthly: DataFrame) -> DataFrame:
 
 
 def _zone_forecast(monthly: DataFrame) -> DataFrame:
-    """Per series and zone, the ``actual`` and the ``expected`` amount in the slump, and the ``variance`` of the latter."""
+    """Per series and zone, the ``actual`` amount in the slump, and the ``expected`` one with its ``variance``."""
     service_totals = ("service_before", "service_expected", "months_before", "service_error")
     service_before, service_expected, months_before, service_error = map(F.col, service_totals)
     amount, is_before = F.col("amount"), F.col("years_in") < 0

@@ -5,45 +5,45 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.learning import anomalies, clusters, demand, prices, trip_models
-from tripmart.models.delivery import read_facts, read_facts_for_reuse
+from tripmart.models.inputs import trip_data
 from tripmart.models.marts import SERVICE_MONTH
 
 
 def tariff_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tariff that standard-rate passengers really paid, per service and year."""
-    return prices.effective_tariff(read_facts(spark, data_dir))
+    return prices.effective_tariff(trip_data(spark, data_dir).facts())
 
 
 def airport_tip_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether airport trips are tipped better once their length is accounted for."""
-    return prices.airport_tip_premium(read_facts(spark, data_dir))
+    return prices.airport_tip_premium(trip_data(spark, data_dir).facts())
 
 
 def trip_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predicted and the actual duration of the trips at the end of each month."""
-    return trip_models.predict_durations(read_facts_for_reuse(spark, data_dir, *trip_models.DURATION_INPUTS))
+    return trip_models.predict_durations(trip_data(spark, data_dir).reusable_facts(*trip_models.DURATION_INPUTS))
 
 
 def tip_propensity_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predicted chance of a tip, and the outcome, for the card trips at the end of each month."""
-    return trip_models.predict_tipping(read_facts_for_reuse(spark, data_dir, *trip_models.TIPPING_INPUTS))
+    return trip_models.predict_tipping(trip_data(spark, data_dir).reusable_facts(*trip_models.TIPPING_INPUTS))
 
 
 def zone_demand_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pickup zones in four groups with a like rhythm over the day."""
-    return clusters.cluster_daily_profiles(read_facts(spark, data_dir, "pickup_locationid", "pickup_datetime"))
+    return clusters.cluster_daily_profiles(trip_data(spark, data_dir).facts("pickup_locationid", "pickup_datetime"))
 
 
 def borough_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each borough's last four weeks as they would have been forecast, and as they turned out."""
-    return demand.backtest_daily_forecast(read_facts(spark, data_dir, "pickup_borough", "pickup_datetime"))
+    return demand.backtest_daily_forecast(trip_data(spark, data_dir).facts("pickup_borough", "pickup_datetime"))
 
 
 def lost_demand_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trips and fares that each zone lost from March to December 2020, with 95% intervals."""
-    return demand.lost_demand(read_facts(spark, data_dir, *SERVICE_MONTH, "pickup_locationid", "fare_amount"))
+    return demand.lost_demand(trip_data(spark, data_dir).facts(*SERVICE_MONTH, "pickup_locationid", "fare_amount"))
 
 
 def trip_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unusual each trip is, and in what respect, to point at meter faults and overcharging."""
-    return anomalies.score_trips(read_facts_for_reuse(spark, data_dir, *anomalies.INPUTS))
+    return anomalies.score_trips(trip_data(spark, data_dir).reusable_facts(*anomalies.INPUTS))

@@ -30,6 +30,11 @@ def conformed_types(service: Service) -> dict[str, str]:
     return types | {"year": "int", "month": "int", "rate_code": "string"}
 
 
+def conformed_ddl(service: Service) -> str:
+    """The :func:`conformed_types` as a schema text."""
+    return ", ".join(f"{name} {kind}" for name, kind in conformed_types(service).items())
+
+
 def typed_values(schema: StructType, service: Service, names: Iterable[str] | None = None) -> dict[str, Column]:
     """For each field of a service, or those in ``names``, its value in a file of that schema, in the target type.
 

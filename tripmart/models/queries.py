@@ -6,13 +6,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripmart.models.data_tests import data_test_report
-from tripmart.models.delivery import Delivery
-from tripmart.models.marts import DIMENSION, FACTS, MONTHLY, SERVICE_MONTH, monthly_revenue, trip_facts
+from tripmart.models.inputs import Delivery, trip_data
+from tripmart.models.marts import DIMENSION, FACTS, MONTHLY, SERVICE_MONTH
 from tripmart.models.staging import register_staging_views, stage_trips
-from tripmart.models.zones import validity_periods, zone_dimension
+from tripmart.models.zones import validity_periods
 from tripmart.operators.combine import union_tagged
 from tripmart.services import GREEN, YELLOW
-from tripmart.sources.lake import Lake
 from tripmart.sources.zone_csv import parse_zone_lines
 
 
@@ -28,7 +27,7 @@ def staging_green_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def staged_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged trips of both services in one table, each tagged with its service."""
-    return Delivery(spark, data_dir).staged()
+    return trip_data(spark, data_dir).staged()
 
 
 def dev_staging_sample(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,25 +41,26 @@ def dev_staging_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """The zone dimension: the zones that a trip may start and end in."""
-    return Lake.scratch(spark).warehouse.replace(DIMENSION, Delivery(spark, data_dir).dimension())
+    delivery = Delivery(spark, data_dir)
+    return delivery.results().replace(DIMENSION, delivery.dimension())
 
 
 def fact_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table: every sound trip of both services once, with the zones at both ends."""
-    return Lake.scratch(spark).warehouse.replace(FACTS, Delivery(spark, data_dir).facts(), SERVICE_MONTH)
+    delivery = Delivery(spark, data_dir)
+    return delivery.results().replace(FACTS, delivery.facts(), SERVICE_MONTH)
 
 
 def fact_trips_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """The revenue table: the facts summed per pickup zone name, month and service."""
-    monthly = monthly_revenue(Delivery(spark, data_dir).facts())
-    return Lake.scratch(spark).warehouse.replace(MONTHLY, monthly)
+    delivery = Delivery(spark, data_dir)
+    return delivery.results().replace(MONTHLY, delivery.monthly())
 
 
 def run_data_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome of each data test. Failures are reported here, not raised."""
-    delivery = Delivery(spark, data_dir)
-    conformed, zones = delivery.conformed_services(), delivery.zones()
-    return data_test_report(conformed, zones, monthly_revenue(trip_facts(conformed, zone_dimension(zones))))
+    data = trip_data(spark, data_dir)
+    return data_test_report(data.conformed_services(), data.zones(), data.monthly())
 
 
 def parse_zone_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,5 +70,5 @@ def parse_zone_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zone_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each zone was called and where it belonged, from when until when."""
-    periods = validity_periods(Delivery(spark, data_dir).table("zone_csv_lines"))
-    return Lake.scratch(spark).warehouse.replace("zone_history", periods)
+    delivery = Delivery(spark, data_dir)
+    return delivery.results().replace("zone_history", validity_periods(delivery.table("zone_csv_lines")))

@@ -7,7 +7,8 @@ WITH marked AS (
     SELECT
         *,
         service_type = 'Yellow'
-        AND make_date(year, month, 1) IN (SELECT date_trunc('month', file_date) FROM yellow_trips_reissued) AS in_reissue
+            AND make_date(year, month, 1) IN (SELECT date_trunc('month', file_date) FROM yellow_trips_reissued)
+            AS in_reissue
     FROM conformed_records
     WHERE vendorid IS NOT NULL AND source_table IN ('yellow_trips', 'green_trips', 'yellow_trips_reissued')
 ),

@@ -4,31 +4,31 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripmart.models.delivery import read_facts, read_facts_for_reuse
+from tripmart.models.inputs import trip_data
 from tripmart.models.marts import BOROUGH_ROUTE, ROUTE, TIMES
 from tripmart.network import zone_graph
 
 
 def zone_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """The PageRank of each zone: how often a taxi that goes from fare to fare finds itself there."""
-    return zone_graph.flow_rank(read_facts(spark, data_dir, *ROUTE))
+    return zone_graph.flow_rank(trip_data(spark, data_dir).facts(*ROUTE))
 
 
 def zone_fastest_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Travel times between all connected zones, including those that no trip joins directly."""
-    return zone_graph.fastest_paths(read_facts_for_reuse(spark, data_dir, *ROUTE, *TIMES))
+    return zone_graph.fastest_paths(trip_data(spark, data_dir).reusable_facts(*ROUTE, *TIMES))
 
 
 def zone_catchments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each zone's main destination per year, and the catchment area that these ties form."""
-    return zone_graph.catchments(read_facts(spark, data_dir, "year", *ROUTE))
+    return zone_graph.catchments(trip_data(spark, data_dir).facts("year", *ROUTE))
 
 
 def zone_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The zones grouped into operating areas that few trips leave."""
-    return zone_graph.operating_areas(read_facts(spark, data_dir, *ROUTE, *BOROUGH_ROUTE))
+    return zone_graph.operating_areas(trip_data(spark, data_dir).facts(*ROUTE, *BOROUGH_ROUTE))
 
 
 def route_matrix_balancing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each route's trips in 2021, beside what the pattern of 2019 would give at the zone totals of 2021."""
-    return zone_graph.expected_route_matrix(read_facts(spark, data_dir, "year", *ROUTE))
+    return zone_graph.expected_route_matrix(trip_data(spark, data_dir).facts("year", *ROUTE))

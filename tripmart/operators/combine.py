@@ -14,9 +14,14 @@ def union_all(frames: Iterable[DataFrame], fill_missing: bool = False) -> DataFr
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=fill_missing), frames)
 
 
+def tagged(rows: DataFrame, tag: str, value: str) -> DataFrame:
+    """The rows with a constant in a leading column named ``tag``."""
+    return rows.select(F.lit(value).alias(tag), "*")
+
+
 def union_tagged(tag: str, frames: Mapping[str, DataFrame]) -> DataFrame:
-    """Stack frames, each with its key in a leading column named ``tag``."""
-    return union_all(rows.select(F.lit(name).alias(tag), "*") for name, rows in frames.items())
+    """Stack frames, each :func:`tagged` with its key."""
+    return union_all(tagged(rows, tag, name) for name, rows in frames.items())
 
 
 def with_key_in(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+from collections import ChainMap
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -19,6 +21,7 @@ from tripmart.plans.conforming import catch_up_trips, catch_up_zones
 from tripmart.plans.publishing import ZONE_SOURCE, register_sources, trip_sources
 from tripmart.runtime import concurrently
 from tripmart.services import SERVICES, Service
+from tripmart.sources.fingerprints import month_fingerprints
 from tripmart.sources.lake import Lake
 from tripmart.sources.monthly import MONTH_COLUMNS
 from tripmart.sources.partitions import Partition, partitions_of
@@ -28,6 +31,8 @@ TEST_RESULTS = "data_test_results"
 
 _ZONES = "zones"
 
+_log = logging.getLogger(__name__)
+
 
 def build_and_test(warehouse: Warehouse, strict: bool = True) -> DataFrame:
     """Replace the three marts from the registered sources, then :func:`check_marts`."""
@@ -53,13 +58,16 @@ def refresh_facts(warehouse: Warehouse, service: Service, redelivered: DataFrame
     warehouse.replace_partitions(MONTHLY, monthly_revenue(refreshed), SERVICE_MONTH, months)
 
 
-def check_marts(warehouse: Warehouse, strict: bool = True) -> DataFrame:
+def check_marts(warehouse: Warehouse, strict: bool = True, inputs: Mapping[str, str] | None = None) -> DataFrame:
     """Run all data tests, store their report as ``data_test_results`` and return it.
 
     If ``strict``, a test that ends in ``error`` then raises ``DataTestError``. Warnings never do.
+    The tests scan all months, so a stored report that was made from the same ``inputs`` stands.
     """
-    report = data_test_report(trip_sources(warehouse), warehouse.table(ZONE_SOURCE), warehouse.read(MONTHLY))
-    report = warehouse.replace(TEST_RESULTS, report)
+    if inputs is None or warehouse.built_from(TEST_RESULTS) != inputs:
+        findings = data_test_report(trip_sources(warehouse), warehouse.table(ZONE_SOURCE), warehouse.read(MONTHLY))
+        warehouse.replace(TEST_RESULTS, findings, built_from=inputs)
+    report = warehouse.read(TEST_RESULTS)
     if strict:
         raise_on_error(report)
     return report
@@ -68,50 +76,53 @@ def check_marts(warehouse: Warehouse, strict: bool = True) -> DataFrame:
 def run_end_to_end(lake: Lake, strict: bool = True) -> DataFrame:
     """Bring everything up to date with the raw area, stage by stage, and :func:`check_marts`.
 
-    Each stage records which raw files its output was made from and does only what is missing. So
-    the same call is the first build, the restart after a stop, and the monthly run that touches
-    only the new month.
+    Each stage records which files its output was made from and does only what is missing. So the
+    same call is the first build, the restart after a stop, and the monthly run that touches only
+    the new month.
     """
+
+    def catch_up(service: Service) -> dict[str, str]:
+        catch_up_trips(lake, service)
+        months = month_fingerprints(lake.conformed(service))
+        return {f"{service.name}/{year}/{month}": fingerprint for (year, month), fingerprint in months.items()}
+
     zones = {_ZONES: catch_up_zones(lake)}
-    landed = concurrently(lake.spark, lambda service: catch_up_trips(lake, service), SERVICES)
-    inputs = zones | {
-        f"{service.name}/{month.year}/{month.month}": fingerprint
-        for service, months in zip(SERVICES, landed, strict=True)
-        for month, fingerprint in months.items()
-    }
+    inputs = dict(ChainMap(zones, *concurrently(lake.spark, catch_up, SERVICES)))
 
     register_sources(lake)
     warehouse = lake.warehouse
     dimension = _update(warehouse, DIMENSION, zone_dimension(warehouse.table(ZONE_SOURCE)), (), zones)
     facts = _update(warehouse, FACTS, trip_facts(trip_sources(warehouse), dimension), SERVICE_MONTH, inputs)
     _update(warehouse, MONTHLY, monthly_revenue(facts), SERVICE_MONTH, inputs)
-    return check_marts(warehouse, strict)
+    return check_marts(warehouse, strict, inputs)
 
 
 def mart_summary(warehouse: Warehouse) -> DataFrame:
     """Rows, trips and revenue of each stored mart, beside the worst outcome of the last tests."""
 
     def totals(name: str, trips: Column, amount: Column) -> DataFrame:
-        return warehouse.read(name).agg(F.count("*").alias("row_count"), trips.alias("trips"), amount.alias("total_amount"))
+        return warehouse.read(name).agg(F.count("*"), trips, amount).toDF("row_count", "trips", "total_amount")
 
     marts = {
         DIMENSION: totals(DIMENSION, F.lit(None), F.lit(None)),
         FACTS: totals(FACTS, F.count("*"), F.sum("total_amount")),
         MONTHLY: totals(MONTHLY, or_zero(F.sum("total_monthly_trips")), F.sum("revenue_monthly_total_amount")),
     }
-    return union_tagged("table_name", marts).withColumn("test_status", F.lit(worst_status(warehouse.read(TEST_RESULTS))))
+    status = worst_status(warehouse.read(TEST_RESULTS))
+    return union_tagged("table_name", marts).withColumn("test_status", F.lit(status))
 
 
 def _update(
     warehouse: Warehouse, name: str, rows: DataFrame, partition_by: Sequence[str], inputs: Mapping[str, str]
 ) -> DataFrame:
     """Make a table equal ``rows``: all of it if the zones have changed, else only the changed months."""
-    state = warehouse.state(name)
-    built_from = (state and state.built_from) or {}
+    built_from = warehouse.built_from(name)
     if built_from.get(_ZONES) != inputs[_ZONES]:
+        _log.info("Building all of %s", name)
         return warehouse.replace(name, rows, partition_by, built_from=inputs)
     stale = [_partition(key) for key in sorted({*built_from, *inputs}) if built_from.get(key) != inputs.get(key)]
     if stale:
+        _log.info("Rebuilding %d months of %s", len(stale), name)
         warehouse.replace_partitions(name, rows.where(is_any_of(partition_by, stale)), partition_by, stale, inputs)
     else:
         warehouse.refresh(name)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Collection, Sequence
 from datetime import date
 
@@ -27,6 +28,8 @@ _FINISHED = "_CONFORMED_FROM_"
 
 MONTHS_PER_WRITE = 12
 
+_log = logging.getLogger(__name__)
+
 
 def conform_month(spark: SparkSession, service: Service, source: str, destination: str, file_date: date) -> None:
     """The monthly job: conform the Parquet file ``source`` into its month's folder under ``destination``.
@@ -59,11 +62,10 @@ def write_zones(zones: DataFrame, destination: str) -> None:
 
 def catch_up_trips(
     lake: Lake, service: Service, months: Collection[Month] | None = None, months_per_write: int = MONTHS_PER_WRITE
-) -> dict[Month, str]:
+) -> None:
     """Conform those raw months, of all or of ``months``, that are new, changed or left unfinished.
 
     Progress is recorded after every write, so a stop costs at most ``months_per_write`` months.
-    Returns the fingerprint of each raw month considered, all of which are now conformed.
     """
     require_landed(lake, service.dataset)
     raw, conformed = lake.raw(service), lake.conformed(service)
@@ -74,10 +76,10 @@ def catch_up_trips(
 
     for start in range(0, len(pending), months_per_write):
         batch = pending[start : start + months_per_write]
+        _log.info("Conforming %d months of %s, from %s on", len(batch), service.dataset, batch[0].folder)
         conformed.write(conform_layouts(raw.read_layouts(batch), service), expected=batch)
         for month in batch:
             files.write_text(lake.spark, f"{conformed.path}/{markers[month]}")
-    return landed
 
 
 def catch_up_zones(lake: Lake) -> str:

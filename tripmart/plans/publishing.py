@@ -10,10 +10,10 @@ from pyspark.sql.types import StructType
 
 from tripmart import files
 from tripmart.functions.times import date_of
-from tripmart.models.conform import conformed_types, disputed_columns
+from tripmart.models.conform import conformed_ddl, disputed_columns
 from tripmart.models.marts import SERVICE_MONTH
 from tripmart.models.staging import Conformed, all_records
-from tripmart.operators.combine import union_all
+from tripmart.operators.combine import tagged, union_all
 from tripmart.runtime import concurrently
 from tripmart.services import SERVICES, Service
 from tripmart.sources.lake import Lake
@@ -32,14 +32,13 @@ def conformed_schema(store: MonthlyStore, service: Service) -> StructType:
     An unknown column that months hold in conflicting types is left out, so that it cannot make the
     other columns unreadable. It stays in the files.
     """
-    known = conformed_types(service)
+    known = StructType.fromDDL(conformed_ddl(service))
     stored = store.joint_or_separate_schemas()
     disputed = disputed_columns(stored)
     if disputed:
         _log.warning("Leaving out columns with conflicting types under %s: %s", store.path, sorted(disputed))
     unknown = {column.name.lower(): column for schema in stored for column in schema}
-    declared = StructType.fromDDL(", ".join(f"{name} {kind}" for name, kind in known.items()))
-    return StructType([*declared, *(column for name, column in unknown.items() if name not in {*known, *disputed})])
+    return StructType([*known, *(column for name, column in unknown.items() if name not in {*known.names, *disputed})])
 
 
 def read_conformed(store: MonthlyStore, service: Service) -> DataFrame:
@@ -91,7 +90,7 @@ def publish_by_pickup_date(lake: Lake) -> DataFrame:
     def publish(service: Service) -> DataFrame:
         dated = sources[service].withColumn("pickup_date", date_of(service.pickup))
         published = lake.warehouse.replace(f"{service.slug}_trips", dated, ["pickup_date"])
-        return published.select(F.lit(service.name).alias("service_type"), "pickup_date", *MONTH_COLUMNS, "total_amount")
+        return tagged(published.select("pickup_date", *MONTH_COLUMNS, "total_amount"), "service_type", service.name)
 
     return (
         union_all(concurrently(lake.spark, publish, SERVICES))

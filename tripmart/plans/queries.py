@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripmart.models.delivery import HISTORY_TABLES, TRIP_TABLES, Delivery, main_table
+from tripmart.models.inputs import HISTORY_TABLES, TRIP_TABLES, Delivery, main_table
 from tripmart.models.marts import MONTHLY
 from tripmart.plans import building, conforming, landing, publishing, redelivery
 from tripmart.runtime import concurrently

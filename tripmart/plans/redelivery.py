@@ -49,15 +49,15 @@ def restatements(current: DataFrame, redelivered: DataFrame, service: Service, d
     """
     versions = {"before": current.where(_in_months_of(redelivered)), "after": redelivered}
     columns = ("year", "month", "pickup_zone", "total_amount")
-    facts = {version: trip_facts({service: records}, dimension, columns) for version, records in versions.items()}
-    of_version = {version: F.col("version") == version for version in versions}
+    facts = {name: trip_facts({service: records}, dimension, columns) for name, records in versions.items()}
+    version, total = F.col("version"), F.col("total_amount")
     amount_change = F.col("amount_after") - F.col("amount_before")
     return (
         union_tagged("version", facts)
         .groupBy("year", "month", F.col("pickup_zone").alias("revenue_zone"))
         .agg(
-            *(F.count_if(of_version[version]).alias(f"trips_{version}") for version in versions),
-            *(finite_sum(F.when(of_version[version], F.col("total_amount"))).alias(f"amount_{version}") for version in versions),
+            *(F.count_if(version == name).alias(f"trips_{name}") for name in versions),
+            *(finite_sum(F.when(version == name, total)).alias(f"amount_{name}") for name in versions),
         )
         .where((F.col("trips_before") != F.col("trips_after")) | (F.abs(amount_change) > HALF_A_CENT))
     )

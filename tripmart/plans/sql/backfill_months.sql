@@ -1,6 +1,8 @@
 -- Each month of 2019 to 2021 for each service, loaded or missing.
 WITH months AS (
-    SELECT unnest(['Yellow', 'Green']) AS service_type, (2019 + n // 12)::INTEGER AS year, (n % 12 + 1)::INTEGER AS month
+    SELECT
+        unnest(['Yellow', 'Green']) AS service_type,
+        (2019 + n // 12)::INTEGER AS year, (n % 12 + 1)::INTEGER AS month
     FROM range(36) AS numbers (n)
 )
 SELECT

@@ -9,7 +9,8 @@ placed AS (
         old_origin.id IS NOT NULL AND old_destination.id IS NOT NULL AS was_fact,
         new_origin.id IS NOT NULL AND new_destination.id IS NOT NULL AS is_fact,
         old_origin.zone IS DISTINCT FROM new_origin.zone AS has_other_name,
-        old_origin.borough <> new_origin.borough OR old_destination.borough <> new_destination.borough AS has_other_borough
+        old_origin.borough <> new_origin.borough
+            OR old_destination.borough <> new_destination.borough AS has_other_borough
     FROM staged_trips
     LEFT JOIN dim_zones AS old_origin ON old_origin.id = pickup_locationid
     LEFT JOIN dim_zones AS old_destination ON old_destination.id = dropoff_locationid

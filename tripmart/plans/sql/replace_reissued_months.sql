@@ -6,7 +6,9 @@ WITH deliveries AS (
 )
 SELECT
     year, month,
-    CASE WHEN new.row_count IS NULL THEN 'untouched' WHEN old.row_count IS NULL THEN 'added' ELSE 'replaced' END AS action,
+    CASE
+        WHEN new.row_count IS NULL THEN 'untouched' WHEN old.row_count IS NULL THEN 'added' ELSE 'replaced'
+    END AS action,
     coalesce(old.row_count, 0) AS rows_before,
     coalesce(new.row_count, old.row_count) AS rows_after,
     if(new.row_count IS NULL, old.total_amount, new.total_amount) AS total_amount

@@ -1,4 +1,4 @@
-"""The reports over a delivery folder or, if they need only the marts, a built lake.
+"""The reports over a delivery folder or, unless they ask for a ``Delivery``, a built lake.
 
 A report that names its fact columns lets a delivery be staged from a narrower scan and shuffle.
 """
@@ -7,92 +7,91 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripmart.models.delivery import Delivery, read_dimension, read_facts, read_facts_for_reuse, read_monthly
+from tripmart.models.inputs import Delivery, trip_data
 from tripmart.models.marts import BOROUGH_ROUTE, ROUTE, SERVICE_MONTH, TIMES
 from tripmart.models.zones import validity_periods
 from tripmart.reports import fleet, revenue, routes, summaries, trends
-from tripmart.sources.lake import Lake
 
 
 def trend_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """The city's trips and fares in each month."""
-    return trends.monthly_totals(read_facts(spark, data_dir, *SERVICE_MONTH, "fare_amount", "total_amount"))
+    return trends.monthly_totals(trip_data(spark, data_dir).facts(*SERVICE_MONTH, "fare_amount", "total_amount"))
 
 
 def trend_trough(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quietest month, and how far it fell short of the same month a year before."""
-    return trends.trough(read_facts(spark, data_dir, "year", "month", "fare_amount"))
+    return trends.trough(trip_data(spark, data_dir).facts("year", "month", "fare_amount"))
 
 
 def trend_yoy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each service's year-on-year change in trips and fares, month by month."""
-    return trends.year_on_year(read_facts(spark, data_dir, *SERVICE_MONTH, "fare_amount"), "service_type")
+    return trends.year_on_year(trip_data(spark, data_dir).facts(*SERVICE_MONTH, "fare_amount"), "service_type")
 
 
 def trend_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month since 2020 as a fraction of the same month of 2019."""
-    return trends.recovery(read_facts(spark, data_dir, "year", "month", "fare_amount"))
+    return trends.recovery(trip_data(spark, data_dir).facts("year", "month", "fare_amount"))
 
 
 def zone_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of its 2019 demand each pickup zone had back in 2021, and when it passed one half."""
-    return trends.recovery_by_zone(read_facts(spark, data_dir, "year", "month", "pickup_locationid"))
+    return trends.recovery_by_zone(trip_data(spark, data_dir).facts("year", "month", "pickup_locationid"))
 
 
 def daily_trips_rolling(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each service's days without gaps, with a seven-day mean and the takings of the month so far."""
-    return trends.daily_series(read_facts(spark, data_dir, "service_type", "pickup_datetime", "total_amount"))
+    return trends.daily_series(trip_data(spark, data_dir).facts("service_type", "pickup_datetime", "total_amount"))
 
 
 def unusual_demand_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days on which a service had far more or fewer trips than is usual for that weekday and season."""
-    return trends.unusual_days(read_facts(spark, data_dir, "service_type", "pickup_datetime"))
+    return trends.unusual_days(trip_data(spark, data_dir).facts("service_type", "pickup_datetime"))
 
 
 def fare_change_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each month's year-on-year change in fares is due to volume, to routes and to prices."""
-    return revenue.fare_bridge(read_facts(spark, data_dir, *SERVICE_MONTH, *BOROUGH_ROUTE, "fare_amount"))
+    return revenue.fare_bridge(trip_data(spark, data_dir).facts(*SERVICE_MONTH, *BOROUGH_ROUTE, "fare_amount"))
 
 
 def route_intra_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each borough's trips that do not leave it."""
-    return routes.local_share(read_facts(spark, data_dir, *BOROUGH_ROUTE))
+    return routes.local_share(trip_data(spark, data_dir).facts(*BOROUGH_ROUTE))
 
 
 def route_avg_fare(spark: SparkSession, data_dir: str) -> DataFrame:
     """The routes between boroughs, from the dearest to the cheapest."""
-    return routes.fare_ranking(read_facts(spark, data_dir, *BOROUGH_ROUTE, "fare_amount"))
+    return routes.fare_ranking(trip_data(spark, data_dir).facts(*BOROUGH_ROUTE, "fare_amount"))
 
 
 def route_avg_tip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tips, distance and the share of airport fares on each route between boroughs."""
-    return routes.tipping(read_facts(spark, data_dir))
+    return routes.tipping(trip_data(spark, data_dir).facts())
 
 
 def route_fare_composition(spark: SparkSession, data_dir: str) -> DataFrame:
     """What passengers' payments consist of on each route between boroughs."""
-    return routes.payment_composition(read_facts(spark, data_dir))
+    return routes.payment_composition(trip_data(spark, data_dir).facts())
 
 
 def top_routes_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each service's monthly top ten of zone routes, and where they stood a month before."""
-    return routes.busiest_routes(read_facts(spark, data_dir, *SERVICE_MONTH, *ROUTE))
+    return routes.busiest_routes(trip_data(spark, data_dir).facts(*SERVICE_MONTH, *ROUTE))
 
 
 def route_travel_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each zone route usually takes, and how long on a bad day."""
-    return routes.travel_times(read_facts_for_reuse(spark, data_dir, *ROUTE, *TIMES))
+    return routes.travel_times(trip_data(spark, data_dir).reusable_facts(*ROUTE, *TIMES))
 
 
 def dashboard_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the totals behind every setting of the dashboard's four filters."""
-    cube = revenue.filter_cube(read_facts(spark, data_dir))
-    return Lake.scratch(spark).warehouse.replace("dashboard_cube", cube)
+    data = trip_data(spark, data_dir)
+    return data.results().replace("dashboard_cube", revenue.filter_cube(data.facts()))
 
 
 def zone_revenue_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each year's pickup zones by revenue, with the share that the leading ones hold together."""
-    return revenue.zone_concentration(read_monthly(spark, data_dir))
+    return revenue.zone_concentration(trip_data(spark, data_dir).monthly())
 
 
 def borough_revenue_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,50 +103,52 @@ def borough_revenue_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payment_mix_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """How passengers paid in each month, and how well they tipped by card."""
-    facts = read_facts(spark, data_dir, *SERVICE_MONTH, "payment_type", "fare_amount", "tip_amount")
+    facts = trip_data(spark, data_dir).facts(*SERVICE_MONTH, "payment_type", "fare_amount", "tip_amount")
     return revenue.payment_mix(facts)
 
 
 def service_zone_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each service's part of the pickups in each service area, month by month."""
-    return revenue.service_area_split(read_facts(spark, data_dir), read_dimension(spark, data_dir))
+    data = trip_data(spark, data_dir)
+    return revenue.service_area_split(data.facts(), data.dimension())
 
 
 def demand_by_weekday_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Demand and traffic speed over the hours of the week, per borough and year."""
-    return fleet.weekly_rhythm(read_facts(spark, data_dir))
+    return fleet.weekly_rhythm(trip_data(spark, data_dir).facts())
 
 
 def zone_net_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hours of the day in which each zone gains or loses taxis."""
-    return fleet.net_flow(read_facts(spark, data_dir, "year", *ROUTE, *TIMES))
+    return fleet.net_flow(trip_data(spark, data_dir).facts("year", *ROUTE, *TIMES))
 
 
 def peak_concurrent_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The busiest instant of each day, per service."""
-    return fleet.peak_load(read_facts(spark, data_dir, "service_type", *TIMES))
+    return fleet.peak_load(trip_data(spark, data_dir).facts("service_type", *TIMES))
 
 
 def next_pickup_wait(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long a taxi that stays where it has dropped off would wait for the next fare."""
-    return fleet.waits_after_dropoff(read_facts(spark, data_dir, "service_type", *ROUTE, *TIMES))
+    return fleet.waits_after_dropoff(trip_data(spark, data_dir).facts("service_type", *ROUTE, *TIMES))
 
 
 def shareable_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many trips started within five minutes of another on the same route."""
-    facts = read_facts(spark, data_dir, "year", "month", "pickup_borough", *ROUTE, "pickup_datetime")
+    facts = trip_data(spark, data_dir).facts("year", "month", "pickup_borough", *ROUTE, "pickup_datetime")
     return fleet.sharing_potential(facts)
 
 
 def approx_distinct_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a sketch of each raw month, and estimate from these the distinct trips per month, year and service."""
-    sketches = summaries.trip_sketches(Delivery(spark, data_dir).raw_services())
-    return summaries.distinct_trip_estimates(Lake.scratch(spark).warehouse.replace("trip_sketches", sketches))
+    delivery = Delivery(spark, data_dir)
+    sketches = delivery.results().replace("trip_sketches", summaries.trip_sketches(delivery.raw_services()))
+    return summaries.distinct_trip_estimates(sketches)
 
 
 def approx_fare_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates of the median, 90th and 99th percentile fare per service, month and borough."""
-    facts = read_facts(spark, data_dir, *SERVICE_MONTH, "pickup_borough", "fare_amount")
+    facts = trip_data(spark, data_dir).facts(*SERVICE_MONTH, "pickup_borough", "fare_amount")
     return summaries.fare_quantile_estimates(facts)
 
 
@@ -159,4 +160,4 @@ def approx_heavy_routes(spark: SparkSession, data_dir: str) -> DataFrame:
 def stratified_trip_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable, weighted hundredth of each service's month."""
     columns = ("service_type", "id", "year", "month", *BOROUGH_ROUTE, "total_amount")
-    return summaries.stratified_sample(read_facts_for_reuse(spark, data_dir, *columns))
+    return summaries.stratified_sample(trip_data(spark, data_dir).reusable_facts(*columns))

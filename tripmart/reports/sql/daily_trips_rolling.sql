@@ -2,7 +2,8 @@
 WITH calendar AS (
     SELECT
         service_type,
-        unnest(generate_series(min(pickup_datetime::DATE), max(pickup_datetime::DATE), INTERVAL 1 DAY))::DATE AS pickup_date
+        unnest(generate_series(min(pickup_datetime::DATE), max(pickup_datetime::DATE), INTERVAL 1 DAY))::DATE
+            AS pickup_date
     FROM fact_trips
     GROUP BY service_type
 ),
@@ -15,5 +16,6 @@ days AS (
 SELECT
     *,
     avg(trips) OVER (PARTITION BY service_type ORDER BY pickup_date ROWS 6 PRECEDING) AS avg_trips_7d,
-    sum(total_amount) OVER (PARTITION BY service_type, last_day(pickup_date) ORDER BY pickup_date) AS month_to_date_amount
+    sum(total_amount) OVER (PARTITION BY service_type, last_day(pickup_date) ORDER BY pickup_date)
+        AS month_to_date_amount
 FROM days

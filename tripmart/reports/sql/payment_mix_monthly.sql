@@ -1,6 +1,7 @@
 -- Payment methods and card tipping per service and month.
 WITH marked AS (
-    SELECT *, payment_type = 'Credit Card' AND isfinite(tip_amount) AND isfinite(fare_amount) AND fare_amount > 0 AS rated
+    SELECT
+        *, payment_type = 'Credit Card' AND isfinite(tip_amount) AND isfinite(fare_amount) AND fare_amount > 0 AS rated
     FROM fact_trips
 )
 SELECT

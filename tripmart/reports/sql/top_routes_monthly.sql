@@ -10,7 +10,9 @@ WITH ranked AS (
     GROUP BY service_type, year, month, pickup_locationid, dropoff_locationid
 ),
 earlier AS (
-    SELECT service_type, pickup_locationid, dropoff_locationid, month_number + 1 AS month_number, route_rank AS previous_rank
+    SELECT
+        service_type, pickup_locationid, dropoff_locationid,
+        month_number + 1 AS month_number, route_rank AS previous_rank
     FROM ranked
 )
 SELECT * EXCLUDE (month_number)

@@ -55,6 +55,11 @@ class Warehouse:
             return None
         return TableState(**json.loads(files.read_text(self.spark, f"{self.root}/{name}/{records[-1]}")))
 
+    def built_from(self, name: str) -> Mapping[str, str]:
+        """The inputs that the last writer of a table has noted; none if there is no table or no note."""
+        state = self.state(name)
+        return (state and state.built_from) or {}
+
     def read(self, name: str) -> DataFrame:
         """The current version of a table, with its columns in the order in which they were written."""
         state = self._existing(name)

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripmart.models.delivery import Delivery, main_table
+from tripmart.models.inputs import Delivery, main_table
 from tripmart.plans.publishing import read_conformed
 from tripmart.services import SERVICES, YELLOW, Service
 from tripmart.sources.lake import Lake
