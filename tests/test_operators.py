@@ -16,9 +16,18 @@ from tripmart.functions.times import DAY, HOUR
 from tripmart.operators.iteration import NotConvergedError, until_settled
 from tripmart.operators.ranking import exact_quantiles, lowest_digests
 from tripmart.operators.regression import fit_plane
+from tripmart.operators.sessions import slot_totals, with_session_start
+from tripmart.operators.slicing import HOURLY, Slicing
 from tripmart.operators.timeline import daily_peaks, longest_gaps, waits_for_next, with_neighbour_count
 
-SLICE_LENGTHS = [3, 50, 10_000]
+SLICINGS = {
+    "short slices": Slicing(3),
+    "long slices": Slicing(50),
+    "two slices": Slicing(10_000),
+    "some crowded": Slicing(50, tick=4, min_crowd=35),
+    "all crowded": Slicing(10_000, tick=6, min_crowd=0),
+}
+each_slicing = pytest.mark.parametrize("slicing", SLICINGS.values(), ids=SLICINGS)
 
 
 def random_events(count, span):
@@ -27,30 +36,31 @@ def random_events(count, span):
     return [(3, 0), *((draw.choice([0, 0, 0, 1, 2]), draw.randrange(-span, span)) for _ in range(count))]
 
 
-@pytest.mark.parametrize("slice_length", SLICE_LENGTHS)
-def test_longest_gaps(spark, slice_length):
+@each_slicing
+def test_longest_gaps(spark, slicing):
     events = sorted(set(random_events(500, 400)))
     expected = set()
     for key in range(4):
         gaps = sorted(pairwise(instant for owner, instant in events if owner == key), key=lambda gap: gap[0] - gap[1])
         expected |= {(key, *gap, place) for place, gap in enumerate(gaps[:6], start=1)}
-    found = longest_gaps(spark.createDataFrame(events, "key int, instant bigint"), ["key"], 6, slice_length)
+    found = longest_gaps(spark.createDataFrame(events, "key int, instant bigint"), ["key"], 6, slicing)
     assert set(map(tuple, found.collect())) == expected
 
 
-@pytest.mark.parametrize("slice_length", SLICE_LENGTHS)
-def test_neighbour_counts(spark, slice_length):
+@each_slicing
+@pytest.mark.parametrize("reach", [7, 12])
+def test_neighbour_counts(spark, slicing, reach):
     events = random_events(400, 300)
     expected = [
-        (key, instant, sum(owner == key and abs(other - instant) <= 7 for owner, other in events) - 1)
+        (key, instant, sum(owner == key and abs(other - instant) <= reach for owner, other in events) - 1)
         for key, instant in events
     ]
-    found = with_neighbour_count(spark.createDataFrame(events, "key int, instant bigint"), ["key"], 7, slice_length)
+    found = with_neighbour_count(spark.createDataFrame(events, "key int, instant bigint"), ["key"], reach, slicing)
     assert Counter(map(tuple, found.collect())) == Counter(expected)
 
 
-@pytest.mark.parametrize("slice_length", SLICE_LENGTHS)
-def test_waits_for_next(spark, slice_length):
+@each_slicing
+def test_waits_for_next(spark, slicing):
     events = [(key, instant, number % 4 == 1) for number, (key, instant) in enumerate(random_events(400, 300))]
     expected = {key: np.zeros(4) for key in range(4)}
     for key, instant, awaited in events:
@@ -58,12 +68,13 @@ def test_waits_for_next(spark, slice_length):
             waits = [other - instant for owner, other, wanted in events if owner == key and wanted and other > instant]
             expected[key] += [1, 1, min(waits) <= 7, min(waits)] if waits else [1, 0, 0, 0]
     rows = spark.createDataFrame(events, "key int, instant bigint, awaited boolean")
-    slices = waits_for_next(rows, ["key"], 7, slice_length)
+    slices = waits_for_next(rows, ["key"], 7, slicing)
     found = slices.groupBy("key").sum("waiting", "served", "served_soon", "total_wait")
     assert {key: sums for key, *sums in found.collect()} == {key: list(sums) for key, sums in expected.items()}
 
 
-def test_daily_peaks(spark):
+@pytest.mark.parametrize("slicing", [HOURLY, Slicing(DAY, tick=5 * HOUR, min_crowd=5)], ids=["calm", "crowded"])
+def test_daily_peaks(spark, slicing):
     draw, step = random.Random(5), HOUR // 2
     starts = [(key, at * 6 * step) for key, at in random_events(120, 150)]
     spans = [(key, start, start + draw.choice([1, 6, 12, 48, 150]) * step) for key, start in starts]
@@ -73,10 +84,29 @@ def test_daily_peaks(spark):
             level = sum(owner == key and start <= instant < end for owner, start, end in spans)
             if level > expected.get((key, instant // DAY * DAY), (0,))[0]:
                 expected[key, instant // DAY * DAY] = (level, instant)
-    found = daily_peaks(spark.createDataFrame(spans, "key int, start bigint, end bigint"), ["key"])
+    found = daily_peaks(spark.createDataFrame(spans, "key int, start bigint, end bigint"), ["key"], slicing)
     assert {(row.key, row.day): (row.peak, row.peak_at) for row in found.collect()} == expected
 
 
+def test_only_slices_with_many_events_and_a_large_share_are_crowded(spark):
+    sizes = dict.fromkeys(range(2000), 10) | {7: 15, 8: 500}
+    slices = spark.createDataFrame(sizes.items(), "slice bigint, size int")
+    events = slices.select("slice", F.explode(F.array_repeat("slice", F.col("size"))).alias("instant"))
+    for min_crowd, crowd in ((5, 500), (500, 0)):
+        calm, crowded = Slicing(min_crowd=min_crowd).split(events)
+        assert (calm.count(), crowded.count()) == (sum(sizes.values()) - crowd, crowd)
+
+
+def test_sessions(spark):
+    events, expected, start = sorted(random_events(300, 600)), Counter(), None
+    for (earlier_key, earlier), (key, instant) in pairwise([(None, 0), *events]):
+        start = start if key == earlier_key and instant - earlier <= 7 else instant
+        expected[key, start] += 1
+    slots = slot_totals(spark.createDataFrame(events, "key int, instant bigint"), ["key"], 7)
+    found = with_session_start(slots, ["key"], 7).groupBy("key", "session_start").sum("events")
+    assert {(key, start): size for key, start, size in found.collect()} == expected
+
+
 def test_exact_quantiles(spark):
     rows = [(key, number / 16 if number % 9 else number * 1e300) for key, number in random_events(2000, 200)]
     quantiles = {"low": Fraction(1, 100), "middle": Fraction(1, 2), "high": Fraction(9, 10), "top": Fraction(1)}

@@ -42,7 +42,7 @@ def file_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vendor_silences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten longest stretches without a pickup, per service and vendor."""
-    return outages.longest_silences(trip_data(spark, data_dir).facts(*TRIP_KEY))
+    return outages.longest_silences(trip_data(spark, data_dir).reusable_facts(*TRIP_KEY))
 
 
 def rejected_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,7 +90,8 @@ def cross_service_id_collisions(spark: SparkSession, data_dir: str) -> DataFrame
 
 def resent_trip_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facts that repeat another within a minute and so slipped past staging."""
-    return repeats.resent_groups(trip_data(spark, data_dir).facts(*repeats.RESEND_SIGNATURE, "pickup_datetime"))
+    facts = trip_data(spark, data_dir).reusable_facts(*repeats.RESEND_SIGNATURE, "pickup_datetime")
+    return repeats.resent_groups(facts)
 
 
 def total_amount_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:

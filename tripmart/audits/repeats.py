@@ -9,7 +9,8 @@ from tripmart.functions.times import SECOND, from_micros, to_micros
 from tripmart.models.marts import JOURNEY_KEY, ROUTE, TIMES, ends_in_time, facts_of_records, is_service, with_zones
 from tripmart.models.staging import TRIP_KEY, is_punctual, trip_id
 from tripmart.operators.combine import with_key_in
-from tripmart.operators.timeline import slot_of, with_neighbour_count, with_session_start
+from tripmart.operators.sessions import slot_of, slot_totals, with_session_start
+from tripmart.operators.timeline import with_neighbour_count
 from tripmart.runtime import materialize
 from tripmart.services import GREEN, YELLOW, Service
 
@@ -85,27 +86,20 @@ def resent_groups(facts: DataFrame, max_seconds_apart: int = 60) -> DataFrame:
     comparable = facts.dropna(subset=["trip_distance", "total_amount"]).select(
         *RESEND_SIGNATURE, to_micros("pickup_datetime").alias("instant")
     )
-    linked = materialize(
-        with_neighbour_count(comparable, RESEND_SIGNATURE, gap)
-        .where("neighbours > 0")
-        .withColumn("pickup_datetime", from_micros("instant"))
-        .select(*RESEND_SIGNATURE, "instant", trip_id().alias("id"), slot_of("instant", gap).alias("slot"))
-    )
+    linked = materialize(with_neighbour_count(comparable, RESEND_SIGNATURE, gap).where("neighbours > 0"))
 
     slot_key = [*RESEND_SIGNATURE, "slot"]
-    slots = linked.groupBy(*slot_key).agg(
-        F.min("instant").alias("first_instant"), F.max("instant").alias("last_instant"), F.count("*").alias("trips")
-    )
-    groups = (
-        with_session_start(slots, RESEND_SIGNATURE, gap)
+    group_size = F.sum("events").over(Window.partitionBy(*RESEND_SIGNATURE, "session_start"))
+    groups = materialize(
+        with_session_start(slot_totals(linked, RESEND_SIGNATURE, gap), RESEND_SIGNATURE, gap)
         .withColumn("pickup_datetime", from_micros("session_start"))
-        .select(
-            *slot_key,
-            trip_id().alias("first_id"),
-            F.sum("trips").over(Window.partitionBy(*RESEND_SIGNATURE, "session_start")).alias("group_size"),
-        )
+        .select(*slot_key, trip_id().alias("first_id"), group_size.alias("group_size"))
+    )
+    return (
+        linked.withColumns({"slot": slot_of(gap), "pickup_datetime": from_micros("instant")})
+        .join(groups, slot_key)
+        .select("service_type", trip_id().alias("id"), "first_id", "group_size")
     )
-    return linked.join(groups, slot_key).select("service_type", "id", "first_id", "group_size")
 
 
 def _sharing_their_key(records: DataFrame) -> DataFrame:

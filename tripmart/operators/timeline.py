@@ -1,115 +1,125 @@
 """Operators over events in time order that never sort a whole key in one task.
 
 A window over a vendor or a busy zone would put a large share of all rows into one task. These
-operators cut each key's timeline into slices, work on the slices in parallel, and then connect
-them through a few rows per slice. What one task sees of a key is therefore bounded by one slice
-or by the calendar. Results are exact for any slice length.
+operators cut each key's timeline as :mod:`tripmart.operators.slicing` describes, work on the parts
+in parallel, and then connect them through a few rows per part. Results are exact however it is cut.
 
-Instants are ``bigint`` microseconds (see :func:`tripmart.functions.times.to_micros`), and a slice
-is known by its first instant. Neither instants nor keys may be null.
+Neither instants nor keys may be null. The events are scanned more than once, so they should be stored.
 """
 
 from __future__ import annotations
 
+import dataclasses
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tripmart.functions.columns import ColumnOrName, explode_rows
+from tripmart.functions.columns import explode_rows
 from tripmart.functions.numbers import or_zero, round_down, sum_where
-from tripmart.functions.times import DAY, HOUR
+from tripmart.functions.times import DAY
+from tripmart.operators.combine import union_all
 from tripmart.operators.ranking import top_per_group
+from tripmart.operators.slicing import HOURLY, Slicing, each_slice
 
 
-def longest_gaps(events: DataFrame, keys: Sequence[str], count: int, slice_length: int = HOUR) -> DataFrame:
+def longest_gaps(events: DataFrame, keys: Sequence[str], count: int, slicing: Slicing = HOURLY) -> DataFrame:
     """Each key's ``count`` longest gaps between consecutive, distinct values of ``instant``.
 
     Returns the keys, ``gap_start``, ``gap_end`` and ``place``. Of equal gaps the earlier leads.
     """
-    in_slice = Window.partitionBy(*keys, "slice")
-    by_time = in_slice.orderBy("instant")
-    by_gap = in_slice.orderBy(F.desc(F.col("instant") - F.col("previous")), "instant")
-    # Only a slice's longest gaps can win, and the gaps between slices need just its first and last event.
-    contenders = (
-        events.select(*keys, "instant", round_down("instant", slice_length).alias("slice"))
-        .withColumns({"previous": F.lag("instant").over(by_time), "following": F.lead("instant").over(by_time)})
-        .withColumn("place", F.row_number().over(by_gap))
-        .where((F.col("place") <= count) | F.isnull("previous") | F.isnull("following"))
+    longest_first = [F.desc(F.col("instant") - F.col("gap_start")), "instant"]
+
+    def with_gap_start(rows: DataFrame, *part: str) -> DataFrame:
+        previous = F.lag("instant").over(Window.partitionBy(*part, *keys).orderBy("instant"))
+        return rows.withColumn("gap_start", F.coalesce("gap_start", previous))
+
+    def contenders(rows: DataFrame, part: str) -> DataFrame:
+        """Only a part's longest gaps can win, and the gaps between parts need just its first and last event."""
+        in_part = Window.partitionBy(part, *keys)
+        return (
+            with_gap_start(rows, part)
+            .withColumn("is_last", F.isnull(F.lead("instant").over(in_part.orderBy("instant"))))
+            .withColumn("is_long", F.row_number().over(in_part.orderBy(*longest_first)) <= count)
+            .where("is_long OR is_last OR gap_start IS NULL")
+            .select(*keys, "slice", "gap_start", "instant")
+        )
+
+    unknown = F.lit(None).cast("bigint").alias("gap_start")
+    sliced = events.select(*keys, round_down("instant", slicing.length).alias("slice"), unknown, "instant")
+    calm, crowded = slicing.split(sliced)
+    gaps = with_gap_start(contenders(calm.unionByName(contenders(crowded, "tick")), "slice"))
+    return top_per_group(gaps.where("gap_start IS NOT NULL"), keys, longest_first, count).select(
+        *keys, "gap_start", F.col("instant").alias("gap_end"), "place"
     )
-    gap_start = F.coalesce("previous", F.lag("instant").over(Window.partitionBy(*keys).orderBy("instant")))
-    gaps = contenders.select(*keys, gap_start.alias("gap_start"), F.col("instant").alias("gap_end"))
-    longest_first = [F.desc(F.col("gap_end") - F.col("gap_start")), "gap_start"]
-    return top_per_group(gaps.where("gap_start IS NOT NULL"), keys, longest_first, count)
 
 
-def with_neighbour_count(events: DataFrame, keys: Sequence[str], reach: int, slice_length: int = HOUR) -> DataFrame:
-    """Add ``neighbours``: the other events of the same key whose ``instant`` is at most ``reach`` away.
+def with_neighbour_count(events: DataFrame, keys: Sequence[str], reach: int, slicing: Slicing = HOURLY) -> DataFrame:
+    """Add ``neighbours``: the other events of the same key whose ``instant`` is at most a positive ``reach`` away.
 
     No pairs are formed. Events near the edge of a slice also visit the next one, and the count is
     the difference of two running counts, which unlike a sliding frame takes linear time.
     """
     instant = F.col("instant")
-    by_time = Window.partitionBy("slice", *keys).orderBy(instant)
+    visits = events.withColumn("slice", each_slice(instant - reach, instant + reach, slicing.length))
+    calm, crowded = dataclasses.replace(slicing, tick=math.gcd(slicing.tick, reach)).split(visits)
+
+    by_time = Window.partitionBy("slice", *keys, "stripe").orderBy(instant)
     up_to_reach = F.count("*").over(by_time.rangeBetween(Window.unboundedPreceding, reach))
     out_of_reach = F.count("*").over(by_time.rangeBetween(Window.unboundedPreceding, -reach - 1))
     return (
-        events.withColumn("slice", _each_slice(instant - reach, instant + reach, slice_length))
-        .withColumn("neighbours", up_to_reach - out_of_reach - 1)
-        .where(F.col("slice") == round_down(instant, slice_length))
-        .drop("slice")
+        union_all([calm, _in_stripes(crowded, keys, reach)], fill_missing=True)
+        .withColumn("neighbours", up_to_reach - out_of_reach - 1 + or_zero("in_other_stripes"))
+        .where(F.col("slice") == round_down(instant, slicing.length))
+        .select(*events.columns, "neighbours")
     )
 
 
-def slot_of(instant: ColumnOrName, gap: int) -> Column:
-    """A slot so short that its events are always less than ``gap`` apart, and so share a session."""
-    return round_down(instant, gap)
-
+def _in_stripes(crowded: DataFrame, keys: Sequence[str], reach: int) -> DataFrame:
+    """Put ticks that lie whole multiples of ``reach`` apart into one ``stripe``.
 
-def with_session_start(slots: DataFrame, keys: Sequence[str], gap: int) -> DataFrame:
-    """Chain slots into sessions, in which no event follows the one before by more than ``gap``.
-
-    ``slots`` has one row per key and :func:`slot_of`, with its ``first_instant`` and
-    ``last_instant``. Adds ``session_start``, the first instant of the slot's session.
+    An event's reach ends in ticks of its own stripe. Any other tick is within reach as a whole or not
+    at all, so the neighbours ``in_other_stripes`` follow from the sizes of the ticks.
     """
-    first_instant = F.col("first_instant")
-    by_time = Window.partitionBy(*keys).orderBy(first_instant)
-    continues = first_instant - F.lag("last_instant").over(by_time) <= gap
-    return (
-        slots.withColumn("opens_at", F.when(continues, None).otherwise(first_instant))
-        .withColumn("session_start", F.max("opens_at").over(_so_far(by_time)))
-        .drop("opens_at")
-    )
+    tick = ["slice", *keys, "tick"]
+    closer_ticks = Window.partitionBy("slice", *keys).orderBy("tick").rangeBetween(1 - reach, reach - 1)
+    in_other_stripes = F.sum("count").over(closer_ticks) - F.col("count")
+    ticks = crowded.groupBy(*tick).count().select(*tick, in_other_stripes.alias("in_other_stripes"))
+    return crowded.join(ticks, tick).withColumn("stripe", F.pmod("tick", F.lit(reach)))
 
 
-def waits_for_next(events: DataFrame, keys: Sequence[str], soon: int, slice_length: int = HOUR) -> DataFrame:
+def waits_for_next(events: DataFrame, keys: Sequence[str], soon: int, slicing: Slicing = HOURLY) -> DataFrame:
     """How long events wait for the key's next ``awaited`` event strictly after them, summed per slice.
 
     Returns the keys, the ``slice``, the number of events ``waiting``, how many of them are
     ``served`` at all and ``served_soon``, within ``soon``, and their ``total_wait``.
     """
     instant, awaited, wait, slice_start = map(F.col, ("instant", "awaited", "wait", "slice"))
-    awaited_instant = F.when(awaited, instant)
-    latest_first = Window.partitionBy("slice", *keys).orderBy(instant.desc(), awaited)
+    copies = F.coalesce("copies", F.lit(1))
     # Awaited events also visit the slices from which they are reached soon. Whatever finds none in
     # its own slice therefore waits longer than that, and can be settled from sums.
+    first_visit = F.coalesce(_awaited_instant() - soon, instant)
+    calm, crowded = slicing.split(events.withColumn("slice", each_slice(first_visit, instant, slicing.length)))
+
+    later_events = _before_this(Window.partitionBy("slice", *keys, "tick").orderBy(instant.desc(), awaited))
     slices = (
-        events.withColumn("slice", _each_slice(F.coalesce(awaited_instant - soon, instant), instant, slice_length))
-        .withColumn("wait", F.when(~awaited, F.min(awaited_instant).over(_so_far(latest_first)) - instant))
+        union_all([calm, _self_contained_ticks(crowded, keys)], fill_missing=True)
+        .withColumn("wait", F.when(~awaited, F.min(_awaited_instant()).over(later_events) - instant))
         .groupBy("slice", *keys)
         .agg(
-            F.min(awaited_instant).alias("first_awaited"),
-            F.count_if(~awaited).alias("waiting"),
-            F.count(wait).alias("served_here"),
-            F.count_if(wait <= soon).alias("served_soon"),
-            F.sum(wait.cast("double")).alias("wait_here"),
-            sum_where((instant - slice_start).cast("double"), ~awaited & wait.isNull()).alias("unserved_offsets"),
+            F.min(_awaited_instant()).alias("first_awaited"),
+            or_zero(sum_where(copies, ~awaited)).alias("waiting"),
+            or_zero(sum_where(copies, wait.isNotNull())).alias("served_here"),
+            or_zero(sum_where(copies, wait <= soon)).alias("served_soon"),
+            F.sum(copies * wait.cast("double")).alias("wait_here"),
+            sum_where(copies * (instant - slice_start).cast("double"), ~awaited & wait.isNull()).alias("head_starts"),
         )
     )
 
-    later_slices = Window.partitionBy(*keys).orderBy(slice_start.desc()).rowsBetween(Window.unboundedPreceding, -1)
+    later_slices = _before_this(Window.partitionBy(*keys).orderBy(slice_start.desc()))
     later, waiting, served_here = map(F.col, ("later", "waiting", "served_here"))
-    wait_beyond = (waiting - served_here) * (later - slice_start).cast("double") - F.col("unserved_offsets")
+    wait_beyond = (waiting - served_here) * (later - slice_start).cast("double") - F.col("head_starts")
     return slices.withColumn("later", F.min("first_awaited").over(later_slices)).select(
         *keys,
         "slice",
@@ -120,49 +130,81 @@ def waits_for_next(events: DataFrame, keys: Sequence[str], soon: int, slice_leng
     )
 
 
-def daily_peaks(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _self_contained_ticks(crowded: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each tick's distinct events with their ``copies``, and the first awaited event in the rest of its slice."""
+    tick = ["slice", *keys, "tick"]
+    later_ticks = _before_this(Window.partitionBy("slice", *keys).orderBy(F.desc("tick")))
+    own = crowded.groupBy(*tick, "instant", "awaited").agg(F.count("*").alias("copies"))
+    ahead = (
+        crowded.groupBy(*tick)
+        .agg(F.min(_awaited_instant()).alias("first_awaited"))
+        .select(*tick, F.min("first_awaited").over(later_ticks).alias("instant"), F.lit(True).alias("awaited"))
+    )
+    return union_all([own, ahead], fill_missing=True)
+
+
+def _awaited_instant() -> Column:
+    return F.when(F.col("awaited"), F.col("instant"))
+
+
+def _before_this(ordered: WindowSpec) -> WindowSpec:
+    return ordered.rowsBetween(Window.unboundedPreceding, -1)
+
+
+def daily_peaks(spans: DataFrame, keys: Sequence[str], slicing: Slicing = HOURLY) -> DataFrame:
     """Per key and ``day``, its first instant, the most spans open at once (``peak``) and when first (``peak_at``).
 
     A span is open from ``start`` up to but excluding ``end``. Days without an open span have no row.
     """
+    if DAY % slicing.length:
+        raise ValueError("A slice must not reach into two days.")
     opens, closes = {"instant": "start", "change": F.lit(1)}, {"instant": "end", "change": F.lit(-1)}
-    highest_then_earliest = F.struct("level", F.negate("instant"))
-    by_hour = Window.partitionBy(*keys).orderBy("hour")
-    hours = (
-        spans.select(*keys, explode_rows(opens, closes))
-        .groupBy("instant", *keys)
-        .agg(F.sum("change").alias("change"))
-        .withColumn("hour", round_down("instant", HOUR))
-        .withColumn("level", F.sum("change").over(_so_far(Window.partitionBy("hour", *keys).orderBy("instant"))))
-        .groupBy("hour", *keys)
-        .agg(
-            F.sum("change").alias("net_change"),
-            F.min("instant").alias("first_change"),
-            F.max("level").alias("rise"),
-            F.max_by("instant", highest_then_earliest).alias("top_at"),
-        )
-        .withColumn("left_open", F.sum("net_change").over(_so_far(by_hour)))
-        .withColumn("next_change", F.lead("first_change").over(by_hour))
+    changes = spans.select(*keys, explode_rows(opens, closes))
+    calm, crowded = slicing.split(changes.withColumn("slice", round_down("instant", slicing.length)))
+
+    tick = ["tick", "slice", *keys]
+    ticks = _as_one_change(crowded.groupBy(*tick, "instant").agg(F.sum("change").alias("change")), tick)
+    by_slice = Window.partitionBy(*keys).orderBy("slice")
+    slices = (
+        _as_one_change(calm, ["slice", *keys], folded=ticks)
+        .withColumn("left_open", F.sum("change").over(by_slice))
+        .withColumn("next_change", F.lead("instant").over(by_slice))
     )
 
-    # A day peaks at the top of one of its hours, or at midnight with what an earlier day left open.
-    day, left_open, first_change = map(F.col, ("day", "left_open", "first_change"))
-    last_open = F.when(left_open > 0, F.col("next_change") - 1).otherwise(first_change)
-    own_day = day == round_down(first_change, DAY)
+    # A day peaks at the top of one of its slices, or at midnight with what an earlier day left open.
+    day, left_open, instant = map(F.col, ("day", "left_open", "instant"))
+    last_open = F.when(left_open > 0, F.col("next_change") - 1).otherwise(instant)
+    own_day = day == round_down(instant, DAY)
     return (
-        hours.withColumn("day", _each_slice(first_change, last_open, DAY))
-        .withColumn("level", F.when(own_day, left_open - F.col("net_change") + F.col("rise")).otherwise(left_open))
-        .withColumn("instant", F.when(own_day, F.col("top_at")).otherwise(day))
+        slices.withColumn("day", each_slice(instant, last_open, DAY))
+        .withColumn("level", left_open + F.when(own_day, F.col("overshoot")).otherwise(0))
+        .withColumn("top_at", F.when(own_day, F.col("top_at")).otherwise(day))
         .where("level > 0")
         .groupBy(*keys, "day")
-        .agg(F.max("level").alias("peak"), F.max_by("instant", highest_then_earliest).alias("peak_at"))
+        .agg(F.max("level").alias("peak"), _earliest_top().alias("peak_at"))
     )
 
 
-def _so_far(ordered: WindowSpec) -> WindowSpec:
-    return ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+def _as_one_change(changes: DataFrame, part: Sequence[str], folded: DataFrame | None = None) -> DataFrame:
+    """Fold each part's changes, and any smaller parts that are ``folded`` already, into one net ``change``.
+
+    It begins at ``instant``. On the way, at ``top_at``, the level lies ``overshoot`` above where it ends.
+    """
+    steps = changes.withColumns({"overshoot": F.lit(0), "top_at": F.col("instant")})
+    if folded is not None:
+        steps = steps.unionByName(folded.select(*steps.columns))
+    level = F.sum("change").over(Window.partitionBy(*part).orderBy("instant")) + F.col("overshoot")
+    return (
+        steps.withColumn("level", level)
+        .groupBy(*part)
+        .agg(
+            F.min("instant").alias("instant"),
+            F.sum("change").alias("change"),
+            (F.max("level") - F.sum("change")).alias("overshoot"),
+            _earliest_top().alias("top_at"),
+        )
+    )
 
 
-def _each_slice(start: Column, end: Column, length: int) -> Column:
-    """A generator of all slices from that of ``start`` to that of ``end``."""
-    return F.explode(F.sequence(round_down(start, length), round_down(end, length), F.lit(length).cast("bigint")))
+def _earliest_top() -> Column:
+    return F.max_by("top_at", F.struct("level", F.negate("top_at")))

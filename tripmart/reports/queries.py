@@ -125,17 +125,17 @@ def zone_net_flow(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def peak_concurrent_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The busiest instant of each day, per service."""
-    return fleet.peak_load(trip_data(spark, data_dir).facts("service_type", *TIMES))
+    return fleet.peak_load(trip_data(spark, data_dir).reusable_facts("service_type", *TIMES))
 
 
 def next_pickup_wait(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long a taxi that stays where it has dropped off would wait for the next fare."""
-    return fleet.waits_after_dropoff(trip_data(spark, data_dir).facts("service_type", *ROUTE, *TIMES))
+    return fleet.waits_after_dropoff(trip_data(spark, data_dir).reusable_facts("service_type", *ROUTE, *TIMES))
 
 
 def shareable_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many trips started within five minutes of another on the same route."""
-    facts = trip_data(spark, data_dir).facts("year", "month", "pickup_borough", *ROUTE, "pickup_datetime")
+    facts = trip_data(spark, data_dir).reusable_facts("year", "month", "pickup_borough", *ROUTE, "pickup_datetime")
     return fleet.sharing_potential(facts)
 
 

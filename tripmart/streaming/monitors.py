@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tripmart.functions.times import MINUTE, from_micros, in_file_month, month_key, to_micros
 from tripmart.models.marts import SERVICE_MONTH
 from tripmart.operators.combine import union_tagged
-from tripmart.operators.timeline import slot_of, with_session_start
+from tripmart.operators.sessions import slot_totals, with_session_start
 from tripmart.services import Service
 from tripmart.sources.warehouse import Warehouse
 from tripmart.streaming.feeds import Feeds, start_aggregate
@@ -50,18 +50,8 @@ def start_pickup_slots(feeds: Feeds, warehouse: Warehouse, every: str | None = N
     A session window would hold all of a zone in one task and, without a watermark, emit all periods
     in every batch. Slots spread a busy zone out, and a late record changes just one of them.
     """
-    slots = (
-        _raw_records(feeds)
-        .select("pulocationid", to_micros("pickup").alias("instant"))
-        .dropna()
-        .groupBy("pulocationid", slot_of("instant", _BUSY_GAP).alias("slot"))
-        .agg(
-            F.min("instant").alias("first_instant"),
-            F.max("instant").alias("last_instant"),
-            F.count("*").alias("pickups"),
-        )
-        .withColumn("month", month_key(from_micros("slot")))
-    )
+    pickups = _raw_records(feeds).select("pulocationid", to_micros("pickup").alias("instant")).dropna()
+    slots = slot_totals(pickups, ["pulocationid"], _BUSY_GAP).withColumn("month", month_key(from_micros("slot")))
     return start_aggregate(slots, warehouse, PICKUP_SLOTS, ["pulocationid", "slot"], ["month"], every)
 
 
@@ -70,7 +60,7 @@ def busy_periods(warehouse: Warehouse) -> DataFrame:
     return (
         with_session_start(warehouse.read(PICKUP_SLOTS), ["pulocationid"], _BUSY_GAP)
         .groupBy("pulocationid", from_micros("session_start").alias("first_pickup"))
-        .agg(from_micros(F.max("last_instant")).alias("last_pickup"), F.sum("pickups").alias("pickups"))
+        .agg(from_micros(F.max("last_instant")).alias("last_pickup"), F.sum("events").alias("pickups"))
         .where("pickups >= 2")
     )
 
