@@ -161,7 +161,7 @@ def test_a_stopped_refresh_can_be_rerun_and_touches_only_the_redelivered_months(
     building.store_facts(warehouse, delivery.conformed_services(), dimension)
     before = data_files(warehouse.root)
     arguments = warehouse, YELLOW, delivery.conformed("yellow_trips_reissued"), dimension
-    with stopped_at(Warehouse, "replace_partitions", when=lambda _, name, *args: name == MONTHLY):
+    with stopped_at(Warehouse, "replace_partitions", when=lambda _, name, *args, **kwargs: name == MONTHLY):
         building.refresh_facts(*arguments)
     building.refresh_facts(*arguments)
     assert rewritten_months(before, data_files(warehouse.root)) == {"year=2020/month=2", "year=2020/month=4"}

@@ -82,6 +82,17 @@ def trip_facts(conformed: Conformed, dimension: DataFrame, columns: Sequence[str
     return facts_of_records(record_sets(conformed), dimension, columns)
 
 
+def facts_by_month(conformed: Conformed, dimension: DataFrame) -> DataFrame:
+    """All :func:`trip_facts`, arranged so that writing them by service and month gives files of even size.
+
+    Staging scatters every month over all tasks. The trips are gathered again before they get their
+    ids and zone names, which would double the size of that shuffle.
+    """
+    trips = timely_trips(record_sets(conformed), [name for name in FACT_COLUMNS if name not in {"id", *_FROM_ZONES}])
+    gathered = trips.hint("rebalance", *SERVICE_MONTH).withColumn("id", trip_id())
+    return with_zones(gathered, dimension, "inner").select(*FACT_COLUMNS)
+
+
 def facts_of_records(
     sets: Iterable[DataFrame], dimension: DataFrame, columns: Sequence[str] = FACT_COLUMNS
 ) -> DataFrame:

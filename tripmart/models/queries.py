@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tripmart.models.data_tests import data_test_report
 from tripmart.models.inputs import Delivery, trip_data
-from tripmart.models.marts import DIMENSION, FACTS, MONTHLY, SERVICE_MONTH
+from tripmart.models.marts import DIMENSION, FACTS, MONTHLY, SERVICE_MONTH, facts_by_month
 from tripmart.models.staging import register_staging_views, stage_trips
 from tripmart.models.zones import validity_periods
 from tripmart.operators.combine import union_tagged
@@ -48,7 +48,8 @@ def dim_zones(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table: every sound trip of both services once, with the zones at both ends."""
     delivery = Delivery(spark, data_dir)
-    return delivery.results().replace(FACTS, delivery.facts(), SERVICE_MONTH)
+    facts = facts_by_month(delivery.conformed_services(), delivery.dimension())
+    return delivery.results().replace(FACTS, facts, SERVICE_MONTH, arranged=True)
 
 
 def fact_trips_monthly(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tripmart.functions.columns import is_any_of
 from tripmart.functions.numbers import or_zero
 from tripmart.models.data_tests import data_test_report
-from tripmart.models.marts import DIMENSION, FACTS, MONTHLY, SERVICE_MONTH, monthly_revenue, trip_facts
+from tripmart.models.marts import DIMENSION, FACTS, MONTHLY, SERVICE_MONTH, facts_by_month, monthly_revenue, trip_facts
 from tripmart.models.staging import Conformed
 from tripmart.models.zones import zone_dimension
 from tripmart.operators.checks import raise_on_error, worst_status
@@ -29,6 +29,8 @@ from tripmart.sources.warehouse import Warehouse
 
 TEST_RESULTS = "data_test_results"
 
+# The fingerprint of the lookup under the key ``zones``, and of each conformed month under ``service/year/month``.
+Inputs = Mapping[str, str]
 _ZONES = "zones"
 
 _log = logging.getLogger(__name__)
@@ -43,8 +45,8 @@ def build_and_test(warehouse: Warehouse, strict: bool = True) -> DataFrame:
 
 def store_facts(warehouse: Warehouse, conformed: Conformed, dimension: DataFrame) -> None:
     """Replace the fact table, and then the monthly table from the stored facts."""
-    facts = warehouse.replace(FACTS, trip_facts(conformed, dimension), SERVICE_MONTH)
-    warehouse.replace(MONTHLY, monthly_revenue(facts), SERVICE_MONTH)
+    _write_facts(warehouse, conformed, dimension)
+    _write_monthly(warehouse)
 
 
 def refresh_facts(warehouse: Warehouse, service: Service, redelivered: DataFrame, dimension: DataFrame) -> None:
@@ -53,12 +55,11 @@ def refresh_facts(warehouse: Warehouse, service: Service, redelivered: DataFrame
     The facts of a month depend on no other month's records, so this equals a full rebuild.
     """
     months = [(service.name, *month) for month in partitions_of(redelivered, MONTH_COLUMNS)]
-    warehouse.replace_partitions(FACTS, trip_facts({service: redelivered}, dimension), SERVICE_MONTH, months)
-    refreshed = warehouse.read(FACTS).where(is_any_of(SERVICE_MONTH, months))
-    warehouse.replace_partitions(MONTHLY, monthly_revenue(refreshed), SERVICE_MONTH, months)
+    _write_facts(warehouse, {service: redelivered}, dimension, months)
+    _write_monthly(warehouse, months)
 
 
-def check_marts(warehouse: Warehouse, strict: bool = True, inputs: Mapping[str, str] | None = None) -> DataFrame:
+def check_marts(warehouse: Warehouse, strict: bool = True, inputs: Inputs | None = None) -> DataFrame:
     """Run all data tests, store their report as ``data_test_results`` and return it.
 
     If ``strict``, a test that ends in ``error`` then raises ``DataTestError``. Warnings never do.
@@ -91,9 +92,13 @@ def run_end_to_end(lake: Lake, strict: bool = True) -> DataFrame:
 
     register_sources(lake)
     warehouse = lake.warehouse
-    dimension = _update(warehouse, DIMENSION, zone_dimension(warehouse.table(ZONE_SOURCE)), (), zones)
-    facts = _update(warehouse, FACTS, trip_facts(trip_sources(warehouse), dimension), SERVICE_MONTH, inputs)
-    _update(warehouse, MONTHLY, monthly_revenue(facts), SERVICE_MONTH, inputs)
+    if warehouse.built_from(DIMENSION) == zones:
+        warehouse.refresh(DIMENSION)
+    else:
+        warehouse.replace(DIMENSION, zone_dimension(warehouse.table(ZONE_SOURCE)), built_from=zones)
+    dimension = warehouse.read(DIMENSION)
+    _write_facts(warehouse, trip_sources(warehouse), dimension, _stale_months(warehouse, FACTS, inputs), inputs)
+    _write_monthly(warehouse, _stale_months(warehouse, MONTHLY, inputs), inputs)
     return check_marts(warehouse, strict, inputs)
 
 
@@ -112,23 +117,45 @@ def mart_summary(warehouse: Warehouse) -> DataFrame:
     return union_tagged("table_name", marts).withColumn("test_status", F.lit(status))
 
 
-def _update(
-    warehouse: Warehouse, name: str, rows: DataFrame, partition_by: Sequence[str], inputs: Mapping[str, str]
-) -> DataFrame:
-    """Make a table equal ``rows``: all of it if the zones have changed, else only the changed months."""
+def _stale_months(warehouse: Warehouse, name: str, inputs: Inputs) -> list[Partition] | None:
+    """The months of a table whose records have changed since it was written. None, for all, if the zones have."""
     built_from = warehouse.built_from(name)
     if built_from.get(_ZONES) != inputs[_ZONES]:
+        return None
+    changed = (key.split("/") for key in {*built_from, *inputs} if built_from.get(key) != inputs.get(key))
+    return sorted((service_type, int(year), int(month)) for service_type, year, month in changed)
+
+
+def _write_facts(
+    warehouse: Warehouse,
+    conformed: Conformed,
+    dimension: DataFrame,
+    months: Sequence[Partition] | None = None,
+    inputs: Inputs | None = None,
+) -> None:
+    # In the monthly run each task holds a single month already, so no second shuffle has to gather it.
+    is_one_month_each = months is not None and len({service_type for service_type, *_ in months}) == len(months)
+    facts = trip_facts(conformed, dimension) if is_one_month_each else facts_by_month(conformed, dimension)
+    _write_months(warehouse, FACTS, facts, months, inputs)
+
+
+def _write_monthly(
+    warehouse: Warehouse, months: Sequence[Partition] | None = None, inputs: Inputs | None = None
+) -> None:
+    monthly = monthly_revenue(warehouse.read(FACTS)).hint("rebalance", *SERVICE_MONTH)
+    _write_months(warehouse, MONTHLY, monthly, months, inputs)
+
+
+def _write_months(
+    warehouse: Warehouse, name: str, rows: DataFrame, months: Sequence[Partition] | None, inputs: Inputs | None
+) -> None:
+    """Make a table equal ``rows``: in the given ``months``, of which no others are computed, or else as a whole."""
+    if months is None:
         _log.info("Building all of %s", name)
-        return warehouse.replace(name, rows, partition_by, built_from=inputs)
-    stale = [_partition(key) for key in sorted({*built_from, *inputs}) if built_from.get(key) != inputs.get(key)]
-    if stale:
-        _log.info("Rebuilding %d months of %s", len(stale), name)
-        warehouse.replace_partitions(name, rows.where(is_any_of(partition_by, stale)), partition_by, stale, inputs)
+        warehouse.replace(name, rows, SERVICE_MONTH, inputs, arranged=True)
+    elif months:
+        _log.info("Rebuilding %d months of %s", len(months), name)
+        rows = rows.where(is_any_of(SERVICE_MONTH, months))
+        warehouse.replace_partitions(name, rows, SERVICE_MONTH, months, inputs, arranged=True)
     else:
         warehouse.refresh(name)
-    return warehouse.read(name)
-
-
-def _partition(key: str) -> Partition:
-    service_type, year, month = key.split("/")
-    return service_type, int(year), int(month)

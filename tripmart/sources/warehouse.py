@@ -38,6 +38,8 @@ class Warehouse:
     ``saveAsTable`` in overwrite mode drops the old rows before it computes the new ones. Here each
     version goes to a folder of its own, and the name moves to it once it is complete. The state
     is kept beside the data, so a session without a lasting metastore finds the tables again.
+
+    Rows are shuffled into files of even size per partition, unless the writer says that they are ``arranged``.
     """
 
     spark: SparkSession
@@ -71,11 +73,14 @@ class Warehouse:
         rows: DataFrame,
         partition_by: Sequence[str] = (),
         built_from: Mapping[str, str] | None = None,
+        *,
+        arranged: bool = False,
     ) -> DataFrame:
         """Create or replace a table and return its stored rows. Earlier versions stay on disk."""
         path = f"{self.root}/{name}/{files.unique_name()}"
         state = TableState(path, rows.schema.toNullable().toDDL(), partition_by, built_from)
-        _in_even_files(rows, partition_by).write.partitionBy(*partition_by).parquet(path)
+        rows = rows if arranged else _in_even_files(rows, partition_by)
+        rows.write.partitionBy(*partition_by).parquet(path)
         self.register(name, path, state.schema, partition_by)
         self._record(name, state)
         return self._scan(path, state.schema)
@@ -87,6 +92,8 @@ class Warehouse:
         partition_by: Sequence[str],
         expected: Iterable[Partition] = (),
         built_from: Mapping[str, str] | None = None,
+        *,
+        arranged: bool = False,
     ) -> None:
         """Replace the partitions that ``rows`` has data for, and empty the other ``expected`` ones.
 
@@ -94,11 +101,12 @@ class Warehouse:
         """
         state = self.state(name)
         if state is None:
-            self.replace(name, rows, partition_by, built_from)
+            self.replace(name, rows, partition_by, built_from, arranged=arranged)
             return
         if list(state.partition_by) != list(partition_by):
             raise ValueError(f"{name} is partitioned by {list(state.partition_by)}, not by {list(partition_by)}.")
-        overwrite_partitions(_in_even_files(rows, partition_by), state.path, partition_by, expected)
+        rows = rows if arranged else _in_even_files(rows, partition_by)
+        overwrite_partitions(rows, state.path, partition_by, expected)
         self.refresh(name)
         self._record(name, dataclasses.replace(state, built_from=built_from, pending=None))
 
