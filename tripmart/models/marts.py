@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.functions.times import in_file_month, month_end, seconds_between
-from tripmart.models.staging import TRIP_KEY, Conformed, record_sets, stage_punctual_trips
+from tripmart.models.staging import TRIP_KEY, Conformed, record_sets, stage_punctual_trips, trip_id
 from tripmart.services import Service
 
 DIMENSION, FACTS, MONTHLY = "dim_zones", "fact_trips", "fact_trips_monthly"
