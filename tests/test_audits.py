@@ -110,3 +110,48 @@ def test_an_edition_can_drop_admit_and_rename_facts(spark, deliver):
         "moved_trips": 0,
         "amount_change": 5,
     }
+
+
+def test_a_journey_is_vendorless_only_if_it_is_sound_and_nobody_has_claimed_it(spark, deliver):
+    lost, claimed = (trip(YELLOW, f"2020-02-1{day} 08:00", vendorid=None) for day in range(2))
+    unsound = trip(YELLOW, "2020-02-12 08:00", vendorid=None, pulocationid=7)
+    late_claim = claimed | {"vendorid": 2, "file_date": date(2020, 3, 2)}
+    (found,) = audits.vendorless_journeys(spark, deliver(lost, lost, claimed, late_claim, unsound)).collect()
+    assert (found.pickup_datetime.day, found.records, found.total_amount) == (10, 2, 17)
+
+
+def test_a_wrong_total_is_blamed_on_the_charge_of_its_size(spark, deliver):
+    # With these tolls, the charges add up to 22.
+    totals = enumerate([22, 16, 16, 28, 22.5])
+    records = [trip(YELLOW, f"2020-02-10 08:0{minute}", tolls_amount=6, total_amount=total) for minute, total in totals]
+    causes = audits.total_mismatch_causes(spark, deliver(*records)).collect()
+    assert {row.cause: (row.charge, row.trips, row.excess_amount) for row in causes} == {
+        "left_out": ("tolls_amount", 2, -12),
+        "doubled": ("tolls_amount", 1, 6),
+        "unexplained": (None, 1, 0.5),
+    }
+
+
+def test_late_records_are_expected_only_from_files_that_have_not_come(spark, deliver):
+    january, february = trip(YELLOW, "2020-01-10 08:00"), trip(YELLOW, "2020-02-10 08:00")
+    folder = deliver(*[january] * 8, *[january | {"file_date": date(2020, 2, 2)}] * 2, *[february] * 20)
+    months = audits.outstanding_late_records(spark, folder).orderBy("month").collect()
+    assert [row[3:] for row in months] == [(8, 2, 0), (20, 0, 5)]
+
+
+def test_a_surcharge_period_outlasts_odd_amounts_and_a_missing_file(spark, deliver):
+    fees = {1: [None], 2: [0, 0, 1.25], 4: [1.25, 1.25, 9], 5: [1.75], 6: [0], 7: [1.75]}
+    records = [trip(YELLOW, f"2020-0{month}-10", airport_fee=fee) for month in fees for fee in fees[month]]
+    periods = reports.surcharge_periods(spark, deliver(*records)).where("charge = 'airport_fee'")
+    assert [row[2:] for row in periods.orderBy("valid_from").collect()] == [
+        (1.25, date(2020, 2, 1), date(2020, 5, 1)),
+        (1.75, date(2020, 5, 1), date(2020, 6, 1)),
+        (1.75, date(2020, 7, 1), None),
+    ]
+
+
+def test_demand_breaks_where_its_level_changes_and_not_at_one_odd_day(spark, deliver):
+    daily = enumerate([8, 8, 0, 8, 8, 10, 1, 0, 2, 1], start=1)
+    records = [trip(YELLOW, f"2020-03-{day:02} 08:{minute:02}") for day, trips in daily for minute in range(trips)]
+    (found,) = reports.borough_demand_breaks(spark, deliver(*records)).collect()
+    assert found[:4] == ("North", date(2020, 3, 7), 7, 1)

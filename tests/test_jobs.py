@@ -59,15 +59,33 @@ def test_files_named_after_their_month_land_whatever_their_types(spark, lake, tm
     publish("yellow_tripdata_2020-02.parquet", "2.0", pa.string())
     publish("yellow_tripdata_2020-03.parquet.part", 3, pa.int64())
     publish("green_tripdata_2020-04.parquet", 4, pa.int64())
-    for _ in range(2):
-        months = landing.land_monthly_files(lake, YELLOW, str(tmp_path / "downloads"))
-    assert months == [Month(2020, 1), Month(2020, 2)]
+    assert landing.land_monthly_files(lake, YELLOW, str(tmp_path / "downloads")) == [Month(2020, 1), Month(2020, 2)]
+    assert landing.land_monthly_files(lake, YELLOW, str(tmp_path / "downloads")) == []
 
     conforming.catch_up_trips(lake, YELLOW)
     stored = publishing.read_conformed(lake.conformed(YELLOW), YELLOW)
     assert sorted((row.month, row.vendorid) for row in stored.collect()) == [(1, 1), (2, 2)]
 
 
+def test_only_files_that_are_new_changed_or_unfinished_are_landed(lake, tmp_path):
+    def publish(month, copies):
+        path = tmp_path / "downloads" / f"yellow_tripdata_2020-0{month}.parquet"
+        write_file(path, raw_schema(YELLOW), [trip(YELLOW, f"2020-0{month}-10 09:0{copy}") for copy in range(copies)])
+
+    def land():
+        return [month for _, month in landing.land_monthly_files(lake, YELLOW, str(tmp_path / "downloads"))]
+
+    for month in (1, 2, 3):
+        publish(month, copies=1)
+    with stopped_at(MonthlyStore, "write", when=lambda store, rows, expected: Month(2020, 3) in expected):
+        land()
+    publish(2, copies=5)
+    publish(4, copies=1)
+    assert land() == [2, 3, 4]
+    assert [row.row_count for row in lake.raw(YELLOW).row_counts().orderBy("month").collect()] == [1, 5, 1, 1]
+    landing.require_landed(lake, YELLOW.dataset)
+
+
 def test_the_monthly_job_replaces_its_own_month_only(spark, tmp_path):
     store = MonthlyStore(spark, str(tmp_path / "conformed"))
 
@@ -208,3 +226,15 @@ def test_the_command_line_goes_from_files_to_answers_despite_warnings(spark, lak
     run("sql", lake.root, statement, "--output", tmp_path / "lost")
     spark.catalog.setCurrentDatabase("default")
     assert spark.read.parquet(str(tmp_path / "lost")).first().lost == 1
+
+
+def test_a_republished_file_can_be_compared_and_merged_from_the_command_line(spark, landed, delivery, tmp_path):
+    conforming.catch_up_trips(landed, YELLOW)
+    arguments = [landed.root, "yellow", delivery.path("yellow_trips_reissued")]
+
+    assert main(["compare", *arguments, "--output", str(tmp_path / "changes")]) == 0
+    assert_same_rows(spark.read.parquet(str(tmp_path / "changes")), specified("reissue_changes", delivery.folder))
+
+    assert main(["--database", landed.database, "upsert", *arguments]) == 0
+    merged = redelivery.stored_trips(landed.warehouse, YELLOW)
+    assert_same_rows(merged, specified("upsert_reissued_trips", delivery.folder))

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.comparing import assert_same_rows, specified
 from tripmart.catalog import named_queries
+from tripmart.cli import main
 from tripmart.files import unique_name
 from tripmart.models.inputs import Delivery, main_table
 from tripmart.plans import building, landing
@@ -20,6 +22,10 @@ def built(spark, deliveries, tmp_path_factory):
     landing.land_zones(lake, delivery.table("taxi_zones"))
     for service in SERVICES:
         landing.land_trips(lake, service, delivery.table(main_table(service)))
+    for day, lines in pq.read_table(delivery.path("zone_csv_lines")).to_pandas().groupby("edition_date"):
+        edition = tmp_path_factory.mktemp("edition") / "zones.csv"
+        edition.write_text("".join(lines.line_text + "\r\n"), "utf-8")
+        main(["land-edition", lake.root, str(edition), str(day)])
     building.run_end_to_end(lake, strict=False)
     return lake
 
@@ -29,6 +35,8 @@ def built(spark, deliveries, tmp_path_factory):
     [
         "column_profile",
         "month_reconciliation",
+        "parse_zone_csv",
+        "borough_revenue_as_of",
         "run_data_tests",
         "route_travel_times",
         "service_zone_shares",
@@ -49,3 +57,15 @@ def test_the_quarantine_is_stored_in_the_lake_with_all_staged_columns(spark, bui
     stored = built.warehouse.read("rejected_trips")
     assert stored.count() == rejected.count() > 0
     assert {"fare_amount", "end_of_month", "reason"} <= set(stored.columns)
+
+
+@pytest.mark.parametrize("name", ["approx_distinct_trips", "approx_heavy_routes"])
+def test_a_lake_gives_the_estimates_of_its_delivery(spark, built, deliveries, name):
+    assert_same_rows(*(named_queries()[name](spark, folder) for folder in (built.root, deliveries["odd"])))
+
+
+def test_merging_the_same_edition_again_changes_no_zone(spark, built, deliveries):
+    first, second = (named_queries()["upsert_zone_lookup"](spark, built.root) for _ in range(2))
+    assert_same_rows(first, specified("upsert_zone_lookup", deliveries["odd"]))
+    assert_same_rows(second.drop("action"), first.drop("action"))
+    assert {row.action for row in second.collect()} == {"kept", "unchanged"}

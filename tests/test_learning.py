@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows, specified
 from tests.made_up import trip, write_delivery
-from tripmart.learning import anomalies, clusters, demand, queries, trip_models
+from tripmart.learning import anomalies, boroughs, clusters, demand, queries, trip_models
 from tripmart.models.inputs import Delivery
 from tripmart.runtime import materialize
 from tripmart.services import YELLOW
@@ -96,6 +96,30 @@ def test_zones_lie_nearest_to_their_own_cluster(spark, deliveries, data):
     assert found.squared_distance.sum() <= 0.6 * ((profiles - profiles.mean()) ** 2).to_numpy().sum()
 
 
+def test_hidden_boroughs_are_guessed_better_than_by_the_other_end(spark, deliveries, facts):
+    hidden = facts.withColumn("dropoff_locationid", F.expr(f"if({HELD_OUT}, NULL, dropoff_locationid)"))
+    dimension = Delivery(spark, deliveries["medium"]).dimension()
+    found = by_trip(boroughs.guess_boroughs(hidden.select(*boroughs.INPUTS), dimension))
+    held_out = by_trip(facts.where(HELD_OUT))
+    assert found.index.equals(held_out.index) and set(found.trip_end) == {"dropoff"}
+
+    wrong = (found.likely_borough != held_out.dropoff_borough).mean()
+    assert wrong <= 0.8 * (held_out.pickup_borough != held_out.dropoff_borough).mean()
+    assert found.probability.mean() == pytest.approx(1 - wrong, abs=0.05)
+
+
+def test_every_odd_trip_that_lacks_only_one_zone_gets_a_borough(spark, deliveries):
+    zones = specified("dim_zones", deliveries["odd"]).to_pandas().dropna(subset="id")
+    trips = specified("staged_trips", deliveries["odd"]).to_pandas().set_index(TRIP).sort_index()
+    trips = trips.query("start_of_month <= pickup_datetime < dropoff_datetime <= end_of_month")
+    starts_known, ends_known = trips.pickup_locationid.isin(zones.id), trips.dropoff_locationid.isin(zones.id)
+    expected = starts_known[starts_known != ends_known].map({True: "dropoff", False: "pickup"})
+
+    found = by_trip(queries.unknown_zone_boroughs(spark, deliveries["odd"]))
+    assert list(found.trip_end.items()) == list(expected.items())
+    assert found.likely_borough.isin(zones.borough).all() and found.probability.between(0, 1, "neither").all()
+
+
 def test_there_are_no_more_clusters_than_distinct_profiles(spark):
     rows = spark.range(5 * 24).selectExpr(
         "int(id % 5) AS pickup_locationid", "make_timestamp_ntz(2020, 1, 1, id % 5 % 2, 0, 0) AS pickup_datetime"

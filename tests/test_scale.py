@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows, specified
 from tripmart.functions.columns import is_any_of
-from tripmart.functions.times import HOUR
+from tripmart.functions.times import HOUR, MINUTE
 from tripmart.models.inputs import Delivery
-from tripmart.models.marts import SERVICE_MONTH, trip_facts
+from tripmart.models.marts import SERVICE_MONTH, facts_by_month, trip_facts
 from tripmart.models.staging import stage_trips
-from tripmart.operators.timeline import longest_gaps, with_neighbour_count
+from tripmart.operators.timeline import daily_peaks, longest_gaps, waits_for_next, with_neighbour_count
 from tripmart.plans.publishing import read_conformed
 from tripmart.runtime import materialize
 from tripmart.services import YELLOW
@@ -56,6 +56,13 @@ def metric_of(rows: DataFrame, operator: str, metric: str) -> list[int]:
     return [node.metrics().apply(metric).value() for node in nodes if node.nodeName().startswith(operator)]
 
 
+def most_rows_in_a_task(rows: DataFrame) -> int:
+    """Run each shuffle of a query, and return the size of the largest partition that any of them makes."""
+    nodes = operators_of(rows._jdf.queryExecution().executedPlan())
+    shuffled = (node.execute().toJavaRDD() for node in nodes if node.nodeName() == "Exchange")
+    return max(part.size() for partitions in shuffled for part in partitions.glom().collect())
+
+
 def test_conforming_needs_no_shuffle_and_no_python(delivery):
     assert not re.search("Exchange|Python", plan_of(delivery.conformed("yellow_trips_text")))
 
@@ -74,11 +81,12 @@ def test_the_facts_are_the_same_if_the_zones_are_too_large_to_broadcast(spark, d
     assert_same_rows(facts, specified("fact_trips", deliveries["odd"]))
 
 
-def test_the_facts_of_one_month_read_one_month(fixed_plans, deliveries, lake):
+@pytest.mark.parametrize("facts_of", [trip_facts, facts_by_month])
+def test_the_facts_of_one_month_read_one_month(fixed_plans, deliveries, lake, facts_of):
     delivery, store = Delivery(fixed_plans, deliveries["odd"]), lake.conformed(YELLOW)
     store.write(delivery.conformed("yellow_trips"))
     stored = read_conformed(MonthlyStore(fixed_plans, store.path), YELLOW)
-    facts = trip_facts({YELLOW: stored}, delivery.dimension()).where(is_any_of(SERVICE_MONTH, [("Yellow", 2020, 3)]))
+    facts = facts_of({YELLOW: stored}, delivery.dimension()).where(is_any_of(SERVICE_MONTH, [("Yellow", 2020, 3)]))
     march_files = list(Path(store.path, "year=2020", "month=3").glob("*.parquet"))
     assert metric_of(facts, "Scan parquet", "numFiles")[0] == len(march_files)
 
@@ -103,3 +111,20 @@ def test_the_events_of_one_key_are_spread_over_the_tasks(fixed_plans):
 
     by_key, by_slice = metric_of(longest_gaps(events, ["key"], 10), "Exchange", "shuffleRecordsWritten")
     assert by_key < by_slice / 25
+
+
+TIMELINE_OPERATORS = {
+    "gaps": lambda events: longest_gaps(events, ["key"], 10),
+    "neighbours": lambda events: with_neighbour_count(events, ["key"], 5 * MINUTE),
+    "waits": lambda events: waits_for_next(events, ["key"], 10 * MINUTE),
+    "waits from one instant": lambda events: waits_for_next(
+        events.withColumn("instant", F.expr("if(awaited, instant, 0)")), ["key"], 10 * MINUTE
+    ),
+    "peaks": lambda events: daily_peaks(events.withColumns({"start": F.lit(-1), "end": F.col("instant")}), ["key"]),
+}
+
+
+@pytest.mark.parametrize("operator", TIMELINE_OPERATORS.values(), ids=TIMELINE_OPERATORS)
+def test_a_burst_of_one_key_within_two_minutes_is_spread_over_the_tasks(fixed_plans, operator):
+    burst = fixed_plans.range(120_000).selectExpr("1 AS key", "id * 1000 AS instant", "id % 2 = 0 AS awaited")
+    assert most_rows_in_a_task(operator(materialize(burst))) < 120_000 / 2.5

@@ -8,8 +8,9 @@ from itertools import pairwise
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripmart.functions.columns import as_struct
 from tripmart.functions.numbers import HALF_A_CENT, added, array_sum, finite_sum, is_finite, or_zero
-from tripmart.functions.times import month_number
+from tripmart.functions.times import first_day_of_month, month_number
 from tripmart.models.marts import ENDS, JOURNEY_KEY, ROUTE, SERVICE_MONTH, TIMES, at_airport_rate
 from tripmart.models.staging import CHARGES
 from tripmart.operators.ranking import exact_quantiles, one_step_back
@@ -22,11 +23,40 @@ _AIRPORT_SERVICE_ZONE = "Airports"
 
 def unbalanced_totals(staged: DataFrame) -> DataFrame:
     """The staged trips whose ``total_amount`` is off from the sum of their ``charges`` by over half a cent."""
-    difference = F.abs(F.col("total_amount") - F.col("charges"))
+    return _unbalanced(staged).select("service_type", "id", "vendorid", "year", "month", "total_amount", "charges")
+
+
+def imbalance_causes(staged: DataFrame) -> DataFrame:
+    """Per vendor, the :func:`unbalanced_totals` by their ``cause``: a ``charge`` that was ``left_out`` or ``doubled``.
+
+    One cause that piles up at one vendor is a fault in its software. If several charges are as large
+    as the difference, the first of ``CHARGES`` is blamed. If none is, the total is ``unexplained``.
+    """
+    excess = F.col("excess")
+    suspects = [
+        F.when(F.abs(F.abs(excess) - F.abs(name)) <= HALF_A_CENT, as_struct({"name": F.lit(name), "amount": name}))
+        for name in CHARGES
+    ]
+    direction = excess * F.col("culprit.amount")
+    cause = F.when(direction < 0, "left_out").when(direction > 0, "doubled").otherwise("unexplained")
+    return (
+        _unbalanced(staged)
+        .withColumn("culprit", F.coalesce(*suspects))
+        .groupBy("service_type", "vendorid", cause.alias("cause"), F.col("culprit.name").alias("charge"))
+        .agg(
+            F.count("*").alias("trips"),
+            F.sum(excess).alias("excess_amount"),
+            F.min(first_day_of_month()).alias("first_month"),
+            F.max(first_day_of_month()).alias("last_month"),
+        )
+    )
+
+
+def _unbalanced(staged: DataFrame) -> DataFrame:
     return (
         staged.withColumn("charges", added(map(or_zero, CHARGES)))
-        .where(is_finite(difference) & (difference > HALF_A_CENT))
-        .select("service_type", "id", "vendorid", "year", "month", "total_amount", "charges")
+        .withColumn("excess", F.col("total_amount") - F.col("charges"))
+        .where(is_finite("excess") & (F.abs("excess") > HALF_A_CENT))
     )
 
 

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.functions.numbers import or_zero, sum_where
-from tripmart.functions.times import month_number, month_number_of
-from tripmart.models.marts import ROUTE, SERVICE_MONTH, TIMES, with_rejection_reason
+from tripmart.functions.times import in_file_month, month_number, month_number_of
+from tripmart.models.marts import ROUTE, SERVICE_MONTH, TIMES, ends_in_time, with_rejection_reason, with_zones
 from tripmart.models.staging import Conformed, all_records, stage_services
 from tripmart.operators.checks import Check, failing_rows
+from tripmart.runtime import materialize
 
 _JUDGED_COLUMNS = ("id", "year", "month", *ROUTE, *TIMES, "total_amount")
 
@@ -51,6 +52,24 @@ def misfiled_trips(conformed: Conformed, dimension: DataFrame) -> DataFrame:
     )
 
 
+def journeys_without_vendor(records: DataFrame, dimension: DataFrame) -> DataFrame:
+    """The sound journeys that staging drops only because none of their ``records`` names a vendor.
+
+    A journey is its service, times and zones, and has the greatest total that was filed for it. One
+    that was also filed with a vendor is left out, so adding these to the facts counts nothing twice.
+    """
+    journey = ["service_type", *ROUTE, *TIMES]
+    timely = records.where(F.isnull("vendorid") & in_file_month("pickup_datetime") & ends_in_time())
+    candidates = materialize(
+        with_zones(timely, dimension, "inner")
+        .groupBy(*SERVICE_MONTH, *ROUTE, *TIMES)
+        .agg(F.count("*").alias("records"), F.max("total_amount").cast("double").alias("total_amount"))
+    )
+    # Looking the records up among the few candidates spares them a shuffle if those fit a broadcast.
+    claimed = records.where("vendorid IS NOT NULL").select(*journey).join(candidates, journey, "left_semi")
+    return candidates.join(claimed.distinct(), journey, "left_anti").select(*candidates.columns)
+
+
 def reconciliation(conformed: Conformed, dimension: DataFrame) -> DataFrame:
     """Per service and file month, how its records split into vendorless, repeated, rejected and fact rows."""
     arrived = (

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripmart.audits import amounts, losses, outages, raw_files, repeats
+from tripmart.audits import amounts, late_filing, losses, outages, raw_files, repeats
 from tripmart.models.inputs import trip_data
 from tripmart.models.marts import JOURNEY_KEY, ROUTE, SERVICE_MONTH, TIMES
 from tripmart.models.staging import TRIP_KEY
@@ -25,6 +25,11 @@ def late_record_lags(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw_files.by_service(raw_files.filing_lags, trip_data(spark, data_dir).raw_layouts())
 
 
+def outstanding_late_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many records of each month can still be expected in files that have not come."""
+    return late_filing.outstanding_records(trip_data(spark, data_dir).records())
+
+
 def unknown_code_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw codes in each file that end up labelled Unknown for want of a definition."""
     return raw_files.by_service(raw_files.undefined_codes, trip_data(spark, data_dir).raw_layouts())
@@ -60,6 +65,12 @@ def recover_out_of_month_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return data.results().replace("recovered_trips", recovered, SERVICE_MONTH)
 
 
+def vendorless_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sound journeys that are missing from the facts only because no record names their vendor."""
+    data = trip_data(spark, data_dir)
+    return losses.journeys_without_vendor(data.records(), data.dimension())
+
+
 def month_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """What became of each file's records and revenue on the way to the fact table."""
     data = trip_data(spark, data_dir)
@@ -99,6 +110,11 @@ def total_amount_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     return amounts.unbalanced_totals(trip_data(spark, data_dir).staged())
 
 
+def total_mismatch_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which charges each vendor's meters leave out of the total or add to it twice."""
+    return amounts.imbalance_causes(trip_data(spark, data_dir).staged())
+
+
 def match_reversals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reversed amount, with the number of charges that it can cancel."""
     return amounts.reversals(trip_data(spark, data_dir).records())

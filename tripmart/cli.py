@@ -11,15 +11,16 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.catalog import named_queries
+from tripmart.models.conform import conform_trips
 from tripmart.models.staging import register_staging_views
 from tripmart.models.zones import zone_dimension
 from tripmart.operators.checks import DataTestError, raise_on_error
-from tripmart.plans import building, conforming, landing, publishing
+from tripmart.plans import building, conforming, landing, publishing, redelivery
 from tripmart.runtime import open_session
 from tripmart.services import SERVICES
 from tripmart.sources.lake import Lake
-from tripmart.sources.monthly import Month
-from tripmart.sources.zone_csv import read_zone_text
+from tripmart.sources.monthly import Month, with_file_month
+from tripmart.sources.zone_csv import read_zone_lines, read_zone_text
 from tripmart.streaming import monitors, trips
 from tripmart.streaming.feeds import watch
 
@@ -43,6 +44,7 @@ _ARGUMENTS = {
     "destination": {"help": "folder to write"},
     "checkpoint": {"help": "folder in which the stream keeps its progress"},
     "file_date": {"type": date.fromisoformat, "help": "any day of the file's month, YYYY-MM-DD"},
+    "edition_date": {"type": date.fromisoformat, "help": "day from which the edition applies, YYYY-MM-DD"},
     "first": {"type": Month.parse, "help": "first month, YYYY-MM"},
     "last": {"type": Month.parse, "help": "last month, YYYY-MM"},
     "job": {"choices": [*_STREAMS, *_STREAMS_WITH_ZONES]},
@@ -84,7 +86,7 @@ def _land(spark: SparkSession, arguments: Arguments) -> None:
 
 
 def _land_files(spark: SparkSession, arguments: Arguments) -> None:
-    """Put a folder's files named <service>_tripdata_YYYY-MM.parquet into the raw area."""
+    """Put a folder's new files named <service>_tripdata_YYYY-MM.parquet into the raw area."""
     for service in SERVICES:
         months = landing.land_monthly_files(_lake(spark, arguments), service, arguments.source)
         print(f"{service.name}: landed {len(months)} months")
@@ -95,6 +97,27 @@ def _land_zones(spark: SparkSession, arguments: Arguments) -> None:
     landing.land_zones(_lake(spark, arguments), read_zone_text(spark, arguments.source))
 
 
+def _land_edition(spark: SparkSession, arguments: Arguments) -> None:
+    """Keep a lookup CSV as a dated edition, for the queries about the zones' history."""
+    lines = read_zone_lines(spark, arguments.source)
+    landing.land_zone_edition(_lake(spark, arguments), lines, arguments.edition_date)
+
+
+def _compare(spark: SparkSession, arguments: Arguments) -> DataFrame:
+    """List the trips that a republished file adds, withdraws or corrects, without loading it."""
+    service = _SERVICES[arguments.service]
+    current = publishing.read_conformed(_lake(spark, arguments).conformed(service), service)
+    return redelivery.trip_changes(current, _conformed_source(spark, arguments), service)
+
+
+def _upsert(spark: SparkSession, arguments: Arguments) -> None:
+    """Merge a file by trip id into <service>_trips_merged, which starts out as the lake's staged trips."""
+    lake, service = _lake(spark, arguments), _SERVICES[arguments.service]
+    if not lake.warehouse.state(redelivery.merged_table(service)):
+        redelivery.upsert_trips(lake.warehouse, service, publishing.read_conformed(lake.conformed(service), service))
+    redelivery.upsert_trips(lake.warehouse, service, _conformed_source(spark, arguments))
+
+
 def _conform_month(spark: SparkSession, arguments: Arguments) -> None:
     """Conform one raw file into its month's folder."""
     service = _SERVICES[arguments.service]
@@ -176,6 +199,7 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Arguments], DataFrame | None]
     "land": (_land, ["lake", "service", "source", "--file-date"]),
     "land-files": (_land_files, ["lake", "source"]),
     "land-zones": (_land_zones, ["lake", "source"]),
+    "land-edition": (_land_edition, ["lake", "source", "edition_date"]),
     "run": (_run, ["lake"]),
     "conform-month": (_conform_month, ["service", "source", "destination", "file_date"]),
     "conform-zones": (_conform_zones, ["source", "destination"]),
@@ -183,6 +207,8 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Arguments], DataFrame | None]
     "publish": (_publish, ["lake", "--output"]),
     "build": (_build, ["lake"]),
     "test": (_test, ["lake"]),
+    "compare": (_compare, ["lake", "service", "source", "--file-date", "--output"]),
+    "upsert": (_upsert, ["lake", "service", "source", "--file-date"]),
     "stream-conform": (_stream_conform, ["service", "source", "destination", "checkpoint", "--every"]),
     "stream": (_stream, ["lake", "job", "--yellow", "--green", "--every"]),
     "query": (_query, ["name", "folder", "--output"]),
@@ -214,6 +240,11 @@ def _registered_lake(spark: SparkSession, arguments: Arguments) -> Lake:
     return lake
 
 
+def _conformed_source(spark: SparkSession, arguments: Arguments) -> DataFrame:
+    records = with_file_month(spark.read.parquet(arguments.source), arguments.file_date)
+    return conform_trips(records, _SERVICES[arguments.service])
+
+
 def _judge(report: DataFrame) -> None:
     _present(report.orderBy("model", "test", "column_name"))
     raise_on_error(report)

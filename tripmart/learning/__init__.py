@@ -1,4 +1,4 @@
-"""Models fitted to the facts: tariffs, tips, durations, demand and anomalies.
+"""Models fitted to the facts: tariffs, tips, durations, places, demand and anomalies.
 
 Every model first reduces the trips to sums or weighted cells, so that no solver iterates over them.
 """

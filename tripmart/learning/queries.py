@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripmart.learning import anomalies, clusters, demand, prices, trip_models
+from tripmart.learning import anomalies, boroughs, clusters, demand, prices, trip_models
 from tripmart.models.inputs import trip_data
-from tripmart.models.marts import SERVICE_MONTH
+from tripmart.models.marts import SERVICE_MONTH, timely_trips
+from tripmart.models.staging import record_sets
+from tripmart.runtime import materialize
 
 
 def tariff_fit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,6 +31,13 @@ def tip_propensity_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return trip_models.predict_tipping(trip_data(spark, data_dir).reusable_facts(*trip_models.TIPPING_INPUTS))
 
 
+def unknown_zone_boroughs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The likely borough at the unknown end of each trip that only this keeps out of the facts."""
+    data = trip_data(spark, data_dir)
+    trips = timely_trips(record_sets(data.conformed_services()), boroughs.INPUTS).select(*boroughs.INPUTS)
+    return boroughs.guess_boroughs(materialize(trips), data.dimension())
+
+
 def zone_demand_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pickup zones in four groups with a like rhythm over the day."""
     return clusters.cluster_daily_profiles(trip_data(spark, data_dir).facts("pickup_locationid", "pickup_datetime"))

@@ -51,6 +51,16 @@ def typed_values(schema: StructType, service: Service, names: Iterable[str] | No
     return {name: typed(name) for name in (targets if names is None else names) if name in targets}
 
 
+def usual_values(schema: StructType, service: Service, names: Iterable[str]) -> list[Column]:
+    """Raw fields in the types that they usually arrive in. Only those that a file holds otherwise are converted."""
+    found = {column.name.lower(): column.dataType.simpleString() for column in schema}
+    usual = {field.name: field.usual_type for field in service.fields}
+    return [
+        F.col(name) if found.get(name) == usual[name] else value.cast(usual[name]).alias(name)
+        for name, value in typed_values(schema, service, names).items()
+    ]
+
+
 def conform_trips(raw: DataFrame, service: Service) -> DataFrame:
     """Give raw records the service's types, label their codes and fill the gaps that have a meaning.
 

@@ -9,15 +9,17 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmart import files
-from tripmart.models.conform import conform_trips, conformed_ddl
+from tripmart.models.conform import conform_trips, conformed_ddl, usual_values
 from tripmart.models.marts import DIMENSION, FACT_COLUMNS, FACTS, MONTHLY, monthly_revenue, trip_facts
 from tripmart.models.staging import STAGED_COLUMNS, Conformed, all_records, stage_services
 from tripmart.models.zones import conform_lookup, zone_dimension
+from tripmart.operators.combine import tagged, union_all
 from tripmart.runtime import materialize
 from tripmart.services import GREEN, SERVICES, YELLOW, Service
 from tripmart.sources.lake import Lake
 from tripmart.sources.monthly import with_file_month
 from tripmart.sources.warehouse import Warehouse
+from tripmart.sources.zone_csv import EDITION_SCHEMA
 
 # The trip tables that a delivery may hold, and the service of each.
 TRIP_TABLES = {
@@ -63,13 +65,17 @@ class TripData(ABC):
         """The raw months behind :meth:`conformed_services`."""
 
     @abstractmethod
-    def conformed_services(self) -> Conformed:
-        """The conformed months of each service."""
+    def conformed_service(self, service: Service) -> DataFrame:
+        """The conformed months of a service."""
 
     @abstractmethod
     def zones(self) -> DataFrame:
         """The conformed lookup."""
 
+    @abstractmethod
+    def zone_editions(self) -> DataFrame:
+        """The dated editions of the lookup, as lines of text."""
+
     @abstractmethod
     def results(self) -> Warehouse:
         """Where a query stores the tables that it makes."""
@@ -78,6 +84,20 @@ class TripData(ABC):
         """All raw months there are, whatever their layout."""
         return self.raw_layouts()
 
+    def raw_keys(self) -> DataFrame:
+        """The service, file month, vendor, ``pickup_datetime`` and location ids of each raw record, as delivered."""
+
+        def keys_of(service: Service, records: DataFrame) -> DataFrame:
+            values = usual_values(records.schema, service, ["vendorid", service.pickup, "pulocationid", "dolocationid"])
+            keys = records.select("year", "month", *values).withColumnRenamed(service.pickup, "pickup_datetime")
+            return tagged(keys, "service_type", service.name)
+
+        return union_all(keys_of(layout.service, layout.records) for layout in self.raw_layouts())
+
+    def conformed_services(self) -> Conformed:
+        """The conformed months of each service."""
+        return {service: self.conformed_service(service) for service in SERVICES}
+
     def records(self) -> DataFrame:
         """The conformed records of both services under common column names, repeats included."""
         return all_records(self.conformed_services())
@@ -123,10 +143,6 @@ class Delivery(TripData):
         """A trip table with the ``year`` and ``month`` of each record's file."""
         return with_file_month(self.table(table))
 
-    def raw_services(self) -> dict[Service, DataFrame]:
-        """The raw regular months of each service."""
-        return {layout.service: layout.records for layout in self.raw_layouts()}
-
     def conformed(self, table: str) -> DataFrame:
         """The conformed records of a trip table."""
         return conform_trips(self.raw(table), TRIP_TABLES[table])
@@ -137,12 +153,15 @@ class Delivery(TripData):
     def raw_history(self) -> list[RawLayout]:
         return [self._layout(table) for tables in HISTORY_TABLES.values() for table in tables]
 
-    def conformed_services(self) -> Conformed:
-        return {service: self.conformed(main_table(service)) for service in SERVICES}
+    def conformed_service(self, service: Service) -> DataFrame:
+        return self.conformed(main_table(service))
 
     def zones(self) -> DataFrame:
         return conform_lookup(self.table("taxi_zones"))
 
+    def zone_editions(self) -> DataFrame:
+        return self.table("zone_csv_lines")
+
     def results(self) -> Warehouse:
         return Lake.scratch(self.spark).warehouse
 
@@ -165,12 +184,15 @@ class StoredLake(TripData):
             for records in self.lake.raw(service).read_layouts()
         ]
 
-    def conformed_services(self) -> Conformed:
-        return {service: self.lake.conformed(service).read(conformed_ddl(service)) for service in SERVICES}
+    def conformed_service(self, service: Service) -> DataFrame:
+        return self.lake.conformed(service).read(conformed_ddl(service))
 
     def zones(self) -> DataFrame:
         return self.spark.read.parquet(self.lake.conformed_zones)
 
+    def zone_editions(self) -> DataFrame:
+        return self.spark.read.schema(EDITION_SCHEMA).parquet(self.lake.zone_editions)
+
     def results(self) -> Warehouse:
         return self.lake.warehouse
 

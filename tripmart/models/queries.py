@@ -1,4 +1,7 @@
-"""The models over a delivery folder. Those that are tables are stored in a scratch lake and read back."""
+"""The models over a delivery folder or, except for the three marts, a built lake.
+
+Those that are tables are stored and read back.
+"""
 
 from __future__ import annotations
 
@@ -17,12 +20,12 @@ from tripmart.sources.zone_csv import parse_zone_lines
 
 def staging_yellow_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The yellow trips in the common shape, one row and one id per vendor and pickup time."""
-    return stage_trips(Delivery(spark, data_dir).conformed("yellow_trips"), YELLOW)
+    return stage_trips(trip_data(spark, data_dir).conformed_service(YELLOW), YELLOW)
 
 
 def staging_green_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The green trips in the common shape, one row and one id per vendor and pickup time."""
-    return stage_trips(Delivery(spark, data_dir).conformed("green_trips"), GREEN)
+    return stage_trips(trip_data(spark, data_dir).conformed_service(GREEN), GREEN)
 
 
 def staged_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,8 +35,8 @@ def staged_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dev_staging_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register the ten-row development views of the staging models, and list the ids that they show."""
-    delivery = Delivery(spark, data_dir)
-    views = register_staging_views(delivery.conformed_services(), delivery.zones(), target="dev")
+    data = trip_data(spark, data_dir)
+    views = register_staging_views(data.conformed_services(), data.zones(), target="dev")
     shown = union_tagged("model", {name: spark.table(name).select(F.col("id").cast("string")) for name in views})
     row_no = F.row_number().over(Window.partitionBy("model").orderBy("id"))
     return shown.select("model", row_no.alias("row_no"), "id")
@@ -66,10 +69,10 @@ def run_data_tests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_zone_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every data line of every edition of the lookup, split into its four fields."""
-    return parse_zone_lines(Delivery(spark, data_dir).table("zone_csv_lines"))
+    return parse_zone_lines(trip_data(spark, data_dir).zone_editions())
 
 
 def zone_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each zone was called and where it belonged, from when until when."""
-    delivery = Delivery(spark, data_dir)
-    return delivery.results().replace("zone_history", validity_periods(delivery.table("zone_csv_lines")))
+    data = trip_data(spark, data_dir)
+    return data.results().replace("zone_history", validity_periods(data.zone_editions()))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tripmart.functions.casts import to_int
 from tripmart.functions.columns import quoted
 from tripmart.operators.combine import compare
+from tripmart.operators.history import unchanged_periods
 from tripmart.operators.ranking import first_per_group
 from tripmart.services import UNKNOWN
 from tripmart.sources.zone_csv import ZONE_ATTRIBUTES, parse_zone_lines
@@ -63,20 +64,9 @@ def validity_periods(lines: DataFrame) -> DataFrame:
     """
     # One row per edition, so this unpartitioned window is tiny.
     next_edition = F.lead("edition_date").over(Window.orderBy("edition_date"))
-    editions = lines.select("edition_date").distinct().withColumn("next_edition", next_edition)
-
-    by_edition = Window.partitionBy("id").orderBy("edition_date")
-    description = F.struct(*ZONE_ATTRIBUTES)
-    was_listed_before = F.equal_null(F.lag("next_edition").over(by_edition), "edition_date")
-    is_unchanged = F.equal_null(F.lag(description).over(by_edition), description)
-    return (
-        _listed_zones(lines)
-        .join(editions, "edition_date")
-        .withColumn("changed_on", F.when(~(was_listed_before & is_unchanged), F.col("edition_date")))
-        .withColumn("valid_from", F.max("changed_on").over(by_edition))
-        .groupBy("id", *ZONE_ATTRIBUTES, "valid_from")
-        .agg(F.max_by("next_edition", "edition_date").alias("valid_to"))
-    )
+    editions = lines.select("edition_date").distinct().withColumn("valid_to", next_edition)
+    listings = _listed_zones(lines).join(editions, "edition_date").withColumnRenamed("edition_date", "valid_from")
+    return unchanged_periods(listings, ["id"], ZONE_ATTRIBUTES)
 
 
 def _listed_zones(lines: DataFrame) -> DataFrame:

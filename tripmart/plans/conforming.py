@@ -9,7 +9,6 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart import files
 from tripmart.functions.numbers import or_zero
 from tripmart.models.conform import conform_layouts, conform_trips
 from tripmart.models.zones import conform_lookup
@@ -17,15 +16,11 @@ from tripmart.operators.combine import union_tagged
 from tripmart.plans.landing import require_landed
 from tripmart.runtime import concurrently
 from tripmart.services import SERVICES, Service
-from tripmart.sources.fingerprints import folder_fingerprint, month_fingerprints
+from tripmart.sources.fingerprints import folder_fingerprint, is_made_from, mark_made_from, month_fingerprints
 from tripmart.sources.lake import ZONE_DATASET, Lake
 from tripmart.sources.monthly import MONTH_COLUMNS, Month, MonthlyStore, with_file_month
 from tripmart.sources.zone_csv import read_zone_csv
 
-# A finished folder holds a file of this name plus the fingerprint of the raw files that it was made
-# from. Any overwrite of the folder takes the file with it.
-_FINISHED = "_CONFORMED_FROM_"
-
 MONTHS_PER_WRITE = 12
 
 _log = logging.getLogger(__name__)
@@ -70,26 +65,24 @@ def catch_up_trips(
     require_landed(lake, service.dataset)
     raw, conformed = lake.raw(service), lake.conformed(service)
     landed = {month: mark for month, mark in month_fingerprints(raw).items() if months is None or month in months}
-    markers = {month: f"{month.folder}/{_FINISHED}{mark}" for month, mark in landed.items()}
-    finished = set(files.find(lake.spark, conformed.path, f"*/*/{_FINISHED}*"))
-    pending = sorted(month for month in landed if markers[month] not in finished)
+    finished = {month for month, mark in landed.items() if is_made_from(lake.spark, conformed.folder_of(month), mark)}
+    pending = sorted(landed.keys() - finished)
 
     for start in range(0, len(pending), months_per_write):
         batch = pending[start : start + months_per_write]
         _log.info("Conforming %d months of %s, from %s on", len(batch), service.dataset, batch[0].folder)
         conformed.write(conform_layouts(raw.read_layouts(batch), service), expected=batch)
         for month in batch:
-            files.write_text(lake.spark, f"{conformed.path}/{markers[month]}")
+            mark_made_from(lake.spark, conformed.folder_of(month), landed[month])
 
 
 def catch_up_zones(lake: Lake) -> str:
     """Conform the raw lookup unless that is done, and return its fingerprint."""
     require_landed(lake, ZONE_DATASET)
     fingerprint = folder_fingerprint(lake.spark, lake.raw_zones)
-    marker = f"{lake.conformed_zones}/{_FINISHED}{fingerprint}"
-    if not files.exists(lake.spark, marker):
+    if not is_made_from(lake.spark, lake.conformed_zones, fingerprint):
         conform_zone_file(lake.spark, lake.raw_zones, lake.conformed_zones)
-        files.write_text(lake.spark, marker)
+        mark_made_from(lake.spark, lake.conformed_zones, fingerprint)
     return fingerprint
 
 

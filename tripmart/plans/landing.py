@@ -13,8 +13,10 @@ from tripmart import files
 from tripmart.operators.combine import union_tagged
 from tripmart.runtime import concurrently
 from tripmart.services import SERVICES, Service
+from tripmart.sources.fingerprints import folder_fingerprint, is_made_from, mark_made_from
 from tripmart.sources.lake import ZONE_DATASET, Lake
 from tripmart.sources.monthly import Month, monthly_files, with_file_month
+from tripmart.sources.partitions import overwrite_partitions
 from tripmart.sources.zone_csv import read_zone_csv, write_zone_csv
 
 _LANDED = "landed"
@@ -35,20 +37,25 @@ def land_trips(lake: Lake, service: Service, records: DataFrame, file_date: date
 
 
 def land_monthly_files(lake: Lake, service: Service, folder: str) -> list[Month]:
-    """Land each file in ``folder`` that is named ``<service>_tripdata_YYYY-MM.parquet``, and return their months.
+    """Land the new and changed files named ``<service>_tripdata_YYYY-MM.parquet``, and return their months.
 
-    Every file is read on its own, so the months may differ in their columns and types.
+    Every file is read on its own, so the months may differ in their columns and types. A file that
+    has been landed is passed over, so ``folder`` may keep the whole history.
     """
-    paths = monthly_files(lake.spark, folder, service)
-
-    def land(month: Month) -> None:
-        records = with_file_month(lake.spark.read.parquet(paths[month]), month.first_day)
-        lake.raw(service).write(records, expected=[month])
-
-    if paths:
-        with _landing(lake, service.dataset):
-            concurrently(lake.spark, land, paths)
-    return sorted(paths)
+    paths, raw = monthly_files(lake.spark, folder, service), lake.raw(service)
+
+    def land(month: Month) -> Month | None:
+        fingerprint = folder_fingerprint(lake.spark, paths[month])
+        if is_made_from(lake.spark, raw.folder_of(month), fingerprint):
+            return None
+        raw.write(with_file_month(lake.spark.read.parquet(paths[month]), month.first_day), expected=[month])
+        mark_made_from(lake.spark, raw.folder_of(month), fingerprint)
+        return month
+
+    if not paths:
+        return []
+    with _landing(lake, service.dataset):
+        return sorted(filter(None, concurrently(lake.spark, land, paths)))
 
 
 def land_zones(lake: Lake, lookup: DataFrame) -> None:
@@ -57,6 +64,11 @@ def land_zones(lake: Lake, lookup: DataFrame) -> None:
         write_zone_csv(lookup, lake.raw_zones)
 
 
+def land_zone_edition(lake: Lake, lines: DataFrame, edition_date: date) -> None:
+    """Keep the lines of a lookup file as the edition that applies from a date. The lookup in use stays as it is."""
+    overwrite_partitions(lines.withColumn("edition_date", F.lit(edition_date)), lake.zone_editions, ["edition_date"])
+
+
 def require_landed(lake: Lake, dataset: str) -> None:
     """Raise if a landing of the dataset is under way or was cut short."""
     status = _status_file(lake, dataset)

@@ -1,10 +1,13 @@
-"""The jobs run from start to end over a delivery folder, each in a scratch lake of its own."""
+"""The jobs run from start to end over a delivery folder, each in a scratch lake of its own.
+
+The two that take in an edition of the lookup also work on a built lake.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripmart.models.inputs import HISTORY_TABLES, TRIP_TABLES, Delivery, main_table
+from tripmart.models.inputs import HISTORY_TABLES, TRIP_TABLES, Delivery, main_table, trip_data
 from tripmart.models.marts import MONTHLY
 from tripmart.plans import building, conforming, landing, publishing, redelivery
 from tripmart.runtime import concurrently
@@ -15,7 +18,7 @@ from tripmart.sources.monthly import Month, MonthlyStore
 # The months that a backfill covers unless told otherwise.
 FIRST_MONTH, LAST_MONTH = Month(2019, 1), Month(2021, 12)
 
-_ZONE_TABLE = "taxi_zones"
+_ZONE_TABLE, _MERGED_ZONES = "taxi_zones", "zones_merged"
 _MAIN_TABLES = tuple(main_table(service) for service in SERVICES)
 
 
@@ -136,15 +139,17 @@ def refresh_marts_incrementally(spark: SparkSession, data_dir: str) -> DataFrame
 
 def lookup_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many facts of each month the newest edition of the lookup would drop, admit, rename or move."""
-    delivery = Delivery(spark, data_dir)
-    return redelivery.edition_impact(delivery.conformed_services(), delivery.zones(), delivery.table("zone_csv_lines"))
+    data = trip_data(spark, data_dir)
+    return redelivery.edition_impact(data.conformed_services(), data.zones(), data.zone_editions())
 
 
 def upsert_zone_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the zones, merge the newest edition of the lookup in, and say what that did to each zone."""
-    delivery, warehouse = Delivery(spark, data_dir), Lake.scratch(spark).warehouse
-    warehouse.replace("zones", delivery.zones())
-    return redelivery.upsert_zones(warehouse, "zones", delivery.table("zone_csv_lines"))
+    data = trip_data(spark, data_dir)
+    warehouse = data.results()
+    if not warehouse.state(_MERGED_ZONES):
+        warehouse.replace(_MERGED_ZONES, data.zones())
+    return redelivery.upsert_zones(warehouse, _MERGED_ZONES, data.zone_editions())
 
 
 def _landed(delivery: Delivery, *tables: str) -> Lake:

@@ -9,7 +9,7 @@ from tripmart.functions.columns import is_any_of
 from tripmart.functions.numbers import HALF_A_CENT, finite_sum, or_zero, sum_where
 from tripmart.functions.times import month_key
 from tripmart.models.marts import BOROUGH_ROUTE, ROUTE, SERVICE_MONTH, timely_trips, trip_facts, with_zones
-from tripmart.models.staging import Conformed, record_sets, stage_trips, staging_name
+from tripmart.models.staging import Conformed, record_sets, stage_trips
 from tripmart.models.zones import latest_edition, merge_edition, zone_dimension
 from tripmart.operators.combine import compare, union_tagged
 from tripmart.plans.conforming import month_totals
@@ -93,12 +93,17 @@ def upsert_trips(warehouse: Warehouse, service: Service, conformed: DataFrame) -
     id, so a trip stays in its partition even when it is redelivered in another month's file.
     """
     staged = stage_trips(conformed, service).withColumn("pickup_month", month_key("pickup_datetime"))
-    warehouse.merge(staging_name(service), staged, key=["id"], partition_by=["pickup_month"])
+    warehouse.merge(merged_table(service), staged, key=["id"], partition_by=["pickup_month"])
+
+
+def merged_table(service: Service) -> str:
+    """The name of the table that :func:`upsert_trips` maintains."""
+    return f"{service.slug}_trips_merged"
 
 
 def stored_trips(warehouse: Warehouse, service: Service) -> DataFrame:
     """The staged trips that :func:`upsert_trips` maintains."""
-    return warehouse.read(staging_name(service)).drop("pickup_month")
+    return warehouse.read(merged_table(service)).drop("pickup_month")
 
 
 def upsert_zones(warehouse: Warehouse, table: str, lines: DataFrame) -> DataFrame:

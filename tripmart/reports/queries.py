@@ -1,4 +1,4 @@
-"""The reports over a delivery folder or, unless they ask for a ``Delivery``, a built lake.
+"""The reports over a delivery folder or a built lake.
 
 A report that names its fact columns lets a delivery be staged from a narrower scan and shuffle.
 """
@@ -7,10 +7,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripmart.models.inputs import Delivery, trip_data
+from tripmart.models.inputs import trip_data
 from tripmart.models.marts import BOROUGH_ROUTE, ROUTE, SERVICE_MONTH, TIMES
 from tripmart.models.zones import validity_periods
-from tripmart.reports import fleet, revenue, routes, summaries, trends
+from tripmart.reports import fleet, revenue, routes, summaries, surcharges, trends
 
 
 def trend_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,6 +48,16 @@ def unusual_demand_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.unusual_days(trip_data(spark, data_dir).facts("service_type", "pickup_datetime"))
 
 
+def borough_demand_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The day on which each borough's demand moved to another level, and the levels before and after."""
+    return trends.demand_breaks(trip_data(spark, data_dir).facts("pickup_borough", "pickup_datetime"))
+
+
+def surcharge_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From when until when each service levied each flat charge, and at what amount."""
+    return surcharges.levied_amounts(trip_data(spark, data_dir).records())
+
+
 def fare_change_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each month's year-on-year change in fares is due to volume, to routes and to prices."""
     return revenue.fare_bridge(trip_data(spark, data_dir).facts(*SERVICE_MONTH, *BOROUGH_ROUTE, "fare_amount"))
@@ -96,9 +106,9 @@ def zone_revenue_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def borough_revenue_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly revenue per borough, under the borders that applied on the day of each trip."""
-    delivery = Delivery(spark, data_dir)
-    facts = delivery.facts("year", "month", "pickup_locationid", "pickup_borough", "pickup_datetime", "total_amount")
-    return revenue.by_historical_borough(facts, validity_periods(delivery.table("zone_csv_lines")))
+    data = trip_data(spark, data_dir)
+    facts = data.facts("year", "month", "pickup_locationid", "pickup_borough", "pickup_datetime", "total_amount")
+    return revenue.by_historical_borough(facts, validity_periods(data.zone_editions()))
 
 
 def payment_mix_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,8 +151,8 @@ def shareable_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a sketch of each raw month, and estimate from these the distinct trips per month, year and service."""
-    delivery = Delivery(spark, data_dir)
-    sketches = delivery.results().replace("trip_sketches", summaries.trip_sketches(delivery.raw_services()))
+    data = trip_data(spark, data_dir)
+    sketches = data.results().replace("trip_sketches", summaries.trip_sketches(data.raw_keys()))
     return summaries.distinct_trip_estimates(sketches)
 
 
@@ -154,7 +164,7 @@ def approx_fare_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_heavy_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The routes that stand out among each service's raw records."""
-    return summaries.heavy_routes(Delivery(spark, data_dir).raw_services())
+    return summaries.heavy_routes(trip_data(spark, data_dir).raw_keys())
 
 
 def stratified_trip_sample(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
@@ -10,9 +9,7 @@ from pyspark.sql import functions as F
 
 from tripmart.functions.numbers import is_finite
 from tripmart.models.marts import SERVICE_MONTH
-from tripmart.operators.combine import union_tagged
 from tripmart.operators.ranking import lowest_digests
-from tripmart.services import Service
 
 # 2^14 registers give a standard error of 0.8% in at most 16 KiB per sketch.
 _SKETCH_BITS = 14
@@ -21,17 +18,13 @@ _QUANTILE_ACCURACY = 2000
 _FARE_QUANTILES = {"p50_fare": 0.5, "p90_fare": 0.9, "p99_fare": 0.99}
 
 
-def trip_sketches(raw: Mapping[Service, DataFrame]) -> DataFrame:
+def trip_sketches(raw_keys: DataFrame) -> DataFrame:
     """Per service and file month, a HyperLogLog ``sketch`` of the trip keys among its raw ``records``."""
-
-    def trip_keys(service: Service) -> DataFrame:
-        keyed = raw[service].where(F.isnotnull("vendorid") & F.isnotnull(service.pickup))
-        return keyed.select("year", "month", F.xxhash64("vendorid", service.pickup).alias("trip"))
-
+    trip = F.xxhash64("vendorid", "pickup_datetime")
     return (
-        union_tagged("service_type", {service.name: trip_keys(service) for service in raw})
+        raw_keys.dropna(subset=["vendorid", "pickup_datetime"])
         .groupBy(*SERVICE_MONTH)
-        .agg(F.count("*").alias("records"), F.hll_sketch_agg("trip", _SKETCH_BITS).alias("sketch"))
+        .agg(F.count("*").alias("records"), F.hll_sketch_agg(trip, _SKETCH_BITS).alias("sketch"))
     )
 
 
@@ -56,15 +49,14 @@ def fare_quantile_estimates(facts: DataFrame) -> DataFrame:
     )
 
 
-def heavy_routes(raw: Mapping[Service, DataFrame], min_share: float = 0.0015) -> DataFrame:
+def heavy_routes(raw_keys: DataFrame, min_share: float = 0.0015) -> DataFrame:
     """The pairs of raw location ids that carry at least ``min_share`` of a service's records.
 
     The counts are in fact exact. Each task reduces its records to one row per route, which is no
     larger than a frequency sketch of the same precision would be, and faster to build.
     """
     route = ("pulocationid", "dolocationid")
-    located = union_tagged("service_type", {service.name: records.select(*route) for service, records in raw.items()})
-    counts = located.dropna().groupBy("service_type", *route).agg(F.count("*").alias("approx_records"))
+    counts = raw_keys.dropna(subset=route).groupBy("service_type", *route).agg(F.count("*").alias("approx_records"))
     totals = counts.groupBy("service_type").agg(F.sum("approx_records").alias("all_records"))
     return (
         counts.join(F.broadcast(totals), "service_type")  # One row per service.

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tripmart.functions.numbers import or_zero, relative_change, sum_where
 from tripmart.functions.times import date_of, first_day_of_month
 from tripmart.models.marts import is_service
-from tripmart.operators.ranking import one_step_back
+from tripmart.operators.ranking import first_per_group, one_step_back
 from tripmart.services import GREEN, YELLOW
 
 # The last full year before the slump, and the year in which the recovery is measured.
@@ -91,7 +91,7 @@ def daily_series(facts: DataFrame) -> DataFrame:
     """Each service's trips and takings on every day of its range, with a weekly mean and a monthly running sum."""
     last_week = Window.partitionBy("service_type").orderBy("pickup_date").rowsBetween(-6, Window.currentRow)
     this_month = Window.partitionBy("service_type", F.trunc("pickup_date", "month")).orderBy("pickup_date")
-    return _every_day(facts, total_amount=F.sum("total_amount")).withColumns(
+    return _every_day(facts, "service_type", total_amount=F.sum("total_amount")).withColumns(
         {"avg_trips_7d": F.avg("trips").over(last_week), "month_to_date_amount": F.sum("total_amount").over(this_month)}
     )
 
@@ -107,24 +107,46 @@ def unusual_days(facts: DataFrame, weeks_around: int = 3, min_change: float = 0.
     trips, usual = F.col("trips"), F.col("usual_trips")
     score = (trips - usual) / F.sqrt(F.greatest(usual, F.lit(1)))
     return (
-        _every_day(facts)
+        _every_day(facts, "service_type")
         .withColumn("usual_trips", F.percentile(trips, 0.5).over(same_weekday.rowsBetween(-weeks_around, weeks_around)))
         .where((F.abs(trips - usual) >= min_change * usual) & (F.abs(score) >= min_score))
         .withColumns({"trips_change": relative_change(trips, usual), "score": score})
     )
 
 
-def _every_day(facts: DataFrame, **sums: Column) -> DataFrame:
-    """Per service and ``pickup_date`` from its first to its last, ``trips`` and other sums; 0 on quiet days."""
+def demand_breaks(facts: DataFrame, key: str = "pickup_borough") -> DataFrame:
+    """Per ``key``, the ``break_date`` from which its daily trips moved to another level, and by how much.
+
+    Of all ways to cut the days in two, the one is taken whose two means leave the least squared
+    error; the earliest if several tie. A key with a single day has no row.
+    """
+    series = Window.partitionBy(key)
+    earlier = series.orderBy("pickup_date").rowsBetween(Window.unboundedPreceding, -1)
+    days_before, trips_before = F.count("*").over(earlier), F.sum("trips").over(earlier)
+    days_after, trips_after = F.count("*").over(series) - days_before, F.sum("trips").over(series) - trips_before
+    contrast = trips_before * days_after - trips_after * days_before
+    cuts = _every_day(facts, key).select(
+        key,
+        F.col("pickup_date").alias("break_date"),
+        F.try_divide(trips_before, days_before).alias("daily_trips_before"),
+        (trips_after / days_after).alias("daily_trips_after"),
+        F.try_divide(contrast**2, days_before * days_after).alias("explained"),
+    )
+    best = first_per_group(cuts.where("explained IS NOT NULL"), [key], [F.desc("explained"), "break_date"])
+    return best.drop("explained").withColumn("trips_change", relative_change("daily_trips_after", "daily_trips_before"))
+
+
+def _every_day(facts: DataFrame, key: str, **sums: Column) -> DataFrame:
+    """Per ``key`` and ``pickup_date`` from its first to its last, ``trips`` and other sums; 0 on quiet days."""
     sums = {"trips": F.count("*"), **sums}
-    next_busy_day = F.lead("busy_day").over(Window.partitionBy("service_type").orderBy("busy_day"))
+    next_busy_day = F.lead("busy_day").over(Window.partitionBy(key).orderBy("busy_day"))
     is_busy = F.col("pickup_date") == F.col("busy_day")
     return (
-        facts.groupBy("service_type", date_of("pickup_datetime").alias("busy_day"))
+        facts.groupBy(key, date_of("pickup_datetime").alias("busy_day"))
         .agg(*(total.alias(name) for name, total in sums.items()))
         .withColumn("quiet_until", F.coalesce(F.date_sub(next_busy_day, 1), "busy_day"))
         .withColumn("pickup_date", F.explode(F.sequence("busy_day", "quiet_until")))
-        .select("service_type", "pickup_date", *(or_zero(F.when(is_busy, F.col(name))).alias(name) for name in sums))
+        .select(key, "pickup_date", *(or_zero(F.when(is_busy, F.col(name))).alias(name) for name in sums))
     )
 
 

@@ -1,12 +1,18 @@
-"""Short texts that change whenever the files in a folder do. They come from listings, not contents."""
+"""Short texts that change whenever the files in a folder do. They come from listings, not contents.
+
+A job marks a finished folder with the fingerprint of its input, and so knows next time what is left to do.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from tripmart import files
 from tripmart.sources.monthly import MONTH_COLUMNS, Month, MonthlyStore
 
+_MARKER = "_MADE_FROM_"
+
 
 def folder_fingerprint(spark: SparkSession, path: str) -> str:
     """The fingerprint of a file or folder."""
@@ -21,5 +27,15 @@ def month_fingerprints(store: MonthlyStore) -> dict[Month, str]:
     return {Month(row.year, row.month): row.fingerprint for row in months.collect()}
 
 
+def mark_made_from(spark: SparkSession, folder: str, fingerprint: str) -> None:
+    """Note in a finished folder what it was made from. Any overwrite of the folder takes the note with it."""
+    files.write_text(spark, f"{folder}/{_MARKER}{fingerprint}")
+
+
+def is_made_from(spark: SparkSession, folder: str, fingerprint: str) -> bool:
+    """Whether a folder was finished from the input with this fingerprint."""
+    return files.exists(spark, f"{folder}/{_MARKER}{fingerprint}")
+
+
 def _fingerprint() -> Column:
     return F.hex(F.bit_xor(F.xxhash64("_metadata.file_name", "length", "modificationTime"))).alias("fingerprint")

@@ -42,6 +42,11 @@ class Lake:
         """The folder of the lookup CSV."""
         return f"{self.root}/raw/{ZONE_DATASET}"
 
+    @property
+    def zone_editions(self) -> str:
+        """The folder of the lookup's dated editions."""
+        return f"{self.root}/raw/{ZONE_DATASET}_editions"
+
     @property
     def conformed_zones(self) -> str:
         """The folder of the conformed lookup."""

@@ -90,6 +90,10 @@ class MonthlyStore:
         """The months that have a folder."""
         return sorted(self._folders())
 
+    def folder_of(self, month: Month) -> str:
+        """Where a month is written."""
+        return f"{self.path}/{month.folder}"
+
     def write(self, rows: DataFrame, expected: Iterable[Month] = ()) -> None:
         """Replace the months of ``rows`` and no others. An ``expected`` month without rows is emptied.
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 ZONE_ATTRIBUTES = ("borough", "zone", "service_zone")
 ZONE_SCHEMA = "id int, borough string, zone string, service_zone string"
+EDITION_SCHEMA = "edition_date date, line_no bigint, line_text string"
 
 # Standard quoting, under which a quote is doubled and a backslash is plain text. Spaces are data.
 _DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
@@ -32,6 +33,13 @@ def read_zone_csv(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(ZONE_SCHEMA).options(**options).csv(path)
 
 
+def read_zone_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Read one lookup file, which is small, as ``line_no`` from 1 and ``line_text`` without the line end."""
+    lines = F.split(F.regexp_replace("value", r"\r?\n\z", ""), r"\r?\n")
+    numbered = spark.read.text(path, wholetext=True).select(F.posexplode(lines).alias("position", "line_text"))
+    return numbered.select((F.col("position") + 1).cast("bigint").alias("line_no"), "line_text")
+
+
 def parse_zone_lines(lines: DataFrame) -> DataFrame:
     """Parse editions of the lookup that are held as ``edition_date``, ``line_no`` and ``line_text``.
 
