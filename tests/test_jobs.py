@@ -17,7 +17,7 @@ from tripmart.cli import main
 from tripmart.models.inputs import Delivery, main_table
 from tripmart.models.marts import DIMENSION, FACTS, MONTHLY
 from tripmart.operators.checks import DataTestError
-from tripmart.plans import building, conforming, landing, publishing, redelivery
+from tripmart.plans import building, conforming, landing, publishing, redelivery, updating
 from tripmart.services import GREEN, SERVICES, YELLOW
 from tripmart.sources.monthly import Month, MonthlyStore
 from tripmart.sources.warehouse import Warehouse
@@ -141,7 +141,7 @@ def test_nothing_is_built_on_a_landing_that_was_cut_short(landed, delivery):
     with stopped_at(MonthlyStore, "write"):
         landing.land_trips(landed, YELLOW, delivery.table("yellow_trips_reissued"))
     with pytest.raises(landing.IncompleteInputError):
-        building.run_end_to_end(landed)
+        updating.run_end_to_end(landed)
     assert landed.warehouse.names() == []
 
 
@@ -152,28 +152,56 @@ def test_the_whole_run_resumes_where_it_stopped_and_then_follows_new_months(land
         return {path for path in data_files(landed.root) if not {"raw", building.TEST_RESULTS} & set(path.parts)}
 
     with stopped_at(Warehouse, "replace", when=lambda _, name, *args, **kwargs: name == MONTHLY):
-        building.run_end_to_end(landed)
+        updating.run_end_to_end(landed)
     before = lasting_files()
-    assert building.run_end_to_end(landed).count() == 13
+    assert updating.run_end_to_end(landed).count() == 13
     assert {path.parts[1] for path in before ^ lasting_files()} == {MONTHLY}
     for name in (DIMENSION, FACTS, MONTHLY):
         assert_same_rows(warehouse.read(name), specified(name, delivery.folder))
 
     before = data_files(landed.root)
-    building.run_end_to_end(landed)
+    updating.run_end_to_end(landed)
     assert data_files(landed.root) == before
 
     before = lasting_files()
     landing.land_trips(landed, YELLOW, delivery.table("yellow_trips_reissued"))
-    building.run_end_to_end(landed)
+    updating.run_end_to_end(landed)
     assert rewritten_months(before, lasting_files()) == {"year=2020/month=2", "year=2020/month=4"}
     assert_same_rows(warehouse.read(MONTHLY), specified("refresh_marts_incrementally", delivery.folder))
 
     landing.land_zones(landed, delivery.table("taxi_zones").replace("Harbour", "Quay"))
-    building.run_end_to_end(landed)
+    updating.run_end_to_end(landed)
     assert {row.revenue_zone for row in warehouse.read(MONTHLY).collect()} == {"Quay"}
 
 
+def test_large_months_are_built_one_by_one_and_a_stop_costs_only_one(landed, delivery):
+    def is_yellow_march(_, name, rows, partition_by, months, *args, **kwargs):
+        return (name, months) == (FACTS, [("Yellow", 2020, 3)])
+
+    with stopped_at(Warehouse, "replace_partitions", when=is_yellow_march):
+        updating.run_end_to_end(landed, bytes_per_step=1)
+    warehouse = landed.warehouse
+    assert MONTHLY not in warehouse.names()
+    before = data_files(warehouse.state(FACTS).path)
+
+    updating.run_end_to_end(landed, bytes_per_step=1)
+    assert rewritten_months(before, data_files(warehouse.state(FACTS).path)) == {"year=2020/month=3"}
+    for name in (FACTS, MONTHLY):
+        assert_same_rows(warehouse.read(name), specified(name, delivery.folder))
+
+
+def test_the_staging_tests_can_be_kept_to_the_changed_months(spark, landed, tmp_path):
+    def unlisted_pickups_after_landing(month, **options):
+        orphan = trip(YELLOW, f"2020-0{month}-10 09:00", pulocationid=99)
+        source = write_file(tmp_path / f"{month}.parquet", raw_schema(YELLOW), [orphan])
+        landing.land_trips(landed, YELLOW, spark.read.parquet(source))
+        return sum(row.failures for row in updating.run_end_to_end(landed, **options).collect())
+
+    assert unlisted_pickups_after_landing(4) == 1
+    assert unlisted_pickups_after_landing(5, test_all_months=False) == 1
+    assert sum(row.failures for row in building.check_marts(landed.warehouse).collect()) == 2
+
+
 def test_a_stopped_refresh_can_be_rerun_and_touches_only_the_redelivered_months(lake, delivery):
     warehouse, dimension = lake.warehouse, delivery.dimension()
     building.store_facts(warehouse, delivery.conformed_services(), dimension)

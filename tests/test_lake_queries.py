@@ -10,7 +10,7 @@ from tripmart.catalog import named_queries
 from tripmart.cli import main
 from tripmart.files import unique_name
 from tripmart.models.inputs import Delivery, main_table
-from tripmart.plans import building, landing
+from tripmart.plans import landing, updating
 from tripmart.services import SERVICES
 from tripmart.sources.lake import Lake
 
@@ -26,7 +26,7 @@ def built(spark, deliveries, tmp_path_factory):
         edition = tmp_path_factory.mktemp("edition") / "zones.csv"
         edition.write_text("".join(lines.line_text + "\r\n"), "utf-8")
         main(["land-edition", lake.root, str(edition), str(day)])
-    building.run_end_to_end(lake, strict=False)
+    updating.run_end_to_end(lake, strict=False)
     return lake
 
 

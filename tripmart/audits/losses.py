@@ -66,8 +66,8 @@ def journeys_without_vendor(records: DataFrame, dimension: DataFrame) -> DataFra
         .agg(F.count("*").alias("records"), F.max("total_amount").cast("double").alias("total_amount"))
     )
     # Looking the records up among the few candidates spares them a shuffle if those fit a broadcast.
-    claimed = records.where("vendorid IS NOT NULL").select(*journey).join(candidates, journey, "left_semi")
-    return candidates.join(claimed.distinct(), journey, "left_anti").select(*candidates.columns)
+    claimed = records.where("vendorid IS NOT NULL").select(*journey).distinct().join(candidates, journey, "left_semi")
+    return candidates.join(claimed, journey, "left_anti").select(*candidates.columns)
 
 
 def reconciliation(conformed: Conformed, dimension: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from tripmart.models.conform import conform_trips
 from tripmart.models.staging import register_staging_views
 from tripmart.models.zones import zone_dimension
 from tripmart.operators.checks import DataTestError, raise_on_error
-from tripmart.plans import building, conforming, landing, publishing, redelivery
+from tripmart.plans import building, conforming, landing, publishing, redelivery, updating
 from tripmart.runtime import open_session
 from tripmart.services import SERVICES
 from tripmart.sources.lake import Lake
@@ -55,6 +55,7 @@ _ARGUMENTS = {
     "--yellow": {"help": "folder in which yellow files arrive"},
     "--green": {"help": "folder in which green files arrive"},
     "--every": {"help": "keep looking for files at an interval such as '5 minutes' (default: stop when caught up)"},
+    "--test": {"choices": ["all", "changed"], "default": "all", "help": "the months that the staging tests read"},
     "--target": {"choices": ["dev", "prod"], "default": "prod", "help": "dev limits the staging views to ten rows"},
     "--output": {"help": "new Parquet folder for the whole result (default: show its first rows)"},
 }
@@ -152,7 +153,7 @@ def _test(spark: SparkSession, arguments: Arguments) -> None:
 
 def _run(spark: SparkSession, arguments: Arguments) -> None:
     """Do whatever is missing between the raw area and tested marts."""
-    _judge(building.run_end_to_end(_lake(spark, arguments), strict=False))
+    _judge(updating.run_end_to_end(_lake(spark, arguments), strict=False, test_all_months=arguments.test == "all"))
 
 
 def _stream_conform(spark: SparkSession, arguments: Arguments) -> None:
@@ -187,8 +188,7 @@ def _query(spark: SparkSession, arguments: Arguments) -> DataFrame:
 def _sql(spark: SparkSession, arguments: Arguments) -> DataFrame:
     """Run SQL over the lake's sources, staging views and tables."""
     warehouse = _registered_lake(spark, arguments).warehouse
-    for name in warehouse.names():
-        warehouse.refresh(name)
+    warehouse.register_all()
     zones = warehouse.table(publishing.ZONE_SOURCE)
     register_staging_views(publishing.trip_sources(warehouse), zones, arguments.target)
     spark.catalog.setCurrentDatabase(warehouse.database)
@@ -200,7 +200,7 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Arguments], DataFrame | None]
     "land-files": (_land_files, ["lake", "source"]),
     "land-zones": (_land_zones, ["lake", "source"]),
     "land-edition": (_land_edition, ["lake", "source", "edition_date"]),
-    "run": (_run, ["lake"]),
+    "run": (_run, ["lake", "--test"]),
     "conform-month": (_conform_month, ["service", "source", "destination", "file_date"]),
     "conform-zones": (_conform_zones, ["source", "destination"]),
     "backfill": (_backfill, ["lake", "first", "last", "--output"]),

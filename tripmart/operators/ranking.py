@@ -55,11 +55,12 @@ def exact_quantiles(rows: DataFrame, keys: Sequence[str], value: str, quantiles:
     banded = rows.select(*keys, value, log_band(value, _BANDS_PER_LOG_UNIT).alias("band"))
     wanted_bands = materialize(_bands(banded, keys).where(holds_position))
 
-    reached = preceding + F.sum("copies").over(Window.partitionBy(*keys, "band").orderBy(value))
+    # After the join a band goes by its preceding rows. Grouping by the join key would keep Spark from splitting it.
+    reached = preceding + F.sum("copies").over(Window.partitionBy(*keys, "preceding").orderBy(value))
     found = [F.min(F.when(F.col("reached") >= at, F.col(value))).alias(name) for name, at in positions.items()]
     return (
         banded.join(wanted_bands, [*keys, "band"])
-        .groupBy(*keys, "band", "preceding", "group_size", value)
+        .groupBy(*keys, "preceding", "group_size", value)
         .agg(F.count("*").alias("copies"))
         .withColumn("reached", reached)
         .groupBy(*keys, "group_size")

@@ -23,6 +23,8 @@ from tripmart.operators.combine import union_all
 from tripmart.operators.ranking import top_per_group
 from tripmart.operators.slicing import HOURLY, Slicing, each_slice
 
+_SLICES_PER_STRETCH = 256
+
 
 def longest_gaps(events: DataFrame, keys: Sequence[str], count: int, slicing: Slicing = HOURLY) -> DataFrame:
     """Each key's ``count`` longest gaps between consecutive, distinct values of ``instant``.
@@ -49,7 +51,9 @@ def longest_gaps(events: DataFrame, keys: Sequence[str], count: int, slicing: Sl
     unknown = F.lit(None).cast("bigint").alias("gap_start")
     sliced = events.select(*keys, round_down("instant", slicing.length).alias("slice"), unknown, "instant")
     calm, crowded = slicing.split(sliced)
-    gaps = with_gap_start(contenders(calm.unionByName(contenders(crowded, "tick")), "slice"))
+    per_slice = contenders(calm.unionByName(contenders(crowded, "tick")), "slice")
+    stretches = per_slice.withColumn("stretch", round_down("slice", slicing.length * _SLICES_PER_STRETCH))
+    gaps = with_gap_start(contenders(stretches, "stretch"))
     return top_per_group(gaps.where("gap_start IS NOT NULL"), keys, longest_first, count).select(
         *keys, "gap_start", F.col("instant").alias("gap_end"), "place"
     )

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-from collections import ChainMap
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -17,21 +16,18 @@ from tripmart.models.staging import Conformed
 from tripmart.models.zones import zone_dimension
 from tripmart.operators.checks import raise_on_error, worst_status
 from tripmart.operators.combine import union_tagged
-from tripmart.plans.conforming import catch_up_trips, catch_up_zones
-from tripmart.plans.publishing import ZONE_SOURCE, register_sources, trip_sources
-from tripmart.runtime import concurrently
-from tripmart.services import SERVICES, Service
-from tripmart.sources.fingerprints import month_fingerprints
-from tripmart.sources.lake import Lake
+from tripmart.plans.publishing import ZONE_SOURCE, trip_sources
+from tripmart.services import Service
 from tripmart.sources.monthly import MONTH_COLUMNS
 from tripmart.sources.partitions import Partition, partitions_of
 from tripmart.sources.warehouse import Warehouse
 
 TEST_RESULTS = "data_test_results"
 
-# The fingerprint of the lookup under the key ``zones``, and of each conformed month under ``service/year/month``.
-Inputs = Mapping[str, str]
-_ZONES = "zones"
+# Combinations of service, year and month. None stands for all.
+type Months = Sequence[Partition] | None
+# What to note with a table about the inputs that it is built from.
+type Inputs = Mapping[str, str] | None
 
 _log = logging.getLogger(__name__)
 
@@ -45,8 +41,8 @@ def build_and_test(warehouse: Warehouse, strict: bool = True) -> DataFrame:
 
 def store_facts(warehouse: Warehouse, conformed: Conformed, dimension: DataFrame) -> None:
     """Replace the fact table, and then the monthly table from the stored facts."""
-    _write_facts(warehouse, conformed, dimension)
-    _write_monthly(warehouse)
+    write_facts(warehouse, conformed, dimension)
+    write_monthly(warehouse)
 
 
 def refresh_facts(warehouse: Warehouse, service: Service, redelivered: DataFrame, dimension: DataFrame) -> None:
@@ -55,51 +51,46 @@ def refresh_facts(warehouse: Warehouse, service: Service, redelivered: DataFrame
     The facts of a month depend on no other month's records, so this equals a full rebuild.
     """
     months = [(service.name, *month) for month in partitions_of(redelivered, MONTH_COLUMNS)]
-    _write_facts(warehouse, {service: redelivered}, dimension, months)
-    _write_monthly(warehouse, months)
+    write_facts(warehouse, {service: redelivered}, dimension, months)
+    write_monthly(warehouse, months)
 
 
-def check_marts(warehouse: Warehouse, strict: bool = True, inputs: Inputs | None = None) -> DataFrame:
-    """Run all data tests, store their report as ``data_test_results`` and return it.
+def check_marts(warehouse: Warehouse, strict: bool = True) -> DataFrame:
+    """Run all data tests over all months, and return their stored report.
 
     If ``strict``, a test that ends in ``error`` then raises ``DataTestError``. Warnings never do.
-    The tests scan all months, so a stored report that was made from the same ``inputs`` stands.
     """
-    if inputs is None or warehouse.built_from(TEST_RESULTS) != inputs:
-        findings = data_test_report(trip_sources(warehouse), warehouse.table(ZONE_SOURCE), warehouse.read(MONTHLY))
-        warehouse.replace(TEST_RESULTS, findings, built_from=inputs)
-    report = warehouse.read(TEST_RESULTS)
+    report = write_test_report(warehouse)
     if strict:
         raise_on_error(report)
     return report
 
 
-def run_end_to_end(lake: Lake, strict: bool = True) -> DataFrame:
-    """Bring everything up to date with the raw area, stage by stage, and :func:`check_marts`.
+def write_facts(
+    warehouse: Warehouse, conformed: Conformed, dimension: DataFrame, months: Months = None, inputs: Inputs = None
+) -> None:
+    """Replace the fact table, or only some of its ``months``."""
+    # With one month per service each task holds a single month already, which saves the second shuffle.
+    is_one_month_each = months is not None and len({service_type for service_type, *_ in months}) == len(months)
+    facts = trip_facts(conformed, dimension) if is_one_month_each else facts_by_month(conformed, dimension)
+    _write_months(warehouse, FACTS, facts, months, inputs)
 
-    Each stage records which files its output was made from and does only what is missing. So the
-    same call is the first build, the restart after a stop, and the monthly run that touches only
-    the new month.
-    """
 
-    def catch_up(service: Service) -> dict[str, str]:
-        catch_up_trips(lake, service)
-        months = month_fingerprints(lake.conformed(service))
-        return {f"{service.name}/{year}/{month}": fingerprint for (year, month), fingerprint in months.items()}
+def write_monthly(warehouse: Warehouse, months: Months = None, inputs: Inputs = None) -> None:
+    """Replace the monthly table, or only some of its ``months``, from the stored facts."""
+    monthly = monthly_revenue(warehouse.read(FACTS)).hint("rebalance", *SERVICE_MONTH)
+    _write_months(warehouse, MONTHLY, monthly, months, inputs)
 
-    zones = {_ZONES: catch_up_zones(lake)}
-    inputs = dict(ChainMap(zones, *concurrently(lake.spark, catch_up, SERVICES)))
 
-    register_sources(lake)
-    warehouse = lake.warehouse
-    if warehouse.built_from(DIMENSION) == zones:
-        warehouse.refresh(DIMENSION)
-    else:
-        warehouse.replace(DIMENSION, zone_dimension(warehouse.table(ZONE_SOURCE)), built_from=zones)
-    dimension = warehouse.read(DIMENSION)
-    _write_facts(warehouse, trip_sources(warehouse), dimension, _stale_months(warehouse, FACTS, inputs), inputs)
-    _write_monthly(warehouse, _stale_months(warehouse, MONTHLY, inputs), inputs)
-    return check_marts(warehouse, strict, inputs)
+def write_test_report(warehouse: Warehouse, months: Months = None, inputs: Inputs = None) -> DataFrame:
+    """Run the data tests and store their report. With ``months``, only those are staged for the staging tests."""
+    sources = dict(trip_sources(warehouse))
+    if months is not None:
+        for service, records in sources.items():
+            own = [month for service_type, *month in months if service_type == service.name]
+            sources[service] = records.where(is_any_of(MONTH_COLUMNS, own))
+    report = data_test_report(sources, warehouse.table(ZONE_SOURCE), warehouse.read(MONTHLY))
+    return warehouse.replace(TEST_RESULTS, report, built_from=inputs)
 
 
 def mart_summary(warehouse: Warehouse) -> DataFrame:
@@ -117,45 +108,11 @@ def mart_summary(warehouse: Warehouse) -> DataFrame:
     return union_tagged("table_name", marts).withColumn("test_status", F.lit(status))
 
 
-def _stale_months(warehouse: Warehouse, name: str, inputs: Inputs) -> list[Partition] | None:
-    """The months of a table whose records have changed since it was written. None, for all, if the zones have."""
-    built_from = warehouse.built_from(name)
-    if built_from.get(_ZONES) != inputs[_ZONES]:
-        return None
-    changed = (key.split("/") for key in {*built_from, *inputs} if built_from.get(key) != inputs.get(key))
-    return sorted((service_type, int(year), int(month)) for service_type, year, month in changed)
-
-
-def _write_facts(
-    warehouse: Warehouse,
-    conformed: Conformed,
-    dimension: DataFrame,
-    months: Sequence[Partition] | None = None,
-    inputs: Inputs | None = None,
-) -> None:
-    # In the monthly run each task holds a single month already, so no second shuffle has to gather it.
-    is_one_month_each = months is not None and len({service_type for service_type, *_ in months}) == len(months)
-    facts = trip_facts(conformed, dimension) if is_one_month_each else facts_by_month(conformed, dimension)
-    _write_months(warehouse, FACTS, facts, months, inputs)
-
-
-def _write_monthly(
-    warehouse: Warehouse, months: Sequence[Partition] | None = None, inputs: Inputs | None = None
-) -> None:
-    monthly = monthly_revenue(warehouse.read(FACTS)).hint("rebalance", *SERVICE_MONTH)
-    _write_months(warehouse, MONTHLY, monthly, months, inputs)
-
-
-def _write_months(
-    warehouse: Warehouse, name: str, rows: DataFrame, months: Sequence[Partition] | None, inputs: Inputs | None
-) -> None:
-    """Make a table equal ``rows``: in the given ``months``, of which no others are computed, or else as a whole."""
+def _write_months(warehouse: Warehouse, name: str, rows: DataFrame, months: Months, inputs: Inputs) -> None:
     if months is None:
         _log.info("Building all of %s", name)
         warehouse.replace(name, rows, SERVICE_MONTH, inputs, arranged=True)
-    elif months:
-        _log.info("Rebuilding %d months of %s", len(months), name)
-        rows = rows.where(is_any_of(SERVICE_MONTH, months))
-        warehouse.replace_partitions(name, rows, SERVICE_MONTH, months, inputs, arranged=True)
     else:
-        warehouse.refresh(name)
+        _log.info("Building %d months of %s", len(months), name)
+        rows = rows.where(is_any_of(SERVICE_MONTH, months))  # This reaches the scan, so no other month is read.
+        warehouse.replace_partitions(name, rows, SERVICE_MONTH, months, inputs, arranged=True)

@@ -16,7 +16,7 @@ from tripmart.operators.combine import union_tagged
 from tripmart.plans.landing import require_landed
 from tripmart.runtime import concurrently
 from tripmart.services import SERVICES, Service
-from tripmart.sources.fingerprints import folder_fingerprint, is_made_from, mark_made_from, month_fingerprints
+from tripmart.sources.fingerprints import folder_fingerprint, is_made_from, mark_made_from, month_listings
 from tripmart.sources.lake import ZONE_DATASET, Lake
 from tripmart.sources.monthly import MONTH_COLUMNS, Month, MonthlyStore, with_file_month
 from tripmart.sources.zone_csv import read_zone_csv
@@ -64,7 +64,7 @@ def catch_up_trips(
     """
     require_landed(lake, service.dataset)
     raw, conformed = lake.raw(service), lake.conformed(service)
-    landed = {month: mark for month, mark in month_fingerprints(raw).items() if months is None or month in months}
+    landed = {month: mark for month, (mark, _) in month_listings(raw).items() if months is None or month in months}
     finished = {month for month, mark in landed.items() if is_made_from(lake.spark, conformed.folder_of(month), mark)}
     pending = sorted(landed.keys() - finished)
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.models.inputs import HISTORY_TABLES, TRIP_TABLES, Delivery, main_table, trip_data
 from tripmart.models.marts import MONTHLY
-from tripmart.plans import building, conforming, landing, publishing, redelivery
+from tripmart.plans import building, conforming, landing, publishing, redelivery, updating
 from tripmart.runtime import concurrently
 from tripmart.services import SERVICES, YELLOW, Service
 from tripmart.sources.lake import Lake
@@ -95,7 +95,7 @@ def build_marts(spark: SparkSession, data_dir: str) -> DataFrame:
 def raw_files_to_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land everything, run all stages, and return the stored monthly table whatever the tests find."""
     lake = _landed(Delivery(spark, data_dir), *_MAIN_TABLES, _ZONE_TABLE)
-    building.run_end_to_end(lake, strict=False)
+    updating.run_end_to_end(lake, strict=False)
     return lake.warehouse.read(MONTHLY)
 
 

@@ -5,6 +5,8 @@ A job marks a finished folder with the fingerprint of its input, and so knows ne
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,17 +16,25 @@ from tripmart.sources.monthly import MONTH_COLUMNS, Month, MonthlyStore
 _MARKER = "_MADE_FROM_"
 
 
+class Listing(NamedTuple):
+    """The fingerprint of some files, and their size in bytes."""
+
+    fingerprint: str
+    size: int
+
+
 def folder_fingerprint(spark: SparkSession, path: str) -> str:
     """The fingerprint of a file or folder."""
     return spark.read.format("binaryFile").load(path).agg(_fingerprint()).first().fingerprint
 
 
-def month_fingerprints(store: MonthlyStore) -> dict[Month, str]:
-    """The fingerprint of each month that has files."""
+def month_listings(store: MonthlyStore) -> dict[Month, Listing]:
+    """The listing of each month that has files."""
     if not store.months():
         return {}
-    months = store.spark.read.format("binaryFile").load(store.path).groupBy(*MONTH_COLUMNS).agg(_fingerprint())
-    return {Month(row.year, row.month): row.fingerprint for row in months.collect()}
+    listed = store.spark.read.format("binaryFile").load(store.path)
+    months = listed.groupBy(*MONTH_COLUMNS).agg(_fingerprint(), F.sum("length").alias("size"))
+    return {Month(row.year, row.month): Listing(row.fingerprint, row.size) for row in months.collect()}
 
 
 def mark_made_from(spark: SparkSession, folder: str, fingerprint: str) -> None:

@@ -62,6 +62,11 @@ class Warehouse:
         state = self.state(name)
         return (state and state.built_from) or {}
 
+    def is_built_from(self, name: str, inputs: Mapping[str, str]) -> bool:
+        """Whether a table is there and its last writer has noted exactly these inputs."""
+        state = self.state(name)
+        return state is not None and state.built_from == inputs
+
     def read(self, name: str) -> DataFrame:
         """The current version of a table, with its columns in the order in which they were written."""
         state = self._existing(name)
@@ -148,6 +153,12 @@ class Warehouse:
         self.spark.sql(f"DROP TABLE {table}")
         self.spark.sql(f"ALTER TABLE {successor} RENAME TO {table}")
 
+    def register_all(self) -> None:
+        """Register the stored tables that the catalog does not know, such as in a new session without a metastore."""
+        for name in self.names():
+            if not self.spark.catalog.tableExists(self.qualified(name)):
+                self.refresh(name)
+
     def refresh(self, name: str) -> None:
         """Make sure that the catalog knows a stored table and all of its partitions."""
         state = self._existing(name)
