@@ -125,6 +125,15 @@ def test_the_zone_job_binds_by_position_and_writes_one_sorted_file(spark, tmp_pa
     assert rows == [(None, "C", None, None), (1, "A", " Hill ", "S"), (2, "B", "Bay, Lower", None)]
 
 
+def test_the_zone_job_refuses_a_destination_with_other_data(spark, tmp_path):
+    source = tmp_path / "lookup.csv"
+    source.write_text("a,b,c,d\n1,A,Hill,S\n")
+    for destination in (tmp_path, source):
+        with pytest.raises(FileExistsError):
+            conforming.conform_zone_file(spark, str(source), str(destination))
+    assert source.is_file()
+
+
 def test_a_restarted_backfill_keeps_finished_months_and_reports_missing_ones(landed):
     months = Month(2020, 1), Month(2020, 3)
     with stopped_at(MonthlyStore, "write", when=lambda store, rows, expected: Month(2020, 3) in expected):

@@ -8,6 +8,7 @@ import pytest
 
 from tests.comparing import specified
 from tripmart.network import queries
+from tripmart.operators.balancing import balance_matrix
 from tripmart.operators.communities import find_communities
 from tripmart.operators.graphs import pointer_components
 
@@ -64,6 +65,16 @@ def test_the_balanced_matrix_has_the_new_margins_and_the_old_pattern(spark, fold
     np.testing.assert_allclose(factors, np.outer(factors[:, 0], factors[0]) / factors[0, 0])
 
 
+def test_a_dominant_route_does_not_stall_the_balancing(spark):
+    seed, observed = np.random.default_rng(4).integers(1, 10, (2, 6, 6))
+    seed[0, 0] = observed[0, 0] = 3000
+    rows = [(*cell, int(seed[cell]), int(observed[cell])) for cell in np.ndindex(seed.shape)]
+    cells = spark.createDataFrame(rows, "source int, target int, seed bigint, observed bigint")
+    fitted = balance_matrix(cells, max_steps=120).toPandas().pivot(index="source", columns="target").fitted
+    for axis in (0, 1):
+        np.testing.assert_allclose(fitted.sum(axis=axis), observed.sum(axis=axis), rtol=1e-7)
+
+
 def test_no_small_change_improves_the_operating_areas(spark, folder):
     facts = specified("fact_trips", folder).to_pandas().query("pickup_locationid != dropoff_locationid")
     routes = route_matrix(facts)

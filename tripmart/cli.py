@@ -25,6 +25,7 @@ from tripmart.streaming import monitors, trips
 from tripmart.streaming.feeds import watch
 
 Arguments = argparse.Namespace
+Command = Callable[[SparkSession, Arguments], DataFrame | None]
 
 _SERVICES = {service.slug: service for service in SERVICES}
 _ROWS_SHOWN = 100
@@ -60,6 +61,8 @@ _ARGUMENTS = {
     "--output": {"help": "new Parquet folder for the whole result (default: show its first rows)"},
 }
 
+_COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {}
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run a command. The exit status is 1 if a data test of severity ``error`` fails."""
@@ -80,12 +83,24 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
+def _command(name: str, arguments: Sequence[str]) -> Callable[[Command], Command]:
+    """Offer a function as a command that takes some of ``_ARGUMENTS``. Its docstring is the help text."""
+
+    def register(run: Command) -> Command:
+        _COMMANDS[name] = run, arguments
+        return run
+
+    return register
+
+
+@_command("land", ["lake", "service", "source", "--file-date"])
 def _land(spark: SparkSession, arguments: Arguments) -> None:
     """Put raw Parquet records into the raw area, replacing their months."""
     records = spark.read.parquet(arguments.source)
     landing.land_trips(_lake(spark, arguments), _SERVICES[arguments.service], records, arguments.file_date)
 
 
+@_command("land-files", ["lake", "source"])
 def _land_files(spark: SparkSession, arguments: Arguments) -> None:
     """Put a folder's new files named <service>_tripdata_YYYY-MM.parquet into the raw area."""
     for service in SERVICES:
@@ -93,17 +108,20 @@ def _land_files(spark: SparkSession, arguments: Arguments) -> None:
         print(f"{service.name}: landed {len(months)} months")
 
 
+@_command("land-zones", ["lake", "source"])
 def _land_zones(spark: SparkSession, arguments: Arguments) -> None:
     """Put the lookup CSV into the raw area."""
     landing.land_zones(_lake(spark, arguments), read_zone_text(spark, arguments.source))
 
 
+@_command("land-edition", ["lake", "source", "edition_date"])
 def _land_edition(spark: SparkSession, arguments: Arguments) -> None:
     """Keep a lookup CSV as a dated edition, for the queries about the zones' history."""
     lines = read_zone_lines(spark, arguments.source)
     landing.land_zone_edition(_lake(spark, arguments), lines, arguments.edition_date)
 
 
+@_command("compare", ["lake", "service", "source", "--file-date", "--output"])
 def _compare(spark: SparkSession, arguments: Arguments) -> DataFrame:
     """List the trips that a republished file adds, withdraws or corrects, without loading it."""
     service = _SERVICES[arguments.service]
@@ -111,6 +129,7 @@ def _compare(spark: SparkSession, arguments: Arguments) -> DataFrame:
     return redelivery.trip_changes(current, _conformed_source(spark, arguments), service)
 
 
+@_command("upsert", ["lake", "service", "source", "--file-date"])
 def _upsert(spark: SparkSession, arguments: Arguments) -> None:
     """Merge a file by trip id into <service>_trips_merged, which starts out as the lake's staged trips."""
     lake, service = _lake(spark, arguments), _SERVICES[arguments.service]
@@ -119,43 +138,51 @@ def _upsert(spark: SparkSession, arguments: Arguments) -> None:
     redelivery.upsert_trips(lake.warehouse, service, _conformed_source(spark, arguments))
 
 
+@_command("conform-month", ["service", "source", "destination", "file_date"])
 def _conform_month(spark: SparkSession, arguments: Arguments) -> None:
     """Conform one raw file into its month's folder."""
     service = _SERVICES[arguments.service]
     conforming.conform_month(spark, service, arguments.source, arguments.destination, arguments.file_date)
 
 
+@_command("conform-zones", ["source", "destination"])
 def _conform_zones(spark: SparkSession, arguments: Arguments) -> None:
     """Conform the lookup CSV into one sorted Parquet file."""
     conforming.conform_zone_file(spark, arguments.source, arguments.destination)
 
 
+@_command("backfill", ["lake", "first", "last", "--output"])
 def _backfill(spark: SparkSession, arguments: Arguments) -> DataFrame:
     """Conform the unfinished months of a range, and report the missing ones."""
     report = conforming.backfill(_lake(spark, arguments), arguments.first, arguments.last)
     return report.orderBy("service_type", "year", "month")
 
 
+@_command("publish", ["lake", "--output"])
 def _publish(spark: SparkSession, arguments: Arguments) -> DataFrame:
     """Copy the conformed records into tables partitioned by pickup date."""
     return publishing.publish_by_pickup_date(_lake(spark, arguments)).orderBy("service_type", "pickup_date")
 
 
+@_command("build", ["lake"])
 def _build(spark: SparkSession, arguments: Arguments) -> None:
     """Rebuild the marts from the conformed area, and test them."""
     _judge(building.build_and_test(_registered_lake(spark, arguments).warehouse, strict=False))
 
 
+@_command("test", ["lake"])
 def _test(spark: SparkSession, arguments: Arguments) -> None:
     """Run the data tests."""
     _judge(building.check_marts(_registered_lake(spark, arguments).warehouse, strict=False))
 
 
+@_command("run", ["lake", "--test"])
 def _run(spark: SparkSession, arguments: Arguments) -> None:
     """Do whatever is missing between the raw area and tested marts."""
     _judge(updating.run_end_to_end(_lake(spark, arguments), strict=False, test_all_months=arguments.test == "all"))
 
 
+@_command("stream-conform", ["service", "source", "destination", "checkpoint", "--every"])
 def _stream_conform(spark: SparkSession, arguments: Arguments) -> None:
     """Conform the files that arrive in a folder, and append them to month folders."""
     service = _SERVICES[arguments.service]
@@ -164,6 +191,7 @@ def _stream_conform(spark: SparkSession, arguments: Arguments) -> None:
     job.awaitTermination()
 
 
+@_command("stream", ["lake", "job", "--yellow", "--green", "--every"])
 def _stream(spark: SparkSession, arguments: Arguments) -> None:
     """Keep a table current with the files that arrive in the services' folders."""
     folders = {service: vars(arguments)[service.slug] for service in SERVICES}
@@ -180,11 +208,13 @@ def _stream(spark: SparkSession, arguments: Arguments) -> None:
     job.awaitTermination()
 
 
+@_command("query", ["name", "folder", "--output"])
 def _query(spark: SparkSession, arguments: Arguments) -> DataFrame:
     """Run a named query."""
     return named_queries()[arguments.name](spark, arguments.folder)
 
 
+@_command("sql", ["lake", "statement", "--target", "--output"])
 def _sql(spark: SparkSession, arguments: Arguments) -> DataFrame:
     """Run SQL over the lake's sources, staging views and tables."""
     warehouse = _registered_lake(spark, arguments).warehouse
@@ -195,27 +225,6 @@ def _sql(spark: SparkSession, arguments: Arguments) -> DataFrame:
     return spark.sql(arguments.statement)
 
 
-_COMMANDS: dict[str, tuple[Callable[[SparkSession, Arguments], DataFrame | None], Sequence[str]]] = {
-    "land": (_land, ["lake", "service", "source", "--file-date"]),
-    "land-files": (_land_files, ["lake", "source"]),
-    "land-zones": (_land_zones, ["lake", "source"]),
-    "land-edition": (_land_edition, ["lake", "source", "edition_date"]),
-    "run": (_run, ["lake", "--test"]),
-    "conform-month": (_conform_month, ["service", "source", "destination", "file_date"]),
-    "conform-zones": (_conform_zones, ["source", "destination"]),
-    "backfill": (_backfill, ["lake", "first", "last", "--output"]),
-    "publish": (_publish, ["lake", "--output"]),
-    "build": (_build, ["lake"]),
-    "test": (_test, ["lake"]),
-    "compare": (_compare, ["lake", "service", "source", "--file-date", "--output"]),
-    "upsert": (_upsert, ["lake", "service", "source", "--file-date"]),
-    "stream-conform": (_stream_conform, ["service", "source", "destination", "checkpoint", "--every"]),
-    "stream": (_stream, ["lake", "job", "--yellow", "--green", "--every"]),
-    "query": (_query, ["name", "folder", "--output"]),
-    "sql": (_sql, ["lake", "statement", "--target", "--output"]),
-}
-
-
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tripmart", description="Jobs and queries over monthly taxi trip files.")
     parser.add_argument("--master", help="Spark master (default: that of spark-submit, or local)")

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from tripmart.functions.columns import explode_rows
 from tripmart.models.marts import BOROUGH_ROUTE, ROUTE
+from tripmart.operators.balancing import balance_matrix
 from tripmart.operators.communities import find_communities
-from tripmart.operators.graphs import balance_matrix, nodes_of, pagerank, pointer_components, shortest_paths
+from tripmart.operators.graphs import nodes_of, pagerank, pointer_components, shortest_paths
 from tripmart.operators.ranking import first_per_group
 from tripmart.reports.routes import travel_times
 from tripmart.reports.trends import BASELINE_YEAR, RECOVERY_YEAR

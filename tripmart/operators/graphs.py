@@ -68,7 +68,9 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     extended = [F.col("further").alias("target"), (F.col("length") + F.col("added")).alias("found")]
 
     def extend(paths: DataFrame) -> DataFrame:
-        longer = paths.where("improved").join(onward, "target").where("further != source").select("source", *extended)
+        # Each path fans out into many, so the work needs more tasks than the size of the paths suggests.
+        improved = paths.where("improved").repartition(paths.sparkSession.sparkContext.defaultParallelism, "source")
+        longer = improved.join(onward, "target").where("further != source").select("source", *extended)
         both = paths.withColumnRenamed("length", "known").unionByName(longer, allowMissingColumns=True)
         return both.groupBy("source", "target").agg(*best)
 
@@ -106,35 +108,6 @@ def pointer_components(pointers: DataFrame, key: str) -> DataFrame:
     )
 
 
-def balance_matrix(cells: DataFrame, tolerance: float = 1e-8) -> DataFrame:
-    """Scale the rows and columns of a matrix of positive ``seed`` values to the margins of ``observed``.
-
-    Adds the result of this iterative proportional fitting as ``fitted``. ``cells`` must hold every
-    pair of a ``source`` and a ``target``, and no margin may be 0.
-    """
-    row, column = Window.partitionBy("source"), Window.partitionBy("target")
-    fitted, correction = F.col("fitted"), F.col("correction")
-    fitted_to_rows = fitted * F.col("row_total") / F.sum(fitted).over(row)
-    column_correction = F.col("column_total") / F.sum(fitted).over(column)
-    fitted_to_columns = fitted * correction
-
-    def rescale(matrix: DataFrame) -> DataFrame:
-        return (
-            matrix.withColumn("fitted", fitted_to_rows)
-            .withColumn("correction", column_correction)
-            .withColumn("fitted", fitted_to_columns)
-        )
-
-    start = cells.select(
-        "*",
-        F.sum("observed").over(column).alias("column_total"),
-        F.sum("observed").over(row).alias("row_total"),
-        F.col("seed").cast("double").alias("fitted"),
-    )
-    balanced = until_settled(start, rescale, F.abs(correction - 1) > tolerance, steps_per_check=4)
-    return balanced.select(*cells.columns, "fitted")
-
-
 def _move(node: ColumnOrName, target: ColumnOrName, chance: Column, remembers: bool = False) -> dict[str, Column]:
     ends = {"node": as_column(node).cast("bigint"), "target": as_column(target).cast("bigint")}
     return ends | {"chance": chance, "remembers": F.lit(remembers)}

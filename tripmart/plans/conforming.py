@@ -9,6 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripmart import files
 from tripmart.functions.numbers import or_zero
 from tripmart.models.conform import conform_layouts, conform_trips
 from tripmart.models.zones import conform_lookup
@@ -51,7 +52,12 @@ def conform_zone_file(spark: SparkSession, source: str, destination: str) -> Non
 
 
 def write_zones(zones: DataFrame, destination: str) -> None:
-    """Store the lookup, which does not grow with the trips, as one file sorted by id with nulls first."""
+    """Store the lookup, which does not grow with the trips, as one file sorted by id with nulls first.
+
+    An overwrite clears the whole folder, so one that holds more than an earlier lookup is refused.
+    """
+    if not _is_free_or_a_lookup(zones.sparkSession, destination):
+        raise FileExistsError(f"{destination} holds other data than a conformed lookup.")
     zones.coalesce(1).sortWithinPartitions("id").write.mode("overwrite").parquet(destination)
 
 
@@ -115,3 +121,8 @@ def month_totals(conformed: MonthlyStore) -> DataFrame:
     return amounts.groupBy(*MONTH_COLUMNS).agg(
         F.count("*").alias("row_count"), F.sum("total_amount").alias("total_amount")
     )
+
+
+def _is_free_or_a_lookup(spark: SparkSession, path: str) -> bool:
+    present = files.find(spark, path, "[^_.]*")
+    return not files.is_file(spark, path) and len(present) <= 1 and present == files.find(spark, path, "part-*.parquet")

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -55,7 +54,8 @@ def append_new_trips(warehouse: Warehouse, records: DataFrame, batch: int) -> No
         touched = is_any_of(["pickup_month"], partitions_of(records, ["pickup_month"]))
         seen = warehouse.read(DISTINCT_TRIPS).where(touched & (F.col("batch") < batch))
         trips = trips.join(seen, ["service_type", "id"], "left_anti")
-    _append(warehouse, DISTINCT_TRIPS, trips.select(*_TRIP_COLUMNS, "pickup_month"), ["pickup_month"], batch)
+    new_trips = _of_batch(trips.select(*_TRIP_COLUMNS, "pickup_month"), batch)
+    warehouse.replace_partitions(DISTINCT_TRIPS, new_trips, ["pickup_month", "batch"])
 
 
 def distinct_trips(warehouse: Warehouse) -> DataFrame:
@@ -78,7 +78,8 @@ def start_monthly_revenue(
 
 def update_monthly_revenue(warehouse: Warehouse, dimension: DataFrame, records: DataFrame, batch: int) -> None:
     """Keep a batch of punctual records, and rewrite their months in the live monthly table."""
-    _append(warehouse, _CANDIDATES, records, SERVICE_MONTH, batch)
+    # Files come month by month, so the records need no shuffle on their way to the month folders.
+    warehouse.replace_partitions(_CANDIDATES, _of_batch(records, batch), [*SERVICE_MONTH, "batch"], arranged=True)
     candidates = warehouse.read(_CANDIDATES)
     months = partitions_of(candidates.where(F.col("batch") == batch), SERVICE_MONTH)
     facts = facts_of_records([candidates.where(is_any_of(SERVICE_MONTH, months))], dimension)
@@ -89,6 +90,6 @@ def _records(feeds: Feeds) -> DataFrame:
     return all_records({service: conform_trips(feed, service) for service, feed in feeds.items()})
 
 
-def _append(warehouse: Warehouse, table: str, rows: DataFrame, partition_by: Sequence[str], batch: int) -> None:
-    """Add a batch in partitions of its own, which a replay of the batch overwrites."""
-    warehouse.replace_partitions(table, rows.withColumn("batch", F.lit(batch).cast("bigint")), [*partition_by, "batch"])
+def _of_batch(rows: DataFrame, batch: int) -> DataFrame:
+    """Add the ``batch``. As a partition column it gives each batch folders of its own, which a replay overwrites."""
+    return rows.withColumn("batch", F.lit(batch).cast("bigint"))
