@@ -18,6 +18,7 @@ from tripmart.models.inputs import Delivery, main_table
 from tripmart.models.marts import DIMENSION, FACTS, MONTHLY
 from tripmart.operators.checks import DataTestError
 from tripmart.plans import building, conforming, landing, publishing, redelivery, updating
+from tripmart.plans.steps import in_steps
 from tripmart.services import GREEN, SERVICES, YELLOW
 from tripmart.sources.monthly import Month, MonthlyStore
 from tripmart.sources.warehouse import Warehouse
@@ -134,10 +135,14 @@ def test_the_zone_job_refuses_a_destination_with_other_data(spark, tmp_path):
     assert source.is_file()
 
 
+def test_small_months_share_a_step_and_a_large_one_has_its_own():
+    assert list(in_steps({5: 1, 1: 4, 2: 6, 3: 25, 4: 9}, max_bytes=10)) == [[1, 2], [3], [4, 5]]
+
+
 def test_a_restarted_backfill_keeps_finished_months_and_reports_missing_ones(landed):
     months = Month(2020, 1), Month(2020, 3)
     with stopped_at(MonthlyStore, "write", when=lambda store, rows, expected: Month(2020, 3) in expected):
-        conforming.backfill(landed, *months, months_per_write=1)
+        conforming.backfill(landed, *months, bytes_per_step=1)
     before = data_files(landed.root)
 
     report = conforming.backfill(landed, *months).orderBy("service_type", "month").collect()

@@ -109,8 +109,9 @@ def test_the_events_of_one_key_are_spread_over_the_tasks(fixed_plans):
     per_task = with_neighbour_count(events, ["key"], HOUR // 60).where("neighbours > 0").groupBy(F.spark_partition_id())
     assert max(row["count"] for row in per_task.count().collect()) < 2 * 100_000 / TASKS
 
-    by_key, by_slice = metric_of(longest_gaps(events, ["key"], 10), "Exchange", "shuffleRecordsWritten")
-    assert by_key < by_slice / 25
+    by_key, by_stretch, by_slice = metric_of(longest_gaps(events, ["key"], 10), "Exchange", "shuffleRecordsWritten")
+    assert by_stretch < by_slice / 25
+    assert by_key < by_stretch / 25
 
 
 TIMELINE_OPERATORS = {

@@ -14,6 +14,7 @@ from tests.made_up import raw_schema, trip, write_file
 from tripmart.models.inputs import Delivery, main_table
 from tripmart.plans.publishing import read_conformed
 from tripmart.services import SERVICES, YELLOW
+from tripmart.sources.monthly import MonthlyStore
 from tripmart.streaming import monitors, trips
 from tripmart.streaming.feeds import watch
 
@@ -48,6 +49,20 @@ def test_conforming_appends_every_row_once(feed_in_pieces, odd, lake):
     assert_same_rows(read_conformed(store, YELLOW), specified("conform_yellow_trips", odd.folder))
 
 
+def test_a_stream_and_a_batch_job_never_share_a_folder(spark, odd, lake):
+    def stream_into(store):
+        feed = watch(spark, YELLOW, odd.path("yellow_trips"))
+        trips.start_conforming(feed, YELLOW, store.path, f"{store.path}-progress").awaitTermination()
+
+    streamed, batched = (MonthlyStore(spark, f"{lake.root}/{name}") for name in ("streamed", "batched"))
+    stream_into(streamed)
+    batched.write(odd.conformed("yellow_trips"))
+    with pytest.raises(FileExistsError, match="belongs to a stream"):
+        streamed.write(odd.conformed("yellow_trips"))
+    with pytest.raises(FileExistsError, match="months from batch jobs"):
+        stream_into(batched)
+
+
 def test_deduplication_passes_on_one_real_record_of_each_trip(feed_in_pieces, odd, lake):
     feed_in_pieces(lambda feeds: trips.start_deduplication(feeds, lake.warehouse))
     passed = trips.distinct_trips(lake.warehouse).toArrow()

@@ -9,7 +9,7 @@ import pytest
 
 from tests.storage import data_files, stopped_at
 from tripmart.files import unique_name
-from tripmart.runtime import shared_folder
+from tripmart.runtime import checkpoint, materialize, shared_folder
 from tripmart.sources import warehouse as warehouse_module
 from tripmart.sources.warehouse import Warehouse
 
@@ -85,6 +85,18 @@ def test_a_managed_table_of_the_same_name_is_never_dropped(lake, rows):
     assert content(warehouse.table("theirs")) == [(1, 1, "theirs")]
 
 
+@pytest.mark.parametrize("keep", [materialize, checkpoint])
+def test_intermediate_results_need_only_the_shared_folder(spark, tmp_path, keep):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.rglob("part-*"))
+    spark.range(100).write.parquet(str(tmp_path / "source"))
+    kept = keep(spark.read.parquet(str(tmp_path / "source")))
+    for path in (tmp_path / "source").glob("*.parquet"):
+        path.unlink()
+    assert kept.groupBy().sum("id").first()[0] == 4950
+    assert set(shared.rglob("part-*")) - before
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = mock.Mock()
     cluster.sparkContext.master = "yarn"

@@ -6,7 +6,7 @@ from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from functools import lru_cache
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NullType, StructType
 
@@ -67,7 +67,7 @@ def conform_trips(raw: DataFrame, service: Service) -> DataFrame:
     ``raw`` must have the ``year`` and ``month`` of its files. No row is dropped, and columns that
     the service does not know follow the known ones unchanged. Works on streams too.
     """
-    return raw.select(*_conformed_columns(raw.schema, service))
+    return raw.select(*_conformed_columns(raw.sparkSession, raw.schema, service))
 
 
 def conform_layouts(layouts: Sequence[DataFrame], service: Service) -> DataFrame:
@@ -95,8 +95,8 @@ def disputed_columns(schemas: Iterable[StructType]) -> set[str]:
 
 
 @lru_cache
-def _conformed_columns(schema: StructType, service: Service) -> tuple[Column, ...]:
-    """The projection for one layout. It is long and layouts are few, so each is built only once."""
+def _conformed_columns(spark: SparkSession, schema: StructType, service: Service) -> tuple[Column, ...]:
+    """The projection for one layout. It is long and layouts are few, so each is built only once per session."""
     values = {name: _interpret(name, value) for name, value in typed_values(schema, service).items()}
     values |= {"year": F.col("year"), "month": F.col("month"), "rate_code": values["ratecodeid"]}
     unknown = [F.col(quoted(name)) for name in schema.names if name.lower() not in {*values, *FILE_COLUMNS}]

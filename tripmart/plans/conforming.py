@@ -15,6 +15,7 @@ from tripmart.models.conform import conform_layouts, conform_trips
 from tripmart.models.zones import conform_lookup
 from tripmart.operators.combine import union_tagged
 from tripmart.plans.landing import require_landed
+from tripmart.plans.steps import BYTES_PER_STEP, in_steps
 from tripmart.runtime import concurrently
 from tripmart.services import SERVICES, Service
 from tripmart.sources.fingerprints import folder_fingerprint, is_made_from, mark_made_from, month_listings
@@ -22,8 +23,6 @@ from tripmart.sources.lake import ZONE_DATASET, Lake
 from tripmart.sources.monthly import MONTH_COLUMNS, Month, MonthlyStore, with_file_month
 from tripmart.sources.zone_csv import read_zone_csv
 
-MONTHS_PER_WRITE = 12
-
 _log = logging.getLogger(__name__)
 
 
@@ -62,24 +61,25 @@ def write_zones(zones: DataFrame, destination: str) -> None:
 
 
 def catch_up_trips(
-    lake: Lake, service: Service, months: Collection[Month] | None = None, months_per_write: int = MONTHS_PER_WRITE
+    lake: Lake, service: Service, months: Collection[Month] | None = None, bytes_per_step: int = BYTES_PER_STEP
 ) -> None:
     """Conform those raw months, of all or of ``months``, that are new, changed or left unfinished.
 
-    Progress is recorded after every write, so a stop costs at most ``months_per_write`` months.
+    Progress is recorded after every step, so a stop costs at most ``bytes_per_step`` or a single month.
     """
     require_landed(lake, service.dataset)
     raw, conformed = lake.raw(service), lake.conformed(service)
-    landed = {month: mark for month, (mark, _) in month_listings(raw).items() if months is None or month in months}
-    finished = {month for month, mark in landed.items() if is_made_from(lake.spark, conformed.folder_of(month), mark)}
-    pending = sorted(landed.keys() - finished)
-
-    for start in range(0, len(pending), months_per_write):
-        batch = pending[start : start + months_per_write]
-        _log.info("Conforming %d months of %s, from %s on", len(batch), service.dataset, batch[0].folder)
-        conformed.write(conform_layouts(raw.read_layouts(batch), service), expected=batch)
-        for month in batch:
-            mark_made_from(lake.spark, conformed.folder_of(month), landed[month])
+    landed = {month: listing for month, listing in month_listings(raw).items() if months is None or month in months}
+    pending = {
+        month: size
+        for month, (fingerprint, size) in landed.items()
+        if not is_made_from(lake.spark, conformed.folder_of(month), fingerprint)
+    }
+    for step in in_steps(pending, bytes_per_step):
+        _log.info("Conforming %d months of %s, from %s on", len(step), service.dataset, step[0].folder)
+        conformed.write(conform_layouts(raw.read_layouts(step), service), expected=step)
+        for month in step:
+            mark_made_from(lake.spark, conformed.folder_of(month), landed[month].fingerprint)
 
 
 def catch_up_zones(lake: Lake) -> str:
@@ -92,13 +92,13 @@ def catch_up_zones(lake: Lake) -> str:
     return fingerprint
 
 
-def backfill(lake: Lake, first: Month, last: Month, months_per_write: int = MONTHS_PER_WRITE) -> DataFrame:
+def backfill(lake: Lake, first: Month, last: Month, bytes_per_step: int = BYTES_PER_STEP) -> DataFrame:
     """Catch up both services from ``first`` through ``last``, and report each month as it is stored.
 
     A month that was never delivered has the ``status`` ``missing`` and holds up no other.
     """
     months = first.through(last)
-    concurrently(lake.spark, lambda service: catch_up_trips(lake, service, months, months_per_write), SERVICES)
+    concurrently(lake.spark, lambda service: catch_up_trips(lake, service, months, bytes_per_step), SERVICES)
 
     number = F.col("id")
     calendar = lake.spark.range(first.number, last.number + 1, numPartitions=1).select(

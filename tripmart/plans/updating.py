@@ -7,7 +7,7 @@ restart after a stop, and the monthly run that touches only the new month.
 from __future__ import annotations
 
 from collections import ChainMap
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -17,6 +17,7 @@ from tripmart.operators.checks import raise_on_error
 from tripmart.plans.building import TEST_RESULTS, write_facts, write_monthly, write_test_report
 from tripmart.plans.conforming import catch_up_trips, catch_up_zones
 from tripmart.plans.publishing import ZONE_SOURCE, register_sources, trip_sources
+from tripmart.plans.steps import BYTES_PER_STEP, in_steps
 from tripmart.runtime import concurrently
 from tripmart.services import SERVICES, Service
 from tripmart.sources.fingerprints import Listing, month_listings
@@ -24,22 +25,20 @@ from tripmart.sources.lake import Lake
 from tripmart.sources.partitions import Partition
 from tripmart.sources.warehouse import Warehouse
 
-BYTES_PER_STEP = 64 * 2**30
-
 
 def run_end_to_end(
     lake: Lake, strict: bool = True, test_all_months: bool = True, bytes_per_step: int = BYTES_PER_STEP
 ) -> DataFrame:
     """Conform, register, build and test whatever is out of date, and return the report of the data tests.
 
-    The facts are built from ``bytes_per_step`` of conformed files at a time, and a larger month on
+    Months are conformed and built from ``bytes_per_step`` of files at a time, and a larger month on
     its own. This bounds both the space that a shuffle needs and the work that a stop can cost.
 
     Without ``test_all_months``, only the months that changed since the last report are staged for
     the tests. If ``strict``, a test that ends in ``error`` raises ``DataTestError``.
     """
     zones = catch_up_zones(lake)
-    listings = ChainMap(*concurrently(lake.spark, lambda service: _conform(lake, service), SERVICES))
+    listings = ChainMap(*concurrently(lake.spark, lambda service: _conform(lake, service, bytes_per_step), SERVICES))
     inputs = {month: f"{listing.fingerprint}/{zones}" for month, listing in listings.items()}
 
     register_sources(lake)
@@ -47,9 +46,8 @@ def run_end_to_end(
     if not warehouse.is_built_from(DIMENSION, {ZONE_SOURCE: zones}):
         warehouse.replace(DIMENSION, zone_dimension(warehouse.table(ZONE_SOURCE)), built_from={ZONE_SOURCE: zones})
     if not warehouse.is_built_from(FACTS, inputs):
-        for step in _in_steps(_stale(warehouse, FACTS, inputs), listings, bytes_per_step):
-            progress = _after(step, warehouse.built_from(FACTS), inputs)
-            write_facts(warehouse, trip_sources(warehouse), warehouse.read(DIMENSION), _partitions(step), progress)
+        sizes = {month: listing.size for month, listing in listings.items()}
+        _update_facts(warehouse, inputs, sizes, bytes_per_step)
     if not warehouse.is_built_from(MONTHLY, inputs):
         write_monthly(warehouse, _partitions(_stale(warehouse, MONTHLY, inputs)), inputs)
     if not warehouse.is_built_from(TEST_RESULTS, inputs):
@@ -63,13 +61,24 @@ def run_end_to_end(
     return report
 
 
-def _conform(lake: Lake, service: Service) -> dict[str, Listing]:
+def _conform(lake: Lake, service: Service, bytes_per_step: int) -> dict[str, Listing]:
     """Catch up a service, and list its conformed months under names such as ``Yellow/2020/04``."""
-    catch_up_trips(lake, service)
+    catch_up_trips(lake, service, bytes_per_step=bytes_per_step)
     listings = month_listings(lake.conformed(service))
     return {f"{service.name}/{year}/{month:02}": listing for (year, month), listing in listings.items()}
 
 
+def _update_facts(warehouse: Warehouse, inputs: Mapping[str, str], sizes: Mapping[str, int], max_bytes: int) -> None:
+    """Rewrite the stale months step by step, and note after each which inputs the table now stands for."""
+    sources, dimension = trip_sources(warehouse), warehouse.read(DIMENSION)
+    stale = {month: sizes.get(month, 0) for month in _stale(warehouse, FACTS, inputs)}
+    # Without any month, one empty step creates the table.
+    for step in in_steps(stale, max_bytes) if stale else [[]]:
+        untouched = {month: mark for month, mark in warehouse.built_from(FACTS).items() if month not in step}
+        rewritten = {month: inputs[month] for month in step if month in inputs}
+        write_facts(warehouse, sources, dimension, _partitions(step), untouched | rewritten)
+
+
 def _partitions(months: Sequence[str]) -> list[Partition]:
     names = (month.split("/") for month in months)
     return [(service_type, int(year), int(month)) for service_type, year, month in names]
@@ -79,22 +88,3 @@ def _stale(warehouse: Warehouse, table: str, inputs: Mapping[str, str]) -> list[
     """The months that are new, gone, or made from other records or zones than the table was."""
     built_from = warehouse.built_from(table)
     return sorted(month for month in {*built_from, *inputs} if built_from.get(month) != inputs.get(month))
-
-
-def _in_steps(months: Sequence[str], listings: Mapping[str, Listing], max_bytes: int) -> Iterator[list[str]]:
-    """Consecutive months of up to ``max_bytes`` together. No months give one empty step, which creates the table."""
-    step, filled = [], 0
-    for month in months:
-        size = listings[month].size if month in listings else 0
-        if step and filled + size > max_bytes:
-            yield step
-            step, filled = [], 0
-        step.append(month)
-        filled += size
-    yield step
-
-
-def _after(step: Sequence[str], built_from: Mapping[str, str], inputs: Mapping[str, str]) -> dict[str, str]:
-    """What a table is built from once the months of ``step`` have been rewritten."""
-    untouched = {month: mark for month, mark in built_from.items() if month not in step}
-    return untouched | {month: inputs[month] for month in step if month in inputs}

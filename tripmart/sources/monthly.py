@@ -94,12 +94,18 @@ class MonthlyStore:
         """Where a month is written."""
         return f"{self.path}/{month.folder}"
 
+    def is_streamed(self) -> bool:
+        """Whether a stream writes here. Spark then shows only the files that are in the stream's log."""
+        return files.exists(self.spark, f"{self.path}/_spark_metadata")
+
     def write(self, rows: DataFrame, expected: Iterable[Month] = ()) -> None:
         """Replace the months of ``rows`` and no others. An ``expected`` month without rows is emptied.
 
         Nothing is shuffled: records come month by month already, and a large month is written by
         as many tasks as have read it.
         """
+        if self.is_streamed():
+            raise FileExistsError(f"{self.path} belongs to a stream, whose log would hide these months.")
         overwrite_partitions(rows, self.path, MONTH_COLUMNS, expected)
 
     def read(self, schema: StructType | str) -> DataFrame:

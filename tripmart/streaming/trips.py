@@ -15,7 +15,7 @@ from tripmart.models.marts import SERVICE_MONTH, facts_of_records, monthly_reven
 from tripmart.models.staging import TRIP_KEY, all_records, is_punctual, trip_id
 from tripmart.operators.ranking import first_per_group
 from tripmart.services import Service
-from tripmart.sources.monthly import MONTH_COLUMNS
+from tripmart.sources.monthly import MONTH_COLUMNS, MonthlyStore
 from tripmart.sources.partitions import partitions_of
 from tripmart.sources.warehouse import Warehouse
 from tripmart.streaming.feeds import Feeds, start_batches, writer
@@ -30,6 +30,9 @@ def start_conforming(
     feed: DataFrame, service: Service, destination: str, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
     """Append the conformed records to month folders. The log of Spark's file sink shows each exactly once."""
+    store = MonthlyStore(feed.sparkSession, destination)
+    if store.months() and not store.is_streamed():
+        raise FileExistsError(f"{destination} holds months from batch jobs, which the stream's log would hide.")
     conformed = conform_trips(feed, service)
     return writer(conformed, checkpoint, every).format("parquet").partitionBy(*MONTH_COLUMNS).start(destination)
 
