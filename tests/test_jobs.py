@@ -196,10 +196,10 @@ def test_large_months_are_built_one_by_one_and_a_stop_costs_only_one(landed, del
         updating.run_end_to_end(landed, bytes_per_step=1)
     warehouse = landed.warehouse
     assert MONTHLY not in warehouse.names()
-    before = data_files(warehouse.state(FACTS).path)
+    before = data_files(warehouse.location(FACTS))
 
     updating.run_end_to_end(landed, bytes_per_step=1)
-    assert rewritten_months(before, data_files(warehouse.state(FACTS).path)) == {"year=2020/month=3"}
+    assert rewritten_months(before, data_files(warehouse.location(FACTS))) == {"year=2020/month=3"}
     for name in (FACTS, MONTHLY):
         assert_same_rows(warehouse.read(name), specified(name, delivery.folder))
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import shutil
 from pathlib import Path
 from unittest import mock
 
@@ -44,6 +45,14 @@ def test_tables_are_found_again_without_their_catalog(spark, lake, rows):
     assert content(reopened.table("t")) == [(1, 1, "kept")]
 
 
+def test_a_copy_of_the_tables_is_independent_of_the_original(spark, lake, rows, tmp_path):
+    lake.warehouse.replace("t", rows((1, 1, "original"), (2, 2, "shared")), ["part"])
+    copy = Warehouse(spark, str(shutil.copytree(lake.warehouse.root, tmp_path / "copy")), unique_name())
+    copy.replace_partitions("t", rows((1, 1, "changed")), ["part"])
+    assert content(copy.read("t")) == [(1, 1, "changed"), (2, 2, "shared")]
+    assert content(lake.warehouse.read("t")) == [(1, 1, "original"), (2, 2, "shared")]
+
+
 def test_replacing_partitions_empties_expected_ones_and_spares_the_rest(lake, rows):
     warehouse = lake.warehouse
     warehouse.replace("t", rows((1, 1, "a"), (2, 2, "b"), (3, 3, "c")), ["part"])
@@ -69,7 +78,7 @@ def test_a_merge_stopped_in_the_middle_of_its_swap_loses_nothing(lake, rows):
     with stopped_at(warehouse_module, "overwrite_partitions"):
         warehouse.merge("t", rows((1, 2, "B")), ["key"], ["part"])
     # The worst moment: the old files are gone and the new ones not yet in place.
-    for path in Path(warehouse.state("t").path).rglob("*.parquet"):
+    for path in Path(warehouse.location("t")).rglob("*.parquet"):
         path.unlink()
 
     warehouse.merge("t", rows((1, 2, "B")), ["key"], ["part"])
@@ -81,7 +90,7 @@ def test_a_managed_table_of_the_same_name_is_never_dropped(lake, rows):
     warehouse.replace("ours", rows((1, 1, "a")))
     rows((1, 1, "theirs")).write.saveAsTable(warehouse.qualified("theirs"))
     with pytest.raises(ValueError, match="not an external table"):
-        warehouse.register("theirs", warehouse.state("ours").path, "key int")
+        warehouse.register("theirs", warehouse.location("ours"), "key int")
     assert content(warehouse.table("theirs")) == [(1, 1, "theirs")]
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import dataclasses
 import json
+import posixpath
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -20,11 +21,12 @@ from tripmart.sources.partitions import Partition, overwrite_partitions, partiti
 class TableState:
     """What is recorded about a table after each write.
 
-    ``built_from`` is the writer's own note of its inputs, by which a restarted job recognises
-    finished work. ``pending`` is the folder of merged partitions that still have to be swapped in.
+    ``version`` names the folder in use, and ``pending`` one with merged partitions that still have to
+    be swapped in. Both lie in the table's own folder, so a lake can be moved or copied.
+    ``built_from`` is the writer's own note of its inputs, by which a restarted job recognises finished work.
     """
 
-    path: str
+    version: str
     schema: str
     partition_by: Sequence[str]
     built_from: Mapping[str, str] | None = None
@@ -55,7 +57,7 @@ class Warehouse:
         records = self._records(name)
         if not records:
             return None
-        return TableState(**json.loads(files.read_text(self.spark, f"{self.root}/{name}/{records[-1]}")))
+        return TableState(**json.loads(files.read_text(self.spark, self._path(name, records[-1]))))
 
     def built_from(self, name: str) -> Mapping[str, str]:
         """The inputs that the last writer of a table has noted; none if there is no table or no note."""
@@ -70,7 +72,11 @@ class Warehouse:
     def read(self, name: str) -> DataFrame:
         """The current version of a table, with its columns in the order in which they were written."""
         state = self._existing(name)
-        return self._scan(state.path, state.schema)
+        return self._scan(self._path(name, state.version), state.schema)
+
+    def location(self, name: str) -> str:
+        """The folder of a table's current version."""
+        return self._path(name, self._existing(name).version)
 
     def replace(
         self,
@@ -82,8 +88,8 @@ class Warehouse:
         arranged: bool = False,
     ) -> DataFrame:
         """Create or replace a table and return its stored rows. Earlier versions stay on disk."""
-        path = f"{self.root}/{name}/{files.unique_name()}"
-        state = TableState(path, rows.schema.toNullable().toDDL(), partition_by, built_from)
+        state = TableState(files.unique_name(), rows.schema.toNullable().toDDL(), partition_by, built_from)
+        path = self._path(name, state.version)
         rows = rows if arranged else _in_even_files(rows, partition_by)
         rows.write.partitionBy(*partition_by).parquet(path)
         self.register(name, path, state.schema, partition_by)
@@ -111,7 +117,7 @@ class Warehouse:
         if list(state.partition_by) != list(partition_by):
             raise ValueError(f"{name} is partitioned by {list(state.partition_by)}, not by {list(partition_by)}.")
         rows = rows if arranged else _in_even_files(rows, partition_by)
-        overwrite_partitions(rows, state.path, partition_by, expected)
+        overwrite_partitions(rows, self._path(name, state.version), partition_by, expected)
         self.refresh(name)
         self._record(name, dataclasses.replace(state, built_from=built_from, pending=None))
 
@@ -126,14 +132,14 @@ class Warehouse:
             self.replace(name, rows, partition_by)
             return
         if state.pending:
-            self.replace_partitions(name, self._scan(state.pending, state.schema), partition_by)
+            self.replace_partitions(name, self._scan(self._path(name, state.pending), state.schema), partition_by)
 
         with files.work_folder(self.spark, f"{self.root}/{name}") as folder:
             rows.write.parquet(f"{folder}/changes")
             changes = self._scan(f"{folder}/changes", state.schema)
             touched = self.read(name).where(is_any_of(partition_by, partitions_of(changes, partition_by)))
             upsert(touched, changes, key).write.parquet(f"{folder}/merged")
-            self._record(name, dataclasses.replace(state, pending=f"{folder}/merged"))
+            self._record(name, dataclasses.replace(state, pending=f"{posixpath.basename(folder)}/merged"))
             self.replace_partitions(name, self._scan(f"{folder}/merged", state.schema), partition_by)
 
     def register(self, name: str, path: str, schema: str, partition_by: Sequence[str] = ()) -> None:
@@ -163,7 +169,7 @@ class Warehouse:
         """Make sure that the catalog knows a stored table and all of its partitions."""
         state = self._existing(name)
         if not self.spark.catalog.tableExists(self.qualified(name)):
-            self.register(name, state.path, state.schema, state.partition_by)
+            self.register(name, self._path(name, state.version), state.schema, state.partition_by)
         elif state.partition_by:
             self.spark.catalog.recoverPartitions(self.qualified(name))
 
@@ -191,6 +197,9 @@ class Warehouse:
             raise FileNotFoundError(f"There is no table {name} under {self.root}.")
         return state
 
+    def _path(self, name: str, relative: str) -> str:
+        return f"{self.root}/{name}/{relative}"
+
     def _scan(self, path: str, schema: str) -> DataFrame:
         columns = StructType.fromDDL(schema).names
         return self.spark.read.schema(schema).parquet(path).select(*map(quoted, columns))
@@ -198,7 +207,7 @@ class Warehouse:
     def _record(self, name: str, state: TableState) -> None:
         records = self._records(name)
         number = int(records[-1].removeprefix("_state/").removesuffix(".json")) + 1 if records else 1
-        path = f"{self.root}/{name}/_state/{number:010d}.json"
+        path = self._path(name, f"_state/{number:010d}.json")
         files.publish_text(self.spark, path, json.dumps(dataclasses.asdict(state)))
 
     def _records(self, name: str) -> list[str]:
