@@ -12,7 +12,7 @@ from tripmart.functions.columns import as_struct
 from tripmart.functions.numbers import HALF_A_CENT, added, array_sum, finite_sum, is_finite, or_zero
 from tripmart.functions.times import first_day_of_month, month_number
 from tripmart.models.marts import ENDS, JOURNEY_KEY, ROUTE, SERVICE_MONTH, TIMES, at_airport_rate
-from tripmart.models.staging import CHARGES
+from tripmart.models.staging import CHARGES, trip_id
 from tripmart.operators.ranking import exact_quantiles, one_step_back
 from tripmart.runtime import materialize
 
@@ -125,12 +125,12 @@ def airport_rates_by_vendor(facts: DataFrame, dimension: DataFrame) -> DataFrame
 def outlying_fares(facts: DataFrame, min_route_trips: int = 10, fence: float = 1.5) -> DataFrame:
     """The trips whose fare lies over ``fence`` interquartile ranges outside their route's exact quartiles."""
     fare, q1, q3 = map(F.col, ("fare_amount", "q1", "q3"))
-    fares = facts.where(is_finite(fare)).select("service_type", "id", *ROUTE, "fare_amount")
+    fares = facts.where(is_finite(fare))
     quartiles = exact_quantiles(fares, ROUTE, "fare_amount", _QUARTILES).where(F.col("group_size") >= min_route_trips)
     return (
         fares.join(materialize(quartiles), list(ROUTE))
         .where(~fare.between(q1 - fence * (q3 - q1), q3 + fence * (q3 - q1)))
-        .select(*fares.columns, *_QUARTILES)
+        .select("service_type", trip_id().alias("id"), *ROUTE, fare, *_QUARTILES)
     )
 
 

@@ -136,8 +136,7 @@ def airport_rate_misuse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fare_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trips that cost far more or less than is usual between their two zones."""
-    facts = trip_data(spark, data_dir).reusable_facts("service_type", "id", *ROUTE, "fare_amount")
-    return amounts.outlying_fares(facts)
+    return amounts.outlying_fares(trip_data(spark, data_dir).reusable_facts(*TRIP_KEY, *ROUTE, "fare_amount"))
 
 
 def distance_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from tripmart.functions.columns import ColumnOrName, explode_rows
 from tripmart.functions.numbers import log_band
 from tripmart.models.marts import ROUTE, with_zones
+from tripmart.models.staging import TRIP_KEY, trip_id
 from tripmart.runtime import materialize
 
 # The staged columns that the guesses rest on.
-INPUTS = ("service_type", "id", *ROUTE, "trip_distance")
+INPUTS = (*TRIP_KEY, *ROUTE, "trip_distance")
 
 # What a trip has in common with its peers, from the most alike to the least.
 _LIKENESSES = (("other_zone", "band"), ("other_borough", "band"), ("other_borough",), ())
@@ -32,7 +33,7 @@ def guess_boroughs(trips: DataFrame, dimension: DataFrame) -> DataFrame:
     band = log_band("trip_distance", _BANDS_PER_LOG_MILE).alias("band")
     ends = (
         with_zones(trips, dimension, "left")
-        .select("service_type", "id", band, explode_rows(_end("pickup", "dropoff"), _end("dropoff", "pickup")))
+        .select(*TRIP_KEY, band, explode_rows(_end("pickup", "dropoff"), _end("dropoff", "pickup")))
         .where("other_borough IS NOT NULL")
     )
     located = ends.where("borough IS NOT NULL")
@@ -43,7 +44,7 @@ def guess_boroughs(trips: DataFrame, dimension: DataFrame) -> DataFrame:
         peers = ["trip_end", *likeness]
         votes = _majority(cells, peers, _MIN_PEERS if likeness else 1)
         guessed = guessed.join(votes, peers, "left").withColumn("guess", F.coalesce("guess", "vote")).drop("vote")
-    return guessed.select("service_type", "id", "trip_end", "guess.*")
+    return guessed.select("service_type", trip_id().alias("id"), "trip_end", "guess.*")
 
 
 def _end(end: str, other: str) -> dict[str, ColumnOrName]:

@@ -17,18 +17,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.functions.numbers import is_finite
-from tripmart.models.marts import BOROUGH_ROUTE, TIMES, has_plausible_distance, paid_by_card, trip_seconds
+from tripmart.models.marts import BOROUGH_ROUTE, has_plausible_distance, paid_by_card, trip_seconds
+from tripmart.models.staging import TRIP_KEY, trip_id
 from tripmart.runtime import materialize
 
 # The fact columns that each model reads.
-DURATION_INPUTS = ("service_type", "id", "year", "month", *BOROUGH_ROUTE, *TIMES, "trip_distance")
+DURATION_INPUTS = (*TRIP_KEY, "year", "month", *BOROUGH_ROUTE, "dropoff_datetime", "trip_distance")
 TIPPING_INPUTS = (
-    "service_type",
-    "id",
-    "vendorid",
+    *TRIP_KEY,
     "pickup_locationid",
     *BOROUGH_ROUTE,
-    "pickup_datetime",
     "rate_code",
     "trip_type",
     "payment_type",
@@ -77,7 +75,7 @@ def predict_durations(facts: DataFrame) -> DataFrame:
     scored = model.transform(held_out) if model else held_out
     seconds = F.exp("prediction") if model else F.col("trip_distance") * _UNTRAINED_SECONDS_PER_MILE
     within_range = F.least(F.greatest(seconds, F.lit(_SHORTEST_SECONDS)), F.lit(_LONGEST_SECONDS))
-    return scored.select("service_type", "id", "actual_seconds", within_range.alias("predicted_seconds"))
+    return scored.select(*_trip(), "actual_seconds", within_range.alias("predicted_seconds"))
 
 
 def predict_tipping(facts: DataFrame) -> DataFrame:
@@ -100,7 +98,11 @@ def predict_tipping(facts: DataFrame) -> DataFrame:
     held_out = trips.where(~_is_for_training())
     scored = model.transform(held_out) if model else held_out
     probability = vector_to_array(F.col("probability"))[1] if model else F.lit(_UNTRAINED_PROBABILITY)
-    return scored.select("service_type", "id", "tipped", probability.alias("tip_probability"))
+    return scored.select(*_trip(), "tipped", probability.alias("tip_probability"))
+
+
+def _trip() -> list[Column]:
+    return [F.col("service_type"), trip_id().alias("id")]
 
 
 def _is_for_training() -> Column:

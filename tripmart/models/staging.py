@@ -97,7 +97,10 @@ DEVELOPMENT_ROWS = 10
 
 
 def trip_id() -> Column:
-    """The MD5 of ``vendorid`` and ``pickup_datetime``. It is unique within a service, not across both."""
+    """The MD5 of ``vendorid`` and ``pickup_datetime``. It is unique within a service, not across both.
+
+    An id is long and does not compress, so a job that needs it for few rows carries the two parts instead.
+    """
     pickup = F.coalesce(F.col("pickup_datetime").cast("string"), F.lit(_NULL_IN_ID))
     return F.md5(F.concat_ws("-", "vendorid", pickup))
 

@@ -29,9 +29,14 @@ def with_key_in(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataF
     return _filter_by_key(rows, others, key, "left_semi")
 
 
+def without_key_in(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The ``rows`` whose key does not occur in ``others``. Null keys count as equal."""
+    return _filter_by_key(rows, others, key, "left_anti")
+
+
 def upsert(target: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
     """``changes``, and the rows of ``target`` whose key they lack. Null keys count as equal."""
-    return _filter_by_key(target, changes, key, "left_anti").unionByName(changes)
+    return without_key_in(target, changes, key).unionByName(changes)
 
 
 def compare(old: DataFrame, new: DataFrame, key: str) -> DataFrame:

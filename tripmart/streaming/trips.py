@@ -13,6 +13,7 @@ from tripmart.functions.times import month_key
 from tripmart.models.conform import conform_trips
 from tripmart.models.marts import SERVICE_MONTH, facts_of_records, monthly_revenue
 from tripmart.models.staging import TRIP_KEY, all_records, is_punctual, trip_id
+from tripmart.operators.combine import without_key_in
 from tripmart.operators.ranking import first_per_group
 from tripmart.services import Service
 from tripmart.sources.monthly import MONTH_COLUMNS, MonthlyStore
@@ -42,23 +43,22 @@ def start_deduplication(feeds: Feeds, warehouse: Warehouse, every: str | None =
 
     A repeat may come at any time, so no key can ever be forgotten. Instead of a state store that
     grows with all history, the table itself is the memory: a batch is checked against the stored
-    ids of just those pickup months that it touches.
+    keys of just those pickup months that it touches.
     """
     records = _records(feeds).where("vendorid IS NOT NULL").select(*TRIP_KEY, "dropoff_datetime", "total_amount")
     return start_batches(records, warehouse, DISTINCT_TRIPS, partial(append_new_trips, warehouse), every)
 
 
 def append_new_trips(warehouse: Warehouse, records: DataFrame, batch: int) -> None:
-    """Store one record of each trip that no earlier batch has stored."""
+    """Store one record of each trip that no earlier batch has stored. The long ids are added after all shuffles."""
     records = records.withColumn("pickup_month", month_key("pickup_datetime"))
     trips = first_per_group(records, TRIP_KEY, [F.asc_nulls_last("dropoff_datetime"), F.desc("total_amount")])
-    trips = trips.withColumn("id", trip_id())
     if warehouse.state(DISTINCT_TRIPS):
         touched = is_any_of(["pickup_month"], partitions_of(records, ["pickup_month"]))
         seen = warehouse.read(DISTINCT_TRIPS).where(touched & (F.col("batch") < batch))
-        trips = trips.join(seen, ["service_type", "id"], "left_anti")
-    new_trips = _of_batch(trips.select(*_TRIP_COLUMNS, "pickup_month"), batch)
-    warehouse.replace_partitions(DISTINCT_TRIPS, new_trips, ["pickup_month", "batch"])
+        trips = without_key_in(trips, seen, TRIP_KEY)
+    trips = trips.hint("rebalance", "pickup_month").withColumn("id", trip_id()).select(*_TRIP_COLUMNS, "pickup_month")
+    warehouse.replace_partitions(DISTINCT_TRIPS, _of_batch(trips, batch), ["pickup_month", "batch"], arranged=True)
 
 
 def distinct_trips(warehouse: Warehouse) -> DataFrame:
