@@ -5,12 +5,14 @@ from __future__ import annotations
 import random
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.comparing import assert_same_rows, specified
 from tests.made_up import raw_schema, trip, write_file
+from tripmart.cli import main
 from tripmart.models.inputs import Delivery, main_table
 from tripmart.plans.publishing import read_conformed
 from tripmart.services import SERVICES, YELLOW
@@ -117,3 +119,20 @@ def test_a_file_without_a_file_date_belongs_to_the_month_in_its_name(spark, lake
     with pytest.raises(StreamingQueryException, match="No file month for undated.parquet"):
         deliver("undated.parquet")
     assert [(row.year, row.month) for row in read_conformed(store, YELLOW).collect()] == [(2020, 4)]
+
+
+def test_a_stream_goes_on_in_a_new_layout_but_not_under_a_new_checkpoint(spark, lake, tmp_path):
+    store, inbox = lake.conformed(YELLOW), tmp_path / "inbox"
+    command = ["stream-conform", "yellow", str(inbox), store.path, str(tmp_path / "progress")]
+    write_file(inbox / "yellow_tripdata_2020-03.parquet", raw_schema(YELLOW), [trip(YELLOW, "2020-03-10")])
+    main(command)
+
+    new_layout = raw_schema(YELLOW, file_date=None, vendorid=pa.string())
+    april = write_file(inbox / "yellow_tripdata_2020-04.parquet", new_layout, [trip(YELLOW, None, vendorid="2.0")])
+    with pytest.raises(StreamingQueryException):
+        main(command)
+    main([*command, "--layout-of", april])
+    assert sorted((row.month, row.vendorid) for row in read_conformed(store, YELLOW).collect()) == [(3, 1), (4, 2)]
+
+    with pytest.raises(FileExistsError, match="another checkpoint"):
+        main([*command[:-1], str(tmp_path / "fresh")])

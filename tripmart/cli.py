@@ -56,6 +56,7 @@ _ARGUMENTS = {
     "--yellow": {"help": "folder in which yellow files arrive"},
     "--green": {"help": "folder in which green files arrive"},
     "--every": {"help": "keep looking for files at an interval such as '5 minutes' (default: stop when caught up)"},
+    "--layout-of": {"help": "a Parquet file with the columns and types to expect (default: the usual ones)"},
     "--test": {"choices": ["all", "changed"], "default": "all", "help": "the months that the staging tests read"},
     "--target": {"choices": ["dev", "prod"], "default": "prod", "help": "dev limits the staging views to ten rows"},
     "--output": {"help": "new Parquet folder for the whole result (default: show its first rows)"},
@@ -182,11 +183,12 @@ def _run(spark: SparkSession, arguments: Arguments) -> None:
     _judge(updating.run_end_to_end(_lake(spark, arguments), strict=False, test_all_months=arguments.test == "all"))
 
 
-@_command("stream-conform", ["service", "source", "destination", "checkpoint", "--every"])
+@_command("stream-conform", ["service", "source", "destination", "checkpoint", "--every", "--layout-of"])
 def _stream_conform(spark: SparkSession, arguments: Arguments) -> None:
     """Conform the files that arrive in a folder, and append them to month folders."""
     service = _SERVICES[arguments.service]
-    feed = watch(spark, service, arguments.source)
+    layout = spark.read.parquet(arguments.layout_of).schema if arguments.layout_of else None
+    feed = watch(spark, service, arguments.source, layout=layout)
     job = trips.start_conforming(feed, service, arguments.destination, arguments.checkpoint, arguments.every)
     job.awaitTermination()
 

@@ -60,11 +60,13 @@ def longest_gaps(events: DataFrame, keys: Sequence[str], count: int, slicing: Sl
 
 
 def with_neighbour_count(events: DataFrame, keys: Sequence[str], reach: int, slicing: Slicing = HOURLY) -> DataFrame:
-    """Add ``neighbours``: the other events of the same key whose ``instant`` is at most a positive ``reach`` away.
+    """Add ``neighbours``: the other events of the same key whose ``instant`` is at most ``reach`` away.
 
     No pairs are formed. Events near the edge of a slice also visit the next one, and the count is
     the difference of two running counts, which unlike a sliding frame takes linear time.
     """
+    if reach <= 0:
+        raise ValueError("The reach must be positive.")
     instant = F.col("instant")
     visits = events.withColumn("slice", each_slice(instant - reach, instant + reach, slicing.length))
     calm, crowded = dataclasses.replace(slicing, tick=math.gcd(slicing.tick, reach)).split(visits)

@@ -7,6 +7,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import DateType, StructType
 
 from tripmart import files
 from tripmart.services import Service
@@ -21,17 +22,26 @@ _BYTES_PER_BATCH = 256 * 2**30
 _MAX_FILE_AGE = "36500d"
 
 
-def watch(spark: SparkSession, service: Service, path: str, files_per_batch: int | None = None) -> DataFrame:
+def watch(
+    spark: SparkSession,
+    service: Service,
+    path: str,
+    files_per_batch: int | None = None,
+    layout: StructType | None = None,
+) -> DataFrame:
     """A stream of the raw records in a folder or file, with the ``year`` and ``month`` of their file.
 
-    These come from the column ``file_date`` or, if a file has none, from its name.
+    These come from the column ``file_date`` or, if a file has none, from its name. Files must have the
+    service's usual types, or those of ``layout``. When the types change, restart the job with the new ones.
     """
     limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": _BYTES_PER_BATCH}
     if files.is_file(spark, path):
         # The file source refuses the plain path of a single file, but takes a pattern that matches it.
         parent, _, name = files.absolute(spark, path).rpartition("/")
         path = f"{parent}/{{{name}}}"
-    reader = spark.readStream.schema(service.raw_schema).options(maxFileAge=_MAX_FILE_AGE, **limit)
+    if layout and "file_date" not in map(str.lower, layout.names):
+        layout = StructType(list(layout)).add("file_date", DateType())
+    reader = spark.readStream.schema(layout or service.raw_schema).options(maxFileAge=_MAX_FILE_AGE, **limit)
     return with_file_month(reader.parquet(path).withColumn("file_date", _file_date()))
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tripmart import files
 from tripmart.functions.columns import is_any_of
 from tripmart.functions.times import month_key
 from tripmart.models.conform import conform_trips
@@ -34,6 +35,8 @@ def start_conforming(
     store = MonthlyStore(feed.sparkSession, destination)
     if store.months() and not store.is_streamed():
         raise FileExistsError(f"{destination} holds months from batch jobs, which the stream's log would hide.")
+    if store.is_streamed() and not files.exists(store.spark, checkpoint):
+        raise FileExistsError(f"{destination} was written under another checkpoint, so Spark would skip new batches.")
     conformed = conform_trips(feed, service)
     return writer(conformed, checkpoint, every).format("parquet").partitionBy(*MONTH_COLUMNS).start(destination)
 
