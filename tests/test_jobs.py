@@ -213,7 +213,7 @@ def test_the_staging_tests_can_be_kept_to_the_changed_months(spark, landed, tmp_
 
     assert unlisted_pickups_after_landing(4) == 1
     assert unlisted_pickups_after_landing(5, test_all_months=False) == 1
-    assert sum(row.failures for row in building.check_marts(landed.warehouse).collect()) == 2
+    assert sum(row.failures for row in updating.run_end_to_end(landed).collect()) == 2
 
 
 def test_a_stopped_refresh_can_be_rerun_and_touches_only_the_redelivered_months(lake, delivery):

@@ -56,11 +56,13 @@ _ARGUMENTS = {
     "--yellow": {"help": "folder in which yellow files arrive"},
     "--green": {"help": "folder in which green files arrive"},
     "--every": {"help": "keep looking for files at an interval such as '5 minutes' (default: stop when caught up)"},
+    "--files-per-batch": {"type": int, "help": "most files to take in at once (default: limited by their size)"},
     "--layout-of": {"help": "a Parquet file with the columns and types to expect (default: the usual ones)"},
     "--test": {"choices": ["all", "changed"], "default": "all", "help": "the months that the staging tests read"},
     "--target": {"choices": ["dev", "prod"], "default": "prod", "help": "dev limits the staging views to ten rows"},
     "--output": {"help": "new Parquet folder for the whole result (default: show its first rows)"},
 }
+_PACING = ("--every", "--files-per-batch")
 
 _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {}
 
@@ -183,21 +185,21 @@ def _run(spark: SparkSession, arguments: Arguments) -> None:
     _judge(updating.run_end_to_end(_lake(spark, arguments), strict=False, test_all_months=arguments.test == "all"))
 
 
-@_command("stream-conform", ["service", "source", "destination", "checkpoint", "--every", "--layout-of"])
+@_command("stream-conform", ["service", "source", "destination", "checkpoint", *_PACING, "--layout-of"])
 def _stream_conform(spark: SparkSession, arguments: Arguments) -> None:
     """Conform the files that arrive in a folder, and append them to month folders."""
     service = _SERVICES[arguments.service]
     layout = spark.read.parquet(arguments.layout_of).schema if arguments.layout_of else None
-    feed = watch(spark, service, arguments.source, layout=layout)
+    feed = watch(spark, service, arguments.source, arguments.files_per_batch, layout)
     job = trips.start_conforming(feed, service, arguments.destination, arguments.checkpoint, arguments.every)
     job.awaitTermination()
 
 
-@_command("stream", ["lake", "job", "--yellow", "--green", "--every"])
+@_command("stream", ["lake", "job", "--yellow", "--green", *_PACING])
 def _stream(spark: SparkSession, arguments: Arguments) -> None:
     """Keep a table current with the files that arrive in the services' folders."""
-    folders = {service: vars(arguments)[service.slug] for service in SERVICES}
-    feeds = {service: watch(spark, service, folder) for service, folder in folders.items() if folder}
+    folders = {service: folder for service in SERVICES if (folder := vars(arguments)[service.slug])}
+    feeds = {service: watch(spark, service, folder, arguments.files_per_batch) for service, folder in folders.items()}
     if not feeds:
         raise SystemExit("Give --yellow, --green or both.")
     lake = _lake(spark, arguments)

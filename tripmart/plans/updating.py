@@ -25,6 +25,9 @@ from tripmart.sources.lake import Lake
 from tripmart.sources.partitions import Partition
 from tripmart.sources.warehouse import Warehouse
 
+# Noted with a report on some months, so that it never passes for one on all.
+_PARTIAL = "partial"
+
 
 def run_end_to_end(
     lake: Lake, strict: bool = True, test_all_months: bool = True, bytes_per_step: int = BYTES_PER_STEP
@@ -51,8 +54,7 @@ def run_end_to_end(
     if not warehouse.is_built_from(MONTHLY, inputs):
         write_monthly(warehouse, _partitions(_stale(warehouse, MONTHLY, inputs)), inputs)
     if not warehouse.is_built_from(TEST_RESULTS, inputs):
-        months = None if test_all_months else _partitions(_stale(warehouse, TEST_RESULTS, inputs))
-        write_test_report(warehouse, months, inputs)
+        _update_test_report(warehouse, inputs, test_all_months)
 
     warehouse.register_all()
     report = warehouse.read(TEST_RESULTS)
@@ -79,6 +81,13 @@ def _update_facts(warehouse: Warehouse, inputs: Mapping[str, str], sizes: Mappin
         write_facts(warehouse, sources, dimension, _partitions(step), untouched | rewritten)
 
 
+def _update_test_report(warehouse: Warehouse, inputs: Mapping[str, str], all_months: bool) -> None:
+    if all_months or not warehouse.state(TEST_RESULTS):
+        write_test_report(warehouse, inputs=inputs)
+    elif changed := [month for month in _stale(warehouse, TEST_RESULTS, inputs) if month != _PARTIAL]:
+        write_test_report(warehouse, _partitions(changed), {**inputs, _PARTIAL: " ".join(changed)})
+
+
 def _partitions(months: Sequence[str]) -> list[Partition]:
     names = (month.split("/") for month in months)
     return [(service_type, int(year), int(month)) for service_type, year, month in names]
