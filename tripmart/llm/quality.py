@@ -21,6 +21,7 @@ from tripmart.llm.sampling import sample_per_label
 from tripmart.runtime import materialize
 
 _FEATURE_BITS = 22
+_STEM_BYTES = (3, 5)
 _LOWER_CASE = np.frombuffer(bytes(range(256)).lower(), np.uint8)
 _IN_WORD = np.array([byte >= 0x80 or bytes([byte]).isalnum() for byte in range(256)])
 
@@ -50,14 +51,14 @@ def fit_quality_model(
     ratings: DataFrame,
     max_training_rows: int = 12_000,
     max_features: int = 1024,
-    penalty: float = 1.0,
+    penalty: float = 10.0,
 ) -> QualityModel:
     """Fit on ``ratings`` of ``doc_id`` and a numeric ``grade``, where higher is better.
 
     The fit uses a sample of at most ``max_training_rows`` ratings, in which rare grades get their full
     share and weights restore the true proportions. It gives weights to the ``max_features`` features
-    that depend most on the grade, under a ridge ``penalty``. Ratings without a grade or a document are
-    ignored, and a document that is rated twice counts twice.
+    that depend most on the grade, under a ridge ``penalty`` that spares the most telling. Ratings without
+    a grade or a document are ignored, and a document that is rated twice counts twice.
     """
     rated = ratings.select("doc_id", F.col("grade").cast("double").alias("label")).dropna()
     rated = materialize(rated.join(docs.select("doc_id"), "doc_id", "left_semi"))
@@ -102,13 +103,15 @@ def grade_documents(
 def _features(block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
     """The distinct hashed features of the texts, as pairs of a text and a feature.
 
-    A text has its words, and the orders of magnitude of its length, of the share of its words that are
-    distinct, and of the share of each byte value.
+    A text has its words and their first bytes, which inflected forms share, and the orders of magnitude of
+    its length, of the share of its words that are distinct, and of the share of each byte value.
     """
     texts = len(block.lengths)
     starts, ends = block.runs(_IN_WORD.take(block.data))
     owners = block.owners(starts)
-    words = _distinct_pairs(owners, block.translated(_LOWER_CASE).hashes(starts, ends))
+    lowered = block.translated(_LOWER_CASE)
+    words = _distinct_pairs(owners, lowered.hashes(starts, ends))
+    stems = [_distinct_pairs(owners, lowered.hashes(starts, np.minimum(starts + size, ends))) for size in _STEM_BYTES]
     word_counts = np.bincount(owners, minlength=texts)
     repetition = (word_counts + 1) / (np.bincount(words >> _FEATURE_BITS, minlength=texts) + 1)
 
@@ -118,7 +121,7 @@ def _features(block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
     measured, kinds = np.nonzero(measures)
     magnitudes = np.log2(measures[measured, kinds]).astype(np.int64)
 
-    pairs = np.sort(np.concatenate([words, _distinct_pairs(measured, mix((kinds + 1) << 8 | magnitudes))]))
+    pairs = np.sort(np.concatenate([words, *stems, _distinct_pairs(measured, mix((kinds + 1) << 8 | magnitudes))]))
     pairs = pairs[run_starts(pairs)]
     return pairs >> _FEATURE_BITS, pairs & (1 << _FEATURE_BITS) - 1
 
@@ -155,8 +158,12 @@ def _fit(examples: pa.Table, max_features: int, penalty: float) -> QualityModel:
     for row, own in zip(present, lists):
         row[column[own]] = 1
 
+    # The more a feature's rate differs between the grades, the less its weight is held back.
+    rates = np.array([(levels == level).astype(np.float32) @ present / count for level, count in enumerate(sampled)])
+    scales = np.ptp(np.log(rates + 1 / sampled.mean()), axis=0).astype(np.float32) ** 2
+    present *= scales
     weights, thresholds = _cumulative_logit(present[:, :-1], levels, stands_for, penalty)
-    return QualityModel(grades, thresholds, features, weights)
+    return QualityModel(grades, thresholds, features, weights * scales[:-1])
 
 
 def _most_telling(lists: list[np.ndarray], levels: np.ndarray, count: int) -> np.ndarray:
