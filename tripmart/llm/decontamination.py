@@ -156,12 +156,12 @@ def _window_fingerprints(
         .agg(F.concat(long_array([0] * len(terms)), in_order).alias("sums"))
     )
 
-    start, size = F.col("start"), F.col("size")
-    *votes, total, hits = (F.get("sums", F.col("to") + at) - F.get("sums", F.col("from") + at) for at in range(len(terms)))
+    start, size, before, after = map(F.col, ("start", "size", "before", "after"))
+    *votes, total, hits = (F.get("sums", after + at) - F.get("sums", before + at) for at in range(len(terms)))
     return (
         summed.withColumn("size", F.explode(long_array(sizes).cast("array<int>")))
         .withColumn("start", F.explode(F.sequence(F.lit(0), F.lit(sizes[-1] - 1))))
-        .withColumns({"from": start * len(terms), "to": (start + size) * len(terms)})
+        .withColumns({"before": start * len(terms), "after": (start + size) * len(terms)})
         .where(hits >= min_similarity * size - _ROUNDING)
         .withColumns({"weight": total, "head_start": _head_start(total)})
         .select("tile", "start", "size", "weight", _majority(votes, F.col("head_start")).alias("fingerprint"))
@@ -231,7 +231,8 @@ def _with_similarity(candidates: DataFrame, tiles: DataFrame, item_shingles: Dat
 
 def _best_matches(verified: DataFrame, shingle_words: int) -> DataFrame:
     first_word = (F.col("tile_start") + F.col("start")).alias("first_word")
-    match = F.struct("item_id", "similarity", "distance", first_word, (F.col("size") + shingle_words - 1).alias("words"))
+    words = (F.col("size") + shingle_words - 1).alias("words")
+    match = F.struct("item_id", "similarity", "distance", first_word, words)
     best = verified.groupBy(*KEY, "item").agg(F.max_by(match, F.struct("similarity", -first_word)).alias("match"))
     return best.groupBy(*KEY).agg(F.sort_array(F.collect_list("match")).alias("matches"))
 

@@ -21,8 +21,9 @@ _CHARACTER_MAP, _ADD_DUMMY_PREFIX, _REMOVE_EXTRA_WHITESPACES, _ESCAPE_WHITESPACE
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = 1, 2, 3, 4, 5, 6
 UNIGRAM, BPE = 1, 2
 
-# The wire types of protocol buffers.
-_VARINT, _FIXED_64, _LENGTH_PREFIXED, _FIXED_32 = 0, 1, 2, 5
+# The wire types of protocol buffers, and the bytes of the two that have a fixed size.
+_VARINT, _LENGTH_PREFIXED = 0, 2
+_FIXED_SIZES = {1: 8, 5: 4}
 
 
 class Piece(NamedTuple):
@@ -32,6 +33,13 @@ class Piece(NamedTuple):
     score: float
     kind: int
 
+    @classmethod
+    def parse(cls, message: bytes) -> Piece:
+        """Read the protocol buffer of a piece."""
+        fields = dict(_fields(message))
+        (score,) = struct.unpack("<f", fields.get(_SCORE, bytes(4)))
+        return cls(fields[_TEXT].decode(), score, fields.get(_KIND, NORMAL))
+
 
 @dataclass(frozen=True)
 class PieceModel:
@@ -50,7 +58,6 @@ class PieceModel:
     def parse(cls, source: bytes) -> PieceModel:
         """Read the protocol buffer of a unigram or BPE model."""
         top = list(_fields(source))
-        entries = (dict(_fields(value)) for number, value in top if number == _PIECES)
         trainer, normalizer = (dict(_fields(dict(top).get(spec, b""))) for spec in (_TRAINER_SPEC, _NORMALIZER_SPEC))
         algorithm = trainer.get(_MODEL_TYPE, UNIGRAM)
         marks_word_starts = normalizer.get(_ESCAPE_WHITESPACES, True) and not trainer.get(_WHITESPACE_AS_SUFFIX)
@@ -58,10 +65,7 @@ class PieceModel:
             raise ValueError("Only unigram and BPE models that mark the starts of words are supported.")
         return cls(
             source,
-            tuple(
-                Piece(entry[_TEXT].decode(), *struct.unpack("<f", entry.get(_SCORE, bytes(4))), entry.get(_KIND, NORMAL))
-                for entry in entries
-            ),
+            tuple(Piece.parse(value) for number, value in top if number == _PIECES),
             algorithm,
             byte_fallback=bool(trainer.get(_BYTE_FALLBACK)),
             unknown_surface=trainer.get(_UNKNOWN_SURFACE, " \N{DOUBLE QUESTION MARK} ".encode()),
@@ -139,9 +143,9 @@ def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
         if wire_type == _VARINT:
             value, at = _varint(message, at)
         else:
-            size, at = _varint(message, at) if wire_type == _LENGTH_PREFIXED else (8 if wire_type == _FIXED_64 else 4, at)
+            size, at = (_FIXED_SIZES[wire_type], at) if wire_type in _FIXED_SIZES else _varint(message, at)
             value, at = message[at : at + size], at + size
-        if at > len(message) or wire_type not in (_VARINT, _FIXED_64, _LENGTH_PREFIXED, _FIXED_32):
+        if at > len(message) or wire_type not in (_VARINT, _LENGTH_PREFIXED, *_FIXED_SIZES):
             raise ValueError("This is not a SentencePiece model file.")
         yield number, value
 

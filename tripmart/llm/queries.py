@@ -75,7 +75,8 @@ def repeated_word_removal(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_byte_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the 50-byte strings that earlier documents have."""
-    return remove_repeated_bytes(read_table(spark, data_dir, "documents").select("doc_id", "text"), min_bytes=50).select(
+    cut = remove_repeated_bytes(read_table(spark, data_dir, "documents").select("doc_id", "text"), min_bytes=50)
+    return cut.select(
         "doc_id",
         _text_bytes().alias("n_bytes"),
         (_text_bytes() - F.length("kept")).alias("n_removed"),

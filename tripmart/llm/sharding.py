@@ -66,8 +66,8 @@ def shard_by_bytes(
     key = F.coalesce(key.cast("bigint"), F.lit(_LEAST_KEY))
     keys = materialize(rows.select(key.alias("key"), F.greatest(size.cast("bigint"), F.lit(0)).alias("size")))
     cells = _histogram(keys, [])
-    total = sum(cell.size for cell in cells)
-    parts = max(1, min(math.ceil(total / shards / task_bytes), max_tasks // shards))
+    count, total = sum(cell.rows for cell in cells), sum(cell.size for cell in cells)
+    parts = max(1, min(math.ceil(total / shards / task_bytes), min(max_tasks, count) // shards))
     ranges = shards * parts
 
     # Between shards the tolerance holds; the ranges inside a shard need only be roughly even.
@@ -95,9 +95,11 @@ def range_of(key: Column, boundaries: Sequence[int]) -> Column:
     """How many of the ascending ``boundaries`` are at most ``key``, by binary search."""
     table = long_array(boundaries)
     steps = F.array(*(F.lit(1 << power) for power in range(len(boundaries).bit_length(), -1, -1)))
-    return F.aggregate(
-        steps, F.lit(0), lambda found, step: F.when(F.get(table, found + step - 1) <= key, found + step).otherwise(found)
-    )
+
+    def advance(found: Column, step: Column) -> Column:
+        return F.when(F.get(table, found + step - 1) <= key, found + step).otherwise(found)
+
+    return F.aggregate(steps, F.lit(0), advance)
 
 
 def _refine(keys: DataFrame, cells: list[_Cell], targets: list[tuple[float, float]]) -> tuple[list[_Cell], list[int]]:

@@ -57,7 +57,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Replace each text by its ``token_ids``, their number ``n_tokens``, and the flags ``parity`` and ``round_trip``."""
+    """Replace each text by its ``token_ids``, their number ``n_tokens``, ``parity`` and ``round_trip``."""
     encoded = tokenizing.encode_documents(docs, default_tokenizer())
     return encoded.withColumn("n_tokens", F.size("token_ids")).drop("text")
 

@@ -68,13 +68,18 @@ def decode_tokens(token_ids: ColumnOrName, model: bytes) -> Column:
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         decoder = _Decoder(PieceModel.parse(model))
         for ids in batches:
-            texts = (raw and raw.decode(errors="surrogateescape") for raw in decoder.decode(ids).to_pylist())
-            yield pa.array([text and _UNDECODABLE.sub("\N{REPLACEMENT CHARACTER}", text) for text in texts], pa.string())
+            yield pa.array([raw and _valid_text(raw) for raw in decoder.decode(ids).to_pylist()], pa.string())
 
     return decode(token_ids)
 
 
+def _valid_text(raw: bytes) -> str:
+    return _UNDECODABLE.sub("\N{REPLACEMENT CHARACTER}", raw.decode(errors="surrogateescape"))
+
+
 class _Decoder:
+    """Joins the surfaces of ids, without the space that encoding put before the first word."""
+
     def __init__(self, model: PieceModel) -> None:
         surfaces = model.surfaces()
         drops_space = model.adds_prefix or model.trims_spaces
@@ -96,6 +101,8 @@ class _Decoder:
 
 
 class _Encoder:
+    """Encodes blocks of texts, and remembers the ids of a bounded number of words."""
+
     def __init__(self, model: PieceModel, threads: int, verify: bool) -> None:
         self._normalize, self._segmenter, self._decoder = model.normalizer(), model.segmenter(), _Decoder(model)
         self._splits_words, self._threads = model.keeps_words_apart, threads

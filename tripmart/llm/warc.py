@@ -56,7 +56,7 @@ class _Chunk(NamedTuple):
 
 
 def write_archives(chunks: DataFrame, folder: str, file_bytes: int = 1 << 30, level: int = 1) -> DataFrame:
-    """Write records as gzip members of new files in ``folder``, and return each file's ``path``, ``records``, ``bytes``.
+    """Write records as gzip members of new files in ``folder``, and list their ``path``, ``records`` and ``bytes``.
 
     The chunks of a record must follow one another, as they do when they are read or cut from pages. After
     a shuffle, partition by ``record_id`` and sort by it and ``chunk_no``. Chunks that do not add up to the
