@@ -34,16 +34,22 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
+class Deliveries(dict):
+    """Delivery folders by name. A test that asks for sample data is skipped if their folder is not named."""
+
+    def __missing__(self, name: str) -> str:
+        if "TEST_DATA_DIR" not in os.environ:
+            pytest.skip("TEST_DATA_DIR does not name the folder of the sample deliveries.")
+        return str(Path(os.environ["TEST_DATA_DIR"], {"small": "sf0.001", "medium": "sf0.01"}[name]))
+
+
 @pytest.fixture(scope="session")
-def deliveries(tmp_path_factory: pytest.TempPathFactory) -> dict[str, str]:
-    """Delivery folders by name: two sizes of the sample data, one full of odd rows, and one without rows."""
-    samples = Path(os.environ["TEST_DATA_DIR"])
-    return {
-        "small": str(samples / "sf0.001"),
-        "medium": str(samples / "sf0.01"),
-        "odd": made_up.write_delivery(tmp_path_factory.mktemp("odd"), **made_up.odd_tables()),
-        "empty": made_up.write_delivery(tmp_path_factory.mktemp("empty"), taxi_zones=[]),
-    }
+def deliveries(tmp_path_factory: pytest.TempPathFactory) -> Deliveries:
+    """The sample data as ``small`` and ``medium``, a delivery full of ``odd`` rows, and an ``empty`` one."""
+    return Deliveries(
+        odd=made_up.write_delivery(tmp_path_factory.mktemp("odd"), **made_up.odd_tables()),
+        empty=made_up.write_delivery(tmp_path_factory.mktemp("empty"), taxi_zones=[]),
+    )
 
 
 @pytest.fixture

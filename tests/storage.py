@@ -8,6 +8,7 @@ from pathlib import Path
 from unittest import mock
 
 import pytest
+from pyspark.sql import DataFrame
 
 
 class StoppedError(Exception):
@@ -36,3 +37,9 @@ def data_files(folder: str | Path) -> set[Path]:
 def rewritten_months(before: set[Path], after: set[Path]) -> set[str]:
     """The ``year=…/month=…`` folders in which two listings differ."""
     return {"/".join(path.parts[-3:-1]) for path in before ^ after}
+
+
+def pushed_filters(rows: DataFrame) -> str:
+    """The filters that a query hands to its Parquet scans."""
+    plan = rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+    return "\n".join(line for line in plan.splitlines() if line.startswith("PushedFilters"))

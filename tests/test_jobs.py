@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from datetime import date
 from pathlib import Path
 
@@ -13,11 +14,14 @@ from pyspark.errors import AnalysisException
 from tests.comparing import assert_same_rows, specified
 from tests.made_up import raw_schema, trip, write_delivery, write_file
 from tests.storage import data_files, rewritten_months, stopped_at
+from tripmart import files
+from tripmart.catalog import named_queries
 from tripmart.cli import main
-from tripmart.models.inputs import Delivery, main_table
+from tripmart.models.data_tests import data_test_report
+from tripmart.models.inputs import Delivery, StoredLake, main_table
 from tripmart.models.marts import DIMENSION, FACTS, MONTHLY
 from tripmart.operators.checks import DataTestError
-from tripmart.plans import building, conforming, landing, publishing, redelivery, updating
+from tripmart.plans import building, compacting, conforming, landing, publishing, queries, redelivery, testing, updating
 from tripmart.plans.steps import in_steps
 from tripmart.services import GREEN, SERVICES, YELLOW
 from tripmart.sources.monthly import Month, MonthlyStore
@@ -27,6 +31,7 @@ YELLOW_TRIPS = [trip(YELLOW, f"2020-0{month}-1{day} 09:00") for month in (1, 2,
 GREEN_TRIPS = [trip(GREEN, "2020-01-10 09:00"), trip(GREEN, "2020-03-10 09:00")]
 # February comes again without any sound trip, and April is new.
 REISSUED = [trip(YELLOW, "2020-02-10 09:00", pulocationid=7), trip(YELLOW, "2020-04-10 09:00")]
+TEST_TABLES = (testing.TEST_RESULTS, testing.TEST_COUNTS, testing.MISFILED)
 
 
 @pytest.fixture
@@ -103,7 +108,7 @@ def test_the_monthly_job_replaces_its_own_month_only(spark, tmp_path):
     texts = dict.fromkeys(["vendorid", "note", "badge"], pa.string())
     conform(2, [trip(YELLOW, "2020-02-11 09:00", vendorid="2.0", note="new", badge="B7")], **texts)
     assert rewritten_months(before, data_files(store.path)) == {"year=2020/month=2"}
-    assert stored("month", "vendorid", "note") == [(1, 1, None), (2, 2, "new")]
+    assert stored("month", "vendorid", "note", "badge") == [(1, 1, None, "7"), (2, 2, "new", "B7")]
 
     before = data_files(store.path)
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
@@ -163,7 +168,7 @@ def test_the_whole_run_resumes_where_it_stopped_and_then_follows_new_months(land
     warehouse = landed.warehouse
 
     def lasting_files():
-        return {path for path in data_files(landed.root) if not {"raw", building.TEST_RESULTS} & set(path.parts)}
+        return {path for path in data_files(landed.root) if not {"raw", *TEST_TABLES} & set(path.parts)}
 
     with stopped_at(Warehouse, "replace", when=lambda _, name, *args, **kwargs: name == MONTHLY):
         updating.run_end_to_end(landed)
@@ -204,16 +209,152 @@ def test_large_months_are_built_one_by_one_and_a_stop_costs_only_one(landed, del
         assert_same_rows(warehouse.read(name), specified(name, delivery.folder))
 
 
-def test_the_staging_tests_can_be_kept_to_the_changed_months(spark, landed, tmp_path):
-    def unlisted_pickups_after_landing(month, **options):
-        orphan = trip(YELLOW, f"2020-0{month}-10 09:00", pulocationid=99)
-        source = write_file(tmp_path / f"{month}.parquet", raw_schema(YELLOW), [orphan])
-        landing.land_trips(landed, YELLOW, spark.read.parquet(source))
-        return sum(row.failures for row in updating.run_end_to_end(landed, **options).collect())
+def test_the_data_tests_follow_each_file_and_equal_a_full_run(spark, landed, tmp_path):
+    def failures_after_landing(month, *records, **options):
+        source = write_file(tmp_path / f"{month}.parquet", raw_schema(YELLOW, file_date=None), records)
+        landing.land_trips(landed, YELLOW, spark.read.parquet(source), date(2020, month, 2))
+        report, data = updating.run_end_to_end(landed, **options), StoredLake(spark, landed.root)
+        assert_same_rows(report, data_test_report(data.conformed_services(), data.zones()))
+        return sum(row.failures for row in report.collect())
 
-    assert unlisted_pickups_after_landing(4) == 1
-    assert unlisted_pickups_after_landing(5, test_all_months=False) == 1
-    assert sum(row.failures for row in updating.run_end_to_end(landed).collect()) == 2
+    orphan = trip(YELLOW, "2020-04-10 09:00", pulocationid=99)
+    assert failures_after_landing(5, orphan, trip(YELLOW, None, dolocationid=99), bytes_per_step=20_000) == 2
+    # The same trip again in another file, then a sound record of it in its own month, then May without rows.
+    assert failures_after_landing(6, orphan) == 2
+    assert failures_after_landing(4, orphan | {"pulocationid": 1}) == 1
+    assert failures_after_landing(5) == 0
+
+
+def test_a_new_month_reads_no_records_of_unaffected_months(spark, landed, tmp_path):
+    updating.run_end_to_end(landed)
+    # The pages of the earlier files are deliberately overwritten, and only their footers left whole.
+    for path in Path(landed.root).glob("*/*_tripdata/year=2020/month=[12]/*.parquet"):
+        content = path.read_bytes()
+        footer = int.from_bytes(content[-8:-4], "little") + 8
+        times = path.stat().st_atime_ns, path.stat().st_mtime_ns
+        path.write_bytes(content[:4] + b"\xff" * (len(content) - footer - 4) + content[-footer:])
+        path.with_name(f".{path.name}.crc").unlink()
+        os.utime(path, ns=times)
+
+    late = trip(YELLOW, "2020-03-20 09:00", pulocationid=99, file_date=date(2020, 4, 2))
+    source = write_file(tmp_path / "april.parquet", raw_schema(YELLOW), [late, trip(YELLOW, "2020-04-10")])
+    landing.land_trips(landed, YELLOW, spark.read.parquet(source))
+    assert sum(row.failures for row in updating.run_end_to_end(landed).collect()) == 1
+
+
+@pytest.mark.parametrize("bytes_per_step", [1, 2**40], ids=["a step per month, with a stop", "one step"])
+def test_a_column_of_conflicting_types_survives_whatever_the_steps(spark, lake, delivery, tmp_path, bytes_per_step):
+    for month, badge, kind in [(1, 7, pa.int32()), (2, "B7", pa.string()), (3, None, None)]:
+        record = trip(YELLOW, f"2020-0{month}-10", badge=badge)
+        write_file(tmp_path / "in" / f"yellow_tripdata_2020-0{month}.parquet", raw_schema(YELLOW, badge=kind), [record])
+    landing.land_monthly_files(lake, YELLOW, str(tmp_path / "in"))
+    conforming.write_zones(delivery.zones(), lake.conformed_zones)
+    if bytes_per_step == 1:
+        with stopped_at(MonthlyStore, "write", when=lambda store, rows, expected: Month(2020, 2) in expected):
+            conforming.catch_up_trips(lake, YELLOW, bytes_per_step=1)
+        publishing.register_sources(lake)
+    conforming.catch_up_trips(lake, YELLOW, bytes_per_step=bytes_per_step)
+
+    stored = [dict(rows.dtypes).get("badge") for rows in lake.conformed(YELLOW).read_layouts()]
+    assert stored == ["int", "string", None]
+    publishing.publish_by_pickup_date(lake)
+    for name in ("yellow_trips_external", "yellow_trips"):
+        assert [row.badge for row in lake.warehouse.table(name).orderBy("month").collect()] == ["7", "B7", None]
+
+
+def test_an_empty_monthly_file_breaks_no_job_and_no_audit(spark, landed, tmp_path):
+    write_file(tmp_path / "in" / "green_tripdata_2020-02.parquet", raw_schema(GREEN), [])
+    assert landing.land_monthly_files(landed, GREEN, str(tmp_path / "in")) == [Month(2020, 2)]
+    updating.run_end_to_end(landed)
+    assert StoredLake(spark, landed.root).file_months().count() == 6
+    audits = ["column_profile", "late_record_lags", "schema_drift_report", "cast_failure_report", "unknown_code_report"]
+    for name in (*audits, "approx_distinct_trips", "approx_heavy_routes"):
+        named_queries()[name](spark, landed.root).collect()
+
+
+def test_neither_a_run_nor_a_development_build_rewrites_what_a_build_has_made(spark, landed):
+    updating.run_end_to_end(landed)
+    building.build_and_test(landed)
+    before = data_files(landed.warehouse.root)
+    updating.run_end_to_end(landed)
+    assert main(["--database", landed.database, "build", landed.root, "--target", "dev"]) == 0
+    assert data_files(landed.warehouse.root) == before
+    assert spark.table(f"{landed.database}_dev.staging_yellow_trips").count() == len(YELLOW_TRIPS)
+
+
+@pytest.mark.parametrize("data", ["odd", "empty"])
+def test_development_marts_follow_from_the_ten_rows_of_the_views(spark, deliveries, data):
+    summary = {row.model: row for row in queries.build_dev_and_prod(spark, deliveries[data]).collect()}
+    for model, row in summary.items():
+        assert row.prod_rows == specified(model.replace("staging_zones", "conform_zones"), deliveries[data]).num_rows
+
+    views = {name: spark.table(name).collect() for name in summary if name.startswith("staging")}
+    zones = [zone for zone in views.pop("staging_zones") if zone.borough not in (None, "Unknown")]
+    facts = [
+        row
+        for rows in views.values()
+        for row in rows
+        if {row.pickup_locationid, row.dropoff_locationid} <= {zone.id for zone in zones} - {None}
+        and None not in (row.pickup_datetime, row.dropoff_datetime)
+        and row.start_of_month <= row.pickup_datetime < row.dropoff_datetime <= row.end_of_month
+    ]
+    assert len(summary) == 6 and all(len(rows) == min(10, summary[name].prod_rows) for name, rows in views.items())
+    for model, rows in (views | {DIMENSION: zones, FACTS: facts}).items():
+        ids = ",".join(sorted(str(row.id) for row in rows if row.id is not None))
+        assert (summary[model].dev_rows, summary[model].dev_ids) == (len(rows), ids or None)
+
+
+def test_a_merged_edition_reaches_the_marts_and_stays_until_a_new_lookup(spark, landed, delivery, tmp_path):
+    def zone_names():
+        return {row.revenue_zone for row in landed.warehouse.table(MONTHLY).collect()}
+
+    updating.run_end_to_end(landed)
+    (tmp_path / "edition.csv").write_text("header\n1,North,Quay,Yellow Zone\n")
+    main(["land-edition", landed.root, str(tmp_path / "edition.csv"), "2021-01-01"])
+    apply = ["--database", landed.database, "apply-edition", landed.root]
+    with stopped_at(updating, "write_monthly"):
+        main(apply)
+    main(apply)
+    assert zone_names() == {"Quay"}
+
+    before = data_files(f"{landed.warehouse.root}/{FACTS}")
+    main(apply)
+    updating.run_end_to_end(landed)
+    assert data_files(f"{landed.warehouse.root}/{FACTS}") == before and zone_names() == {"Quay"}
+    landing.land_zones(landed, delivery.table("taxi_zones"))
+    updating.run_end_to_end(landed)
+    assert zone_names() == {"Harbour"}
+
+
+def test_compaction_keeps_every_row_and_column_through_a_stop_and_then_rests(lake, delivery):
+    store, records = lake.conformed(YELLOW), delivery.conformed("yellow_trips").coalesce(1)
+    store.write(records)
+    for badge in ("7", "'B7'"):
+        appended = records.where("month > 1").selectExpr("*", f"{badge} AS badge")
+        appended.write.partitionBy("year", "month").mode("append").parquet(store.path)
+    rows, before = publishing.read_conformed(store, YELLOW).toArrow(), data_files(store.path)
+    publishing.register_trip_source(lake, YELLOW)
+    assert_same_rows(lake.warehouse.table("yellow_trips_external"), rows)
+
+    with stopped_at(files, "move", when=lambda spark, source, _: "_compacted" in source and "month=3" in source):
+        compacting.compact_months(store, YELLOW)
+    report = compacting.compact_months(store, YELLOW).orderBy("month").collect()
+    assert [(row.row_count, row.files_after) for row in report] == [(1, 1), (6, 1), (9, 1)]
+    assert_same_rows(publishing.read_conformed(store, YELLOW), rows)
+    assert rewritten_months(before, data_files(store.path)) == {"year=2020/month=2", "year=2020/month=3"}
+
+    before = data_files(store.path)
+    assert main(["compact", "yellow", store.path]) == 0
+    assert data_files(store.path) == before
+
+
+def test_a_large_month_is_compacted_into_several_files(spark, lake, deliveries):
+    store = lake.conformed(YELLOW)
+    records = Delivery(spark, deliveries["medium"]).conformed("yellow_trips").where("year = 2019 AND month < 3")
+    store.write(records.repartition(30))
+    for row in compacting.compact_months(store, YELLOW, file_bytes=25_000).collect():
+        assert row.files_before == 30 and row.files_after <= -(-row.bytes_after // 25_000)
+    assert_same_rows(publishing.read_conformed(store, YELLOW), records)
 
 
 def test_a_stopped_refresh_can_be_rerun_and_touches_only_the_redelivered_months(lake, delivery):
@@ -244,10 +385,20 @@ def test_a_build_stores_its_tables_before_it_fails_on_an_error(lake, spark, tmp_
     conforming.write_zones(unpaid.zones(), lake.conformed_zones)
     publishing.register_sources(lake)
     with pytest.raises(DataTestError, match="revenue_monthly_total_amount"):
-        building.build_and_test(lake.warehouse)
+        building.build_and_test(lake)
     assert lake.warehouse.table(MONTHLY).count() == 1
     assert main(["--database", lake.database, "test", lake.root]) == 1
 
+    def failing_months(output):
+        test = f"not_null_{MONTHLY}_revenue_monthly_total_amount"
+        assert main(["--database", lake.database, "failures", lake.root, test, "--output", output]) == 0
+        return [(row.revenue_zone, row.month) for row in spark.read.parquet(output).collect()]
+
+    assert failing_months(str(tmp_path / "before")) == [("Harbour", 1)]
+    lake.conformed(YELLOW).write(unpaid.conformed("yellow_trips").fillna(5, "total_amount"))
+    assert main(["--database", lake.database, "build", lake.root]) == 0
+    assert failing_months(str(tmp_path / "after")) == []
+
 
 def test_the_command_line_goes_from_files_to_answers_despite_warnings(spark, lake, tmp_path, capsys):
     def run(*words):

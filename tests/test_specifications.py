@@ -17,7 +17,8 @@ SAME_RESULT = {
     "stream_conform_trips": "conform_yellow_trips",
 }
 STATED = [name for name in named_queries() if SAME_RESULT.get(name, name) in statements()]
-UNSTATED = [name for name in named_queries() if name not in STATED]
+# The summary of the two targets has its six rows for any input, and is tested with the jobs.
+UNSTATED = [name for name in named_queries() if name not in {*STATED, "build_dev_and_prod"}]
 
 
 @pytest.fixture(scope="module")

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import random
+import shutil
 from pathlib import Path
+from unittest import mock
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -12,13 +14,14 @@ from pyspark.errors import StreamingQueryException
 
 from tests.comparing import assert_same_rows, specified
 from tests.made_up import raw_schema, trip, write_file
+from tests.storage import pushed_filters
 from tripmart.cli import main
 from tripmart.models.inputs import Delivery, main_table
 from tripmart.plans.publishing import read_conformed
 from tripmart.services import SERVICES, YELLOW
-from tripmart.sources.monthly import MonthlyStore
+from tripmart.sources.monthly import MonthlyStore, with_file_month
 from tripmart.streaming import monitors, trips
-from tripmart.streaming.feeds import watch
+from tripmart.streaming.feeds import watch, watch_files
 
 
 @pytest.fixture
@@ -28,26 +31,36 @@ def odd(spark, deliveries):
 
 @pytest.fixture
 def feed_in_pieces(spark, odd, lake, tmp_path):
-    """Run a job over a first part of the records, undo the commit of that batch, and run it over the rest."""
+    """Run a job over a first part of the records, undo the commit of that batch, and run it over the rest.
 
-    def feed(start):
+    Unless told otherwise, the second part has its pickup times as text.
+    """
+
+    def feed(start, retyped=True):
         for piece in (0, 1):
             for service in SERVICES:
-                records = pq.read_table(odd.path(main_table(service))).to_pylist()
-                random.Random(3).shuffle(records)
-                write_file(tmp_path / service.slug / f"{piece}.parquet", raw_schema(service), records[piece::2])
+                records = pq.read_table(odd.path(main_table(service)))
+                order = random.Random(3).sample(range(len(records)), len(records))
+                schema = raw_schema(service, **({service.pickup: pa.string()} if retyped and piece else {}))
+                rows = records.take(order[piece::2]).cast(schema).to_pylist()
+                write_file(tmp_path / service.slug / f"{piece}.parquet", schema, rows)
             for commit in Path(lake.root).rglob("commits/*"):
                 commit.unlink()
-            job = start({service: watch(spark, service, str(tmp_path / service.slug)) for service in SERVICES})
+            job = start(watch_files(spark, {service: str(tmp_path / service.slug) for service in SERVICES}))
             job.awaitTermination()
         assert [progress.batchId for progress in job.recentProgress] == [0, 1]
 
     return feed
 
 
-def test_conforming_appends_every_row_once(feed_in_pieces, odd, lake):
+def test_conforming_appends_every_row_once(spark, feed_in_pieces, odd, lake, tmp_path):
     store = lake.conformed(YELLOW)
-    feed_in_pieces(lambda feeds: trips.start_conforming(feeds[YELLOW], YELLOW, store.path, f"{lake.root}/progress"))
+
+    def start(arrivals):
+        feed = watch(spark, YELLOW, str(tmp_path / YELLOW.slug))
+        return trips.start_conforming(feed, YELLOW, store.path, f"{lake.root}/progress")
+
+    feed_in_pieces(start, retyped=False)
     assert_same_rows(read_conformed(store, YELLOW), specified("conform_yellow_trips", odd.folder))
 
 
@@ -84,7 +97,7 @@ def test_monthly_revenue_ends_equal_to_the_batch_table(feed_in_pieces, odd, lake
 def test_a_preferred_late_record_can_empty_a_month(spark, odd, lake, tmp_path):
     def trips_after(name, record):
         write_file(tmp_path / "inbox" / name, raw_schema(YELLOW), [record])
-        feeds = {YELLOW: watch(spark, YELLOW, str(tmp_path / "inbox"))}
+        feeds = watch_files(spark, {YELLOW: str(tmp_path / "inbox")})
         trips.start_monthly_revenue(feeds, odd.dimension(), lake.warehouse).awaitTermination()
         return [row.total_monthly_trips for row in lake.warehouse.table(trips.LIVE_MONTHLY).collect()]
 
@@ -92,13 +105,41 @@ def test_a_preferred_late_record_can_empty_a_month(spark, odd, lake, tmp_path):
     assert trips_after("earlier.parquet", trip(YELLOW, "2020-02-10 08:00", 0)) == []
 
 
+def test_layouts_may_alternate_and_share_a_batch(spark, odd, lake, tmp_path):
+    for tables in (["green_trips"], ["yellow_trips", "yellow_trips_text"], ["green_trips_retyped"]):
+        for table in tables:
+            shutil.copy(odd.path(table), tmp_path / f"{table} [copy].parquet")
+        arrivals = watch_files(spark, {service: f"{tmp_path}/{service.slug}_*" for service in SERVICES})
+        trips.start_monthly_revenue(arrivals, odd.dimension(), lake.warehouse).awaitTermination()
+    assert_same_rows(lake.warehouse.read(trips.LIVE_MONTHLY), specified("stream_mixed_layouts", odd.folder))
+
+
+def test_one_late_record_has_only_its_own_day_looked_at_again(spark, odd, lake, tmp_path):
+    def take(batch, pickups):
+        path = write_file(tmp_path / f"{batch}.parquet", raw_schema(YELLOW), [trip(YELLOW, time) for time in pickups])
+        raw = {YELLOW: with_file_month(spark.read.parquet(path))}
+        trips.update_monthly_revenue(lake.warehouse, odd.dimension(), raw, batch)
+        trips.append_new_trips(lake.warehouse, raw, batch)
+
+    take(0, [f"2020-02-{day:02} 08:00" for day in range(1, 30)])
+    with (
+        mock.patch.object(trips, "facts_of_records", wraps=trips.facts_of_records) as staging,
+        mock.patch.object(trips, "without_key_in", wraps=trips.without_key_in) as comparing,
+    ):
+        take(1, ["2020-02-10 09:00"])
+    (staged,), seen = staging.call_args.args[0], comparing.call_args.args[1]
+    assert (staged.count(), seen.count()) == (2, 1)
+    assert all("EqualTo(pickup_day,20200210)" in pushed_filters(rows) for rows in (staged, seen))
+    assert lake.warehouse.read(trips.LIVE_MONTHLY).first().total_monthly_trips == 30
+
+
 def test_late_rows_count_in_their_own_windows(feed_in_pieces, odd, lake):
     feed_in_pieces(lambda feeds: monitors.start_borough_demand(feeds, odd.dimension(), lake.warehouse))
     assert_same_rows(monitors.borough_demand(lake.warehouse), specified("stream_borough_demand", odd.folder))
 
 
 def test_late_rows_extend_and_join_busy_periods(feed_in_pieces, odd, lake):
-    feed_in_pieces(lambda feeds: monitors.start_pickup_slots({YELLOW: feeds[YELLOW]}, lake.warehouse))
+    feed_in_pieces(lambda feeds: monitors.start_pickup_slots(feeds.where("service_type = 'Yellow'"), lake.warehouse))
     assert_same_rows(monitors.busy_periods(lake.warehouse), specified("stream_busy_periods", odd.folder))
 
 

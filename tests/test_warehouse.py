@@ -7,6 +7,7 @@ from pathlib import Path
 from unittest import mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.storage import data_files, stopped_at
 from tripmart.files import unique_name
@@ -36,6 +37,34 @@ def test_a_failed_write_leaves_the_previous_version_readable(lake, rows):
     assert content(warehouse.read("t")) == content(warehouse.table("t")) == [(2, 2, "new")]
 
 
+@pytest.mark.parametrize("step", ["_record", "register", "_create_external"])
+def test_the_catalog_follows_the_stored_table_after_a_stop_at_any_step(lake, rows, step):
+    warehouse = lake.warehouse
+    warehouse.replace("t", rows((1, 1, "old")), ["part"])
+    with stopped_at(Warehouse, step):
+        warehouse.replace("t", rows((1, 1, "new")), ["part"])
+    warehouse.register_all()
+    assert content(warehouse.read("t")) == content(warehouse.table("t"))
+
+    with stopped_at(Warehouse, step):
+        warehouse.replace("t", rows((1, 1, "newer")), ["part"])
+    warehouse.replace_partitions("t", rows((1, 1, "updated")), ["part"])
+    assert content(warehouse.read("t")) == content(warehouse.table("t")) == [(1, 1, "updated")]
+
+
+def test_totals_are_added_once_however_often_a_merge_is_stopped_or_repeated(spark, lake):
+    def add(batch):
+        rows = spark.createDataFrame([(1, 1, 5)], "part int, key int, value bigint")
+        lake.warehouse.merge("t", rows, ["part", "key"], ["part"], [F.sum("value").alias("value")], {"batch": batch})
+
+    add("first")
+    with stopped_at(warehouse_module, "overwrite_partitions"):
+        add("second")
+    for _ in range(2):
+        add("second")
+        assert content(lake.warehouse.read("t")) == [(1, 1, 10)]
+
+
 def test_tables_are_found_again_without_their_catalog(spark, lake, rows):
     lake.warehouse.replace("t", rows((1, 1, "kept")), ["part"])
     reopened = Warehouse(spark, lake.warehouse.root, unique_name())

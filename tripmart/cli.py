@@ -12,22 +12,25 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.catalog import named_queries
 from tripmart.models.conform import conform_trips
-from tripmart.models.staging import register_staging_views
+from tripmart.models.data_tests import DATA_TESTS
+from tripmart.models.inputs import StoredLake
+from tripmart.models.staging import TARGETS, register_staging_views
 from tripmart.models.zones import zone_dimension
 from tripmart.operators.checks import DataTestError, raise_on_error
-from tripmart.plans import building, conforming, landing, publishing, redelivery, updating
+from tripmart.plans import building, compacting, conforming, landing, publishing, redelivery, testing, updating
 from tripmart.runtime import open_session
 from tripmart.services import SERVICES
 from tripmart.sources.lake import Lake
-from tripmart.sources.monthly import Month, with_file_month
+from tripmart.sources.monthly import Month, MonthlyStore, with_file_month
 from tripmart.sources.zone_csv import read_zone_lines, read_zone_text
 from tripmart.streaming import monitors, trips
-from tripmart.streaming.feeds import watch
+from tripmart.streaming.feeds import watch, watch_files
 
 Arguments = argparse.Namespace
 Command = Callable[[SparkSession, Arguments], DataFrame | None]
 
 _SERVICES = {service.slug: service for service in SERVICES}
+_TESTS = {check.name: check for check in DATA_TESTS}
 _ROWS_SHOWN = 100
 
 _STREAMS = {"distinct-trips": trips.start_deduplication, "pickup-slots": monitors.start_pickup_slots}
@@ -43,6 +46,7 @@ _ARGUMENTS = {
     "service": {"choices": _SERVICES},
     "source": {"help": "file or folder to read"},
     "destination": {"help": "folder to write"},
+    "store": {"help": "folder of a service's conformed months"},
     "checkpoint": {"help": "folder in which the stream keeps its progress"},
     "file_date": {"type": date.fromisoformat, "help": "any day of the file's month, YYYY-MM-DD"},
     "edition_date": {"type": date.fromisoformat, "help": "day from which the edition applies, YYYY-MM-DD"},
@@ -50,6 +54,7 @@ _ARGUMENTS = {
     "last": {"type": Month.parse, "help": "last month, YYYY-MM"},
     "job": {"choices": [*_STREAMS, *_STREAMS_WITH_ZONES]},
     "name": {"choices": named_queries(), "metavar": "name", "help": "a query shown by the list command"},
+    "test": {"choices": _TESTS, "metavar": "test", "help": "<test>_<model>_<column>, as in a row of the test report"},
     "folder": {"help": "delivery folder, or root of a built lake"},
     "statement": {"help": "a Spark SQL statement"},
     "--file-date": {"type": date.fromisoformat, "help": "month of all records, if they have no file_date column"},
@@ -58,8 +63,7 @@ _ARGUMENTS = {
     "--every": {"help": "keep looking for files at an interval such as '5 minutes' (default: stop when caught up)"},
     "--files-per-batch": {"type": int, "help": "most files to take in at once (default: limited by their size)"},
     "--layout-of": {"help": "a Parquet file with the columns and types to expect (default: the usual ones)"},
-    "--test": {"choices": ["all", "changed"], "default": "all", "help": "the months that the staging tests read"},
-    "--target": {"choices": ["dev", "prod"], "default": "prod", "help": "dev limits the staging views to ten rows"},
+    "--target": {"choices": TARGETS, "default": "prod", "help": "dev works on ten rows of each staging model"},
     "--output": {"help": "new Parquet folder for the whole result (default: show its first rows)"},
 }
 _PACING = ("--every", "--files-per-batch")
@@ -167,22 +171,44 @@ def _publish(spark: SparkSession, arguments: Arguments) -> DataFrame:
     return publishing.publish_by_pickup_date(_lake(spark, arguments)).orderBy("service_type", "pickup_date")
 
 
-@_command("build", ["lake"])
+@_command("compact", ["service", "store", "--output"])
+def _compact(spark: SparkSession, arguments: Arguments) -> DataFrame:
+    """Rewrite the conformed months that consist of many small files."""
+    report = compacting.compact_months(MonthlyStore(spark, arguments.store), _SERVICES[arguments.service])
+    return report.orderBy("year", "month")
+
+
+@_command("build", ["lake", "--target"])
 def _build(spark: SparkSession, arguments: Arguments) -> None:
     """Rebuild the marts from the conformed area, and test them."""
-    _judge(building.build_and_test(_registered_lake(spark, arguments).warehouse, strict=False))
+    _judge(building.build_and_test(_registered_lake(spark, arguments), strict=False, target=arguments.target))
 
 
-@_command("test", ["lake"])
+@_command("test", ["lake", "--target"])
 def _test(spark: SparkSession, arguments: Arguments) -> None:
     """Run the data tests."""
-    _judge(building.check_marts(_registered_lake(spark, arguments).warehouse, strict=False))
+    _judge(building.check_marts(_registered_lake(spark, arguments), strict=False, target=arguments.target))
+
+
+@_command("failures", ["lake", "test", "--target", "--output"])
+def _failures(spark: SparkSession, arguments: Arguments) -> DataFrame:
+    """Store the rows that fail the data tests of a model, and list those of one test."""
+    lake, check = _registered_lake(spark, arguments), _TESTS[arguments.test]
+    warehouse = lake.tables_of(arguments.target)
+    testing.store_failures(warehouse, building.models_of(lake, arguments.target), [check.model])
+    return testing.stored_failures(warehouse, check)
 
 
-@_command("run", ["lake", "--test"])
+@_command("run", ["lake"])
 def _run(spark: SparkSession, arguments: Arguments) -> None:
     """Do whatever is missing between the raw area and tested marts."""
-    _judge(updating.run_end_to_end(_lake(spark, arguments), strict=False, test_all_months=arguments.test == "all"))
+    _judge(updating.run_end_to_end(_lake(spark, arguments), strict=False))
+
+
+@_command("apply-edition", ["lake"])
+def _apply_edition(spark: SparkSession, arguments: Arguments) -> None:
+    """Merge the newest landed edition into the zones, and bring the marts up to date."""
+    redelivery.apply_edition(_lake(spark, arguments), StoredLake(spark, arguments.lake).zone_editions())
 
 
 @_command("stream-conform", ["service", "source", "destination", "checkpoint", *_PACING, "--layout-of"])
@@ -199,16 +225,15 @@ def _stream_conform(spark: SparkSession, arguments: Arguments) -> None:
 def _stream(spark: SparkSession, arguments: Arguments) -> None:
     """Keep a table current with the files that arrive in the services' folders."""
     folders = {service: folder for service in SERVICES if (folder := vars(arguments)[service.slug])}
-    feeds = {service: watch(spark, service, folder, arguments.files_per_batch) for service, folder in folders.items()}
-    if not feeds:
+    if not folders:
         raise SystemExit("Give --yellow, --green or both.")
-    lake = _lake(spark, arguments)
+    lake, arrivals = _lake(spark, arguments), watch_files(spark, folders, arguments.files_per_batch)
     if arguments.job in _STREAMS:
-        job = _STREAMS[arguments.job](feeds, lake.warehouse, arguments.every)
+        job = _STREAMS[arguments.job](arrivals, lake.warehouse, arguments.every)
     else:
         conforming.catch_up_zones(lake)
-        dimension = zone_dimension(spark.read.parquet(lake.conformed_zones))
-        job = _STREAMS_WITH_ZONES[arguments.job](feeds, dimension, lake.warehouse, arguments.every)
+        dimension = zone_dimension(spark.read.parquet(lake.zones_in_use()))
+        job = _STREAMS_WITH_ZONES[arguments.job](arrivals, dimension, lake.warehouse, arguments.every)
     job.awaitTermination()
 
 

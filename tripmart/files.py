@@ -47,6 +47,22 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted("/".join(path.split("/")[-depth:]) for path in paths)
 
 
+def move(spark: SparkSession, source: str, destination: str) -> None:
+    """Give a file or folder a new path, which must be free."""
+    system, location = _locate(spark, destination)
+    system.mkdirs(location.getParent())
+    if system.exists(location) or not system.rename(_locate(spark, source)[1], location):
+        raise FileExistsError(f"{source} cannot become {destination}. Another job may have written that.")
+
+
+def parquet_layout(spark: SparkSession, path: str) -> str:
+    """The columns and types in the footer of a Parquet file, as text. Reading it starts no Spark job."""
+    parquet = spark._jvm.org.apache.parquet.hadoop
+    source = parquet.util.HadoopInputFile.fromPath(_locate(spark, path)[1], spark._jsc.hadoopConfiguration())
+    with closing(parquet.ParquetFileReader.open(source)) as reader:
+        return reader.getFileMetaData().getSchema().toString()
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small file."""
     system, location = _locate(spark, path)
@@ -65,9 +81,7 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a new small file that readers see either whole or not at all."""
     draft = f"{path}.{unique_name()}"
     write_text(spark, draft, text)
-    system, location = _locate(spark, path)
-    if system.exists(location) or not system.rename(_locate(spark, draft)[1], location):
-        raise FileExistsError(f"Another job has written {path}.")
+    move(spark, draft, path)
 
 
 @contextmanager

@@ -63,6 +63,11 @@ def month_key(time: ColumnOrName) -> Column:
     return or_zero(F.year(time) * 100 + F.month(time))
 
 
+def day_key(time: ColumnOrName) -> Column:
+    """The day of a time as the integer YYYYMMDD, or 0 without a time."""
+    return month_key(time) * 100 + or_zero(F.day(time))
+
+
 def first_day_of_month() -> Column:
     """The first day of the row's ``year`` and ``month``."""
     return F.make_date("year", "month", F.lit(1))

@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import NullType, StructType
+from pyspark.sql.types import NullType, StringType, StructField, StructType
 
 from tripmart.functions.casts import convert, label
 from tripmart.functions.columns import quoted
@@ -71,27 +70,34 @@ def conform_trips(raw: DataFrame, service: Service) -> DataFrame:
 
 
 def conform_layouts(layouts: Sequence[DataFrame], service: Service) -> DataFrame:
-    """Conform and stack raw records of different schemas.
+    """Conform and stack raw records of different schemas, in their :func:`common_schema`."""
+    return stack_layouts([conform_trips(layout, service) for layout in layouts], service)
 
-    An unknown column is null where a layout lacks it, and text if the layouts disagree on its type.
-    """
-    conformed = [conform_trips(layout, service) for layout in layouts]
-    disputed = disputed_columns(rows.schema for rows in conformed)
 
-    def settle(rows: DataFrame) -> DataFrame:
-        names = [name for name in rows.columns if name.lower() in disputed]
-        return rows.withColumns({name: F.col(quoted(name)).cast("string") for name in names})
+def stack_layouts(conformed: Sequence[DataFrame], service: Service) -> DataFrame:
+    """Stack conformed records whose unknown columns differ, in their :func:`common_schema`."""
+    common = common_schema([rows.schema for rows in conformed], service)
+    return union_all(rows.selectExpr(*as_schema(rows.columns, common)) for rows in conformed)
+
 
-    return union_all(map(settle, conformed), fill_missing=True)
+def common_schema(schemas: Sequence[StructType], service: Service) -> StructType:
+    """The service's known columns, then every unknown one of the schemas: as text if they disagree on its type."""
+    known = StructType.fromDDL(conformed_ddl(service))
+    unknown: dict[str, StructField] = {}
+    for column in (column for schema in schemas for column in schema if column.name.lower() not in known.names):
+        first = unknown.setdefault(column.name.lower(), StructField(column.name, column.dataType))
+        if first.dataType.simpleString() != column.dataType.simpleString():
+            first.dataType = StringType()
+    return StructType([*known, *unknown.values()])
 
 
-def disputed_columns(schemas: Iterable[StructType]) -> set[str]:
-    """The lower-case names of the columns that have different types in different schemas."""
-    types = defaultdict(set)
-    for schema in schemas:
-        for column in schema:
-            types[column.name.lower()].add(column.dataType.simpleString())
-    return {name for name, seen in types.items() if len(seen) > 1}
+def as_schema(columns: Iterable[str], schema: StructType) -> list[str]:
+    """SQL expressions that bring rows with the given columns into ``schema``. What they lack is null."""
+    present = {name.lower(): quoted(name) for name in columns}
+    return [
+        f"CAST({present.get(column.name.lower(), 'NULL')} AS {column.dataType.simpleString()}) AS {quoted(column.name)}"
+        for column in schema
+    ]
 
 
 @lru_cache

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tripmart.models.marts import ROUTE
-from tripmart.models.staging import Conformed, stage_trips, staging_name
+from tripmart.models.marts import MONTHLY, ROUTE, SERVICE_MONTH, ends_in_time, is_service, with_zones
+from tripmart.models.staging import STAGING_ZONES, Conformed, is_punctual, stage_services, staging_name, trip_id
+from tripmart.models.zones import zone_dimension
 from tripmart.operators.checks import Check, run_checks
+from tripmart.runtime import materialize
 from tripmart.services import SERVICES
 
 _NEVER_NULL = ("id", "year", "month")
@@ -16,20 +19,28 @@ def _staging_tests(model: str) -> list[Check]:
     return [
         Check(model, "unique", "id", "warn"),
         *(Check(model, "not_null", column, "warn") for column in _NEVER_NULL),
-        *(Check(model, "relationships", column, "warn", parent=("staging_zones", "id")) for column in ROUTE),
+        *(Check(model, "relationships", column, "warn", parent=(STAGING_ZONES, "id")) for column in ROUTE),
     ]
 
 
 # Flaws in single trips only warn. A month of a zone without any revenue figure fails the build.
-DATA_TESTS = (
-    *(check for service in SERVICES for check in _staging_tests(staging_name(service))),
-    Check("fact_trips_monthly", "not_null", "revenue_monthly_total_amount", "error"),
-)
-
-
-def data_test_report(conformed: Conformed, zones: DataFrame, monthly: DataFrame) -> DataFrame:
-    """Run all ``DATA_TESTS``, with one scan per model."""
-    staged = {
-        staging_name(service): stage_trips(rows, service, [*_NEVER_NULL, *ROUTE]) for service, rows in conformed.items()
-    }
-    return run_checks(DATA_TESTS, {**staged, "staging_zones": zones, "fact_trips_monthly": monthly})
+STAGING_TESTS = tuple(check for service in SERVICES for check in _staging_tests(staging_name(service)))
+MART_TESTS = (Check(MONTHLY, "not_null", "revenue_monthly_total_amount", "error"),)
+DATA_TESTS = (*STAGING_TESTS, *MART_TESTS)
+
+
+def data_test_report(conformed: Conformed, zones: DataFrame, monthly: DataFrame | None = None) -> DataFrame:
+    """Run all ``DATA_TESTS``. Each service is staged once, and without ``monthly`` that is derived from it too."""
+    amounts = ["dropoff_datetime", "total_amount"] if monthly is None else []
+    staged = materialize(stage_services(conformed, ["vendorid", "pickup_datetime", "year", "month", *ROUTE, *amounts]))
+    if monthly is None:
+        facts = with_zones(staged.where(is_punctual() & ends_in_time()), zone_dimension(zones), "inner")
+        revenue = F.sum("total_amount").alias("revenue_monthly_total_amount")
+        monthly = facts.groupBy("pickup_zone", *SERVICE_MONTH).agg(revenue)
+    return run_checks(DATA_TESTS, models_of_staged(staged, zones) | {MONTHLY: monthly})
+
+
+def models_of_staged(staged: DataFrame, zones: DataFrame) -> dict[str, DataFrame]:
+    """The staging models by name, from staged trips of both services that still lack their ids."""
+    trips = staged.withColumn("id", trip_id())
+    return {staging_name(service): trips.where(is_service(service)) for service in SERVICES} | {STAGING_ZONES: zones}

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -10,14 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripmart import files
 from tripmart.models.conform import conform_trips, conformed_ddl, usual_values
-from tripmart.models.marts import DIMENSION, FACT_COLUMNS, FACTS, MONTHLY, monthly_revenue, trip_facts
+from tripmart.models.marts import DIMENSION, FACT_COLUMNS, FACTS, MONTHLY, SERVICE_MONTH, monthly_revenue, trip_facts
 from tripmart.models.staging import STAGED_COLUMNS, Conformed, all_records, stage_services
 from tripmart.models.zones import conform_lookup, zone_dimension
 from tripmart.operators.combine import tagged, union_all
 from tripmart.runtime import materialize
 from tripmart.services import GREEN, SERVICES, YELLOW, Service
 from tripmart.sources.lake import Lake
-from tripmart.sources.monthly import with_file_month
+from tripmart.sources.monthly import Month, filed_in, with_file_month
 from tripmart.sources.warehouse import Warehouse
 from tripmart.sources.zone_csv import EDITION_SCHEMA
 
@@ -102,6 +103,10 @@ class TripData(ABC):
         """The conformed records of both services under common column names, repeats included."""
         return all_records(self.conformed_services())
 
+    def file_months(self) -> DataFrame:
+        """The ``service_type``, ``year`` and ``month`` of each file that was delivered."""
+        return self.records().select(*SERVICE_MONTH).distinct()
+
     def staged(self, *columns: str) -> DataFrame:
         """The staged trips of both services: ``service_type`` and the given columns, or all."""
         return stage_services(self.conformed_services(), columns or STAGED_COLUMNS)
@@ -120,7 +125,11 @@ class TripData(ABC):
 
     def monthly(self) -> DataFrame:
         """The monthly revenue table."""
-        return monthly_revenue(self.facts())
+        return self.stored_monthly() or monthly_revenue(self.facts())
+
+    def stored_monthly(self) -> DataFrame | None:
+        """The monthly revenue table, if a build has stored it."""
+        return None
 
 
 class Delivery(TripData):
@@ -143,9 +152,10 @@ class Delivery(TripData):
         """A trip table with the ``year`` and ``month`` of each record's file."""
         return with_file_month(self.table(table))
 
-    def conformed(self, table: str) -> DataFrame:
-        """The conformed records of a trip table."""
-        return conform_trips(self.raw(table), TRIP_TABLES[table])
+    def conformed(self, table: str, months: Sequence[Month] | None = None) -> DataFrame:
+        """The conformed records of a trip table, or of some of its file months."""
+        raw = self.raw(table)
+        return conform_trips(raw if months is None else raw.where(filed_in(months)), TRIP_TABLES[table])
 
     def raw_layouts(self) -> list[RawLayout]:
         return [self._layout(main_table(service)) for service in SERVICES]
@@ -187,8 +197,12 @@ class StoredLake(TripData):
     def conformed_service(self, service: Service) -> DataFrame:
         return self.lake.conformed(service).read(conformed_ddl(service))
 
+    def file_months(self) -> DataFrame:
+        months = [(service.name, *month) for service in SERVICES for month in self.lake.conformed(service).months()]
+        return self.spark.createDataFrame(months, "service_type string, year int, month int")
+
     def zones(self) -> DataFrame:
-        return self.spark.read.parquet(self.lake.conformed_zones)
+        return self.spark.read.parquet(self.lake.zones_in_use())
 
     def zone_editions(self) -> DataFrame:
         return self.spark.read.schema(EDITION_SCHEMA).parquet(self.lake.zone_editions)
@@ -205,5 +219,5 @@ class StoredLake(TripData):
     def reusable_facts(self, *columns: str) -> DataFrame:
         return self.facts(*columns)
 
-    def monthly(self) -> DataFrame:
+    def stored_monthly(self) -> DataFrame:
         return self.lake.warehouse.read(MONTHLY)

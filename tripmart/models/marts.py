@@ -66,6 +66,7 @@ _MONTHLY_REVENUE = {
     "revenue_monthly_total_amount": "total_amount",
     "revenue_monthly_congestion_surcharge": "congestion_surcharge",
 }
+_MONTHLY_MEANS = {"avg_montly_passenger_count": "passenger_count", "avg_montly_trip_distance": "trip_distance"}
 
 _FROM_ZONES = {f"{end}_{name}" for end in ENDS for name in ("borough", "zone")}
 
@@ -149,8 +150,26 @@ def monthly_revenue(facts: DataFrame) -> DataFrame:
     return facts.groupBy(F.col("pickup_zone").alias("revenue_zone"), "year", "month", "service_type").agg(
         *(F.sum(amount).alias(name) for name, amount in _MONTHLY_REVENUE.items()),
         F.count("*").alias("total_monthly_trips"),
-        F.avg("passenger_count").alias("avg_montly_passenger_count"),
-        F.avg("trip_distance").alias("avg_montly_trip_distance"),
+        *(F.avg(value).alias(name) for name, value in _MONTHLY_MEANS.items()),
+    )
+
+
+def revenue_sums(facts: DataFrame, part: Column) -> DataFrame:
+    """The sums and counts behind :func:`monthly_revenue`, for each ``part`` of a month."""
+    return facts.groupBy(F.col("pickup_zone").alias("revenue_zone"), "year", "month", "service_type", part).agg(
+        *(F.sum(value).alias(value) for value in (*_MONTHLY_REVENUE.values(), *_MONTHLY_MEANS.values())),
+        *(F.count(value).alias(f"with_{value}") for value in _MONTHLY_MEANS.values()),
+        F.count("*").alias("trips"),
+    )
+
+
+def monthly_revenue_of_sums(sums: DataFrame) -> DataFrame:
+    """Add :func:`revenue_sums` up to :func:`monthly_revenue`. Rows without trips are left out."""
+    months = sums.where("trips > 0").groupBy("revenue_zone", "year", "month", "service_type")
+    return months.agg(
+        *(F.sum(amount).alias(name) for name, amount in _MONTHLY_REVENUE.items()),
+        F.sum("trips").alias("total_monthly_trips"),
+        *(F.try_divide(F.sum(value), F.sum(f"with_{value}")).alias(name) for name, value in _MONTHLY_MEANS.items()),
     )
 
 

@@ -64,7 +64,7 @@ def fact_trips_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_data_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome of each data test. Failures are reported here, not raised."""
     data = trip_data(spark, data_dir)
-    return data_test_report(data.conformed_services(), data.zones(), data.monthly())
+    return data_test_report(data.conformed_services(), data.zones(), data.stored_monthly())
 
 
 def parse_zone_csv(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 --   reissued    the later yellow delivery
 --   superseded  the first version of the months in that delivery
 --   refreshed   both services once the later delivery has replaced those months
+--   history     both services as first delivered, with the months in other layouts
 WITH marked AS (
     SELECT
         *,
@@ -10,14 +11,15 @@ WITH marked AS (
             AND make_date(year, month, 1) IN (SELECT date_trunc('month', file_date) FROM yellow_trips_reissued)
             AS in_reissue
     FROM conformed_records
-    WHERE vendorid IS NOT NULL AND source_table IN ('yellow_trips', 'green_trips', 'yellow_trips_reissued')
+    WHERE vendorid IS NOT NULL
 ),
 candidates AS (
     SELECT
         unnest(CASE
             WHEN source_table = 'yellow_trips_reissued' THEN ['reissued', 'refreshed']
-            WHEN in_reissue THEN ['regular', 'superseded']
-            ELSE ['regular', 'refreshed']
+            WHEN source_table IN ('yellow_trips_text', 'green_trips_retyped') THEN ['history']
+            WHEN in_reissue THEN ['regular', 'superseded', 'history']
+            ELSE ['regular', 'refreshed', 'history']
         END) AS scope,
         service_type,
         md5(vendorid || '-' || coalesce(pickup_datetime::VARCHAR, '_dbt_utils_surrogate_key_null_')) AS id,

@@ -93,6 +93,8 @@ _TIE_BREAKERS = (
     "trip_type",
 )
 
+STAGING_ZONES = "staging_zones"
+TARGETS = ("prod", "dev")
 DEVELOPMENT_ROWS = 10
 
 
@@ -140,7 +142,12 @@ def stage_trips(conformed: DataFrame, service: Service, columns: Sequence[str] =
 
 def stage_services(conformed: Conformed, columns: Sequence[str] = STAGED_COLUMNS) -> DataFrame:
     """The :func:`stage_trips` of all services, with ``service_type`` in front."""
-    candidates = [records.where("vendorid IS NOT NULL") for records in record_sets(conformed)]
+    return stage_records(record_sets(conformed), columns)
+
+
+def stage_records(sets: Iterable[DataFrame], columns: Sequence[str]) -> DataFrame:
+    """:func:`stage_services` over sets of trip records, of which no two may hold the same trip."""
+    candidates = [records.where("vendorid IS NOT NULL") for records in sets]
     return _choose(candidates, TRIP_KEY, [F.desc(in_file_month("pickup_datetime"))], ["service_type", *columns])
 
 
@@ -160,18 +167,22 @@ def stage_punctual_trips(sets: Iterable[DataFrame], columns: Sequence[str]) -> D
     return _choose([records.where(punctual) for records in sets], (*TRIP_KEY, "year", "month"), [], columns)
 
 
-def register_staging_views(conformed: Conformed, zones: DataFrame, target: str = "prod") -> dict[str, DataFrame]:
-    """Expose the staging models as session views and return them by name.
+def staging_models(conformed: Conformed, zones: DataFrame, target: str = "prod") -> dict[str, DataFrame]:
+    """The three staging models by name.
 
-    Under target ``dev`` each view shows any ten of its rows, enough to try out SQL that builds on
-    them. Under ``prod`` the views are whole.
+    Under target ``dev`` each has any ten of its rows, enough to try out what builds on them. Under
+    ``prod`` they are whole.
     """
-    if target not in ("dev", "prod"):
+    if target not in TARGETS:
         raise ValueError(f"The target must be 'dev' or 'prod', not {target!r}.")
-    views = {staging_name(service): stage_trips(rows, service) for service, rows in conformed.items()}
-    views["staging_zones"] = zones
-    if target == "dev":
-        views = {name: rows.limit(DEVELOPMENT_ROWS) for name, rows in views.items()}
+    models = {staging_name(service): stage_trips(rows, service) for service, rows in conformed.items()}
+    models[STAGING_ZONES] = zones
+    return {name: rows.limit(DEVELOPMENT_ROWS) if target == "dev" else rows for name, rows in models.items()}
+
+
+def register_staging_views(conformed: Conformed, zones: DataFrame, target: str = "prod") -> dict[str, DataFrame]:
+    """Expose the :func:`staging_models` as session views and return them by name."""
+    views = staging_models(conformed, zones, target)
     for name, rows in views.items():
         rows.createOrReplaceTempView(name)
     return views

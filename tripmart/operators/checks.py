@@ -2,18 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.functions.numbers import or_zero
+from tripmart.functions.columns import as_struct
+from tripmart.functions.numbers import or_zero, sum_where
 from tripmart.operators.combine import union_all
 
-_REPORT_COLUMNS = ("model", "test", "column_name", "severity", "failures")
-
 
 class DataTestError(RuntimeError):
     """A data test of severity ``error`` has failed."""
@@ -33,24 +32,57 @@ class Check:
         if (self.test == "relationships") != (self.parent is not None):
             raise ValueError("A relationships test needs a parent, and no other test takes one.")
 
+    @property
+    def name(self) -> str:
+        """What the check is called, such as ``unique_staging_green_trips_id``."""
+        return f"{self.test}_{self.model}_{self.column}"
+
+    @property
+    def description(self) -> dict[str, Column]:
+        """The columns that describe the check in a report."""
+        values = {"model": self.model, "test": self.test, "column_name": self.column, "severity": self.severity}
+        return {name: F.lit(value) for name, value in values.items()}
+
 
 def run_checks(checks: Sequence[Check], models: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per check, with its number of ``failures`` and a ``status``: ``pass`` or its severity.
+    """One row per check, with its number of ``failures`` and a ``status``: ``pass`` or its severity."""
+    return report_of(checks, count_failures(checks, models))
+
+
+def count_failures(checks: Sequence[Check], models: Mapping[str, DataFrame], by: Sequence[str] = ()) -> DataFrame:
+    """The ``failures`` under each check's ``name``, per value of the columns ``by``.
 
     ``unique`` counts the repeated values; the other tests count rows. Only ``not_null`` minds nulls.
+    The tests of rows share one scan per model, and ``unique`` shuffles nothing but its column.
     """
-    report = union_all(_run_together(batch, models) for batch in _batches(checks))
+    on_rows = [check for check in checks if check.test != "unique"]
+    batches = [[check for check in on_rows if check.model == model] for model in models]
+    repeats = (
+        failing_rows(check, models, by).groupBy(*by).agg(F.lit(check.name), F.count("*")).toDF(*by, "name", "failures")
+        for check in checks
+        if check.test == "unique"
+    )
+    return union_all([*(_count_together(batch, models, by) for batch in batches if batch), *repeats])
+
+
+def report_of(checks: Sequence[Check], counts: DataFrame) -> DataFrame:
+    """Add up results of :func:`count_failures` to the report of :func:`run_checks`."""
+    outcomes = (
+        as_struct(check.description | {"failures": or_zero(sum_where("failures", F.col("name") == check.name))})
+        for check in checks
+    )
+    report = counts.agg(F.array(*outcomes).alias("outcomes")).select(F.inline("outcomes"))
     return report.withColumn("status", F.when(F.col("failures") == 0, "pass").otherwise(F.col("severity")))
 
 
-def failing_rows(check: Check, models: Mapping[str, DataFrame]) -> DataFrame:
+def failing_rows(check: Check, models: Mapping[str, DataFrame], by: Sequence[str] = ()) -> DataFrame:
     """What a check counts: the offending rows, or for ``unique`` the values with their ``copies``."""
     rows, value = models[check.model], F.col(check.column)
     if check.test == "not_null":
         return rows.where(value.isNull())
     rows = rows.where(value.isNotNull())
     if check.test == "unique":
-        return rows.groupBy(value).agg(F.count("*").alias("copies")).where("copies > 1")
+        return rows.groupBy(*by, value).agg(F.count("*").alias("copies")).where("copies > 1")
     return rows.join(_parent_values(check, models, "parent"), value == F.col("parent"), "left_anti")
 
 
@@ -68,38 +100,16 @@ def raise_on_error(report: DataFrame) -> None:
         raise DataTestError("; ".join(findings))
 
 
-def _batches(checks: Sequence[Check]) -> Iterator[list[Check]]:
-    """Checks that can share a scan: those of one model, with at most one ``unique`` among them."""
-    for model in dict.fromkeys(check.model for check in checks):
-        unique = [check for check in checks if check.model == model and check.test == "unique"]
-        yield unique[:1] + [check for check in checks if check.model == model and check.test != "unique"]
-        yield from ([check] for check in unique[1:])
-
-
-def _run_together(batch: Sequence[Check], models: Mapping[str, DataFrame]) -> DataFrame:
-    """Count the failures per value of the column that must be unique, if there is one, and then in all."""
-    rows, counts, outcomes = models[batch[0].model], [], []
+def _count_together(batch: Sequence[Check], models: Mapping[str, DataFrame], by: Sequence[str]) -> DataFrame:
+    rows, counts = models[batch[0].model], []
     for number, check in enumerate(batch):
-        value = F.col(check.column)
-        if check.test == "unique":
-            failures = (value.isNotNull() & (F.count("*") > 1)).cast("bigint")
-        elif check.test == "not_null":
-            failures = F.count_if(value.isNull())
-        else:
+        fails = F.isnull(check.column)
+        if check.test == "relationships":
             parent = f"parent_{number}"
-            rows = rows.join(_parent_values(check, models, parent), value == F.col(parent), "left")
-            failures = F.count_if(value.isNotNull() & F.isnull(parent))
-        counts.append(failures.alias(f"failures_{number}"))
-        description = map(F.lit, (check.model, check.test, check.column, check.severity))
-        outcomes.append(F.struct(*description, or_zero(F.sum(f"failures_{number}"))))
-
-    return (
-        rows.groupBy(*(check.column for check in batch if check.test == "unique"))
-        .agg(*counts)
-        .agg(F.array(*outcomes).alias("outcomes"))
-        .select(F.inline("outcomes"))
-        .toDF(*_REPORT_COLUMNS)
-    )
+            rows = rows.join(_parent_values(check, models, parent), F.col(check.column) == F.col(parent), "left")
+            fails = ~fails & F.isnull(parent)
+        counts.append(as_struct({"name": F.lit(check.name), "failures": F.count_if(fails)}))
+    return rows.groupBy(*by).agg(F.array(*counts).alias("counts")).select(*by, F.inline("counts"))
 
 
 def _parent_values(check: Check, models: Mapping[str, DataFrame], name: str) -> DataFrame:

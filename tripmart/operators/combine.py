@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -34,11 +34,6 @@ def without_key_in(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> Da
     return _filter_by_key(rows, others, key, "left_anti")
 
 
-def upsert(target: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
-    """``changes``, and the rows of ``target`` whose key they lack. Null keys count as equal."""
-    return without_key_in(target, changes, key).unionByName(changes)
-
-
 def compare(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
     """Pair two versions of a table by a unique, non-null ``key``.
 
@@ -47,14 +42,18 @@ def compare(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
     """
     names = sorted(set(old.columns) - {key})
     values = F.struct(*names)
-    differences = [F.when(~F.equal_null(f"old.{name}", f"new.{name}"), name) for name in names]
     return (
         old.select(key, values.alias("old"))
         .join(new.select(key, values.alias("new")), key, "full")
-        .withColumn("differing", F.array_compact(F.array(*differences)))
+        .withColumn("differing", differing_fields(names))
     )
 
 
+def differing_fields(names: Iterable[str]) -> Column:
+    """Those of the named fields in which the structs ``old`` and ``new`` differ. Null equals null."""
+    return F.array_compact(F.array(*(F.when(~F.equal_null(f"old.{name}", f"new.{name}"), name) for name in names)))
+
+
 def _filter_by_key(rows: DataFrame, others: DataFrame, key: Sequence[str], how: str) -> DataFrame:
     other_key = [f"other_{name}" for name in key]
     same_key = [F.equal_null(ours, theirs) for ours, theirs in zip(key, other_key, strict=True)]

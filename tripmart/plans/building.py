@@ -10,39 +10,84 @@ from pyspark.sql import functions as F
 
 from tripmart.functions.columns import is_any_of
 from tripmart.functions.numbers import or_zero
-from tripmart.models.data_tests import data_test_report
-from tripmart.models.marts import DIMENSION, FACTS, MONTHLY, SERVICE_MONTH, facts_by_month, monthly_revenue, trip_facts
-from tripmart.models.staging import Conformed
+from tripmart.models.data_tests import DATA_TESTS
+from tripmart.models.marts import (
+    DIMENSION,
+    FACTS,
+    MONTHLY,
+    SERVICE_MONTH,
+    facts_by_month,
+    facts_of_records,
+    monthly_revenue,
+    trip_facts,
+)
+from tripmart.models.staging import STAGING_ZONES, Conformed, staging_models, staging_name
 from tripmart.models.zones import zone_dimension
-from tripmart.operators.checks import raise_on_error, worst_status
-from tripmart.operators.combine import union_tagged
+from tripmart.operators.checks import raise_on_error, run_checks, worst_status
+from tripmart.operators.combine import tagged, union_tagged
+from tripmart.plans.progress import current_sources, month_name
 from tripmart.plans.publishing import ZONE_SOURCE, trip_sources
-from tripmart.services import Service
+from tripmart.plans.testing import TEST_RESULTS, update_staging_counts, write_test_report
+from tripmart.services import SERVICES, Service
+from tripmart.sources.lake import Lake
 from tripmart.sources.monthly import MONTH_COLUMNS
 from tripmart.sources.partitions import Partition, partitions_of
 from tripmart.sources.warehouse import Warehouse
 
-TEST_RESULTS = "data_test_results"
-
 # Combinations of service, year and month. None stands for all.
 type Months = Sequence[Partition] | None
 # What to note with a table about the inputs that it is built from.
 type Inputs = Mapping[str, str] | None
 
+_MARTS = (DIMENSION, FACTS, MONTHLY)
+
 _log = logging.getLogger(__name__)
 
 
-def build_and_test(warehouse: Warehouse, strict: bool = True) -> DataFrame:
-    """Replace the three marts from the registered sources, then :func:`check_marts`."""
-    dimension = warehouse.replace(DIMENSION, zone_dimension(warehouse.table(ZONE_SOURCE)))
-    store_facts(warehouse, trip_sources(warehouse), dimension)
-    return check_marts(warehouse, strict)
+def build_and_test(lake: Lake, strict: bool = True, target: str = "prod") -> DataFrame:
+    """Replace a target's three marts from the registered sources, then :func:`check_marts`.
+
+    The target ``dev`` builds them from ten rows of each staging model, and changes no production table.
+    """
+    warehouse = lake.tables_of(target)
+    if target == "dev":
+        _build_from_samples(lake.warehouse, warehouse)
+    else:
+        sources = current_sources(lake)
+        write_dimension(warehouse, sources.zones)
+        store_facts(warehouse, trip_sources(warehouse), warehouse.read(DIMENSION), sources.marks)
+    return check_marts(lake, strict, target)
+
+
+def check_marts(lake: Lake, strict: bool = True, target: str = "prod") -> DataFrame:
+    """Run all data tests on a target's models, and return their stored report.
+
+    If ``strict``, a test that ends in ``error`` then raises ``DataTestError``. Warnings never do.
+    """
+    warehouse = lake.tables_of(target)
+    if target == "dev":
+        report = warehouse.replace(TEST_RESULTS, run_checks(DATA_TESTS, models_of(lake, target)))
+    else:
+        sources = current_sources(lake)
+        update_staging_counts(warehouse, sources)
+        is_current = warehouse.is_built_from(MONTHLY, sources.marks)
+        report = write_test_report(warehouse, sources.marks if is_current else None)
+    if strict:
+        raise_on_error(report)
+    return report
+
+
+def models_of(lake: Lake, target: str = "prod") -> dict[str, DataFrame]:
+    """The three staging models and the three marts of a target that has been built, by name."""
+    staging = staging_models(trip_sources(lake.warehouse), lake.warehouse.table(ZONE_SOURCE))
+    stored = (*staging, *_MARTS) if target == "dev" else _MARTS
+    return staging | {name: lake.tables_of(target).read(name) for name in stored}
 
 
-def store_facts(warehouse: Warehouse, conformed: Conformed, dimension: DataFrame) -> None:
+def store_facts(warehouse: Warehouse, conformed: Conformed, dimension: DataFrame, inputs: Inputs = None) -> None:
     """Replace the fact table, and then the monthly table from the stored facts."""
-    write_facts(warehouse, conformed, dimension)
-    write_monthly(warehouse)
+    write_facts(warehouse, conformed, dimension, inputs=inputs)
+    write_monthly(warehouse, inputs=inputs)
 
 
 def refresh_facts(warehouse: Warehouse, service: Service, redelivered: DataFrame, dimension: DataFrame) -> None:
@@ -51,19 +96,14 @@ def refresh_facts(warehouse: Warehouse, service: Service, redelivered: DataFrame
     The facts of a month depend on no other month's records, so this equals a full rebuild.
     """
     months = [(service.name, *month) for month in partitions_of(redelivered, MONTH_COLUMNS)]
-    write_facts(warehouse, {service: redelivered}, dimension, months)
-    write_monthly(warehouse, months)
-
+    refreshed = dict.fromkeys(map(month_name, months), "redelivered")
+    write_facts(warehouse, {service: redelivered}, dimension, months, {**warehouse.built_from(FACTS), **refreshed})
+    write_monthly(warehouse, months, {**warehouse.built_from(MONTHLY), **refreshed})
 
-def check_marts(warehouse: Warehouse, strict: bool = True) -> DataFrame:
-    """Run all data tests over all months, and return their stored report.
 
-    If ``strict``, a test that ends in ``error`` then raises ``DataTestError``. Warnings never do.
-    """
-    report = write_test_report(warehouse)
-    if strict:
-        raise_on_error(report)
-    return report
+def write_dimension(warehouse: Warehouse, fingerprint: str) -> None:
+    """Replace the zone dimension from the registered zones, which have this fingerprint."""
+    warehouse.replace(DIMENSION, zone_dimension(warehouse.table(ZONE_SOURCE)), built_from={ZONE_SOURCE: fingerprint})
 
 
 def write_facts(
@@ -82,17 +122,6 @@ def write_monthly(warehouse: Warehouse, months: Months = None, inputs: Inputs =
     _write_months(warehouse, MONTHLY, monthly, months, inputs)
 
 
-def write_test_report(warehouse: Warehouse, months: Months = None, inputs: Inputs = None) -> DataFrame:
-    """Run the data tests and store their report. With ``months``, only those are staged for the staging tests."""
-    sources = dict(trip_sources(warehouse))
-    if months is not None:
-        for service, records in sources.items():
-            own = [month for service_type, *month in months if service_type == service.name]
-            sources[service] = records.where(is_any_of(MONTH_COLUMNS, own))
-    report = data_test_report(sources, warehouse.table(ZONE_SOURCE), warehouse.read(MONTHLY))
-    return warehouse.replace(TEST_RESULTS, report, built_from=inputs)
-
-
 def mart_summary(warehouse: Warehouse) -> DataFrame:
     """Rows, trips and revenue of each stored mart, beside the worst outcome of the last tests."""
 
@@ -108,6 +137,33 @@ def mart_summary(warehouse: Warehouse) -> DataFrame:
     return union_tagged("table_name", marts).withColumn("test_status", F.lit(status))
 
 
+def target_summary(lake: Lake) -> DataFrame:
+    """The rows of each model in both targets, the ids in development, and each target's worst test outcome."""
+
+    def totals(target: str, **more: Column) -> DataFrame:
+        status = F.lit(worst_status(lake.tables_of(target).read(TEST_RESULTS)))
+        figures = [value.alias(f"{target}_{name}") for name, value in dict(rows=F.count("*"), **more).items()]
+        models = models_of(lake, target)
+        models[MONTHLY] = models[MONTHLY].withColumn("id", F.lit(None))
+        counted = union_tagged("model", {name: rows.agg(*figures) for name, rows in models.items()})
+        return counted.withColumn(f"{target}_status", status)
+
+    ids = F.nullif(F.array_join(F.sort_array(F.collect_list(F.col("id").cast("string"))), ","), F.lit(""))
+    return totals("prod").join(totals("dev", ids=ids), "model")
+
+
+def _build_from_samples(production: Warehouse, development: Warehouse) -> None:
+    """The samples are stored first, so that the views, the marts and the tests all see the same ten rows."""
+    views = staging_models(trip_sources(production), production.table(ZONE_SOURCE), "dev")
+    samples = {name: development.replace(name, rows) for name, rows in views.items()}
+    for name, rows in samples.items():
+        rows.createOrReplaceTempView(name)
+    dimension = development.replace(DIMENSION, zone_dimension(samples[STAGING_ZONES]))
+    trips = [tagged(samples[staging_name(service)], "service_type", service.name) for service in SERVICES]
+    development.replace(FACTS, facts_of_records(trips, dimension), SERVICE_MONTH)
+    write_monthly(development)
+
+
 def _write_months(warehouse: Warehouse, name: str, rows: DataFrame, months: Months, inputs: Inputs) -> None:
     if months is None:
         _log.info("Building all of %s", name)

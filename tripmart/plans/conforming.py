@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections import defaultdict
 from collections.abc import Collection, Sequence
 from datetime import date
 
@@ -35,14 +36,27 @@ def conform_month(spark: SparkSession, service: Service, source: str, destinatio
     MonthlyStore(spark, destination).write(conformed, expected=[Month(file_date.year, file_date.month)])
 
 
-def conform_stores(sources: Sequence[MonthlyStore], destination: MonthlyStore, service: Service) -> None:
-    """Conform every month of the raw stores in one write, reading each month with its own schema.
+def conform_stores(
+    sources: Sequence[MonthlyStore],
+    destination: MonthlyStore,
+    service: Service,
+    months: Collection[Month] | None = None,
+) -> None:
+    """Conform all months of the raw stores, or some. A month that several stores hold gets the rows of all.
 
-    A month that several stores hold gets the rows of all of them.
+    Only months of the same layout share a write, so how a month is stored depends on no other month.
     """
-    layouts = [layout for source in sources for layout in source.read_layouts()]
-    if layouts:
-        destination.write(conform_layouts(layouts, service))
+    held = [(source, source.parts(months)) for source in sources]
+    layouts = defaultdict(list)
+    for part in (part for _, parts in held for part in parts):
+        layouts[part.month].append(part.schema)
+    alike = defaultdict(list)
+    for month, layout in layouts.items():
+        alike[tuple(layout)].append(month)
+
+    for own in alike.values():
+        raw = [rows for source, parts in held for rows in source.read_parts(p for p in parts if p.month in own)]
+        destination.write(conform_layouts(raw, service), expected=own)
 
 
 def conform_zone_file(spark: SparkSession, source: str, destination: str) -> None:
@@ -72,24 +86,23 @@ def catch_up_trips(
     landed = {month: listing for month, listing in month_listings(raw).items() if months is None or month in months}
     pending = {
         month: size
-        for month, (fingerprint, size) in landed.items()
+        for month, (fingerprint, size, _) in landed.items()
         if not is_made_from(lake.spark, conformed.folder_of(month), fingerprint)
     }
     for step in in_steps(pending, bytes_per_step):
         _log.info("Conforming %d months of %s, from %s on", len(step), service.dataset, step[0].folder)
-        conformed.write(conform_layouts(raw.read_layouts(step), service), expected=step)
+        conform_stores([raw], conformed, service, step)
         for month in step:
             mark_made_from(lake.spark, conformed.folder_of(month), landed[month].fingerprint)
 
 
-def catch_up_zones(lake: Lake) -> str:
-    """Conform the raw lookup unless that is done, and return its fingerprint."""
+def catch_up_zones(lake: Lake) -> None:
+    """Conform the raw lookup unless that is done."""
     require_landed(lake, ZONE_DATASET)
     fingerprint = folder_fingerprint(lake.spark, lake.raw_zones)
     if not is_made_from(lake.spark, lake.conformed_zones, fingerprint):
         conform_zone_file(lake.spark, lake.raw_zones, lake.conformed_zones)
         mark_made_from(lake.spark, lake.conformed_zones, fingerprint)
-    return fingerprint
 
 
 def backfill(lake: Lake, first: Month, last: Month, bytes_per_step: int = BYTES_PER_STEP) -> DataFrame:

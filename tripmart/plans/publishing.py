@@ -2,60 +2,63 @@
 
 from __future__ import annotations
 
-import logging
+import re
+from collections import defaultdict
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from tripmart import files
 from tripmart.functions.times import date_of
-from tripmart.models.conform import conformed_ddl, disputed_columns
+from tripmart.models.conform import as_schema, common_schema, conformed_ddl, stack_layouts
 from tripmart.models.marts import SERVICE_MONTH
 from tripmart.models.staging import Conformed, all_records
 from tripmart.operators.combine import tagged, union_all
 from tripmart.runtime import concurrently
 from tripmart.services import SERVICES, Service
 from tripmart.sources.lake import Lake
-from tripmart.sources.monthly import MONTH_COLUMNS, MonthlyStore
+from tripmart.sources.monthly import MONTH_COLUMNS, MonthlyStore, StoredPart
 from tripmart.sources.warehouse import Warehouse
 from tripmart.sources.zone_csv import ZONE_SCHEMA
 
 ZONE_SOURCE = "zones_external"
 
-_log = logging.getLogger(__name__)
-
-
-def conformed_schema(store: MonthlyStore, service: Service) -> StructType:
-    """The service's known columns, followed by the unknown ones that any stored month holds.
-
-    An unknown column that months hold in conflicting types is left out, so that it cannot make the
-    other columns unreadable. It stays in the files.
-    """
-    known = StructType.fromDDL(conformed_ddl(service))
-    stored = store.joint_or_separate_schemas()
-    disputed = disputed_columns(stored)
-    if disputed:
-        _log.warning("Leaving out columns with conflicting types under %s: %s", store.path, sorted(disputed))
-    unknown = {column.name.lower(): column for schema in stored for column in schema}
-    return StructType([*known, *(column for name, column in unknown.items() if name not in {*known.names, *disputed})])
-
 
 def read_conformed(store: MonthlyStore, service: Service) -> DataFrame:
-    """All conformed months of a service as one frame."""
-    return store.read(conformed_schema(store, service))
+    """All conformed months of a service as one frame, with every column that any of them holds."""
+    layouts = store.read_layouts()
+    return stack_layouts(layouts, service) if layouts else store.read(conformed_ddl(service))
 
 
 def register_trip_source(lake: Lake, service: Service) -> None:
-    """Create or replace ``<service>_trips_external`` over all conformed month folders."""
-    store = lake.conformed(service)
+    """Create or replace ``<service>_trips_external`` over all conformed month folders.
+
+    It is a plain table, unless months disagree on the type of an unknown column. It is then a view
+    that shows the column as text, over one table for each set of types.
+    """
+    store, warehouse, name = lake.conformed(service), lake.warehouse, _trip_source(service)
     files.make_folder(lake.spark, store.path)
-    lake.warehouse.register(_trip_source(service), store.path, conformed_schema(store, service).toDDL(), MONTH_COLUMNS)
+    parts = store.parts()
+    common = common_schema([part.schema for part in parts], service)
+    alike = defaultdict(list)
+    for part in parts:
+        alike[_with_types_of(part.schema, common)].append(part)
+    if set(alike) <= {common}:
+        warehouse.register(name, store.path, common.toDDL(), MONTH_COLUMNS)
+        return
+
+    selections, columns = [], ", ".join(as_schema(common.names, common))
+    for number, (schema, own) in enumerate(alike.items(), start=1):
+        warehouse.register(f"{name}_{number}", store.path, schema.toDDL(), MONTH_COLUMNS)
+        selections.append(f"SELECT {columns} FROM {warehouse.qualified(f'{name}_{number}')} WHERE {_is_in(own)}")
+    warehouse.register_view(name, " UNION ALL ".join(selections))
 
 
 def register_sources(lake: Lake) -> None:
     """Create or replace the source tables of both services, and ``zones_external``."""
-    lake.warehouse.register(ZONE_SOURCE, lake.conformed_zones, ZONE_SCHEMA)
+    lake.warehouse.register(ZONE_SOURCE, lake.zones_in_use(), ZONE_SCHEMA)
     concurrently(lake.spark, lambda service: register_trip_source(lake, service), SERVICES)
 
 
@@ -105,3 +108,14 @@ def publish_by_pickup_date(lake: Lake) -> DataFrame:
 
 def _trip_source(service: Service) -> str:
     return f"{service.slug}_trips_external"
+
+
+def _with_types_of(stored: StructType, common: StructType) -> StructType:
+    types = {column.name.lower(): column.dataType for column in (*common, *stored)}
+    return StructType([StructField(name, types[name.lower()]) for name in common.names])
+
+
+def _is_in(parts: Sequence[StoredPart]) -> str:
+    """A SQL condition that holds for the files of the parts, and keeps the scan from opening any other."""
+    patterns = (re.escape(part.path[part.path.rindex("/year=") :]).replace(r"\*", ".*") for part in parts)
+    return f"_metadata.file_path RLIKE r'({'|'.join(patterns)})(/|$)'"

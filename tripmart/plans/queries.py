@@ -1,24 +1,29 @@
 """The jobs run from start to end over a delivery folder, each in a scratch lake of its own.
 
-The two that take in an edition of the lookup also work on a built lake.
+Those about an edition of the lookup or the failures of the data tests also work on a built lake.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tripmart.models.inputs import HISTORY_TABLES, TRIP_TABLES, Delivery, main_table, trip_data
-from tripmart.models.marts import MONTHLY
-from tripmart.plans import building, conforming, landing, publishing, redelivery, updating
+from tripmart.models.inputs import HISTORY_TABLES, TRIP_TABLES, Delivery, StoredLake, main_table, trip_data
+from tripmart.models.marts import ENDS, FACTS, MONTHLY, ROUTE
+from tripmart.models.staging import TARGETS, staging_models
+from tripmart.plans import building, conforming, landing, publishing, redelivery, testing, updating
+from tripmart.plans.progress import current_sources
 from tripmart.runtime import concurrently
 from tripmart.services import SERVICES, YELLOW, Service
 from tripmart.sources.lake import Lake
-from tripmart.sources.monthly import Month, MonthlyStore
+from tripmart.sources.monthly import MONTH_COLUMNS, Month, MonthlyStore
+from tripmart.sources.partitions import partitions_of
 
 # The months that a backfill covers unless told otherwise.
 FIRST_MONTH, LAST_MONTH = Month(2019, 1), Month(2021, 12)
 
-_ZONE_TABLE, _MERGED_ZONES = "taxi_zones", "zones_merged"
+_ZONE_TABLE = "taxi_zones"
 _MAIN_TABLES = tuple(main_table(service) for service in SERVICES)
 
 
@@ -86,12 +91,27 @@ def publish_trip_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and test the three marts, and return their control totals whatever the tests find."""
-    lake = _conformed(Delivery(spark, data_dir))
-    publishing.register_sources(lake)
-    building.build_and_test(lake.warehouse, strict=False)
+    lake = _registered(Delivery(spark, data_dir))
+    building.build_and_test(lake, strict=False)
     return building.mart_summary(lake.warehouse)
 
 
+def build_dev_and_prod(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build and test production, then development from ten-row samples, and count the models of both."""
+    lake = _registered(Delivery(spark, data_dir))
+    for target in TARGETS:
+        building.build_and_test(lake, strict=False, target=target)
+    return building.target_summary(lake)
+
+
+def store_test_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the rows that fail each data test, and list them by test and key."""
+    data = trip_data(spark, data_dir)
+    warehouse, models = data.results(), staging_models(data.conformed_services(), data.zones())
+    testing.store_failures(warehouse, models | {MONTHLY: data.monthly()})
+    return testing.failure_overview(warehouse)
+
+
 def raw_files_to_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land everything, run all stages, and return the stored monthly table whatever the tests find."""
     lake = _landed(Delivery(spark, data_dir), *_MAIN_TABLES, _ZONE_TABLE)
@@ -101,16 +121,13 @@ def raw_files_to_marts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reissue_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The yellow trips that the reissued months add, withdraw or correct."""
-    delivery = Delivery(spark, data_dir)
-    current, reissued = delivery.conformed("yellow_trips"), delivery.conformed("yellow_trips_reissued")
-    return redelivery.trip_changes(current, reissued, YELLOW)
+    return redelivery.trip_changes(*_reissued_months(Delivery(spark, data_dir)), YELLOW)
 
 
 def reissue_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The figures of the monthly table that loading the reissued yellow months would change."""
     delivery = Delivery(spark, data_dir)
-    current, reissued = delivery.conformed("yellow_trips"), delivery.conformed("yellow_trips_reissued")
-    return redelivery.restatements(current, reissued, YELLOW, delivery.dimension())
+    return redelivery.restatements(*_reissued_months(delivery), YELLOW, delivery.dimension())
 
 
 def replace_reissued_months(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,12 +161,26 @@ def lookup_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_zone_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the zones, merge the newest edition of the lookup in, and say what that did to each zone."""
+    """Merge the newest edition of the lookup into the stored zones, and say what that did to each zone."""
+    data = trip_data(spark, data_dir)
+    lake = data.lake if isinstance(data, StoredLake) else _conformed(data, [_ZONE_TABLE])
+    return redelivery.upsert_zones(lake, data.zone_editions())
+
+
+def apply_lookup_to_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carry the newest edition of the lookup through to the stored marts, and return where each fact now lies."""
     data = trip_data(spark, data_dir)
-    warehouse = data.results()
-    if not warehouse.state(_MERGED_ZONES):
-        warehouse.replace(_MERGED_ZONES, data.zones())
-    return redelivery.upsert_zones(warehouse, _MERGED_ZONES, data.zone_editions())
+    lake = data.lake if isinstance(data, StoredLake) else _built(data)
+    redelivery.apply_edition(lake, data.zone_editions())
+    zones = (f"{end}_{name}" for end in ENDS for name in ("borough", "zone"))
+    return lake.warehouse.read(FACTS).select("service_type", "id", "year", "month", *ROUTE, *zones, "total_amount")
+
+
+def _reissued_months(delivery: Delivery) -> tuple[DataFrame, DataFrame]:
+    """The conformed yellow months that were published again: as they were, and as they are now."""
+    reissued = delivery.conformed("yellow_trips_reissued")
+    months = [Month(*month) for month in partitions_of(reissued, MONTH_COLUMNS)]
+    return delivery.conformed("yellow_trips", months), reissued
 
 
 def _landed(delivery: Delivery, *tables: str) -> Lake:
@@ -172,8 +203,8 @@ def _land_and_conform(delivery: Delivery, table: str) -> DataFrame:
     return lake.conformed(service).read(delivery.conformed(table).schema)
 
 
-def _conformed(delivery: Delivery) -> Lake:
-    """A scratch lake whose conformed area holds the zones and the regular months of both services."""
+def _conformed(delivery: Delivery, tables: Sequence[str] = (*_MAIN_TABLES, _ZONE_TABLE)) -> Lake:
+    """A scratch lake whose conformed area holds the given tables, or the zones and all regular months."""
     lake = Lake.scratch(delivery.spark)
 
     def conform(table: str) -> None:
@@ -182,5 +213,17 @@ def _conformed(delivery: Delivery) -> Lake:
         else:
             lake.conformed(TRIP_TABLES[table]).write(delivery.conformed(table))
 
-    concurrently(lake.spark, conform, (*_MAIN_TABLES, _ZONE_TABLE))
+    concurrently(lake.spark, conform, tables)
+    return lake
+
+
+def _registered(delivery: Delivery) -> Lake:
+    lake = _conformed(delivery)
+    publishing.register_sources(lake)
+    return lake
+
+
+def _built(delivery: Delivery) -> Lake:
+    lake = _registered(delivery)
+    updating.update_marts(lake.warehouse, current_sources(lake))
     return lake

@@ -7,14 +7,18 @@ from pyspark.sql import functions as F
 
 from tripmart.functions.columns import is_any_of
 from tripmart.functions.numbers import HALF_A_CENT, finite_sum, or_zero, sum_where
-from tripmart.functions.times import month_key
+from tripmart.functions.times import day_key
 from tripmart.models.marts import BOROUGH_ROUTE, ROUTE, SERVICE_MONTH, timely_trips, trip_facts, with_zones
-from tripmart.models.staging import Conformed, record_sets, stage_trips
+from tripmart.models.staging import STAGED_COLUMNS, Conformed, record_sets, stage_trips, trip_id
 from tripmart.models.zones import latest_edition, merge_edition, zone_dimension
-from tripmart.operators.combine import compare, union_tagged
+from tripmart.operators.combine import differing_fields, union_all, union_tagged
 from tripmart.plans.conforming import month_totals
+from tripmart.plans.progress import current_sources
+from tripmart.plans.publishing import register_sources
+from tripmart.plans.updating import update_marts
 from tripmart.runtime import materialize
 from tripmart.services import Service
+from tripmart.sources.lake import MERGED_ZONES, Lake
 from tripmart.sources.monthly import MONTH_COLUMNS, MonthlyStore
 from tripmart.sources.partitions import partitions_of
 from tripmart.sources.warehouse import Warehouse
@@ -24,17 +28,25 @@ def trip_changes(current: DataFrame, redelivered: DataFrame, service: Service) -
     """The trips that were ``inserted``, ``deleted`` or ``updated`` in the redelivered months.
 
     Both sides are conformed records. Files do not mark their corrections, so the two versions of
-    these months are staged apart and compared by id.
+    these months are staged apart. They meet on the key that staging has partitioned them by.
     """
-    superseded = current.where(_in_months_of(redelivered))
+    key = ["vendorid", "pickup_datetime"]
+    compared = sorted(set(STAGED_COLUMNS) - {"id", *key})
+    versions = {"old": current.where(_in_months_of(redelivered)), "new": redelivered}
+    staged = (
+        stage_trips(records, service, [*key, *compared]).select(*key, F.struct(*compared).alias(version))
+        for version, records in versions.items()
+    )
     change = F.when(F.isnull("old"), "inserted").when(F.isnull("new"), "deleted").otherwise("updated")
     return (
-        compare(stage_trips(superseded, service), stage_trips(redelivered, service), "id")
+        union_all(staged, fill_missing=True)
+        .groupBy(*key)
+        .agg(*(F.first(version, ignorenulls=True).alias(version) for version in versions))
         .where(~F.equal_null("old", "new"))
         .select(
-            "id",
+            trip_id().alias("id"),
             change.alias("change"),
-            F.when(change == "updated", F.array_join("differing", ",")).alias("changed_columns"),
+            F.when(change == "updated", F.array_join(differing_fields(compared), ",")).alias("changed_columns"),
             F.col("old.total_amount").alias("old_total_amount"),
             F.col("new.total_amount").alias("new_total_amount"),
         )
@@ -89,11 +101,11 @@ def replace_months(store: MonthlyStore, redelivered: DataFrame) -> DataFrame:
 def upsert_trips(warehouse: Warehouse, service: Service, conformed: DataFrame) -> None:
     """Stage conformed records and merge them by id into the service's stored trips. Nothing is deleted.
 
-    The table is partitioned by the month of the pickup, not of the file: the pickup is part of the
-    id, so a trip stays in its partition even when it is redelivered in another month's file.
+    The table is partitioned by the day of the pickup, which is part of the id. So a trip stays in its
+    partition even when it comes again in another month's file, and a misfiled record costs one day.
     """
-    staged = stage_trips(conformed, service).withColumn("pickup_month", month_key("pickup_datetime"))
-    warehouse.merge(merged_table(service), staged, key=["id"], partition_by=["pickup_month"])
+    staged = stage_trips(conformed, service).withColumn("pickup_day", day_key("pickup_datetime"))
+    warehouse.merge(merged_table(service), staged, key=["id"], partition_by=["pickup_day"])
 
 
 def merged_table(service: Service) -> str:
@@ -103,16 +115,29 @@ def merged_table(service: Service) -> str:
 
 def stored_trips(warehouse: Warehouse, service: Service) -> DataFrame:
     """The staged trips that :func:`upsert_trips` maintains."""
-    return warehouse.read(merged_table(service)).drop("pickup_month")
+    return warehouse.read(merged_table(service)).drop("pickup_day")
+
 
+def upsert_zones(lake: Lake, lines: DataFrame) -> DataFrame:
+    """Merge the newest edition among raw lookup lines into the zones in use, and report each id's ``action``.
 
-def upsert_zones(warehouse: Warehouse, table: str, lines: DataFrame) -> DataFrame:
-    """Merge the newest edition among raw lookup lines into a stored zone table, and report each id's ``action``."""
-    merged = materialize(merge_edition(warehouse.read(table), latest_edition(lines)))
-    warehouse.replace(table, merged.drop("action"))
+    Every later build reads the result, until a whole new lookup is landed. An edition that changes no
+    zone writes nothing, and so causes no rebuild.
+    """
+    merged = materialize(merge_edition(lake.spark.read.parquet(lake.zones_in_use()), latest_edition(lines)))
+    if not merged.where(F.col("action").isin("inserted", "updated")).isEmpty():
+        lake.warehouse.replace(MERGED_ZONES, merged.drop("action").coalesce(1), built_from=lake.lookup_note())
     return merged
 
 
+def apply_edition(lake: Lake, lines: DataFrame) -> None:
+    """Merge the newest edition into the zones, and bring the three marts up to date with them."""
+    upsert_zones(lake, lines)
+    register_sources(lake)
+    update_marts(lake.warehouse, current_sources(lake))
+    lake.warehouse.register_all()
+
+
 def edition_impact(conformed: Conformed, zones: DataFrame, lines: DataFrame) -> DataFrame:
     """Per service and month, what merging the newest edition of the lookup into ``zones`` would do to the facts.
 

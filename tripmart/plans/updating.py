@@ -6,55 +6,37 @@ restart after a stop, and the monthly run that touches only the new month.
 
 from __future__ import annotations
 
-from collections import ChainMap
-from collections.abc import Mapping, Sequence
-
 from pyspark.sql import DataFrame
 
 from tripmart.models.marts import DIMENSION, FACTS, MONTHLY
-from tripmart.models.zones import zone_dimension
 from tripmart.operators.checks import raise_on_error
-from tripmart.plans.building import TEST_RESULTS, write_facts, write_monthly, write_test_report
+from tripmart.plans.building import write_dimension, write_facts, write_monthly
 from tripmart.plans.conforming import catch_up_trips, catch_up_zones
+from tripmart.plans.progress import Sources, current_sources, month_partitions, stale_months
 from tripmart.plans.publishing import ZONE_SOURCE, register_sources, trip_sources
 from tripmart.plans.steps import BYTES_PER_STEP, in_steps
+from tripmart.plans.testing import TEST_RESULTS, update_staging_counts, write_test_report
 from tripmart.runtime import concurrently
-from tripmart.services import SERVICES, Service
-from tripmart.sources.fingerprints import Listing, month_listings
+from tripmart.services import SERVICES
 from tripmart.sources.lake import Lake
-from tripmart.sources.partitions import Partition
 from tripmart.sources.warehouse import Warehouse
 
-# Noted with a report on some months, so that it never passes for one on all.
-_PARTIAL = "partial"
-
 
-def run_end_to_end(
-    lake: Lake, strict: bool = True, test_all_months: bool = True, bytes_per_step: int = BYTES_PER_STEP
-) -> DataFrame:
+def run_end_to_end(lake: Lake, strict: bool = True, bytes_per_step: int = BYTES_PER_STEP) -> DataFrame:
     """Conform, register, build and test whatever is out of date, and return the report of the data tests.
 
-    Months are conformed and built from ``bytes_per_step`` of files at a time, and a larger month on
-    its own. This bounds both the space that a shuffle needs and the work that a stop can cost.
-
-    Without ``test_all_months``, only the months that changed since the last report are staged for
-    the tests. If ``strict``, a test that ends in ``error`` raises ``DataTestError``.
+    Months are conformed, built and tested from ``bytes_per_step`` of files at a time, and a larger month
+    on its own. This bounds both the space that a shuffle needs and the work that a stop can cost, and
+    changes no result. If ``strict``, a test that ends in ``error`` raises ``DataTestError``.
     """
-    zones = catch_up_zones(lake)
-    listings = ChainMap(*concurrently(lake.spark, lambda service: _conform(lake, service, bytes_per_step), SERVICES))
-    inputs = {month: f"{listing.fingerprint}/{zones}" for month, listing in listings.items()}
-
+    catch_up_zones(lake)
+    concurrently(lake.spark, lambda service: catch_up_trips(lake, service, bytes_per_step=bytes_per_step), SERVICES)
     register_sources(lake)
-    warehouse = lake.warehouse
-    if not warehouse.is_built_from(DIMENSION, {ZONE_SOURCE: zones}):
-        warehouse.replace(DIMENSION, zone_dimension(warehouse.table(ZONE_SOURCE)), built_from={ZONE_SOURCE: zones})
-    if not warehouse.is_built_from(FACTS, inputs):
-        sizes = {month: listing.size for month, listing in listings.items()}
-        _update_facts(warehouse, inputs, sizes, bytes_per_step)
-    if not warehouse.is_built_from(MONTHLY, inputs):
-        write_monthly(warehouse, _partitions(_stale(warehouse, MONTHLY, inputs)), inputs)
-    if not warehouse.is_built_from(TEST_RESULTS, inputs):
-        _update_test_report(warehouse, inputs, test_all_months)
+    warehouse, sources = lake.warehouse, current_sources(lake)
+    updates = (update_marts, update_staging_counts)
+    concurrently(lake.spark, lambda update: update(warehouse, sources, bytes_per_step), updates)
+    if not warehouse.is_built_from(TEST_RESULTS, sources.marks):
+        write_test_report(warehouse, sources.marks)
 
     warehouse.register_all()
     report = warehouse.read(TEST_RESULTS)
@@ -63,37 +45,22 @@ def run_end_to_end(
     return report
 
 
-def _conform(lake: Lake, service: Service, bytes_per_step: int) -> dict[str, Listing]:
-    """Catch up a service, and list its conformed months under names such as ``Yellow/2020/04``."""
-    catch_up_trips(lake, service, bytes_per_step=bytes_per_step)
-    listings = month_listings(lake.conformed(service))
-    return {f"{service.name}/{year}/{month:02}": listing for (year, month), listing in listings.items()}
+def update_marts(warehouse: Warehouse, sources: Sources, bytes_per_step: int = BYTES_PER_STEP) -> None:
+    """Bring the three marts up to date with the registered sources."""
+    if not warehouse.is_built_from(DIMENSION, {ZONE_SOURCE: sources.zones}):
+        write_dimension(warehouse, sources.zones)
+    if not warehouse.is_built_from(FACTS, sources.marks):
+        _update_facts(warehouse, sources, bytes_per_step)
+    if not warehouse.is_built_from(MONTHLY, sources.marks):
+        write_monthly(warehouse, month_partitions(stale_months(warehouse, MONTHLY, sources.marks)), sources.marks)
 
 
-def _update_facts(warehouse: Warehouse, inputs: Mapping[str, str], sizes: Mapping[str, int], max_bytes: int) -> None:
+def _update_facts(warehouse: Warehouse, sources: Sources, max_bytes: int) -> None:
     """Rewrite the stale months step by step, and note after each which inputs the table now stands for."""
-    sources, dimension = trip_sources(warehouse), warehouse.read(DIMENSION)
-    stale = {month: sizes.get(month, 0) for month in _stale(warehouse, FACTS, inputs)}
+    conformed, dimension = trip_sources(warehouse), warehouse.read(DIMENSION)
+    stale = {month: sources.sizes.get(month, 0) for month in stale_months(warehouse, FACTS, sources.marks)}
     # Without any month, one empty step creates the table.
     for step in in_steps(stale, max_bytes) if stale else [[]]:
         untouched = {month: mark for month, mark in warehouse.built_from(FACTS).items() if month not in step}
-        rewritten = {month: inputs[month] for month in step if month in inputs}
-        write_facts(warehouse, sources, dimension, _partitions(step), untouched | rewritten)
-
-
-def _update_test_report(warehouse: Warehouse, inputs: Mapping[str, str], all_months: bool) -> None:
-    if all_months or not warehouse.state(TEST_RESULTS):
-        write_test_report(warehouse, inputs=inputs)
-    elif changed := [month for month in _stale(warehouse, TEST_RESULTS, inputs) if month != _PARTIAL]:
-        write_test_report(warehouse, _partitions(changed), {**inputs, _PARTIAL: " ".join(changed)})
-
-
-def _partitions(months: Sequence[str]) -> list[Partition]:
-    names = (month.split("/") for month in months)
-    return [(service_type, int(year), int(month)) for service_type, year, month in names]
-
-
-def _stale(warehouse: Warehouse, table: str, inputs: Mapping[str, str]) -> list[str]:
-    """The months that are new, gone, or made from other records or zones than the table was."""
-    built_from = warehouse.built_from(table)
-    return sorted(month for month in {*built_from, *inputs} if built_from.get(month) != inputs.get(month))
+        rewritten = {month: sources.marks[month] for month in step if month in sources.marks}
+        write_facts(warehouse, conformed, dimension, month_partitions(step), untouched | rewritten)

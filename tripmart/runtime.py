@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -59,6 +60,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def temporarily(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like :func:`materialize`, but the rows are kept only until the block ends."""
+    spark = rows.sparkSession
+    with files.work_folder(spark, shared_folder(spark)) as path:
+        rows.write.mode("append").parquet(path)
+        yield spark.read.schema(rows.schema).parquet(path)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Cut the lineage of an iteration's state in the shared folder."""
     shared_folder(rows.sparkSession)

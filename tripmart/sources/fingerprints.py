@@ -17,10 +17,11 @@ _MARKER = "_MADE_FROM_"
 
 
 class Listing(NamedTuple):
-    """The fingerprint of some files, and their size in bytes."""
+    """The fingerprint of some files, their size in bytes and their number."""
 
     fingerprint: str
     size: int
+    files: int
 
 
 def folder_fingerprint(spark: SparkSession, path: str) -> str:
@@ -30,11 +31,8 @@ def folder_fingerprint(spark: SparkSession, path: str) -> str:
 
 def month_listings(store: MonthlyStore) -> dict[Month, Listing]:
     """The listing of each month that has files."""
-    if not store.months():
-        return {}
-    listed = store.spark.read.format("binaryFile").load(store.path)
-    months = listed.groupBy(*MONTH_COLUMNS).agg(_fingerprint(), F.sum("length").alias("size"))
-    return {Month(row.year, row.month): Listing(row.fingerprint, row.size) for row in months.collect()}
+    months = store.listing().groupBy(*MONTH_COLUMNS).agg(_fingerprint(), F.sum("length"), F.count("*"))
+    return {Month(year, month): Listing(*listing) for year, month, *listing in months.collect()}
 
 
 def mark_made_from(spark: SparkSession, folder: str, fingerprint: str) -> None:
@@ -47,5 +45,12 @@ def is_made_from(spark: SparkSession, folder: str, fingerprint: str) -> bool:
     return files.exists(spark, f"{folder}/{_MARKER}{fingerprint}")
 
 
+def copy_marks(spark: SparkSession, source: str, destination: str) -> None:
+    """Give a folder with the same rows the notes that ``source`` has."""
+    for name in files.find(spark, source, f"{_MARKER}*"):
+        files.write_text(spark, f"{destination}/{name}")
+
+
 def _fingerprint() -> Column:
-    return F.hex(F.bit_xor(F.xxhash64("_metadata.file_name", "length", "modificationTime"))).alias("fingerprint")
+    name = F.substring_index("path", "/", -1)
+    return F.hex(F.bit_xor(F.xxhash64(name, "length", "modificationTime"))).alias("fingerprint")

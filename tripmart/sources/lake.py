@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+import posixpath
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
-from tripmart.files import unique_name
+from tripmart import files
 from tripmart.runtime import shared_folder
 from tripmart.services import Service
+from tripmart.sources.fingerprints import folder_fingerprint
 from tripmart.sources.monthly import MonthlyStore
 from tripmart.sources.warehouse import Warehouse
 
-ZONE_DATASET = "taxi_zone"
+ZONE_DATASET, MERGED_ZONES = "taxi_zone", "zones_merged"
 
 
 @dataclass(frozen=True)
@@ -25,9 +27,9 @@ class Lake:
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Lake:
-        """An empty lake in the shared scratch folder, with a database of its own."""
-        name = unique_name()
-        return cls(spark, f"{shared_folder(spark)}/{name}", name)
+        """An empty lake in the shared folder, with a database of its own. It lasts as long as the application."""
+        root = files.session_folder(spark, shared_folder(spark))
+        return cls(spark, root, posixpath.basename(root))
 
     def raw(self, service: Service) -> MonthlyStore:
         """A service's months with the values and types in which they were delivered."""
@@ -56,3 +58,18 @@ class Lake:
     def warehouse(self) -> Warehouse:
         """The named tables."""
         return Warehouse(self.spark, f"{self.root}/tables", self.database)
+
+    def tables_of(self, target: str) -> Warehouse:
+        """The named tables of ``prod``, or those of ``dev`` in a folder and a database of their own."""
+        development = Warehouse(self.spark, f"{self.root}/tables_dev", f"{self.database}_dev")
+        return {"prod": self.warehouse, "dev": development}[target]
+
+    def lookup_note(self) -> dict[str, str]:
+        """What merged zones note about the conformed lookup that they started from."""
+        return {ZONE_DATASET: folder_fingerprint(self.spark, self.conformed_zones)}
+
+    def zones_in_use(self) -> str:
+        """The folder of the zones that every job reads: the conformed lookup with the editions merged in since."""
+        merged = self.warehouse.state(MERGED_ZONES)
+        is_current = merged and merged.built_from == self.lookup_note()
+        return self.warehouse.location(MERGED_ZONES) if is_current else self.conformed_zones

@@ -2,22 +2,22 @@
 
 from __future__ import annotations
 
+import posixpath
 import re
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
 from typing import NamedTuple
 
-from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tripmart import files
 from tripmart.functions.columns import quoted
-from tripmart.runtime import concurrently
 from tripmart.services import Service
+from tripmart.sources.layouts import LISTING_SCHEMA, schemas_of
 from tripmart.sources.partitions import overwrite_partitions, partition_folder
 
 MONTH_COLUMNS = ("year", "month")
@@ -25,6 +25,9 @@ MONTH_COLUMNS = ("year", "month")
 # A monthly file is published under a name such as yellow_tripdata_2020-04.parquet.
 MONTH_IN_FILE_NAME = r"([0-9]{4}-[0-9]{2})\.parquet$"
 
+# The files of one Spark write have its id in their names, and all have one schema.
+_WRITE_ID = r"^part-[0-9]+-([0-9a-f-]{36}).*"
+
 
 class Month(NamedTuple):
     """A calendar month."""
@@ -63,6 +66,23 @@ class Month(NamedTuple):
         return [Month(number // 12, number % 12 + 1) for number in range(self.number, last.number + 1)]
 
 
+class StoredPart(NamedTuple):
+    """Files of one month that have one schema. ``path`` is the month's folder, or a pattern within it."""
+
+    month: Month
+    schema: StructType
+    path: str
+
+
+def filed_in(months: Sequence[Month]) -> Column:
+    """Whether ``file_date`` lies in one of the months, as ranges that a Parquet scan can skip data by."""
+    if len(months) > 1:
+        return filed_in(months[: len(months) // 2]) | filed_in(months[len(months) // 2 :])
+    if not months:
+        return F.lit(False)
+    return F.col("file_date").between(F.lit(months[0].first_day), F.last_day(F.lit(months[0].first_day)))
+
+
 def monthly_files(spark: SparkSession, folder: str, service: Service) -> dict[Month, str]:
     """The path of each month's file among those in ``folder`` that are named after the service and a month."""
     matches = (re.search(MONTH_IN_FILE_NAME, name) for name in files.find(spark, folder, f"{service.dataset}_*"))
@@ -88,7 +108,7 @@ class MonthlyStore:
 
     def months(self) -> list[Month]:
         """The months that have a folder."""
-        return sorted(self._folders())
+        return sorted(map(Month.of_folder, files.find(self.spark, self.path, "year=*/month=*")))
 
     def folder_of(self, month: Month) -> str:
         """Where a month is written."""
@@ -115,43 +135,50 @@ class MonthlyStore:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(self.path).select(*map(quoted, schema.names))
 
-    def schemas(self, months: Sequence[Month] | None = None) -> dict[Month, StructType]:
-        """The schema in which each month is stored. Only one footer per month is read."""
-        folders = self._folders()
-        months = sorted(folders) if months is None else months
-        found = concurrently(self.spark, lambda month: self.spark.read.parquet(folders[month]).schema, months)
-        return dict(zip(months, found, strict=True))
-
-    def joint_or_separate_schemas(self) -> list[StructType]:
-        """One schema with the columns of all months or, if their types conflict, that of each month."""
+    def listing(self) -> DataFrame:
+        """The ``path``, ``length`` and ``modificationTime`` of each data file, with its ``year`` and ``month``."""
         if not self.months():
-            return []
-        try:
-            return [self.spark.read.option("mergeSchema", True).parquet(self.path).schema]
-        except Py4JJavaError as error:
-            if "CANNOT_MERGE_SCHEMAS" not in str(error):
-                raise
-            return list(self.schemas().values())
-
-    def read_layouts(self, months: Sequence[Month] | None = None) -> list[DataFrame]:
-        """Read every month with its own schema, as one frame per distinct schema.
+            return self.spark.createDataFrame([], f"{LISTING_SCHEMA}, year int, month int")
+        folders = {name: F.regexp_extract("path", rf".*/{name}=(-?\d+)/", 1).cast("int") for name in MONTH_COLUMNS}
+        return self.spark.read.format("binaryFile").load(self.path).withColumns(folders)
+
+    def parts(self, months: Collection[Month] | None = None) -> list[StoredPart]:
+        """How all months, or some, are stored. One footer is read for each write that has left files."""
+        pattern = F.regexp_replace(F.substring_index("path", "/", -1), _WRITE_ID, "part-*-$1*").alias("pattern")
+        listed = self.listing().groupBy(*MONTH_COLUMNS, pattern).agg(F.min("path")).collect()
+        writes = [(Month(year, month), *rest) for year, month, *rest in sorted(listed)]
+        writes = [write for write in writes if months is None or write[0] in months]
+        examples = {pattern if "*" in pattern else path: path for _, pattern, path in writes}
+        schemas = schemas_of(self.spark, examples.values())
+
+        found = defaultdict(list)
+        for month, pattern, path in writes:
+            schema = schemas[examples.get(pattern, path)]
+            found[month].append(StoredPart(month, schema, f"{posixpath.dirname(path)}/{pattern}"))
+        is_streamed = self.is_streamed()
+        for month, own in found.items():
+            if not is_streamed and all(part.schema == own[0].schema for part in own):
+                found[month] = [own[0]._replace(path=posixpath.dirname(own[0].path))]
+        return [part for own in found.values() for part in own]
+
+    def read_parts(self, parts: Iterable[StoredPart]) -> list[DataFrame]:
+        """Read each part with its own schema, as one frame per distinct schema.
 
         Spark cannot scan files whose types conflict as one table. Scanning equal months together
         keeps the plan as small as the number of layouts, however many months there are.
         """
-        folders = self._folders()
         layouts = defaultdict(list)
-        for month, schema in self.schemas(months).items():
-            layouts[schema].append(folders[month])
+        for part in parts:
+            layouts[part.schema].append(part.path)
         return [
             self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths)
             for schema, paths in layouts.items()
         ]
 
+    def read_layouts(self) -> list[DataFrame]:
+        """All months, as one frame per distinct schema."""
+        return self.read_parts(self.parts())
+
     def row_counts(self) -> DataFrame:
         """``year``, ``month`` and ``row_count`` of the months that hold rows, from footers alone."""
         return self.read("year int, month int").groupBy(*MONTH_COLUMNS).agg(F.count("*").alias("row_count"))
-
-    def _folders(self) -> dict[Month, str]:
-        found = files.find(self.spark, self.path, "year=*/month=*")
-        return {Month.of_folder(folder): f"{self.path}/{folder}" for folder in found}

@@ -29,16 +29,17 @@ def overwrite_partitions(
     """Replace every partition for which ``rows`` has data, and empty the other ``expected`` ones.
 
     Spark swaps the folders only after all tasks have succeeded, but leaves alone a partition that
-    gets no rows. Those are recognised by a marker that survives the swap, at no extra scan.
+    gets no rows. Those are recognised by a marker that survives the swap, at no extra scan. Each gets
+    an empty file, also if it is new, so that it stays readable and tells an empty delivery from none.
     """
     spark = rows.sparkSession
     folders = [f"{path}/{partition_folder(columns, partition)}" for partition in expected]
-    folders = [folder for folder in folders if files.exists(spark, folder)]
     for folder in folders:
-        files.write_text(spark, f"{folder}/{_OUTDATED}")
+        if files.exists(spark, folder):
+            files.write_text(spark, f"{folder}/{_OUTDATED}")
 
     rows.write.partitionBy(*columns).option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(path)
 
     for folder in folders:
-        if files.exists(spark, f"{folder}/{_OUTDATED}"):
+        if files.exists(spark, f"{folder}/{_OUTDATED}") or not files.exists(spark, folder):
             rows.drop(*columns).limit(0).write.mode("overwrite").parquet(folder)

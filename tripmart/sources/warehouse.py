@@ -8,12 +8,12 @@ import posixpath
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tripmart import files
 from tripmart.functions.columns import is_any_of, quoted
-from tripmart.operators.combine import upsert
+from tripmart.operators.combine import without_key_in
 from tripmart.sources.partitions import Partition, overwrite_partitions, partitions_of
 
 
@@ -39,7 +39,7 @@ class Warehouse:
 
     ``saveAsTable`` in overwrite mode drops the old rows before it computes the new ones. Here each
     version goes to a folder of its own, and the name moves to it once it is complete. The state
-    is kept beside the data, so a session without a lasting metastore finds the tables again.
+    is kept beside the data and decides: a catalog name that is missing or outdated is set right from it.
 
     Rows are shuffled into files of even size per partition, unless the writer says that they are ``arranged``.
     """
@@ -92,8 +92,8 @@ class Warehouse:
         path = self._path(name, state.version)
         rows = rows if arranged else _in_even_files(rows, partition_by)
         rows.write.partitionBy(*partition_by).parquet(path)
-        self.register(name, path, state.schema, partition_by)
         self._record(name, state)
+        self.register(name, path, state.schema, partition_by)
         return self._scan(path, state.schema)
 
     def replace_partitions(
@@ -121,26 +121,42 @@ class Warehouse:
         self.refresh(name)
         self._record(name, dataclasses.replace(state, built_from=built_from, pending=None))
 
-    def merge(self, name: str, rows: DataFrame, key: Sequence[str], partition_by: Sequence[str]) -> None:
+    def merge(
+        self,
+        name: str,
+        rows: DataFrame,
+        key: Sequence[str],
+        partition_by: Sequence[str],
+        totals: Sequence[Column] = (),
+        built_from: Mapping[str, str] | None = None,
+    ) -> None:
         """Update and insert ``rows`` by ``key``, rewriting only the partitions that they fall into.
 
-        The key must determine the partition. The merged partitions are saved before any folder is
-        swapped, so the next merge can finish one that was stopped, and no row is lost or doubled.
+        A row takes the place of the stored ones with its key, or is combined with them by the aggregates
+        ``totals``. The key must determine the partition. All that the partitions will hold is saved before
+        any is swapped, so the next merge can finish one that was stopped. A merge with the same
+        ``built_from`` as the last is a repeat, and is skipped.
         """
         state = self.state(name)
         if state is None:
-            self.replace(name, rows, partition_by)
+            self.replace(name, rows, partition_by, built_from)
+            return
+        self._swap_in_pending(name, state)
+        if built_from and built_from == state.built_from:
             return
-        if state.pending:
-            self.replace_partitions(name, self._scan(self._path(name, state.pending), state.schema), partition_by)
 
         with files.work_folder(self.spark, f"{self.root}/{name}") as folder:
             rows.write.parquet(f"{folder}/changes")
             changes = self._scan(f"{folder}/changes", state.schema)
             touched = self.read(name).where(is_any_of(partition_by, partitions_of(changes, partition_by)))
-            upsert(touched, changes, key).write.parquet(f"{folder}/merged")
-            self._record(name, dataclasses.replace(state, pending=f"{posixpath.basename(folder)}/merged"))
-            self.replace_partitions(name, self._scan(f"{folder}/merged", state.schema), partition_by)
+            if totals:
+                touched.unionByName(changes).groupBy(*key).agg(*totals).write.parquet(f"{folder}/combined")
+            else:
+                without_key_in(touched, changes, key).write.mode("append").parquet(f"{folder}/changes")
+            pending = f"{posixpath.basename(folder)}/{'combined' if totals else 'changes'}"
+            state = dataclasses.replace(state, pending=pending, built_from=built_from)
+            self._record(name, state)
+            self._swap_in_pending(name, state)
 
     def register(self, name: str, path: str, schema: str, partition_by: Sequence[str] = ()) -> None:
         """Point a catalog name at a Parquet folder. No data is copied or removed.
@@ -149,26 +165,31 @@ class Warehouse:
         """
         table = self.qualified(name)
         self._create_at(f"CREATE DATABASE IF NOT EXISTS {quoted(self.database)}", self.root)
-        if not self.spark.catalog.tableExists(table):
+        kind = self._replaceable_kind(table)
+        if not kind:
             self._create_external(table, path, schema, partition_by)
             return
-        if self.spark.catalog.getTable(table).tableType != "EXTERNAL":
-            raise ValueError(f"{table} is not an external table, so replacing it could destroy data.")
         successor = self.qualified(files.unique_name())
         self._create_external(successor, path, schema, partition_by)
-        self.spark.sql(f"DROP TABLE {table}")
+        self.spark.sql(f"DROP {kind} {table}")
         self.spark.sql(f"ALTER TABLE {successor} RENAME TO {table}")
 
+    def register_view(self, name: str, query: str) -> None:
+        """Let a catalog name stand for a query over registered tables."""
+        if self._replaceable_kind(self.qualified(name)) == "TABLE":
+            self.spark.sql(f"DROP TABLE {self.qualified(name)}")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} AS {query}")
+
     def register_all(self) -> None:
-        """Register the stored tables that the catalog does not know, such as in a new session without a metastore."""
+        """Register each stored table whose current version the catalog does not know, as after a stop."""
         for name in self.names():
-            if not self.spark.catalog.tableExists(self.qualified(name)):
+            if not self._is_registered(name, self._existing(name)):
                 self.refresh(name)
 
     def refresh(self, name: str) -> None:
-        """Make sure that the catalog knows a stored table and all of its partitions."""
+        """Make sure that the catalog knows the current version of a stored table and all of its partitions."""
         state = self._existing(name)
-        if not self.spark.catalog.tableExists(self.qualified(name)):
+        if not self._is_registered(name, state):
             self.register(name, self._path(name, state.version), state.schema, state.partition_by)
         elif state.partition_by:
             self.spark.catalog.recoverPartitions(self.qualified(name))
@@ -181,6 +202,26 @@ class Warehouse:
         """A table's name in SQL."""
         return f"{quoted(self.database)}.{quoted(name)}"
 
+    def _swap_in_pending(self, name: str, state: TableState) -> None:
+        if state.pending:
+            rows = self._scan(self._path(name, state.pending), state.schema)
+            self.replace_partitions(name, rows, state.partition_by, built_from=state.built_from)
+
+    def _is_registered(self, name: str, state: TableState) -> bool:
+        if not self.spark.catalog.tableExists(self.qualified(name)):
+            return False
+        (description,) = self.spark.sql(f"DESCRIBE EXTENDED {self.qualified(name)} AS JSON").first()
+        return posixpath.basename(json.loads(description).get("location", "")) == state.version
+
+    def _replaceable_kind(self, table: str) -> str | None:
+        """``TABLE`` or ``VIEW``, or None if the name is free."""
+        if not self.spark.catalog.tableExists(table):
+            return None
+        kind = self.spark.catalog.getTable(table).tableType
+        if kind not in ("EXTERNAL", "VIEW"):
+            raise ValueError(f"{table} is not an external table, so replacing it could destroy data.")
+        return "VIEW" if kind == "VIEW" else "TABLE"
+
     def _create_external(self, table: str, path: str, schema: str, partition_by: Sequence[str]) -> None:
         partitioning = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
         self._create_at(f"CREATE TABLE {table} ({schema}) USING parquet {partitioning}", path)

@@ -2,19 +2,24 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 from pyspark.sql.types import DateType, StructType
 
 from tripmart import files
-from tripmart.services import Service
+from tripmart.models.conform import usual_values
+from tripmart.operators.combine import union_all, union_tagged
+from tripmart.services import SERVICES, Service
+from tripmart.sources.layouts import LISTING_SCHEMA, literal_path, schemas_of
 from tripmart.sources.monthly import MONTH_IN_FILE_NAME, with_file_month
 from tripmart.sources.warehouse import Warehouse
 
-Feeds = Mapping[Service, DataFrame]
+# The raw records of one batch in each service's declared schema, with the year and month of their files.
+Batch = Mapping[Service, DataFrame]
 
 # A backlog is worked off in batches of about this size, so that a failure costs little.
 _BYTES_PER_BATCH = 256 * 2**30
@@ -34,15 +39,23 @@ def watch(
     These come from the column ``file_date`` or, if a file has none, from its name. Files must have the
     service's usual types, or those of ``layout``. When the types change, restart the job with the new ones.
     """
-    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": _BYTES_PER_BATCH}
-    if files.is_file(spark, path):
-        # The file source refuses the plain path of a single file, but takes a pattern that matches it.
-        parent, _, name = files.absolute(spark, path).rpartition("/")
-        path = f"{parent}/{{{name}}}"
-    if layout and "file_date" not in map(str.lower, layout.names):
+    if layout and not _has_file_date(layout):
         layout = StructType(list(layout)).add("file_date", DateType())
-    reader = spark.readStream.schema(layout or service.raw_schema).options(maxFileAge=_MAX_FILE_AGE, **limit)
-    return with_file_month(reader.parquet(path).withColumn("file_date", _file_date()))
+    records = _reader(spark, files_per_batch).schema(layout or service.raw_schema).parquet(_watchable(spark, path))
+    return with_file_month(records.withColumn("file_date", _file_date(records.schema)))
+
+
+def watch_files(spark: SparkSession, folders: Mapping[Service, str], files_per_batch: int | None = None) -> DataFrame:
+    """A stream of the ``service_type`` and ``path`` of each file that arrives, for :func:`start_batches`.
+
+    It opens no file, so it goes on whatever columns and types the files have.
+    """
+
+    def arrivals(folder: str) -> DataFrame:
+        listing = _reader(spark, files_per_batch).format("binaryFile").schema(LISTING_SCHEMA)
+        return listing.load(_watchable(spark, folder)).select("path")
+
+    return union_tagged("service_type", {service.name: arrivals(folder) for service, folder in folders.items()})
 
 
 def writer(rows: DataFrame, checkpoint: str, every: str | None) -> DataStreamWriter:
@@ -52,32 +65,78 @@ def writer(rows: DataFrame, checkpoint: str, every: str | None) -> DataStreamWri
 
 
 def start_batches(
-    rows: DataFrame, warehouse: Warehouse, table: str, store: Callable[[DataFrame, int], None], every: str | None
+    arrivals: DataFrame, warehouse: Warehouse, table: str, store: Callable[[Batch, int], None], every: str | None
 ) -> StreamingQuery:
-    """Hand each batch of new or changed rows to ``store``, keeping the progress beside the table."""
-    return writer(rows, f"{warehouse.root}/{table}/_stream", every).outputMode("update").foreachBatch(store).start()
+    """Hand the records of each batch of files to ``store``, keeping the progress beside the table."""
+
+    def take(arrived: DataFrame, batch: int) -> None:
+        paths = defaultdict(list)
+        for service_type, path in arrived.collect():
+            paths[service_type].append(path)
+        present = (service for service in SERVICES if service.name in paths)
+        if records := {service: _read(warehouse.spark, service, paths[service.name]) for service in present}:
+            store(records, batch)
+
+    return writer(arrivals, f"{warehouse.root}/{table}/_stream", every).foreachBatch(take).start()
 
 
-def start_aggregate(
-    totals: DataFrame,
+def start_totals(
+    arrivals: DataFrame,
     warehouse: Warehouse,
     table: str,
-    key: Sequence[str],
+    summarize: Callable[[Batch], DataFrame],
+    combine: Mapping[str, Callable[[str], Column]],
     partition_by: Sequence[str],
     every: str | None,
 ) -> StreamingQuery:
-    """Mirror a streaming aggregate in a table, rewriting only the partitions in which a batch changed it.
+    """Keep running totals in a table: ``summarize`` each batch, and ``combine`` its figures with the stored ones.
 
-    Spark emits the new totals of the changed groups, not increments, so merging them twice is harmless.
+    The other columns are the key. Only the partitions that a batch touches are rewritten. The table notes
+    the last batch that it holds, so a replayed one is not counted twice.
     """
+    totals = [aggregate(name).alias(name) for name, aggregate in combine.items()]
+
+    def store(records: Batch, batch: int) -> None:
+        added = summarize(records)
+        key = [name for name in added.columns if name not in combine]
+        warehouse.merge(table, added, key, partition_by, totals, built_from={"batch": str(batch)})
+
+    return start_batches(arrivals, warehouse, table, store, every)
+
+
+def _read(spark: SparkSession, service: Service, paths: Sequence[str]) -> DataFrame:
+    """Scan the files of each layout together, and convert what differs from the service's declared schema."""
+    layouts = defaultdict(list)
+    for path, schema in schemas_of(spark, paths).items():
+        layouts[schema].append(literal_path(path))
+    declared = [field.name for field in service.fields]
+    return with_file_month(
+        union_all(
+            spark.read.schema(schema).parquet(*own).select(_file_date(schema), *usual_values(schema, service, declared))
+            for schema, own in layouts.items()
+        )
+    )
+
+
+def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": _BYTES_PER_BATCH}
+    return spark.readStream.options(maxFileAge=_MAX_FILE_AGE, **limit)
+
+
+def _watchable(spark: SparkSession, path: str) -> str:
+    """The file source refuses the plain path of a single file, but takes a pattern that matches it."""
+    if not files.is_file(spark, path):
+        return path
+    parent, _, name = files.absolute(spark, path).rpartition("/")
+    return f"{parent}/{{{name}}}"
 
-    def store(changed: DataFrame, batch: int) -> None:
-        warehouse.merge(table, changed, key, partition_by)
 
-    return start_batches(totals, warehouse, table, store, every)
+def _has_file_date(schema: StructType) -> bool:
+    return "file_date" in map(str.lower, schema.names)
 
 
-def _file_date() -> Column:
+def _file_date(schema: StructType) -> Column:
     name = F.col("_metadata.file_name")
+    own = F.col("file_date").try_cast("date") if _has_file_date(schema) else F.lit(None)
     from_name = F.regexp_extract(name, MONTH_IN_FILE_NAME, 1).try_cast("date")
-    return F.coalesce("file_date", from_name, F.raise_error(F.concat(F.lit("No file month for "), name)))
+    return F.coalesce(own, from_name, F.raise_error(F.concat(F.lit("No file month for "), name))).alias("file_date")

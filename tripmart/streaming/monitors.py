@@ -1,7 +1,7 @@
 """Running aggregates over the raw streams: demand, busy periods and data quality.
 
-Each is summed within the batch before it meets the state, and the state has one entry per zone,
-borough or vendor and stretch of time. It grows with the calendar, not with the records.
+Each is summed within the batch before it is added to its table, which has one row per zone,
+borough or vendor and stretch of time. Nothing is held in memory between batches.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from tripmart.operators.combine import union_tagged
 from tripmart.operators.sessions import slot_totals, with_session_start
 from tripmart.services import Service
 from tripmart.sources.warehouse import Warehouse
-from tripmart.streaming.feeds import Feeds, start_aggregate
+from tripmart.streaming.feeds import Batch, start_totals
 
 BOROUGH_DEMAND, PICKUP_SLOTS, QUALITY_COUNTERS = "borough_demand", "pickup_slots", "quality_counters"
 
@@ -25,18 +25,22 @@ _BUSY_GAP = 30 * MINUTE
 
 
 def start_borough_demand(
-    feeds: Feeds, dimension: DataFrame, warehouse: Warehouse, every: str | None = None
+    arrivals: DataFrame, dimension: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
     """Keep pickups and takings per borough in one-hour windows that start every half hour."""
-    windows = (
-        _raw_records(feeds)
-        .join(dimension, F.col("pulocationid") == F.col("id"))
-        .groupBy("borough", F.window("pickup", "1 hour", "30 minutes"))
-        .agg(F.count("*").alias("pickups"), F.sum("total_amount").alias("total_amount"))
-        .select("borough", F.col("window.start").alias("window_start"), "pickups", "total_amount")
-        .withColumn("month", month_key("window_start"))
-    )
-    return start_aggregate(windows, warehouse, BOROUGH_DEMAND, ["borough", "window_start"], ["month"], every)
+
+    def windows(raw: Batch) -> DataFrame:
+        return (
+            _raw_records(raw)
+            .join(dimension, F.col("pulocationid") == F.col("id"))
+            .groupBy("borough", F.window("pickup", "1 hour", "30 minutes"))
+            .agg(F.count("*").alias("pickups"), F.sum("total_amount").alias("total_amount"))
+            .select("borough", F.col("window.start").alias("window_start"), "pickups", "total_amount")
+            .withColumn("month", month_key("window_start"))
+        )
+
+    combine = {"pickups": F.sum, "total_amount": F.sum}
+    return start_totals(arrivals, warehouse, BOROUGH_DEMAND, windows, combine, ["month"], every)
 
 
 def borough_demand(warehouse: Warehouse) -> DataFrame:
@@ -44,15 +48,19 @@ def borough_demand(warehouse: Warehouse) -> DataFrame:
     return warehouse.read(BOROUGH_DEMAND).drop("month")
 
 
-def start_pickup_slots(feeds: Feeds, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+def start_pickup_slots(arrivals: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Keep the first and last pickup and their number per zone and half hour, for :func:`busy_periods`.
 
     A session window would hold all of a zone in one task and, without a watermark, emit all periods
     in every batch. Slots spread a busy zone out, and a late record changes just one of them.
     """
-    pickups = _raw_records(feeds).select("pulocationid", to_micros("pickup").alias("instant")).dropna()
-    slots = slot_totals(pickups, ["pulocationid"], _BUSY_GAP).withColumn("month", month_key(from_micros("slot")))
-    return start_aggregate(slots, warehouse, PICKUP_SLOTS, ["pulocationid", "slot"], ["month"], every)
+
+    def slots(raw: Batch) -> DataFrame:
+        pickups = _raw_records(raw).select("pulocationid", to_micros("pickup").alias("instant")).dropna()
+        return slot_totals(pickups, ["pulocationid"], _BUSY_GAP).withColumn("month", month_key(from_micros("slot")))
+
+    combine = {"first_instant": F.min, "last_instant": F.max, "events": F.sum}
+    return start_totals(arrivals, warehouse, PICKUP_SLOTS, slots, combine, ["month"], every)
 
 
 def busy_periods(warehouse: Warehouse) -> DataFrame:
@@ -66,28 +74,30 @@ def busy_periods(warehouse: Warehouse) -> DataFrame:
 
 
 def start_quality_counters(
-    feeds: Feeds, dimension: DataFrame, warehouse: Warehouse, every: str | None = None
+    arrivals: DataFrame, dimension: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
     """Keep, in ``quality_counters``, how many records of each vendor and file month break each rule of the facts."""
-    records = _raw_records(feeds)
-    for location in ("pulocationid", "dolocationid"):
-        known = dimension.select("id").toDF(f"known_{location}")
-        records = records.join(known, F.col(location) == F.col(f"known_{location}"), "left")
-
-    key = [*SERVICE_MONTH, "vendorid"]
-    counters = records.groupBy(*key).agg(
-        F.count("*").alias("records"),
-        (F.count("*") - F.count_if(F.col("dropoff") > F.col("pickup"))).alias("bad_duration"),
-        F.count_if(~in_file_month("pickup") | ~in_file_month("dropoff")).alias("outside_month"),
-        F.count_if(F.isnull("known_pulocationid") | F.isnull("known_dolocationid")).alias("unknown_zone"),
-    )
-    return start_aggregate(counters, warehouse, QUALITY_COUNTERS, key, ["year"], every)
+    counts = {
+        "records": F.count("*"),
+        "bad_duration": F.count("*") - F.count_if(F.col("dropoff") > F.col("pickup")),
+        "outside_month": F.count_if(~in_file_month("pickup") | ~in_file_month("dropoff")),
+        "unknown_zone": F.count_if(F.isnull("known_pulocationid") | F.isnull("known_dolocationid")),
+    }
+
+    def counters(raw: Batch) -> DataFrame:
+        records = _raw_records(raw)
+        for location in ("pulocationid", "dolocationid"):
+            known = dimension.select("id").toDF(f"known_{location}")
+            records = records.join(known, F.col(location) == F.col(f"known_{location}"), "left")
+        return records.groupBy(*SERVICE_MONTH, "vendorid").agg(*(count.alias(name) for name, count in counts.items()))
+
+    return start_totals(arrivals, warehouse, QUALITY_COUNTERS, counters, dict.fromkeys(counts, F.sum), ["year"], every)
 
 
-def _raw_records(feeds: Feeds) -> DataFrame:
+def _raw_records(raw: Batch) -> DataFrame:
     shared = ("year", "month", "vendorid", "pulocationid", "dolocationid", "total_amount")
 
     def common_columns(service: Service) -> DataFrame:
-        return feeds[service].select(service.pickup, service.dropoff, *shared).toDF("pickup", "dropoff", *shared)
+        return raw[service].select(service.pickup, service.dropoff, *shared).toDF("pickup", "dropoff", *shared)
 
-    return union_tagged("service_type", {service.name: common_columns(service) for service in feeds})
+    return union_tagged("service_type", {service.name: common_columns(service) for service in raw})

@@ -6,56 +6,64 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripmart.models.inputs import Delivery, main_table
+from tripmart.models.inputs import HISTORY_TABLES, Delivery, main_table
 from tripmart.plans.publishing import read_conformed
 from tripmart.services import SERVICES, YELLOW, Service
 from tripmart.sources.lake import Lake
 from tripmart.streaming import monitors, trips
-from tripmart.streaming.feeds import Feeds, watch
+from tripmart.streaming.feeds import watch, watch_files
 
 
 def stream_conform_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Conform the yellow files as a stream into month folders, and return the stored records."""
-    lake, feeds = Lake.scratch(spark), _feeds(Delivery(spark, data_dir), [YELLOW])
+    lake, feed = Lake.scratch(spark), watch(spark, YELLOW, Delivery(spark, data_dir).path(main_table(YELLOW)))
     store = lake.conformed(YELLOW)
-    trips.start_conforming(feeds[YELLOW], YELLOW, store.path, f"{lake.root}/_stream").awaitTermination()
+    trips.start_conforming(feed, YELLOW, store.path, f"{lake.root}/_stream").awaitTermination()
     return read_conformed(store, YELLOW)
 
 
 def stream_dedup_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """One record of each trip in the streams of both services."""
     warehouse = Lake.scratch(spark).warehouse
-    trips.start_deduplication(_feeds(Delivery(spark, data_dir)), warehouse).awaitTermination()
+    trips.start_deduplication(_arrivals(Delivery(spark, data_dir)), warehouse).awaitTermination()
     return trips.distinct_trips(warehouse)
 
 
 def stream_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly revenue table as it is maintained from the streams."""
     delivery, warehouse = Delivery(spark, data_dir), Lake.scratch(spark).warehouse
-    trips.start_monthly_revenue(_feeds(delivery), delivery.dimension(), warehouse).awaitTermination()
+    trips.start_monthly_revenue(_arrivals(delivery), delivery.dimension(), warehouse).awaitTermination()
+    return warehouse.read(trips.LIVE_MONTHLY)
+
+
+def stream_mixed_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live monthly revenue table over each service's files of all layouts, watched as one stream."""
+    delivery, warehouse = Delivery(spark, data_dir), Lake.scratch(spark).warehouse
+    folders = {service: delivery.path(f"{{{','.join(tables)}}}") for service, tables in HISTORY_TABLES.items()}
+    trips.start_monthly_revenue(watch_files(spark, folders), delivery.dimension(), warehouse).awaitTermination()
     return warehouse.read(trips.LIVE_MONTHLY)
 
 
 def stream_borough_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pickups and takings per borough in sliding one-hour windows."""
     delivery, warehouse = Delivery(spark, data_dir), Lake.scratch(spark).warehouse
-    monitors.start_borough_demand(_feeds(delivery), delivery.dimension(), warehouse).awaitTermination()
+    monitors.start_borough_demand(_arrivals(delivery), delivery.dimension(), warehouse).awaitTermination()
     return monitors.borough_demand(warehouse)
 
 
 def stream_busy_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods in which a zone had yellow pickups without a pause above half an hour."""
     warehouse = Lake.scratch(spark).warehouse
-    monitors.start_pickup_slots(_feeds(Delivery(spark, data_dir), [YELLOW]), warehouse).awaitTermination()
+    monitors.start_pickup_slots(_arrivals(Delivery(spark, data_dir), [YELLOW]), warehouse).awaitTermination()
     return monitors.busy_periods(warehouse)
 
 
 def stream_quality_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running counts of faulty records per service, file month and vendor."""
     delivery, warehouse = Delivery(spark, data_dir), Lake.scratch(spark).warehouse
-    monitors.start_quality_counters(_feeds(delivery), delivery.dimension(), warehouse).awaitTermination()
+    monitors.start_quality_counters(_arrivals(delivery), delivery.dimension(), warehouse).awaitTermination()
     return warehouse.read(monitors.QUALITY_COUNTERS)
 
 
-def _feeds(delivery: Delivery, services: Sequence[Service] = SERVICES) -> Feeds:
-    return {service: watch(delivery.spark, service, delivery.path(main_table(service))) for service in services}
+def _arrivals(delivery: Delivery, services: Sequence[Service] = SERVICES) -> DataFrame:
+    return watch_files(delivery.spark, {service: delivery.path(main_table(service)) for service in services})

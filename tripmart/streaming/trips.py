@@ -2,29 +2,32 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tripmart import files
 from tripmart.functions.columns import is_any_of
-from tripmart.functions.times import month_key
+from tripmart.functions.times import day_key, month_key
 from tripmart.models.conform import conform_trips
-from tripmart.models.marts import SERVICE_MONTH, facts_of_records, monthly_revenue
-from tripmart.models.staging import TRIP_KEY, all_records, is_punctual, trip_id
-from tripmart.operators.combine import without_key_in
+from tripmart.models.marts import SERVICE_MONTH, facts_of_records, monthly_revenue_of_sums, revenue_sums
+from tripmart.models.staging import CHARGES, TRIP_KEY, all_records, is_punctual, trip_id
+from tripmart.operators.combine import union_all, without_key_in
 from tripmart.operators.ranking import first_per_group
 from tripmart.services import Service
 from tripmart.sources.monthly import MONTH_COLUMNS, MonthlyStore
-from tripmart.sources.partitions import partitions_of
+from tripmart.sources.partitions import Partition, partitions_of
 from tripmart.sources.warehouse import Warehouse
-from tripmart.streaming.feeds import Feeds, start_batches, writer
+from tripmart.streaming.feeds import Batch, start_batches, writer
 
 DISTINCT_TRIPS, LIVE_MONTHLY = "distinct_trips", "fact_trips_monthly_live"
+CANDIDATES, LIVE_DAILY = "live_trip_records", "live_daily_revenue"
 
-_CANDIDATES = "live_trip_records"
+_DAY = "pickup_day"
+_SERVICE_DAY = ("service_type", _DAY)
 _TRIP_COLUMNS = ("service_type", "id", "vendorid", "pickup_datetime", "dropoff_datetime", "total_amount")
 
 
@@ -41,27 +44,27 @@ def start_conforming(
     return writer(conformed, checkpoint, every).format("parquet").partitionBy(*MONTH_COLUMNS).start(destination)
 
 
-def start_deduplication(feeds: Feeds, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+def start_deduplication(arrivals: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Append each trip to the table ``distinct_trips`` when its first record arrives.
 
     A repeat may come at any time, so no key can ever be forgotten. Instead of a state store that
     grows with all history, the table itself is the memory: a batch is checked against the stored
-    keys of just those pickup months that it touches.
+    keys of just those pickup days that it touches.
     """
-    records = _records(feeds).where("vendorid IS NOT NULL").select(*TRIP_KEY, "dropoff_datetime", "total_amount")
-    return start_batches(records, warehouse, DISTINCT_TRIPS, partial(append_new_trips, warehouse), every)
+    return start_batches(arrivals, warehouse, DISTINCT_TRIPS, partial(append_new_trips, warehouse), every)
 
 
-def append_new_trips(warehouse: Warehouse, records: DataFrame, batch: int) -> None:
+def append_new_trips(warehouse: Warehouse, raw: Batch, batch: int) -> None:
     """Store one record of each trip that no earlier batch has stored. The long ids are added after all shuffles."""
-    records = records.withColumn("pickup_month", month_key("pickup_datetime"))
+    records = _records(raw).where("vendorid IS NOT NULL").withColumn("pickup_month", month_key("pickup_datetime"))
     trips = first_per_group(records, TRIP_KEY, [F.asc_nulls_last("dropoff_datetime"), F.desc("total_amount")])
     if warehouse.state(DISTINCT_TRIPS):
-        touched = is_any_of(["pickup_month"], partitions_of(records, ["pickup_month"]))
-        seen = warehouse.read(DISTINCT_TRIPS).where(touched & (F.col("batch") < batch))
+        days = partitions_of(records, _SERVICE_DAY)
+        in_months = F.col("pickup_month").isin({day // 100 for _, day in days})
+        seen = warehouse.read(DISTINCT_TRIPS).where(in_months & _on_days(days) & (F.col("batch") < batch))
         trips = without_key_in(trips, seen, TRIP_KEY)
-    trips = trips.hint("rebalance", "pickup_month").withColumn("id", trip_id()).select(*_TRIP_COLUMNS, "pickup_month")
-    warehouse.replace_partitions(DISTINCT_TRIPS, _of_batch(trips, batch), ["pickup_month", "batch"], arranged=True)
+    trips = trips.hint("rebalance", "pickup_month").withColumn("id", trip_id())
+    _store_batch(warehouse, DISTINCT_TRIPS, trips.select(*_TRIP_COLUMNS, _DAY, "pickup_month"), ["pickup_month"], batch)
 
 
 def distinct_trips(warehouse: Warehouse) -> DataFrame:
@@ -70,32 +73,52 @@ def distinct_trips(warehouse: Warehouse) -> DataFrame:
 
 
 def start_monthly_revenue(
-    feeds: Feeds, dimension: DataFrame, warehouse: Warehouse, every: str | None = None
+    arrivals: DataFrame, dimension: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
     """Keep ``fact_trips_monthly_live`` equal to the monthly table over all records that have arrived.
 
     A late record can displace the one chosen for its trip and take revenue away, which no running
-    sum can do. So the records that could become facts are kept by month, and each batch has the
-    months that it touches computed again.
+    sum can do. So the records that could become facts are kept, and so are the sums of each pickup
+    day. A batch has the days that it touches staged again, and their months added up from the days.
     """
     store = partial(update_monthly_revenue, warehouse, dimension)
-    return start_batches(_records(feeds).where(is_punctual()), warehouse, LIVE_MONTHLY, store, every)
+    return start_batches(arrivals, warehouse, LIVE_MONTHLY, store, every)
 
 
-def update_monthly_revenue(warehouse: Warehouse, dimension: DataFrame, records: DataFrame, batch: int) -> None:
-    """Keep a batch of punctual records, and rewrite their months in the live monthly table."""
+def update_monthly_revenue(warehouse: Warehouse, dimension: DataFrame, raw: Batch, batch: int) -> None:
+    """Keep the punctual records of a batch, and rewrite the sums of their days and months."""
     # Files come month by month, so the records need no shuffle on their way to the month folders.
-    warehouse.replace_partitions(_CANDIDATES, _of_batch(records, batch), [*SERVICE_MONTH, "batch"], arranged=True)
-    candidates = warehouse.read(_CANDIDATES)
-    months = partitions_of(candidates.where(F.col("batch") == batch), SERVICE_MONTH)
-    facts = facts_of_records([candidates.where(is_any_of(SERVICE_MONTH, months))], dimension)
-    warehouse.replace_partitions(LIVE_MONTHLY, monthly_revenue(facts), SERVICE_MONTH, months)
+    _store_batch(warehouse, CANDIDATES, _records(raw).where(is_punctual()), SERVICE_MONTH, batch)
+    candidates = warehouse.read(CANDIDATES)
+    arrived = candidates.where(F.col("batch") == batch).select(*SERVICE_MONTH, _DAY).distinct()
+    days = partitions_of(arrived, _SERVICE_DAY)
+    months = {(service_type, *divmod(day // 100, 100)) for service_type, day in days}
+    in_months = is_any_of(SERVICE_MONTH, months)
 
+    facts = facts_of_records([candidates.where(in_months & _on_days(days))], dimension)
+    sums = revenue_sums(facts, day_key("pickup_datetime").alias(_DAY))
+    # Each day also gets a row without sums, so that one which has lost all its trips is still replaced.
+    warehouse.merge(LIVE_DAILY, union_all([sums, arrived], fill_missing=True), _SERVICE_DAY, ["service_type", "year"])
+    monthly = monthly_revenue_of_sums(warehouse.read(LIVE_DAILY).where(in_months))
+    warehouse.replace_partitions(LIVE_MONTHLY, monthly, SERVICE_MONTH, months)
 
-def _records(feeds: Feeds) -> DataFrame:
-    return all_records({service: conform_trips(feed, service) for service, feed in feeds.items()})
 
+def _records(raw: Batch) -> DataFrame:
+    """The conformed records with their pickup day, in the same types whichever services the batch has."""
+    records = all_records({service: conform_trips(rows, service) for service, rows in raw.items()})
+    amounts = {name: F.col(name).cast("float") for name in CHARGES}
+    return records.withColumns(amounts | {_DAY: day_key("pickup_datetime")})
 
-def _of_batch(rows: DataFrame, batch: int) -> DataFrame:
-    """Add the ``batch``. As a partition column it gives each batch folders of its own, which a replay overwrites."""
-    return rows.withColumn("batch", F.lit(batch).cast("bigint"))
+
+def _on_days(days: Sequence[Partition]) -> Column:
+    """Whether a row belongs to one of the pairs of a service and a day. The plain list of days reaches the scan."""
+    return F.col(_DAY).isin({day for _, day in days}) & is_any_of(_SERVICE_DAY, days)
+
+
+def _store_batch(warehouse: Warehouse, table: str, rows: DataFrame, by_month: Sequence[str], batch: int) -> None:
+    """Give the batch a folder of its own in each month, which a replay overwrites.
+
+    The files are sorted by day, so that a scan for some days skips the row groups and pages of the others.
+    """
+    in_order = rows.withColumn("batch", F.lit(batch).cast("bigint")).sortWithinPartitions(*by_month, "batch", _DAY)
+    warehouse.replace_partitions(table, in_order, [*by_month, "batch"], arranged=True)
