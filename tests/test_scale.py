@@ -5,19 +5,24 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from pathlib import Path
+from unittest import mock
 
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows, specified
+from tests.storage import pushed_filters
 from tripmart.functions.columns import is_any_of
 from tripmart.functions.times import HOUR, MINUTE
+from tripmart.models import data_tests
 from tripmart.models.inputs import Delivery
 from tripmart.models.marts import SERVICE_MONTH, facts_by_month, trip_facts
 from tripmart.models.staging import stage_trips
+from tripmart.operators.slicing import Slicing
 from tripmart.operators.timeline import daily_peaks, longest_gaps, waits_for_next, with_neighbour_count
 from tripmart.plans.publishing import read_conformed
+from tripmart.plans.queries import reissue_changes, reissue_restatements
 from tripmart.runtime import materialize
 from tripmart.services import YELLOW
 from tripmart.sources.monthly import MonthlyStore
@@ -91,6 +96,24 @@ def test_the_facts_of_one_month_read_one_month(fixed_plans, deliveries, lake, fa
     assert metric_of(facts, "Scan parquet", "numFiles")[0] == len(march_files)
 
 
+def test_the_data_tests_stage_each_service_once_and_shuffle_only_the_ids_again(delivery):
+    with mock.patch.object(data_tests, "materialize", wraps=materialize) as storing:
+        report = data_tests.data_test_report(delivery.conformed_services(), delivery.zones())
+    (staged,) = storing.call_args.args
+    assert plan_of(staged).count("Exchange") == 2
+    assert not any("_trips" in path for path in report.inputFiles())
+    assert "Exchange hashpartitioning(pickup_datetime" not in plan_of(report)
+
+
+@pytest.mark.parametrize("query", [reissue_changes, reissue_restatements])
+def test_a_reissue_is_compared_without_reading_the_other_months(spark, delivery, query):
+    assert "GreaterThanOrEqual(file_date" in pushed_filters(query(spark, delivery.folder))
+
+
+def test_the_two_versions_of_a_trip_meet_where_they_were_staged(spark, delivery):
+    assert plan_of(reissue_changes(spark, delivery.folder)).count("Exchange") == 2
+
+
 def test_copies_of_one_record_are_thinned_out_before_the_shuffle(fixed_plans, deliveries):
     conformed = Delivery(fixed_plans, deliveries["small"]).conformed("yellow_trips")
     record = F.lit(list(conformed.where("vendorid IS NOT NULL").select("vendorid", "year", "month").first()))
@@ -109,7 +132,7 @@ def test_the_events_of_one_key_are_spread_over_the_tasks(fixed_plans):
     per_task = with_neighbour_count(events, ["key"], HOUR // 60).where("neighbours > 0").groupBy(F.spark_partition_id())
     assert max(row["count"] for row in per_task.count().collect()) < 2 * 100_000 / TASKS
 
-    by_key, by_stretch, by_slice = metric_of(longest_gaps(events, ["key"], 10), "Exchange", "shuffleRecordsWritten")
+    by_key, by_stretch, by_slice, _ = metric_of(longest_gaps(events, ["key"], 10), "Exchange", "shuffleRecordsWritten")
     assert by_stretch < by_slice / 25
     assert by_key < by_stretch / 25
 
@@ -129,3 +152,14 @@ TIMELINE_OPERATORS = {
 def test_a_burst_of_one_key_within_two_minutes_is_spread_over_the_tasks(fixed_plans, operator):
     burst = fixed_plans.range(120_000).selectExpr("1 AS key", "id * 1000 AS instant", "id % 2 = 0 AS awaited")
     assert most_rows_in_a_task(operator(materialize(burst))) < 120_000 / 2.5
+
+
+def test_no_window_holds_a_whole_hour_when_all_hours_are_equally_busy(fixed_plans):
+    hours, per_hour, slicing = 1200, 200, Slicing(tick=30 * MINUTE)
+    events = fixed_plans.range(hours * per_hour).selectExpr("id % 1 AS key", f"id * {HOUR // per_hour} AS instant")
+    spans = events.selectExpr("key", "instant AS start", "instant + 1 AS end")
+    for result in (longest_gaps(events, ["key"], 3, slicing), daily_peaks(spans, ["key"], slicing)):
+        result.collect()
+        nodes = operators_of(result._jdf.queryExecution().executedPlan())
+        (by_hour,) = (node for node in nodes if node.simpleString(9).startswith("Exchange hashpartitioning(slice"))
+        assert by_hour.metrics().apply("shuffleRecordsWritten").value() <= hours * per_hour / 20

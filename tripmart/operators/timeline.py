@@ -4,7 +4,9 @@ A window over a vendor or a busy zone would put a large share of all rows into o
 operators cut each key's timeline as :mod:`tripmart.operators.slicing` describes, work on the parts
 in parallel, and then connect them through a few rows per part. Results are exact however it is cut.
 
-Neither instants nor keys may be null. The events are scanned more than once, so they should be stored.
+Gaps and peaks, which are asked of whole services and vendors, always begin with the ticks. Waits and
+neighbours, which are asked of zones and routes, use ticks in crowded slices only. They scan the events
+more than once, so these should be stored. Neither instants nor keys may be null.
 """
 
 from __future__ import annotations
@@ -50,8 +52,7 @@ def longest_gaps(events: DataFrame, keys: Sequence[str], count: int, slicing: Sl
 
     unknown = F.lit(None).cast("bigint").alias("gap_start")
     sliced = events.select(*keys, round_down("instant", slicing.length).alias("slice"), unknown, "instant")
-    calm, crowded = slicing.split(sliced)
-    per_slice = contenders(calm.unionByName(contenders(crowded, "tick")), "slice")
+    per_slice = contenders(contenders(sliced.withColumn("tick", round_down("instant", slicing.tick)), "tick"), "slice")
     stretches = per_slice.withColumn("stretch", round_down("slice", slicing.length * _SLICES_PER_STRETCH))
     gaps = with_gap_start(contenders(stretches, "stretch"))
     return top_per_group(gaps.where("gap_start IS NOT NULL"), keys, longest_first, count).select(
@@ -165,14 +166,15 @@ def daily_peaks(spans: DataFrame, keys: Sequence[str], slicing: Slicing = HOURLY
     if DAY % slicing.length:
         raise ValueError("A slice must not reach into two days.")
     opens, closes = {"instant": "start", "change": F.lit(1)}, {"instant": "end", "change": F.lit(-1)}
-    changes = spans.select(*keys, explode_rows(opens, closes))
-    calm, crowded = slicing.split(changes.withColumn("slice", round_down("instant", slicing.length)))
-
-    tick = ["tick", "slice", *keys]
-    ticks = _as_one_change(crowded.groupBy(*tick, "instant").agg(F.sum("change").alias("change")), tick)
+    changes = (
+        spans.select(*keys, explode_rows(opens, closes))
+        .groupBy("instant", *keys)
+        .agg(F.sum("change").alias("change"), F.lit(0).alias("overshoot"), F.col("instant").alias("top_at"))
+        .withColumns({"tick": round_down("instant", slicing.tick), "slice": round_down("instant", slicing.length)})
+    )
     by_slice = Window.partitionBy(*keys).orderBy("slice")
     slices = (
-        _as_one_change(calm, ["slice", *keys], folded=ticks)
+        _as_one_change(_as_one_change(changes, ["tick", "slice", *keys]), ["slice", *keys])
         .withColumn("left_open", F.sum("change").over(by_slice))
         .withColumn("next_change", F.lead("instant").over(by_slice))
     )
@@ -191,17 +193,14 @@ def daily_peaks(spans: DataFrame, keys: Sequence[str], slicing: Slicing = HOURLY
     )
 
 
-def _as_one_change(changes: DataFrame, part: Sequence[str], folded: DataFrame | None = None) -> DataFrame:
-    """Fold each part's changes, and any smaller parts that are ``folded`` already, into one net ``change``.
+def _as_one_change(changes: DataFrame, part: Sequence[str]) -> DataFrame:
+    """Fold each part's changes, which may be smaller parts that are folded already, into one net ``change``.
 
     It begins at ``instant``. On the way, at ``top_at``, the level lies ``overshoot`` above where it ends.
     """
-    steps = changes.withColumns({"overshoot": F.lit(0), "top_at": F.col("instant")})
-    if folded is not None:
-        steps = steps.unionByName(folded.select(*steps.columns))
     level = F.sum("change").over(Window.partitionBy(*part).orderBy("instant")) + F.col("overshoot")
     return (
-        steps.withColumn("level", level)
+        changes.withColumn("level", level)
         .groupBy(*part)
         .agg(
             F.min("instant").alias("instant"),
