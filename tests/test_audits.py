@@ -136,7 +136,16 @@ def test_late_records_are_expected_only_from_files_that_have_not_come(spark, del
     january, february = trip(YELLOW, "2020-01-10 08:00"), trip(YELLOW, "2020-02-10 08:00")
     folder = deliver(*[january] * 8, *[january | {"file_date": date(2020, 2, 2)}] * 2, *[february] * 20)
     months = audits.outstanding_late_records(spark, folder).orderBy("month").collect()
-    assert [row[3:] for row in months] == [(8, 2, 0), (20, 0, 5)]
+    assert [row[3:] for row in months] == [(8, 2, 0, "delivered"), (20, 0, 5, "delivered")]
+
+
+def test_a_record_counts_however_late_and_a_month_without_a_file_has_a_row(spark, deliver):
+    punctual = [trip(YELLOW, f"2020-0{month}-10") for month in (1, 2, 2, 4, 4, 4, 4, 5, 6, 7, 8)]
+    late = [trip(YELLOW, pickup, file_date=date(2020, 8, 2)) for pickup in ("2020-01-10", "2020-03-10", "2001-01-01")]
+    months = audits.outstanding_late_records(spark, deliver(*punctual, *late)).orderBy("month").collect()
+    assert [(row.year, row.late_records) for row in months] == [(2020, count) for count in (1, 0, 1, 0, 0, 0, 0, 0)]
+    # March is owed the 3 records of its neighbours' mean, and as many again seven months on, as January was.
+    assert months[2][3:] == (0, 1, 6, "missing")
 
 
 def test_a_surcharge_period_outlasts_odd_amounts_and_a_missing_file(spark, deliver):
@@ -144,12 +153,20 @@ def test_a_surcharge_period_outlasts_odd_amounts_and_a_missing_file(spark, deliv
     records = [trip(YELLOW, f"2020-0{month}-10", airport_fee=fee) for month in fees for fee in fees[month]]
     periods = reports.surcharge_periods(spark, deliver(*records)).where("charge = 'airport_fee'")
     assert [row[2:] for row in periods.orderBy("valid_from").collect()] == [
-        (1.25, date(2020, 2, 1), date(2020, 5, 1)),
-        (1.75, date(2020, 5, 1), date(2020, 6, 1)),
-        (1.75, date(2020, 7, 1), None),
+        (1.25, date(2020, 2, 1), date(2020, 5, 1), 0.5),
+        (1.75, date(2020, 5, 1), date(2020, 6, 1), 1),
+        (1.75, date(2020, 7, 1), None, 1),
     ]
 
 
+def test_one_stray_amount_opens_no_period_but_a_fee_on_few_trips_does(spark, deliver, deliveries):
+    folder = deliver(*(trip(YELLOW, "2020-01-10", airport_fee=fee) for fee in [0] * 560 + [99]))
+    stray, real = (reports.surcharge_periods(spark, data) for data in (folder, deliveries["medium"]))
+    assert stray.where("charge = 'airport_fee'").isEmpty()
+    (fee,) = real.where("charge = 'airport_fee'").collect()
+    assert fee.valid_to is None and fee.share < 0.2
+
+
 def test_demand_breaks_where_its_level_changes_and_not_at_one_odd_day(spark, deliver):
     daily = enumerate([8, 8, 0, 8, 8, 10, 1, 0, 2, 1], start=1)
     records = [trip(YELLOW, f"2020-03-{day:02} 08:{minute:02}") for day, trips in daily for minute in range(trips)]

@@ -5,36 +5,45 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripmart.functions.numbers import added, or_zero, sum_where
+from tripmart.functions.numbers import or_zero, sum_where
 from tripmart.functions.times import month_number, month_number_of
-from tripmart.models.marts import SERVICE_MONTH
+from tripmart.runtime import materialize
 
 
-def outstanding_records(records: DataFrame, max_lag_months: int = 6) -> DataFrame:
+def outstanding_records(records: DataFrame) -> DataFrame:
     """Per service and month of pickup, the records filed on time, those filed late, and those still to be expected.
 
-    For each lag, the months whose later file has come show how many late records follow a punctual
-    one. That rate is applied wherever the later file is still to come or was never delivered.
+    Every month from a service's first file to its last has a row; pickups outside of these come from
+    reset clocks. For each lag, however long, the months whose later file has come show how many late
+    records follow a punctual one. That rate is applied wherever the later file is still to come or was
+    never delivered. A month whose own file is ``missing`` is also owed the mean of its neighbours' records.
     """
-    lags = range(1, max_lag_months + 1)
-    lag = month_number() - month_number_of("pickup_datetime")
-    files = records.groupBy(*SERVICE_MONTH).agg(
-        F.count_if(lag == 0).alias("punctual_records"),
-        *(F.count_if(lag == months).alias(f"holds_{months}") for months in lags),
+    filed = materialize(
+        records.select("service_type", month_number().alias("file"), month_number_of("pickup_datetime").alias("pickup"))
+        .groupBy("service_type", "file", "pickup")
+        .count()
     )
-
-    service, punctual = Window.partitionBy("service_type"), F.col("punctual_records")
-    arrivals = {
-        f"after_{months}": F.first(f"holds_{months}").over(service.orderBy(month_number()).rangeBetween(months, months))
-        for months in lags
-    }
-    rates = {
-        name: F.sum(name).over(service) / sum_where(punctual, F.isnotnull(name)).over(service) for name in arrivals
-    }
-    late = added(map(or_zero, arrivals))
-    outstanding = punctual * added(or_zero(F.when(F.isnull(name), rate)) for name, rate in rates.items())
+    first, last = F.array_min("files"), F.array_max("files")
+    pickup, lag, punctual, arrived = map(F.col, ("pickup", "lag", "punctual", "arrived"))
+    of_month, of_lag = Window.partitionBy("service_type", "pickup"), Window.partitionBy("service_type", "lag")
+    before, after = (F.last(punctual, ignorenulls=True).over(of_lag.orderBy(way)) for way in (pickup, pickup.desc()))
+    is_known = punctual.isNotNull() & arrived.isNotNull()
+    rate = F.try_divide(sum_where(arrived, is_known).over(of_lag), sum_where(punctual, is_known).over(of_lag))
     return (
-        files.withColumns(arrivals)
-        .where(punctual > 0)
-        .select(*SERVICE_MONTH, punctual, late.alias("late_records"), outstanding.alias("outstanding_records"))
+        filed.groupBy("service_type")
+        .agg(F.collect_set("file").alias("files"))
+        .withColumn("pickup", F.explode(F.sequence(first, last)))
+        .withColumn("lag", F.explode(F.sequence(F.lit(0), last - first)))
+        .withColumn("file", pickup + lag)
+        .join(filed, ["service_type", "file", "pickup"], "left")
+        .withColumn("arrived", F.when(F.array_contains("files", F.col("file")), or_zero("count")))
+        .withColumn("punctual", sum_where(arrived, lag == 0).over(of_month))
+        .withColumn("expected", (before + after) / 2 * rate)
+        .groupBy("service_type", F.floor(pickup / 12).cast("int").alias("year"), (pickup % 12 + 1).alias("month"))
+        .agg(
+            or_zero(F.max(punctual)).alias("punctual_records"),
+            or_zero(sum_where(arrived, lag > 0)).alias("late_records"),
+            or_zero(sum_where("expected", arrived.isNull())).alias("outstanding_records"),
+            F.when(F.count(punctual) > 0, "delivered").otherwise("missing").alias("status"),
+        )
     )

@@ -1,32 +1,53 @@
 -- Each pickup month's records by the file that they came in, and the usual share of the files that are not there.
 WITH filed AS (
     SELECT
-        service_type, make_date(year, month, 1) AS file_month,
-        date_trunc('month', pickup_datetime)::DATE AS pickup_month, count(*) AS records
+        service_type, year * 12 + month - 1 AS file_month,
+        year(pickup_datetime) * 12 + month(pickup_datetime) - 1 AS pickup_month, count(*) AS records
     FROM regular_records
     GROUP BY ALL
 ),
-follow_ups AS (
+delivered AS (
+    SELECT service_type, file_month, coalesce(sum(records) FILTER (pickup_month = file_month), 0) AS punctual
+    FROM filed
+    GROUP BY ALL
+),
+rates AS (
     SELECT
-        service_type, pickup_month, records AS punctual_records, lag,
-        (pickup_month + to_months(lag::INTEGER))::DATE AS file_month
-    FROM filed, range(1, 7) AS lags (lag)
-    WHERE pickup_month = filed.file_month
+        own.service_type, later.file_month - own.file_month AS lag,
+        coalesce(sum(records), 0) / nullif(sum(own.punctual), 0) AS rate
+    FROM delivered AS own
+    JOIN delivered AS later ON later.service_type = own.service_type AND later.file_month >= own.file_month
+    LEFT JOIN filed ON filed.service_type = own.service_type
+        AND filed.pickup_month = own.file_month AND filed.file_month = later.file_month
+    GROUP BY ALL
 ),
-arrivals AS (
-    SELECT follow_ups.*, if(delivered.file_month IS NULL, NULL, coalesce(records, 0)) AS arrived
-    FROM follow_ups
-    LEFT JOIN (SELECT DISTINCT service_type, file_month FROM filed) AS delivered USING (service_type, file_month)
-    LEFT JOIN filed USING (service_type, file_month, pickup_month)
+calendar AS (
+    SELECT service_type, unnest(generate_series(min(file_month), max(file_month))) AS number
+    FROM delivered
+    GROUP BY service_type
 ),
-rates AS (
-    SELECT service_type, lag, sum(arrived) / sum(punctual_records) FILTER (arrived IS NOT NULL) AS rate
-    FROM arrivals
+months AS (
+    SELECT
+        service_type, number, list(file_month) AS files, max(punctual) FILTER (file_month = number) AS own_records,
+        (
+            arg_max(punctual, file_month) FILTER (file_month <= number)
+            + arg_min(punctual, file_month) FILTER (file_month >= number)
+        ) / 2 AS usual_records
+    FROM calendar JOIN delivered USING (service_type)
+    GROUP BY ALL
+),
+late AS (
+    SELECT service_type, pickup_month AS number, sum(records) AS records
+    FROM filed
+    WHERE file_month > pickup_month
     GROUP BY ALL
 )
 SELECT
-    service_type, year(pickup_month)::INTEGER AS year, month(pickup_month)::INTEGER AS month, punctual_records,
-    coalesce(sum(arrived), 0)::BIGINT AS late_records,
-    coalesce(sum(punctual_records * rate) FILTER (arrived IS NULL), 0) AS outstanding_records
-FROM arrivals JOIN rates USING (service_type, lag)
+    service_type, (number // 12)::INTEGER AS year, (number % 12 + 1)::INTEGER AS month,
+    coalesce(own_records, 0)::BIGINT AS punctual_records, coalesce(records, 0)::BIGINT AS late_records,
+    coalesce(sum(usual_records * rate) FILTER (NOT list_contains(files, number + lag)), 0) AS outstanding_records,
+    if(own_records IS NULL, 'missing', 'delivered') AS status
+FROM months
+JOIN rates USING (service_type)
+LEFT JOIN late USING (service_type, number)
 GROUP BY ALL

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def unchanged_periods(snapshots: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
-    """Join up each key's adjacent periods that have the same ``values``. Null equals null.
+def unchanged_periods(snapshots: DataFrame, keys: Sequence[str], values: Sequence[str], *totals: Column) -> DataFrame:
+    """Join up each key's adjacent periods that have the same ``values``, with ``totals`` over them. Null equals null.
 
     Periods run from ``valid_from`` up to but excluding ``valid_to``, which is null while they last.
     Those of one key must not overlap. A gap between two of them stays a gap.
@@ -22,6 +22,6 @@ def unchanged_periods(snapshots: DataFrame, keys: Sequence[str], values: Sequenc
         snapshots.withColumn("changed_on", F.when(~(is_adjacent & is_unchanged), F.col("valid_from")))
         .withColumn("unchanged_since", F.max("changed_on").over(by_time))
         .groupBy(*keys, *values, "unchanged_since")
-        .agg(F.max_by("valid_to", "valid_from").alias("valid_to"))
+        .agg(F.max_by("valid_to", "valid_from").alias("valid_to"), *totals)
         .withColumnRenamed("unchanged_since", "valid_from")
     )

@@ -1,4 +1,4 @@
--- Runs of delivered months in which the commonest positive amount of a flat charge is the same.
+-- Runs of delivered months in which the commonest positive amount of a flat charge is the same, and not rare.
 WITH charges AS (
     SELECT
         service_type, make_date(year, month, 1) AS first_day,
@@ -12,9 +12,11 @@ frequencies AS (
     GROUP BY ALL
 ),
 months AS (
-    SELECT service_type, charge, first_day, first(levied ORDER BY levied IS NULL, n DESC, levied) AS amount
+    SELECT
+        service_type, charge, first_day, max(n) FILTER (levied IS NOT NULL) AS charged, sum(n) AS records,
+        if(charged / records >= 0.01, first(levied ORDER BY levied IS NULL, n DESC, levied), NULL) AS amount
     FROM frequencies
-    GROUP BY ALL
+    GROUP BY service_type, charge, first_day
 ),
 ends AS (
     SELECT
@@ -28,4 +30,6 @@ ends AS (
     FROM months
     WHERE amount IS NOT NULL
 )
-SELECT service_type, charge, amount, min(first_day) AS valid_from, valid_to FROM ends GROUP BY ALL
+SELECT service_type, charge, amount, min(first_day) AS valid_from, valid_to, sum(charged) / sum(records) AS share
+FROM ends
+GROUP BY ALL

@@ -14,11 +14,12 @@ from tripmart.operators.history import unchanged_periods
 _FLAT_CHARGES = ("mta_tax", "improvement_surcharge", "congestion_surcharge", "airport_fee")
 
 
-def levied_amounts(records: DataFrame) -> DataFrame:
+def levied_amounts(records: DataFrame, min_share: float = 0.01) -> DataFrame:
     """Per service and flat ``charge``, the periods of file months in which it had one usual ``amount``.
 
-    The usual amount is the commonest positive one, and the lower of two that tie. Revenue steps up
-    where a period starts, which should not be mistaken for demand. A missing file ends no period.
+    The usual amount is the commonest positive one, and the lower of two that tie, provided that
+    ``min_share`` of the month's records have it. ``share`` says how many of a period's records do. Revenue
+    steps up where a period starts, which should not be mistaken for demand. A missing file ends no period.
     """
     key = ["service_type", "charge"]
     amounts = explode_rows(*({"charge": F.lit(name), "amount": F.col(name).cast("float")} for name in _FLAT_CHARGES))
@@ -31,7 +32,12 @@ def levied_amounts(records: DataFrame) -> DataFrame:
         .groupBy(*key, "valid_from", "amount")
         .agg(F.sum("count").alias("records"))
         .groupBy(*key, "valid_from")
-        .agg(F.max_by(amount, commonest_then_lowest).alias("amount"))
+        .agg(
+            F.max_by(amount, commonest_then_lowest).alias("amount"),
+            F.max_by("records", commonest_then_lowest).alias("charged"),
+            F.sum("records").alias("records"),
+        )
         .withColumn("valid_to", F.lead("valid_from").over(Window.partitionBy(*key).orderBy("valid_from")))
     )
-    return unchanged_periods(months.where(amount.isNotNull()), key, ["amount"])
+    levied = months.where(F.col("charged") / F.col("records") >= min_share)
+    return unchanged_periods(levied, key, ["amount"], (F.sum("charged") / F.sum("records")).alias("share"))
