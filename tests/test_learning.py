@@ -13,6 +13,7 @@ from tests.comparing import assert_same_rows, specified
 from tests.made_up import trip, write_delivery
 from tripmart.learning import anomalies, boroughs, clusters, demand, queries, trip_models
 from tripmart.models.inputs import Delivery
+from tripmart.models.marts import SERVICE_MONTH
 from tripmart.runtime import materialize
 from tripmart.services import YELLOW
 
@@ -150,6 +151,16 @@ def test_the_forecast_ignores_the_days_that_it_forecasts(facts):
     assert_same_rows(*(demand.backtest_daily_forecast(rows).drop("actual_trips") for rows in (doubled, facts)))
 
 
+def test_the_forecast_learns_the_weekdays_from_days_long_past(spark, tmp_path):
+    days = [date(2020, 1, 6) + timedelta(number) for number in range(280)]
+    early_mondays = [day for day in days[:70] if day.weekday() == 0]
+    records = [trip(YELLOW, f"{day} 08:00") for day in days]
+    records += [trip(YELLOW, f"{day} 09:{minute:02}") for day in early_mondays for minute in range(20)]
+    found = queries.borough_demand_forecast(spark, write_delivery(tmp_path, yellow_trips=records)).collect()
+    by_weekday = {row.pickup_date.weekday(): row.forecast_trips for row in found}
+    assert by_weekday[0] > 1.5 * by_weekday[1]
+
+
 def test_a_single_day_of_history_is_carried_forward(spark, tmp_path):
     folder = write_delivery(tmp_path, yellow_trips=[trip(YELLOW, "2020-01-01 10:00"), trip(YELLOW, "2020-01-29 10:00")])
     assert [row.forecast_trips for row in queries.borough_demand_forecast(spark, folder).collect()] == [1] * 28
@@ -169,13 +180,26 @@ def test_lost_demand_finds_a_known_loss_and_skips_a_missing_month(spark):
     trips = spark.createDataFrame(cells, "pickup_locationid int, year int, month int, trips int").selectExpr(
         "* EXCEPT (trips)", "'Yellow' AS service_type", "explode(array_repeat(10D, trips)) AS fare_amount"
     )
-    found = {row.pickup_locationid: row for row in demand.lost_demand(trips).collect()}
+    delivered = trips.select(*SERVICE_MONTH).distinct()
+    found = {row.pickup_locationid: row for row in demand.lost_demand(trips, delivered).collect()}
     assert found.keys() == {1, 2, 3}
     for zone, row in found.items():
         usual, depressed = rates[zone]
         assert row.lost_trips_low <= (usual - depressed) * slump_days <= row.lost_trips_high
         assert row.lost_trips_high - row.lost_trips_low <= 0.25 * usual * slump_days
         assert row.lost_fares == pytest.approx(10 * row.lost_trips)
+        assert (row.months_covered, row.months_missing) == (9, 1)
+
+
+def test_a_month_without_facts_is_lost_and_an_absurd_fare_is_reported_but_not_learned(spark, tmp_path):
+    days = [date(2019, 10, 1) + timedelta(number) for number in range(183)]
+    fares = {date(2019, 11, 5): 900_000, date(2020, 3, 5): 700}
+    records = [trip(YELLOW, f"{day} 09:00", fare_amount=fares.get(day, 10)) for day in days]
+    shutdown = trip(YELLOW, "2020-04-10", vendorid=None)
+    folder = write_delivery(tmp_path, yellow_trips=[*records, shutdown])
+    (found,) = queries.lost_demand_estimate(spark, folder).collect()
+    assert (found.actual_trips, found.lost_trips, found.months_covered) == (31, pytest.approx(30), 2)
+    assert found.actual_fares == 1000 and found.expected_fares == pytest.approx(610, rel=0.2)
 
 
 @pytest.mark.parametrize("data", ["medium", "odd"])
@@ -207,6 +231,16 @@ def test_planted_faults_get_top_scores_and_the_right_explanation(facts):
         assert (planted.main_signal == fault).mean() >= 0.9, fault
 
 
+def test_readings_that_are_no_numbers_get_the_top_scores(spark, tmp_path):
+    faults = [("fare_amount", np.nan), ("fare_amount", np.inf), ("trip_distance", np.inf), ("total_amount", -np.inf)]
+    records = [trip(YELLOW, f"2020-01-10 08:{minute:02}", fare_amount=10 ** (minute % 6)) for minute in range(50)]
+    records += [trip(YELLOW, f"2020-01-10 09:0{at}", **{name: value}) for at, (name, value) in enumerate(faults)]
+    scores = queries.trip_anomaly_scores(spark, write_delivery(tmp_path, yellow_trips=records))
+    *top, ordinary = scores.orderBy(F.desc("anomaly_score")).take(5)
+    assert sorted(row.main_signal for row in top) == ["distance", "fare", "fare", "surcharges"]
+    assert top[-1].anomaly_score > 100 * ordinary.anomaly_score
+
+
 def test_every_odd_trip_gets_one_finite_score(spark, deliveries):
     found = by_trip(queries.trip_anomaly_scores(spark, deliveries["odd"]))
     assert found.index.equals(timed_facts(deliveries["odd"]).index)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmart.functions.columns import ColumnOrName, as_struct, explode_rows
-from tripmart.functions.numbers import added, log_band, or_zero
+from tripmart.functions.numbers import added, is_finite, log_band, or_zero
 from tripmart.models.marts import BOROUGH_ROUTE, ROUTE, TIMES, trip_seconds
 from tripmart.runtime import materialize
 
@@ -34,6 +34,8 @@ _MIN_PEERS = 12
 _STEPS_PER_UNIT = 50
 # The interquartile range of a normal distribution, in standard deviations.
 _NORMAL_IQR = 1.349
+# No meter in working order reports NaN or infinity, so such a reading outranks every finite one.
+_NON_FINITE_DEVIATION = 10_000.0
 _HOURS_PER_TIME_OF_DAY = 4
 _JOURNEY = ("pickup_locationid", "dropoff_borough", "time_of_day")
 _PEER_GROUP = ("signal", "broad", "close")
@@ -56,8 +58,9 @@ def score_trips(facts: DataFrame) -> DataFrame:
     """An ``anomaly_score`` for every trip, the ``main_signal`` behind it, and each signal's deviation.
 
     A deviation is the signed distance from the peers' median in robust standard deviations, so the
-    faults themselves do not widen the norm. It is null where the trip lacks the value. ``journey``
-    says on the same scale how seldom the zone sends a trip to that borough at that time of day.
+    faults themselves do not widen the norm. It is null where the trip lacks the value, and 10,000
+    where that is NaN or infinite. ``journey`` says on the same scale how seldom the zone sends a trip
+    to that borough at that time of day.
     The score is the length of the vector of deviations: about 3 is ordinary, above 8 is rare.
     """
     signals = _signals()
@@ -75,7 +78,8 @@ def score_trips(facts: DataFrame) -> DataFrame:
         peers = [f"{name}_broad", f"{name}_close"]
         norm = norms.where(F.col("signal") == number).drop("signal").toDF(*peers, "median", "spread")
         spread = F.greatest("spread", F.lit(signal.least_spread * _STEPS_PER_UNIT))
-        deviation = (F.col(f"{name}_step") - F.col("median")) / spread
+        measured = (F.col(f"{name}_step") - F.col("median")) / spread
+        deviation = F.when(~is_finite(signal.value), _NON_FINITE_DEVIATION).otherwise(measured)
         scored = scored.join(norm, peers, "left").withColumn(f"{name}_deviation", deviation).drop("median", "spread")
 
     sizes = {name: or_zero(F.abs(f"{name}_deviation")) for name in (*signals, "journey")}
@@ -91,7 +95,9 @@ def score_trips(facts: DataFrame) -> DataFrame:
 
 def _signals() -> dict[str, Signal]:
     like_distance = log_band("trip_distance", 4)
-    surcharges = F.col("total_amount") - F.col("fare_amount") - F.col("tip_amount")
+    # A fare or tip that is no number is its own signal's fault, and says nothing about the rest of the total.
+    total, fare_and_tip = F.col("total_amount"), F.col("fare_amount") + F.col("tip_amount")
+    surcharges = F.when(~is_finite(fare_and_tip), None).when(~is_finite(total), total).otherwise(total - fare_and_tip)
     return {
         "distance": Signal("trip_distance", BOROUGH_ROUTE, ROUTE, 0.1),
         "duration": Signal("seconds", [like_distance], ["pickup_borough", "year", "time_of_day"], 0.1),

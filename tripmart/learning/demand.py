@@ -4,45 +4,49 @@ from __future__ import annotations
 
 from statistics import NormalDist
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tripmart.functions.numbers import or_zero, sum_where
+from tripmart.functions.columns import explode_rows
+from tripmart.functions.numbers import finite_sum, or_zero, sum_where
 from tripmart.functions.times import date_of, first_day_of_month, month_number
-from tripmart.models.marts import has_plausible_fare
+from tripmart.models.marts import SERVICE_MONTH
 from tripmart.operators.ranking import one_step_back
 from tripmart.runtime import materialize
 from tripmart.sources.monthly import Month
 
 SLUMP_START, SLUMP_END = Month(2020, 3), Month(2020, 12)
 
-_HISTORY_DAYS = 16 * 7
-_LEVEL_HALF_LIFE_WEEKS = 2
+_LEVEL_HALF_LIFE_WEEKS, _PATTERN_HALF_LIFE_WEEKS = 2, 12
 # A borough's own weekday pattern outweighs the city's once it rests on this many trips per weekday.
 _PATTERN_PRIOR_TRIPS = 200
 
 _MEASURES = ("trips", "fares")
 # Each service's trips and fares are forecast as a series of their own.
 _SERIES = ("service_type", "measure")
+# The fit takes a zone's mean fare in a month for at most so many times the usual one of the zone and the service.
+_ZONE_FARE_FACTOR, _SERVICE_FARE_FACTOR = 2, 10
 
 
 def backtest_daily_forecast(facts: DataFrame, horizon_days: int = 28) -> DataFrame:
     """Forecast each borough's last ``horizon_days`` from the days before, beside what really happened.
 
-    The forecast is the borough's recent level, in which older weeks fade out, times its weekday
-    pattern. A small borough borrows the pattern from the city.
+    The forecast is the borough's level times its weekday pattern. Both are learned from all earlier
+    days, with older weeks fading out. A small borough borrows the pattern from the city.
     """
     seen, pattern = F.col("seen"), F.col("pattern")
     city, city_weekday = Window.partitionBy("origin"), Window.partitionBy("weekday")
     borough, borough_weekday = Window.partitionBy("pickup_borough"), Window.partitionBy("pickup_borough", "weekday")
+    weeks_ago = F.when(seen.isNotNull(), F.floor(F.datediff("origin", "pickup_date") / 7))
+    recency, memory = (F.pow(0.5, weeks_ago / weeks) for weeks in (_LEVEL_HALF_LIFE_WEEKS, _PATTERN_HALF_LIFE_WEEKS))
 
-    city_pattern = F.coalesce(F.try_divide(F.avg(seen).over(city_weekday), F.avg(seen).over(city)), F.lit(1))
-    on_weekday = or_zero(F.sum(seen).over(borough_weekday))
-    without_pattern = F.count(seen).over(borough_weekday) * F.avg(seen).over(borough)
-    own_pattern = (on_weekday + _PATTERN_PRIOR_TRIPS * city_pattern) / (without_pattern + _PATTERN_PRIOR_TRIPS)
+    def mean(days: WindowSpec) -> Column:
+        return F.try_divide(F.sum(memory * seen).over(days), F.sum(memory).over(days))
 
-    weeks_ago = F.floor(F.datediff("origin", "pickup_date") / 7)
-    recency = F.when(seen.isNotNull(), F.pow(0.5, weeks_ago / _LEVEL_HALF_LIFE_WEEKS))
+    city_pattern = F.coalesce(F.try_divide(mean(city_weekday), mean(city)), F.lit(1))
+    on_weekday = or_zero(F.sum(memory * seen).over(borough_weekday))
+    without_pattern = or_zero(F.sum(memory).over(borough_weekday)) * mean(borough)
+    own_pattern = (on_weekday + _PATTERN_PRIOR_TRIPS * city_pattern) / (without_pattern + _PATTERN_PRIOR_TRIPS)
     level = F.sum(recency * seen).over(borough) / F.sum(recency * pattern).over(borough)
     return (
         _days_around_origin(facts, horizon_days)
@@ -54,65 +58,86 @@ def backtest_daily_forecast(facts: DataFrame, horizon_days: int = 28) -> DataFra
 
 
 def lost_demand(
-    facts: DataFrame, start: Month = SLUMP_START, end: Month = SLUMP_END, confidence: float = 0.95
+    facts: DataFrame, delivered: DataFrame, start: Month = SLUMP_START, end: Month = SLUMP_END, confidence: float = 0.95
 ) -> DataFrame:
     """The trips and fares that each pickup zone lost from ``start`` through ``end``, with an interval.
 
     The loss is measured against a forecast learned from the months before: each service's seasons
     and growth, shared out by each zone's former part of it. The interval covers the zone's own
-    scatter and the error of the service's forecast. Months without a file count on neither side,
-    and implausible fares are left out. Zones without earlier trips have no forecast and no row.
+    scatter and the error of the service's forecast. Zones without earlier trips have no row.
+
+    ``delivered`` lists each service's file months. One without facts is a total loss. A month without a
+    file counts on neither side: ``months_covered`` and ``months_missing`` add up those of the zone's
+    services. ``actual_fares`` sums every finite fare, while the fit holds absurd ones in check.
     """
-    monthly = materialize(
-        facts.where(month_number() <= end.number)
-        .groupBy("service_type", "pickup_locationid", "year", "month")
-        .agg(F.count("*").cast("double").alias("trips"), sum_where("fare_amount", has_plausible_fare()).alias("fares"))
-        .unpivot(["service_type", "pickup_locationid", "year", "month"], _MEASURES, "measure", "amount")
-        .where("amount > 0")
-        .withColumn("years_in", (month_number() - start.number) / 12)
-    )
+    in_range, years_in = month_number() <= end.number, (month_number() - start.number) / 12
+    monthly = materialize(_zone_months(facts.where(in_range)).withColumn("years_in", years_in))
+    calendar = delivered.where(in_range).select(*SERVICE_MONTH, years_in.alias("years_in"))
     margin = NormalDist().inv_cdf((1 + confidence) / 2)
+    covered, once = F.col("months_covered"), F.col("measure") == "trips"
     return (
-        _zone_forecast(monthly)
+        _zone_forecast(monthly, _service_forecast(monthly, calendar))
         .groupBy("pickup_locationid")
-        .agg(*(estimate for measure in _MEASURES for estimate in _loss_estimates(measure, margin)))
+        .agg(
+            *(estimate for measure in _MEASURES for estimate in _loss_estimates(measure, margin)),
+            sum_where(covered, once).alias("months_covered"),
+            sum_where(len(start.through(end)) - covered, once).alias("months_missing"),
+        )
         .where("expected_trips > 0")
         .withColumn("actual_trips", F.col("actual_trips").cast("bigint"))
     )
 
 
 def _days_around_origin(facts: DataFrame, horizon_days: int) -> DataFrame:
-    """Each borough's ``actual_trips`` on every day of a fixed span around ``origin``, the last day that is known.
+    """Each borough's ``actual_trips`` on every day up to ``origin``, the last that is known, and those after it.
 
     ``seen`` is the same count up to the origin, and null after it.
     """
     daily = materialize(facts.groupBy("pickup_borough", date_of("pickup_datetime").alias("pickup_date")).count())
     is_known = F.col("pickup_date") <= F.col("origin")
-    history_start = F.greatest("first_day", F.date_sub("origin", _HISTORY_DAYS - 1))
     return (
         daily.withColumn("first_day", daily.agg(F.min("pickup_date")).scalar())
         .withColumn("origin", F.date_sub(daily.agg(F.max("pickup_date")).scalar(), horizon_days))
         .where(is_known)
         .select("pickup_borough", "first_day", "origin")
         .distinct()
-        .withColumn("pickup_date", F.explode(F.sequence(history_start, F.date_add("origin", horizon_days))))
+        .withColumn("pickup_date", F.explode(F.sequence("first_day", F.date_add("origin", horizon_days))))
         .join(daily, ["pickup_borough", "pickup_date"], "left")
         .withColumn("actual_trips", or_zero("count"))
         .withColumns({"seen": F.when(is_known, F.col("actual_trips")), "weekday": F.weekday("pickup_date")})
     )
 
 
-def _service_forecast(monthly: DataFrame) -> DataFrame:
-    """Each month of a series, with the series' totals before the slump and as forecast for it."""
+def _zone_months(facts: DataFrame) -> DataFrame:
+    """Each ``measure`` of each zone and month as it was ``observed``, and as the ``amount`` that the fit sees."""
+    trips, fares = F.col("trips"), F.col("fares")
+    of_service, of_zone = Window.partitionBy("service_type"), Window.partitionBy("service_type", "pickup_locationid")
+    usual = F.median(F.when(fares > 0, fares / trips))
+    highest = trips * F.least(_ZONE_FARE_FACTOR * usual.over(of_zone), _SERVICE_FARE_FACTOR * usual.over(of_service))
+    measures = explode_rows(
+        {"measure": F.lit("trips"), "observed": trips, "amount": trips},
+        {"measure": F.lit("fares"), "observed": fares, "amount": "trimmed_fares"},
+    )
+    return (
+        facts.groupBy(*SERVICE_MONTH, "pickup_locationid")
+        .agg(F.count("*").cast("double").alias("trips"), finite_sum("fare_amount").alias("fares"))
+        .withColumn("trimmed_fares", F.greatest(F.least(fares, highest), F.lit(0)))
+        .select(*SERVICE_MONTH, "pickup_locationid", measures)
+    )
+
+
+def _service_forecast(monthly: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Each delivered month of a series, with the series' totals before the slump and as forecast for it."""
     series, season = Window.partitionBy(*_SERIES), Window.partitionBy(*_SERIES, "month")
     years_in, trend, level = map(F.col, ("years_in", "trend", "level"))
     is_before = years_in < 0
     days = F.day(F.last_day(first_day_of_month()))
     log_rate = F.ln(F.col("service_amount") / days)
     usual_level = F.coalesce(F.avg(level).over(season), F.avg(level).over(series))
+    totals = monthly.groupBy(*_SERIES, "year", "month").agg(F.sum("amount").alias("service_amount"))
     return (
-        monthly.groupBy(*_SERIES, "year", "month", "years_in")
-        .agg(F.sum("amount").alias("service_amount"))
+        calendar.withColumn("measure", F.explode(F.lit(list(_MEASURES))))
+        .join(totals, [*_SERIES, "year", "month"], "left")
         .withColumn("growth", F.when(is_before, log_rate - one_step_back(log_rate, [*_SERIES, "month"], "year")))
         .withColumn("trend", or_zero(F.avg("growth").over(series)) * years_in)
         .withColumn("level", F.when(is_before, log_rate - trend))
@@ -125,30 +150,31 @@ def _service_forecast(monthly: DataFrame) -> DataFrame:
             sum_where("service_amount", is_before).over(series).alias("service_before"),
             or_zero(sum_where("forecast", ~is_before).over(series)).alias("service_expected"),
             F.count(level).over(series).alias("months_before"),
+            F.count_if(~is_before).over(series).alias("months_covered"),
             # One year of history cannot tell season from noise, so all of it counts as error.
             F.stddev_pop(level).over(series).alias("service_error"),
         )
-        .where("months_before > 0")
     )
 
 
-def _zone_forecast(monthly: DataFrame) -> DataFrame:
+def _zone_forecast(monthly: DataFrame, services: DataFrame) -> DataFrame:
     """Per series and zone, the ``actual`` amount in the slump, and the ``expected`` one with its ``variance``."""
     service_totals = ("service_before", "service_expected", "months_before", "service_error")
     service_before, service_expected, months_before, service_error = map(F.col, service_totals)
     amount, is_before = F.col("amount"), F.col("years_in") < 0
 
     earlier = or_zero(sum_where(amount, is_before))
-    expected = service_expected * earlier / service_before
+    expected = F.try_divide(service_expected * earlier, service_before)
     # Pearson's estimate of how the zone scatters about a constant share, empty months included.
-    concentration = sum_where(amount * amount / F.col("service_amount"), is_before)
+    concentration = sum_where(F.try_divide(amount * amount, "service_amount"), is_before)
     scatter = F.greatest(F.try_divide(concentration * service_before, earlier) - earlier, F.lit(0))
     dispersion = scatter / F.greatest(months_before - 1, F.lit(1))
-    variance = dispersion * expected * (1 + service_expected / service_before) + (service_error * expected) ** 2
+    own_variance = dispersion * expected * (1 + F.try_divide(service_expected, service_before))
+    variance = own_variance + (service_error * expected) ** 2
     return (
-        monthly.join(_service_forecast(monthly), [*_SERIES, "year", "month"])
-        .groupBy(*_SERIES, "pickup_locationid", *service_totals)
-        .agg(sum_where(amount, ~is_before).alias("actual"), expected.alias("expected"), variance.alias("variance"))
+        monthly.join(services, [*_SERIES, "year", "month"])
+        .groupBy(*_SERIES, "pickup_locationid", "months_covered", *service_totals)
+        .agg(sum_where("observed", ~is_before).alias("actual"), expected.alias("expected"), variance.alias("variance"))
     )
 
 

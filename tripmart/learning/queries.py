@@ -50,7 +50,8 @@ def borough_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lost_demand_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trips and fares that each zone lost from March to December 2020, with 95% intervals."""
-    return demand.lost_demand(trip_data(spark, data_dir).facts(*SERVICE_MONTH, "pickup_locationid", "fare_amount"))
+    data = trip_data(spark, data_dir)
+    return demand.lost_demand(data.facts(*SERVICE_MONTH, "pickup_locationid", "fare_amount"), data.file_months())
 
 
 def trip_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
