@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 
@@ -25,13 +27,15 @@ def mix(values: np.ndarray) -> np.ndarray:
 def window_hashes(hashes: np.ndarray, width: int, covered: int = 1) -> np.ndarray:
     """A hash of each ``width`` consecutive items, given a hash of each ``covered`` consecutive items."""
     for step in _doubling_steps(covered, width):
-        front = hashes[:-step] * GOLDEN
-        front ^= front >> 32
-        front += hashes[step:]
-        hashes = front
+        hashes = _chained(hashes[:-step], hashes[step:])
     return hashes
 
 
+def hashes_at(hashes: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
+    """A hash of the ``width`` consecutive items from each of only some ``starts``, given a hash of each item."""
+    return reduce(_chained, (hashes[starts + offset] for offset in range(width)))
+
+
 def window_minima(values: np.ndarray, width: int) -> np.ndarray:
     """The least of each ``width`` consecutive values."""
     for step in _doubling_steps(1, width):
@@ -70,6 +74,13 @@ def class_maximum(labels: np.ndarray, values: np.ndarray) -> np.ndarray:
     return ~class_minimum(labels, ~values)
 
 
+def _chained(front: np.ndarray, back: np.ndarray) -> np.ndarray:
+    both = front * GOLDEN
+    both ^= both >> 32
+    both += back
+    return both
+
+
 def _doubling_steps(covered: int, width: int) -> list[int]:
     steps = []
     while covered < width:

@@ -12,6 +12,8 @@ from tripmart.llm.arrays import GOLDEN, mix, ramps
 
 LANE_BYTES = 8
 
+_SPANS_AT_ONCE = 1 << 15
+
 
 class TextBlock(NamedTuple):
     """Some ``rows`` of a batch. Text i is ``padded[offsets[i]:offsets[i + 1]]``; zeros follow the last."""
@@ -52,6 +54,9 @@ class TextBlock(NamedTuple):
 
     def hashes(self, starts: np.ndarray, ends: np.ndarray, seed: int = 0) -> np.ndarray:
         """A 64-bit hash of the bytes of each span. No span may be empty."""
+        if len(starts) > _SPANS_AT_ONCE:
+            halves = zip(np.array_split(starts, 2), np.array_split(ends, 2))
+            return np.concatenate([self.hashes(*half, seed) for half in halves])
         sizes = ends - starts
         counts = -(-sizes // LANE_BYTES)
         lane, lasts = ramps(counts), np.cumsum(counts) - 1

@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.llm.arrays import class_maximum, class_minimum, classes, window_hashes
+from tripmart.llm.arrays import class_maximum, class_minimum, classes, hashes_at, window_hashes
 from tripmart.llm.blocks import TextBlock
 from tripmart.llm.exchange import releasing_shuffles
 from tripmart.llm.occurrences import Search, run_search
@@ -32,7 +32,8 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = 13, passes: in
 
     Adds ``kept``, the remaining text in its own spacing, and ``removed_spans`` in bytes; they replace
     columns of those names. Words are separated by ASCII white space and compared unchanged, by 128-bit
-    hashes. Windows are judged on the input. More ``passes`` need less shuffle space at a time.
+    hashes. Windows are judged on the input. ``docs`` is scanned several times, so it should be a stored
+    table. More ``passes`` need less shuffle space at a time.
 
     Every row is returned. A null text counts as empty, and a text of any length is searched whole. Rows
     with equal ids remove nothing from each other. A row without an id neither loses nor claims a passage.
@@ -74,7 +75,7 @@ class _SharedAnchors(Search):
         at = np.flatnonzero(np.isin(before % self.period, self.cover) & (remaining >= anchor_words))
         first = at - np.minimum(before[at], self.period - 1)
         last = at + np.minimum(remaining[at], self.window_words) - 1
-        return starts[first], ends[last], window_hashes(block.hashes(starts, ends), anchor_words)[at]
+        return starts[first], ends[last], hashes_at(block.hashes(starts, ends), at, anchor_words)
 
     def judge(self, found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         anchors, doc_ids = classes(found["anchor"]), found["doc_id"]
