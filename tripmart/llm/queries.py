@@ -87,16 +87,17 @@ def repeated_byte_removal(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shard_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place in one of 24 shards of near-equal bytes."""
-    sized = read_table(spark, data_dir, "documents").select(
+    docs, size = read_table(spark, data_dir, "documents"), _text_bytes() + _ID_BYTES
+    return sharding.shard_by_bytes(docs, SHARDS, sharding.content_key(), size, ties=["doc_id"]).select(
         "doc_id",
-        (_text_bytes() + _ID_BYTES).alias("size"),
+        size.alias("size"),
         F.crc32(utf8("text")).alias("text_crc32"),
         F.lit("bytes").alias("law"),
-        sharding.content_key().alias("key"),
+        "shard",
+        "slot",
+        # Shards by bytes promise no place to a row when their number grows.
+        F.lit(None).cast("int").alias("grown_shard"),
     )
-    placed = sharding.shard_by_bytes(sized, SHARDS, F.col("key"), F.col("size"), ties=["doc_id"])
-    # Shards by bytes promise no place to a row when their number grows.
-    return placed.drop("key").withColumn("grown_shard", F.lit(None).cast("int"))
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
