@@ -40,6 +40,7 @@ def built(spark, deliveries, tmp_path_factory):
         "run_data_tests",
         "route_travel_times",
         "service_zone_shares",
+        "trend_yoy",
         "zone_revenue_concentration",
     ],
 )
@@ -47,9 +48,10 @@ def test_a_lake_gives_the_answer_of_its_delivery(spark, built, deliveries, name)
     assert_same_rows(named_queries()[name](spark, built.root), specified(name, deliveries["odd"]))
 
 
-def test_reports_read_nothing_but_the_stored_facts(spark, built):
-    paths = named_queries()["trend_yoy"](spark, built.root).inputFiles()
-    assert paths and all("/tables/fact_trips/" in path for path in paths)
+@pytest.mark.parametrize(("name", "table"), [("trend_monthly", "fact_trips"), ("trend_yoy", "fact_trips_monthly")])
+def test_a_report_reads_nothing_but_the_smallest_mart_that_serves(spark, built, name, table):
+    paths = named_queries()[name](spark, built.root).inputFiles()
+    assert paths and all(f"/tables/{table}/" in path for path in paths)
 
 
 def test_the_quarantine_is_stored_in_the_lake_with_all_staged_columns(spark, built):

@@ -88,12 +88,12 @@ def test_daily_peaks(spark, slicing):
     assert {(row.key, row.day): (row.peak, row.peak_at) for row in found.collect()} == expected
 
 
-def test_only_slices_with_many_events_and_a_large_share_are_crowded(spark):
+def test_a_slice_is_crowded_by_a_large_share_of_many_events_or_by_its_size_alone(spark):
     sizes = dict.fromkeys(range(2000), 10) | {7: 15, 8: 500}
     slices = spark.createDataFrame(sizes.items(), "slice bigint, size int")
     events = slices.select("slice", F.explode(F.array_repeat("slice", F.col("size"))).alias("instant"))
-    for min_crowd, crowd in ((5, 500), (500, 0)):
-        calm, crowded = Slicing(min_crowd=min_crowd).split(events)
+    for min_crowd, max_calm, crowd in ((5, 1000, 500), (500, 1000, 0), (5, 12, 515)):
+        calm, crowded = Slicing(min_crowd=min_crowd, max_calm=max_calm).split(events)
         assert (calm.count(), crowded.count()) == (sum(sizes.values()) - crowd, crowd)
 
 

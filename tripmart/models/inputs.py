@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tripmart import files
 from tripmart.models.conform import conform_trips, conformed_ddl, usual_values
@@ -127,6 +128,10 @@ class TripData(ABC):
         """The monthly revenue table."""
         return self.stored_monthly() or monthly_revenue(self.facts())
 
+    def fare_sums(self) -> DataFrame:
+        """Rows whose ``trips`` and ``fare_amount`` add up to those of each service's months."""
+        return self.facts(*SERVICE_MONTH, "fare_amount").withColumn("trips", F.lit(1))
+
     def stored_monthly(self) -> DataFrame | None:
         """The monthly revenue table, if a build has stored it."""
         return None
@@ -219,5 +224,9 @@ class StoredLake(TripData):
     def reusable_facts(self, *columns: str) -> DataFrame:
         return self.facts(*columns)
 
+    def fare_sums(self) -> DataFrame:
+        fares = ("total_monthly_trips AS trips", "revenue_monthly_fare AS fare_amount")
+        return self.stored_monthly().selectExpr(*SERVICE_MONTH, *fares)
+
     def stored_monthly(self) -> DataFrame:
         return self.lake.warehouse.read(MONTHLY)

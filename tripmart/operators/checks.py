@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
@@ -86,6 +88,18 @@ def failing_rows(check: Check, models: Mapping[str, DataFrame], by: Sequence[str
     return rows.join(_parent_values(check, models, "parent"), value == F.col("parent"), "left_anti")
 
 
+def described_failures(checks: Sequence[Check], models: Mapping[str, DataFrame]) -> DataFrame:
+    """The :func:`failing_rows` of several checks of one model, each with its check's description."""
+    unique = [check for check in checks if check.test == "unique"]
+    found = [failing_rows(check, models).withColumns(check.description) for check in unique]
+    if on_rows := [check for check in checks if check not in unique]:
+        rows, fails = _judged_rows(on_rows, models)
+        failed = F.array_compact(F.array(*(F.when(fails[check], as_struct(check.description)) for check in on_rows)))
+        failing = rows.where(reduce(or_, fails.values()))
+        found.insert(0, failing.select(*models[checks[0].model].columns, F.inline(failed)))
+    return union_all(found, fill_missing=True)
+
+
 def worst_status(report: DataFrame) -> str:
     """``error`` if any check of a report ended so, else ``warn`` if any did, else ``pass``."""
     statuses = {row.status for row in report.select("status").collect()}
@@ -101,15 +115,21 @@ def raise_on_error(report: DataFrame) -> None:
 
 
 def _count_together(batch: Sequence[Check], models: Mapping[str, DataFrame], by: Sequence[str]) -> DataFrame:
-    rows, counts = models[batch[0].model], []
+    rows, fails = _judged_rows(batch, models)
+    counts = (as_struct({"name": F.lit(check.name), "failures": F.count_if(fails[check])}) for check in batch)
+    return rows.groupBy(*by).agg(F.array(*counts).alias("counts")).select(*by, F.inline("counts"))
+
+
+def _judged_rows(batch: Sequence[Check], models: Mapping[str, DataFrame]) -> tuple[DataFrame, dict[Check, Column]]:
+    """The rows of one model beside their parents, and for each test of rows the condition under which it fails."""
+    rows, fails = models[batch[0].model], {}
     for number, check in enumerate(batch):
-        fails = F.isnull(check.column)
+        fails[check] = F.isnull(check.column)
         if check.test == "relationships":
             parent = f"parent_{number}"
             rows = rows.join(_parent_values(check, models, parent), F.col(check.column) == F.col(parent), "left")
-            fails = ~fails & F.isnull(parent)
-        counts.append(as_struct({"name": F.lit(check.name), "failures": F.count_if(fails)}))
-    return rows.groupBy(*by).agg(F.array(*counts).alias("counts")).select(*by, F.inline("counts"))
+            fails[check] = ~fails[check] & F.isnull(parent)
+    return rows, fails
 
 
 def _parent_values(check: Check, models: Mapping[str, DataFrame], name: str) -> DataFrame:

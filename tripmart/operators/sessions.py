@@ -20,7 +20,7 @@ def slot_of(gap: int) -> Column:
 
 
 def slot_totals(events: DataFrame, keys: Sequence[str], gap: int) -> DataFrame:
-    """Per key and ``slot``, its ``first_instant``, ``last_instant`` and number of ``events``. Works on streams too."""
+    """Per key and ``slot``, its ``first_instant``, ``last_instant`` and number of ``events``."""
     return events.groupBy(*keys, slot_of(gap).alias("slot")).agg(
         F.min("instant").alias("first_instant"), F.max("instant").alias("last_instant"), F.count("*").alias("events")
     )

@@ -18,17 +18,21 @@ from pyspark.sql import functions as F
 from tripmart.functions.numbers import round_down
 from tripmart.functions.times import HOUR, SECOND
 
-# A crowded slice holds more than one in this many events, so there are fewer such slices than this.
-_MAX_CROWDED_SLICES = 1000
+# Between the two limits, a slice is crowded if it holds more than this share of all events.
+_CROWDED_SHARE = 0.001
 
 
 @dataclass(frozen=True)
 class Slicing:
-    """The ``length`` of a slice and of a ``tick``. A slice of up to ``min_crowd`` events is never crowded."""
+    """The ``length`` of a slice and of a ``tick``.
+
+    A slice of up to ``min_crowd`` events is never crowded, and one of over ``max_calm`` always is.
+    """
 
     length: int = HOUR
     tick: int = SECOND
     min_crowd: int = 10_000
+    max_calm: int = 10_000_000
 
     def split(self, events: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Part events by their ``slice`` into calm ones and crowded ones, which get the ``tick`` of their ``instant``.
@@ -36,7 +40,8 @@ class Slicing:
         This scans the events once. If no slice is crowded, Spark drops all that builds on the second frame.
         """
         sizes = events.groupBy("slice").count()
-        usual_at_most = F.greatest(sizes.agg(F.sum("count")).scalar() / _MAX_CROWDED_SLICES, F.lit(self.min_crowd))
+        large_share = sizes.agg(F.sum("count")).scalar() * _CROWDED_SHARE
+        usual_at_most = F.least(F.greatest(large_share, F.lit(self.min_crowd)), F.lit(self.max_calm))
         is_crowded = F.col("slice").isin([row.slice for row in sizes.where(F.col("count") > usual_at_most).collect()])
         return events.where(~is_crowded), events.where(is_crowded).withColumn("tick", round_down("instant", self.tick))
 

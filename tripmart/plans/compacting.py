@@ -82,7 +82,7 @@ def _rewrite(store: MonthlyStore, service: Service, parts: Sequence[StoredPart],
     layouts = store.read_parts(parts)
     stacked = union_all(rows.select(*map(F.expr, as_schema(rows.columns, common)), task.alias(run)) for rows in layouts)
     dealt = stacked.repartitionById(sum(counts), run).drop(run)
-    dealt.write.partitionBy(*MONTH_COLUMNS).parquet(f"{store.path}/{_COMPACTED}/{run}")
+    dealt.write.option("maxRecordsPerFile", 0).partitionBy(*MONTH_COLUMNS).parquet(f"{store.path}/{_COMPACTED}/{run}")
 
     for month in months:
         current, compacted = store.folder_of(month), f"{store.path}/{_COMPACTED}/{run}/{month.folder}"

@@ -17,7 +17,7 @@ from tripmart.functions.times import month_key
 from tripmart.models.data_tests import DATA_TESTS, MART_TESTS, STAGING_TESTS, models_of_staged
 from tripmart.models.marts import MONTHLY, ROUTE, SERVICE_MONTH
 from tripmart.models.staging import all_records, is_punctual, stage_records, staging_name
-from tripmart.operators.checks import Check, count_failures, failing_rows, report_of
+from tripmart.operators.checks import Check, count_failures, described_failures, report_of
 from tripmart.operators.combine import union_all
 from tripmart.plans.progress import Sources, month_name, month_partitions, stale_months
 from tripmart.plans.publishing import ZONE_SOURCE, trip_sources
@@ -79,9 +79,7 @@ def store_failures(warehouse: Warehouse, models: Mapping[str, DataFrame], only:
 
     def store(model: str) -> None:
         checks = [check for check in DATA_TESTS if check.model == model]
-        with temporarily(models[model]) as rows:
-            failing = (failing_rows(check, {**models, model: rows}).withColumns(check.description) for check in checks)
-            warehouse.replace(_failure_table(model), union_all(failing, fill_missing=True))
+        warehouse.replace(_failure_table(model), described_failures(checks, models))
 
     concurrently(warehouse.spark, store, only or {check.model for check in DATA_TESTS})
 

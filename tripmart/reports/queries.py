@@ -20,17 +20,17 @@ def trend_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trend_trough(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quietest month, and how far it fell short of the same month a year before."""
-    return trends.trough(trip_data(spark, data_dir).facts("year", "month", "fare_amount"))
+    return trends.trough(trip_data(spark, data_dir).fare_sums())
 
 
 def trend_yoy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each service's year-on-year change in trips and fares, month by month."""
-    return trends.year_on_year(trip_data(spark, data_dir).facts(*SERVICE_MONTH, "fare_amount"), "service_type")
+    return trends.year_on_year(trip_data(spark, data_dir).fare_sums(), "service_type")
 
 
 def trend_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month since 2020 as a fraction of the same month of 2019."""
-    return trends.recovery(trip_data(spark, data_dir).facts("year", "month", "fare_amount"))
+    return trends.recovery(trip_data(spark, data_dir).fare_sums())
 
 
 def zone_recovery(spark: SparkSession, data_dir: str) -> DataFrame:

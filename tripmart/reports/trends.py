@@ -27,26 +27,29 @@ def monthly_totals(facts: DataFrame) -> DataFrame:
     )
 
 
-def year_on_year(facts: DataFrame, *keys: str) -> DataFrame:
-    """Trips and fares per ``keys`` and month, against the same month exactly one year earlier."""
+def year_on_year(sums: DataFrame, *keys: str) -> DataFrame:
+    """Trips and fares per ``keys`` and month, against the same month exactly one year earlier.
+
+    ``sums``, here and in the next two reports, has the ``trips`` and ``fare_amount`` of any parts of months.
+    """
     prior = {f"prior_{name}": one_step_back(name, [*keys, "month"], "year") for name in ("trips", "fare_amount")}
     changes = {
         "trips_change": relative_change("trips", "prior_trips"),
         "fare_change": relative_change("fare_amount", "prior_fare_amount"),
     }
-    return _trips_and_fares(facts, *keys).withColumns(prior).withColumns(changes)
+    return _trips_and_fares(sums, *keys).withColumns(prior).withColumns(changes)
 
 
-def trough(facts: DataFrame) -> DataFrame:
+def trough(sums: DataFrame) -> DataFrame:
     """The month with the fewest trips, the earliest if several tie, and its fall from a year before."""
-    return _quietest(year_on_year(facts)).drop("prior_trips", "prior_fare_amount")
+    return _quietest(year_on_year(sums)).drop("prior_trips", "prior_fare_amount")
 
 
-def recovery(facts: DataFrame, baseline_year: int = BASELINE_YEAR) -> DataFrame:
+def recovery(sums: DataFrame, baseline_year: int = BASELINE_YEAR) -> DataFrame:
     """Each month after the baseline year as a fraction of the same month in that year."""
     baseline = {f"baseline_{name}": _in_year(name, baseline_year, "month") for name in ("trips", "fare_amount")}
     return (
-        _trips_and_fares(facts)
+        _trips_and_fares(sums)
         .withColumns(baseline)
         .where(F.col("year") > baseline_year)
         .select(
@@ -150,10 +153,8 @@ def _every_day(facts: DataFrame, key: str, **sums: Column) -> DataFrame:
     )
 
 
-def _trips_and_fares(facts: DataFrame, *keys: str) -> DataFrame:
-    return facts.groupBy(*keys, "year", "month").agg(
-        F.count("*").alias("trips"), F.sum("fare_amount").alias("fare_amount")
-    )
+def _trips_and_fares(sums: DataFrame, *keys: str) -> DataFrame:
+    return sums.groupBy(*keys, "year", "month").agg(*(F.sum(name).alias(name) for name in ("trips", "fare_amount")))
 
 
 def _quietest(months: DataFrame) -> DataFrame:
