@@ -51,14 +51,14 @@ def fit_quality_model(
     ratings: DataFrame,
     max_training_rows: int = 12_000,
     max_features: int = 1024,
-    penalty: float = 10.0,
+    penalty: float = 20.0,
 ) -> QualityModel:
     """Fit on ``ratings`` of ``doc_id`` and a numeric ``grade``, where higher is better.
 
     The fit uses a sample of at most ``max_training_rows`` ratings, in which rare grades get their full
     share and weights restore the true proportions. It gives weights to the ``max_features`` features
     that depend most on the grade, under a ridge ``penalty`` that spares the most telling. Ratings without
-    a grade or a document are ignored, and a document that is rated twice counts twice.
+    a grade or a document are ignored, and a document counts once for each grade that it was given.
     """
     rated = ratings.select("doc_id", F.col("grade").cast("double").alias("label")).dropna()
     rated = materialize(rated.join(docs.select("doc_id"), "doc_id", "left_semi"))
@@ -160,7 +160,7 @@ def _fit(examples: pa.Table, max_features: int, penalty: float) -> QualityModel:
 
     # The more a feature's rate differs between the grades, the less its weight is held back.
     rates = np.array([(levels == level).astype(np.float32) @ present / count for level, count in enumerate(sampled)])
-    scales = np.ptp(np.log(rates + 1 / sampled.mean()), axis=0).astype(np.float32) ** 2
+    scales = 1 + np.ptp(np.log(rates + 1 / sampled.mean()), axis=0).astype(np.float32) ** 2
     present *= scales
     weights, thresholds = _cumulative_logit(present[:, :-1], levels, stands_for, penalty)
     return QualityModel(grades, thresholds, features, weights * scales[:-1])
