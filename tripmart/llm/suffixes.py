@@ -66,9 +66,10 @@ def remove_repeated_bytes(
     parse = _Phrases(min_bytes)
     with releasing_shuffles(docs.sparkSession):
         parsed = run_search(whole_stretches(docs), parse, passes)
-        contested = materialize(parse.of_stretches(stretches_at(docs, parsed.where(F.col("verdict") == _CONTESTED))))
-        ranked = _repeated_spans(_split_crowded(contested, min_bytes, max_bucket), min_bytes, seed_bytes)
-        both = parsed.where(F.col("verdict") == _COPY).drop("verdict").unionByName(ranked)
+        copies, contested = (parsed.where(F.col("verdict") == verdict) for verdict in (_COPY, _CONTESTED))
+        phrases = materialize(parse.of_stretches(stretches_at(docs, contested)))
+        ranked = _repeated_spans(_split_crowded(phrases, min_bytes, max_bucket), min_bytes, seed_bytes)
+        both = copies.drop("verdict").unionByName(ranked)
         spans = materialize(both.groupBy(*KEY).agg(F.flatten(F.collect_set("spans")).alias("spans")))
     return cut_spans(docs, spans, whole_characters)
 
@@ -129,8 +130,12 @@ def _repeated_spans(phrases: DataFrame, min_bytes: int, seed_bytes: int) -> Data
     entries = materialize(phrases.groupBy(*entry, "phrase").agg(F.min("doc_id").alias("owner")))
     partitions = partitions_for(phrases.sparkSession, entries.count() * _SORT_BYTES_PER_PHRASE)
 
+    # Stretches also take in the phrases between contested ones, and a bucket with one owner decides nothing.
+    bucket = Window.partitionBy("anchor")
+    has_rivals = F.min("owner").over(bucket) < F.max("owner").over(bucket)
+    rivals = entries.repartition(partitions, "anchor").withColumn("has_rivals", has_rivals).where("has_rivals")
     shared = (
-        rank_pairs(entries.repartition(partitions, "anchor"), min_bytes, seed_bytes)
+        rank_pairs(rivals, min_bytes, seed_bytes)
         .withColumn("first_owner", F.min("owner").over(Window.partitionBy("anchor", "left", "right")))
         .where("first_owner < owner")
         .groupBy(*entry)
