@@ -14,7 +14,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests.comparing import assert_same_rows, specified
 from tests.made_up import raw_schema, trip, write_file
-from tests.storage import pushed_filters
+from tests.storage import data_files, pushed_filters
 from tripmart.cli import main
 from tripmart.models.inputs import Delivery, main_table
 from tripmart.plans.publishing import read_conformed
@@ -114,13 +114,20 @@ def test_layouts_may_alternate_and_share_a_batch(spark, odd, lake, tmp_path):
     assert_same_rows(lake.warehouse.read(trips.LIVE_MONTHLY), specified("stream_mixed_layouts", odd.folder))
 
 
-def test_one_late_record_has_only_its_own_day_looked_at_again(spark, odd, lake, tmp_path):
-    def take(batch, pickups):
+@pytest.fixture
+def take(spark, odd, lake, tmp_path):
+    """Hand a batch of yellow trips with the given pickup times to the two jobs that remember trips."""
+
+    def take_batch(batch, pickups):
         path = write_file(tmp_path / f"{batch}.parquet", raw_schema(YELLOW), [trip(YELLOW, time) for time in pickups])
         raw = {YELLOW: with_file_month(spark.read.parquet(path))}
         trips.update_monthly_revenue(lake.warehouse, odd.dimension(), raw, batch)
         trips.append_new_trips(lake.warehouse, raw, batch)
 
+    return take_batch
+
+
+def test_one_late_record_has_only_its_own_day_looked_at_again(lake, take):
     take(0, [f"2020-02-{day:02} 08:00" for day in range(1, 30)])
     with (
         mock.patch.object(trips, "facts_of_records", wraps=trips.facts_of_records) as staging,
@@ -133,6 +140,19 @@ def test_one_late_record_has_only_its_own_day_looked_at_again(spark, odd, lake,
     assert lake.warehouse.read(trips.LIVE_MONTHLY).first().total_monthly_trips == 30
 
 
+def test_batches_can_be_folded_and_the_last_one_replayed(lake, take):
+    for batch in range(3):
+        take(batch, ["2020-02-10 08:00", f"2020-02-2{batch} 08:00"])
+    assert main(["--database", lake.database, "compact-streams", lake.root]) == 0
+    take(2, ["2020-02-10 08:00", "2020-02-22 08:00"])
+
+    warehouse = lake.warehouse
+    assert trips.distinct_trips(warehouse).count() == 4
+    assert warehouse.read(trips.LIVE_MONTHLY).first().total_monthly_trips == 4
+    for table in (trips.DISTINCT_TRIPS, trips.CANDIDATES):
+        assert {path.parent.name for path in data_files(warehouse.location(table))} == {"batch=1", "batch=2"}
+
+
 def test_late_rows_count_in_their_own_windows(feed_in_pieces, odd, lake):
     feed_in_pieces(lambda feeds: monitors.start_borough_demand(feeds, odd.dimension(), lake.warehouse))
     assert_same_rows(monitors.borough_demand(lake.warehouse), specified("stream_borough_demand", odd.folder))

@@ -237,6 +237,12 @@ def _stream(spark: SparkSession, arguments: Arguments) -> None:
     job.awaitTermination()
 
 
+@_command("compact-streams", ["lake"])
+def _compact_streams(spark: SparkSession, arguments: Arguments) -> None:
+    """Merge the small folders that stopped streams have left for their batches."""
+    trips.compact_batches(_lake(spark, arguments).warehouse)
+
+
 @_command("query", ["name", "folder", "--output"])
 def _query(spark: SparkSession, arguments: Arguments) -> DataFrame:
     """Run a named query."""

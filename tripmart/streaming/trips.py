@@ -103,6 +103,19 @@ def update_monthly_revenue(warehouse: Warehouse, dimension: DataFrame, raw: Batc
     warehouse.replace_partitions(LIVE_MONTHLY, monthly, SERVICE_MONTH, months)
 
 
+def compact_batches(warehouse: Warehouse) -> None:
+    """Fold the folders that the batches have left in each month into one. The streams must be stopped.
+
+    The last batch keeps its own, because it may yet be replayed.
+    """
+    for table in sorted({DISTINCT_TRIPS, CANDIDATES}.intersection(warehouse.names())):
+        rows, folders = warehouse.read(table), warehouse.state(table).partition_by
+        before_last = rows.agg(F.max("batch") - 1).scalar()
+        folded = rows.withColumn("batch", F.greatest("batch", before_last))
+        in_order = folded.repartitionByRange(*folders, _DAY, *TRIP_KEY).sortWithinPartitions(*folders, _DAY)
+        warehouse.replace(table, in_order, folders, arranged=True)
+
+
 def _records(raw: Batch) -> DataFrame:
     """The conformed records with their pickup day, in the same types whichever services the batch has."""
     records = all_records({service: conform_trips(rows, service) for service, rows in raw.items()})
