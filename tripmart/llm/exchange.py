@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.llm.arrays import mix, run_starts
-from tripmart.llm.blocks import binary_array, buffers_of
+from tripmart.llm.blocks import binary_array, buffers_of, release_memory
 
 PACKS = "partition int, records binary"
 
@@ -52,7 +52,11 @@ def exchange(
             data, offsets = buffers_of(batch["records"])
             yield data[offsets[0] : offsets[-1]].view(dtype)
 
-    return packs.repartitionById(partitions, "partition").mapInArrow(lambda batches: receive(unpack(batches)), schema)
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from receive(unpack(batches))
+        release_memory()
+
+    return packs.repartitionById(partitions, "partition").mapInArrow(work, schema)
 
 
 @contextmanager

@@ -20,7 +20,7 @@ from tripmart.llm.blocks import TextBlock
 from tripmart.llm.exchange import releasing_shuffles
 from tripmart.llm.occurrences import Search, run_search
 from tripmart.llm.spans import cut_spans, stretches_at, whole_stretches
-from tripmart.runtime import materialize
+from tripmart.runtime import temporarily
 
 # Periods of the form q * q + q + 1, which have covers of only q + 1 remainders.
 _PERIODS = (1, 3, 7, 13, 21, 31)
@@ -43,8 +43,9 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = 13, passes: in
     period = max(period for period in _PERIODS if 2 * period <= window_words + 1)
     anchors = _SharedAnchors(window_words, period, difference_cover(period))
     with releasing_shuffles(docs.sparkSession):
-        surroundings = materialize(stretches_at(docs, run_search(whole_stretches(docs), anchors, passes)))
-        repeated = run_search(surroundings, _RepeatedWindows(window_words), passes)
+        shared = run_search(whole_stretches(docs), anchors, passes)
+        with temporarily(stretches_at(docs, shared)) as surroundings:
+            repeated = run_search(surroundings, _RepeatedWindows(window_words), passes)
     return cut_spans(docs, repeated).withColumn("kept", F.col("kept").cast("string"))
 
 

@@ -34,7 +34,7 @@ from tripmart.llm.documents import KEY
 from tripmart.llm.exchange import partitions_for, releasing_shuffles
 from tripmart.llm.occurrences import Search, run_search
 from tripmart.llm.spans import cut_spans, stretches_at, whole_stretches
-from tripmart.runtime import materialize
+from tripmart.runtime import materialize, temporarily
 
 # The verdicts on a phrase: an earlier document owns its entry, or its bucket has other entries too.
 _COPY, _CONTESTED = 1, 2
@@ -67,7 +67,9 @@ def remove_repeated_bytes(
     with releasing_shuffles(docs.sparkSession):
         parsed = run_search(whole_stretches(docs), parse, passes)
         copies, contested = (parsed.where(F.col("verdict") == verdict) for verdict in (_COPY, _CONTESTED))
-        phrases = materialize(parse.of_stretches(stretches_at(docs, contested)))
+        # Two Python steps in one task would each keep a worker of their own.
+        with temporarily(stretches_at(docs, contested)) as stretches:
+            phrases = materialize(parse.of_stretches(stretches))
         ranked = _repeated_spans(_split_crowded(phrases, min_bytes, max_bucket), min_bytes, seed_bytes)
         both = copies.drop("verdict").unionByName(ranked)
         spans = materialize(both.groupBy(*KEY).agg(F.flatten(F.collect_set("spans")).alias("spans")))

@@ -20,13 +20,13 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from tripmart.functions.columns import ColumnOrName
-from tripmart.llm.blocks import TextBlock, binary_array, text_blocks
+from tripmart.llm.blocks import TextBlock, binary_array, release_memory, text_blocks
 from tripmart.llm.documents import utf8, with_fields
 from tripmart.llm.piece_model import SPACE_MARKER, PieceModel
 
-_BLOCK_BYTES = 4 << 20
-_REMEMBERED_WORDS = 1_000_000
-_WORDS_PER_CALL = 20_000
+_BLOCK_BYTES = 1_500_000
+_REMEMBERED_WORDS, _REMEMBERED_BYTES = 400_000, 16 << 20
+_WORDS_PER_CALL = 5000
 _ENCODED = pa.struct({"token_ids": pa.list_(pa.int32()), "parity": pa.bool_(), "round_trip": pa.bool_()})
 _UNDECODABLE = re.compile("[\udc80-\udcff]")
 
@@ -52,7 +52,9 @@ def encode_documents(docs: DataFrame, model: bytes, threads: int = 2, verify: bo
         os.environ.update(TOKENIZERS_PARALLELISM="true", RAYON_NUM_THREADS=str(threads))
         encoder = _Encoder(PieceModel.parse(model), threads, verify)
         for texts in batches:
-            yield from (encoder.encode(texts[block.rows]) for block in text_blocks(texts, _BLOCK_BYTES))
+            for block in text_blocks(texts, _BLOCK_BYTES):
+                yield encoder.encode(texts[block.rows])
+                release_memory()
 
     return with_fields(docs, encode.asNondeterministic()(utf8("text")))
 
@@ -134,7 +136,7 @@ class _Encoder:
 
     def _look_up(self, words: pa.BinaryArray) -> np.ndarray:
         """The place of each word among the remembered ones, to which those not seen before are added."""
-        if len(self._words) > _REMEMBERED_WORDS or self._words.nbytes > 8 * _BLOCK_BYTES:
+        if len(self._words) > _REMEMBERED_WORDS or self._words.nbytes > _REMEMBERED_BYTES:
             self._forget()
         known = len(self._words)
         numbered = pa.concat_arrays([self._words, words]).dictionary_encode()
