@@ -1,7 +1,8 @@
 """The stages that take a raw corpus to token sequences.
 
 Each takes a session, the documents that the stage before it kept, and the corpus folder. All but the
-last return the columns that they were given. An empty input gives an empty output.
+last return the columns that they were given, whatever their names. Texts of any length are taken whole,
+and an empty input gives an empty output. Each operator says what it makes of null ids and repeated rows.
 """
 
 from __future__ import annotations
@@ -23,7 +24,8 @@ MIN_LANGUAGE_SCORE = 0.5
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Learn the languages from the labelled documents, and drop those that are not likely to be in any.
 
-    Null texts and texts without a letter go. A missing ``lang`` is filled in with the prediction.
+    Null texts and texts without a letter go, and all go if none has a ``lang``. A missing ``lang`` is
+    filled in with the prediction. Repeated rows share their fate.
     """
     identified = languages.identify_languages(_with_original(docs), languages.fit_language_model(docs))
     known = identified.where((F.col("lang_pred") != languages.UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE))
@@ -51,7 +53,7 @@ def cut_repeated_strings(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the folder's benchmark."""
+    """Drop the documents that hold an item of the folder's benchmark. Null and empty texts stay."""
     marked = mark_contaminated(_with_original(docs), read_table(spark, data_dir, "benchmark"))
     return _restored(marked.where(~F.col("contaminated")), docs.columns)
 
