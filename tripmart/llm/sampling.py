@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.runtime import materialize
@@ -13,8 +13,8 @@ _DRAWS = 1 << 62
 def sample_per_label(rows: DataFrame, identity: Column, max_rows: int) -> DataFrame:
     """At most ``max_rows`` rows, of which each value of ``label`` may have an equal share.
 
-    The hash of ``identity`` decides, so the sample does not depend on the partitioning. Adds
-    ``label_rows``, the number of rows with the label before sampling.
+    The hash of ``identity`` decides, so the sample does not depend on the partitioning, and has each
+    identity once per label. Adds ``label_rows``, the number of rows with the label before sampling.
     """
     sizes = materialize(rows.groupBy("label").agg(F.count("*").alias("label_rows")))
     labels = sizes.count()
@@ -22,8 +22,13 @@ def sample_per_label(rows: DataFrame, identity: Column, max_rows: int) -> DataFr
         raise ValueError(f"{max_rows} rows cannot hold an example of each of {labels} labels.")
     quota = max_rows // max(labels, 1)
 
-    # A generous first draw leaves few enough rows of a label for one task to put in order.
-    drawn = rows.join(F.broadcast(sizes), "label").withColumn("draw", F.pmod(F.xxhash64(identity), F.lit(_DRAWS)))
-    likely = drawn.where(F.col("draw") / _DRAWS * F.col("label_rows") <= 1.2 * quota + 20)
-    place = F.row_number().over(Window.partitionBy("label").orderBy("draw"))
-    return likely.withColumn("place", place).where(F.col("place") <= quota).drop("draw", "place")
+    # A generous first draw leaves few enough numbers per label to find the one that fills its quota.
+    drawn, draw = rows.withColumn("draw", F.pmod(F.xxhash64(identity), F.lit(_DRAWS))), F.col("draw")
+    cutoffs = materialize(
+        drawn.join(F.broadcast(sizes), "label")
+        .where(draw / _DRAWS * F.col("label_rows") <= 1.2 * quota + 20)
+        .groupBy("label", "label_rows")
+        .agg(F.array_max(F.slice(F.sort_array(F.collect_set(draw)), 1, quota)).alias("cutoff"))
+    )
+    chosen = drawn.join(F.broadcast(cutoffs), "label").where(draw <= F.col("cutoff"))
+    return chosen.dropDuplicates(["label", "draw"]).drop("draw", "cutoff")
