@@ -17,10 +17,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmart.files import unique_name
-from tripmart.functions.columns import ColumnOrName
+from tripmart.functions.columns import ColumnOrName, quoted
 from tripmart.llm.arrays import class_minimum, classes
 from tripmart.llm.components import connected_components
-from tripmart.llm.documents import join_findings, key_columns, utf8
+from tripmart.llm.documents import KEY, key_columns, utf8
 from tripmart.llm.exchange import PACKS, exchange, pack, partitions_for, releasing_shuffles
 from tripmart.runtime import materialize
 
@@ -57,11 +57,14 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
     """Exactly one row of each of the ``near_duplicate_groups``, with all its columns: one with the least id."""
     firsts = _groups(docs, shingle_words, max_distance).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    keepers = materialize(firsts.groupBy("root", "doc_id").agg(F.min("version").alias("version")).drop("root"))
-    copy = unique_name()
-    copies = Window.partitionBy("doc_id", F.xxhash64("text")).orderBy(F.xxhash64(F.to_json(F.struct("*"))))
-    kept = join_findings(docs, keepers, "left_semi")
-    return kept.withColumn(copy, F.row_number().over(copies)).where(F.col(copy) == 1).drop(copy)
+    keepers = firsts.groupBy("root", "doc_id").agg(F.min("version").alias("version"))
+    key, copy = unique_name(), unique_name()
+    wanted = materialize(keepers.select(F.concat_ws("/", *KEY).alias(key)))
+    # Repeated rows are thinned out before the one shuffle of the texts, which the join then shares.
+    others = (quoted(name) for name in docs.columns if name != "text")
+    copies = Window.partitionBy(key).orderBy(F.to_json(F.struct(*others)))
+    numbered = docs.withColumn(key, F.concat_ws("/", *key_columns())).withColumn(copy, F.row_number().over(copies))
+    return numbered.where(F.col(copy) == 1).join(wanted, key).drop(key, copy)
 
 
 def hamming_links(fingerprints: DataFrame, max_distance: int) -> DataFrame:
