@@ -80,12 +80,6 @@ def text_blocks(texts: pa.Array, max_bytes: int = 1 << 17, max_rows: int = 4096)
         padded = np.concatenate([data[offsets[first] : offsets[last]], np.zeros(LANE_BYTES, np.uint8)])
         yield TextBlock(slice(first, last), padded, offsets[first : last + 1] - offsets[first])
         first = last
-    release_memory()
-
-
-def release_memory() -> None:
-    """Hand back what Arrow has freed. A worker that waits for its next task would otherwise keep it."""
-    pa.default_memory_pool().release_unused()
 
 
 def buffers_of(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -18,7 +18,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmart.llm.documents import KEY, join_findings, key_columns
-from tripmart.llm.exchange import partitions_for, releasing_shuffles
+from tripmart.llm.exchange import partitions_for
+from tripmart.llm.resources import releasing_shuffles
 from tripmart.llm.sharding import long_array
 from tripmart.runtime import materialize
 

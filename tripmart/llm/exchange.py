@@ -8,19 +8,17 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterable, Iterator
-from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.llm.arrays import mix, run_starts
-from tripmart.llm.blocks import binary_array, buffers_of, release_memory
+from tripmart.llm.blocks import binary_array, buffers_of
+from tripmart.llm.resources import release_memory
 
 PACKS = "partition int, records binary"
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-
 
 def partitions_for(spark: SparkSession, record_bytes: float) -> int:
     """So many partitions that each holds at most twice ``spark.sql.files.maxPartitionBytes`` of records."""
@@ -57,14 +55,3 @@ def exchange(
         release_memory()
 
     return packs.repartitionById(partitions, "partition").mapInArrow(work, schema)
-
-
-@contextmanager
-def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free a job's shuffle files as it ends, so that consecutive jobs do not add up on disk."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)

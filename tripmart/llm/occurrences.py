@@ -90,16 +90,19 @@ def _receive(search: Search, partitions: int, arrivals: Iterator[np.ndarray]) ->
         spans = found.compress(found["verdict"] > 0)[list(JUDGED_SPAN.names)].astype(JUDGED_SPAN)
         return pack(spans, spans["doc_id"] ^ spans["version"], partitions)
 
-    held, limit = np.empty(0, search.dtype), _RECORDS_HELD
+    waiting, limit = [], _RECORDS_HELD
     for arrived in arrivals:
         yield spans_of(arrived)
-        held = _concatenate([held, arrived.compress(arrived["verdict"] == 0)])
-        if len(held) > limit:
+        waiting.append(arrived.compress(arrived["verdict"] == 0))
+        if sum(map(len, waiting)) > limit:
+            held = _concatenate(waiting)
             verdicts, still_open = search.judge(held)
             held["verdict"] = np.where(still_open, 0, verdicts)
             yield spans_of(held)
-            held = held.compress(still_open)
-            limit = max(limit, 2 * len(held))
+            waiting = [held.compress(still_open)]
+            limit = max(limit, 2 * len(waiting[0]))
+    held = _concatenate(waiting)
+    waiting.clear()
     held["verdict"], _ = search.judge(held)
     yield spans_of(held)
 

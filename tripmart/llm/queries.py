@@ -16,6 +16,7 @@ from tripmart import files
 from tripmart.llm import crawls, languages, quality, sharding, tokenizing, warc
 from tripmart.llm.decontamination import mark_contaminated
 from tripmart.llm.documents import utf8
+from tripmart.llm.resources import use_small_batches
 from tripmart.llm.simhash import near_duplicate_groups
 from tripmart.llm.substrings import remove_repeated_passages
 from tripmart.llm.suffixes import remove_repeated_bytes
@@ -31,7 +32,8 @@ _WORD = r"[^\x20\x09-\x0D]+"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One table of a corpus folder."""
+    """One table of a corpus folder, in a session that is set up for long texts."""
+    use_small_batches(spark)
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 

@@ -21,7 +21,8 @@ from tripmart.functions.columns import ColumnOrName, quoted
 from tripmart.llm.arrays import class_minimum, classes
 from tripmart.llm.components import connected_components
 from tripmart.llm.documents import KEY, key_columns, utf8
-from tripmart.llm.exchange import PACKS, exchange, pack, partitions_for, releasing_shuffles
+from tripmart.llm.exchange import PACKS, exchange, pack, partitions_for
+from tripmart.llm.resources import releasing_shuffles
 from tripmart.runtime import materialize
 
 _BITS = 64

@@ -16,6 +16,7 @@ from tripmart.functions.columns import quoted
 from tripmart.llm import languages, simhash, tokenizing
 from tripmart.llm.decontamination import mark_contaminated
 from tripmart.llm.queries import default_tokenizer, read_table
+from tripmart.llm.resources import use_small_batches
 from tripmart.llm.suffixes import remove_repeated_bytes
 
 MIN_LANGUAGE_SCORE = 0.5
@@ -27,6 +28,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     Null texts and texts without a letter go, and all go if none has a ``lang``. A missing ``lang`` is
     filled in with the prediction. Repeated rows share their fate.
     """
+    use_small_batches(spark)
     identified = languages.identify_languages(_with_original(docs), languages.fit_language_model(docs))
     known = identified.where((F.col("lang_pred") != languages.UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE))
     return _restored(known, docs.columns, lang=F.coalesce("original.lang", "lang_pred"))
@@ -34,6 +36,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the first document of each group that SimHash links. Of repeated rows one stays."""
+    use_small_batches(spark)
     return simhash.drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
@@ -42,6 +45,7 @@ def cut_repeated_strings(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
     A document that loses all its text goes. One that loses nothing, also a null or empty one, is unchanged.
     """
+    use_small_batches(spark)
     cut = remove_repeated_bytes(_with_original(docs), min_bytes=50, whole_characters=True)
     untouched, kept = F.size("removed_spans") == 0, F.col("kept").cast("string")
     return _restored(
@@ -60,6 +64,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replace each text by its ``token_ids``, their number ``n_tokens``, ``parity`` and ``round_trip``."""
+    use_small_batches(spark)
     encoded = tokenizing.encode_documents(docs, default_tokenizer())
     return encoded.withColumn("n_tokens", F.size("token_ids")).drop("text")
 

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from tripmart.llm.arrays import class_maximum, class_minimum, classes, hashes_at, window_hashes
 from tripmart.llm.blocks import TextBlock
-from tripmart.llm.exchange import releasing_shuffles
 from tripmart.llm.occurrences import Search, run_search
+from tripmart.llm.resources import releasing_shuffles
 from tripmart.llm.spans import cut_spans, stretches_at, whole_stretches
 from tripmart.runtime import temporarily
 

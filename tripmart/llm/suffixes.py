@@ -31,8 +31,9 @@ from tripmart.functions.columns import explode_rows
 from tripmart.llm.arrays import class_maximum, class_minimum, classes, mix, ramps, window_hashes, window_minima
 from tripmart.llm.blocks import LANE_BYTES, TextBlock, binary_array, text_blocks
 from tripmart.llm.documents import KEY
-from tripmart.llm.exchange import partitions_for, releasing_shuffles
+from tripmart.llm.exchange import partitions_for
 from tripmart.llm.occurrences import Search, run_search
+from tripmart.llm.resources import releasing_shuffles
 from tripmart.llm.spans import cut_spans, stretches_at, whole_stretches
 from tripmart.runtime import materialize, temporarily
 

@@ -20,9 +20,10 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from tripmart.functions.columns import ColumnOrName
-from tripmart.llm.blocks import TextBlock, binary_array, release_memory, text_blocks
+from tripmart.llm.blocks import TextBlock, binary_array, text_blocks
 from tripmart.llm.documents import utf8, with_fields
 from tripmart.llm.piece_model import SPACE_MARKER, PieceModel
+from tripmart.llm.resources import release_memory
 
 _BLOCK_BYTES = 1_500_000
 _REMEMBERED_WORDS, _REMEMBERED_BYTES = 400_000, 16 << 20
@@ -55,6 +56,8 @@ def encode_documents(docs: DataFrame, model: bytes, threads: int = 2, verify: bo
             for block in text_blocks(texts, _BLOCK_BYTES):
                 yield encoder.encode(texts[block.rows])
                 release_memory()
+        del encoder
+        release_memory()
 
     return with_fields(docs, encode.asNondeterministic()(utf8("text")))
 
