@@ -102,9 +102,9 @@ class PieceModel:
             model = models.Unigram(scores, unknown, self.byte_fallback)
         else:
             ids = {name: number for number, name in enumerate(names)}
-            model = models.BPE(
-                ids, self._merges(), unk_token=names[unknown], fuse_unk=True, byte_fallback=self.byte_fallback
-            )
+            fallback = {"unk_token": names[unknown], "fuse_unk": True, "byte_fallback": self.byte_fallback}
+            # The library's word cache outlives its model, and would grow a worker with every task.
+            model = models.BPE(ids, self._merges(), cache_capacity=0, **fallback)
         tokenizer = Tokenizer(model)
         tokenizer.add_tokens([AddedToken(piece.text) for piece in self.pieces if piece.kind == USER_DEFINED])
         return tokenizer
