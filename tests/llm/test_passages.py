@@ -113,7 +113,7 @@ def test_a_string_in_every_document_is_not_sent_to_one_partition(spark):
         def scan(self, block):
             return block.offsets[:-1], block.offsets[1:], block.hashes(block.offsets[:-1], block.offsets[1:])
 
-        def judge(self, found):
+        def compare(self, found):
             assert not classes(found["digest"]).any()
             return found["doc_id"] > found["doc_id"].min(), found["doc_id"] == found["doc_id"].min()
 
@@ -125,7 +125,7 @@ def test_a_string_in_every_document_is_not_sent_to_one_partition(spark):
 @pytest.mark.parametrize("remove", [remove_repeated_passages, remove_repeated_bytes])
 def test_empty_tables_and_clashing_columns(spark, remove):
     assert remove(documents(spark, [])).collect() == []
-    others = ["version", "start", "spans", "verdict", "anchor", "a.b"]
+    others = ["version", "start", "spans", "mark", "anchor", "a.b"]
     text = prose(random.Random(0), 20)
     docs = documents(spark, [(1, text), (2, text)], "kept", "removed_spans", *others)
     first, second = remove(docs).orderBy("doc_id").collect()

@@ -1,7 +1,7 @@
-"""Bringing together the places where equal strings occur, and judging each place by the others.
+"""Bringing together the places where equal strings occur, and marking each place by the others.
 
 Both passage operators are made of such searches. A string may occur in every document, so each task
-judges its own occurrences first, and sends on under their key only the few that others must meet.
+compares its own occurrences first, and sends on under their key only the few that others must meet.
 """
 
 from __future__ import annotations
@@ -19,10 +19,10 @@ from tripmart import files
 from tripmart.llm.arrays import classes, mix
 from tripmart.llm.blocks import TextBlock, text_blocks
 from tripmart.llm.exchange import PACKS, exchange, pack, partitions_for
-from tripmart.llm.spans import JUDGED_SPAN, merge_packed_spans
+from tripmart.llm.spans import MARKED_SPAN, merge_packed_spans
 from tripmart.runtime import materialize, shared_folder
 
-_RECORDS_JUDGED_TOGETHER = 1 << 18
+_RECORDS_COMPARED_TOGETHER = 1 << 18
 _RECORDS_HELD = 1 << 21
 
 
@@ -42,17 +42,17 @@ class Search(ABC):
         """The ascending starts, the ends and then the keys of the occurrences in a block."""
 
     @abstractmethod
-    def judge(self, found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """A verdict on each of some occurrences, 0 for none, and which must still meet the others of their key."""
+    def compare(self, found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """A mark on each of some occurrences, 0 for none, and which must still meet the others of their key."""
 
     @property
     def dtype(self) -> np.dtype:
         """The record of an occurrence."""
-        return np.dtype([*((key, "<u8") for key in self.keys), *JUDGED_SPAN.descr])
+        return np.dtype([*((key, "<u8") for key in self.keys), *MARKED_SPAN.descr])
 
 
 def run_search(stretches: DataFrame, search: Search, passes: int = 1) -> DataFrame:
-    """Search ``stretches`` of text, and return the merged ``spans`` of each document and ``verdict``.
+    """Search ``stretches`` of text, and return the merged ``spans`` of each document and ``mark``.
 
     Each of the ``passes`` reads all text and shuffles its share of the keys, which divides the shuffle
     space that is in use at a time and does not change the result.
@@ -60,13 +60,13 @@ def run_search(stretches: DataFrame, search: Search, passes: int = 1) -> DataFra
     spark = stretches.sparkSession
     text_bytes = stretches.agg(F.sum(F.length("text"))).first()[0] or 0
     partitions = partitions_for(spark, text_bytes * search.density * search.dtype.itemsize / passes)
-    span_partitions = partitions_for(spark, text_bytes * search.density * JUDGED_SPAN.itemsize)
+    span_partitions = partitions_for(spark, text_bytes * search.density * MARKED_SPAN.itemsize)
 
     with files.work_folder(spark, shared_folder(spark)) as folder:
         for share in range(passes):
             sent = stretches.mapInArrow(partial(_send, search, share, passes, partitions), PACKS)
-            judged = exchange(sent, partitions, search.dtype, partial(_receive, search, span_partitions), PACKS)
-            judged.write.mode("append").option("parquet.block.size", 1 << 24).parquet(folder)
+            marked = exchange(sent, partitions, search.dtype, partial(_receive, search, span_partitions), PACKS)
+            marked.write.mode("append").option("parquet.block.size", 1 << 24).parquet(folder)
         return materialize(merge_packed_spans(spark.read.schema(PACKS).parquet(folder), span_partitions))
 
 
@@ -76,34 +76,34 @@ def _send(
     """Route open occurrences by their key, and spread the settled ones evenly."""
     scanned = (found for batch in batches for found in _scan(search, batch))
     shared_out = (found.compress(found[search.keys[0]] % passes == share) for found in scanned)
-    for found in _gathered(shared_out, _RECORDS_JUDGED_TOGETHER):
-        verdicts, still_open = search.judge(found)
-        found["verdict"] = np.where(still_open, 0, verdicts)
+    for found in _gathered(shared_out, _RECORDS_COMPARED_TOGETHER):
+        marks, still_open = search.compare(found)
+        found["mark"] = np.where(still_open, 0, marks)
         place = mix(found["doc_id"]) + found["start"].astype(np.uint64)
         yield pack(found, np.where(still_open, found[search.keys[0]], place), partitions)
 
 
 def _receive(search: Search, partitions: int, arrivals: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
-    """Judge a partition and route its spans by document. What it holds is thinned out whenever it has doubled."""
+    """Mark a partition and route its spans by document. What it holds is thinned out whenever it has doubled."""
 
     def spans_of(found: np.ndarray) -> pa.RecordBatch:
-        spans = found.compress(found["verdict"] > 0)[list(JUDGED_SPAN.names)].astype(JUDGED_SPAN)
+        spans = found.compress(found["mark"] > 0)[list(MARKED_SPAN.names)].astype(MARKED_SPAN)
         return pack(spans, spans["doc_id"] ^ spans["version"], partitions)
 
     waiting, limit = [], _RECORDS_HELD
     for arrived in arrivals:
         yield spans_of(arrived)
-        waiting.append(arrived.compress(arrived["verdict"] == 0))
+        waiting.append(arrived.compress(arrived["mark"] == 0))
         if sum(map(len, waiting)) > limit:
             held = _concatenate(waiting)
-            verdicts, still_open = search.judge(held)
-            held["verdict"] = np.where(still_open, 0, verdicts)
+            marks, still_open = search.compare(held)
+            held["mark"] = np.where(still_open, 0, marks)
             yield spans_of(held)
             waiting = [held.compress(still_open)]
             limit = max(limit, 2 * len(waiting[0]))
     held = _concatenate(waiting)
     waiting.clear()
-    held["verdict"], _ = search.judge(held)
+    held["mark"], _ = search.compare(held)
     yield spans_of(held)
 
 

@@ -17,7 +17,7 @@ from tripmart.llm.arrays import classes, run_starts
 from tripmart.llm.documents import KEY, join_findings, key_columns, utf8, with_fields
 from tripmart.llm.exchange import exchange
 
-JUDGED_SPAN = np.dtype([("doc_id", "<i8"), ("version", "<i8"), ("start", "<i4"), ("end", "<i4"), ("verdict", "i1")])
+MARKED_SPAN = np.dtype([("doc_id", "<i8"), ("version", "<i8"), ("start", "<i4"), ("end", "<i4"), ("mark", "i1")])
 
 _SPANS = "array<struct<start: int, end: int>>"
 _ARROW_SPANS = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
@@ -49,12 +49,12 @@ def stretches_at(docs: DataFrame, spans: DataFrame) -> DataFrame:
 
 
 def merge_packed_spans(packs: DataFrame, partitions: int) -> DataFrame:
-    """From packs of ``JUDGED_SPAN`` that are routed by document, the maximal ``spans`` per document and verdict."""
+    """From packs of ``MARKED_SPAN`` that are routed by document, the maximal ``spans`` per document and mark."""
 
     def merge(arrivals: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
         spans = np.concatenate(list(arrivals))
         # With its group in the upper half of each offset, one running maximum merges within all groups.
-        group = classes(spans["doc_id"], spans["version"], spans["verdict"]) << 32
+        group = classes(spans["doc_id"], spans["version"], spans["mark"]) << 32
         order = np.argsort(group + spans["start"])
         spans, group = spans.take(order), group[order]
         opens = np.ones(len(spans), bool)
@@ -64,10 +64,10 @@ def merge_packed_spans(packs: DataFrame, partitions: int) -> DataFrame:
         heads = run_starts(group[firsts])
         merged = pa.StructArray.from_arrays(bounds, ["start", "end"])
         lists = pa.ListArray.from_arrays(np.append(heads, len(firsts)), merged)
-        yield pa.record_batch({name: spans[name][firsts[heads]] for name in (*KEY, "verdict")} | {"spans": lists})
+        yield pa.record_batch({name: spans[name][firsts[heads]] for name in (*KEY, "mark")} | {"spans": lists})
 
-    schema = f"doc_id bigint, version bigint, verdict tinyint, spans {_SPANS}"
-    return exchange(packs, partitions, JUDGED_SPAN, merge, schema)
+    schema = f"doc_id bigint, version bigint, mark tinyint, spans {_SPANS}"
+    return exchange(packs, partitions, MARKED_SPAN, merge, schema)
 
 
 def cut_spans(docs: DataFrame, spans: DataFrame, whole_characters: bool = False) -> DataFrame:

@@ -78,7 +78,7 @@ class _SharedAnchors(Search):
         last = at + np.minimum(remaining[at], self.window_words) - 1
         return starts[first], ends[last], hashes_at(block.hashes(starts, ends), at, anchor_words)
 
-    def judge(self, found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def compare(self, found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         anchors, doc_ids = classes(found["anchor"]), found["doc_id"]
         first, last = class_minimum(anchors, doc_ids), class_maximum(anchors, doc_ids)
         return first != last, (doc_ids == first) | (doc_ids == last)
@@ -100,7 +100,7 @@ class _RepeatedWindows(Search):
         halves = (window_hashes(block.hashes(starts, ends, seed), self.window_words)[at] for seed in (1, 2))
         return starts[at], ends[at + self.window_words - 1], *halves
 
-    def judge(self, found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def compare(self, found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         doc_ids = found["doc_id"]
         repeated = doc_ids > class_minimum(classes(found["upper_hash"], found["lower_hash"]), doc_ids)
         return repeated, ~repeated

@@ -37,7 +37,7 @@ from tripmart.llm.resources import releasing_shuffles
 from tripmart.llm.spans import cut_spans, stretches_at, whole_stretches
 from tripmart.runtime import materialize, temporarily
 
-# The verdicts on a phrase: an earlier document owns its entry, or its bucket has other entries too.
+# The marks on a phrase: an earlier document owns its entry, or its bucket has other entries too.
 _COPY, _CONTESTED = 1, 2
 _SORT_BYTES_PER_PHRASE = 1000
 
@@ -67,12 +67,12 @@ def remove_repeated_bytes(
     parse = _Phrases(min_bytes)
     with releasing_shuffles(docs.sparkSession):
         parsed = run_search(whole_stretches(docs), parse, passes)
-        copies, contested = (parsed.where(F.col("verdict") == verdict) for verdict in (_COPY, _CONTESTED))
+        copies, contested = (parsed.where(F.col("mark") == mark) for mark in (_COPY, _CONTESTED))
         # Two Python steps in one task would each keep a worker of their own.
         with temporarily(stretches_at(docs, contested)) as stretches:
             phrases = materialize(parse.of_stretches(stretches))
         ranked = _repeated_spans(_split_crowded(phrases, min_bytes, max_bucket), min_bytes, seed_bytes)
-        both = copies.drop("verdict").unionByName(ranked)
+        both = copies.drop("mark").unionByName(ranked)
         spans = materialize(both.groupBy(*KEY).agg(F.flatten(F.collect_set("spans")).alias("spans")))
     return cut_spans(docs, spans, whole_characters)
 
@@ -196,12 +196,12 @@ class _Phrases(Search):
         starts, ends, anchors = self._parse(block)
         return starts, ends, anchors, block.hashes(starts, ends)
 
-    def judge(self, found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def compare(self, found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         buckets, digests, doc_ids = classes(found["anchor"]), found["digest"], found["doc_id"]
         is_copy = doc_ids > class_minimum(classes(buckets, digests), doc_ids)
         least, greatest = class_minimum(buckets, digests), class_maximum(buckets, digests)
-        verdicts = np.select([is_copy, least != greatest], [_COPY, _CONTESTED])
-        return verdicts, ~is_copy & ((digests == least) | (digests == greatest))
+        marks = np.select([is_copy, least != greatest], [_COPY, _CONTESTED])
+        return marks, ~is_copy & ((digests == least) | (digests == greatest))
 
     def of_stretches(self, stretches: DataFrame) -> DataFrame:
         """Each ``phrase`` of the stretches, with its ``anchor`` and its ``start`` in its document."""
