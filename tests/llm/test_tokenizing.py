@@ -5,10 +5,12 @@ from __future__ import annotations
 import os
 import random
 import struct
+from dataclasses import replace
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 
 from tests.llm.corpus import ODD_TEXTS, SYLLABLES, documents, prose
 from tripmart.llm import piece_model, tokenizing
@@ -95,7 +97,26 @@ def test_a_very_long_text_and_a_task_that_forgets_its_words(spark, model, monkey
 )
 def test_unigram_models(spark, options):
     rows = assert_as_by_sentencepiece(spark, unigram_model(*options), TEXTS)
-    assert all(row.parity or "<0x41>" in row.text for row in rows)
+    assert all(row.parity for row in rows)
+
+
+def test_a_model_with_a_character_map(spark):
+    rules = SentencePieceNormalizer(
+        rule_name="nmt_nfkc", add_dummy_prefix=True, escape_whitespaces=True, remove_extra_whitespaces=True
+    )
+    texts = ["ﬁne ｔｈｅ ①", "e\N{COMBINING ACUTE ACCENT}\N{NO-BREAK SPACE}½\tthe\n", *TEXTS]
+    rows = assert_as_by_sentencepiece(spark, unigram_model(True, True) + rules.serialized_model_proto(), texts)
+    assert all(row.parity for row in rows)
+    assert (rows[0].decoded, rows[0].round_trip) == ("fine the 1", False)
+
+
+@pytest.mark.parametrize("fault", [{"trims_spaces": True}, {"byte_fallback": False}], ids=["normaliser", "segmenter"])
+def test_a_faulty_backend_is_reported_and_not_covered_up(fault):
+    faulty = replace(PieceModel.parse(unigram_model(True, False)), **fault)
+    texts = pa.array(["the other", "the  é"], pa.binary())
+    verified, unverified = (tokenizing._Encoder(faulty, 1, verify).encode(texts) for verify in (True, False))
+    assert verified.field("parity").to_pylist() == [True, False]
+    assert verified.field("token_ids") == unverified.field("token_ids")
 
 
 def test_decoding_odd_ids(spark, model):

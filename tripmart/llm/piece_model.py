@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from itertools import count
 from typing import NamedTuple
 
-from tokenizers import AddedToken, Tokenizer, models, normalizers
+from tokenizers import AddedToken, Regex, Tokenizer, models, normalizers, pre_tokenizers
 
 SPACE_MARKER = "\N{LOWER ONE EIGHTH BLOCK}"
 
@@ -106,6 +106,9 @@ class PieceModel:
             # The library's word cache outlives its model, and would grow a worker with every task.
             model = models.BPE(ids, self._merges(), cache_capacity=0, **fallback)
         tokenizer = Tokenizer(model)
+        if self.algorithm == UNIGRAM and self.byte_fallback:
+            # Byte pieces must keep their names, so text that spells one is cut after its first character.
+            tokenizer.pre_tokenizer = pre_tokenizers.Split(Regex("<(?=0x[0-9A-F]{2}>)"), "merged_with_previous")
         tokenizer.add_tokens([AddedToken(piece.text) for piece in self.pieces if piece.kind == USER_DEFINED])
         return tokenizer
 

@@ -40,8 +40,8 @@ def read_model(path: str | Path) -> bytes:
 def encode_documents(docs: DataFrame, model: bytes, threads: int = 2, verify: bool = True) -> DataFrame:
     """Add ``token_ids``, ``parity`` and ``round_trip``; they replace columns of those names.
 
-    ``parity`` says that the sentencepiece library segments all of the text's words alike. Where it does
-    not, its ids are the ones returned. Without ``verify`` it is not asked, and ``parity`` is null.
+    The ids are always the backend's. ``parity`` says that the sentencepiece library normalises the text and
+    segments all of its words alike. Without ``verify`` it is not asked, and ``parity`` is null.
     ``round_trip`` says that the ids decode to the very text, which normalisation can prevent.
 
     Every row is encoded by itself and whole. Null and empty texts have no tokens, and the names of control
@@ -105,13 +105,28 @@ class _Decoder:
         return pc.binary_join(pa.ListArray.from_arrays(offsets, self._surfaces.take(ids), mask=lists.is_null()), b"")
 
 
+class _Verifier:
+    """Holds the two steps of encoding to the sentencepiece library."""
+
+    def __init__(self, model: PieceModel, threads: int) -> None:
+        self._normalize = SentencePieceProcessor(model_proto=model.source).normalize
+        self._segment = SentencePieceProcessor(model_proto=model.without_normalization(), num_threads=threads).encode
+
+    def normalizes_alike(self, texts: pa.BinaryArray, normalized: pa.StringArray) -> np.ndarray:
+        marked = (text.as_py().replace(b" ", SPACE_MARKER.encode()) for text in normalized.cast(pa.binary()))
+        return np.fromiter(((self._normalize(text.as_py()) or b"") == own for text, own in zip(texts, marked)), bool)
+
+    def segments_alike(self, words: Sequence[str], lists: Sequence[list[int]]) -> np.ndarray:
+        return np.fromiter((ids == own for ids, own in zip(self._segment(words), lists)), bool)
+
+
 class _Encoder:
     """Encodes blocks of texts, and remembers the ids of a bounded number of words."""
 
     def __init__(self, model: PieceModel, threads: int, verify: bool) -> None:
         self._normalize, self._segmenter, self._decoder = model.normalizer(), model.segmenter(), _Decoder(model)
-        self._splits_words, self._threads = model.keeps_words_apart, threads
-        self._original = SentencePieceProcessor(model_proto=model.without_normalization()) if verify else None
+        self._splits_words = model.keeps_words_apart
+        self._verifier = _Verifier(model, threads) if verify else None
         self._forget()
 
     def encode(self, texts: pa.BinaryArray) -> pa.StructArray:
@@ -123,8 +138,10 @@ class _Encoder:
         first_words = np.searchsorted(starts, block.offsets)
         by_word = self._ids.take(words)
         token_ids = pa.ListArray.from_arrays(by_word.offsets.take(first_words), by_word.values)
-        disputed = np.diff(np.append(0, np.cumsum(self._disputed[words]))[first_words])
-        parity = disputed == 0 if self._original else pa.nulls(len(texts), pa.bool_())
+        parity = pa.nulls(len(texts), pa.bool_())
+        if self._verifier:
+            disputed = np.diff(np.append(0, np.cumsum(self._disputed[words]))[first_words])
+            parity = (disputed == 0) & self._verifier.normalizes_alike(texts, normalized)
         round_trip = pc.equal(self._decoder.decode(token_ids), texts)
         return pa.StructArray.from_arrays([token_ids, parity, round_trip], type=_ENCODED)
 
@@ -150,12 +167,12 @@ class _Encoder:
         return numbered.indices.to_numpy()[known:]
 
     def _learn(self, words: Sequence[str]) -> None:
-        ours = [encoding.ids for encoding in self._segmenter.encode_batch_fast(words, add_special_tokens=False)]
-        theirs = self._original.encode(words, num_threads=self._threads) if self._original else ours
-        offsets = np.cumsum([0, *map(len, theirs)])
-        ids = pa.ListArray.from_arrays(offsets, np.fromiter(chain.from_iterable(theirs), np.int32))
+        lists = [encoding.ids for encoding in self._segmenter.encode_batch_fast(words, add_special_tokens=False)]
+        offsets = np.cumsum([0, *map(len, lists)])
+        ids = pa.ListArray.from_arrays(offsets, np.fromiter(chain.from_iterable(lists), np.int32))
         self._ids = pa.concat_arrays([self._ids, ids])
-        self._disputed = np.append(self._disputed, [one != other for one, other in zip(ours, theirs)])
+        if self._verifier:
+            self._disputed = np.append(self._disputed, ~self._verifier.segments_alike(words, lists))
 
     def _forget(self) -> None:
         self._words, self._ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.int32()))
