@@ -90,7 +90,7 @@ def benchmark_matches(
 
     own, best = shingles_of(text), {}
     for item_id, counts in listed:
-        for at in range(len(own) - counts.total() + 1) if counts else ():
+        for at in range(max(len(own) - counts.total(), 0) + 1) if counts else ():
             window = Counter(own[at : at + counts.total()])
             similarity = weight(window & counts) / weight(window | counts)
             if similarity >= min_similarity and (fingerprint(window) ^ fingerprint(counts)).bit_count() <= radius:

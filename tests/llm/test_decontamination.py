@@ -36,6 +36,7 @@ def test_matches_are_those_of_all_windows(spark, monkeypatch, similarity, radius
     monkeypatch.setattr(decontamination, "_MAX_BROADCAST_ROWS", broadcast_rows)
     draw = random.Random(radius)
     texts = [f"{prose(draw, draw.randint(0, 130))} {edited(draw, item)} {prose(draw, 3)}" for item in ITEMS * 4]
+    texts += [item.split(" ", lost)[-1] for item in ITEMS for lost in (1, 4)]
     docs = with_odd_rows(list(enumerate([*texts, "la " * 200, "too short", " ".join(ITEMS), prose(draw, 200)])))
 
     marked = mark_contaminated(documents(spark, docs), benchmark_of(spark), 5, similarity, radius).collect()
@@ -56,6 +57,15 @@ def test_an_item_is_located_in_a_very_long_text_and_a_shared_template_is_no_matc
     assert (clean.contaminated, clean.matches, clean.version, clean.words) == (False, [], "theirs", "theirs")
 
 
+def test_a_text_that_is_most_of_an_item_is_its_own_window(spark):
+    words = ITEMS[4].split()
+    docs = [(1, " ".join(words[:-2])), (2, " ".join(words[:30]))]
+    most, half = mark_contaminated(documents(spark, docs), benchmark_of(spark)).orderBy("doc_id").collect()
+    ((item_id, similarity, _, first_word, length),) = most.matches
+    assert (item_id, similarity, first_word, length) == (4, pytest.approx(54 / 56), 0, 58)
+    assert not half.contaminated
+
+
 def test_empty_tables(spark):
     assert mark_contaminated(documents(spark, []), benchmark_of(spark)).collect() == []
     assert not mark_contaminated(documents(spark, [(1, ITEMS[3])]), benchmark_of(spark, [])).first().contaminated

@@ -52,8 +52,8 @@ def mark_contaminated(
     it, so a template that they share is weak evidence.
 
     Every row is returned, judged by its whole text, also repeated rows and those without an id. The new
-    columns replace any of their names. Null texts, texts shorter than an item and items shorter than a
-    shingle match nothing.
+    columns replace any of their names. A text that is shorter than an item is its own window for that item.
+    Null texts, and texts and items shorter than a shingle, match nothing.
     """
     if shingle_words < 1 or not 0 < min_similarity <= 1 or max_distance < 0:
         raise ValueError("A shingle needs a word, a similarity lies in (0, 1], and a distance cannot be negative.")
@@ -149,20 +149,22 @@ def _window_fingerprints(
     running = F.struct("position", F.array(*(F.sum(term).over(so_far) for term in terms)).alias("sums"))
     in_order = F.flatten(F.sort_array(F.collect_list("running"))["sums"])
     summed = (
-        tiles.select("tile", F.posexplode("shingles").alias("position", "shingle"))
+        tiles.select("tile", "tile_start", F.posexplode("shingles").alias("position", "shingle"))
         .join(weights, "shingle", "left")
         .repartition(partitions_for(tiles.sparkSession, tiles.count() * 2 * sizes[-1] * len(terms) * 8), "tile")
-        .select("tile", running.alias("running"))
-        .groupBy("tile")
-        .agg(F.concat(long_array([0] * len(terms)), in_order).alias("sums"))
+        .select("tile", "tile_start", running.alias("running"))
+        .groupBy("tile", "tile_start")
+        .agg(F.concat(long_array([0] * len(terms)), in_order).alias("sums"), F.count("*").alias("tile_size"))
     )
 
     start, size, before, after = map(F.col, ("start", "size", "before", "after"))
+    opens_text = F.col("tile_start") + start == 0
+    end = F.when(opens_text, F.least(size, F.col("tile_size").cast("int"))).otherwise(start + size)
     *votes, total, hits = (F.get("sums", after + at) - F.get("sums", before + at) for at in range(len(terms)))
     return (
         summed.withColumn("size", F.explode(long_array(sizes).cast("array<int>")))
         .withColumn("start", F.explode(F.sequence(F.lit(0), F.lit(sizes[-1] - 1))))
-        .withColumns({"before": start * len(terms), "after": (start + size) * len(terms)})
+        .withColumns({"before": start * len(terms), "after": end * len(terms)})
         .where(hits >= min_similarity * size - _ROUNDING)
         .withColumns({"weight": total, "head_start": _head_start(total)})
         .select("tile", "start", "size", "weight", _majority(votes, F.col("head_start")).alias("fingerprint"))
@@ -220,6 +222,7 @@ def _with_similarity(candidates: DataFrame, tiles: DataFrame, item_shingles: Dat
     shared = F.sum(F.least("count", "item_count") * F.col("weight"))
     return (
         candidates.join(tiles, "tile")
+        .withColumn("size", F.least("size", F.size("shingles")))
         .withColumn("both_weights", F.col("weight") + F.col("item_weight"))
         .select(*pair, F.explode(F.slice("shingles", F.col("start") + 1, F.col("size"))).alias("shingle"))
         .join(_for_lookup(item_shingles.select("item", "shingle", "item_count", "weight")), ["item", "shingle"])
