@@ -6,9 +6,11 @@ trained on its two languages alone, so it spends all its weight on what tells cl
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import zlib
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import combinations
+from itertools import combinations, groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -101,31 +103,32 @@ def fit_language_model(
     @F.arrow_udf("binary")
     def packed_profiles(texts: pa.Array) -> pa.Array:
         blocks = text_blocks(texts, max_rows=_TEXTS_AT_ONCE)
-        rows = [row.tobytes() for block in blocks for row in _profiles(block, feature_bits).astype("<f2")]
+        rows = [zlib.compress(row, 1) for block in blocks for row in _profiles(block, feature_bits).astype("<f2")]
         return pa.array(rows, pa.binary())
 
     usable = labelled.where(F.col("lang").isNotNull() & _has_letter())
     usable = usable.select("doc_id", "text", F.col("lang").alias("label"))
     chosen = sample_per_label(usable, F.struct("doc_id", "text"), max_training_rows)
     examples = sorted(chosen.select("label", packed_profiles(utf8("text"))).collect())
+    profiles = {
+        language: np.array([np.frombuffer(zlib.decompress(packed), "<f2") for _, packed in own], np.float32)
+        for language, own in groupby(examples, itemgetter(0))
+    }
+    width = (1 << feature_bits) + 1
 
-    labels = np.array([label for label, _ in examples], object)
-    profiles = np.empty((len(examples), (1 << feature_bits) + 1), np.float32)
-    for row, (_, packed) in zip(profiles, examples):
-        row[:] = np.frombuffer(packed, "<f2")
-
-    def machines(sides: list[np.ndarray]) -> np.ndarray:
-        return np.array([_fit_machine(profiles, side, cost) for side in sides]).reshape(-1, profiles.shape[1])
+    def machines(contests: Iterable[Mapping[str, int]]) -> np.ndarray:
+        sided = ([(profiles[language], side) for language, side in contest.items()] for contest in contests)
+        return np.array([_fit_machine(sides, width, cost) for sides in sided]).reshape(-1, width)
 
     family_of = {language: name for name, languages in families.items() for language in languages}
     members: dict[str, list[str]] = {}
-    for language in sorted(set(labels)):
+    for language in profiles:
         members.setdefault(family_of.get(language, language), []).append(language)
     fitted = [
-        Family(name, tuple(own), machines([1 * (labels == a) - (labels == b) for a, b in combinations(own, 2)]))
+        Family(name, tuple(own), machines({first: 1, second: -1} for first, second in combinations(own, 2)))
         for name, own in members.items()
     ]
-    against_rest = machines([2 * np.isin(labels, own) - 1 for own in members.values()])
+    against_rest = machines(dict.fromkeys(profiles, -1) | dict.fromkeys(own, 1) for own in members.values())
     return LanguageModel(tuple(fitted), against_rest, feature_bits)
 
 
@@ -166,12 +169,15 @@ def _profiles(block: TextBlock, bits: int) -> np.ndarray:
     return np.sqrt(profiles, out=profiles)
 
 
-def _fit_machine(profiles: np.ndarray, sides: np.ndarray, cost: float) -> np.ndarray:
-    """A support vector machine with squared hinge loss between the rows of side 1 and -1. Side 0 takes no part."""
+def _fit_machine(sides: Sequence[tuple[np.ndarray, int]], width: int, cost: float) -> np.ndarray:
+    """A support vector machine with squared hinge loss between the profiles of side 1 and those of side -1."""
 
     def objective(weights: np.ndarray) -> tuple[float, np.ndarray]:
-        violations = np.maximum(np.abs(sides) - sides * (profiles @ weights.astype(np.float32)), 0)
-        pull = (sides * violations).astype(np.float32) @ profiles
-        return weights @ weights / 2 + cost * violations @ violations, weights - 2 * cost * pull
-
-    return minimize(objective, np.zeros(profiles.shape[1]), tolerance=1e-4)
+        loss, gradient = weights @ weights / 2, weights.copy()
+        for profiles, side in sides:
+            violations = np.maximum(1 - side * (profiles @ weights.astype(np.float32)), 0)
+            loss += cost * np.square(violations, dtype=np.float64).sum()
+            gradient -= 2 * cost * side * (violations @ profiles)
+        return loss, gradient
+
+    return minimize(objective, np.zeros(width), tolerance=1e-4)
