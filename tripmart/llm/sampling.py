@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.runtime import materialize
+from tripmart.runtime import materialize, temporarily
 
 _DRAWS = 1 << 62
 
@@ -16,19 +16,26 @@ def sample_per_label(rows: DataFrame, identity: Column, max_rows: int) -> DataFr
     The hash of ``identity`` decides, so the sample does not depend on the partitioning, and has each
     identity once per label. Adds ``label_rows``, the number of rows with the label before sampling.
     """
-    sizes = materialize(rows.groupBy("label").agg(F.count("*").alias("label_rows")))
+    drawn = rows.withColumn("draw", F.pmod(F.xxhash64(identity), F.lit(_DRAWS)))
+    # The rows may hold whole texts, so they are read once for the draws and once more for the sample.
+    with temporarily(drawn.select("label", "draw")) as draws:
+        cutoffs = materialize(_cutoffs(draws, max_rows))
+    chosen = drawn.join(F.broadcast(cutoffs), "label").where("draw <= cutoff")
+    return chosen.dropDuplicates(["label", "draw"]).drop("draw", "cutoff")
+
+
+def _cutoffs(draws: DataFrame, max_rows: int) -> DataFrame:
+    """For each ``label`` its ``label_rows``, and as ``cutoff`` the greatest draw that its share of the sample takes."""
+    sizes = materialize(draws.groupBy("label").agg(F.count("*").alias("label_rows")))
     labels = sizes.count()
     if labels > max_rows:
         raise ValueError(f"{max_rows} rows cannot hold an example of each of {labels} labels.")
     quota = max_rows // max(labels, 1)
 
     # A generous first draw leaves few enough numbers per label to find the one that fills its quota.
-    drawn, draw = rows.withColumn("draw", F.pmod(F.xxhash64(identity), F.lit(_DRAWS))), F.col("draw")
-    cutoffs = materialize(
-        drawn.join(F.broadcast(sizes), "label")
-        .where(draw / _DRAWS * F.col("label_rows") <= 1.2 * quota + 20)
+    return (
+        draws.join(F.broadcast(sizes), "label")
+        .where(F.col("draw") / _DRAWS * F.col("label_rows") <= 1.2 * quota + 20)
         .groupBy("label", "label_rows")
-        .agg(F.array_max(F.slice(F.sort_array(F.collect_set(draw)), 1, quota)).alias("cutoff"))
+        .agg(F.array_max(F.slice(F.sort_array(F.collect_set("draw")), 1, quota)).alias("cutoff"))
     )
-    chosen = drawn.join(F.broadcast(cutoffs), "label").where(draw <= F.col("cutoff"))
-    return chosen.dropDuplicates(["label", "draw"]).drop("draw", "cutoff")
