@@ -86,28 +86,25 @@ def trip_facts(conformed: Conformed, dimension: DataFrame, columns: Sequence[str
 def facts_by_month(conformed: Conformed, dimension: DataFrame) -> DataFrame:
     """All :func:`trip_facts`, arranged so that writing them by service and month gives files of even size.
 
-    Staging scatters every month over all tasks. The trips are gathered again before they get their
-    ids and zone names, which would double the size of that shuffle.
+    The trips are staged in stretches of pickup time, so one shuffle both removes repeats and gathers the months.
     """
-    trips = timely_trips(record_sets(conformed), [name for name in FACT_COLUMNS if name not in {"id", *_FROM_ZONES}])
-    gathered = trips.hint("rebalance", *SERVICE_MONTH).withColumn("id", trip_id())
-    return with_zones(gathered, dimension, "inner").select(*FACT_COLUMNS)
+    return facts_of_records(record_sets(conformed), dimension, by_time=True)
 
 
 def facts_of_records(
-    sets: Iterable[DataFrame], dimension: DataFrame, columns: Sequence[str] = FACT_COLUMNS
+    sets: Iterable[DataFrame], dimension: DataFrame, columns: Sequence[str] = FACT_COLUMNS, *, by_time: bool = False
 ) -> DataFrame:
     """:func:`trip_facts` over sets of trip records, of which no two may hold the same trip."""
-    trips = timely_trips(sets, [name for name in (*columns, *ROUTE) if name not in _FROM_ZONES])
+    trips = timely_trips(sets, [name for name in (*columns, *ROUTE) if name not in _FROM_ZONES], by_time=by_time)
     return with_zones(trips, dimension, "inner").select(*columns)
 
 
-def timely_trips(sets: Iterable[DataFrame], columns: Sequence[str]) -> DataFrame:
+def timely_trips(sets: Iterable[DataFrame], columns: Sequence[str], *, by_time: bool = False) -> DataFrame:
     """The staged trips that meet the fact table's rules about time, with their times, month and ``columns``.
 
     The rules about the dropoff apply to the chosen record only, so a discarded repeat never stands in for it.
     """
-    trips = stage_punctual_trips(sets, list(dict.fromkeys([*columns, "year", "month", *TIMES])))
+    trips = stage_punctual_trips(sets, list(dict.fromkeys([*columns, "year", "month", *TIMES])), by_time=by_time)
     return trips.where(ends_in_time())
 
 

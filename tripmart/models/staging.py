@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from tripmart.functions.columns import ColumnOrName
 from tripmart.functions.times import in_file_month, month_end, month_start
 from tripmart.models.conform import conformed_types
-from tripmart.operators.combine import union_all
-from tripmart.operators.ranking import first_per_group
+from tripmart.operators.combine import union_all, with_key_in
+from tripmart.operators.ranking import first_per_group, first_per_group_in_ranges
 from tripmart.services import Service
 
 Conformed = Mapping[Service, DataFrame]
@@ -93,6 +93,18 @@ _TIE_BREAKERS = (
     "trip_type",
 )
 
+# The columns that differ from one trip to the next. A shuffle compresses better if the others lie side by side.
+_VARIED = {
+    "pickup_datetime",
+    "dropoff_datetime",
+    "pickup_locationid",
+    "dropoff_locationid",
+    "trip_distance",
+    "fare_amount",
+    "tip_amount",
+    "total_amount",
+}
+
 STAGING_ZONES = "staging_zones"
 TARGETS = ("prod", "dev")
 DEVELOPMENT_ROWS = 10
@@ -132,23 +144,29 @@ def all_records(conformed: Conformed) -> DataFrame:
     return union_all(record_sets(conformed))
 
 
-def stage_trips(conformed: DataFrame, service: Service, columns: Sequence[str] = STAGED_COLUMNS) -> DataFrame:
+def stage_trips(
+    conformed: DataFrame, service: Service, columns: Sequence[str] = STAGED_COLUMNS, *, by_time: bool = False
+) -> DataFrame:
     """One row per trip of a service, across all months. Records without a vendor are no trips.
 
-    Asking for fewer ``columns`` gives the same rows from a narrower scan and shuffle.
+    Asking for fewer ``columns`` gives the same rows from a narrower scan and shuffle. With ``by_time``
+    each task ends up with one stretch of pickup times, ready to be written by day or month.
     """
-    return stage_services({service: conformed}, columns).drop("service_type")
+    return stage_services({service: conformed}, columns, by_time=by_time).drop("service_type")
 
 
-def stage_services(conformed: Conformed, columns: Sequence[str] = STAGED_COLUMNS) -> DataFrame:
+def stage_services(
+    conformed: Conformed, columns: Sequence[str] = STAGED_COLUMNS, *, by_time: bool = False
+) -> DataFrame:
     """The :func:`stage_trips` of all services, with ``service_type`` in front."""
-    return stage_records(record_sets(conformed), columns)
+    return stage_records(record_sets(conformed), columns, by_time=by_time)
 
 
-def stage_records(sets: Iterable[DataFrame], columns: Sequence[str]) -> DataFrame:
+def stage_records(sets: Iterable[DataFrame], columns: Sequence[str], *, by_time: bool = False) -> DataFrame:
     """:func:`stage_services` over sets of trip records, of which no two may hold the same trip."""
     candidates = [records.where("vendorid IS NOT NULL") for records in sets]
-    return _choose(candidates, TRIP_KEY, [F.desc(in_file_month("pickup_datetime"))], ["service_type", *columns])
+    punctual_first = [F.desc(in_file_month("pickup_datetime"))]
+    return _choose(candidates, TRIP_KEY, punctual_first, ["service_type", *columns], by_time)
 
 
 def is_punctual() -> Column:
@@ -156,7 +174,7 @@ def is_punctual() -> Column:
     return F.isnotnull("vendorid") & in_file_month("pickup_datetime")
 
 
-def stage_punctual_trips(sets: Iterable[DataFrame], columns: Sequence[str]) -> DataFrame:
+def stage_punctual_trips(sets: Iterable[DataFrame], columns: Sequence[str], *, by_time: bool = False) -> DataFrame:
     """Exactly those staged trips that were filed under the month of their pickup.
 
     No two ``sets`` of trip records may hold the same trip. A punctual record beats any other, and
@@ -164,18 +182,22 @@ def stage_punctual_trips(sets: Iterable[DataFrame], columns: Sequence[str]) -> D
     filter on year or month reaches the scan.
     """
     punctual = is_punctual()
-    return _choose([records.where(punctual) for records in sets], (*TRIP_KEY, "year", "month"), [], columns)
+    return _choose([records.where(punctual) for records in sets], (*TRIP_KEY, "year", "month"), [], columns, by_time)
 
 
-def staging_models(conformed: Conformed, zones: DataFrame, target: str = "prod") -> dict[str, DataFrame]:
-    """The three staging models by name.
+def staging_models(
+    conformed: Conformed, zones: DataFrame, target: str = "prod", columns: Sequence[str] = STAGED_COLUMNS
+) -> dict[str, DataFrame]:
+    """The three staging models by name, those of trips with the given ``columns``.
 
     Under target ``dev`` each has any ten of its rows, enough to try out what builds on them. Under
     ``prod`` they are whole.
     """
     if target not in TARGETS:
         raise ValueError(f"The target must be 'dev' or 'prod', not {target!r}.")
-    models = {staging_name(service): stage_trips(rows, service) for service, rows in conformed.items()}
+    if target == "dev":
+        conformed = {service: _of_earliest_trips(rows, service) for service, rows in conformed.items()}
+    models = {staging_name(service): stage_trips(rows, service, columns) for service, rows in conformed.items()}
     models[STAGING_ZONES] = zones
     return {name: rows.limit(DEVELOPMENT_ROWS) if target == "dev" else rows for name, rows in models.items()}
 
@@ -193,13 +215,29 @@ def staging_name(service: Service) -> str:
     return f"staging_{service.slug}_trips"
 
 
+def _of_earliest_trips(conformed: DataFrame, service: Service) -> DataFrame:
+    """All records, of whatever month, of the trips that development shows. Only keys are shuffled to find them."""
+    key = [service.pickup, "vendorid"]
+    trips = conformed.where("vendorid IS NOT NULL").select(*key).distinct()
+    return with_key_in(conformed, trips.orderBy(*key).limit(DEVELOPMENT_ROWS), key)
+
+
 def _choose(
-    sets: Iterable[DataFrame], key: Sequence[str], preferences: Sequence[Column], columns: Sequence[str]
+    sets: Iterable[DataFrame], key: Sequence[str], preferences: Sequence[Column], columns: Sequence[str], by_time: bool
 ) -> DataFrame:
     """The best record per key. Each set is ranked on its own, which keeps its constants out of the shuffle."""
     greatest = [F.desc(name) for name in _deciding_tie_breakers(columns) if name not in key]
     order = [*preferences, F.asc_nulls_last("dropoff_datetime"), *greatest]
-    return union_all(first_per_group(records, key, order) for records in sets).select(*map(_staged_column, columns))
+    if set(columns) <= {"id", *key}:
+        order = key  # All records of a trip agree in these columns, so no other has to be read.
+
+    def best(records: DataFrame) -> DataFrame:
+        records = records.select(*sorted(records.columns, key=lambda name: name in _VARIED))
+        if by_time:
+            return first_per_group_in_ranges(records, key, order, ["pickup_datetime", "vendorid"])
+        return first_per_group(records, key, order)
+
+    return union_all(map(best, sets)).select(*map(_staged_column, columns))
 
 
 def _deciding_tie_breakers(columns: Collection[str]) -> Sequence[str]:

@@ -21,6 +21,8 @@ from tripmart.runtime import materialize
 _BANDS_PER_LOG_UNIT = 32
 # A band of digests shares its leading zeros and three more digits, so the lowest bands are the narrowest.
 _DIGEST_BAND = "^0*.{0,3}"
+# A group counts as crowded from about 20,000 rows on. Beyond the 1,000 largest, none has a thousandth of all rows.
+_PROBED_SHARE, _CROWD_IN_PROBE, _MAX_CROWDS = 0.001, 20, 1000
 
 
 def one_step_back(value: ColumnOrName, keys: Sequence[str], step: ColumnOrName) -> Column:
@@ -42,6 +44,23 @@ def first_per_group(rows: DataFrame, keys: Sequence[str], order_by: Sequence[Col
     return top_per_group(rows, keys, order_by, 1).drop("place")
 
 
+def first_per_group_in_ranges(
+    rows: DataFrame, keys: Sequence[str], order_by: Sequence[ColumnOrName], ranged: Sequence[str]
+) -> DataFrame:
+    """:func:`first_per_group`, from a shuffle that leaves each task with one range of the keys ``ranged``.
+
+    Crowded groups are cut to their first row beforehand, so that none piles up in a task. Which ones
+    these are is estimated at once, from a scan of the keys. The result does not depend on the estimate.
+    """
+    group = F.xxhash64(*keys)
+    sizes = rows.select(group.alias("group")).sample(_PROBED_SHARE, seed=0).groupBy("group").count()
+    crowds = sizes.where(F.col("count") >= _CROWD_IN_PROBE).orderBy(F.desc("count")).take(_MAX_CROWDS)
+    if crowds:
+        is_crowded = group.isin([crowd.group for crowd in crowds])
+        rows = rows.where(~is_crowded).unionByName(first_per_group(rows.where(is_crowded), keys, order_by))
+    return first_per_group(rows.repartitionByRange(*ranged), keys, order_by)
+
+
 def exact_quantiles(rows: DataFrame, keys: Sequence[str], value: str, quantiles: Mapping[str, Fraction]) -> DataFrame:
     """Per group, its ``group_size`` n and, under each name, the value at position ceil(q * n).
 

@@ -21,7 +21,7 @@ from tripmart.models.marts import (
     monthly_revenue,
     trip_facts,
 )
-from tripmart.models.staging import STAGING_ZONES, Conformed, staging_models, staging_name
+from tripmart.models.staging import STAGED_COLUMNS, STAGING_ZONES, Conformed, staging_models, staging_name
 from tripmart.models.zones import zone_dimension
 from tripmart.operators.checks import raise_on_error, run_checks, worst_status
 from tripmart.operators.combine import tagged, union_tagged
@@ -77,9 +77,12 @@ def check_marts(lake: Lake, strict: bool = True, target: str = "prod") -> DataFr
     return report
 
 
-def models_of(lake: Lake, target: str = "prod") -> dict[str, DataFrame]:
-    """The three staging models and the three marts of a target that has been built, by name."""
-    staging = staging_models(trip_sources(lake.warehouse), lake.warehouse.table(ZONE_SOURCE))
+def models_of(lake: Lake, target: str = "prod", columns: Sequence[str] = STAGED_COLUMNS) -> dict[str, DataFrame]:
+    """The three staging models and the three marts of a target that has been built, by name.
+
+    Production does not store its staged trips. They are worked out when read, with the given ``columns``.
+    """
+    staging = staging_models(trip_sources(lake.warehouse), lake.warehouse.table(ZONE_SOURCE), columns=columns)
     stored = (*staging, *_MARTS) if target == "dev" else _MARTS
     return staging | {name: lake.tables_of(target).read(name) for name in stored}
 
@@ -110,7 +113,12 @@ def write_facts(
     warehouse: Warehouse, conformed: Conformed, dimension: DataFrame, months: Months = None, inputs: Inputs = None
 ) -> None:
     """Replace the fact table, or only some of its ``months``."""
-    # With one month per service each task holds a single month already, which saves the second shuffle.
+    if months is not None:
+        conformed = {
+            service: rows.where(is_any_of(MONTH_COLUMNS, [month for name, *month in months if name == service.name]))
+            for service, rows in conformed.items()
+        }
+    # With one month per service each task holds a single month already, which saves looking for stretches of time.
     is_one_month_each = months is not None and len({service_type for service_type, *_ in months}) == len(months)
     facts = trip_facts(conformed, dimension) if is_one_month_each else facts_by_month(conformed, dimension)
     _write_months(warehouse, FACTS, facts, months, inputs)
@@ -143,7 +151,7 @@ def target_summary(lake: Lake) -> DataFrame:
     def totals(target: str, **more: Column) -> DataFrame:
         status = F.lit(worst_status(lake.tables_of(target).read(TEST_RESULTS)))
         figures = [value.alias(f"{target}_{name}") for name, value in dict(rows=F.count("*"), **more).items()]
-        models = models_of(lake, target)
+        models = models_of(lake, target, ["id"])
         models[MONTHLY] = models[MONTHLY].withColumn("id", F.lit(None))
         counted = union_tagged("model", {name: rows.agg(*figures) for name, rows in models.items()})
         return counted.withColumn(f"{target}_status", status)
