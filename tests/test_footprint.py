@@ -4,18 +4,20 @@ from __future__ import annotations
 
 import re
 from datetime import date
+from unittest import mock
 
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, specified
 from tests.made_up import trip, write_delivery
 from tests.test_scale import metric_of, plan_of
 from tripmart.models.inputs import Delivery
 from tripmart.models.marts import facts_by_month
 from tripmart.models.staging import stage_trips, staging_models
 from tripmart.operators.ranking import first_per_group_in_ranges
+from tripmart.plans import queries, updating
 from tripmart.services import YELLOW
 
 
@@ -62,3 +64,19 @@ def test_staged_ids_are_read_from_the_keys_alone(spark, deliveries):
     ids = stage_trips(conformed, YELLOW, ["id"])
     assert "dropoff" not in plan_of(ids)
     assert_same_rows(ids, stage_trips(conformed, YELLOW).select("id"))
+
+
+def test_an_edition_renames_drops_and_admits_facts_without_building_them_again(spark, tmp_path):
+    routes = [[(1, 2)], [(1, 3)], [(7, 1)], [(7, 7)], [(1, 7), (1, 2)], [(1, 2), (1, 7)], [(8, 1), (7, 1)]]
+    records = [
+        trip(YELLOW, f"2020-01-10 09:0{minute}", 600 + place, pulocationid=start, dolocationid=end)
+        for minute, rivals in enumerate(routes)
+        for place, (start, end) in enumerate(rivals)
+    ]
+    texts = ["header", "1,North,Quay,Yellow Zone", "3,Unknown,Mill,N/A", "7,West,Somewhere,Boro Zone"]
+    lines = [dict(edition_date=date(2021, 1, 1), line_no=at, line_text=text) for at, text in enumerate(texts, 1)]
+    folder = write_delivery(tmp_path, yellow_trips=records, zone_csv_lines=lines)
+    with mock.patch.object(updating, "write_facts", wraps=updating.write_facts) as building:
+        facts = queries.apply_lookup_to_marts(spark, folder)
+    assert building.call_count == 1 and facts.count() == 5
+    assert_same_rows(facts, specified("apply_lookup_to_marts", folder))

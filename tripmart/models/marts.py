@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from tripmart.functions.times import in_file_month, month_end, seconds_between
 from tripmart.models.staging import TRIP_KEY, Conformed, record_sets, stage_punctual_trips, trip_id
+from tripmart.operators.combine import union_all
+from tripmart.runtime import materialize
 from tripmart.services import Service
 
 DIMENSION, FACTS, MONTHLY = "dim_zones", "fact_trips", "fact_trips_monthly"
@@ -91,6 +93,32 @@ def facts_by_month(conformed: Conformed, dimension: DataFrame) -> DataFrame:
     return facts_of_records(record_sets(conformed), dimension, by_time=True)
 
 
+def rezoned_facts(facts: DataFrame, conformed: Conformed, former: DataFrame, dimension: DataFrame) -> DataFrame:
+    """:func:`facts_by_month` under a new ``dimension``, given the stored ``facts`` of the ``former`` one.
+
+    Zones have no say in which record stands for a trip. So the stored facts only take their new names or
+    leave, and just those trips are staged again that have a record in a formerly unknown zone. No id may
+    occur twice in ``former``.
+    """
+    kept = with_zones(facts.drop(*_FROM_ZONES), dimension, "inner").select(*FACT_COLUMNS)
+    added = materialize(dimension.select("id").subtract(former.select("id")))
+    if added.isEmpty():
+        return kept
+
+    def in_added_zone(trips: DataFrame) -> DataFrame:
+        marked = trips
+        for end in ENDS:
+            marked = marked.join(added.toDF(f"{end}_added"), F.expr(f"{end}_locationid = {end}_added"), "left")
+        return marked.where("pickup_added IS NOT NULL OR dropoff_added IS NOT NULL").select(*trips.columns)
+
+    def contenders(records: DataFrame) -> DataFrame:
+        key = ["pickup_datetime", "vendorid"]
+        return records.join(materialize(in_added_zone(records).select(*key).distinct()), key, "left_semi")
+
+    admitted = in_added_zone(facts_of_records(map(contenders, record_sets(conformed)), dimension))
+    return union_all([kept, admitted.hint("rebalance", *SERVICE_MONTH)])
+
+
 def facts_of_records(
     sets: Iterable[DataFrame], dimension: DataFrame, columns: Sequence[str] = FACT_COLUMNS, *, by_time: bool = False
 ) -> DataFrame:

@@ -20,6 +20,10 @@ class Sources(NamedTuple):
     marks: dict[str, str]
     sizes: dict[str, int]
 
+    def marks_under(self, zones: str) -> dict[str, str]:
+        """The ``marks`` that the same files have beside the zones with another fingerprint."""
+        return {month: mark.removesuffix(self.zones) + zones for month, mark in self.marks.items()}
+
 
 def current_sources(lake: Lake) -> Sources:
     """List the conformed months and the zones in use."""

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tripmart.models.marts import DIMENSION, FACTS, MONTHLY
+from tripmart.models.marts import DIMENSION, FACTS, MONTHLY, SERVICE_MONTH, rezoned_facts
 from tripmart.operators.checks import raise_on_error
 from tripmart.plans.building import write_dimension, write_facts, write_monthly
 from tripmart.plans.conforming import catch_up_trips, catch_up_zones
@@ -48,13 +48,27 @@ def run_end_to_end(lake: Lake, strict: bool = True, bytes_per_step: int = BYTES_
 def update_marts(warehouse: Warehouse, sources: Sources, bytes_per_step: int = BYTES_PER_STEP) -> None:
     """Bring the three marts up to date with the registered sources."""
     if not warehouse.is_built_from(DIMENSION, {ZONE_SOURCE: sources.zones}):
-        write_dimension(warehouse, sources.zones)
+        _update_zones(warehouse, sources)
     if not warehouse.is_built_from(FACTS, sources.marks):
         _update_facts(warehouse, sources, bytes_per_step)
     if not warehouse.is_built_from(MONTHLY, sources.marks):
         write_monthly(warehouse, month_partitions(stale_months(warehouse, MONTHLY, sources.marks)), sources.marks)
 
 
+def _update_zones(warehouse: Warehouse, sources: Sources) -> None:
+    """Replace the dimension. If nothing else has changed, carry the stored facts over to it.
+
+    After a stop between the two writes, the facts are stale and get rebuilt from the records.
+    """
+    zones = warehouse.built_from(DIMENSION).get(ZONE_SOURCE)
+    has_same_records = zones and warehouse.is_built_from(FACTS, sources.marks_under(zones))
+    former = warehouse.read(DIMENSION) if has_same_records else None
+    write_dimension(warehouse, sources.zones)
+    if former is not None and former.groupBy("id").count().where("id IS NOT NULL AND count > 1").isEmpty():
+        facts = rezoned_facts(warehouse.read(FACTS), trip_sources(warehouse), former, warehouse.read(DIMENSION))
+        warehouse.replace(FACTS, facts, SERVICE_MONTH, sources.marks, arranged=True)
+
+
 def _update_facts(warehouse: Warehouse, sources: Sources, max_bytes: int) -> None:
     """Rewrite the stale months step by step, and note after each which inputs the table now stands for."""
     conformed, dimension = trip_sources(warehouse), warehouse.read(DIMENSION)
