@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows, specified
 from tests.made_up import trip, write_delivery
+from tests.storage import data_files
 from tests.test_scale import metric_of, plan_of
 from tripmart.models.inputs import Delivery
 from tripmart.models.marts import facts_by_month
@@ -19,6 +20,7 @@ from tripmart.models.staging import stage_trips, staging_models
 from tripmart.operators.ranking import first_per_group_in_ranges
 from tripmart.plans import queries, updating
 from tripmart.services import YELLOW
+from tripmart.sources import warehouse
 
 
 @pytest.fixture
@@ -80,3 +82,17 @@ def test_an_edition_renames_drops_and_admits_facts_without_building_them_again(s
         facts = queries.apply_lookup_to_marts(spark, folder)
     assert building.call_count == 1 and facts.count() == 5
     assert_same_rows(facts, specified("apply_lookup_to_marts", folder))
+
+
+def test_a_merge_leaves_alone_a_partition_whose_stray_rows_came_again_unchanged(spark, lake, monkeypatch):
+    def merge(rows):
+        lake.warehouse.merge("t", spark.createDataFrame(rows, "part int, key int, value double"), ["key"], ["part"])
+
+    monkeypatch.setattr(warehouse, "_MAX_BROADCAST_KEYS", 5)
+    kept = [(part, part * 10 + 9, 1.0) for part in range(1, 6)]
+    merge([*kept, (1, 10, 1.0), (2, 20, 0.0), (3, 30, 1.0), (3, 30, 1.0), (4, 40, 1.0), (5, 50, 1.0)])
+    before = data_files(lake.warehouse.location("t"))
+    changes = [(1, 10, 1.0), (2, 20, -0.0), (3, 30, 1.0), (4, 40, None), (5, 50, 2.0), (5, 51, 2.0), (6, 60, 2.0)]
+    merge(changes)
+    assert sorted(str(tuple(row)) for row in lake.warehouse.read("t").collect()) == sorted(map(str, kept + changes))
+    assert {path.parent.name for path in before & data_files(lake.warehouse.location("t"))} == {"part=1"}

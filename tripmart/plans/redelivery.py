@@ -104,8 +104,8 @@ def upsert_trips(warehouse: Warehouse, service: Service, conformed: DataFrame) -
     The table is partitioned by the day of the pickup, which is part of the id. So a trip stays in its
     partition even when it comes again in another month's file, and a misfiled record costs one day.
     """
-    staged = stage_trips(conformed, service).withColumn("pickup_day", day_key("pickup_datetime"))
-    warehouse.merge(merged_table(service), staged, key=["id"], partition_by=["pickup_day"])
+    staged = stage_trips(conformed, service, by_time=True).withColumn("pickup_day", day_key("pickup_datetime"))
+    warehouse.merge(merged_table(service), staged, key=["id"], partition_by=["pickup_day"], arranged=True)
 
 
 def merged_table(service: Service) -> str:

@@ -7,15 +7,22 @@ import json
 import posixpath
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tripmart import files
 from tripmart.functions.columns import is_any_of, quoted
-from tripmart.operators.combine import without_key_in
+from tripmart.operators.combine import with_key_in, without_key_in
 from tripmart.sources.partitions import Partition, overwrite_partitions, partitions_of
 
+# A merge broadcasts at most so many keys, which take some tens of MB.
+_MAX_BROADCAST_KEYS = 250_000
+# Fewer merged rows than this are not worth a task, and so a file, of their own.
+_MIN_ROWS_PER_TASK = 10_000
+
 
 @dataclass(frozen=True)
 class TableState:
@@ -129,6 +136,8 @@ class Warehouse:
         partition_by: Sequence[str],
         totals: Sequence[Column] = (),
         built_from: Mapping[str, str] | None = None,
+        *,
+        arranged: bool = False,
     ) -> None:
         """Update and insert ``rows`` by ``key``, rewriting only the partitions that they fall into.
 
@@ -139,7 +148,7 @@ class Warehouse:
         """
         state = self.state(name)
         if state is None:
-            self.replace(name, rows, partition_by, built_from)
+            self.replace(name, rows, partition_by, built_from, arranged=arranged)
             return
         self._swap_in_pending(name, state)
         if built_from and built_from == state.built_from:
@@ -148,12 +157,13 @@ class Warehouse:
         with files.work_folder(self.spark, f"{self.root}/{name}") as folder:
             rows.write.parquet(f"{folder}/changes")
             changes = self._scan(f"{folder}/changes", state.schema)
-            touched = self.read(name).where(is_any_of(partition_by, partitions_of(changes, partition_by)))
             if totals:
-                touched.unionByName(changes).groupBy(*key).agg(*totals).write.parquet(f"{folder}/combined")
+                touched = self.read(name).where(is_any_of(partition_by, partitions_of(changes, partition_by)))
+                merged = _in_even_files(touched.unionByName(changes).groupBy(*key).agg(*totals), partition_by)
             else:
-                without_key_in(touched, changes, key).write.mode("append").parquet(f"{folder}/changes")
-            pending = f"{posixpath.basename(folder)}/{'combined' if totals else 'changes'}"
+                merged = _upserted_partitions(self.read(name), changes, key, partition_by)
+            merged.sortWithinPartitions(*partition_by).write.parquet(f"{folder}/merged")
+            pending = f"{posixpath.basename(folder)}/merged"
             state = dataclasses.replace(state, pending=pending, built_from=built_from)
             self._record(name, state)
             self._swap_in_pending(name, state)
@@ -205,7 +215,8 @@ class Warehouse:
     def _swap_in_pending(self, name: str, state: TableState) -> None:
         if state.pending:
             rows = self._scan(self._path(name, state.pending), state.schema)
-            self.replace_partitions(name, rows, state.partition_by, built_from=state.built_from)
+            rows = rows.coalesce(rows.count() // _MIN_ROWS_PER_TASK + 1)
+            self.replace_partitions(name, rows, state.partition_by, built_from=state.built_from, arranged=True)
 
     def _is_registered(self, name: str, state: TableState) -> bool:
         if not self.spark.catalog.tableExists(self.qualified(name)):
@@ -255,6 +266,37 @@ class Warehouse:
         return files.find(self.spark, f"{self.root}/{name}", "_state/*.json")
 
 
+def _upserted_partitions(
+    stored: DataFrame, changes: DataFrame, key: Sequence[str], partition_by: Sequence[str]
+) -> DataFrame:
+    """All rows of those partitions that ``changes`` may alter, as they are afterwards.
+
+    A delivery fills a few partitions and scatters stray rows over many. The keys for the partitions with
+    the fewest changes are broadcast, so these are not shuffled, and left out if their rows came again as they were.
+    """
+
+    def within(rows: DataFrame, partitions: Iterable[Partition]) -> DataFrame:
+        return rows.where(is_any_of(partition_by, partitions))
+
+    sizes = sorted(changes.groupBy(*partition_by).count().collect(), key=lambda size: size[-1])
+    fitting = sum(total <= _MAX_BROADCAST_KEYS for total in accumulate(size[-1] for size in sizes))
+    light, heavy = [size[:-1] for size in sizes[:fitting]], [size[:-1] for size in sizes[fitting:]]
+    strays = within(changes, light)
+    stray_keys = F.broadcast(strays.select(*key))
+    altered = partitions_of(_unmatched(with_key_in(within(stored, light), stray_keys, key), strays), partition_by)
+
+    new = changes.where(~is_any_of(partition_by, set(light) - set(altered)))
+    scattered = without_key_in(within(stored, heavy), changes, key).unionByName(new)
+    return without_key_in(within(stored, altered), stray_keys, key).unionByName(_in_even_files(scattered, partition_by))
+
+
+def _unmatched(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The distinct rows that one side holds more often than the other."""
+    text = F.struct(*map(quoted, old.columns)).cast("string")  # Unlike the values, it tells -0.0 from 0.0.
+    both = old.withColumn("_side", F.lit(-1)).unionByName(new.withColumn("_side", F.lit(1)))
+    return both.groupBy(*map(quoted, old.columns), text).agg(F.sum("_side").alias("_surplus")).where("_surplus != 0")
+
+
 def _in_even_files(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     """Gather small partitions into one file each and split large ones over many tasks."""
     return rows.hint("rebalance", *partition_by) if partition_by else rows
