@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows, specified
-from tests.made_up import trip, write_delivery
+from tests.made_up import SCHEMAS, ZONES, trip, write_delivery, write_file
 from tests.storage import data_files
 from tests.test_scale import metric_of, plan_of
+from tripmart.catalog import named_queries
 from tripmart.models.inputs import Delivery
 from tripmart.models.marts import facts_by_month
 from tripmart.models.staging import stage_trips, staging_models
@@ -96,3 +97,40 @@ def test_a_merge_leaves_alone_a_partition_whose_stray_rows_came_again_unchanged(
     merge(changes)
     assert sorted(str(tuple(row)) for row in lake.warehouse.read("t").collect()) == sorted(map(str, kept + changes))
     assert {path.parent.name for path in before & data_files(lake.warehouse.location("t"))} == {"part=1"}
+
+
+FILES = 12
+
+
+@pytest.fixture
+def large_files(spark, tmp_path):
+    """A delivery whose yellow files count as 32 MiB each, in a session that would read them all in one task."""
+    for number in range(FILES):
+        records = [trip(YELLOW, f"2020-01-{day} 09:{number:02}") for day in (10, 28)]
+        write_file(tmp_path / "yellow_trips.parquet" / f"{number}.parquet", SCHEMAS["yellow_trips"], records)
+    for table, rows in {"green_trips": [], "yellow_trips_reissued": [], "taxi_zones": ZONES}.items():
+        write_file(tmp_path / f"{table}.parquet", SCHEMAS[table], rows)
+    session = spark.newSession()
+    for name, value in {"openCostInBytes": "32m", "maxPartitionBytes": "1g", "minPartitionNum": "1"}.items():
+        session.conf.set(f"spark.sql.files.{name}", value)
+    session.conf.set("spark.sql.shuffle.partitions", 1)
+    return Delivery(session, str(tmp_path))
+
+
+SORTING_QUERIES = [
+    "replace_reissued_months",
+]
+
+
+@pytest.mark.parametrize("name", SORTING_QUERIES)
+def test_no_task_sorts_more_than_one_large_file(large_files, name):
+    context = large_files.spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", name)
+    try:
+        named_queries()[name](large_files.spark, large_files.folder).collect()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(name))
+    stages = [tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds]
+    assert max(stage.numTasks for stage in stages if stage) >= FILES

@@ -14,6 +14,9 @@ from tripmart import files
 
 _MAX_CONCURRENT_JOBS = 8
 
+# Trip records take about twelve times as much room in a sort as in a Parquet file.
+_MAX_SORTED_SCAN_BYTES = 32 * 2**20
+
 _SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
@@ -32,6 +35,14 @@ def open_session(master: str | None = None, settings: Mapping[str, str] | None =
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def use_small_scans(spark: SparkSession) -> None:
+    """Give no task more than 32 MiB of files, for the steps in which a task sorts all that it has read.
+
+    Spark has this size per session and looks it up when a query runs, so it stays set. A smaller one is kept.
+    """
+    _lower_size(spark, "spark.sql.files.maxPartitionBytes", _MAX_SORTED_SCAN_BYTES)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder for intermediate results that every executor can reach: ``spark.checkpoint.dir``.
 
@@ -82,3 +93,8 @@ def concurrently[Item, Result](
     with ThreadPoolExecutor(_MAX_CONCURRENT_JOBS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
         return [future.result() for future in running]
+
+
+def _lower_size(spark: SparkSession, setting: str, max_bytes: int) -> None:
+    if spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(spark.conf.get(setting)) > max_bytes:
+        spark.conf.set(setting, max_bytes)
