@@ -134,3 +134,8 @@ def test_no_task_sorts_more_than_one_large_file(large_files, name):
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(name))
     stages = [tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds]
     assert max(stage.numTasks for stage in stages if stage) >= FILES
+
+
+def test_no_task_of_the_conforming_stream_sorts_more_than_one_large_file(large_files):
+    stored = named_queries()["stream_conform_trips"](large_files.spark, large_files.folder)
+    assert (len(stored.inputFiles()), stored.count()) == (FILES, 2 * FILES)
