@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import re
 from datetime import date
+from pathlib import Path
 from unittest import mock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -139,3 +141,11 @@ def test_no_task_sorts_more_than_one_large_file(large_files, name):
 def test_no_task_of_the_conforming_stream_sorts_more_than_one_large_file(large_files):
     stored = named_queries()["stream_conform_trips"](large_files.spark, large_files.folder)
     assert (len(stored.inputFiles()), stored.count()) == (FILES, 2 * FILES)
+
+
+def test_months_and_tables_store_an_id_in_little_more_than_its_sixteen_bytes(spark, lake):
+    rows = spark.range(20_000, numPartitions=1).selectExpr("md5(string(id)) AS id", "2020 AS year", "1 AS month")
+    lake.conformed(YELLOW).write(rows)
+    lake.warehouse.replace("t", rows, ["year", "month"])
+    sizes = [path.stat().st_size / pq.read_metadata(path).num_rows for path in Path(lake.root).rglob("*.parquet")]
+    assert len(sizes) == 2 and max(sizes) < 22

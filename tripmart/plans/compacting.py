@@ -24,6 +24,7 @@ from tripmart.runtime import materialize
 from tripmart.services import Service
 from tripmart.sources.fingerprints import copy_marks, month_listings
 from tripmart.sources.monthly import MONTH_COLUMNS, Month, MonthlyStore, StoredPart
+from tripmart.sources.partitions import compressed
 
 FILE_BYTES = 64 * 2**20
 
@@ -82,7 +83,8 @@ def _rewrite(store: MonthlyStore, service: Service, parts: Sequence[StoredPart],
     layouts = store.read_parts(parts)
     stacked = union_all(rows.select(*map(F.expr, as_schema(rows.columns, common)), task.alias(run)) for rows in layouts)
     dealt = stacked.repartitionById(sum(counts), run).drop(run)
-    dealt.write.option("maxRecordsPerFile", 0).partitionBy(*MONTH_COLUMNS).parquet(f"{store.path}/{_COMPACTED}/{run}")
+    writer = compressed(dealt).option("maxRecordsPerFile", 0)
+    writer.partitionBy(*MONTH_COLUMNS).parquet(f"{store.path}/{_COMPACTED}/{run}")
 
     for month in months:
         current, compacted = store.folder_of(month), f"{store.path}/{_COMPACTED}/{run}/{month.folder}"

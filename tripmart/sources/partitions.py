@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from tripmart import files
 from tripmart.runtime import use_small_scans
@@ -14,6 +14,11 @@ Partition = tuple[int | str, ...]
 _OUTDATED = "_OUTDATED"
 
 
+def compressed(rows: DataFrame) -> DataFrameWriter:
+    """A writer that uses Zstandard. It halves the hexadecimal trip ids, which Snappy leaves as they are."""
+    return rows.write.option("compression", "zstd")
+
+
 def partitions_of(rows: DataFrame, columns: Sequence[str]) -> list[Partition]:
     """The partitions that ``rows`` fall into. The list grows with the calendar, not with the rows."""
     return sorted(tuple(values) for values in rows.select(*columns).distinct().collect())
@@ -40,7 +45,7 @@ def overwrite_partitions(
         if files.exists(spark, folder):
             files.write_text(spark, f"{folder}/{_OUTDATED}")
 
-    rows.write.partitionBy(*columns).option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(path)
+    compressed(rows).partitionBy(*columns).option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(path)
 
     for folder in folders:
         if files.exists(spark, f"{folder}/{_OUTDATED}") or not files.exists(spark, folder):

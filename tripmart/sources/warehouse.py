@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 from tripmart import files
 from tripmart.functions.columns import is_any_of, quoted
 from tripmart.operators.combine import with_key_in, without_key_in
-from tripmart.sources.partitions import Partition, overwrite_partitions, partitions_of
+from tripmart.sources.partitions import Partition, compressed, overwrite_partitions, partitions_of
 
 # A merge broadcasts at most so many keys, which take some tens of MB.
 _MAX_BROADCAST_KEYS = 250_000
@@ -98,7 +98,7 @@ class Warehouse:
         state = TableState(files.unique_name(), rows.schema.toNullable().toDDL(), partition_by, built_from)
         path = self._path(name, state.version)
         rows = rows if arranged else _in_even_files(rows, partition_by)
-        rows.write.partitionBy(*partition_by).parquet(path)
+        compressed(rows).partitionBy(*partition_by).parquet(path)
         self._record(name, state)
         self.register(name, path, state.schema, partition_by)
         return self._scan(path, state.schema)
@@ -155,14 +155,14 @@ class Warehouse:
             return
 
         with files.work_folder(self.spark, f"{self.root}/{name}") as folder:
-            rows.write.parquet(f"{folder}/changes")
+            compressed(rows).parquet(f"{folder}/changes")
             changes = self._scan(f"{folder}/changes", state.schema)
             if totals:
                 touched = self.read(name).where(is_any_of(partition_by, partitions_of(changes, partition_by)))
                 merged = _in_even_files(touched.unionByName(changes).groupBy(*key).agg(*totals), partition_by)
             else:
                 merged = _upserted_partitions(self.read(name), changes, key, partition_by)
-            merged.sortWithinPartitions(*partition_by).write.parquet(f"{folder}/merged")
+            compressed(merged.sortWithinPartitions(*partition_by)).parquet(f"{folder}/merged")
             pending = f"{posixpath.basename(folder)}/merged"
             state = dataclasses.replace(state, pending=pending, built_from=built_from)
             self._record(name, state)
