@@ -20,6 +20,7 @@ from tripmart.catalog import named_queries
 from tripmart.models.inputs import Delivery
 from tripmart.models.marts import facts_by_month
 from tripmart.models.staging import stage_trips, staging_models
+from tripmart.operators.checks import Check, failing_rows
 from tripmart.operators.ranking import first_per_group_in_ranges
 from tripmart.plans import queries, updating
 from tripmart.services import YELLOW
@@ -150,3 +151,10 @@ def test_months_and_tables_store_an_id_in_little_more_than_its_sixteen_bytes(spa
     lake.warehouse.replace("t", rows, ["year", "month"])
     sizes = [path.stat().st_size / pq.read_metadata(path).num_rows for path in Path(lake.root).rglob("*.parquet")]
     assert len(sizes) == 2 and max(sizes) < 22
+
+
+def test_the_test_of_uniqueness_shuffles_only_the_ids_that_may_repeat(fixed_plans):
+    ids = fixed_plans.range(5_003, numPartitions=4).selectExpr("md5(string(id % 5000)) AS id")
+    repeats = failing_rows(Check("trips", "unique", "id", "warn"), {"trips": ids})
+    assert metric_of(repeats, "Exchange", "shuffleRecordsWritten") == [6]
+    assert [row.copies for row in repeats.collect()] == [2, 2, 2]

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tripmart.functions.columns import as_struct
 from tripmart.functions.numbers import or_zero, sum_where
 from tripmart.operators.combine import union_all
+from tripmart.runtime import materialize
 
 
 class DataTestError(RuntimeError):
@@ -55,7 +56,7 @@ def count_failures(checks: Sequence[Check], models: Mapping[str, DataFrame], by:
     """The ``failures`` under each check's ``name``, per value of the columns ``by``.
 
     ``unique`` counts the repeated values; the other tests count rows. Only ``not_null`` minds nulls.
-    The tests of rows share one scan per model, and ``unique`` shuffles nothing but its column.
+    The tests of rows share one scan per model, and ``unique`` shuffles little more than a hash of its column.
     """
     on_rows = [check for check in checks if check.test != "unique"]
     batches = [[check for check in on_rows if check.model == model] for model in models]
@@ -84,7 +85,8 @@ def failing_rows(check: Check, models: Mapping[str, DataFrame], by: Sequence[str
         return rows.where(value.isNull())
     rows = rows.where(value.isNotNull())
     if check.test == "unique":
-        return rows.groupBy(*by, value).agg(F.count("*").alias("copies")).where("copies > 1")
+        suspects = _sharing_their_hash(rows, [*by, check.column])
+        return suspects.groupBy(*by, value).agg(F.count("*").alias("copies")).where("copies > 1")
     return rows.join(_parent_values(check, models, "parent"), value == F.col("parent"), "left_anti")
 
 
@@ -114,6 +116,13 @@ def raise_on_error(report: DataFrame) -> None:
         raise DataTestError("; ".join(findings))
 
 
+def _sharing_their_hash(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """All rows whose ``columns`` repeat, and rarely another. A hash is far cheaper to shuffle than a long id."""
+    digest = F.xxhash64(*columns)
+    repeated = materialize(rows.groupBy(digest.alias("shared_hash")).count().where("count > 1").drop("count"))
+    return rows.limit(0) if repeated.isEmpty() else rows.join(repeated, digest == F.col("shared_hash"), "left_semi")
+
+
 def _count_together(batch: Sequence[Check], models: Mapping[str, DataFrame], by: Sequence[str]) -> DataFrame:
     rows, fails = _judged_rows(batch, models)
     counts = (as_struct({"name": F.lit(check.name), "failures": F.count_if(fails[check])}) for check in batch)
