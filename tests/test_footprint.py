@@ -123,6 +123,7 @@ def large_files(spark, tmp_path):
 SORTING_QUERIES = [
     "replace_reissued_months",
     "land_raw_months",
+    "dev_staging_sample",
 ]
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tripmart.functions.columns import ColumnOrName
 from tripmart.functions.numbers import log_band, share_rounded_up
-from tripmart.runtime import materialize
+from tripmart.runtime import materialize, use_small_scans
 
 # Bands of numbers are about 3% wide, so a group has few of them whatever the range of its values.
 _BANDS_PER_LOG_UNIT = 32
@@ -33,8 +33,10 @@ def one_step_back(value: ColumnOrName, keys: Sequence[str], step: ColumnOrName)
 def top_per_group(rows: DataFrame, keys: Sequence[str], order_by: Sequence[ColumnOrName], count: int) -> DataFrame:
     """The first ``count`` rows of each group, numbered from 1 in ``place``.
 
-    Spark applies this limit within each input partition too, so a hot key shuffles few rows.
+    Spark applies this limit within each input partition too, so a hot key shuffles few rows. For that
+    it sorts the partition, which therefore has to be small.
     """
+    use_small_scans(rows.sparkSession)
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order_by))
     return rows.withColumn("place", place).where(F.col("place") <= count)
 
