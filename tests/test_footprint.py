@@ -22,6 +22,7 @@ from tripmart.models.marts import facts_by_month
 from tripmart.models.staging import stage_trips, staging_models
 from tripmart.operators.checks import Check, failing_rows
 from tripmart.operators.ranking import first_per_group_in_ranges
+from tripmart.operators.timeline import daily_peaks, longest_gaps
 from tripmart.plans import queries, updating
 from tripmart.services import YELLOW
 from tripmart.sources import warehouse
@@ -125,6 +126,7 @@ SORTING_QUERIES = [
     "land_raw_months",
     "dev_staging_sample",
     "staging_yellow_trips",
+    "vendor_silences",
 ]
 
 
@@ -160,3 +162,12 @@ def test_the_test_of_uniqueness_shuffles_only_the_ids_that_may_repeat(fixed_plan
     repeats = failing_rows(Check("trips", "unique", "id", "warn"), {"trips": ids})
     assert metric_of(repeats, "Exchange", "shuffleRecordsWritten") == [6]
     assert [row.copies for row in repeats.collect()] == [2, 2, 2]
+
+
+@pytest.mark.parametrize(("given", "expected"), [("64m", str(8 * 2**20)), ("1m", "1m")])
+@pytest.mark.parametrize("operator", [lambda rows, keys: longest_gaps(rows, keys, 3), daily_peaks])
+def test_gaps_and_peaks_keep_their_shuffle_partitions_small(fixed_plans, operator, given, expected):
+    setting = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    fixed_plans.conf.set(setting, given)
+    operator(fixed_plans.range(9).selectExpr("1 AS key", "id AS instant", "id AS start", "id + 1 AS end"), ["key"])
+    assert fixed_plans.conf.get(setting) == expected

@@ -24,6 +24,7 @@ from tripmart.functions.times import DAY
 from tripmart.operators.combine import union_all
 from tripmart.operators.ranking import top_per_group
 from tripmart.operators.slicing import HOURLY, Slicing, each_slice
+from tripmart.runtime import use_small_shuffle_reads
 
 _SLICES_PER_STRETCH = 256
 
@@ -33,6 +34,7 @@ def longest_gaps(events: DataFrame, keys: Sequence[str], count: int, slicing: Sl
 
     Returns the keys, ``gap_start``, ``gap_end`` and ``place``. Of equal gaps the earlier leads.
     """
+    use_small_shuffle_reads(events.sparkSession)
     longest_first = [F.desc(F.col("instant") - F.col("gap_start")), "instant"]
 
     def with_gap_start(rows: DataFrame, *part: str) -> DataFrame:
@@ -165,6 +167,7 @@ def daily_peaks(spans: DataFrame, keys: Sequence[str], slicing: Slicing = HOURLY
     """
     if DAY % slicing.length:
         raise ValueError("A slice must not reach into two days.")
+    use_small_shuffle_reads(spans.sparkSession)
     opens, closes = {"instant": "start", "change": F.lit(1)}, {"instant": "end", "change": F.lit(-1)}
     changes = (
         spans.select(*keys, explode_rows(opens, closes))

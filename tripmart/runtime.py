@@ -16,6 +16,8 @@ _MAX_CONCURRENT_JOBS = 8
 
 # Trip records take about twelve times as much room in a sort as in a Parquet file.
 _MAX_SORTED_SCAN_BYTES = 32 * 2**20
+# Narrow rows that pass through several sorts take twenty to forty times the room that they take in a shuffle.
+_MAX_SORTED_SHUFFLE_BYTES = 8 * 2**20
 
 _SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -43,6 +45,11 @@ def use_small_scans(spark: SparkSession) -> None:
     _lower_size(spark, "spark.sql.files.maxPartitionBytes", _MAX_SORTED_SCAN_BYTES)
 
 
+def use_small_shuffle_reads(spark: SparkSession) -> None:
+    """Have Spark merge shuffle partitions up to 8 MiB only. Like :func:`use_small_scans`, this stays set."""
+    _lower_size(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", _MAX_SORTED_SHUFFLE_BYTES)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder for intermediate results that every executor can reach: ``spark.checkpoint.dir``.
 
