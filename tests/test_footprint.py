@@ -127,6 +127,7 @@ SORTING_QUERIES = [
     "dev_staging_sample",
     "staging_yellow_trips",
     "vendor_silences",
+    "publish_trip_tables",
 ]
 
 
