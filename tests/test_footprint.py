@@ -128,6 +128,7 @@ SORTING_QUERIES = [
     "staging_yellow_trips",
     "vendor_silences",
     "publish_trip_tables",
+    "staged_trips",
 ]
 
 
