@@ -129,6 +129,7 @@ SORTING_QUERIES = [
     "vendor_silences",
     "publish_trip_tables",
     "staged_trips",
+    "total_amount_mismatches",
 ]
 
 
