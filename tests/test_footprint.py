@@ -130,6 +130,7 @@ SORTING_QUERIES = [
     "publish_trip_tables",
     "staged_trips",
     "total_amount_mismatches",
+    "rejected_trips",
 ]
 
 
