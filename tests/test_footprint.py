@@ -131,6 +131,7 @@ SORTING_QUERIES = [
     "staged_trips",
     "total_amount_mismatches",
     "rejected_trips",
+    "resent_trip_groups",
 ]
 
 
