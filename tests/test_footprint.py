@@ -132,6 +132,7 @@ SORTING_QUERIES = [
     "total_amount_mismatches",
     "rejected_trips",
     "resent_trip_groups",
+    "run_data_tests",
 ]
 
 
