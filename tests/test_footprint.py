@@ -133,6 +133,7 @@ SORTING_QUERIES = [
     "rejected_trips",
     "resent_trip_groups",
     "run_data_tests",
+    "tip_propensity_model",
 ]
 
 
