@@ -134,6 +134,7 @@ SORTING_QUERIES = [
     "resent_trip_groups",
     "run_data_tests",
     "tip_propensity_model",
+    "trip_duration_model",
 ]
 
 
