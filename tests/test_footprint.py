@@ -135,6 +135,7 @@ SORTING_QUERIES = [
     "run_data_tests",
     "tip_propensity_model",
     "trip_duration_model",
+    "airport_tip_effect",
 ]
 
 
