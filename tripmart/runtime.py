@@ -18,6 +18,8 @@ _MAX_CONCURRENT_JOBS = 8
 _MAX_SORTED_SCAN_BYTES = 32 * 2**20
 # Narrow rows that pass through several sorts take twenty to forty times the room that they take in a shuffle.
 _MAX_SORTED_SHUFFLE_BYTES = 8 * 2**20
+# An open Parquet file takes a few MB, besides the compressed rows that it has not flushed yet.
+_MAX_OPEN_FILES = 32
 
 _SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -50,6 +52,18 @@ def use_small_shuffle_reads(spark: SparkSession) -> None:
     _lower_size(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", _MAX_SORTED_SHUFFLE_BYTES)
 
 
+def use_unsorted_writes(spark: SparkSession) -> None:
+    """Have a task write each row straight into its partition's file, instead of sorting all its rows first.
+
+    A task that meets 32 partitions sorts the rest of its rows, so scans are kept small too. Like
+    :func:`use_small_scans`, this stays set. A number of open files that the session has chosen is kept.
+    """
+    use_small_scans(spark)
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    if int(spark.conf.get(setting)) <= 0:
+        spark.conf.set(setting, _MAX_OPEN_FILES)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder for intermediate results that every executor can reach: ``spark.checkpoint.dir``.
 

@@ -7,7 +7,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, DataFrameWriter
 
 from tripmart import files
-from tripmart.runtime import use_small_scans
+from tripmart.runtime import use_unsorted_writes
 
 Partition = tuple[int | str, ...]
 
@@ -39,7 +39,7 @@ def overwrite_partitions(
     an empty file, also if it is new, so that it stays readable and tells an empty delivery from none.
     """
     spark = rows.sparkSession
-    use_small_scans(spark)
+    use_unsorted_writes(spark)
     folders = [f"{path}/{partition_folder(columns, partition)}" for partition in expected]
     for folder in folders:
         if files.exists(spark, folder):

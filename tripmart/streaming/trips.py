@@ -17,7 +17,7 @@ from tripmart.models.marts import SERVICE_MONTH, facts_of_records, monthly_reven
 from tripmart.models.staging import CHARGES, TRIP_KEY, all_records, is_punctual, trip_id
 from tripmart.operators.combine import union_all, without_key_in
 from tripmart.operators.ranking import first_per_group
-from tripmart.runtime import use_small_scans
+from tripmart.runtime import use_unsorted_writes
 from tripmart.services import Service
 from tripmart.sources.monthly import MONTH_COLUMNS, MonthlyStore
 from tripmart.sources.partitions import Partition, partitions_of
@@ -41,7 +41,7 @@ def start_conforming(
         raise FileExistsError(f"{destination} holds months from batch jobs, which the stream's log would hide.")
     if store.is_streamed() and not files.exists(store.spark, checkpoint):
         raise FileExistsError(f"{destination} was written under another checkpoint, so Spark would skip new batches.")
-    use_small_scans(store.spark)
+    use_unsorted_writes(store.spark)
     conformed = conform_trips(feed, service)
     return writer(conformed, checkpoint, every).format("parquet").partitionBy(*MONTH_COLUMNS).start(destination)
 
