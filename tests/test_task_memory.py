@@ -3,12 +3,19 @@
 from __future__ import annotations
 
 import re
+from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
 from tests.comparing import assert_same_rows, specified
+from tests.made_up import trip, write_delivery
+from tests.test_scale import metric_of, most_rows_in_a_task
+from tripmart import runtime
 from tripmart.catalog import named_queries
+from tripmart.models.inputs import Delivery
+from tripmart.models.staging import stage_trips
+from tripmart.services import YELLOW
 
 
 @pytest.fixture
@@ -20,6 +27,18 @@ def session(spark):
     return session
 
 
+@pytest.fixture
+def small_partitions(monkeypatch):
+    """Let 4 KiB of files fill a partition, so that a few thousand records count as a large delivery."""
+    monkeypatch.setattr(runtime, "_SCANNED_BYTES_PER_PARTITION", 4096, raising=False)
+
+
+def yellow_delivery(session: SparkSession, folder: Path, trips: int, copies_of_one: int = 0) -> Delivery:
+    """A delivery with one row group of distinct trips, and of copies of a record without times."""
+    records = [trip(YELLOW, f"2020-01-10 09:00:00.{number:06}") for number in range(trips)]
+    return Delivery(session, write_delivery(folder, yellow_trips=records + [trip(YELLOW, None)] * copies_of_one))
+
+
 def executions(session: SparkSession) -> dict[int, str]:
     """The operator trees of the latest queries and writes, by their running number."""
     session.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
@@ -44,3 +63,35 @@ def test_landing_sorts_no_records(session, deliveries):
     result, trees = run_query(session, "land_raw_months", deliveries["odd"])
     assert any("WriteFiles" in tree for tree in trees) and not any(map(sorts_a_scan, trees))
     assert_same_rows(result, specified("land_raw_months", deliveries["odd"]))
+
+
+@pytest.mark.parametrize("by_time", [False, True])
+@pytest.mark.parametrize("trips", [1_000, 6_000])
+def test_staging_takes_more_tasks_for_more_records(session, small_partitions, tmp_path, trips, by_time):
+    staged = stage_trips(yellow_delivery(session, tmp_path, trips).conformed("yellow_trips"), YELLOW, by_time=by_time)
+    assert metric_of(staged, "Exchange", "shuffleRecordsWritten") == [trips]
+    assert most_rows_in_a_task(staged) < 500
+
+
+def test_copies_of_one_record_do_not_pile_up_in_a_task(session, small_partitions, tmp_path):
+    delivery = yellow_delivery(session, tmp_path, 1_000, copies_of_one=60_000)
+    staged = stage_trips(delivery.conformed("yellow_trips"), YELLOW)
+    assert most_rows_in_a_task(staged) < 500 and staged.count() == 1_001
+
+
+def test_a_larger_number_of_shuffle_partitions_is_kept(session, small_partitions, tmp_path):
+    session.conf.set("spark.sql.shuffle.partitions", 999)
+    yellow_delivery(session, tmp_path, 1_000).staged()
+    assert session.conf.get("spark.sql.shuffle.partitions") == "999"
+
+
+STAGING_QUERIES = [
+    "staging_yellow_trips",
+]
+
+
+@pytest.mark.parametrize("name", STAGING_QUERIES)
+def test_large_files_are_dealt_out_before_they_are_sorted(session, small_partitions, deliveries, name):
+    result, trees = run_query(session, name, deliveries["odd"])
+    assert any("Window" in tree for tree in trees) and not any(map(sorts_a_scan, trees))
+    assert_same_rows(result, specified(name, deliveries["odd"]))

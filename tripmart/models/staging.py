@@ -16,7 +16,7 @@ from tripmart.functions.columns import ColumnOrName
 from tripmart.functions.times import in_file_month, month_end, month_start
 from tripmart.models.conform import conformed_types
 from tripmart.operators.combine import union_all, with_key_in
-from tripmart.operators.ranking import first_per_group, first_per_group_in_ranges
+from tripmart.operators.ranking import first_per_group_in_parts, first_per_group_in_ranges
 from tripmart.services import Service
 
 Conformed = Mapping[Service, DataFrame]
@@ -235,7 +235,8 @@ def _choose(
         records = records.select(*sorted(records.columns, key=lambda name: name in _VARIED))
         if by_time:
             return first_per_group_in_ranges(records, key, order, ["pickup_datetime", "vendorid"])
-        return first_per_group(records, key, order)
+        # Spark drops a constant service from the window's keys, and would shuffle again if rows were dealt by it.
+        return first_per_group_in_parts(records, key, order, [name for name in key if name != "service_type"])
 
     return union_all(map(best, sets)).select(*map(_staged_column, columns))
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tripmart.functions.columns import ColumnOrName
 from tripmart.functions.numbers import log_band, share_rounded_up
-from tripmart.runtime import materialize, use_small_scans
+from tripmart.runtime import materialize, partitions_needed, use_shuffle_partitions, use_small_scans
 
 # Bands of numbers are about 3% wide, so a group has few of them whatever the range of its values.
 _BANDS_PER_LOG_UNIT = 32
@@ -46,21 +46,27 @@ def first_per_group(rows: DataFrame, keys: Sequence[str], order_by: Sequence[Col
     return top_per_group(rows, keys, order_by, 1).drop("place")
 
 
-def first_per_group_in_ranges(
-    rows: DataFrame, keys: Sequence[str], order_by: Sequence[ColumnOrName], ranged: Sequence[str]
+def first_per_group_in_parts(
+    rows: DataFrame, keys: Sequence[str], order_by: Sequence[ColumnOrName], hashed: Sequence[str]
 ) -> DataFrame:
-    """:func:`first_per_group`, from a shuffle that leaves each task with one range of the keys ``ranged``.
+    """:func:`first_per_group` for rows of files in which most keys occur once, in tasks of bounded size.
 
-    Crowded groups are cut to their first row beforehand, so that none piles up in a task. Which ones
-    these are is estimated at once, from a scan of the keys. The result does not depend on the estimate.
+    A scan cannot be cut finer than a row group, so the rows are dealt out by the keys ``hashed`` before they are
+    sorted, to as many tasks as their files need. Files that one task can sort are spared the search for crowds.
     """
-    group = F.xxhash64(*keys)
-    sizes = rows.select(group.alias("group")).sample(_PROBED_SHARE, seed=0).groupBy("group").count()
-    crowds = sizes.where(F.col("count") >= _CROWD_IN_PROBE).orderBy(F.desc("count")).take(_MAX_CROWDS)
-    if crowds:
-        is_crowded = group.isin([crowd.group for crowd in crowds])
-        rows = rows.where(~is_crowded).unionByName(first_per_group(rows.where(is_crowded), keys, order_by))
-    return first_per_group(rows.repartitionByRange(*ranged), keys, order_by)
+    partitions = partitions_needed(rows)
+    if partitions > 1:
+        use_shuffle_partitions(rows.sparkSession, partitions)
+        rows = _without_crowds(rows, keys, order_by).repartition(*hashed)
+    return first_per_group(rows, keys, order_by)
+
+
+def first_per_group_in_ranges(
+    rows: DataFrame, keys: Sequence[str], order_by: Sequence[ColumnOrName], ranged: Sequence[str]
+) -> DataFrame:
+    """:func:`first_per_group`, from a shuffle that leaves each task with one range of the keys ``ranged``."""
+    use_shuffle_partitions(rows.sparkSession, partitions_needed(rows))
+    return first_per_group(_without_crowds(rows, keys, order_by).repartitionByRange(*ranged), keys, order_by)
 
 
 def exact_quantiles(rows: DataFrame, keys: Sequence[str], value: str, quantiles: Mapping[str, Fraction]) -> DataFrame:
@@ -105,6 +111,21 @@ def lowest_digests(rows: DataFrame, keys: Sequence[str], digest: str, share: Fra
     )
 
 
+def _without_crowds(rows: DataFrame, keys: Sequence[str], order_by: Sequence[ColumnOrName]) -> DataFrame:
+    """Cut crowded groups to their first row, so that a shuffle piles none of them up in a task.
+
+    Which ones these are is estimated at once, from a scan of the keys. Every group keeps its first row
+    whatever the estimate.
+    """
+    group = F.xxhash64(*keys)
+    sizes = rows.select(group.alias("group")).sample(_PROBED_SHARE, seed=0).groupBy("group").count()
+    crowds = sizes.where(F.col("count") >= _CROWD_IN_PROBE).orderBy(F.desc("count")).take(_MAX_CROWDS)
+    if not crowds:
+        return rows
+    is_crowded = group.isin([crowd.group for crowd in crowds])
+    return rows.where(~is_crowded).unionByName(first_per_group(rows.where(is_crowded), keys, order_by))
+
+
 def _bands(banded: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per group and band: its size, the rows in the bands ``preceding`` it, and the size of the group."""
     group = Window.partitionBy(*keys)

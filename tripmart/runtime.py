@@ -2,22 +2,29 @@
 
 from __future__ import annotations
 
+import math
 import tempfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from threading import Lock
 
+from py4j.java_gateway import JavaObject
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmart import files
 
 _MAX_CONCURRENT_JOBS = 8
+# Jobs that run side by side share their session, and none may undo what another has just raised.
+_SETTINGS_LOCK = Lock()
 
 # Trip records take about twelve times as much room in a sort as in a Parquet file.
 _MAX_SORTED_SCAN_BYTES = 32 * 2**20
 # Narrow rows that pass through several sorts take twenty to forty times the room that they take in a shuffle.
 _MAX_SORTED_SHUFFLE_BYTES = 8 * 2**20
+# So much of the files is under a million trip records, which one task sorts in some 250 MB.
+_SCANNED_BYTES_PER_PARTITION = 16 * 2**20
 # An open Parquet file takes a few MB, besides the compressed rows that it has not flushed yet.
 _MAX_OPEN_FILES = 32
 
@@ -52,6 +59,22 @@ def use_small_shuffle_reads(spark: SparkSession) -> None:
     _lower_size(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", _MAX_SORTED_SHUFFLE_BYTES)
 
 
+def partitions_needed(rows: DataFrame) -> int:
+    """How many tasks should share a sort of ``rows``: one for each 16 MiB of the files that they are read from.
+
+    No job runs. Rows that come out of a join, an aggregate or memory are of unknown size, and count as none.
+    """
+    return math.ceil(_scanned_bytes(rows.select()._jdf.queryExecution().sparkPlan()) / _SCANNED_BYTES_PER_PARTITION)
+
+
+def use_shuffle_partitions(spark: SparkSession, at_least: int) -> None:
+    """Raise the number of shuffle partitions. Like :func:`use_small_scans`, this stays set. A larger one is kept."""
+    setting = "spark.sql.shuffle.partitions"
+    with _SETTINGS_LOCK:
+        if int(spark.conf.get(setting)) < at_least:
+            spark.conf.set(setting, at_least)
+
+
 def use_unsorted_writes(spark: SparkSession) -> None:
     """Have a task write each row straight into its partition's file, instead of sorting all its rows first.
 
@@ -116,6 +139,16 @@ def concurrently[Item, Result](
         return [future.result() for future in running]
 
 
+def _scanned_bytes(step: JavaObject) -> int:
+    kind = step.getClass().getSimpleName()
+    if kind == "FileSourceScanExec":
+        return step.selectedPartitions().totalFileSize()
+    if kind not in ("ProjectExec", "FilterExec", "UnionExec"):
+        return 0
+    inputs = step.children()
+    return sum(_scanned_bytes(inputs.apply(index)) for index in range(inputs.size()))
+
+
 def _lower_size(spark: SparkSession, setting: str, max_bytes: int) -> None:
     if spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(spark.conf.get(setting)) > max_bytes:
         spark.conf.set(setting, max_bytes)
