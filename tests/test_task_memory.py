@@ -95,3 +95,11 @@ def test_large_files_are_dealt_out_before_they_are_sorted(session, small_partiti
     result, trees = run_query(session, name, deliveries["odd"])
     assert any("Window" in tree for tree in trees) and not any(map(sorts_a_scan, trees))
     assert_same_rows(result, specified(name, deliveries["odd"]))
+
+
+def test_publishing_deals_the_days_out_and_plans_no_sort_before_a_write(session, small_partitions, deliveries):
+    result, trees = run_query(session, "publish_trip_tables", deliveries["odd"])
+    copies = [tree for tree in trees if "WriteFiles" in tree and "_trips_external" in tree]
+    assert len(copies) == 2 and not any("Sort" in tree for tree in copies) and not any(map(sorts_a_scan, trees))
+    assert int(session.conf.get("spark.sql.shuffle.partitions")) > 1
+    assert_same_rows(result, specified("publish_trip_tables", deliveries["odd"]))

@@ -16,7 +16,7 @@ from tripmart.models.conform import as_schema, common_schema, conformed_ddl, sta
 from tripmart.models.marts import SERVICE_MONTH
 from tripmart.models.staging import Conformed, all_records
 from tripmart.operators.combine import tagged, union_all
-from tripmart.runtime import concurrently
+from tripmart.runtime import concurrently, partitions_needed, use_shuffle_partitions, use_unsorted_writes
 from tripmart.services import SERVICES, Service
 from tripmart.sources.lake import Lake
 from tripmart.sources.monthly import MONTH_COLUMNS, MonthlyStore, StoredPart
@@ -89,6 +89,9 @@ def publish_by_pickup_date(lake: Lake) -> DataFrame:
     """
     register_sources(lake)
     sources = trip_sources(lake.warehouse)
+    # The more records there are, the fewer days a task gets, until it can write them all without a sort.
+    use_shuffle_partitions(lake.spark, max(map(partitions_needed, sources.values())))
+    use_unsorted_writes(lake.spark)
 
     def publish(service: Service) -> DataFrame:
         dated = sources[service].withColumn("pickup_date", date_of(service.pickup))
