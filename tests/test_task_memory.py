@@ -87,6 +87,7 @@ def test_a_larger_number_of_shuffle_partitions_is_kept(session, small_partitions
 
 STAGING_QUERIES = [
     "staging_yellow_trips",
+    "staged_trips",
 ]
 
 
