@@ -89,6 +89,7 @@ STAGING_QUERIES = [
     "staging_yellow_trips",
     "staged_trips",
     "total_amount_mismatches",
+    "rejected_trips",
 ]
 
 
