@@ -15,6 +15,7 @@ from tripmart import runtime
 from tripmart.catalog import named_queries
 from tripmart.models.inputs import Delivery
 from tripmart.models.staging import stage_trips
+from tripmart.operators.timeline import with_neighbour_count
 from tripmart.services import YELLOW
 
 
@@ -90,6 +91,7 @@ STAGING_QUERIES = [
     "staged_trips",
     "total_amount_mismatches",
     "rejected_trips",
+    "resent_trip_groups",
 ]
 
 
@@ -106,3 +108,10 @@ def test_publishing_deals_the_days_out_and_plans_no_sort_before_a_write(session,
     assert len(copies) == 2 and not any("Sort" in tree for tree in copies) and not any(map(sorts_a_scan, trees))
     assert int(session.conf.get("spark.sql.shuffle.partitions")) > 1
     assert_same_rows(result, specified("publish_trip_tables", deliveries["odd"]))
+
+
+def test_the_neighbours_of_stored_events_are_counted_in_many_tasks(session, small_partitions):
+    events = runtime.materialize(session.range(6_000).selectExpr("id % 3000 AS key", "id DIV 3000 AS instant"))
+    counted = with_neighbour_count(events, ["key"], 1)
+    assert most_rows_in_a_task(counted) < 3_000
+    assert counted.where("neighbours = 1").count() == 6_000

@@ -24,7 +24,7 @@ from tripmart.functions.times import DAY
 from tripmart.operators.combine import union_all
 from tripmart.operators.ranking import top_per_group
 from tripmart.operators.slicing import HOURLY, Slicing, each_slice
-from tripmart.runtime import use_small_shuffle_reads
+from tripmart.runtime import partitions_needed, use_shuffle_partitions, use_small_shuffle_reads
 
 _SLICES_PER_STRETCH = 256
 
@@ -70,6 +70,7 @@ def with_neighbour_count(events: DataFrame, keys: Sequence[str], reach: int, sli
     """
     if reach <= 0:
         raise ValueError("The reach must be positive.")
+    use_shuffle_partitions(events.sparkSession, partitions_needed(events))
     instant = F.col("instant")
     visits = events.withColumn("slice", each_slice(instant - reach, instant + reach, slicing.length))
     calm, crowded = dataclasses.replace(slicing, tick=math.gcd(slicing.tick, reach)).split(visits)
