@@ -92,6 +92,7 @@ STAGING_QUERIES = [
     "total_amount_mismatches",
     "rejected_trips",
     "resent_trip_groups",
+    "run_data_tests",
 ]
 
 
