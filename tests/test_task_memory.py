@@ -116,3 +116,17 @@ def test_the_neighbours_of_stored_events_are_counted_in_many_tasks(session, smal
     counted = with_neighbour_count(events, ["key"], 1)
     assert most_rows_in_a_task(counted) < 3_000
     assert counted.where("neighbours = 1").count() == 6_000
+
+
+MODELS = [
+    "tip_propensity_model",
+]
+
+
+@pytest.mark.parametrize("name", MODELS)
+def test_models_score_the_same_trips_when_their_files_are_dealt_out(session, deliveries, request, name):
+    whole, _ = run_query(session, name, deliveries["odd"])
+    request.getfixturevalue("small_partitions")
+    dealt_out, trees = run_query(session, name, deliveries["odd"])
+    assert whole.num_rows and not any(map(sorts_a_scan, trees))
+    assert_same_rows(dealt_out, whole)
