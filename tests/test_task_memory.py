@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows, specified
 from tests.made_up import trip, write_delivery
@@ -132,3 +133,54 @@ def test_models_score_the_same_trips_when_their_files_are_dealt_out(session, del
     dealt_out, trees = run_query(session, name, deliveries["odd"])
     assert whole.num_rows and not any(map(sorts_a_scan, trees))
     assert_same_rows(dealt_out, whole)
+
+
+MERGED_SIZE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+
+
+@pytest.fixture
+def merging(spark, monkeypatch):
+    """A session that would merge a whole shuffle into one task. To the library, 2 KiB count as a small read."""
+    monkeypatch.setattr(runtime, "_MAX_SORTED_SHUFFLE_BYTES", 2048)
+    session = spark.newSession()
+    session.conf.set(MERGED_SIZE, "1g")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.parallelismFirst", False)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", 1)
+    return session
+
+
+@pytest.mark.parametrize("by_time", [False, True])
+@pytest.mark.parametrize("initial_partitions", [None, 2])
+def test_adaptive_execution_keeps_staging_tasks_small(merging, small_partitions, tmp_path, initial_partitions, by_time):
+    if initial_partitions:
+        merging.conf.set("spark.sql.adaptive.coalescePartitions.initialPartitionNum", initial_partitions)
+    staged = stage_trips(yellow_delivery(merging, tmp_path, 3_000).conformed("yellow_trips"), YELLOW, by_time=by_time)
+    per_task = [row["count"] for row in staged.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 3_000 and max(per_task) < 500
+
+
+@pytest.mark.parametrize("by_time", [False, True])
+def test_staging_small_files_leaves_the_merging_of_partitions_alone(merging, tmp_path, by_time):
+    stage_trips(yellow_delivery(merging, tmp_path, 1_000).conformed("yellow_trips"), YELLOW, by_time=by_time)
+    assert merging.conf.get(MERGED_SIZE) == "1g"
+
+
+UNMERGED_QUERIES = [
+    "staged_trips",
+]
+
+
+@pytest.mark.parametrize("name", UNMERGED_QUERIES)
+def test_a_query_gets_all_the_tasks_that_its_files_need(merging, small_partitions, tmp_path, name):
+    delivery, context = yellow_delivery(merging, tmp_path, 3_000), merging.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", delivery.folder)
+    try:
+        named_queries()[name](merging, delivery.folder).collect()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(delivery.folder))
+    stages = [tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds]
+    needed = runtime.partitions_needed(delivery.table("yellow_trips"))
+    assert max(stage.numTasks for stage in stages if stage) >= needed > 5

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tripmart.functions.columns import ColumnOrName
 from tripmart.functions.numbers import log_band, share_rounded_up
-from tripmart.runtime import materialize, partitions_needed, use_shuffle_partitions, use_small_scans
+from tripmart.runtime import materialize, partitions_needed, use_small_scans, use_small_sorts
 
 # Bands of numbers are about 3% wide, so a group has few of them whatever the range of its values.
 _BANDS_PER_LOG_UNIT = 32
@@ -56,7 +56,7 @@ def first_per_group_in_parts(
     """
     partitions = partitions_needed(rows)
     if partitions > 1:
-        use_shuffle_partitions(rows.sparkSession, partitions)
+        use_small_sorts(rows.sparkSession, partitions)
         rows = _without_crowds(rows, keys, order_by).repartition(*hashed)
     return first_per_group(rows, keys, order_by)
 
@@ -65,7 +65,7 @@ def first_per_group_in_ranges(
     rows: DataFrame, keys: Sequence[str], order_by: Sequence[ColumnOrName], ranged: Sequence[str]
 ) -> DataFrame:
     """:func:`first_per_group`, from a shuffle that leaves each task with one range of the keys ``ranged``."""
-    use_shuffle_partitions(rows.sparkSession, partitions_needed(rows))
+    use_small_sorts(rows.sparkSession, partitions_needed(rows))
     return first_per_group(_without_crowds(rows, keys, order_by).repartitionByRange(*ranged), keys, order_by)
 
 

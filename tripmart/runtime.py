@@ -69,10 +69,21 @@ def partitions_needed(rows: DataFrame) -> int:
 
 def use_shuffle_partitions(spark: SparkSession, at_least: int) -> None:
     """Raise the number of shuffle partitions. Like :func:`use_small_scans`, this stays set. A larger one is kept."""
-    setting = "spark.sql.shuffle.partitions"
     with _SETTINGS_LOCK:
-        if int(spark.conf.get(setting)) < at_least:
-            spark.conf.set(setting, at_least)
+        # Where the second is set, adaptive execution goes by it instead of the first.
+        for setting in ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.initialPartitionNum"):
+            if int(spark.conf.get(setting) or at_least) < at_least:
+                spark.conf.set(setting, at_least)
+
+
+def use_small_sorts(spark: SparkSession, partitions: int) -> None:
+    """Have at least so many ``partitions`` share a sort after a shuffle. Like :func:`use_small_scans`, this stays set.
+
+    Their number alone bounds no task, since adaptive execution merges them again by their compressed size.
+    """
+    if partitions > 1:
+        use_shuffle_partitions(spark, partitions)
+        use_small_shuffle_reads(spark)
 
 
 def use_unsorted_writes(spark: SparkSession) -> None:
