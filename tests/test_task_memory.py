@@ -168,6 +168,7 @@ def test_staging_small_files_leaves_the_merging_of_partitions_alone(merging, tmp
 UNMERGED_QUERIES = [
     "staged_trips",
     "total_amount_mismatches",
+    "rejected_trips",
 ]
 
 
