@@ -169,6 +169,7 @@ UNMERGED_QUERIES = [
     "staged_trips",
     "total_amount_mismatches",
     "rejected_trips",
+    "run_data_tests",
 ]
 
 
