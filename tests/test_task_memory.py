@@ -6,16 +6,17 @@ import re
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows, specified
 from tests.made_up import trip, write_delivery
-from tests.test_scale import metric_of, most_rows_in_a_task
+from tests.test_scale import metric_of, most_rows_in_a_task, operators_of
 from tripmart import runtime
 from tripmart.catalog import named_queries
 from tripmart.models.inputs import Delivery
 from tripmart.models.staging import stage_trips
+from tripmart.operators import ranking
 from tripmart.operators.timeline import with_neighbour_count
 from tripmart.services import YELLOW
 
@@ -190,3 +191,51 @@ def test_a_query_gets_all_the_tasks_that_its_files_need(merging, small_partition
     stages = [tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds]
     needed = runtime.partitions_needed(delivery.table("yellow_trips"))
     assert max(stage.numTasks for stage in stages if stage) >= needed > 5
+
+
+@pytest.fixture
+def few_rows_per_task(monkeypatch):
+    """Let 200 records fill a partition, and probe enough of so few to tell how many there are."""
+    monkeypatch.setattr(runtime, "_ROWS_PER_PARTITION", 200, raising=False)
+    monkeypatch.setattr(ranking, "_PROBED_SHARE", 0.5)
+
+
+def buffers_what_it_deals_out(rows: DataFrame) -> bool:
+    """Whether the tasks that deal out the yellow records hold them in memory, instead of writing them straight."""
+    steps = operators_of(rows._jdf.queryExecution().executedPlan())
+    shuffles = (step for step in steps if step.nodeName() == "Exchange")
+    dealing = next(step for step in shuffles if step.shuffleOrigin().toString().startswith("REPARTITION"))
+    return "Bypass" not in dealing.shuffleDependency().shuffleHandle().getClass().getSimpleName()
+
+
+@pytest.mark.parametrize("by_time", [False, True])
+def test_a_large_row_group_is_not_buffered(session, small_partitions, few_rows_per_task, tmp_path, by_time):
+    session.conf.set("spark.sql.shuffle.partitions", 300)
+    staged = stage_trips(yellow_delivery(session, tmp_path, 3_000).conformed("yellow_trips"), YELLOW, by_time=by_time)
+    assert not buffers_what_it_deals_out(staged) and staged.count() == 3_000
+
+
+def test_the_airport_fit_buffers_no_row_group(session, small_partitions, few_rows_per_task, deliveries, monkeypatch):
+    monkeypatch.setattr(runtime, "_ROWS_PER_PARTITION", 5, raising=False)
+    session.conf.set("spark.sql.shuffle.partitions", 300)
+    fits = named_queries()["airport_tip_effect"](session, deliveries["odd"])
+    assert not buffers_what_it_deals_out(fits)
+    assert_same_rows(fits.toArrow(), specified("airport_tip_effect", deliveries["odd"]))
+
+
+@pytest.mark.parametrize(
+    ("row_count", "most_in_a_task", "partitions"),
+    [(240_000_000, 12_000_000, 200), (24_000_000, 1_800_000, None), (24_000_000_000, 12_000_000, None)],
+)
+def test_partitions_are_held_back_only_where_that_saves_memory(session, row_count, most_in_a_task, partitions):
+    session.conf.set("spark.sql.shuffle.partitions", 300)
+    assert runtime.size_shuffle(session.range(1), row_count, most_in_a_task) == partitions
+
+
+@pytest.mark.parametrize("by_time", [False, True])
+def test_well_compressed_files_get_tasks_by_their_records(session, few_rows_per_task, monkeypatch, tmp_path, by_time):
+    delivery = yellow_delivery(session, tmp_path, 3_000)
+    half_the_file = Path(delivery.path("yellow_trips")).stat().st_size // 2
+    monkeypatch.setattr(runtime, "_SCANNED_BYTES_PER_PARTITION", half_the_file)
+    staged = stage_trips(delivery.conformed("yellow_trips"), YELLOW, by_time=by_time)
+    assert most_rows_in_a_task(staged) < 500 and staged.count() == 3_000

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tripmart.functions.columns import ColumnOrName
 from tripmart.functions.numbers import log_band, share_rounded_up
-from tripmart.runtime import materialize, partitions_needed, use_small_scans, use_small_sorts
+from tripmart.runtime import materialize, partitions_needed, size_shuffle, use_small_scans
 
 # Bands of numbers are about 3% wide, so a group has few of them whatever the range of its values.
 _BANDS_PER_LOG_UNIT = 32
@@ -52,12 +52,10 @@ def first_per_group_in_parts(
     """:func:`first_per_group` for rows of files in which most keys occur once, in tasks of bounded size.
 
     A scan cannot be cut finer than a row group, so the rows are dealt out by the keys ``hashed`` before they are
-    sorted, to as many tasks as their files need. Files that one task can sort are spared the search for crowds.
+    sorted, to as many tasks as they need. Files that one task can sort are spared the search for crowds.
     """
-    partitions = partitions_needed(rows)
-    if partitions > 1:
-        use_small_sorts(rows.sparkSession, partitions)
-        rows = _without_crowds(rows, keys, order_by).repartition(*hashed)
+    if partitions_needed(rows) > 1:
+        rows = _dealt_out(rows, keys, order_by, hashed, in_ranges=False)
     return first_per_group(rows, keys, order_by)
 
 
@@ -65,8 +63,7 @@ def first_per_group_in_ranges(
     rows: DataFrame, keys: Sequence[str], order_by: Sequence[ColumnOrName], ranged: Sequence[str]
 ) -> DataFrame:
     """:func:`first_per_group`, from a shuffle that leaves each task with one range of the keys ``ranged``."""
-    use_small_sorts(rows.sparkSession, partitions_needed(rows))
-    return first_per_group(_without_crowds(rows, keys, order_by).repartitionByRange(*ranged), keys, order_by)
+    return first_per_group(_dealt_out(rows, keys, order_by, ranged, in_ranges=True), keys, order_by)
 
 
 def exact_quantiles(rows: DataFrame, keys: Sequence[str], value: str, quantiles: Mapping[str, Fraction]) -> DataFrame:
@@ -111,19 +108,34 @@ def lowest_digests(rows: DataFrame, keys: Sequence[str], digest: str, share: Fra
     )
 
 
-def _without_crowds(rows: DataFrame, keys: Sequence[str], order_by: Sequence[ColumnOrName]) -> DataFrame:
-    """Cut crowded groups to their first row, so that a shuffle piles none of them up in a task.
+def _dealt_out(
+    rows: DataFrame, keys: Sequence[str], order_by: Sequence[ColumnOrName], by: Sequence[str], *, in_ranges: bool
+) -> DataFrame:
+    """Shuffle rows into small tasks. Crowded groups are cut to their first row before, so that none piles up.
 
-    Which ones these are is estimated at once, from a scan of the keys. Every group keeps its first row
-    whatever the estimate.
+    Which ones these are, and how many rows there are, is estimated at once, from a scan of the keys. Every
+    group keeps its first row whatever the estimate.
     """
     group = F.xxhash64(*keys)
-    sizes = rows.select(group.alias("group")).sample(_PROBED_SHARE, seed=0).groupBy("group").count()
-    crowds = sizes.where(F.col("count") >= _CROWD_IN_PROBE).orderBy(F.desc("count")).take(_MAX_CROWDS)
-    if not crowds:
-        return rows
-    is_crowded = group.isin([crowd.group for crowd in crowds])
-    return rows.where(~is_crowded).unionByName(first_per_group(rows.where(is_crowded), keys, order_by))
+    row_count, most_in_a_task, crowds = _probe(rows, group)
+    partitions = size_shuffle(rows, row_count, most_in_a_task)
+    if crowds:
+        is_crowded = group.isin(crowds)
+        rows = rows.where(~is_crowded).unionByName(first_per_group(rows.where(is_crowded), keys, order_by))
+    deal = rows.repartitionByRange if in_ranges else rows.repartition
+    return deal(partitions, *by) if partitions else deal(*by)
+
+
+def _probe(rows: DataFrame, group: Column) -> tuple[int, int, list[int]]:
+    """Estimate the number of rows, the most that one task reads, and the values of ``group`` that are crowded."""
+    use_small_scans(rows.sparkSession)  # The tasks counted here must be those that will feed the shuffle.
+    sample = rows.select(group.alias("group"), F.spark_partition_id().alias("task")).sample(_PROBED_SHARE, seed=0)
+    sizes = sample.groupingSets([["group"], ["task"]], "group", "task").count()
+    in_task = F.when(F.isnotnull("task"), F.col("count") / _PROBED_SHARE)
+    crowd = F.when(F.isnull("task") & (F.col("count") >= _CROWD_IN_PROBE), F.struct("count", "group"))
+    largest_crowds = F.slice(F.sort_array(F.collect_list(crowd), asc=False), 1, _MAX_CROWDS)
+    row_count, most_in_a_task, crowds = sizes.agg(F.sum(in_task), F.max(in_task), largest_crowds["group"]).first()
+    return round(row_count or 0), round(most_in_a_task or 0), crowds
 
 
 def _bands(banded: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -25,8 +25,12 @@ _MAX_SORTED_SCAN_BYTES = 32 * 2**20
 _MAX_SORTED_SHUFFLE_BYTES = 8 * 2**20
 # So much of the files is under a million trip records, which one task sorts in some 250 MB.
 _SCANNED_BYTES_PER_PARTITION = 16 * 2**20
+# The same bound for files that compress better than usual.
+_ROWS_PER_PARTITION = 1_000_000
 # An open Parquet file takes a few MB, besides the compressed rows that it has not flushed yet.
 _MAX_OPEN_FILES = 32
+# Where the second is set, adaptive execution goes by it instead of the first.
+_PARTITION_SETTINGS = ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.initialPartitionNum")
 
 _SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -70,8 +74,7 @@ def partitions_needed(rows: DataFrame) -> int:
 def use_shuffle_partitions(spark: SparkSession, at_least: int) -> None:
     """Raise the number of shuffle partitions. Like :func:`use_small_scans`, this stays set. A larger one is kept."""
     with _SETTINGS_LOCK:
-        # Where the second is set, adaptive execution goes by it instead of the first.
-        for setting in ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.initialPartitionNum"):
+        for setting in _PARTITION_SETTINGS:
             if int(spark.conf.get(setting) or at_least) < at_least:
                 spark.conf.set(setting, at_least)
 
@@ -86,6 +89,21 @@ def use_small_sorts(spark: SparkSession, partitions: int) -> None:
         use_small_shuffle_reads(spark)
 
 
+def size_shuffle(rows: DataFrame, row_count: int, most_in_a_task: int) -> int | None:
+    """:func:`use_small_sorts` for ``rows``. Returns the partitions to deal them into, if not the session's number.
+
+    Beyond ``spark.shuffle.sort.bypassMergeThreshold`` partitions, a task buffers all that it deals out, which is
+    at least a row group. The shuffle stays at that threshold where such a buffer would outgrow the sorts.
+    """
+    spark = rows.sparkSession
+    use_small_sorts(spark, max(partitions_needed(rows), math.ceil(row_count / _ROWS_PER_PARTITION)))
+    unbuffered = int(spark.conf.get("spark.shuffle.sort.bypassMergeThreshold", "200"))
+    is_buffered = any(int(spark.conf.get(setting) or 0) > unbuffered for setting in _PARTITION_SETTINGS)
+    usual_scan = _ROWS_PER_PARTITION * 2  # A task reads 32 MiB of files, and a partition stands for 16.
+    outgrows_sorts = most_in_a_task > usual_scan and most_in_a_task * unbuffered > row_count
+    return unbuffered if is_buffered and outgrows_sorts else None
+
+
 def use_unsorted_writes(spark: SparkSession) -> None:
     """Have a task write each row straight into its partition's file, instead of sorting all its rows first.
 
