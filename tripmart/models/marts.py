raw_files_to_marts: let the data tests read the stored facts

Symptom: A first run read 61.1 million rows for 4.8 million records and staged every trip twice, once for the facts and once for the data tests.
Evidence: The tests scanned all records three times (misfiled records, crowded keys, a 176 MB shuffle) and wrote 4.5 million staged trips, of which 4.3 million are also stored as facts.
Fix: The tests now follow the marts and read those trips from the fact table. One scan sets aside the misfiled and otherwise unsound records, and only these are staged. Stale facts or a zone id listed twice still get the full staging.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1785 -> 1807 s, shuffle 5.10 -> 3.77 GB, spill 0.00 -> 0.00 GB, read 7.90 -> 5.52 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 101 -> 85 MB; at 6 GB of input CPU 8838 -> 7933 s, shuffle 30.40 -> 22.49 GB, spill 0.00 -> 0.00 GB, read 46.39 -> 32.04 GB, longest task 10 -> 14 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 2320 -> 1696 s, shuffle 5.08 -> 3.81 GB, spill 0.00 -> 0.00 GB, read 7.85 -> 5.57 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 101 -> 86 MB.

@@ -7,10 +7,10 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.functions.times import in_file_month, month_end, seconds_between
+from tripmart.functions.times import in_file_month, month_end, month_start, seconds_between
 from tripmart.models.staging import TRIP_KEY, Conformed, record_sets, stage_punctual_trips, trip_id
 from tripmart.operators.combine import union_all
-from tripmart.runtime import materialize
+from tripmart.runtime import materialize, partitions_needed, use_small_sorts
 from tripmart.services import Service
 
 DIMENSION, FACTS, MONTHLY = "dim_zones", "fact_trips", "fact_trips_monthly"
@@ -167,6 +167,25 @@ def with_rejection_reason(staged: DataFrame, dimension: DataFrame) -> DataFrame:
     return with_zones(staged, dimension, "left").select(*staged.columns, reason.alias("reason"))
 
 
+def unsound_records(records: DataFrame, dimension: DataFrame) -> DataFrame:
+    """The trip records with a vendor that break a rule of the fact table, the misfiled ones included.
+
+    The record chosen for a trip that is no fact is one of these, so staging them alone gets every such trip
+    right. It also gives trips in which a sound record wins, and :func:`without_facts` drops those.
+    """
+    is_timely = (F.col("pickup_datetime") >= month_start()) & ends_in_time()
+    is_sound = F.isnotnull("pickup_borough") & F.isnotnull("dropoff_borough") & is_timely
+    zoned = with_zones(records.where("vendorid IS NOT NULL"), dimension, "left")
+    return zoned.where(~is_sound.eqNullSafe(True)).select(*records.columns)
+
+
+def without_facts(staged: DataFrame, facts: DataFrame) -> DataFrame:
+    """The staged trips that are not among the ``facts``. Of those, only the keys are shuffled."""
+    use_small_sorts(facts.sparkSession, partitions_needed(facts))
+    # Spark underrates the size of a few columns of a wide table, and would broadcast millions of keys.
+    return staged.join(facts.select(*TRIP_KEY).hint("merge"), list(TRIP_KEY), "left_anti")
+
+
 def monthly_revenue(facts: DataFrame) -> DataFrame:
     """Revenue, trips and averages per pickup zone name, month and service.
 

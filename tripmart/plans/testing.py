@@ -3,6 +3,9 @@
 All records of a trip have one pickup month, so the failures of the staging tests are counted per
 pickup month, and a new file has only the months of its pickups staged again. Their records lie in the
 file of the same month, or among the few misfiled ones, which a side table holds.
+
+The first count follows a build, which has stored most staged trips as facts. The tests read them
+there, and only the trips that the fact table turns away are staged.
 """
 
 from __future__ import annotations
@@ -15,7 +18,16 @@ from pyspark.sql import functions as F
 from tripmart.functions.columns import is_any_of
 from tripmart.functions.times import month_key
 from tripmart.models.data_tests import DATA_TESTS, MART_TESTS, STAGING_TESTS, models_of_staged
-from tripmart.models.marts import MONTHLY, ROUTE, SERVICE_MONTH
+from tripmart.models.marts import (
+    DIMENSION,
+    FACTS,
+    MONTHLY,
+    ROUTE,
+    SERVICE_MONTH,
+    is_service,
+    unsound_records,
+    without_facts,
+)
 from tripmart.models.staging import all_records, is_punctual, stage_records, staging_name
 from tripmart.operators.checks import Check, count_failures, described_failures, report_of
 from tripmart.operators.combine import union_all
@@ -37,7 +49,8 @@ def update_staging_counts(warehouse: Warehouse, sources: Sources, bytes_per_step
     if all(warehouse.is_built_from(table, sources.marks) for table in (TEST_COUNTS, MISFILED)):
         return
     records = all_records(trip_sources(warehouse)).withColumn("pickup_month", month_key("pickup_datetime"))
-    misfiled = records.where(F.isnotnull("vendorid") & ~is_punctual().eqNullSafe(True))
+    is_misfiled = F.isnotnull("vendorid") & ~is_punctual().eqNullSafe(True)
+    misfiled, facts = records.where(is_misfiled), None
 
     # After a stop between its two writes, nothing stored is relied on.
     if warehouse.is_built_from(TEST_COUNTS, warehouse.built_from(MISFILED)) and warehouse.state(MISFILED):
@@ -45,17 +58,22 @@ def update_staging_counts(warehouse: Warehouse, sources: Sources, bytes_per_step
         is_changed, stored = is_any_of(SERVICE_MONTH, changed), warehouse.read(MISFILED)
         fresh = materialize(misfiled.where(is_changed))
         touched = _pickup_months(changed, fresh.unionByName(stored.where(is_changed)))
-        misfiled = fresh.unionByName(stored.where(~is_changed))
+        set_aside = fresh.unionByName(stored.where(~is_changed))
         counts = [warehouse.read(TEST_COUNTS).where(~is_any_of(_PICKUP_MONTH, touched))]
     else:
-        changed, counts = None, []
-        misfiled = fresh = materialize(misfiled)
+        changed, counts, facts = None, [], _reusable_facts(warehouse, sources)
+        set_aside = materialize(misfiled if facts is None else _unsound(records, warehouse.read(DIMENSION)))
+        fresh = set_aside.where(is_misfiled)
         touched = _pickup_months(month_partitions(sources.marks), fresh)
 
     sizes = {month: sources.sizes.get(month_name(_file_month(month)), 0) for month in touched}
     for step in in_steps(sizes, bytes_per_step) if sizes else [[]]:
-        punctual = records.where(is_punctual() & is_any_of(SERVICE_MONTH, map(_file_month, step)))
-        counts.append(_count(warehouse, punctual.unionByName(misfiled.where(is_any_of(_PICKUP_MONTH, step)))))
+        in_step = is_any_of(_PICKUP_MONTH, step)
+        if facts is None:
+            punctual = records.where(is_punctual() & is_any_of(SERVICE_MONTH, map(_file_month, step)))
+            counts.append(_count(warehouse, punctual.unionByName(set_aside.where(in_step))))
+        else:
+            counts.append(_count(warehouse, set_aside.where(in_step), facts.where(in_step)))
 
     warehouse.replace(TEST_COUNTS, union_all(counts).coalesce(1), built_from=sources.marks)
     if changed is None:
@@ -105,9 +123,29 @@ def failure_overview(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def _count(warehouse: Warehouse, records: DataFrame) -> DataFrame:
-    with temporarily(stage_records([records], ["vendorid", "pickup_datetime", "year", "month", *ROUTE])) as staged:
+def _reusable_facts(warehouse: Warehouse, sources: Sources) -> DataFrame | None:
+    """The stored facts with their pickup month, if they are built from these sources and hold no trip twice."""
+    inputs = {DIMENSION: {ZONE_SOURCE: sources.zones}, FACTS: sources.marks}
+    if not all(warehouse.is_built_from(table, marks) for table, marks in inputs.items()):
+        return None
+    repeated_zones = warehouse.read(DIMENSION).groupBy("id").count().where("id IS NOT NULL AND count > 1")
+    if not repeated_zones.isEmpty():
+        return None
+    return warehouse.read(FACTS).withColumn("pickup_month", F.col("year") * 100 + F.col("month"))
+
+
+def _unsound(records: DataFrame, dimension: DataFrame) -> DataFrame:
+    """Each service is judged within its own scan, so that sound records never pass through the union."""
+    return union_all(unsound_records(records.where(is_service(service)), dimension) for service in SERVICES)
+
+
+def _count(warehouse: Warehouse, records: DataFrame, facts: DataFrame | None = None) -> DataFrame:
+    """The failures among the trips of ``records``, and among the ``facts``, which are staged already."""
+    trips = stage_records([records], ["vendorid", "pickup_datetime", "year", "month", *ROUTE])
+    with temporarily(trips if facts is None else without_facts(trips, facts)) as staged:
         dated = staged.withColumn("pickup_month", month_key("pickup_datetime"))
+        if facts is not None:
+            dated = dated.unionByName(facts.select(*dated.columns))
         models = models_of_staged(dated, warehouse.table(ZONE_SOURCE))
         return materialize(count_failures(STAGING_TESTS, models, _PICKUP_MONTH))
 

@@ -33,8 +33,8 @@ def run_end_to_end(lake: Lake, strict: bool = True, bytes_per_step: int = BYTES_
     concurrently(lake.spark, lambda service: catch_up_trips(lake, service, bytes_per_step=bytes_per_step), SERVICES)
     register_sources(lake)
     warehouse, sources = lake.warehouse, current_sources(lake)
-    updates = (update_marts, update_staging_counts)
-    concurrently(lake.spark, lambda update: update(warehouse, sources, bytes_per_step), updates)
+    update_marts(warehouse, sources, bytes_per_step)
+    update_staging_counts(warehouse, sources, bytes_per_step)
     if not warehouse.is_built_from(TEST_RESULTS, sources.marks):
         write_test_report(warehouse, sources.marks)
 
