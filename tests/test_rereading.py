@@ -46,6 +46,14 @@ def test_a_whole_run_stages_the_records_once(spark, deliveries):
     assert_same_rows(monthly, specified("fact_trips_monthly", deliveries["odd"]))
 
 
+def test_a_build_lists_its_files_and_stages_their_records_once(spark, deliveries):
+    with mock.patch.object(building, "current_sources", wraps=current_sources) as listing:
+        summary, trees = run_query(spark, "build_marts", deliveries["odd"])
+    assert listing.call_count == 1
+    assert sum("Window" in tree for tree in passes_over_records(trees)) == 1
+    assert_same_rows(summary, specified("build_marts", deliveries["odd"]))
+
+
 @pytest.mark.parametrize("data", ["odd", "empty"])
 def test_the_data_tests_see_every_staged_trip_when_they_read_the_facts(spark, lake, deliveries, data):
     columns, seen, count_failures = ["id", "year", "month", *ROUTE], {}, testing.count_failures

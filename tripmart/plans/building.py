@@ -25,7 +25,7 @@ from tripmart.models.staging import STAGED_COLUMNS, STAGING_ZONES, Conformed, st
 from tripmart.models.zones import zone_dimension
 from tripmart.operators.checks import raise_on_error, run_checks, worst_status
 from tripmart.operators.combine import tagged, union_tagged
-from tripmart.plans.progress import current_sources, month_name
+from tripmart.plans.progress import Sources, current_sources, month_name
 from tripmart.plans.publishing import ZONE_SOURCE, trip_sources
 from tripmart.plans.testing import TEST_RESULTS, update_staging_counts, write_test_report
 from tripmart.services import SERVICES, Service
@@ -49,26 +49,27 @@ def build_and_test(lake: Lake, strict: bool = True, target: str = "prod") -> Dat
 
     The target ``dev`` builds them from ten rows of each staging model, and changes no production table.
     """
-    warehouse = lake.tables_of(target)
+    warehouse, sources = lake.tables_of(target), None
     if target == "dev":
         _build_from_samples(lake.warehouse, warehouse)
     else:
         sources = current_sources(lake)
         write_dimension(warehouse, sources.zones)
         store_facts(warehouse, trip_sources(warehouse), warehouse.read(DIMENSION), sources.marks)
-    return check_marts(lake, strict, target)
+    return check_marts(lake, strict, target, sources)
 
 
-def check_marts(lake: Lake, strict: bool = True, target: str = "prod") -> DataFrame:
+def check_marts(lake: Lake, strict: bool = True, target: str = "prod", sources: Sources | None = None) -> DataFrame:
     """Run all data tests on a target's models, and return their stored report.
 
     If ``strict``, a test that ends in ``error`` then raises ``DataTestError``. Warnings never do.
+    A caller that has listed the ``sources`` already passes them on, which saves listing every file again.
     """
     warehouse = lake.tables_of(target)
     if target == "dev":
         report = warehouse.replace(TEST_RESULTS, run_checks(DATA_TESTS, models_of(lake, target)))
     else:
-        sources = current_sources(lake)
+        sources = sources or current_sources(lake)
         update_staging_counts(warehouse, sources)
         is_current = warehouse.is_built_from(MONTHLY, sources.marks)
         report = write_test_report(warehouse, sources.marks if is_current else None)
