@@ -11,7 +11,8 @@ import pytest
 from tests.comparing import assert_same_rows, specified
 from tests.made_up import ZONES, trip, write_delivery
 from tests.test_scale import plan_of
-from tests.test_task_memory import run_query
+from tests.test_task_memory import executions, run_query
+from tripmart import runtime
 from tripmart.models.inputs import Delivery
 from tripmart.models.marts import FACTS, ROUTE, without_facts
 from tripmart.models.staging import is_punctual, staging_name
@@ -54,6 +55,22 @@ def test_a_build_lists_its_files_and_stages_their_records_once(spark, deliveries
     assert_same_rows(summary, specified("build_marts", deliveries["odd"]))
 
 
+@pytest.mark.parametrize(("data", "rows"), [("odd", 10), ("empty", 0)])
+def test_development_is_tested_and_counted_without_reading_a_record(spark, lake, deliveries, monkeypatch, data, rows):
+    session = spark.newSession()
+    lake = Lake(session, lake.root, lake.database)
+    register(lake, Delivery(session, deliveries[data]))
+    built = building.build_and_test(lake, strict=False, target="dev")
+
+    # Files of any size now count as large ones, whose keys are scanned as soon as their staging is planned.
+    monkeypatch.setattr(runtime, "_SCANNED_BYTES_PER_PARTITION", 4096)
+    last = max(executions(session))
+    assert_same_rows(building.check_marts(lake, strict=False, target="dev"), built)
+    models = building.models_of(lake, "dev")
+    assert len(models) == 6 and [models[name].count() for name in TRIP_MODELS] == [rows, rows]
+    assert not passes_over_records([tree for number, tree in executions(session).items() if number > last])
+
+
 @pytest.mark.parametrize("data", ["odd", "empty"])
 def test_the_data_tests_see_every_staged_trip_when_they_read_the_facts(spark, lake, deliveries, data):
     columns, seen, count_failures = ["id", "year", "month", *ROUTE], {}, testing.count_failures

build_dev_and_prod: read development's models without staging production

Symptom: Testing and counting the ten-row development models scanned the keys of all production records twice.
Evidence: models_of planned production's staging for either target, which scans large files for crowded keys, and then discarded it for development. On 0.10 GB that was two scans of 4,000,000 rows whose result was never used.
Fix: For development, models_of reads the six stored tables and nothing else.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2880 -> 3162 s, shuffle 5.97 -> 4.64 GB, spill 0.00 -> 0.00 GB, read 9.48 -> 6.51 GB, longest task 13 -> 24 s, peak JVM execution memory of a task 134 -> 134 MB; at 6 GB of input CPU 12354 -> 12176 s, shuffle 35.66 -> 27.75 GB, spill 0.00 -> 0.00 GB, read 56.47 -> 38.42 GB, longest task 20 -> 29 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 2432 -> 2538 s, shuffle 5.95 -> 4.68 GB, spill 0.00 -> 0.00 GB, read 9.42 -> 6.56 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 134 -> 134 MB.

@@ -83,9 +83,12 @@ def models_of(lake: Lake, target: str = "prod", columns: Sequence[str] = STAGED_
 
     Production does not store its staged trips. They are worked out when read, with the given ``columns``.
     """
-    staging = staging_models(trip_sources(lake.warehouse), lake.warehouse.table(ZONE_SOURCE), columns=columns)
-    stored = (*staging, *_MARTS) if target == "dev" else _MARTS
-    return staging | {name: lake.tables_of(target).read(name) for name in stored}
+    warehouse = lake.tables_of(target)
+    if target == "dev":
+        staging = {name: warehouse.read(name) for name in (*map(staging_name, SERVICES), STAGING_ZONES)}
+    else:
+        staging = staging_models(trip_sources(warehouse), warehouse.table(ZONE_SOURCE), columns=columns)
+    return staging | {name: warehouse.read(name) for name in _MARTS}
 
 
 def store_facts(warehouse: Warehouse, conformed: Conformed, dimension: DataFrame, inputs: Inputs = None) -> None:
